@@ -1,0 +1,19 @@
+"""Joining a large table with a lookup table whose size depends on the data."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Measure the lookup table, then mark it for a broadcast if it is small and for a shuffled join if not.
+
+    Spark estimates a table derived from a large one as large, and would shuffle the other side of the join before
+    finding out otherwise.
+    """
+    head = lookup.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return lookup.hint("merge")
+    return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
