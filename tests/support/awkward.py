@@ -16,7 +16,7 @@ ODD_TIMES = [
     *("2016-03-31 23:59:59", "2016-04-02 00:00:00", "2000-01-01 00:00:07", "2036-02-07 06:28:16"),
 ]
 ODD_KEYS = [None, "", " ", "cab1", " CAB1 ", "CAB,1", 'CAB"1', "CAB\n1", "CAB\r\n1", "ÇAB", "çAB", "K" * 400]
-ODD_LEVELS = [None, "", "CASH ", "card", "CHÈQUE", "CHÈQUE", "O'PAY", "a=b", "${x}", "\U0001f695", "￮", "!"]
+ODD_LEVELS = [None, "", "CASH ", "card", "CHÈQUE", "CHE\u0300QUE", "O'PAY", "a=b", "${x}", "\U0001f695", "\uffee", "!"]
 ODD_NUMBERS = [None, nan, inf, -inf, 0.0, -0.0, -1.0, 1e9]
 BOUNDS = {
     "passenger_count": [0, 1, 7, 8, None],
@@ -90,7 +90,7 @@ def _landing_tree() -> list[dict]:
         backwards = feed.names[::-1]
         files = {
             "2016/01/a.csv": [header, *body[:30], *odd],
-            "dépôt 100%/run=2/b+[1].csv": ["﻿" + header, *body[30:]],
+            "dépôt 100%/run=2/b+[1].csv": ["\ufeff" + header, *body[30:]],
             "padded.csv": [header.upper().replace(",", ' , "') + '"', *body[:3]],
             "quoted.csv": ['"' + header.replace(",", '","') + '"', *body[:3]],
             "backwards.csv": [",".join(backwards), *(csv_line(row, backwards) for row in rides[:5])],

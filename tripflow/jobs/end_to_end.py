@@ -22,7 +22,12 @@ log = logging.getLogger(__name__)
 
 
 def prepare_and_train(
-    spark: SparkSession, left_path: str, right_path: str, model_folder: str, recipe: Recipe, data_format: str = CSV
+    spark: SparkSession,
+    left_path: str,
+    right_path: str,
+    model_folder: str,
+    recipe: Recipe = TAXI,
+    data_format: str = CSV,
 ) -> LinearModel | None:
     """Join, clean, fit and publish as one plan, in which the rules and the choice of columns reach both scans."""
     storage.require_paths(left_path=left_path, right_path=right_path, model_folder=model_folder)

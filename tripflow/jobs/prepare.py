@@ -40,7 +40,7 @@ def prepare(
 def prepare_from_lines(
     lines: DataFrame, output: str, quarantine: str, recipe: Recipe = TAXI, success_marker: bool = True
 ) -> int:
-    """The same straight from the lines of a landing tree, with malformed lines set aside in `quarantine`."""
+    """Do what `prepare` does straight from the lines of a landing tree, setting malformed ones aside."""
     storage.require_paths(output=output, quarantine=quarantine)
     storage.require_apart(lines.sparkSession, output, quarantine)
     quarantine_malformed(lines, quarantine, recipe.left, recipe.right)

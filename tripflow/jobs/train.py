@@ -55,7 +55,7 @@ def retrain_by_slice(
     data_path: str,
     model_folder: str,
     grain: str,
-    window: int | None,
+    window: int | None = None,
     recipe: Recipe = TAXI,
     data_format: str = PARQUET,
     period: Period = ALWAYS,
