@@ -8,7 +8,7 @@ from tests.support.rows import file_lines, frame, ride
 from tripflow.operators.cleaning import clean_rows, clean_table, drop_columns, rejected_rows
 from tripflow.operators.delivered_files import check_headers, parse_by_position
 from tripflow.operators.joining import join_feeds
-from tripflow.operators.lookups import broadcast_if_small
+from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.reconciliation import reconcile_by_month, repeated_keys, unmatched_rows
 from tripflow.operators.slicing import count_by_slice
 from tripflow.operators.views import run_sql

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.functions import clock
 from tripflow.functions.values import any_of, quoted
 from tripflow.operators.joining import join_feeds, joined_columns, match_rows
-from tripflow.operators.lookups import broadcast_if_small
+from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.slicing import arrived_by_end_of, arrived_in, due_months, in_passes, monthly_arrivals, with_month
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock, paths
-from tripflow.operators.lookups import broadcast_if_small
+from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.slicing import by_month, in_passes
 from tripflow.plans.period import SLICE
 from tripflow.sources import storage

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.values import quoted
 from tripflow.models.linear import LinearModel
-from tripflow.models.scoring import PREDICTION, linear_value
+from tripflow.models.scoring import PREDICTION, linear_value, with_linear_values
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import usable_rows
-from tripflow.operators.lookups import broadcast_if_small
+from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.profiling import QUANTILE_ACCURACY
 from tripflow.plans import Recipe
 from tripflow.sources.columnar import local_table
@@ -94,14 +94,17 @@ def compare_versions(store: ModelStore, table: DataFrame, recipe: Recipe) -> Dat
     label = quoted(recipe.formula.label)
 
     def figures(index: int) -> str:
+        """Sums over one shared count keep the aggregation narrow enough to be compiled as a whole."""
         error = f"(p{index} - {label})"
-        change = f"avg(abs(p{index} - p{index - 1}))" if index else "double(NULL)"
-        return f"struct({timeline[index].model_id}L, count(*), sqrt(avg({error} * {error})), avg(abs({error})), {change})"
+        change = f"sum(abs(p{index} - p{index - 1}))" if index else "double(NULL)"
+        sums = [f"sum({error} * {error})", f"sum(abs({error}))", change]
+        squared, absolute, moved = (f"try_divide({total}, count(*))" for total in sums)
+        return f"struct({timeline[index].model_id}L, count(*), sqrt({squared}), {absolute}, {moved})"
 
     def one_pass(first: int) -> DataFrame:
         compared = range(first, min(first + _VERSIONS_PER_PASS, len(models)))
         needed = range(max(first - 1, 0), compared.stop)
-        predicted = rows.select(recipe.formula.label, *(linear_value(rows, models[i]).alias(f"p{i}") for i in needed))
+        predicted = with_linear_values(rows, {f"p{index}": models[index] for index in needed})
         return predicted.selectExpr(f"array({', '.join(map(figures, compared))}) AS v").selectExpr("inline(v)")
 
     empty = local_table(store.spark, [], "model_id bigint, rows bigint, rmse double, mae double, mean_change double")

@@ -19,11 +19,11 @@ _PUBLISHED = "published"
 
 @dataclass(frozen=True)
 class ForestSettings:
-    trees: int = 20
-    max_depth: int = 7
-    min_rows_per_leaf: int = 20
-    bins: int = 48
-    feature_share: float = 0.7
+    trees: int = 10
+    max_depth: int = 5
+    min_rows_per_leaf: int = 10
+    bins: int = 32
+    feature_share: float = 0.8
     seed: int = 1
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.values import double
+from tripflow.functions.values import double, quoted
 from tripflow.models.cells import cell_sums, collect_products, collect_products_by
 from tripflow.models.least_squares import CrossProducts, Fits
 from tripflow.models.linear import LinearModel, as_models
@@ -35,7 +35,7 @@ class _Point:
 
 
 def fit_huber(
-    table: DataFrame, recipe: Recipe, threshold: float = 1.0, tolerance: float = 1e-6, max_passes: int = 200
+    table: DataFrame, recipe: Recipe, threshold: float = 1.0, tolerance: float = 5e-6, max_passes: int = 200
 ) -> tuple[LinearModel, float] | None:
     """The model that minimises the mean Huber loss, and that loss; None without usable rows.
 
@@ -49,16 +49,19 @@ def fit_huber(
         start = collect_products(cell_sums(rows, formula), formula).solve()
         if not start.rows[0]:
             return None
-        best, damping = _evaluate(rows, formula, start, threshold), 0.1
+        best, damping = _evaluate(rows, formula, start, threshold), 0.5
         for _ in range(max_passes):
             if not start.squared_error[0] or best.step(_LEAST_DAMPING)[1] <= tolerance * best.loss:
                 return replace(as_models(best.fit, formula)[0], rmse=None), best.loss / start.rows[0]
-            moved = replace(start, estimate=best.fit.estimate + best.step(damping)[0])
-            trial = _evaluate(rows, formula, moved, threshold)
-            if trial.loss < best.loss:
-                best, damping = trial, max(damping / 3, _LEAST_DAMPING)
-            else:
-                damping = min(damping * 5, 1.0)
+            change, promised = best.step(damping)
+            trial = _evaluate(rows, formula, replace(start, estimate=best.fit.estimate + change), threshold)
+            kept_promise = (best.loss - trial.loss) / promised
+            if kept_promise > 0:
+                best = trial
+            if kept_promise > 0.75:
+                damping = max(damping / 2, _LEAST_DAMPING)
+            elif kept_promise < 0.25:
+                damping = min(damping * 4, 1.0)
         raise RuntimeError(f"The Huber fit of {formula} did not converge in {max_passes} passes")
     finally:
         rows.unpersist()
@@ -66,7 +69,7 @@ def fit_huber(
 
 def _evaluate(rows: DataFrame, formula: Formula, fit: Fits, threshold: float) -> _Point:
     residual = F.col(formula.label) - linear_value(rows, as_models(fit, formula)[0])
-    size, limit = f"abs(`{formula.label}`)", double(threshold)
+    size, limit = f"abs({quoted(formula.label)})", double(threshold)
     weighted = rows.withColumn(formula.label, residual).selectExpr(
         "*", f"{size} > {limit} AS outside", f"{limit} / greatest({size}, {limit}) AS weight"
     )

@@ -5,7 +5,7 @@ the formula's predictors is missing.
 """
 
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Literal
 
@@ -19,7 +19,7 @@ from tripflow.models.linear import LinearModel
 from tripflow.models.store import ModelStore, Version
 from tripflow.operators.cleaning import is_complete
 from tripflow.operators.joining import time_of
-from tripflow.operators.lookups import MAX_BROADCAST_ROWS, broadcast_if_small
+from tripflow.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from tripflow.operators.slicing import by_month
 from tripflow.plans import Formula
 from tripflow.plans.period import month_end
@@ -49,8 +49,7 @@ def prediction(rows: DataFrame, model: LinearModel, unseen: UnseenPolicy = "base
 
 def linear_value(rows: DataFrame, model: LinearModel, unseen: UnseenPolicy = "baseline") -> Column:
     """`prediction` for rows that are known to have all predictors."""
-    products = (f"{double(model.slope(name))} * {quoted(name)}" for name in model.formula.numeric)
-    value = F.expr(" + ".join([double(model.intercept), *products]))
+    value = F.expr(_numeric_part(model))
     for factor in model.formula.factors:
         effect = _effect(rows, model, factor)
         if unseen == "baseline":
@@ -62,6 +61,28 @@ def linear_value(rows: DataFrame, model: LinearModel, unseen: UnseenPolicy = "ba
     return value
 
 
+def with_linear_values(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Add `linear_value` for several models of one formula, each under its name.
+
+    A row's level is looked up once, among all levels that any of the models knows, and not once per model.
+    """
+    formula = next(iter(models.values())).formula
+    known = {factor: sorted({level for m in models.values() for level in m.effects(factor)}) for factor in formula.factors}
+    places = {factor: f"level_place_{index}" for index, factor in enumerate(known) if known[factor]}
+    lookups = {
+        place: F.array_position(F.lit(_typed_levels(rows, factor, known[factor])), F.expr(level_value(rows, factor)))
+        for factor, place in places.items()
+    }
+
+    def effect(model: LinearModel, factor: str) -> str:
+        by_place = [0.0, *(model.effects(factor).get(level, 0.0) for level in known[factor])]
+        return f"get(array({', '.join(map(double, by_place))}), int({places[factor]}))"
+
+    values = (" + ".join([_numeric_part(m), *(effect(m, factor) for factor in places)]) for m in models.values())
+    named = (f"{value} AS {quoted(name)}" for name, value in zip(models, values))
+    return rows.withColumns(lookups).selectExpr(*map(quoted, rows.columns), *named)
+
+
 def has_unseen_level(rows: DataFrame, model: LinearModel) -> Column:
     """True if some categorical predictor has a value, and the model does not know it. Never null."""
     types = dict(rows.dtypes)
@@ -143,11 +164,20 @@ def score_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> Dat
     return joined.selectExpr(*map(quoted, rows.columns), f"{value} AS {PREDICTION}")
 
 
+def _numeric_part(model: LinearModel) -> str:
+    products = (f"{double(model.slope(name))} * {quoted(name)}" for name in model.formula.numeric)
+    return " + ".join([double(model.intercept), *products])
+
+
 def _effect(rows: DataFrame, model: LinearModel, factor: str) -> Column:
     """What the row's level adds; null if the model does not know it."""
     effects = model.effects(factor)
     if not effects:
         return F.expr("double(NULL)")
-    as_level = float if level_type(rows, factor) == "double" else str
-    known = F.create_map(*(F.lit(item) for level, effect in effects.items() for item in (as_level(level), effect)))
-    return F.try_element_at(known, F.expr(level_value(rows, factor)))
+    estimates = F.expr(f"array({', '.join(map(double, effects.values()))})")
+    by_level = F.map_from_arrays(F.lit(_typed_levels(rows, factor, effects)), estimates)
+    return F.try_element_at(by_level, F.expr(level_value(rows, factor)))
+
+
+def _typed_levels(rows: DataFrame, factor: str, levels: Iterable[str]) -> list:
+    return list(map(float if level_type(rows, factor) == "double" else str, levels))

@@ -7,11 +7,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.values import quoted
 from tripflow.models.cells import cell_sums, collect_products, collect_products_by
 from tripflow.models.evaluation import error_measures, with_error
 from tripflow.models.least_squares import CrossProducts
 from tripflow.models.linear import as_models
-from tripflow.models.scoring import linear_value, score_by_version, with_version_by_month
+from tripflow.models.scoring import score_by_version, with_linear_values, with_version_by_month
 from tripflow.operators.cleaning import usable_rows
 from tripflow.operators.slicing import by_month, with_month
 from tripflow.plans import Recipe
@@ -65,10 +66,10 @@ def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Seq
     repeated = products.with_stack(products.stack.repeat(len(exponents), axis=0))
     train_rmse = np.sqrt(repeated.squared_error(fits.estimate) / repeated.rows)
 
-    held_out = usable_rows(test, recipe)
-    errors = [linear_value(held_out, model) - F.col(formula.label) for model in as_models(fits, formula)]
-    errors = held_out.select(*(error.alias(f"error_{index}") for index, error in enumerate(errors)))
-    test_rmse = errors.selectExpr(*(f"sqrt(avg({name} * {name}))" for name in errors.columns)).first()
+    models = {f"p{index}": model for index, model in enumerate(as_models(fits, formula))}
+    errors = [f"({name} - {quoted(formula.label)})" for name in models]
+    predicted = with_linear_values(usable_rows(test, recipe), models)
+    test_rmse = predicted.selectExpr(*(f"sqrt(avg({error} * {error}))" for error in errors)).first()
     if test_rmse[0] is None:
         return local_table(spark, [], schema)
     best = min(zip(test_rmse, exponents), key=lambda result: (result[0], -result[1]))[1]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import fields, paths
 from tripflow.functions.values import any_of, is_filled, quoted
 from tripflow.operators.cleaning import with_column_classes
-from tripflow.operators.lookups import broadcast_if_small
+from tripflow.operators.sizing import broadcast_if_small
 from tripflow.plans import Feed
 
 MALFORMED_LINE_COLUMNS = ("file_path", "line_no", "reason", "field_count", "bad_column", "line_text")

@@ -43,21 +43,24 @@ def rule_counts(table: DataFrame, ranges: Sequence[Range]) -> DataFrame:
 
 
 def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each numeric column, its finite, null and other values, and the range, mean and spread of the finite ones."""
+    """For each numeric column, its finite, null and other values, and the range, mean and spread of the finite ones.
 
-    def figures(value: str) -> dict[str, str]:
-        finite = finite_or_null(value)
-        return {
-            "finite_rows": f"count({finite})",
-            "null_rows": f"count(*) - count({value})",
-            "nonfinite_rows": f"count({value}) - count({finite})",
-            "min_value": f"min({finite})",
-            "max_value": f"max({finite})",
-            "mean_value": f"avg({finite})",
-            "std_dev": f"if(count({finite}) > 1, stddev_samp({finite}), NULL)",
-        }
-
-    return _one_row_per_column(table, [(name, figures(quoted(name))) for name in columns])
+    Values are stacked first: one narrow aggregation is compiled to a tight loop, where one with a hundred sums is not.
+    """
+    values = table.selectExpr(f"posexplode(array({', '.join(f'double({quoted(c)})' for c in columns)})) AS (place, value)")
+    summaries = values.selectExpr("*", f"{finite_or_null('value')} AS finite").groupBy("place").agg(
+        F.expr("count(finite) AS finite_rows"),
+        F.expr("count(*) - count(value) AS null_rows"),
+        F.expr("count(value) - count(finite) AS nonfinite_rows"),
+        F.expr("min(finite) AS min_value"),
+        F.expr("max(finite) AS max_value"),
+        F.expr("avg(finite) AS mean_value"),
+        F.expr("if(count(finite) > 1, stddev_samp(finite), NULL) AS std_dev"),
+    )
+    names = table.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(list(columns))).alias("place", "column_name"))
+    # There is one summary per column, and none if the table is empty.
+    profile = names.join(F.broadcast(summaries), "place", "left").drop("place")
+    return profile.fillna(0, ["finite_rows", "null_rows", "nonfinite_rows"])
 
 
 def approximate_quantiles(table: DataFrame, columns: Sequence[str], per_mille: Sequence[int]) -> DataFrame:

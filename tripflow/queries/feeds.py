@@ -20,27 +20,22 @@ from tripflow.sources.storage import child, scratch_folder
 
 ACTIVE_PERIOD = Period(datetime(2016, 4, 1), datetime(2016, 4, 2))
 
-# Both feeds are reduced per key and the sums are weighted by the other side's count, so repeated keys never
-# turn into pairs.
+# Trips are counted per key first and each fare is weighted by that count, so repeated keys never turn into pairs.
 RIDES_AND_TIPS_BY_HOUR = f"""
     WITH trip_counts AS (
         SELECT medallion, hack_license, pickup_datetime, vendor_id, count(*) AS trips
         FROM trips
         WHERE medallion != '' AND hack_license != '' AND pickup_datetime != ''
         GROUP BY ALL
-    ), fare_sums AS (
-        SELECT medallion, hack_license, pickup_datetime, payment_type, count(*) AS fares,
-               count_if(tip > 0) AS tipped, count(tip) AS tips, sum(tip) AS tip_total,
-               count(fare) AS amounts, sum(fare) AS fare_total
-        FROM (SELECT *, {finite_or_null("tip_amount")} AS tip, {finite_or_null("fare_amount")} AS fare FROM fares)
-        GROUP BY ALL
+    ), payments AS (
+        SELECT *, {finite_or_null("tip_amount")} AS tip, {finite_or_null("fare_amount")} AS fare FROM fares
     )
-    SELECT vendor_id, payment_type, hour({parse_time("pickup_datetime")}) AS pickup_hour,
-           sum(trips * fares) AS rides,
-           sum(trips * tipped) AS tipped_rides,
-           try_divide(sum(trips * tip_total), sum(trips * tips)) AS mean_tip,
-           try_divide(sum(trips * fare_total), sum(trips * amounts)) AS mean_fare
-    FROM trip_counts JOIN fare_sums USING (medallion, hack_license, pickup_datetime)
+    SELECT t.vendor_id, payment_type, hour({parse_time("pickup_datetime")}) AS pickup_hour,
+           sum(trips) AS rides,
+           sum(if(tip > 0, trips, 0)) AS tipped_rides,
+           sum(trips * tip) / sum(trips) FILTER (WHERE tip IS NOT NULL) AS mean_tip,
+           sum(trips * fare) / sum(trips) FILTER (WHERE fare IS NOT NULL) AS mean_fare
+    FROM trip_counts t JOIN payments USING (medallion, hack_license, pickup_datetime)
     GROUP BY ALL
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import paths
 from tripflow.functions.clock import wall_clock
 from tripflow.functions.fields import BYTE_ORDER_MARK
-from tripflow.operators.lookups import broadcast_if_small
+from tripflow.operators.sizing import broadcast_if_small
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, replace_partitions, replace_table
 
