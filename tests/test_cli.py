@@ -8,9 +8,8 @@ from tripflow.plans.taxi import FARES, TRIPS
 
 
 @pytest.fixture
-def run(spark, settings, capsys):
-    """Run a command line in the tests' session, whose state store setting is restored afterwards."""
-    settings(streaming_stateStore_providerClass=spark.conf.get("spark.sql.streaming.stateStore.providerClass"))
+def run(spark, capsys):
+    """Run a command line in the tests' session and return what it printed."""
 
     def run_and_capture(*arguments) -> str:
         main(list(map(str, arguments)))

@@ -3,7 +3,6 @@
 import json
 import os
 from datetime import datetime, timedelta
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -14,10 +13,10 @@ from tests.support.rows import csv_line, deliver, deliver_model, file_lines, fra
 from tripflow.jobs.score import predict_clean_rows
 from tripflow.models.linear import coefficient_table, fit_linear
 from tripflow.models.store import ModelNotFound, ModelStore
+from tripflow.operators import skew
 from tripflow.operators.joining import join_feeds
-from tripflow.operators.sizing import dominant_values
 from tripflow.plans.taxi import FARES, TAXI, TRIPS
-from tripflow.streaming import Pace, prepare
+from tripflow.streaming import Pace
 from tripflow.streaming.ingest import ingested_files, start_ingest
 from tripflow.streaming.pace import wait_for
 from tripflow.streaming.prepare import start_prepare
@@ -150,7 +149,7 @@ def test_the_monitor_switches_models_while_running_and_counts_no_row_twice(spark
 
 
 def test_hot_keys_are_spread_over_the_state_and_still_find_every_partner(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(prepare, "dominant_values", partial(dominant_values, share=0.2, min_rows=1))
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     ordinary, output = random_rides(60, seed=4), f"{tmp_path}/joined"
     ordinary = [row | {"arrived_at": ride()["arrived_at"]} for row in ordinary]
     cabs = {"trips": {"hot trips": 50, "hot fares": 2, "both": 40}, "fares": {"hot trips": 3, "hot fares": 50, "both": 40}}
@@ -160,5 +159,6 @@ def test_hot_keys_are_spread_over_the_state_and_still_find_every_partner(spark,
 
     _, hot_trips, hot_fares = json.loads((Path(output) / "_salting").read_text())
     assert (len(hot_trips), len(hot_fares)) == (2, 1)
+    monkeypatch.undo()
     whole = join_feeds(*(frame(spark, table, rows * 2) for table, rows in feeds.items()), TAXI)
     assert_same_rows(spark.read.parquet(output), whole)

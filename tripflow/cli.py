@@ -7,7 +7,6 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -138,17 +137,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripflow").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tripflow {command}").getOrCreate()
-    _prefer_state_on_disk(spark)
     _show(spark, _run(spark, COMMANDS[command], arguments))
 
 
-def _prefer_state_on_disk(spark: SparkSession) -> None:
-    """A month of waiting rows does not fit on the heap, where Spark keeps a stream's state unless told otherwise."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    if not SparkConf().contains(key):
-        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-
-
 def _run(spark: SparkSession, job: Callable, arguments: dict):
     if "pace" in inspect.signature(job).parameters:
         arguments["pace"] = Pace(arguments.pop("files_per_batch", None), arguments.pop("every", None))

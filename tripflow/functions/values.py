@@ -13,6 +13,10 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def double_array(values: Iterable[float]) -> str:
+    return f"array({', '.join(map(double, values))})"
+
+
 def is_finite(number: str) -> str:
     """True for a real number, false for NaN and infinities, null for null. Spark orders NaN above infinity."""
     return f"(abs({number}) < double('inf'))"
@@ -53,6 +57,11 @@ def fails(condition: str) -> str:
     return f"(NOT coalesce({condition}, false))"
 
 
+def computed_once(expression: str) -> str:
+    """For a costly column that is filtered on later, where Spark would evaluate it again inside the filter."""
+    return f"explode(array({expression}))"
+
+
 def two_decimals(number: str) -> str:
     """Text such as 12.50, rounded half away from zero and never -0.00."""
     beyond_decimal_range = f"if({number} IS NULL, NULL, format_string('%.2f', {number}))"

@@ -5,11 +5,11 @@ from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.values import any_of, quoted
 from tripflow.operators.joining import join_feeds, joined_columns, match_rows
-from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.slicing import arrived_by_end_of, arrived_in, due_months, in_passes, monthly_arrivals, with_month
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
@@ -20,6 +20,8 @@ from tripflow.sources.columnar import ROWS, local_table, replace_slices
 from tripflow.sources.formats import read_deliveries
 from tripflow.sources.run_log import FinishedSlice, RunLog
 
+_MAX_LISTED_DAYS = 2_000
+
 
 def backfill_joined(
     spark: SparkSession,
@@ -96,12 +98,12 @@ def grow_joined(
     return local_table(spark, report, schema)
 
 
-def _on_days_of_new_rows(sides: Sequence[DataFrame], months: Sequence[date], recipe: Recipe) -> list[DataFrame]:
+def _on_days_of_new_rows(sides: list[DataFrame], months: Sequence[date], recipe: Recipe) -> list[DataFrame]:
     """Keep history out of the shuffle: an old row can only find a partner if a new row has a key of the same day."""
-    day = f"substring({quoted(recipe.time_column)}, 1, 10) AS key_day"
-    new_days = [side.where(arrived_in(months)).selectExpr(day) for side in sides]
-    days = broadcast_if_small(new_days[0].union(new_days[1]).distinct())
-    return [side.selectExpr("*", day).join(days, "key_day", "left_semi").drop("key_day") for side in sides]
+    day = F.substring(recipe.time_column, 1, 10)
+    new_left, new_right = (side.where(arrived_in(months)).select(day) for side in sides)
+    days = [value for (value,) in new_left.union(new_right).distinct().limit(_MAX_LISTED_DAYS + 1).collect()]
+    return sides if len(days) > _MAX_LISTED_DAYS else [side.where(day.isin(days)) for side in sides]
 
 
 def _time_is_text_key(recipe: Recipe) -> bool:

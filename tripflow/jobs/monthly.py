@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tripflow.models.cells import cell_sums, collect_products_by
 from tripflow.models.least_squares import FIT_SCHEMA, CrossProducts
-from tripflow.models.scoring import PREDICTION, score_by_version, versions_at_month_end, with_version_by_month
+from tripflow.models.scoring import PREDICTION, score_by_version, versions_at_month_end
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import clean_rows, usable_rows
-from tripflow.operators.slicing import Arrivals, arrived_in, due_months, in_passes, monthly_arrivals, with_month
+from tripflow.operators.slicing import Arrivals, arrived_in, by_month, due_months, in_passes, monthly_arrivals, with_month
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import ALWAYS, SLICE, Period, month_start
@@ -89,7 +89,8 @@ def score_monthly(
     columns = ["model_id", *recipe.left_key, PREDICTION]
     for months in in_passes(list(versions), months_per_pass):
         rows = with_month(clean_rows(table.where(arrived_in(months)), recipe.ranges), ARRIVED_AT)
-        scored = score_by_version(with_version_by_month(rows, versions), store.terms(), recipe.formula)
+        rows = rows.withColumn("model_id", F.expr(by_month({month: f"{versions[month]}L" for month in months})))
+        scored = score_by_version(rows, store.terms(), recipe.formula)
         counts = replace_slices(scored, output, months, columns)
         log.record({month: FinishedSlice(arrivals[month].latest, counts[month]) for month in months})
     schema = f"model_id bigint, {recipe.key_schema}, {PREDICTION} double, {SLICE} date"

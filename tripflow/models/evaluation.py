@@ -1,14 +1,13 @@
 """Errors of published models on labelled rows. An error is the prediction minus the label."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.values import quoted
 from tripflow.models.linear import LinearModel
-from tripflow.models.scoring import PREDICTION, linear_value, with_linear_values
+from tripflow.models.scoring import PREDICTION, ModelBank, linear_value
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import usable_rows
 from tripflow.operators.sizing import broadcast_if_small
@@ -16,8 +15,6 @@ from tripflow.operators.profiling import QUANTILE_ACCURACY
 from tripflow.plans import Recipe
 from tripflow.sources.columnar import local_table
 
-_VERSIONS_PER_PASS = 16
-
 
 def with_error(scored: DataFrame, recipe: Recipe) -> DataFrame:
     return scored.selectExpr("*", f"{PREDICTION} - {quoted(recipe.formula.label)} AS error")
@@ -87,25 +84,15 @@ def largest_errors(errors: DataFrame, group: str, top: int) -> DataFrame:
 def compare_versions(store: ModelStore, table: DataFrame, recipe: Recipe) -> DataFrame:
     """Every version's error on the same usable rows, and how far its predictions moved from its predecessor's.
 
-    Versions are evaluated side by side as columns of one aggregation, so rows are not repeated per version.
+    The table is read once, whatever the number of versions, and only one row per version and task is shuffled.
     """
-    rows, timeline = usable_rows(table, recipe), store.timeline()
-    models = store.load(timeline)
-    label = quoted(recipe.formula.label)
-
-    def figures(index: int) -> str:
-        """Sums over one shared count keep the aggregation narrow enough to be compiled as a whole."""
-        error = f"(p{index} - {label})"
-        change = f"sum(abs(p{index} - p{index - 1}))" if index else "double(NULL)"
-        sums = [f"sum({error} * {error})", f"sum(abs({error}))", change]
-        squared, absolute, moved = (f"try_divide({total}, count(*))" for total in sums)
-        return f"struct({timeline[index].model_id}L, count(*), sqrt({squared}), {absolute}, {moved})"
-
-    def one_pass(first: int) -> DataFrame:
-        compared = range(first, min(first + _VERSIONS_PER_PASS, len(models)))
-        needed = range(max(first - 1, 0), compared.stop)
-        predicted = with_linear_values(rows, {f"p{index}": models[index] for index in needed})
-        return predicted.selectExpr(f"array({', '.join(map(figures, compared))}) AS v").selectExpr("inline(v)")
-
-    empty = local_table(store.spark, [], "model_id bigint, rows bigint, rmse double, mae double, mean_change double")
-    return reduce(DataFrame.union, map(one_pass, range(0, len(models), _VERSIONS_PER_PASS)), empty).where("rows > 0")
+    timeline = store.timeline()
+    if not timeline:
+        return local_table(store.spark, [], "model_id bigint, rows bigint, rmse double, mae double, mean_change double")
+    bank = ModelBank(store.load(timeline))
+    predictions = [f"{bank.value('position')} AS {PREDICTION}", f"{bank.value('position - 1')} AS preceding"]
+    scored = with_error(bank.each_row_per_model(usable_rows(table, recipe)).selectExpr("*", *predictions), recipe)
+    change = F.expr(f"avg(abs({PREDICTION} - preceding)) AS mean_change")
+    versions = scored.groupBy("position").agg(F.expr("count(*) AS rows"), *error_measures(), change)
+    model_id = f"array({', '.join(f'{version.model_id}L' for version in timeline)})[position] AS model_id"
+    return versions.selectExpr(model_id, "rows", "rmse", "mae", "mean_change")

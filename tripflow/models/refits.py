@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.functions.values import quoted
+from tripflow.functions.values import computed_once, quoted
 from tripflow.models import least_squares
 from tripflow.models.cells import add_cells, cell_sums, pairwise_cells
 from tripflow.models.least_squares import FIT_SCHEMA, MAX_CELLS, level_columns, sum_columns
@@ -92,11 +92,10 @@ def _earlier_totals(cells: DataFrame, formula: Formula, last_month: str) -> Data
 
 def _cells_by_slice(table: DataFrame, recipe: Recipe, grain: str) -> DataFrame:
     """Cells per slice of the recipe's time column; rows without a valid time are left out."""
-    timed = usable_rows(table, recipe).selectExpr(
-        *map(quoted, recipe.formula.columns), f"{time_of(table, recipe.time_column)} AS slice_time"
-    )
-    sliced = timed.withColumn(SLICE, F.expr(clock.slice_start("slice_time", grain)))
-    cells = cell_sums(sliced, recipe.formula, [SLICE]).where(f"{SLICE} IS NOT NULL")
+    time = f"{computed_once(time_of(table, recipe.time_column))} AS slice_time"
+    timed = usable_rows(table, recipe).selectExpr(*map(quoted, recipe.formula.columns), time)
+    sliced = timed.where("slice_time IS NOT NULL").withColumn(SLICE, F.expr(clock.slice_start("slice_time", grain)))
+    cells = cell_sums(sliced, recipe.formula, [SLICE])
     return pairwise_cells(cells, recipe.formula, [SLICE])
 
 

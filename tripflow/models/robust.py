@@ -10,7 +10,7 @@ from tripflow.functions.values import double, quoted
 from tripflow.models.cells import cell_sums, collect_products, collect_products_by
 from tripflow.models.least_squares import CrossProducts, Fits
 from tripflow.models.linear import LinearModel, as_models
-from tripflow.models.scoring import linear_value
+from tripflow.models.scoring import ModelBank
 from tripflow.operators.cleaning import usable_rows
 from tripflow.plans import Formula, Recipe
 
@@ -68,9 +68,11 @@ def fit_huber(
 
 
 def _evaluate(rows: DataFrame, formula: Formula, fit: Fits, threshold: float) -> _Point:
-    residual = F.col(formula.label) - linear_value(rows, as_models(fit, formula)[0])
+    # A bank keeps the coefficients out of the generated code, so every pass reuses what the first one compiled.
+    bank = ModelBank(as_models(fit, formula))
+    residual = F.expr(f"{quoted(formula.label)} - {bank.value('position')}")
     size, limit = f"abs({quoted(formula.label)})", double(threshold)
-    weighted = rows.withColumn(formula.label, residual).selectExpr(
+    weighted = bank.each_row_per_model(rows).withColumn(formula.label, residual).selectExpr(
         "*", f"{size} > {limit} AS outside", f"{limit} / greatest({size}, {limit}) AS weight"
     )
     cells = cell_sums(weighted, formula, ["outside"], weight="weight")

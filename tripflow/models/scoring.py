@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.functions.values import double, is_present, quoted
+from tripflow.functions.values import double, double_array, is_present, quoted
 from tripflow.models.cells import level_type, level_value
 from tripflow.models.linear import LinearModel
 from tripflow.models.store import ModelStore, Version
 from tripflow.operators.cleaning import is_complete
 from tripflow.operators.joining import time_of
 from tripflow.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
-from tripflow.operators.slicing import by_month
 from tripflow.plans import Formula
 from tripflow.plans.period import month_end
 from tripflow.sources.columnar import local_table
@@ -49,7 +48,8 @@ def prediction(rows: DataFrame, model: LinearModel, unseen: UnseenPolicy = "base
 
 def linear_value(rows: DataFrame, model: LinearModel, unseen: UnseenPolicy = "baseline") -> Column:
     """`prediction` for rows that are known to have all predictors."""
-    value = F.expr(_numeric_part(model))
+    products = (f"{double(model.slope(name))} * {quoted(name)}" for name in model.formula.numeric)
+    value = F.expr(" + ".join([double(model.intercept), *products]))
     for factor in model.formula.factors:
         effect = _effect(rows, model, factor)
         if unseen == "baseline":
@@ -61,26 +61,45 @@ def linear_value(rows: DataFrame, model: LinearModel, unseen: UnseenPolicy = "ba
     return value
 
 
-def with_linear_values(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
-    """Add `linear_value` for several models of one formula, each under its name.
+class ModelBank:
+    """Several models of one formula, for rows that have all predictors and pick a model by its position.
 
-    A row's level is looked up once, among all levels that any of the models knows, and not once per model.
+    Coefficients are held in arrays, so the compiled code is as short for a thousand models as for one, and a row's
+    levels are looked up once instead of once per model.
     """
-    formula = next(iter(models.values())).formula
-    known = {factor: sorted({level for m in models.values() for level in m.effects(factor)}) for factor in formula.factors}
-    places = {factor: f"level_place_{index}" for index, factor in enumerate(known) if known[factor]}
-    lookups = {
-        place: F.array_position(F.lit(_typed_levels(rows, factor, known[factor])), F.expr(level_value(rows, factor)))
-        for factor, place in places.items()
-    }
 
-    def effect(model: LinearModel, factor: str) -> str:
-        by_place = [0.0, *(model.effects(factor).get(level, 0.0) for level in known[factor])]
-        return f"get(array({', '.join(map(double, by_place))}), int({places[factor]}))"
+    def __init__(self, models: Sequence[LinearModel]):
+        self._models = models
+        self._formula = models[0].formula
+        self._known = {
+            factor: sorted({level for model in models for level in model.effects(factor)})
+            for factor in self._formula.factors
+        }
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Add the columns that `value` needs: each level's place among the known ones, or 0."""
+        places = {
+            f"place_{index}": F.array_position(_levels(rows, factor, known), F.expr(level_value(rows, factor)))
+            for index, (factor, known) in enumerate(self._known.items())
+        }
+        return rows.withColumns(places)
+
+    def each_row_per_model(self, rows: DataFrame) -> DataFrame:
+        """`prepare`, and repeat every row for each `position`. Meant to be aggregated before any shuffle."""
+        return self.prepare(rows).selectExpr("*", f"explode(sequence(0, {len(self._models) - 1})) AS position")
+
+    def value(self, position: str) -> str:
+        """SQL for the prediction of the model at the given position; null if there is none."""
+
+        def slope(name: str | None) -> str:
+            return f"get({double_array(model.slope(name) for model in self._models)}, {position})"
 
-    values = (" + ".join([_numeric_part(m), *(effect(m, factor) for factor in places)]) for m in models.values())
-    named = (f"{value} AS {quoted(name)}" for name, value in zip(models, values))
-    return rows.withColumns(lookups).selectExpr(*map(quoted, rows.columns), *named)
+        parts = [slope(None), *(f"{slope(name)} * {quoted(name)}" for name in self._formula.numeric)]
+        for index, (factor, known) in enumerate(self._known.items()):
+            by_model = (model.effects(factor) for model in self._models)
+            table = double_array(effects.get(level, 0.0) for effects in by_model for level in (None, *known))
+            parts.append(f"get({table}, int(({position}) * {len(known) + 1} + place_{index}))")
+        return f"({' + '.join(parts)})"
 
 
 def has_unseen_level(rows: DataFrame, model: LinearModel) -> Column:
@@ -132,12 +151,6 @@ def versions_at_month_end(timeline: Sequence[Version], months: Sequence[date]) -
     return {month: version.model_id for month, version in versions.items() if version}
 
 
-def with_version_by_month(rows: DataFrame, model_ids: Mapping[date, int]) -> DataFrame:
-    """Add the `model_id` assigned to each row's `slice_start`; null for other months."""
-    model_id = by_month({month: f"{model_id}L" for month, model_id in model_ids.items()})
-    return rows.selectExpr("*", f"bigint({model_id}) AS model_id")
-
-
 def score_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> DataFrame:
     """Add the prediction of the version named by each row's `model_id`, from a table like `ModelStore.terms`.
 
@@ -164,20 +177,15 @@ def score_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> Dat
     return joined.selectExpr(*map(quoted, rows.columns), f"{value} AS {PREDICTION}")
 
 
-def _numeric_part(model: LinearModel) -> str:
-    products = (f"{double(model.slope(name))} * {quoted(name)}" for name in model.formula.numeric)
-    return " + ".join([double(model.intercept), *products])
-
-
 def _effect(rows: DataFrame, model: LinearModel, factor: str) -> Column:
     """What the row's level adds; null if the model does not know it."""
     effects = model.effects(factor)
     if not effects:
         return F.expr("double(NULL)")
-    estimates = F.expr(f"array({', '.join(map(double, effects.values()))})")
-    by_level = F.map_from_arrays(F.lit(_typed_levels(rows, factor, effects)), estimates)
+    by_level = F.map_from_arrays(_levels(rows, factor, effects), F.expr(double_array(effects.values())))
     return F.try_element_at(by_level, F.expr(level_value(rows, factor)))
 
 
-def _typed_levels(rows: DataFrame, factor: str, levels: Iterable[str]) -> list:
-    return list(map(float if level_type(rows, factor) == "double" else str, levels))
+def _levels(rows: DataFrame, factor: str, levels: Iterable[str]) -> Column:
+    """An array of the levels, of the type that `level_value` has."""
+    return F.lit(list(levels)).cast(f"array<{level_type(rows, factor)}>")

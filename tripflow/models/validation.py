@@ -7,14 +7,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.values import quoted
 from tripflow.models.cells import cell_sums, collect_products, collect_products_by
 from tripflow.models.evaluation import error_measures, with_error
 from tripflow.models.least_squares import CrossProducts
 from tripflow.models.linear import as_models
-from tripflow.models.scoring import score_by_version, with_linear_values, with_version_by_month
+from tripflow.models.scoring import PREDICTION, ModelBank
 from tripflow.operators.cleaning import usable_rows
-from tripflow.operators.slicing import by_month, with_month
+from tripflow.operators.slicing import arrived_by_end_of, by_month, with_month
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import SLICE
@@ -28,15 +27,16 @@ def backtest_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
     """
     rows, months, products = _by_arrival_month(table, recipe)
     models = as_models(products.with_stack(_before_each(products.stack)).solve(), recipe.formula)
-    tested = {month: index for index, month in enumerate(months) if models[index]}
-    terms = [(index, *term[:3]) for index in tested.values() for term in models[index].terms]
-    terms = local_table(table.sparkSession, terms, "model_id bigint, predictor string, factor_level string, estimate double")
-    scored = score_by_version(with_version_by_month(rows, tested), terms, recipe.formula)
-
-    errors = with_error(scored.where("model_id IS NOT NULL"), recipe).groupBy(SLICE)
-    train_rows = by_month({month: f"{models[index].rows_used}L" for month, index in tested.items()})
-    errors = errors.agg(F.expr("count(*) AS test_rows"), *error_measures())
-    return errors.selectExpr(SLICE, f"bigint({train_rows}) AS train_rows", "test_rows", "rmse", "mae", "mean_error")
+    if len(months) < 2:
+        schema = f"{SLICE} date, train_rows bigint, test_rows bigint, rmse double, mae double, mean_error double"
+        return local_table(table.sparkSession, [], schema)
+    tested, bank = months[1:], ModelBank(models[1:])
+    position = by_month({month: str(index) for index, month in enumerate(tested)})
+    rows = bank.prepare(rows.where(f"NOT ({arrived_by_end_of(months[0])})")).selectExpr("*", f"{position} AS position")
+    errors = with_error(rows.selectExpr("*", f"{bank.value('position')} AS {PREDICTION}"), recipe)
+    results = errors.groupBy(SLICE).agg(F.expr("count(*) AS test_rows"), *error_measures())
+    train_rows = by_month({month: f"{model.rows_used}L" for month, model in zip(tested, models[1:])})
+    return results.selectExpr(SLICE, f"{train_rows} AS train_rows", "test_rows", "rmse", "mae", "mean_error")
 
 
 def cross_validate_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
@@ -66,11 +66,11 @@ def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Seq
     repeated = products.with_stack(products.stack.repeat(len(exponents), axis=0))
     train_rmse = np.sqrt(repeated.squared_error(fits.estimate) / repeated.rows)
 
-    models = {f"p{index}": model for index, model in enumerate(as_models(fits, formula))}
-    errors = [f"({name} - {quoted(formula.label)})" for name in models]
-    predicted = with_linear_values(usable_rows(test, recipe), models)
-    test_rmse = predicted.selectExpr(*(f"sqrt(avg({error} * {error}))" for error in errors)).first()
-    if test_rmse[0] is None:
+    bank = ModelBank(as_models(fits, formula))
+    scored = bank.each_row_per_model(usable_rows(test, recipe)).selectExpr("*", f"{bank.value('position')} AS {PREDICTION}")
+    measured = with_error(scored, recipe).groupBy("position").agg(*error_measures()).select("position", "rmse").collect()
+    test_rmse = [rmse for _, rmse in sorted(measured)]
+    if not test_rmse:
         return local_table(spark, [], schema)
     best = min(zip(test_rmse, exponents), key=lambda result: (result[0], -result[1]))[1]
     return local_table(spark, [(*fit, fit[0] == best) for fit in zip(exponents, train_rmse, test_rmse)], schema)

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.values import all_of, filled_or_null, is_filled, quoted
+from tripflow.operators.skew import SALT, Salting
 from tripflow.plans import Feed, Recipe
 
 
@@ -17,15 +18,25 @@ def has_key(feed: Feed, key: Sequence[str]) -> str:
     )
 
 
-def match_rows(left: DataFrame, right: DataFrame, recipe: Recipe, condition: Column | None = None) -> DataFrame:
+def measure_skew(left: DataFrame, right: DataFrame, recipe: Recipe) -> Salting:
+    """How to salt the join of the two feeds, from a pass over their keys."""
+    left_keys = left.where(has_key(recipe.left, recipe.left_key)).select(*recipe.left_key)
+    return Salting.measure(left_keys, right.where(has_key(recipe.right, recipe.right_key)).select(*recipe.right_key))
+
+
+def match_rows(
+    left: DataFrame, right: DataFrame, recipe: Recipe, salting: Salting | None = None, condition: str = "true"
+) -> DataFrame:
     """Every pair of a left and a right row with identical keys, as the aliases `l` and `r`; repeated keys multiply.
 
-    Both feeds are fact-sized, so the join is left to Spark, which splits the partition of a hot key at run time.
+    Both feeds are fact-sized, so nothing is marked for a broadcast. Unless `salting` is given, it is measured first.
     """
-    same_key = all_of(f"l.{quoted(a)} = r.{quoted(b)}" for a, b in zip(recipe.left_key, recipe.right_key))
-    left = left.where(has_key(recipe.left, recipe.left_key)).alias("l")
-    right = right.where(has_key(recipe.right, recipe.right_key)).alias("r")
-    return left.join(right, F.expr(same_key) if condition is None else F.expr(same_key) & condition)
+    salting = salting or measure_skew(left, right, recipe)
+    left = salting.left(left.where(has_key(recipe.left, recipe.left_key)), recipe.left_key)
+    right = salting.right(right.where(has_key(recipe.right, recipe.right_key)), recipe.right_key)
+    keys = zip([*recipe.left_key, SALT], [*recipe.right_key, SALT])
+    same_key = all_of(f"l.{quoted(one)} = r.{quoted(other)}" for one, other in keys)
+    return left.alias("l").join(right.alias("r"), F.expr(f"{same_key} AND {condition}"))
 
 
 def joined_columns(pairs: DataFrame, recipe: Recipe, extra: Sequence[str] = ()) -> DataFrame:

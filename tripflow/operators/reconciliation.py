@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.fields import ascii_upper
-from tripflow.functions.values import fails, quoted
+from tripflow.functions.values import computed_once, fails, quoted
 from tripflow.operators.joining import has_key
+from tripflow.operators.skew import SALT, Salting
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.taxi import FARES, RIDE_KEY, TRIPS
 
@@ -64,7 +65,9 @@ def unmatched_rows(trips: DataFrame, fares: DataFrame) -> DataFrame:
     one_sided = reasons.where("in_trips != in_fares").select(*RIDE_KEY, "reason")
 
     without_key = rows.where(fails(_HAS_KEY)).selectExpr("*", "'null_key' AS reason")
-    return without_key.unionByName(keyed.join(one_sided, list(RIDE_KEY)))
+    salting = Salting.measure(keyed.select(*RIDE_KEY))
+    unmatched = salting.left(keyed, RIDE_KEY).join(salting.right(one_sided, RIDE_KEY), [*RIDE_KEY, SALT])
+    return without_key.unionByName(unmatched.drop(SALT))
 
 
 def repeated_keys(trips: DataFrame, fares: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def repeated_keys(trips: DataFrame, fares: DataFrame) -> DataFrame:
 
 def daily_readiness(trips: DataFrame, fares: DataFrame) -> DataFrame:
     """Per pickup day, when both feeds had first landed so that its join could start, and how many rows came later."""
-    rows = _both_sides(trips, fares, f"{clock.day_of(_PICKUP)} AS slice_day", ARRIVED_AT)
+    rows = _both_sides(trips, fares, f"{computed_once(clock.day_of(_PICKUP))} AS slice_day", ARRIVED_AT)
     deliveries = rows.groupBy("slice_day", "side", F.expr(f"{clock.day_of(ARRIVED_AT)} AS arrival_day")).agg(
         F.expr("count(*) AS rows"), F.expr(f"min({ARRIVED_AT}) AS first"), F.expr(f"max({ARRIVED_AT}) AS last")
     )

@@ -1,10 +1,8 @@
-"""Decisions that depend on how large a table is or how its rows are distributed."""
+"""Decisions that depend on how large a table is."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.values import quoted
-
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -19,11 +17,3 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return lookup.hint("merge")
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
-
-
-def dominant_values(values: DataFrame, share: float = 0.01, min_rows: int = 100_000) -> list:
-    """The values of a one-column table that fill at least this share of it, found in one pass by a small sketch."""
-    most = round(1 / share)
-    sketch = f"approx_top_k({quoted(values.columns[0])}, {most}, {20 * most})"
-    rows, frequent = values.selectExpr("count(*)", sketch).first()
-    return sorted(value for value, count in frequent or [] if count >= max(share * rows, min_rows))

@@ -1,7 +1,7 @@
 """Join two feeds as they land."""
 
 import json
-from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.clock import utc_instant
-from tripflow.functions.values import any_of, quoted
-from tripflow.operators.joining import has_key, joined_columns, match_rows
-from tripflow.operators.sizing import dominant_values
+from tripflow.operators.joining import joined_columns, match_rows, measure_skew
+from tripflow.operators.skew import Salting
 from tripflow.plans import Feed, Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.taxi import TAXI
@@ -33,49 +32,27 @@ def start_prepare(
 
     Each feed must land in order of arrival, give or take `disorder`. The watermarks are on arrival and not on the
     rows' own times, so a reset clock evicts nothing, and a row is dropped from the state once the slower feed has
-    moved more than `max_wait` past it.
-
-    Spark cannot split a skewed partition of a stream's state. Keys that dominate a feed at the first start are
-    therefore salted: their rows are spread over all partitions, and their partners are sent to each.
+    moved more than `max_wait` past it. Keys that dominate a feed at the first start are salted from then on.
     """
     storage.require_paths(left_path=left_path, right_path=right_path, output=output)
-    sides = [(left_path, recipe.left, recipe.left_key), (right_path, recipe.right, recipe.right_key)]
-    salts, hot_left, hot_right = _salting(spark, sides, output)
 
-    def landed(path: str, feed: Feed, key: Sequence[str], spread: list[int], repeated: list[int]) -> DataFrame:
-        rows = pace.read(spark, path, feed.delivered_schema)
-        own_salt = f"int(pmod(xxhash64(_metadata.file_path, _metadata.row_index), {salts}))"
-        salt = f"""explode(CASE WHEN {_is_among(key, spread)} THEN array({own_salt})
-                                WHEN {_is_among(key, repeated)} THEN sequence(0, {salts - 1}) ELSE array(0) END)"""
-        rows = rows.selectExpr("*", f"{salt if spread or repeated else 0} AS salt")
-        rows = rows.withColumn(ARRIVED_AT, F.expr(utc_instant(ARRIVED_AT)))
+    def landed(path: str, feed: Feed) -> DataFrame:
+        rows = pace.read(spark, path, feed.delivered_schema).withColumn(ARRIVED_AT, F.expr(utc_instant(ARRIVED_AT)))
         return rows.withWatermark(ARRIVED_AT, f"{disorder.total_seconds():.0f} seconds")
 
     # An interval of seconds alone is added as elapsed time; one of days would follow the session's daylight saving.
     wait = f"make_interval(0, 0, 0, 0, 0, 0, {max_wait.total_seconds():.0f})"
     in_time = f"l.{ARRIVED_AT} >= r.{ARRIVED_AT} - {wait} AND l.{ARRIVED_AT} <= r.{ARRIVED_AT} + {wait}"
-    left, right = landed(*sides[0], hot_left, hot_right), landed(*sides[1], hot_right, hot_left)
-    pairs = match_rows(left, right, recipe, F.expr(f"l.salt = r.salt AND {in_time}"))
+    salting = _fixed_salting(spark, left_path, right_path, output, recipe)
+    pairs = match_rows(landed(left_path, recipe.left), landed(right_path, recipe.right), recipe, salting, in_time)
     return pace.append_to(joined_columns(pairs, recipe), output)
 
 
-def _salting(spark: SparkSession, sides: list[tuple], output: str) -> tuple[int, list[int], list[int]]:
-    """The number of salts and the hashes of each feed's hot keys. Stored state depends on them, so they are kept."""
+def _fixed_salting(spark: SparkSession, left_path: str, right_path: str, output: str, recipe: Recipe) -> Salting:
+    """The stored state is laid out by salt, so what is measured at the first start is kept beside it."""
     note = storage.child(output, "_salting")
     if not storage.read_note(spark, note):
-        hot = []
-        for path, feed, key in sides:
-            rows = spark.read.schema(feed.schema).parquet(path, recursiveFileLookup=True).where(has_key(feed, key))
-            hot.append(dominant_values(rows.selectExpr(f"{_hash(key)} AS key")))
-        salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        storage.write_note(spark, note, json.dumps([salts, hot[0], [key for key in hot[1] if key not in hot[0]]]))
-    return json.loads(storage.read_note(spark, note))
-
-
-def _hash(key: Sequence[str]) -> str:
-    """Hashed as text, so that equal keys of different numeric types agree."""
-    return f"xxhash64({', '.join(f'string({quoted(name)})' for name in key)})"
-
-
-def _is_among(key: Sequence[str], hashes: Sequence[int]) -> str:
-    return any_of([f"{_hash(key)} IN ({', '.join(f'{value}L' for value in hashes)})"] if hashes else [])
+        left = spark.read.schema(recipe.left.schema).parquet(left_path, recursiveFileLookup=True)
+        right = spark.read.schema(recipe.right.schema).parquet(right_path, recursiveFileLookup=True)
+        storage.write_note(spark, note, json.dumps(astuple(measure_skew(left, right, recipe))))
+    return Salting(*json.loads(storage.read_note(spark, note)))
