@@ -14,6 +14,7 @@ ODD_TIMES = [
     *("2016-3-1 10:00:00", "0000-01-01 00:00:00", "２０１６-03-01 10:00:00"),
     *("2016-03-13 02:30:00", "2015-11-01 01:30:00", "2016-01-01 00:00:00", "2016-04-01 00:00:00"),
     *("2016-03-31 23:59:59", "2016-04-02 00:00:00", "2000-01-01 00:00:07", "2036-02-07 06:28:16"),
+    *("0001-01-01 00:00:00", "1582-10-10 12:00:00"),
 ]
 ODD_KEYS = [None, "", " ", "cab1", " CAB1 ", "CAB,1", 'CAB"1', "CAB\n1", "CAB\r\n1", "ÇAB", "çAB", "K" * 400]
 ODD_LEVELS = [None, "", "CASH ", "card", "CHÈQUE", "CHE\u0300QUE", "O'PAY", "a=b", "${x}", "\U0001f695", "\uffee", "!"]

@@ -8,8 +8,9 @@ from tests.support.rows import file_lines, frame, ride
 from tripflow.operators.cleaning import clean_rows, clean_table, drop_columns, rejected_rows
 from tripflow.operators.delivered_files import check_headers, parse_by_position
 from tripflow.operators.joining import join_feeds
-from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.reconciliation import reconcile_by_month, repeated_keys, unmatched_rows
+from tripflow.operators.sizing import broadcast_if_small
+from tripflow.operators.sketches import quantiles_by
 from tripflow.operators.slicing import count_by_slice
 from tripflow.operators.views import run_sql
 from tripflow.plans import Feed, Period
@@ -125,3 +126,11 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
 def test_views_stay_available_for_later_statements(spark):
     assert run_sql(spark, "SELECT count(*) FROM some_trips", {"some_trips": frame(spark, "trips", [ride()])}).first()[0] == 1
     assert run_sql(spark, "SELECT medallion FROM some_trips", {}).first()[0] == "CAB1"
+
+
+def test_quantiles_of_millions_of_values_are_within_their_rank_error(spark):
+    rows = 3_000_000
+    shuffled = spark.range(rows, numPartitions=300).selectExpr("'all' AS part", f"id * 7919 % {rows} AS value")
+    for _, point, count, quantile in quantiles_by(shuffled, "part", "value", [1, 500, 999], scale=1000).collect():
+        assert count == rows
+        assert quantile / rows == pytest.approx(point / 1000, abs=0.0005)

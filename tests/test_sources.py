@@ -153,3 +153,15 @@ def test_a_target_may_not_overlap_an_input(spark, tmp_path, target):
     with pytest.raises(ValueError, match="overlaps"):
         storage.require_apart(spark, f"{tmp_path}/{target}", f"{tmp_path}/data")
     storage.require_apart(spark, f"{tmp_path}/data_2", f"{tmp_path}/data")
+
+
+def test_only_a_few_mid_sized_files_are_spread(spark, tmp_path):
+    def is_spread(name: str, rows: int, files: int) -> bool:
+        path = f"{tmp_path}/{name} 100%"
+        spark.range(rows, numPartitions=files).selectExpr("xxhash64(id)").write.parquet(path)
+        table = spark.read.parquet(path)
+        return storage.spread(table) is not table
+
+    assert is_spread("mid-sized", 1_000_000, files=1) == (spark.sparkContext.defaultParallelism > 1)
+    assert not is_spread("tiny", 10, files=1)
+    assert not is_spread("many", 1_000_000, files=20)

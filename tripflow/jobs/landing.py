@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import clock, paths
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.slicing import by_month, in_passes
-from tripflow.plans.period import SLICE
+from tripflow.plans.period import SLICE, is_one_of
 from tripflow.sources import storage
 from tripflow.sources.line_tree import land_files, read_landed, read_line_tree
 from tripflow.sources.run_log import FinishedSlice, RunLog
@@ -43,7 +43,7 @@ def backfill_copy(
     runs = {month: FinishedSlice(last, {"files": count, "lines": size}) for month, last, count, size in totals}
     newest_first = sorted(runs, reverse=True)
     for months in in_passes(newest_first, months_per_pass):
-        wanted = broadcast_if_small(uncovered.where(F.col(SLICE).isin(months)).select("file_path"))
+        wanted = broadcast_if_small(uncovered.where(is_one_of(months)).select("file_path"))
         land_files(visible.join(wanted, "file_path", "left_semi"), target)
         log.record({month: runs[month] for month in months})
     run_order = by_month({month: str(order) for order, month in enumerate(newest_first, start=1)})

@@ -14,7 +14,7 @@ from tripflow.operators.cleaning import clean_rows, usable_rows
 from tripflow.operators.slicing import Arrivals, arrived_in, by_month, due_months, in_passes, monthly_arrivals, with_month
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
-from tripflow.plans.period import ALWAYS, SLICE, Period, month_start
+from tripflow.plans.period import ALWAYS, SLICE, Period, is_one_of, month_start
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.columnar import read_table, replace_slices
@@ -61,7 +61,7 @@ def _monthly_sums(
     if stale:
         replace_slices(cells, path, stale)
         log.record({month: FinishedSlice(arrivals[month].latest) for month in stale})
-    stored = read_table(spark, path, cells.schema).where(F.col(SLICE).isin(list(arrivals)))
+    stored = read_table(spark, path, cells.schema).where(is_one_of(arrivals))
     return collect_products_by(stored, recipe.formula, SLICE, sorted(arrivals))
 
 

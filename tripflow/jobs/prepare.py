@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators.delivered_files import malformed, parse_by_position, well_formed
-from tripflow.operators.joining import join_feeds
+from tripflow.operators.joining import join_feeds, measure_skew
 from tripflow.plans import Feed, Recipe
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
@@ -34,7 +34,7 @@ def prepare(
     storage.require_apart(spark, output, left_path, right_path)
     left = read_feed(spark, left_path, recipe.left, data_format)
     right = read_feed(spark, right_path, recipe.right, data_format)
-    return _write_joined(left, right, output, recipe, success_marker)
+    return _write_joined(join_feeds(left, right, recipe), output, success_marker)
 
 
 def prepare_from_lines(
@@ -44,8 +44,11 @@ def prepare_from_lines(
     storage.require_paths(output=output, quarantine=quarantine)
     storage.require_apart(lines.sparkSession, output, quarantine)
     quarantine_malformed(lines, quarantine, recipe.left, recipe.right)
-    left, right = (well_formed(parse_by_position(lines, feed), feed) for feed in (recipe.left, recipe.right))
-    return _write_joined(left, right, output, recipe, success_marker)
+    left, right = parse_by_position(lines, recipe.left), parse_by_position(lines, recipe.right)
+    # Measured before malformed lines are told apart, so that this pass reads no numbers.
+    salting = measure_skew(left, right, recipe)
+    joined = join_feeds(well_formed(left, recipe.left), well_formed(right, recipe.right), recipe, salting)
+    return _write_joined(joined, output, success_marker)
 
 
 def malformed_lines(lines: DataFrame, *feeds: Feed) -> DataFrame:
@@ -55,10 +58,10 @@ def malformed_lines(lines: DataFrame, *feeds: Feed) -> DataFrame:
 
 def quarantine_malformed(lines: DataFrame, quarantine: str, *feeds: Feed) -> DataFrame:
     """Replace the quarantine table with the feeds' malformed lines and return it."""
-    return replace_table(malformed_lines(lines, *feeds), quarantine)
+    return replace_table(malformed_lines(storage.spread(lines), *feeds), quarantine)
 
 
-def _write_joined(left: DataFrame, right: DataFrame, output: str, recipe: Recipe, success_marker: bool) -> int:
-    rows = write_with_header(join_feeds(left, right, recipe), output, success_marker)
+def _write_joined(joined: DataFrame, output: str, success_marker: bool) -> int:
+    rows = write_with_header(joined, output, success_marker)
     log.info("Wrote %d joined rows to %s", rows, output)
     return rows

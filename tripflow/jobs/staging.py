@@ -11,6 +11,7 @@ from tripflow.plans import Feed, Recipe
 from tripflow.plans.period import SLICE
 from tripflow.sources.columnar import replace_table
 from tripflow.sources.formats import PARQUET, read_feed
+from tripflow.sources.storage import spread
 
 
 def import_files(spark: SparkSession, path: str, feed: Feed, data_format: str, target: str) -> DataFrame:
@@ -21,7 +22,7 @@ def import_files(spark: SparkSession, path: str, feed: Feed, data_format: str, t
 
 def import_lines(lines: DataFrame, feed: Feed, target: str) -> DataFrame:
     """The same for the feed's files among the lines of a landing tree."""
-    return replace_table(parse_by_header(lines, feed), target)
+    return replace_table(parse_by_header(spread(lines), feed), target)
 
 
 def store_clean(table: DataFrame, recipe: Recipe, target: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -36,4 +37,4 @@ def store_rejects(table: DataFrame, recipe: Recipe, quarantine: str) -> DataFram
 
 def store_by_month(table: DataFrame, time_column: str, target: str) -> DataFrame:
     """Replace `target` with one folder per month, so that a month can be read alone. Invalid times get one too."""
-    return replace_table(with_month(table, time_column), target, partition_by=[SLICE])
+    return replace_table(with_month(spread(table), time_column), target, partition_by=[SLICE])

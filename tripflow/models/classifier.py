@@ -11,6 +11,7 @@ from tripflow.models.linear import LinearModel, Term
 from tripflow.models.scoring import prediction
 from tripflow.operators.cleaning import usable_rows
 from tripflow.plans import Recipe
+from tripflow.sources.storage import spread
 
 
 def fit_logistic(table: DataFrame, recipe: Recipe, penalty: float = 3e-3, max_iterations: int = 20) -> LinearModel | None:
@@ -22,7 +23,7 @@ def fit_logistic(table: DataFrame, recipe: Recipe, penalty: float = 3e-3, max_it
     if rows.isEmpty():
         return None
     design = Design.discover(rows, recipe.formula)
-    examples = rows.select(
+    examples = spread(rows.select(*recipe.formula.columns)).select(
         array_to_vector(F.array(*design.features(rows))).alias("features"),
         F.expr(f"double({quoted(recipe.formula.label)} > 0) AS label"),
     )

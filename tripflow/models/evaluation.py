@@ -11,7 +11,7 @@ from tripflow.models.scoring import PREDICTION, ModelBank, linear_value
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import usable_rows
 from tripflow.operators.sizing import broadcast_if_small
-from tripflow.operators.profiling import QUANTILE_ACCURACY
+from tripflow.operators.sketches import quantiles_by
 from tripflow.plans import Recipe
 from tripflow.sources.columnar import local_table
 
@@ -47,14 +47,9 @@ def error_by_segment(errors: DataFrame, segments: Sequence[str]) -> DataFrame:
 
 
 def error_quantiles(errors: DataFrame, segment: str, per_cent: Sequence[int]) -> DataFrame:
-    """Percentiles of the absolute error in each segment, from mergeable sketches instead of a sort."""
-    shares = ", ".join(f"{point} / 100D" for point in per_cent)
-    sketched = errors.groupBy(segment).agg(
-        F.expr("count(*) AS rows"),
-        F.expr(f"percentile_approx(abs(error), array({shares}), {QUANTILE_ACCURACY}) AS quantiles"),
-    )
-    points = sketched.selectExpr("*", f"posexplode(array({', '.join(map(str, per_cent))})) AS (position, per_cent)")
-    return points.selectExpr(quoted(segment), "per_cent", "rows", "quantiles[position] AS abs_error")
+    """Estimated percentiles of the absolute error in each segment."""
+    found = quantiles_by(errors, segment, "abs(error)", per_cent, scale=100)
+    return found.withColumnsRenamed({"point": "per_cent", "quantile": "abs_error"})
 
 
 def calibration(errors: DataFrame, label: str, top_band: int) -> DataFrame:

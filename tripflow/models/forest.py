@@ -52,12 +52,12 @@ def fit_forest(table: DataFrame, recipe: Recipe, settings: ForestSettings = Fore
         featureSubsetStrategy=str(settings.feature_share),
         seed=settings.seed,
     )
-    return PipelineModel([*stages, forest.fit(PipelineModel(stages).transform(rows))])
+    return PipelineModel([*stages, forest.fit(PipelineModel(stages).transform(storage.spread(rows)))])
 
 
 def score_with_forest(rows: DataFrame, forest: PipelineModel, recipe: Recipe) -> DataFrame:
     """The rows that have all predictors, with their `prediction`."""
-    complete = rows.where(is_complete(rows, recipe.formula.predictors))
+    complete = storage.spread(rows.where(is_complete(rows, recipe.formula.predictors)))
     return forest.transform(complete).select(*rows.columns, PREDICTION)
 
 

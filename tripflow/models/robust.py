@@ -13,6 +13,7 @@ from tripflow.models.linear import LinearModel, as_models
 from tripflow.models.scoring import ModelBank
 from tripflow.operators.cleaning import usable_rows
 from tripflow.plans import Formula, Recipe
+from tripflow.sources.storage import spread
 
 _LEAST_DAMPING = 0.01
 
@@ -44,7 +45,7 @@ def fit_huber(
     steps need a handful of passes, and stop when they promise less than `tolerance` of the loss.
     """
     formula = recipe.formula
-    rows = usable_rows(table, recipe).select(*formula.columns).persist()
+    rows = spread(usable_rows(table, recipe).select(*formula.columns)).persist()
     try:
         start = collect_products(cell_sums(rows, formula), formula).solve()
         if not start.rows[0]:

@@ -21,7 +21,8 @@ def has_key(feed: Feed, key: Sequence[str]) -> str:
 def measure_skew(left: DataFrame, right: DataFrame, recipe: Recipe) -> Salting:
     """How to salt the join of the two feeds, from a pass over their keys."""
     left_keys = left.where(has_key(recipe.left, recipe.left_key)).select(*recipe.left_key)
-    return Salting.measure(left_keys, right.where(has_key(recipe.right, recipe.right_key)).select(*recipe.right_key))
+    right_keys = right.where(has_key(recipe.right, recipe.right_key)).select(*recipe.right_key)
+    return Salting.measure(left_keys, right_keys)
 
 
 def match_rows(
@@ -49,9 +50,9 @@ def joined_columns(pairs: DataFrame, recipe: Recipe, extra: Sequence[str] = ())
     return pairs.selectExpr(*(f"{values[name]} AS {quoted(name)}" for name in recipe.joined_columns), *extra)
 
 
-def join_feeds(left: DataFrame, right: DataFrame, recipe: Recipe) -> DataFrame:
+def join_feeds(left: DataFrame, right: DataFrame, recipe: Recipe, salting: Salting | None = None) -> DataFrame:
     """Join the two feeds on their keys and add the hour, week and weekday, which are null for an invalid time."""
-    return joined_columns(match_rows(left, right, recipe), recipe)
+    return joined_columns(match_rows(left, right, recipe, salting), recipe)
 
 
 def with_calendar(table: DataFrame, time_column: str, prefix: str) -> DataFrame:

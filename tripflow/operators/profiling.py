@@ -6,17 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.values import all_of, fails, filled_or_null, finite_or_null, is_filled, is_finite, quoted
+from tripflow.functions.values import all_of, fails, filled_or_null, finite_or_null, quoted
 from tripflow.operators.cleaning import is_clean, usable_rows
+from tripflow.operators.sketches import quantiles_by
 from tripflow.operators.slicing import with_month
 from tripflow.plans import Range, Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import SLICE
 
-# Rank error of at most 1/5,000, and sketches of 2^14 registers with a standard error of 0.8%.
-QUANTILE_ACCURACY = 5000
-DISTINCT_SKETCH_BITS = 14
-
 
 def by_data_set(summaries: Mapping[str, DataFrame]) -> DataFrame:
     """Stack equally shaped summaries, naming each one's rows in a leading `data_set` column."""
@@ -47,8 +44,8 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Values are stacked first: one narrow aggregation is compiled to a tight loop, where one with a hundred sums is not.
     """
-    values = table.selectExpr(f"posexplode(array({', '.join(f'double({quoted(c)})' for c in columns)})) AS (place, value)")
-    summaries = values.selectExpr("*", f"{finite_or_null('value')} AS finite").groupBy("place").agg(
+    values = _stacked(table, columns).selectExpr("*", f"{finite_or_null('value')} AS finite")
+    summaries = values.groupBy("place").agg(
         F.expr("count(finite) AS finite_rows"),
         F.expr("count(*) - count(value) AS null_rows"),
         F.expr("count(value) - count(finite) AS nonfinite_rows"),
@@ -57,44 +54,18 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("avg(finite) AS mean_value"),
         F.expr("if(count(finite) > 1, stddev_samp(finite), NULL) AS std_dev"),
     )
-    names = table.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(list(columns))).alias("place", "column_name"))
     # There is one summary per column, and none if the table is empty.
-    profile = names.join(F.broadcast(summaries), "place", "left").drop("place")
+    profile = _names(table, columns).join(F.broadcast(summaries), "place", "left").drop("place")
     return profile.fillna(0, ["finite_rows", "null_rows", "nonfinite_rows"])
 
 
 def approximate_quantiles(table: DataFrame, columns: Sequence[str], per_mille: Sequence[int]) -> DataFrame:
-    """Quantiles of each column's finite values, from mergeable sketches instead of a sort."""
-    shares = ", ".join(f"{point} / 1000D" for point in per_mille)
-
-    def figures(value: str) -> dict[str, str]:
-        return {
-            "finite_rows": f"count_if({is_finite(value)})",
-            "quantiles": f"percentile_approx({finite_or_null(value)}, array({shares}), {QUANTILE_ACCURACY})",
-        }
-
-    sketched = _one_row_per_column(table, [(name, figures(quoted(name))) for name in columns])
-    points = sketched.selectExpr("*", f"posexplode(array({', '.join(map(str, per_mille))})) AS (position, per_mille)")
-    return points.selectExpr("column_name", "per_mille", "finite_rows", "quantiles[position] AS quantile_value")
-
-
-def approximate_distinct_by_month(table: DataFrame, counted: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per month of arrival and overall (null `slice_start`), the rows and estimated numbers of distinct values.
-
-    `counted` maps each output column to the text columns whose combinations it counts; a combination with a null or
-    empty part is not counted. The overall row merges the monthly sketches.
-    """
-
-    def sketch(columns: Sequence[str]) -> str:
-        values = list(map(quoted, columns))
-        value = f"if({all_of(map(is_filled, values))}, xxhash64({', '.join(values)}), NULL)"
-        return f"hll_sketch_agg({value}, {DISTINCT_SKETCH_BITS})"
-
-    sketches = [F.expr(sketch(columns)).alias(name) for name, columns in counted.items()]
-    monthly = with_month(table, ARRIVED_AT).groupBy(SLICE).agg(F.expr("count(*) AS rows"), *sketches)
-    overall = monthly.agg(F.expr("coalesce(sum(rows), 0) AS rows"), *(F.hll_union_agg(c).alias(c) for c in counted))
-    estimates = [F.hll_sketch_estimate(name).alias(name) for name in counted]
-    return monthly.unionByName(overall, allowMissingColumns=True).select(SLICE, "rows", *estimates)
+    """Estimated quantiles of each column's finite values; null for a column that has none."""
+    found = quantiles_by(_stacked(table, columns), "place", "value", per_mille, scale=1000)
+    wanted = _names(table, columns).withColumn("point", F.explode(F.lit(list(per_mille))))
+    return wanted.join(F.broadcast(found), ["place", "point"], "left").selectExpr(
+        "column_name", "point AS per_mille", "coalesce(rows, 0) AS finite_rows", "quantile AS quantile_value"
+    )
 
 
 def compare_levels(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -122,6 +93,17 @@ def monthly_drift(train: DataFrame, score: DataFrame, recipe: Recipe) -> DataFra
     return compared.selectExpr(SLICE, "column_name", "score_rows", "score_mean", "train_mean", shift)
 
 
+def _stacked(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per `value`, with the `place` of its column among the given ones."""
+    values = ", ".join(f"double({quoted(name)})" for name in columns)
+    return table.selectExpr(f"posexplode(array({values})) AS (place, value)")
+
+
+def _names(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    one_row = table.sparkSession.range(1, numPartitions=1)
+    return one_row.select(F.posexplode(F.lit(list(columns))).alias("place", "column_name"))
+
+
 def _one_row_per_column(
     table: DataFrame, figures: Sequence[tuple[str, Mapping[str, str]]], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -15,11 +15,16 @@ from tripflow.functions.values import quoted
 
 SALT = "salt"
 MIN_HOT_ROWS = 100_000
+_MIN_SAMPLED = 100
+_MAX_HOT_KEYS = 2_000
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The hashes of each side's hot keys. Their rows are dealt out over the salts, and their partners go to every salt."""
+    """The hashes of hot keys, under the side that has more of their rows.
+
+    That side's rows are dealt out over the salts, and their partners on the other side are sent to every salt.
+    """
 
     salts: int = 1
     hot_left: Sequence[int] = ()
@@ -27,19 +32,23 @@ class Salting:
 
     @classmethod
     def measure(cls, left_keys: DataFrame, right_keys: DataFrame | None = None) -> "Salting":
-        """Find the keys with more rows than half a shuffle partition, in one pass over the key columns.
+        """Find the keys that fill half a shuffle partition or hold 5% of all rows, by counting a sample of keys.
 
-        A frequent-items sketch is merged per side, so no rows are shuffled.
+        The sample only decides how the join is laid out; its result is the same with any salting.
         """
         partitions = int(left_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        most = min(2 * partitions, 10_000)
-        sides = [keys for keys in (left_keys, right_keys) if keys is not None]
-        hashes = (keys.selectExpr(f"{side} AS side", f"{_hash(keys.columns)} AS key") for side, keys in enumerate(sides))
-        sketch = F.expr(f"approx_top_k(key, {most}, {max(16 * most, 1000)})")
-        hot = [[], []]
-        for side, rows, frequent in reduce(DataFrame.union, hashes).groupBy("side").agg(F.count("*"), sketch).collect():
-            hot[side] = sorted(key for key, count in frequent if count >= max(rows / most, MIN_HOT_ROWS))
-        return cls(4 * partitions, hot[0], [key for key in hot[1] if key not in hot[0]])
+        most = min(max(2 * partitions, 20), _MAX_HOT_KEYS)
+        fraction = min(_MIN_SAMPLED / MIN_HOT_ROWS, 1.0)
+        samples = (
+            keys.sample(fraction, seed=1).selectExpr(f"{_hash(keys.columns)} AS key", f"{lean} AS lean")
+            for keys, lean in ((left_keys, 1), (right_keys, -1))
+            if keys is not None
+        )
+        counts = reduce(DataFrame.union, samples).rollup("key").agg(F.count("*").alias("rows"), F.sum("lean"))
+        # The rollup's total is among the largest counts, and at most `most` keys can reach their share of it.
+        largest = counts.where(f"rows >= {MIN_HOT_ROWS * fraction}").orderBy(F.desc("rows")).limit(most + 1).collect()
+        hot = {key: lean for key, rows, lean in largest if key is not None and rows * most >= largest[0].rows}
+        return cls(4 * partitions, [key for key in hot if hot[key] >= 0], [key for key in hot if hot[key] < 0])
 
     def left(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return self._salted(rows, key, dealt=self.hot_left, repeated=self.hot_right)
@@ -54,9 +63,13 @@ class Salting:
         a shuffle in between, so that a retried task deals them the same way.
         """
         position = "_metadata.file_path, _metadata.row_index" if rows.isStreaming else "monotonically_increasing_id()"
-        choices = [(dealt, f"array(int(pmod(xxhash64({position}), {self.salts})))"), (repeated, f"sequence(0, {self.salts - 1})")]
-        cases = [f"WHEN {_hash(key)} IN ({', '.join(f'{h}L' for h in hot)}) THEN {salts}" for hot, salts in choices if hot]
-        return rows.selectExpr("*", f"explode(CASE {' '.join(cases)} ELSE array(0) END) AS {SALT}" if cases else f"0 AS {SALT}")
+        own, every = f"array(int(pmod(xxhash64({position}), {self.salts})))", f"sequence(0, {self.salts - 1})"
+        cases = " ".join(
+            f"WHEN {_hash(key)} IN ({', '.join(f'{value}L' for value in hot)}) THEN {salts}"
+            for hot, salts in ((dealt, own), (repeated, every))
+            if hot
+        )
+        return rows.withColumn(SALT, F.expr(f"explode(CASE {cases} ELSE array(0) END)" if cases else "0"))
 
 
 def _hash(key: Sequence[str]) -> str:

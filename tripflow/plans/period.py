@@ -1,5 +1,6 @@
 """The active period of a schedule, and calendar months."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -34,6 +35,12 @@ class Period:
 ALWAYS = Period()
 
 
+def is_one_of(months: Iterable[date]) -> str:
+    """SQL condition: the row's `slice_start` is one of these months."""
+    literals = ", ".join(f"DATE '{month}'" for month in months)
+    return f"{SLICE} IN ({literals})" if literals else "false"
+
+
 def month_start(month: date) -> datetime:
     return datetime(month.year, month.month, 1)
 

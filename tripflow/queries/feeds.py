@@ -10,10 +10,12 @@ from tripflow.jobs.joined_table import backfill_joined, grow_joined
 from tripflow.jobs.staging import store_by_month
 from tripflow.operators import reconciliation
 from tripflow.operators.joining import with_calendar
-from tripflow.operators.profiling import approximate_distinct_by_month
-from tripflow.operators.slicing import count_by_slice
+from tripflow.operators.sketches import distinct_by
+from tripflow.operators.slicing import count_by_slice, with_month
 from tripflow.operators.views import run_sql
 from tripflow.plans import Period
+from tripflow.plans.feed import ARRIVED_AT
+from tripflow.plans.period import SLICE
 from tripflow.plans.taxi import RIDE_KEY
 from tripflow.queries.data_folder import DataFolder
 from tripflow.sources.storage import child, scratch_folder
@@ -92,7 +94,8 @@ def slice_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cabs, licences and ride keys per monthly delivery: a cheap check for lost or resent data."""
     counted = {"cabs": ["medallion"], "drivers": ["hack_license"], "ride_keys": RIDE_KEY}
-    return approximate_distinct_by_month(DataFolder(spark, data_dir).trips, counted).withColumnRenamed("rows", "trip_rows")
+    trips = with_month(DataFolder(spark, data_dir).trips, ARRIVED_AT)
+    return distinct_by(trips, SLICE, counted).withColumnRenamed("rows", "trip_rows")
 
 
 def prepare_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripflow.plans.period import SLICE
+from tripflow.plans.period import SLICE, is_one_of
 from tripflow.sources import storage
 
 ROWS = "rows"
@@ -61,7 +61,7 @@ def replace_slices(
     counted = [(month, name) for month in months for name in conditions]
     counters = ", ".join(f"count_if({SLICE} = DATE '{month}' AND {conditions[name]})" for month, name in counted)
     written = Observation()
-    rows = table.where(F.col(SLICE).isin(list(months))).observe(written, F.expr(f"array({counters}) AS counts"))
+    rows = table.where(is_one_of(months)).observe(written, F.expr(f"array({counters}) AS counts"))
     replace_partitions(rows.select(*columns, SLICE), path, [SLICE])
 
     counts = {month: {} for month in months}

@@ -5,9 +5,14 @@ import re
 import tempfile
 import uuid
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FEW_FILES = 16
+_WORTH_SPREADING_BYTES = 4 << 20
+_TWO_ROW_GROUPS_BYTES = 256 << 20
+
 
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -114,6 +119,20 @@ def materialized(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table of a few mid-sized files out over all cores, ahead of work that is costly per row.
+
+    A gzipped file or a single Parquet row group is read by one task. Tiny and large inputs are returned as they are.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) > min(cores // 2, _FEW_FILES):
+        return table
+    resolved = (_resolve(spark, unquote(uri)) for uri in files)
+    size = sum(file_system.getFileStatus(path).getLen() for file_system, path in resolved)
+    return table.repartition(cores) if _WORTH_SPREADING_BYTES <= size <= _TWO_ROW_GROUPS_BYTES else table
+
+
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     file_system = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
