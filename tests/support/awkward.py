@@ -38,7 +38,7 @@ BOUNDS = {
 
 
 def random_rides(count: int, seed: int, dirt: float = 0.0) -> list[dict]:
-    """Rides from December 2015 to April 2016, a third of them by one cab. `dirt` is each column's share of odd values."""
+    """Rides from December 2015 to April 2016, a third by one cab. `dirt` is each column's share of odd values."""
     rng = random.Random(seed)
     rides = []
     for _ in range(count):
@@ -85,7 +85,8 @@ def _landing_tree() -> list[dict]:
     for feed, number in ((TRIPS, "passenger_count"), (FARES, "tip_amount"), (RIDES, "fare_amount")):
         header, body = ",".join(feed.names), [csv_line(row, feed) for row in rides]
         whole = csv_line(ride(), feed)
-        odd = ["", "   ", "\t", ",", header, whole + ",extra", whole + ",", whole.rpartition(",")[0], "," * (len(feed.names) - 1)]
+        odd = ["", "   ", "\t", ",", header, whole + ",extra", whole + ","]
+        odd += [whole.rpartition(",")[0], "," * (len(feed.names) - 1)]
         odd += ['"' + whole.replace(",", '","') + '"', csv_line(ride(hack_license='x,""' * 3000, vendor_id='"'), feed)]
         odd += [csv_line(ride(**{number: text}), feed) for text in numbers]
         backwards = feed.names[::-1]
@@ -125,10 +126,12 @@ def write_awkward_folder(folder: Path) -> None:
         deliver(folder, name, rows[1::2])
 
     terms = {"fare_amount": 0.1937, "trip_distance": -0.0211, "pickup_hour": 0.00313, "vendor_id=ARO": 0.0}
-    terms |= {"vendor_id=BRV": -0.0717, "payment_type=CARD": 0.0, "payment_type=CASH": -4.513, "payment_type=O'PAY": 39.1}
+    terms |= {"vendor_id=BRV": -0.0717, "payment_type=CARD": 0.0, "payment_type=CASH": -4.513}
+    terms |= {"payment_type=O'PAY": 39.1}
+    stray_terms = {"fare_amount": 0.151, "vendor_id": 5.0, "other": 1.0}
     deliver_model(folder, 7, datetime(2016, 1, 1), 0.41371, terms)
     deliver_model(folder, 3, datetime(2016, 2, 6, 7), 1.21137)
-    deliver_model(folder, 9, datetime(2016, 3, 13, 2, 30), 0.91131, {"fare_amount": 0.151, "vendor_id": 5.0, "other": 1.0})
+    deliver_model(folder, 9, datetime(2016, 3, 13, 2, 30), 0.91131, stray_terms)
     deliver_model(folder, 2, datetime(2016, 4, 1), 0.11317, terms | {"fare_amount": 0.17})
     deliver_model(folder, 5, datetime(2016, 4, 1), 0.31113, terms | {"passenger_count=x": 0.0213})
     deliver(folder, "tip_model_terms", [{"model_id": 11, "predictor": "fare_amount", "estimate": 99.0}])
@@ -146,8 +149,9 @@ def write_awkward_folder(folder: Path) -> None:
     rng = random.Random(5)
     dates = [None, datetime(2016, 3, 13, 2, 30), *(datetime(2016, 1, 1) + timedelta(days=3 * n) for n in range(40))]
     orders = [(key, rng.choice(dates), rng.choice(["HIGH", "LOW", "LOW", "", None])) for key in range(80)]
+    quantities, discounts = [0, 1, 7, 20, 50, 51], [0, 0.05, 0.1, nan]
     items = [
-        (rng.randrange(90), rng.choice([0, 1, 7, 20, 50, 51]), rng.uniform(-50, 900), rng.choice([0, 0.05, 0.1, nan]), flag)
+        (rng.randrange(90), rng.choice(quantities), rng.uniform(-50, 900), rng.choice(discounts), flag)
         for flag in "ANR" * 200
     ]
     deliver(folder, "orders", (dict(zip(TABLES["orders"], row)) for row in orders))

@@ -17,7 +17,8 @@ def select(data_dir: str, sql: str) -> pd.DataFrame:
 
 def usable(data_dir: str, table: str = "train_rides") -> pd.DataFrame:
     """The usable rides, with their parsed `pickup` and their `arrival_month`."""
-    return select(data_dir, f"SELECT *, {PICKUP} AS pickup, {ARRIVAL_MONTH} AS arrival_month FROM {table} WHERE {USABLE}")
+    columns = f"*, {PICKUP} AS pickup, {ARRIVAL_MONTH} AS arrival_month"
+    return select(data_dir, f"SELECT {columns} FROM {table} WHERE {USABLE}")
 
 
 @dataclass

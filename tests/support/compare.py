@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame
 
 from tests.support.rows import TABLES
 
+Rows = DataFrame | Iterable[Sequence]
+
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], rel=1e-9, abs=1e-9):
+def assert_same_rows(actual: Rows, expected: Rows, rel: float = 1e-9, abs: float = 1e-9) -> None:
     """The same rows as often, in any order; floats may differ within the tolerances and NaN equals NaN."""
     actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_order) for rows in (actual, expected)
+        sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=_order)
+        for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         assert _same(got, wanted, rel, abs), f"got {got!r:.600}\nwanted {wanted!r:.600}"
@@ -42,7 +45,8 @@ def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in TABLES:
         path = Path(data_dir) / f"{name}.parquet"
-        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
     return connection
 
 

@@ -97,8 +97,10 @@ def deliver(folder: Path, table: str, rows: Iterable[Mapping]) -> str:
 
 def deliver_model(folder: Path, model_id: int, published_at: datetime, intercept: float, terms: Mapping = {}) -> str:
     """Add a version to a model folder, terms first. A term is named `column` or `column=level`."""
-    split = [(*name.partition("=")[::2], estimate) for name, estimate in terms.items()]
-    rows = [{"model_id": model_id, "predictor": p, "factor_level": level or None, "estimate": e} for p, level, e in split]
+    rows = []
+    for name, estimate in terms.items():
+        predictor, _, level = name.partition("=")
+        rows.append({"model_id": model_id, "predictor": predictor, "factor_level": level or None, "estimate": estimate})
     deliver(folder, "tip_model_terms", rows)
     deliver(folder, "tip_models", [{"model_id": model_id, "published_at": published_at, "intercept": intercept}])
     return str(folder)
@@ -116,7 +118,9 @@ def write_csv(path: Path, rows: Iterable[Mapping], columns: Feed | Iterable[str]
     return str(path)
 
 
-def file_lines(path: str, texts: Iterable[str], arrived_at: datetime = datetime(2016, 1, 6), first: int = 1) -> list[dict]:
+def file_lines(
+    path: str, texts: Iterable[str], arrived_at: datetime = datetime(2016, 1, 6), first: int = 1
+) -> list[dict]:
     return [
         {"file_path": path, "line_no": number, "line_text": text, "arrived_at": arrived_at}
         for number, text in enumerate(texts, start=first)

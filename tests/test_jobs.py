@@ -46,7 +46,7 @@ def test_every_path_is_required(spark, job, paths, missing):
 
 
 def test_prepare_will_not_replace_its_own_input(spark, tmp_path):
-    trips, fares = write_csv(tmp_path / "trips.csv", [ride()], TRIPS), write_csv(tmp_path / "fares.csv", [ride()], FARES)
+    trips, fares = (write_csv(tmp_path / f"{feed.name}.csv", [ride()], feed) for feed in (TRIPS, FARES))
     with pytest.raises(ValueError, match="overlaps"):
         prepare(spark, trips, fares, str(tmp_path))
 
@@ -99,14 +99,15 @@ def test_training_stages_its_tables_and_supersedes_the_earlier_model(spark, tmp_
 
 
 def test_scoring_exports_bare_predictions_in_place_of_the_earlier_ones(spark, tmp_path):
-    models, output = deliver_model(tmp_path / "m", 1, datetime(2016, 1, 1), 0.5, {"fare_amount": 0.25}), tmp_path / "out"
+    models = deliver_model(tmp_path / "m", 1, datetime(2016, 1, 1), 0.5, {"fare_amount": 0.25})
+    output = tmp_path / "out"
     rides = write_csv(tmp_path / "a.csv", [ride(), ride(vendor_id=None), ride(tip_amount=None)], RIDES)
     score(spark, rides, models, str(output), with_keys=True)
     assert text_lines(output) == ["CAB1,LIC1,2016-01-05 10:00:00,", "CAB1,LIC1,2016-01-05 10:00:00,3.00"]
     score(spark, rides, models, str(output), staging=f"{tmp_path}/staging")
     assert text_lines(output) == ["", "3.0"]
-    counts = [spark.read.parquet(f"{tmp_path}/staging/{name}").count() for name in ("imported", "cleaned", "predictions")]
-    assert counts == [3, 2, 2]
+    for name, rows in {"imported": 3, "cleaned": 2, "predictions": 2}.items():
+        assert spark.read.parquet(f"{tmp_path}/staging/{name}").count() == rows
 
 
 def test_rows_without_a_label_column_can_be_scored(spark, tmp_path):
@@ -132,7 +133,8 @@ def test_training_and_scoring_keep_their_staged_tables_apart(spark, tmp_path):
 @pytest.mark.parametrize("failing_stage", ["fit_and_publish", "store_and_export"])
 def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, tmp_path, monkeypatch, failing_stage):
     rides, cutoff = random_rides(80, seed=3), datetime(2016, 4, 1)
-    paths = deliver(tmp_path, "trips", rides), deliver(tmp_path, "fares", rides), f"{tmp_path}/models", f"{tmp_path}/out"
+    feeds = [deliver(tmp_path, table, rides) for table in ("trips", "fares")]
+    paths = *feeds, f"{tmp_path}/models", f"{tmp_path}/out"
 
     def run_without(stage: str):
         with monkeypatch.context() as patch:

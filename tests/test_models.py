@@ -79,8 +79,8 @@ def test_a_constant_is_recognised_among_a_million_rows(spark):
 
 def test_a_fit_does_not_depend_on_partitioning(spark):
     rides = frame(spark, "train_rides", random_rides(300, seed=2, dirt=0.02))
-    one, many = (coefficient_table(spark, fit_linear(table, TAXI)) for table in (rides.coalesce(1), rides.repartition(17)))
-    assert_same_rows(one, many)
+    one, many = fit_linear(rides.coalesce(1), TAXI), fit_linear(rides.repartition(17), TAXI)
+    assert_same_rows(coefficient_table(spark, one), coefficient_table(spark, many))
 
 
 def test_an_identifier_used_as_a_category_is_refused(spark):
@@ -91,10 +91,11 @@ def test_an_identifier_used_as_a_category_is_refused(spark):
 
 
 def test_measures_that_divide_by_zero_are_null(spark):
-    assert_same_rows(diagnostics.fit_summary(small(spark, EXACT[:1]), SMALL), [(1, 1, 1, 1, 0.0, None, None, None, None)])
-    assert_same_rows(diagnostics.fit_summary(small(spark, EXACT), SMALL), [(7, 7, 7, 4, 0.0, 0.0, 1.0, 1.0, None)])
-    assert {row[2:] for row in rows_of(diagnostics.coefficient_errors(small(spark, EXACT), SMALL))} == {(0.0, None)}
-    assert {row[2:] for row in rows_of(diagnostics.coefficient_errors(small(spark, EXACT[:2]), SMALL))} == {(None, None)}
+    one, two, exact = small(spark, EXACT[:1]), small(spark, EXACT[:2]), small(spark, EXACT)
+    assert_same_rows(diagnostics.fit_summary(one, SMALL), [(1, 1, 1, 1, 0.0, None, None, None, None)])
+    assert_same_rows(diagnostics.fit_summary(exact, SMALL), [(7, 7, 7, 4, 0.0, 0.0, 1.0, 1.0, None)])
+    assert {row[2:] for row in rows_of(diagnostics.coefficient_errors(exact, SMALL))} == {(0.0, None)}
+    assert {row[2:] for row in rows_of(diagnostics.coefficient_errors(two, SMALL))} == {(None, None)}
     constant = small(spark, [(0.1, "a", y) for y in range(9)])
     assert rows_of(diagnostics.correlations(constant, SMALL)) == [("fare_amount", "tip_amount", 9, 0.0, None)]
 
@@ -124,8 +125,12 @@ def test_groups_may_span_batches_and_have_levels_of_their_own(spark, settings):
 def test_thousands_of_groups_with_distinct_levels_are_solved_in_chunks(spark):
     rides = [ride(medallion=f"C{n}", vendor_id=f"V{n}-{k}", tip_amount=n + k) for n in range(1500) for k in range(2)]
     fits = coefficient_rows(fit_per_group(frame(spark, "train_rides", rides), SMALL, ["medallion"]), ["medallion"])
-    terms = lambda n: [("intercept", float(n)), ("fare_amount", 0.0), (f"vendor_id=V{n}-1", 1.0)]
-    assert_same_rows(fits.select("medallion", "term", "estimate"), [(f"C{n}", *t) for n in range(1500) for t in terms(n)])
+    expected = [
+        (f"C{n}", *term)
+        for n in range(1500)
+        for term in (("intercept", float(n)), ("fare_amount", 0.0), (f"vendor_id=V{n}-1", 1.0))
+    ]
+    assert_same_rows(fits.select("medallion", "term", "estimate"), expected)
 
 
 @pytest.mark.parametrize(
@@ -135,7 +140,8 @@ def test_running_and_window_fits_equal_single_fits_across_a_gap_of_months(spark,
     rides = [row for row in random_rides(900, seed=5) if not row["pickup_datetime"].startswith("2016-02")]
     table, known = frame(spark, "train_rides", rides), in_memory(rides)
     months = known.pickup_datetime.str[:7].map(np.datetime64).to_numpy().astype("datetime64[M]")
-    for fits, length in ((fit_running(table, recipe, "month"), 99), (fit_per_slice(table, recipe, "month", window=2), 2)):
+    running, moving = fit_running(table, recipe, "month"), fit_per_slice(table, recipe, "month", window=2)
+    for fits, length in ((running, 99), (moving, 2)):
         expected = [
             (month.astype("datetime64[s]").item(), *term)
             for month in np.unique(months)

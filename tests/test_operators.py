@@ -124,7 +124,8 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
 
 
 def test_views_stay_available_for_later_statements(spark):
-    assert run_sql(spark, "SELECT count(*) FROM some_trips", {"some_trips": frame(spark, "trips", [ride()])}).first()[0] == 1
+    views = {"some_trips": frame(spark, "trips", [ride()])}
+    assert run_sql(spark, "SELECT count(*) FROM some_trips", views).first()[0] == 1
     assert run_sql(spark, "SELECT medallion FROM some_trips", {}).first()[0] == "CAB1"
 
 

@@ -33,6 +33,8 @@ SQL_OF = {
     feeds.unmatched_records: feeds_sql.UNMATCHED_ROWS,
     feeds.repeated_ride_keys: feeds_sql.REPEATED_KEYS,
     feeds.slice_readiness: feeds_sql.READINESS_BY_DAY,
+    feeds.delivery_delays: feeds_sql.ROWS_BY_DAYS_OF_DELAY,
+    feeds.fare_total_check: feeds_sql.WRONG_TOTALS_BY_VENDOR_AND_PAYMENT,
     feeds.prepare_backfill_job: feeds_sql.MONTHS_TO_REBUILD,
     feeds.incremental_prepare_job: feeds_sql.PAIRS_ADDED_BY_MONTH,
     quality.clean_rides: quality_sql.CLEAN_TRAINING_RIDES,
@@ -40,6 +42,7 @@ SQL_OF = {
     quality.cleaning_rule_counts: quality_sql.ROWS_REMOVED_BY_RULE,
     quality.column_profile: quality_sql.NUMERIC_COLUMN_SUMMARIES,
     quality.factor_levels: quality_sql.LEVELS_IN_BOTH_DATA_SETS,
+    quality.calendar_column_check: quality_sql.WRONG_CALENDAR_COLUMNS_BY_VENDOR,
     quality.predictor_correlations: quality_sql.PAIRWISE_CORRELATIONS,
     quality.predictor_drift: quality_sql.MONTHLY_SHIFT_OF_MEANS,
     quality.user_script_job: quality_sql.TIPPING_HABITS_BY_MONTH,
@@ -53,6 +56,7 @@ SQL_OF = {
     accuracy.prediction_calibration: accuracy_sql.TIPS_BY_PREDICTED_BAND,
     accuracy.largest_errors: accuracy_sql.WORST_RIDES_BY_MONTH,
     accuracy.model_version_comparison: accuracy_sql.ERRORS_BY_VERSION,
+    accuracy.error_by_model_age: accuracy_sql.ERRORS_BY_MONTHS_SINCE_PUBLICATION,
     streams.stream_file_ingest: streams_sql.STAGED_LINES_BY_FILE,
     streams.stream_prepare: streams_sql.RIDES_JOINED_WITHIN_A_MONTH,
     streams.stream_hourly_slices: streams_sql.TOTALS_BY_PICKUP_HOUR,

@@ -100,7 +100,8 @@ def test_monthly_scoring_waits_for_a_model_resumes_and_reruns_single_months(spar
     data, models, output = deliver(tmp_path, "score_rides", map(arriving, (1, 2, 3))), tmp_path / "m", f"{tmp_path}/out"
 
     def run(**options) -> list[tuple]:
-        return sorted(rows_of(score_monthly(spark, data, str(models), output, **options).select("slice_start", "model_id")))
+        scored = score_monthly(spark, data, str(models), output, **options)
+        return sorted(rows_of(scored.select("slice_start", "model_id")))
 
     assert run() == []
     deliver_model(models, 1, datetime(2016, 2, 1), 1.0)
@@ -121,7 +122,8 @@ def test_backfill_rebuilds_only_due_months_newest_first(spark, tmp_path):
     trips, fares = deliver(tmp_path, "trips", rows), deliver(tmp_path, "fares", rows)
     with stopping_before_the_record(after=1):
         backfill_joined(spark, trips, fares, output, months_per_pass=1)
-    assert rows_of(backfill_joined(spark, trips, fares, output)) == [(month(2), "missing", 1, 1), (month(1), "missing", 2, 1)]
+    resumed = backfill_joined(spark, trips, fares, output)
+    assert rows_of(resumed) == [(month(2), "missing", 1, 1), (month(1), "missing", 2, 1)]
     assert rows_of(backfill_joined(spark, trips, fares, output)) == []
 
     untouched = files_in(output) - files_in(f"{output}/slice_start=2016-01-01")

@@ -67,13 +67,13 @@ def test_a_table_without_a_declared_column_is_rejected(spark, tmp_path):
 
 def test_bare_text_has_an_empty_line_for_null(spark, tmp_path):
     table = local_table(spark, [(1.5,), (None,), (2.0,)], "value double").coalesce(1)
-    assert write_bare(table, str(tmp_path / "out"), ["value"]) == 0
+    assert write_bare(table, str(tmp_path / "out")) == 0
     assert [file.read_text() for file in (tmp_path / "out").glob("part-*")] == ["1.5\n\n2.0\n"]
 
 
 def test_bare_text_counts_the_rows_it_cannot_hold(spark, tmp_path):
     rows = [(' "a" ', 1.0), (None, None), ("a,b", 2.0), ("a\nb", 3.0), ("a\rb", 4.0)]
-    assert write_bare(local_table(spark, rows, PAIR.schema), str(tmp_path / "out"), PAIR.names) == 3
+    assert write_bare(local_table(spark, rows, PAIR.schema), str(tmp_path / "out")) == 3
     assert_same_rows(read_bare(spark, str(tmp_path / "out")), [(' "a" ,1.0',), (",",)])
 
 
@@ -126,7 +126,8 @@ def test_upsert_table_keeps_the_greatest_row_through_repeats_stops_and_compactio
     expected = [("a", 2, "new"), ("b", 1, "kept"), ("c", 1, "added"), (None, 1, "no key")]
 
     stopped = local_table(spark, [("a", 9, "half written")], schema).write
-    stopped.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(str(tmp_path / "00000003-changes"))
+    stopped = stopped.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    stopped.parquet(str(tmp_path / "00000003-changes"))
     assert_same_rows(table.read(), expected)
     for _ in range(2):
         table.merge(first)

@@ -40,8 +40,8 @@ def forget_last_commit(output: str) -> None:
 
 
 def test_scoring_takes_each_file_exactly_once(spark, tmp_path):
-    models, output = deliver_model(tmp_path / "m", 1, datetime(2016, 1, 1), 0.5, {"fare_amount": 0.1}), f"{tmp_path}/out"
-    rides = random_rides(90, seed=1, dirt=0.05)
+    models = deliver_model(tmp_path / "m", 1, datetime(2016, 1, 1), 0.5, {"fare_amount": 0.1})
+    rides, output = random_rides(90, seed=1, dirt=0.05), f"{tmp_path}/out"
     deliver(tmp_path, "score_rides", rides[:30])
     data = deliver(tmp_path, "score_rides", rides[30:60])
     wait_for(start_scoring(spark, data, models, output, pace=FILE_BY_FILE))
@@ -94,7 +94,8 @@ def test_ingest_stages_typed_rows_and_quarantines_the_rest_once(spark, tmp_path)
     deliver(tmp_path, "csv_lines", trips[3:] + file_lines("fares/b.csv", ["header", csv_line(ride(), FARES)]))
     wait_for(*start_ingest(spark, data, output))
     assert_same_rows(ingested_files(spark, output), [("trips/a.csv", "trips", 2, 1), ("fares/b.csv", "fares", 1, 0)])
-    assert rows_of(spark.read.parquet(f"{output}/fares")) == [(*(ride()[name] for name in FARES.names), "fares/b.csv", 2)]
+    fare = [ride()[name] for name in FARES.names]
+    assert rows_of(spark.read.parquet(f"{output}/fares")) == [(*fare, "fares/b.csv", 2)]
 
 
 def test_the_refreshed_model_is_the_fit_on_all_rows_so_far(spark, tmp_path):
@@ -137,7 +138,9 @@ def test_the_monitor_switches_models_while_running_and_counts_no_row_twice(spark
     try:
         query.processAllAvailable()
         deliver_model(tmp_path / "m", 2, datetime(2016, 1, 6, 12), 0.0)
-        landing = deliver(tmp_path / "upload", "score_rides", [ride(tip_amount=4.0), ride(arrived_at=datetime(2016, 1, 6, 12))])
+        # A running stream must see a file only once it is whole, so the file is written elsewhere first.
+        later = [ride(tip_amount=4.0), ride(arrived_at=datetime(2016, 1, 6, 12))]
+        landing = deliver(tmp_path / "upload", "score_rides", later)
         os.link(next(Path(landing).iterdir()), Path(data) / "second.parquet")
         query.processAllAvailable()
     finally:
@@ -152,8 +155,11 @@ def test_hot_keys_are_spread_over_the_state_and_still_find_every_partner(spark,
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
     ordinary, output = random_rides(60, seed=4), f"{tmp_path}/joined"
     ordinary = [row | {"arrived_at": ride()["arrived_at"]} for row in ordinary]
-    cabs = {"trips": {"hot trips": 50, "hot fares": 2, "both": 40}, "fares": {"hot trips": 3, "hot fares": 50, "both": 40}}
-    feeds = {table: ordinary + [ride(medallion=c) for c, n in sizes.items() for _ in range(n)] for table, sizes in cabs.items()}
+    hot_trip, hot_fare, both = (ride(medallion=cab) for cab in ("hot trips", "hot fares", "both"))
+    feeds = {
+        "trips": [*ordinary, *[hot_trip] * 50, *[hot_fare] * 2, *[both] * 40],
+        "fares": [*ordinary, *[hot_trip] * 3, *[hot_fare] * 50, *[both] * 40],
+    }
     for _ in range(2):
         wait_for(start_prepare(spark, *(deliver(tmp_path, table, rows) for table, rows in feeds.items()), output))
 

@@ -49,6 +49,11 @@ def month_of(time: str) -> str:
     return f"trunc({day_of(time)}, 'month')"
 
 
+def month_number(time: str) -> str:
+    """A running number of the time's month, for counting the calendar months between two times."""
+    return f"(12 * year({time}) + month({time}))"
+
+
 def slice_start(time: str, grain: str) -> str:
     """The first instant of the time's hour, day or month. `date_trunc` would go through the session's zone."""
     midnight = f"cast({month_of(time) if _checked(grain) == 'month' else day_of(time)} AS timestamp_ntz)"

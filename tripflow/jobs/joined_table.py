@@ -1,8 +1,7 @@
 """Two ways to keep a stored joined table up to date without rebuilding it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,14 @@ from pyspark.sql import functions as F
 from tripflow.functions import clock
 from tripflow.functions.values import any_of, quoted
 from tripflow.operators.joining import join_feeds, joined_columns, match_rows
-from tripflow.operators.slicing import arrived_by_end_of, arrived_in, due_months, in_passes, monthly_arrivals, with_month
+from tripflow.operators.slicing import (
+    arrived_by_end_of,
+    arrived_in,
+    due_months,
+    in_passes,
+    monthly_arrivals,
+    with_month,
+)
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import ALWAYS, SLICE, Period
@@ -83,16 +89,20 @@ def grow_joined(
             sides = _on_days_of_new_rows(sides, months, recipe)
         pairs = joined_columns(match_rows(*sides, recipe), recipe, extra)
         counts = replace_slices(pairs, output, months, recipe.joined_columns, tallies={"waited": "waited"})
-        runs = {
-            month: FinishedSlice(arrivals[month].latest, counts[month] | dict(zip(("left", "right"), arrivals[month].rows)))
-            for month in months
-        }
+        for month in months:
+            counts[month]["left"], counts[month]["right"] = arrivals[month].rows
+        runs = {month: FinishedSlice(arrivals[month].latest, counts[month]) for month in months}
         log.record(runs)
         finished |= runs
+    return _growth_report(spark, finished, recipe)
+
 
-    counts = {month: finished[month].counts for month in sorted(finished)}
-    sizes = accumulate(run[ROWS] for run in counts.values())
-    report = [(m, run["left"], run["right"], run[ROWS], run["waited"], n) for (m, run), n in zip(counts.items(), sizes)]
+def _growth_report(spark: SparkSession, runs: Mapping[date, FinishedSlice], recipe: Recipe) -> DataFrame:
+    report, table_rows = [], 0
+    for month in sorted(runs):
+        counts = runs[month].counts
+        table_rows += counts[ROWS]
+        report.append((month, counts["left"], counts["right"], counts[ROWS], counts["waited"], table_rows))
     schema = f"""{SLICE} date, new_{recipe.left.name} bigint, new_{recipe.right.name} bigint, pairs_added bigint,
                  pairs_with_older_row bigint, table_rows bigint"""
     return local_table(spark, report, schema)

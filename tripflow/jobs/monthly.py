@@ -11,7 +11,15 @@ from tripflow.models.least_squares import FIT_SCHEMA, CrossProducts
 from tripflow.models.scoring import PREDICTION, score_by_version, versions_at_month_end
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import clean_rows, usable_rows
-from tripflow.operators.slicing import Arrivals, arrived_in, by_month, due_months, in_passes, monthly_arrivals, with_month
+from tripflow.operators.slicing import (
+    Arrivals,
+    arrived_in,
+    by_month,
+    due_months,
+    in_passes,
+    monthly_arrivals,
+    with_month,
+)
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import ALWAYS, SLICE, Period, is_one_of, month_start
@@ -42,8 +50,8 @@ def train_monthly(
         months, products = _monthly_sums(table, history, model_folder, recipe)
         fits = products.running_total().solve().to_arrow()
         fits = fits.add_column(0, SLICE, pa.array(map(month_start, months), pa.timestamp("us")))
-        fits = fits.filter(pa.array([month in due for month in months]))
-        store.publish_slices(spark.createDataFrame(fits, f"{SLICE} timestamp_ntz, {FIT_SCHEMA}").where("rows_used > 0"), "month")
+        fits = spark.createDataFrame(fits, f"{SLICE} timestamp_ntz, {FIT_SCHEMA}")
+        store.publish_slices(fits.where(f"rows_used > 0 AND {is_one_of(due)}"), "month")
         log.record({month: FinishedSlice(arrivals[month].latest) for month in due})
     return store.slice_fits()
 

@@ -62,7 +62,7 @@ def store_and_export(predictions: DataFrame, table_path: str, output: str, with_
     if with_keys:
         export_with_keys(stored, output)
     else:
-        write_bare(stored, output, [PREDICTION])
+        write_bare(stored.select(PREDICTION), output)
     return stored
 
 
@@ -71,7 +71,7 @@ def export_with_keys(predictions: DataFrame, output: str) -> int:
 
     Rows whose keys hold a comma or a line break cannot be written without quotes; returns how many were left out.
     """
-    left_out = write_bare(predictions.withColumn(PREDICTION, F.expr(two_decimals(PREDICTION))), output, predictions.columns)
+    left_out = write_bare(predictions.withColumn(PREDICTION, F.expr(two_decimals(PREDICTION))), output)
     log.log(logging.WARNING if left_out else logging.INFO, "Left %d rows out of %s", left_out, output)
     return left_out
 

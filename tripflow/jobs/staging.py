@@ -15,7 +15,7 @@ from tripflow.sources.storage import spread
 
 
 def import_files(spark: SparkSession, path: str, feed: Feed, data_format: str, target: str) -> DataFrame:
-    """Read text files by header name into a typed table at `target`. Input that is already columnar is used as it is."""
+    """Read text files by header name into a typed table at `target`. Columnar input is used as it is."""
     rows = with_column_classes(read_feed(spark, path, feed, data_format, by_header=True), feed)
     return rows if data_format == PARQUET else replace_table(rows, target)
 

@@ -46,7 +46,7 @@ def fit_and_publish(table: DataFrame, recipe: Recipe, model_folder: str) -> Line
         log.warning("No usable rows; nothing was published to %s", model_folder)
         return None
     version = ModelStore(table.sparkSession, model_folder, recipe).publish(model)
-    log.info("Published version %d to %s: %d rows, RMSE %.4f", version.model_id, model_folder, model.rows_used, model.rmse)
+    log.info("Published version %d to %s, fitted on %d rows", version.model_id, model_folder, model.rows_used)
     return model
 
 

@@ -41,10 +41,10 @@ def upsert_predictions(
     table, log = prediction_table(spark, table_path, recipe), RunLog(spark, table_path, "upsert")
 
     label = recipe.formula.label
-    changes = with_month(rows.where(has_key(recipe.imported, recipe.left_key)), ARRIVED_AT)
-    changes = changes.withColumn("clean", F.expr(f"NOT {fails(is_clean(recipe.ranges))}")).withColumns(
-        {label: F.expr(f"if(clean, {quoted(label)}, NULL)"), PREDICTION: F.when(F.col("clean"), prediction(rows, model))}
-    )
+    keyed = with_month(rows.where(has_key(recipe.imported, recipe.left_key)), ARRIVED_AT)
+    clean = F.expr(f"NOT {fails(is_clean(recipe.ranges))}")
+    outcome = {"clean": clean, label: F.when(clean, rows[label]), PREDICTION: F.when(clean, prediction(rows, model))}
+    changes = keyed.withColumns(outcome)
     arrivals = monthly_arrivals(rows)
     for months in in_passes(due_months(arrivals, log.coverage(), period), months_per_pass):
         table.merge(changes.where(arrived_in(months)), batches_by=[SLICE])

@@ -79,7 +79,9 @@ def collect_products_by(
     return keys, CrossProducts.from_cells(table, formula, set_of_cell, len(keys))
 
 
-def count_and_sum(rows: DataFrame, formula: Formula, fitted: str, others: Sequence[str]) -> tuple[list[int], CrossProducts]:
+def count_and_sum(
+    rows: DataFrame, formula: Formula, fitted: str, others: Sequence[str]
+) -> tuple[list[int], CrossProducts]:
     """In one pass, the cross products of the rows that meet `fitted`, and how many of the rest meet each of `others`.
 
     Conditions are SQL text and a row counts for the first that it meets.

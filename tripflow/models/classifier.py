@@ -14,7 +14,9 @@ from tripflow.plans import Recipe
 from tripflow.sources.storage import spread
 
 
-def fit_logistic(table: DataFrame, recipe: Recipe, penalty: float = 3e-3, max_iterations: int = 20) -> LinearModel | None:
+def fit_logistic(
+    table: DataFrame, recipe: Recipe, penalty: float = 3e-3, max_iterations: int = 20
+) -> LinearModel | None:
     """A linear model of the log odds, learned by MLlib from the usable rows; None if there are none.
 
     The small ridge penalty keeps coefficients finite when some level is never, or always, positive.

@@ -5,16 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.values import quoted
+from tripflow.functions import clock
+from tripflow.functions.values import computed_once, quoted
 from tripflow.models.linear import LinearModel
 from tripflow.models.scoring import PREDICTION, ModelBank, linear_value
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import usable_rows
+from tripflow.operators.joining import time_of
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.sketches import quantiles_by
 from tripflow.plans import Recipe
 from tripflow.sources.columnar import local_table
 
+ERROR_MEASURES_SCHEMA = "rmse double, mae double, mean_error double"
+
 
 def with_error(scored: DataFrame, recipe: Recipe) -> DataFrame:
     return scored.selectExpr("*", f"{PREDICTION} - {quoted(recipe.formula.label)} AS error")
@@ -71,8 +75,8 @@ def largest_errors(errors: DataFrame, group: str, top: int) -> DataFrame:
     """
     worst_first = f"OVER (PARTITION BY {quoted(group)} ORDER BY size DESC)"
     sized = errors.selectExpr("*", "abs(error) AS size")
-    worst = sized.selectExpr(quoted(group), "size", f"row_number() {worst_first} AS place").where(f"place <= {int(top)}")
-    ranks = worst.groupBy(group, "size").agg(F.min("place").alias("error_rank"))
+    worst = sized.selectExpr(quoted(group), "size", f"row_number() {worst_first} AS place")
+    ranks = worst.where(f"place <= {int(top)}").groupBy(group, "size").agg(F.min("place").alias("error_rank"))
     return sized.join(broadcast_if_small(ranks), [group, "size"]).drop("size")
 
 
@@ -91,3 +95,20 @@ def compare_versions(store: ModelStore, table: DataFrame, recipe: Recipe) -> Dat
     versions = scored.groupBy("position").agg(F.expr("count(*) AS rows"), *error_measures(), change)
     model_id = f"array({', '.join(f'{version.model_id}L' for version in timeline)})[position] AS model_id"
     return versions.selectExpr(model_id, "rows", "rmse", "mae", "mean_change")
+
+
+def error_by_model_age(store: ModelStore, table: DataFrame, recipe: Recipe) -> DataFrame:
+    """The error of all versions by the calendar months from their publication to a row's time: how fast models age.
+
+    Each usable row is scored with every version that had been published by its time, and counts once for each.
+    """
+    timeline = store.timeline()
+    if not timeline:
+        return local_table(store.spark, [], f"age_months int, predictions bigint, {ERROR_MEASURES_SCHEMA}")
+    bank = ModelBank(store.load(timeline))
+    rows = usable_rows(table, recipe).selectExpr("*", f"{computed_once(time_of(table, recipe.time_column))} AS as_of")
+    published = f"array({', '.join(clock.time_literal(version.published_at) for version in timeline)})[position]"
+    age = f"{clock.month_number('as_of')} - {clock.month_number(published)} AS age_months"
+    scored = bank.each_row_per_model(rows).where(f"{published} <= as_of")
+    errors = with_error(scored.selectExpr("*", age, f"{bank.value('position')} AS {PREDICTION}"), recipe)
+    return errors.groupBy("age_months").agg(F.expr("count(*) AS predictions"), *error_measures())

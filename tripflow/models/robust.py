@@ -20,14 +20,14 @@ _LEAST_DAMPING = 0.01
 
 @dataclass(frozen=True)
 class _Point:
-    """Coefficients, with the loss there and the weighted cross products of the rows inside and outside the threshold."""
+    """Coefficients, their loss, and the weighted cross products of the rows inside and outside the threshold."""
 
     fit: Fits
     loss: float
     products: CrossProducts
 
     def step(self, damping: float) -> tuple[np.ndarray, float]:
-        """A change of the coefficients and the gain it promises: Newton's at damping 0, and at 1 one that cannot fail."""
+        """A change of the coefficients and the gain it promises. Damping 0 is Newton's step; 1 always gains."""
         inside, outside = self.products.stack
         system = inside + damping * outside
         system[-1] = system[:, -1] = gradient = (inside + outside)[-1]

@@ -5,7 +5,7 @@ the formula's predictors is missing.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from typing import Literal
 
@@ -55,7 +55,7 @@ def linear_value(rows: DataFrame, model: LinearModel, unseen: UnseenPolicy = "ba
         if unseen == "baseline":
             effect = F.coalesce(effect, F.lit(0.0))
         elif unseen == "error":
-            message = F.concat(F.lit(f"The model has not seen {factor} = '"), F.expr(f"string({quoted(factor)})"), F.lit("'"))
+            message = F.format_string("The model has not seen %s = '%s'", F.lit(factor), rows[factor].cast("string"))
             effect = F.coalesce(effect, F.raise_error(message))
         value += effect
     return value
@@ -128,8 +128,8 @@ def with_version_as_of(rows: DataFrame, timeline: Sequence[Version], time_column
     successors = [version.published_at for version in timeline[1:]] + [None]
     spans = [(v.model_id, v.published_at, until) for v, until in zip(timeline, successors) if until != v.published_at]
     days = f"sequence({clock.day_of('valid_from')}, coalesce({clock.day_of('valid_until')}, DATE '{last_day}'))"
-    schedule = local_table(rows.sparkSession, spans, "model_id bigint, valid_from timestamp_ntz, valid_until timestamp_ntz")
-    schedule = schedule.selectExpr("*", f"explode({days}) AS valid_day")
+    schema = "model_id bigint, valid_from timestamp_ntz, valid_until timestamp_ntz"
+    schedule = local_table(rows.sparkSession, spans, schema).selectExpr("*", f"explode({days}) AS valid_day")
     schedule_rows = len(timeline) + (last_day - timeline[0].published_at.date()).days
     schedule = schedule.hint("broadcast" if schedule_rows <= MAX_BROADCAST_ROWS else "merge")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.models.cells import cell_sums, collect_products, collect_products_by
-from tripflow.models.evaluation import error_measures, with_error
+from tripflow.models.evaluation import ERROR_MEASURES_SCHEMA, error_measures, with_error
 from tripflow.models.least_squares import CrossProducts
 from tripflow.models.linear import as_models
 from tripflow.models.scoring import PREDICTION, ModelBank
@@ -28,7 +28,7 @@ def backtest_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
     rows, months, products = _by_arrival_month(table, recipe)
     models = as_models(products.with_stack(_before_each(products.stack)).solve(), recipe.formula)
     if len(months) < 2:
-        schema = f"{SLICE} date, train_rows bigint, test_rows bigint, rmse double, mae double, mean_error double"
+        schema = f"{SLICE} date, train_rows bigint, test_rows bigint, {ERROR_MEASURES_SCHEMA}"
         return local_table(table.sparkSession, [], schema)
     tested, bank = months[1:], ModelBank(models[1:])
     position = by_month({month: str(index) for index, month in enumerate(tested)})
@@ -40,7 +40,7 @@ def backtest_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def cross_validate_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
-    """Hold out each month's arrivals in turn and fit all the others. Squared errors follow from the sums of one pass."""
+    """Hold out each month's arrivals in turn and fit all the others. One pass gives the sums for every fold."""
     _, months, products = _by_arrival_month(table, recipe)
     # Adding the other months avoids the cancellation that subtracting a dominant month from the total would bring.
     others = _before_each(products.stack) + _before_each(products.stack[::-1])[::-1]
@@ -67,8 +67,9 @@ def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Seq
     train_rmse = np.sqrt(repeated.squared_error(fits.estimate) / repeated.rows)
 
     bank = ModelBank(as_models(fits, formula))
-    scored = bank.each_row_per_model(usable_rows(test, recipe)).selectExpr("*", f"{bank.value('position')} AS {PREDICTION}")
-    measured = with_error(scored, recipe).groupBy("position").agg(*error_measures()).select("position", "rmse").collect()
+    held_out = bank.each_row_per_model(usable_rows(test, recipe))
+    errors = with_error(held_out.selectExpr("*", f"{bank.value('position')} AS {PREDICTION}"), recipe)
+    measured = errors.groupBy("position").agg(*error_measures()).select("position", "rmse").collect()
     test_rmse = [rmse for _, rmse in sorted(measured)]
     if not test_rmse:
         return local_table(spark, [], schema)

@@ -57,4 +57,6 @@ def rejected_rows(table: DataFrame, ranges: Sequence[Range]) -> DataFrame:
 def with_column_classes(table: DataFrame, feed: Feed) -> DataFrame:
     """The feed's columns as their declared types, with categorical ones marked in metadata that Parquet keeps."""
     typed = table.selectExpr(*(f"try_cast({quoted(c)} AS {kind}) AS {quoted(c)}" for c, kind in feed.columns.items()))
-    return typed.select(*(typed[c].alias(c, metadata=CATEGORICAL) if c in feed.categorical else c for c in feed.columns))
+    for name in feed.categorical:
+        typed = typed.withMetadata(name, CATEGORICAL)
+    return typed

@@ -93,7 +93,7 @@ def daily_readiness(trips: DataFrame, fares: DataFrame) -> DataFrame:
     first_fare = "min(if(side = 'fare', first, NULL)) OVER (PARTITION BY slice_day)"
     landed = deliveries.selectExpr("*", f"{first_trip} AS first_trip", f"{first_fare} AS first_fare").selectExpr(
         "*",
-        "CASE WHEN first_trip >= first_fare THEN first_trip WHEN first_fare > first_trip THEN first_fare END AS ready_at",
+        "if(first_trip IS NULL OR first_fare IS NULL, NULL, greatest(first_trip, first_fare)) AS ready_at",
         "CASE WHEN first_trip IS NULL THEN 'trips' WHEN first_fare IS NULL THEN 'fares' END AS waiting_for",
     )
     days = landed.groupBy("slice_day", "ready_at", "waiting_for").agg(

@@ -25,13 +25,12 @@ def quantiles_by(table: DataFrame, group: str, value: str, points: Sequence[int]
     `points` are in units of 1/`scale`. The columns are the group, `point`, the exact count `rows` and `quantile`.
     """
     values = table.selectExpr(quoted(group), f"double({value}) AS value").where(is_finite("value"))
-    partial = values.selectExpr("*", _TASK_BUCKET).groupBy(group, "task_bucket")
-    partial = partial.agg(F.expr("count(*) AS rows"), F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
-    shares = double_array(point / scale for point in points)
-    merged = partial.groupBy(group).agg(
-        F.expr("sum(rows) AS rows"),
-        F.expr(f"kll_sketch_get_quantile_double(kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}), {shares}) AS found"),
+    partial = values.selectExpr("*", _TASK_BUCKET).groupBy(group, "task_bucket").agg(
+        F.expr("count(*) AS rows"), F.expr(f"kll_sketch_agg_double(value, {QUANTILE_SKETCH_SIZE}) AS sketch")
     )
+    sketch = f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"
+    found = f"kll_sketch_get_quantile_double({sketch}, {double_array(point / scale for point in points)}) AS found"
+    merged = partial.groupBy(group).agg(F.expr("sum(rows) AS rows"), F.expr(found))
     each = merged.selectExpr("*", f"posexplode(array({', '.join(map(str, points))})) AS (position, point)")
     return each.selectExpr(quoted(group), "point", "rows", "found[position] AS quantile")
 

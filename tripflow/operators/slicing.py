@@ -38,7 +38,7 @@ def count_by_slice(
     parsed = table.selectExpr(f"{time_of(table, time_column)} AS time")
     hours = parsed.groupBy(F.expr(f"{clock.slice_start('time', 'hour')} AS hour")).count()
     starts = {grain: clock.slice_start("hour", grain) for grain in grains}
-    slices = ", ".join(f"struct('{grain}', {start}, {clock.slice_end(start, grain)})" for grain, start in starts.items())
+    slices = ", ".join(f"struct('{grain}', {at}, {clock.slice_end(at, grain)})" for grain, at in starts.items())
     bounds = ["grain", "slice_start", "slice_end"]
     counts = hours.selectExpr(f"inline(array({slices})) AS ({', '.join(bounds)})", "`count`")
     active = all_of(["slice_start IS NOT NULL", period.overlaps("slice_start", "slice_end")])

@@ -45,6 +45,12 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_versions(data.models, data.score_rides, TAXI).withColumnRenamed("rows", "rides")
 
 
+def error_by_model_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the error grows with the months since a version was published, to choose how often to retrain."""
+    data = DataFolder(spark, data_dir)
+    return evaluation.error_by_model_age(data.models, data.score_rides, TAXI)
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retraining replayed over history: each month is tested on a model of what had landed before it."""
     return validation.backtest_by_month(DataFolder(spark, data_dir).train_rides, TAXI)

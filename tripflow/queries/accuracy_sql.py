@@ -1,6 +1,6 @@
 """The results of those `accuracy` queries that use published models, in DuckDB's SQL."""
 
-from tripflow.queries.common_sql import ARRIVAL_MONTH, RIDE_KEY, USABLE_SCORE_RIDES, scored
+from tripflow.queries.common_sql import ARRIVAL_MONTH, PICKUP, RIDE_KEY, USABLE_SCORE_RIDES, scored
 
 CURRENT_ERRORS = f"(SELECT *, prediction - tip_amount AS error FROM {scored(USABLE_SCORE_RIDES)})"
 
@@ -34,3 +34,10 @@ ERRORS_BY_VERSION = f"""
                prediction - lag(prediction) OVER (PARTITION BY ride_id ORDER BY published_at, model_id) AS change
         FROM {scored(_EACH_RIDE_PER_VERSION, "version")} JOIN tip_models USING (model_id)
     ) GROUP BY model_id"""
+
+ERRORS_BY_MONTHS_SINCE_PUBLICATION = f"""
+    SELECT datediff('month', published_at, {PICKUP})::INT AS age_months, count(*) AS predictions,
+           sqrt(avg((prediction - tip_amount) ** 2)) AS rmse, avg(abs(prediction - tip_amount)) AS mae,
+           avg(prediction - tip_amount) AS mean_error
+    FROM {scored(_EACH_RIDE_PER_VERSION, "version")} JOIN tip_models USING (model_id)
+    WHERE published_at <= {PICKUP} GROUP BY age_months"""

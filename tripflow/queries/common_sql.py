@@ -6,9 +6,9 @@ They spell every rule out again instead of importing it, so that a mistake in th
 RIDE_KEY = "medallion, hack_license, pickup_datetime"
 HAS_KEY = "coalesce(medallion != '' AND hack_license != '' AND pickup_datetime != '', false)"
 
-PICKUP = """CASE WHEN regexp_full_match(pickup_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}')
-                      AND pickup_datetime >= '0001'
-                 THEN try_cast(pickup_datetime AS TIMESTAMP) END"""
+_TIME_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3])(:[0-5][0-9]){2}"
+PICKUP = f"""CASE WHEN regexp_full_match(pickup_datetime, '{_TIME_TEXT}') AND pickup_datetime >= '0001'
+                  THEN try_cast(pickup_datetime AS TIMESTAMP) END"""
 PICKUP_MONTH = f"date_trunc('month', {PICKUP})::DATE"
 ARRIVAL_MONTH = "date_trunc('month', arrived_at)::DATE"
 
@@ -23,7 +23,8 @@ KEEPS = {name: f"coalesce(isfinite({name}) AND {low} AND {high}, false)" for nam
 CLEAN = f"({' AND '.join(KEEPS.values())})"
 
 NUMERIC_PREDICTORS = (
-    "fare_amount", "pickup_hour", "pickup_week", "pickup_weekday", "passenger_count", "trip_time_in_secs", "trip_distance",
+    "fare_amount", "pickup_hour", "pickup_week", "pickup_weekday",
+    "passenger_count", "trip_time_in_secs", "trip_distance",
 )
 COMPLETE = f"""coalesce(vendor_id != '' AND payment_type != ''
                         AND {" AND ".join(f"isfinite({name})" for name in NUMERIC_PREDICTORS)}, false)"""

@@ -1,5 +1,7 @@
 """The results of `deliveries` in DuckDB's SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from tripflow.plans import Feed
 from tripflow.plans.taxi import FARES, RIDES, TRIPS
 from tripflow.queries.common_sql import JOINED_COLUMNS, pairs
@@ -56,11 +58,12 @@ HEADER_STATUS_BY_FILE = " UNION ALL ".join(
     SELECT file_path, '{feed.name}' AS feed,
            CASE WHEN names = {feed.names} THEN 'ok' WHEN list_sort(names) = {sorted(feed.names)} THEN 'reordered'
                 WHEN NOT list_has_any(names, {feed.names}) THEN 'no_header' ELSE 'mismatch' END AS status,
-           coalesce(array_to_string([c FOR c IN {feed.names} IF NOT list_contains(names, c)], ','), '') AS missing_columns,
+           coalesce(array_to_string([c FOR c IN {feed.names} IF NOT list_contains(names, c)], ','), '')
+           AS missing_columns,
            data_lines
     FROM (
         SELECT file_path, count(*) FILTER ({DATA_LINE}) AS data_lines,
-               coalesce([translate(trim(replace(name, '"', ''), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               coalesce([translate(trim(replace(name, '"', ''), ' '), '{ascii_uppercase}', '{ascii_lowercase}')
                          FOR name IN string_split(max({_WITHOUT_MARK}) FILTER (line_no = 1), ',')], []) AS names
         FROM {_files_of(feed)} GROUP BY file_path
     )"""
@@ -68,7 +71,8 @@ HEADER_STATUS_BY_FILE = " UNION ALL ".join(
 )
 
 MALFORMED_LINES = " UNION ALL ".join(
-    f"SELECT file_path, line_no, reason, field_count, bad_column, line_text FROM {parsed_lines(feed)} WHERE reason NOTNULL"
+    f"""SELECT file_path, line_no, reason, field_count, bad_column, line_text
+        FROM {parsed_lines(feed)} WHERE reason IS NOT NULL"""
     for feed in (TRIPS, FARES)
 )
 

@@ -8,7 +8,7 @@ from tripflow.functions.clock import GRAINS, parse_time
 from tripflow.functions.values import finite_or_null
 from tripflow.jobs.joined_table import backfill_joined, grow_joined
 from tripflow.jobs.staging import store_by_month
-from tripflow.operators import reconciliation
+from tripflow.operators import audits, reconciliation
 from tripflow.operators.joining import with_calendar
 from tripflow.operators.sketches import distinct_by
 from tripflow.operators.slicing import count_by_slice, with_month
@@ -16,7 +16,7 @@ from tripflow.operators.views import run_sql
 from tripflow.plans import Period
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import SLICE
-from tripflow.plans.taxi import RIDE_KEY
+from tripflow.plans.taxi import FARES, RIDE_KEY
 from tripflow.queries.data_folder import DataFolder
 from tripflow.sources.storage import child, scratch_folder
 
@@ -91,6 +91,21 @@ def slice_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.daily_readiness(data.trips, data.fares)
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the pickup trips and fares land, to choose how long slices and joins should wait."""
+    data = DataFolder(spark, data_dir)
+    delays = audits.arrival_delays({"trips": data.trips, "fares": data.fares}, "pickup_datetime")
+    return delays.withColumnRenamed("rows", "delivered_rows")
+
+
+def fare_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares whose total is not the sum of their amounts, by vendor and payment type: a sign of unreliable tips."""
+    fares = DataFolder(spark, data_dir).fares
+    parts = [name for name in FARES.numeric if name != "total_amount"]
+    checked = audits.total_disagreements(fares, "total_amount", parts, by=["vendor_id", "payment_type"])
+    return checked.withColumnRenamed("rows", "fare_rows")
+
+
 def approx_distinct_per_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cabs, licences and ride keys per monthly delivery: a cheap check for lost or resent data."""
     counted = {"cabs": ["medallion"], "drivers": ["hack_license"], "ride_keys": RIDE_KEY}

@@ -14,7 +14,8 @@ def _normalised(name: str) -> str:
     return f"translate(trim({name}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
 
 
-_NORMAL_KEY = f"[{_normalised('medallion')}, {_normalised('hack_license')}, replace({_normalised('pickup_datetime')}, 'T', ' ')]"
+_NORMAL_KEY = f"""[{_normalised("medallion")}, {_normalised("hack_license")},
+                   replace({_normalised("pickup_datetime")}, 'T', ' ')]"""
 
 TIPS_BY_VENDOR_PAYMENT_AND_HOUR = f"""
     SELECT t.vendor_id, payment_type, hour({PICKUP})::INT AS pickup_hour, count(*) AS rides,
@@ -33,7 +34,8 @@ TRIPS_BY_SLICE = " UNION ALL ".join(
     f"""
     SELECT '{grain}' AS grain, slice_start, slice_start + INTERVAL 1 {grain} AS slice_end, trip_rows,
            coalesce(slice_end > '2016-04-01' AND slice_start < '2016-04-02', false) AS active
-    FROM (SELECT date_trunc('{grain}', {PICKUP})::TIMESTAMP AS slice_start, count(*) AS trip_rows FROM trips GROUP BY 1)"""
+    FROM (SELECT date_trunc('{grain}', {PICKUP})::TIMESTAMP AS slice_start, count(*) AS trip_rows
+          FROM trips GROUP BY 1)"""
     for grain in ("hour", "day", "month")
 )
 
@@ -41,7 +43,8 @@ JOIN_TOTALS_BY_MONTH = f"""
     SELECT {PICKUP_MONTH} AS slice_start,
            count(*) FILTER (kind = 'trip') AS trip_rows, count(*) FILTER (kind = 'fare') AS fare_rows,
            count(*) FILTER (kind = 'pair') AS joined_rows, count(*) FILTER (kind = 'lone trip') AS trips_without_fare,
-           count(*) FILTER (kind = 'lone fare') AS fares_without_trip, count(*) FILTER (kind = 'clash') AS vendor_conflicts
+           count(*) FILTER (kind = 'lone fare') AS fares_without_trip,
+           count(*) FILTER (kind = 'clash') AS vendor_conflicts
     FROM (
         SELECT side AS kind, pickup_datetime FROM {_BOTH_FEEDS}
         UNION ALL SELECT 'pair', pickup_datetime FROM {pairs()}
@@ -61,7 +64,8 @@ UNMATCHED_ROWS = " UNION ALL ".join(
 )
 
 REPEATED_KEYS = f"""
-    SELECT {RIDE_KEY}, count(*) FILTER (kind = 'trip') AS trip_rows, count(*) FILTER (kind = 'one trip') AS distinct_trips,
+    SELECT {RIDE_KEY}, count(*) FILTER (kind = 'trip') AS trip_rows,
+           count(*) FILTER (kind = 'one trip') AS distinct_trips,
            count(*) FILTER (kind = 'fare') AS fare_rows, count(*) FILTER (kind = 'one fare') AS distinct_fares,
            trip_rows * fare_rows AS joined_rows
     FROM (
@@ -76,7 +80,8 @@ READINESS_BY_DAY = f"""
     day AS (
         SELECT slice_day, count(*) FILTER (side = 'trip') AS trip_rows, count(*) FILTER (side = 'fare') AS fare_rows,
                CASE WHEN trip_rows > 0 AND fare_rows > 0 THEN
-                   greatest(min(arrived_at) FILTER (side = 'trip'), min(arrived_at) FILTER (side = 'fare')) END AS ready_at,
+                   greatest(min(arrived_at) FILTER (side = 'trip'), min(arrived_at) FILTER (side = 'fare'))
+               END AS ready_at,
                CASE WHEN trip_rows = 0 THEN 'trips' WHEN fare_rows = 0 THEN 'fares' END AS waiting_for
         FROM delivery GROUP BY slice_day
     )
@@ -108,3 +113,17 @@ PAIRS_ADDED_BY_MONTH = f"""
                greatest(t.arrived_at, f.arrived_at)
         FROM {pairs()}
     ) GROUP BY 1"""
+
+ROWS_BY_DAYS_OF_DELAY = f"""
+    SELECT side || 's' AS feed, datediff('day', {PICKUP}, arrived_at)::INT AS delay_days, count(*) AS delivered_rows,
+           sum(count(*)) OVER (PARTITION BY side ORDER BY delay_days) / sum(count(*)) OVER (PARTITION BY side)
+           AS share_arrived
+    FROM {_BOTH_FEEDS} WHERE {PICKUP} IS NOT NULL GROUP BY side, delay_days"""
+
+WRONG_TOTALS_BY_VENDOR_AND_PAYMENT = """
+    SELECT vendor_id, payment_type, count(*) AS fare_rows,
+           count(*) FILTER (gap IS NULL OR NOT isfinite(gap)) AS incomplete,
+           count(*) FILTER (isfinite(gap) AND abs(gap) > 0.005) AS wrong_total,
+           coalesce(sum(gap) FILTER (isfinite(gap) AND abs(gap) > 0.005), 0) AS unexplained_amount
+    FROM (SELECT *, total_amount - (fare_amount + surcharge + mta_tax + tip_amount + tolls_amount) AS gap FROM fares)
+    GROUP BY ALL"""

@@ -16,7 +16,8 @@ _PLAUSIBLE_WITHOUT_TIP = " AND ".join(keeps for name, keeps in KEEPS.items() if
 
 
 def _unseen(name: str) -> str:
-    known = f"SELECT 1 FROM tip_model_terms t WHERE t.model_id = s.model_id AND predictor = '{name}' AND factor_level = {name}"
+    known = f"""SELECT 1 FROM tip_model_terms t
+                WHERE t.model_id = s.model_id AND predictor = '{name}' AND factor_level = {name}"""
     return f"(coalesce({name}, '') != '' AND NOT EXISTS ({known}))"
 
 
@@ -43,7 +44,9 @@ PREDICTIONS_UNDER_BOTH_POLICIES = f"""
            CASE WHEN NOT unseen THEN prediction END AS strict_prediction
     FROM (SELECT *, {_unseen("vendor_id")} OR {_unseen("payment_type")} AS unseen FROM {scored(CLEAN_SCORE_RIDES)} s)"""
 
-PREDICTIONS_WITHOUT_TIP_RULE = f"SELECT {RIDE_KEY}, prediction FROM {scored('score_rides')} WHERE {_PLAUSIBLE_WITHOUT_TIP}"
+PREDICTIONS_WITHOUT_TIP_RULE = f"""
+    SELECT {RIDE_KEY}, prediction FROM {scored("score_rides")} WHERE {_PLAUSIBLE_WITHOUT_TIP}"""
 
 PREDICTIONS_AS_OF_PICKUP = f"""
-    SELECT {RIDE_KEY}, model_id, prediction FROM {scored(CLEAN_SCORE_RIDES, model_id_when(f"published_at <= {PICKUP}"))}"""
+    SELECT {RIDE_KEY}, model_id, prediction
+    FROM {scored(CLEAN_SCORE_RIDES, model_id_when(f"published_at <= {PICKUP}"))}"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.jobs.analysis import load_analysis, run_analysis
 from tripflow.jobs.staging import store_clean, store_rejects
 from tripflow.models.diagnostics import correlations
-from tripflow.operators import profiling
+from tripflow.operators import audits, profiling
 from tripflow.plans.taxi import PLAUSIBLE_RIDE, RIDE_KEY, RIDES, TAXI
 from tripflow.queries.data_folder import DataFolder
 from tripflow.sources.storage import child, scratch_folder
@@ -50,6 +50,13 @@ def approx_range_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approximate_quantiles(DataFolder(spark, data_dir).train_rides, TESTED_COLUMNS, PER_MILLE)
 
 
+def calendar_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vendor, the rides whose supplied hour, week or weekday disagrees with their pickup time."""
+    data_sets = _data_sets(spark, data_dir).items()
+    checks = {name: audits.calendar_disagreements(rides, TAXI, by=["vendor_id"]) for name, rides in data_sets}
+    return profiling.by_data_set(checks).withColumnRenamed("rows", "rides")
+
+
 def predictor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the numeric predictors move with each other and with the tip, to spot collinear terms before fitting."""
     return correlations(DataFolder(spark, data_dir).train_rides, TAXI)

@@ -3,7 +3,7 @@
 from itertools import combinations
 
 from tripflow.plans.taxi import RIDES
-from tripflow.queries.common_sql import ARRIVAL_MONTH, CLEAN, KEEPS, NUMERIC_PREDICTORS, RIDE_KEY, RULES, USABLE
+from tripflow.queries.common_sql import ARRIVAL_MONTH, CLEAN, KEEPS, NUMERIC_PREDICTORS, PICKUP, RIDE_KEY, RULES, USABLE
 
 _DATA_SETS = ("train", "score")
 
@@ -47,11 +47,22 @@ LEVELS_IN_BOTH_DATA_SETS = " UNION ALL ".join(
     SELECT '{name}' AS column_name, factor_level, count(*) FILTER (trained) AS train_rows,
            count(*) FILTER (NOT trained) AS score_rows,
            CASE WHEN train_rows > 0 THEN sum((train_rows > 0)::INT) OVER (ORDER BY factor_level) END::INT AS train_code
-    FROM (SELECT {name} AS factor_level, true AS trained FROM train_rides UNION ALL SELECT {name}, false FROM score_rides)
+    FROM (SELECT {name} AS factor_level, true AS trained FROM train_rides
+          UNION ALL SELECT {name}, false FROM score_rides)
     WHERE factor_level != '' GROUP BY factor_level"""
     for name in ("vendor_id", "rate_code", "payment_type")
 )
 
+WRONG_CALENDAR_COLUMNS_BY_VENDOR = " UNION ALL ".join(
+    f"""
+    SELECT '{data_set}' AS data_set, vendor_id, count(*) AS rides, count(*) - count(pickup) AS invalid_time,
+           count(*) FILTER (pickup_hour IS DISTINCT FROM hour(pickup)) AS wrong_hour,
+           count(*) FILTER (pickup_week IS DISTINCT FROM weekofyear(pickup)) AS wrong_week,
+           count(*) FILTER (pickup_weekday IS DISTINCT FROM isodow(pickup)) AS wrong_weekday
+    FROM (SELECT *, {PICKUP} AS pickup FROM {data_set}_rides) GROUP BY vendor_id"""
+    for data_set in _DATA_SETS
+)
+
 PAIRWISE_CORRELATIONS = " UNION ALL ".join(
     f"""
     SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS rows_used, covar_samp({a}, {b}) AS covariance,

@@ -15,7 +15,8 @@ from tripflow.queries.common_sql import (
 from tripflow.queries.deliveries_sql import parsed_lines
 
 STAGED_LINES_BY_FILE = " UNION ALL ".join(
-    f"""SELECT file_path, '{feed.name}' AS feed, count(*) - count(reason) AS staged_rows, count(reason) AS malformed_lines
+    f"""SELECT file_path, '{feed.name}' AS feed, count(*) - count(reason) AS staged_rows,
+               count(reason) AS malformed_lines
         FROM {parsed_lines(feed)} GROUP BY file_path"""
     for feed in (TRIPS, FARES)
 )

@@ -67,7 +67,8 @@ def custom_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same stages on another data set, by settings alone: a published model of the prices of order lines."""
     recipe = Recipe.from_toml(files("tripflow.plans").joinpath("order_lines.toml").read_text())
     left, right = (DataFolder(spark, data_dir).path(feed.name) for feed in (recipe.left, recipe.right))
-    return coefficient_table(spark, prepare_and_train(spark, left, right, scratch_folder(spark, "models"), recipe, PARQUET))
+    model = prepare_and_train(spark, left, right, scratch_folder(spark, "models"), recipe, PARQUET)
+    return coefficient_table(spark, model)
 
 
 def monthly_training_job(spark: SparkSession, data_dir: str) -> DataFrame:

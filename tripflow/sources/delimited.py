@@ -2,7 +2,6 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,14 +50,14 @@ def write_with_header(table: DataFrame, path: str, success_marker: bool = True)
     return written.get["rows"]
 
 
-def write_bare(table: DataFrame, path: str, columns: Sequence[str]) -> int:
+def write_bare(table: DataFrame, path: str) -> int:
     """Replace the target with one line per row: no header, no quotes, and null as empty text.
 
     A value with a comma or a line break cannot be written that way; its row is left out, and the number of such
     rows is returned. The text writer is used because the CSV writer omits a row whose only value is null.
     """
-    texts = [f"coalesce(string({quoted(name)}), '')" for name in columns]
-    free_text = [text for name, text in zip(columns, texts) if dict(table.dtypes)[name] == "string"]
+    texts = [f"coalesce(string({quoted(name)}), '')" for name in table.columns]
+    free_text = [text for text, (_, kind) in zip(texts, table.dtypes) if kind == "string"]
     writable = all_of(f"NOT contains({text}, {char})" for text in free_text for char in ("','", "chr(10)", "chr(13)"))
     lines = table.selectExpr(f"concat_ws(',', {', '.join(texts)}) AS value", f"{writable} AS writable")
     skipped = Observation()

@@ -23,7 +23,7 @@ QUARANTINE = "quarantine"
 def start_ingest(
     spark: SparkSession, lines_path: str, output: str, feeds: Sequence[Feed] = (TRIPS, FARES), pace: Pace = CATCH_UP
 ) -> list[StreamingQuery]:
-    """Append each feed's well-formed lines, typed and with their file, to `output/<feed>`, and the rest to a quarantine.
+    """Append each feed's sound lines, typed and with their file, to `output/<feed>`, and the rest to a quarantine.
 
     `lines_path` is a table of lines such as `copy_tree` lands. Every table has its own query and checkpoint, which
     gives each the exactly-once guarantee of Spark's file sink.
@@ -38,8 +38,9 @@ def start_ingest(
 def ingested_files(spark: SparkSession, output: str, feeds: Sequence[Feed] = (TRIPS, FARES)) -> DataFrame:
     """For every file that has been ingested, how many of its lines were staged and how many set aside."""
     tables = (
-        read_table(spark, storage.child(output, name), "file_path string").withColumn("staged", F.lit(name != QUARANTINE))
+        read_table(spark, storage.child(output, name), "file_path string").withColumn("table", F.lit(name))
         for name in (*(feed.name for feed in feeds), QUARANTINE)
     )
     files = reduce(DataFrame.union, tables).groupBy("file_path", F.expr(f"{paths.top_folder('file_path')} AS feed"))
-    return files.agg(F.expr("count_if(staged) AS staged_rows"), F.expr("count_if(NOT staged) AS malformed_lines"))
+    set_aside = F.col("table") == QUARANTINE
+    return files.agg(F.count_if(~set_aside).alias("staged_rows"), F.count_if(set_aside).alias("malformed_lines"))

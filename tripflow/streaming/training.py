@@ -19,7 +19,7 @@ from tripflow.sources import storage
 from tripflow.sources.upsert_table import UpsertTable
 from tripflow.streaming.pace import CATCH_UP, Pace
 
-_TOTALS_SCHEMA = f"{SLICE} timestamp_ntz, rows bigint, clean_rows bigint, label_total double, last_arrival timestamp_ntz"
+_TOTALS = "rows bigint, clean_rows bigint, label_total double, last_arrival timestamp_ntz"
 
 
 def start_model_refresh(
@@ -40,7 +40,8 @@ def start_model_refresh(
             store.publish(model)
 
     rows = usable_rows(pace.read(spark, data_path, recipe.imported.delivered_schema), recipe)
-    return pace.start(cell_sums(rows, recipe.formula).writeStream.outputMode("complete").foreachBatch(publish), model_folder)
+    writer = cell_sums(rows, recipe.formula).writeStream.outputMode("complete").foreachBatch(publish)
+    return pace.start(writer, model_folder)
 
 
 def start_hourly_slices(
@@ -53,8 +54,9 @@ def start_hourly_slices(
     """
     storage.require_paths(data_path=data_path, output=output)
     rows = pace.read(spark, data_path, recipe.imported.delivered_schema)
-    rows = rows.selectExpr("*", f"{time_of(rows, recipe.time_column)} AS slice_time", f"{is_clean(recipe.ranges)} AS clean")
-    totals = rows.groupBy(F.expr(f"{clock.slice_start('slice_time', 'hour')} AS {SLICE}")).agg(
+    derived = f"{time_of(rows, recipe.time_column)} AS slice_time", f"{is_clean(recipe.ranges)} AS clean"
+    hour = F.expr(f"{clock.slice_start('slice_time', 'hour')} AS {SLICE}")
+    totals = rows.selectExpr("*", *derived).groupBy(hour).agg(
         F.expr("count(*) AS rows"),
         F.expr("count_if(clean) AS clean_rows"),
         F.expr(f"sum(if(clean, {quoted(recipe.formula.label)}, 0)) AS label_total"),
@@ -67,4 +69,4 @@ def start_hourly_slices(
 
 def hourly_totals(spark: SparkSession, output: str) -> UpsertTable:
     """An hour's row count only grows, so its greatest totals are its latest, and a replayed batch changes nothing."""
-    return UpsertTable(spark, output, _TOTALS_SCHEMA, [SLICE])
+    return UpsertTable(spark, output, f"{SLICE} timestamp_ntz, {_TOTALS}", [SLICE])
