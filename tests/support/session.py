@@ -14,12 +14,14 @@ DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,awkward,empty").split(",")
 
 @cache
 def local_session() -> SparkSession:
-    """The time zone has daylight saving on purpose: no result may depend on it."""
+    """Set up for many tiny queries. The time zone has daylight saving on purpose: no result may depend on it."""
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -170,6 +171,18 @@ def test_the_newest_version_is_current_and_older_ones_stay(spark, tmp_path):
     assert [model.intercept for model in (store.current(), *store.load(store.timeline()))] == pytest.approx([1, 7, 1])
 
 
+def test_what_a_killed_publication_left_behind_is_never_loaded(spark, tmp_path):
+    store, model = ModelStore(spark, str(tmp_path / "models"), SMALL), fit_linear(small(spark, EXACT), SMALL)
+    ModelStore(spark, str(tmp_path / "elsewhere"), SMALL).publish(model)
+    (written,) = (tmp_path / "elsewhere").rglob("part-*.parquet")
+    uncommitted = tmp_path / "models" / "versions" / "killed" / "_temporary" / "0" / "task_1"
+    uncommitted.mkdir(parents=True)
+    shutil.copy(written, uncommitted)
+    assert store.timeline() == []
+    store.publish(model)
+    assert store.load(store.timeline()) == [model]
+
+
 def test_a_missing_or_foreign_model_is_an_error_that_names_the_folder(spark, tmp_path):
     with pytest.raises(ModelNotFound, match=str(tmp_path)):
         ModelStore(spark, str(tmp_path), TAXI).current()

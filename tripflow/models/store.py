@@ -1,5 +1,6 @@
 """A folder of published linear model versions."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import reduce
@@ -17,6 +18,7 @@ from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, read_table
 
 _VERSION_SCHEMA = f"model_id bigint, published_at timestamp_ntz, formula string, {SLICE} timestamp_ntz, {FIT_SCHEMA}"
+_FIT_COLUMNS = (SLICE, "rows_used", "rmse", "terms")
 _DELIVERED_MODELS_SCHEMA = "model_id bigint, published_at timestamp_ntz, intercept double"
 _DELIVERED_TERMS_SCHEMA = "model_id bigint, predictor string, factor_level string, estimate double"
 
@@ -88,7 +90,7 @@ class ModelStore:
         version = Version(max([now, *(earlier.published_at for earlier in timeline)]), _next_id(timeline))
         terms = [term._asdict() for term in model.terms]
         row = (version.model_id, version.published_at, str(self.formula), None, model.rows_used, model.rmse, terms)
-        local_table(self.spark, [row], _VERSION_SCHEMA).coalesce(1).write.parquet(self._published, mode="append")
+        self._write(local_table(self.spark, [row], _VERSION_SCHEMA).coalesce(1))
         return version
 
     def publish_slices(self, fits: DataFrame, grain: str) -> None:
@@ -100,21 +102,28 @@ class ModelStore:
         if timeline:
             fits = fits.join(self._own_versions().select(SLICE, "rows_used"), [SLICE, "rows_used"], "left_anti")
         # There is at most one fit per calendar slice. One partition gives consecutive ids and one atomic file.
-        fits.repartition(1).sortWithinPartitions(SLICE).select(
+        versions = fits.repartition(1).sortWithinPartitions(SLICE).select(
             F.expr(f"{_next_id(timeline)} + monotonically_increasing_id() AS model_id"),
             F.expr(f"{clock.slice_end(SLICE, grain)} AS published_at"),
             F.lit(str(self.formula)).alias("formula"),
-            *(SLICE, "rows_used", "rmse", "terms"),
-        ).write.parquet(self._published, mode="append")
+            *_FIT_COLUMNS,
+        )
+        self._write(versions)
 
     def slice_fits(self) -> DataFrame:
         """The latest stored fit of every slice."""
         latest = f"row_number() OVER (PARTITION BY {SLICE} ORDER BY model_id DESC) = 1 AS latest"
         versions = self._own_versions().where(f"{SLICE} IS NOT NULL").selectExpr("*", latest)
-        return versions.where("latest").select(SLICE, "rows_used", "rmse", "terms")
+        return versions.where("latest").select(*_FIT_COLUMNS)
+
+    def _write(self, versions: DataFrame) -> None:
+        """Into a new folder: an append to a shared one would also commit what a killed job had left behind there."""
+        versions.write.parquet(storage.child(self._published, uuid.uuid4().hex))
 
     def _own_versions(self) -> DataFrame:
-        return read_table(self.spark, self._published, _VERSION_SCHEMA, missing_ok=True)
+        if not storage.exists(self.spark, self._published):
+            return local_table(self.spark, [], _VERSION_SCHEMA)
+        return self.spark.read.schema(_VERSION_SCHEMA).parquet(self._published, recursiveFileLookup=True)
 
     def _listing(self) -> list:
         columns = ["published_at", "model_id", "formula", "rows_used", "rmse"]

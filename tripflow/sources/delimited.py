@@ -31,13 +31,20 @@ def read_by_position(spark: SparkSession, path: str | list[str], feed: Feed, mul
 def read_by_header(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
     """Read files by the names in each file's own header, giving every column its declared type.
 
-    Spark binds all files of one read to the same positions, so files are grouped by header first. Undeclared
-    columns are ignored, absent ones are null, and the first of a repeated name counts.
+    Spark binds all files of one read to the same positions, so files that differ in their header are read in
+    separate groups. Undeclared columns are ignored, absent ones are null, and the first of a repeated name counts.
     """
-    groups = _files_by_header(spark, path)
+    headers = _headers(spark, path)
+    samples = headers.groupBy("fingerprint").agg(F.min("file")).limit(_MAX_DISTINCT_HEADERS + 1).collect()
+    if len(samples) > _MAX_DISTINCT_HEADERS:
+        raise ValueError(f"The files in {path} start in more than {_MAX_DISTINCT_HEADERS} ways; do they have headers?")
+    files = defaultdict(list)
+    if len(samples) > 1:
+        for fingerprint, file in headers.collect():
+            files[fingerprint].append(storage.literal_pattern(file))
     parts = [
-        _read_with_names(spark, files if len(groups) > 1 else path, _header_names(spark, files[0]), feed, multiline)
-        for files in groups
+        _read_with_names(spark, files.get(fingerprint, path), _header_names(spark, sample), feed, multiline)
+        for fingerprint, sample in samples
     ]
     return reduce(DataFrame.union, parts) if parts else local_table(spark, [], feed.schema)
 
@@ -71,22 +78,18 @@ def read_bare(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files below the path, grouped by their first line."""
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """Every `file` below the path, with a `fingerprint` of its first line."""
     text = spark.read.text(path, recursiveFileLookup=True).where(f"_metadata.file_block_start = 0 AND {_NOT_BLANK}")
     lines = text.selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS position")
     # Fingerprints keep the aggregation on fixed-width values, which spares it a sort of the text.
     headers = lines.groupBy("uri").agg(F.expr("min_by(xxhash64(value), position) AS fingerprint"))
-    groups = defaultdict(list)
-    for fingerprint, file in headers.selectExpr("fingerprint", unescaped_uri("uri")).collect():
-        groups[fingerprint].append(storage.literal_pattern(file))
-    if len(groups) > _MAX_DISTINCT_HEADERS:
-        raise ValueError(f"The files in {path} start with {len(groups)} different lines; do they have headers?")
-    return list(groups.values())
+    return headers.selectExpr("fingerprint", f"{unescaped_uri('uri')} AS file")
 
 
 def _header_names(spark: SparkSession, file: str) -> list[str]:
-    return next(csv.reader([spark.read.text(file).where(_NOT_BLANK).first().value]))
+    header = spark.read.text(storage.literal_pattern(file)).where(_NOT_BLANK).first().value
+    return next(csv.reader([header]))
 
 
 def _read_with_names(spark: SparkSession, path, names: list[str], feed: Feed, multiline: bool) -> DataFrame:

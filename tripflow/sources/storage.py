@@ -124,8 +124,8 @@ def spread(table: DataFrame) -> DataFrame:
 
     A gzipped file or a single Parquet row group is read by one task. Tiny and large inputs are returned as they are.
     """
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
+    spark = table.sparkSession
+    files, cores = [] if table.isStreaming else table.inputFiles(), spark.sparkContext.defaultParallelism
     if len(files) > min(cores // 2, _FEW_FILES):
         return table
     resolved = (_resolve(spark, unquote(uri)) for uri in files)
