@@ -48,3 +48,9 @@ def test_every_command_explains_itself_and_needs_its_paths(command, capsys):
             main(arguments)
         assert exit_.value.code == status
         assert expected in "".join(capsys.readouterr())
+
+
+def test_an_unusable_recipe_is_reported_before_spark_starts(capsys):
+    with pytest.raises(SystemExit):
+        main(["train", "data", "models", "--recipe", "absent.toml"])
+    assert "absent.toml is not a usable recipe" in capsys.readouterr().err

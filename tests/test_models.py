@@ -151,6 +151,18 @@ def test_running_and_window_fits_equal_single_fits_across_a_gap_of_months(spark,
         assert_same_rows(coefficient_rows(fits, ["slice_start"]), expected, rel=1e-6, abs=1e-8)
 
 
+def test_a_wide_running_fit_is_solved_in_chunks(spark):
+    start, recipe = datetime(2016, 1, 1), replace(SMALL, formula=Formula("tip_amount", ("vendor_id",), ("vendor_id",)))
+    rides = [
+        ride(pickup_datetime=str(start + timedelta(hours=n)), vendor_id=f"V{n % 150:03d}", tip_amount=n)
+        for n in range(300)
+    ]
+    terms = coefficient_rows(fit_running(frame(spark, "train_rides", rides), recipe, "hour"), ["slice_start"])
+    # The intercept is the mean of the first vendor, whose tips are 0 and then 150.
+    expected = [(start + timedelta(hours=n), 0.0 if n < 150 else 75.0, n + 1) for n in range(300)]
+    assert_same_rows(terms.where("term = 'intercept'").select("slice_start", "estimate", "rows_used"), expected)
+
+
 def test_the_huber_fit_resists_an_outlier(spark):
     rows = small(spark, [(x % 10, "a", 1 + 2 * (x % 10)) for x in range(200)] + [(9, "a", 1e6)])
     assert fit_huber(rows, SMALL)[0].slope("fare_amount") == pytest.approx(2, abs=0.1)

@@ -78,7 +78,10 @@ COMMANDS = {
 
 
 def _recipe(name: str) -> Recipe:
-    return RECIPES[name] if name in RECIPES else Recipe.from_toml(Path(name).read_text())
+    try:
+        return RECIPES[name] if name in RECIPES else Recipe.from_toml(Path(name).read_text())
+    except (OSError, KeyError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{name} is not a usable recipe: {error}") from error
 
 
 def _period(text: str) -> Period:

@@ -88,10 +88,11 @@ def count_and_sum(
     """
     conditions = [fitted, *others]
     stage = f"CASE {' '.join(f'WHEN {condition} THEN {index}' for index, condition in enumerate(conditions))} END"
-    staged = rows.selectExpr(*map(quoted, formula.columns), f"{stage} AS stage").where("stage IS NOT NULL")
+    staged = rows.selectExpr(*map(quoted, formula.columns), f"{stage} AS _stage").where("_stage IS NOT NULL")
     # Values of rows that are only counted must not become terms.
-    masked = staged.withColumns({name: F.expr(f"if(stage = 0, {quoted(name)}, NULL)") for name in formula.columns})
-    _, products = collect_products_by(cell_sums(masked, formula, ["stage"]), formula, "stage", range(len(conditions)))
+    masked = staged.withColumns({name: F.expr(f"if(_stage = 0, {quoted(name)}, NULL)") for name in formula.columns})
+    cells = cell_sums(masked, formula, ["_stage"])
+    _, products = collect_products_by(cells, formula, "_stage", range(len(conditions)))
     return [round(count) for count in products.rows[1:]], products.with_stack(products.stack[:1])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripflow.functions import clock
 from tripflow.functions.values import computed_once, quoted
 from tripflow.models.linear import LinearModel
-from tripflow.models.scoring import PREDICTION, ModelBank, linear_value
+from tripflow.models.scoring import POSITION, PREDICTION, ModelBank, linear_value
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import usable_rows
 from tripflow.operators.joining import time_of
@@ -73,11 +73,11 @@ def largest_errors(errors: DataFrame, group: str, top: int) -> DataFrame:
     The first pass finds the ranks of each group's worst values, keeping `top` values per group and task however many
     rows tie. The second picks the rows with those values, so not even millions of ties meet in one task.
     """
-    worst_first = f"OVER (PARTITION BY {quoted(group)} ORDER BY size DESC)"
-    sized = errors.selectExpr("*", "abs(error) AS size")
-    worst = sized.selectExpr(quoted(group), "size", f"row_number() {worst_first} AS place")
-    ranks = worst.where(f"place <= {int(top)}").groupBy(group, "size").agg(F.min("place").alias("error_rank"))
-    return sized.join(broadcast_if_small(ranks), [group, "size"]).drop("size")
+    worst_first = f"OVER (PARTITION BY {quoted(group)} ORDER BY _size DESC)"
+    sized = errors.selectExpr("*", "abs(error) AS _size")
+    worst = sized.selectExpr(quoted(group), "_size", f"row_number() {worst_first} AS place")
+    ranks = worst.where(f"place <= {int(top)}").groupBy(group, "_size").agg(F.min("place").alias("error_rank"))
+    return sized.join(broadcast_if_small(ranks), [group, "_size"]).drop("_size")
 
 
 def compare_versions(store: ModelStore, table: DataFrame, recipe: Recipe) -> DataFrame:
@@ -89,11 +89,11 @@ def compare_versions(store: ModelStore, table: DataFrame, recipe: Recipe) -> Dat
     if not timeline:
         return local_table(store.spark, [], "model_id bigint, rows bigint, rmse double, mae double, mean_change double")
     bank = ModelBank(store.load(timeline))
-    predictions = [f"{bank.value('position')} AS {PREDICTION}", f"{bank.value('position - 1')} AS preceding"]
+    predictions = [f"{bank.value()} AS {PREDICTION}", f"{bank.value(f'{POSITION} - 1')} AS _preceding"]
     scored = with_error(bank.each_row_per_model(usable_rows(table, recipe)).selectExpr("*", *predictions), recipe)
-    change = F.expr(f"avg(abs({PREDICTION} - preceding)) AS mean_change")
-    versions = scored.groupBy("position").agg(F.expr("count(*) AS rows"), *error_measures(), change)
-    model_id = f"array({', '.join(f'{version.model_id}L' for version in timeline)})[position] AS model_id"
+    change = F.expr(f"avg(abs({PREDICTION} - _preceding)) AS mean_change")
+    versions = scored.groupBy(POSITION).agg(F.expr("count(*) AS rows"), *error_measures(), change)
+    model_id = f"array({', '.join(f'{version.model_id}L' for version in timeline)})[{POSITION}] AS model_id"
     return versions.selectExpr(model_id, "rows", "rmse", "mae", "mean_change")
 
 
@@ -106,9 +106,9 @@ def error_by_model_age(store: ModelStore, table: DataFrame, recipe: Recipe) -> D
     if not timeline:
         return local_table(store.spark, [], f"age_months int, predictions bigint, {ERROR_MEASURES_SCHEMA}")
     bank = ModelBank(store.load(timeline))
-    rows = usable_rows(table, recipe).selectExpr("*", f"{computed_once(time_of(table, recipe.time_column))} AS as_of")
-    published = f"array({', '.join(clock.time_literal(version.published_at) for version in timeline)})[position]"
-    age = f"{clock.month_number('as_of')} - {clock.month_number(published)} AS age_months"
-    scored = bank.each_row_per_model(rows).where(f"{published} <= as_of")
-    errors = with_error(scored.selectExpr("*", age, f"{bank.value('position')} AS {PREDICTION}"), recipe)
+    rows = usable_rows(table, recipe).selectExpr("*", f"{computed_once(time_of(table, recipe.time_column))} AS _as_of")
+    published = f"array({', '.join(clock.time_literal(version.published_at) for version in timeline)})[{POSITION}]"
+    age = f"{clock.month_number('_as_of')} - {clock.month_number(published)} AS age_months"
+    scored = bank.each_row_per_model(rows).where(f"{published} <= _as_of")
+    errors = with_error(scored.selectExpr("*", age, f"{bank.value()} AS {PREDICTION}"), recipe)
     return errors.groupBy("age_months").agg(F.expr("count(*) AS predictions"), *error_measures())

@@ -184,9 +184,15 @@ def solve_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str], formula:
 
 def solve_running(cells: pa.Table, time: str, formula: Formula) -> pa.Table:
     """For each time among the cells, the fit on all cells up to and including it."""
-    times, set_of_cell = np.unique(cells[time].to_numpy(), return_inverse=True)
-    fits = CrossProducts.from_cells(cells, formula, set_of_cell, len(times)).running_total().solve()
-    return fits.to_arrow().add_column(0, time, pa.array(times))
+    times, moment = np.unique(cells[time].to_numpy(), return_inverse=True)
+    step = max(_CHUNK_ENTRIES // len(_terms(cells, formula)[0]) ** 2, 1)
+    chunks = []
+    for first in range(0, len(times), step):
+        # Cells from before the chunk count toward its first time.
+        so_far, sets = moment < first + step, min(step, len(times) - first)
+        products = CrossProducts.from_cells(cells.filter(so_far), formula, np.maximum(moment[so_far] - first, 0), sets)
+        chunks.append(products.running_total().solve().to_arrow())
+    return pa.concat_tables(chunks).add_column(0, time, pa.array(times))
 
 
 def _solve_chunk(cells: pa.Table, key: Sequence[str], formula: Formula) -> Iterator[pa.RecordBatch]:

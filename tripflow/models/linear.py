@@ -88,8 +88,8 @@ def fit_sample(table: DataFrame, recipe: Recipe, fraction: float, seed: int) ->
     """Fit each usable row with the given probability. Also returns how many usable rows there were."""
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
-    drawn = usable_rows(table, recipe).selectExpr("*", f"rand({int(seed)}L) < {float(fraction)}D AS drawn")
-    (passed_over,), products = count_and_sum(drawn, recipe.formula, "drawn", ["true"])
+    drawn = usable_rows(table, recipe).selectExpr("*", f"rand({int(seed)}L) < {float(fraction)}D AS _drawn")
+    (passed_over,), products = count_and_sum(drawn, recipe.formula, "_drawn", ["true"])
     return as_models(products.solve(), recipe.formula)[0], passed_over + round(products.rows[0])
 
 

@@ -92,9 +92,9 @@ def _earlier_totals(cells: DataFrame, formula: Formula, last_month: str) -> Data
 
 def _cells_by_slice(table: DataFrame, recipe: Recipe, grain: str) -> DataFrame:
     """Cells per slice of the recipe's time column; rows without a valid time are left out."""
-    time = f"{computed_once(time_of(table, recipe.time_column))} AS slice_time"
+    time = f"{computed_once(time_of(table, recipe.time_column))} AS _time"
     timed = usable_rows(table, recipe).selectExpr(*map(quoted, recipe.formula.columns), time)
-    sliced = timed.where("slice_time IS NOT NULL").withColumn(SLICE, F.expr(clock.slice_start("slice_time", grain)))
+    sliced = timed.where("_time IS NOT NULL").withColumn(SLICE, F.expr(clock.slice_start("_time", grain)))
     cells = cell_sums(sliced, recipe.formula, [SLICE])
     return pairwise_cells(cells, recipe.formula, [SLICE])
 

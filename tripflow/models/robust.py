@@ -71,13 +71,13 @@ def fit_huber(
 def _evaluate(rows: DataFrame, formula: Formula, fit: Fits, threshold: float) -> _Point:
     # A bank keeps the coefficients out of the generated code, so every pass reuses what the first one compiled.
     bank = ModelBank(as_models(fit, formula))
-    residual = F.expr(f"{quoted(formula.label)} - {bank.value('position')}")
+    residual = F.expr(f"{quoted(formula.label)} - {bank.value()}")
     size, limit = f"abs({quoted(formula.label)})", double(threshold)
     weighted = bank.each_row_per_model(rows).withColumn(formula.label, residual).selectExpr(
-        "*", f"{size} > {limit} AS outside", f"{limit} / greatest({size}, {limit}) AS weight"
+        "*", f"{size} > {limit} AS _outside", f"{limit} / greatest({size}, {limit}) AS _weight"
     )
-    cells = cell_sums(weighted, formula, ["outside"], weight="weight")
-    _, products = collect_products_by(cells, formula, "outside", [False, True])
+    cells = cell_sums(weighted, formula, ["_outside"], weight="_weight")
+    _, products = collect_products_by(cells, formula, "_outside", [False, True])
     inside, outside = products.stack
     rows_outside = fit.rows[0] - inside[0, 0]
     return _Point(fit, inside[-1, -1] / 2 + outside[-1, -1] - rows_outside * threshold**2 / 2, products)

@@ -25,6 +25,7 @@ from tripflow.plans.period import month_end
 from tripflow.sources.columnar import local_table
 
 PREDICTION = "prediction"
+POSITION = "_position"
 
 UnseenPolicy = Literal["baseline", "null", "error"]
 UNSEEN_POLICIES = ("baseline", "null", "error")
@@ -79,16 +80,16 @@ class ModelBank:
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add the columns that `value` needs: each level's place among the known ones, or 0."""
         places = {
-            f"place_{index}": F.array_position(_levels(rows, factor, known), F.expr(level_value(rows, factor)))
+            f"_place_{index}": F.array_position(_levels(rows, factor, known), F.expr(level_value(rows, factor)))
             for index, (factor, known) in enumerate(self._known.items())
         }
         return rows.withColumns(places)
 
     def each_row_per_model(self, rows: DataFrame) -> DataFrame:
-        """`prepare`, and repeat every row for each `position`. Meant to be aggregated before any shuffle."""
-        return self.prepare(rows).selectExpr("*", f"explode(sequence(0, {len(self._models) - 1})) AS position")
+        """`prepare`, and repeat every row for each `POSITION`. Meant to be aggregated before any shuffle."""
+        return self.prepare(rows).selectExpr("*", f"explode(sequence(0, {len(self._models) - 1})) AS {POSITION}")
 
-    def value(self, position: str) -> str:
+    def value(self, position: str = POSITION) -> str:
         """SQL for the prediction of the model at the given position; null if there is none."""
 
         def slope(name: str | None) -> str:
@@ -98,7 +99,7 @@ class ModelBank:
         for index, (factor, known) in enumerate(self._known.items()):
             by_model = (model.effects(factor) for model in self._models)
             table = double_array(effects.get(level, 0.0) for effects in by_model for level in (None, *known))
-            parts.append(f"get({table}, int(({position}) * {len(known) + 1} + place_{index}))")
+            parts.append(f"get({table}, int(({position}) * {len(known) + 1} + _place_{index}))")
         return f"({' + '.join(parts)})"
 
 
@@ -127,16 +128,16 @@ def with_version_as_of(rows: DataFrame, timeline: Sequence[Version], time_column
     last_day = timeline[-1].published_at.date()
     successors = [version.published_at for version in timeline[1:]] + [None]
     spans = [(v.model_id, v.published_at, until) for v, until in zip(timeline, successors) if until != v.published_at]
-    days = f"sequence({clock.day_of('valid_from')}, coalesce({clock.day_of('valid_until')}, DATE '{last_day}'))"
-    schema = "model_id bigint, valid_from timestamp_ntz, valid_until timestamp_ntz"
-    schedule = local_table(rows.sparkSession, spans, schema).selectExpr("*", f"explode({days}) AS valid_day")
+    days = f"sequence({clock.day_of('_valid_from')}, coalesce({clock.day_of('_valid_until')}, DATE '{last_day}'))"
+    schema = "model_id bigint, _valid_from timestamp_ntz, _valid_until timestamp_ntz"
+    schedule = local_table(rows.sparkSession, spans, schema).selectExpr("*", f"explode({days}) AS _valid_day")
     schedule_rows = len(timeline) + (last_day - timeline[0].published_at.date()).days
     schedule = schedule.hint("broadcast" if schedule_rows <= MAX_BROADCAST_ROWS else "merge")
 
-    timed = rows.selectExpr("*", f"{time_of(rows, time_column)} AS as_of")
-    current = f"""valid_day = least({clock.day_of("as_of")}, DATE '{last_day}')
-                  AND as_of >= valid_from AND (valid_until IS NULL OR as_of < valid_until)"""
-    return timed.join(schedule, F.expr(current), "left").drop("as_of", "valid_day", "valid_from", "valid_until")
+    timed = rows.selectExpr("*", f"{time_of(rows, time_column)} AS _as_of")
+    current = f"""_valid_day = least({clock.day_of("_as_of")}, DATE '{last_day}')
+                  AND _as_of >= _valid_from AND (_valid_until IS NULL OR _as_of < _valid_until)"""
+    return timed.join(schedule, F.expr(current), "left").drop("_as_of", "_valid_day", "_valid_from", "_valid_until")
 
 
 def version_before(timeline: Sequence[Version], moment: datetime) -> Version | None:
@@ -165,14 +166,14 @@ def score_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> Dat
 
     columns = ["sum(if(predictor IS NULL, estimate, 0)) AS intercept", *slopes]
     columns += [effects(index, factor) for index, factor in enumerate(formula.factors)]
-    versions = terms.groupBy("model_id").agg(F.expr(f"struct({', '.join(columns)}) AS version"))
+    versions = terms.groupBy("model_id").agg(F.expr(f"struct({', '.join(columns)}) AS _version"))
 
-    parts = [f"version.slope_{index} * {quoted(name)}" for index, name in enumerate(formula.numeric)]
+    parts = [f"_version.slope_{index} * {quoted(name)}" for index, name in enumerate(formula.numeric)]
     parts += [
-        f"coalesce(try_element_at(version.effects_{index}, {level_value(rows, factor)}), 0)"
+        f"coalesce(try_element_at(_version.effects_{index}, {level_value(rows, factor)}), 0)"
         for index, factor in enumerate(formula.factors)
     ]
-    value = f"if({is_complete(rows, formula.predictors)}, {' + '.join(['version.intercept', *parts])}, NULL)"
+    value = f"if({is_complete(rows, formula.predictors)}, {' + '.join(['_version.intercept', *parts])}, NULL)"
     joined = rows.join(broadcast_if_small(versions), "model_id", "left")
     return joined.selectExpr(*map(quoted, rows.columns), f"{value} AS {PREDICTION}")
 

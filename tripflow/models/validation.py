@@ -11,7 +11,7 @@ from tripflow.models.cells import cell_sums, collect_products, collect_products_
 from tripflow.models.evaluation import ERROR_MEASURES_SCHEMA, error_measures, with_error
 from tripflow.models.least_squares import CrossProducts
 from tripflow.models.linear import as_models
-from tripflow.models.scoring import PREDICTION, ModelBank
+from tripflow.models.scoring import POSITION, PREDICTION, ModelBank
 from tripflow.operators.cleaning import usable_rows
 from tripflow.operators.slicing import arrived_by_end_of, by_month, with_month
 from tripflow.plans import Recipe
@@ -32,8 +32,8 @@ def backtest_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
         return local_table(table.sparkSession, [], schema)
     tested, bank = months[1:], ModelBank(models[1:])
     position = by_month({month: str(index) for index, month in enumerate(tested)})
-    rows = bank.prepare(rows.where(f"NOT ({arrived_by_end_of(months[0])})")).selectExpr("*", f"{position} AS position")
-    errors = with_error(rows.selectExpr("*", f"{bank.value('position')} AS {PREDICTION}"), recipe)
+    rows = bank.prepare(rows.where(f"NOT ({arrived_by_end_of(months[0])})")).withColumn(POSITION, F.expr(position))
+    errors = with_error(rows.selectExpr("*", f"{bank.value()} AS {PREDICTION}"), recipe)
     results = errors.groupBy(SLICE).agg(F.expr("count(*) AS test_rows"), *error_measures())
     train_rows = by_month({month: f"{model.rows_used}L" for month, model in zip(tested, models[1:])})
     return results.selectExpr(SLICE, f"{train_rows} AS train_rows", "test_rows", "rmse", "mae", "mean_error")
@@ -68,8 +68,8 @@ def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Seq
 
     bank = ModelBank(as_models(fits, formula))
     held_out = bank.each_row_per_model(usable_rows(test, recipe))
-    errors = with_error(held_out.selectExpr("*", f"{bank.value('position')} AS {PREDICTION}"), recipe)
-    measured = errors.groupBy("position").agg(*error_measures()).select("position", "rmse").collect()
+    errors = with_error(held_out.selectExpr("*", f"{bank.value()} AS {PREDICTION}"), recipe)
+    measured = errors.groupBy(POSITION).agg(*error_measures()).select(POSITION, "rmse").collect()
     test_rmse = [rmse for _, rmse in sorted(measured)]
     if not test_rmse:
         return local_table(spark, [], schema)

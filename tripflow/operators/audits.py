@@ -35,12 +35,12 @@ def calendar_disagreements(table: DataFrame, recipe: Recipe, by: Sequence[str])
     Models take those columns as they come, so a sender with another time zone or first weekday would skew them
     without any error. For an invalid time the right value is null.
     """
-    timed = table.selectExpr("*", f"{time_of(table, recipe.time_column)} AS parsed_time")
+    timed = table.selectExpr("*", f"{time_of(table, recipe.time_column)} AS _time")
     wrong = [
         F.expr(f"count_if(NOT {quoted(column)} <=> {derived}) AS wrong_{part}")
-        for column, (part, derived) in zip(recipe.calendar_columns, clock.calendar_parts("parsed_time").items())
+        for column, (part, derived) in zip(recipe.calendar_columns, clock.calendar_parts("_time").items())
     ]
-    counts = map(F.expr, ["count(*) AS rows", "count_if(parsed_time IS NULL) AS invalid_time"])
+    counts = map(F.expr, ["count(*) AS rows", "count_if(_time IS NULL) AS invalid_time"])
     return timed.groupBy(*by).agg(*counts, *wrong)
 
 

@@ -34,16 +34,16 @@ def parse_by_position(lines: DataFrame, feed: Feed) -> DataFrame:
     fields of a malformed line are kept.
     """
     split = _with_fields(data_files(lines, feed).where(_IS_DATA_LINE))
-    field = {name: f"get(fields, {position})" for position, name in enumerate(feed.columns)}
+    field = {name: f"get(_fields, {position})" for position, name in enumerate(feed.columns)}
     values = [f"{fields.typed_field(field[name], kind)} AS {quoted(name)}" for name, kind in feed.columns.items()]
-    typed = split.selectExpr("*", *values, "size(fields) AS field_count")
+    typed = split.selectExpr("*", *values, "size(_fields) AS field_count")
 
     unreadable = [f"if({is_filled(field[c])} AND {quoted(c)} IS NULL, '{c}', NULL)" for c in feed.numeric]
     width = len(feed.columns)
     bad_column = f"if(field_count = {width}, coalesce({', '.join([*unreadable, 'string(NULL)'])}), NULL)"
     reason = f"""CASE WHEN field_count < {width} THEN 'too_few_fields' WHEN field_count > {width} THEN 'too_many_fields'
                       WHEN bad_column IS NOT NULL THEN 'bad_number' END"""
-    return typed.selectExpr("*", f"{bad_column} AS bad_column").selectExpr("*", f"{reason} AS reason").drop("fields")
+    return typed.selectExpr("*", f"{bad_column} AS bad_column").selectExpr("*", f"{reason} AS reason").drop("_fields")
 
 
 def scan_feed(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -74,7 +74,7 @@ def parse_by_header(lines: DataFrame, feed: Feed) -> DataFrame:
 
     split = _with_fields(files.where(_IS_DATA_LINE).join(layouts, "file_path", "left"))
     values = [
-        f"{fields.typed_field(f'get(fields, positions[{index}])', kind)} AS {quoted(name)}"
+        f"{fields.typed_field(f'get(_fields, positions[{index}])', kind)} AS {quoted(name)}"
         for index, (name, kind) in enumerate(feed.columns.items())
     ]
     return with_column_classes(split.selectExpr(*values), feed)
@@ -106,7 +106,7 @@ def check_headers(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("*", f"{fields.split_fields('line_text')} AS fields")
+    return lines.selectExpr("*", f"{fields.split_fields('line_text')} AS _fields")
 
 
 def _having(parsed: DataFrame, condition: str, columns: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.values import quoted
 
-SALT = "salt"
+SALT = "_salt"
 MIN_HOT_ROWS = 100_000
 _MIN_SAMPLED = 100
 _MAX_HOT_KEYS = 2_000
@@ -57,7 +57,7 @@ class Salting:
         return self._salted(rows, key, dealt=self.hot_right, repeated=self.hot_left)
 
     def _salted(self, rows: DataFrame, key: Sequence[str], dealt: Sequence[int], repeated: Sequence[int]) -> DataFrame:
-        """Add the column `salt`. Without hot keys it is a constant, which Spark drops from the join.
+        """Add the salt as a column. Without hot keys it is a constant, which Spark drops from the join.
 
         Rows are dealt by position, since copies cannot be told apart by value. They should come from files without
         a shuffle in between, so that a retried task deals them the same way.

@@ -54,12 +54,12 @@ def start_hourly_slices(
     """
     storage.require_paths(data_path=data_path, output=output)
     rows = pace.read(spark, data_path, recipe.imported.delivered_schema)
-    derived = f"{time_of(rows, recipe.time_column)} AS slice_time", f"{is_clean(recipe.ranges)} AS clean"
-    hour = F.expr(f"{clock.slice_start('slice_time', 'hour')} AS {SLICE}")
+    derived = f"{time_of(rows, recipe.time_column)} AS _time", f"{is_clean(recipe.ranges)} AS _clean"
+    hour = F.expr(f"{clock.slice_start('_time', 'hour')} AS {SLICE}")
     totals = rows.selectExpr("*", *derived).groupBy(hour).agg(
         F.expr("count(*) AS rows"),
-        F.expr("count_if(clean) AS clean_rows"),
-        F.expr(f"sum(if(clean, {quoted(recipe.formula.label)}, 0)) AS label_total"),
+        F.expr("count_if(_clean) AS clean_rows"),
+        F.expr(f"sum(if(_clean, {quoted(recipe.formula.label)}, 0)) AS label_total"),
         F.expr(f"max({ARRIVED_AT}) AS last_arrival"),
     )
     table = hourly_totals(spark, output)
