@@ -18,7 +18,7 @@ from tripflow.operators.joining import join_feeds
 from tripflow.plans.taxi import FARES, TAXI, TRIPS
 from tripflow.streaming import Pace
 from tripflow.streaming.ingest import ingested_files, start_ingest
-from tripflow.streaming.pace import wait_for
+from tripflow.streaming.pace import state_partitions, wait_for
 from tripflow.streaming.prepare import start_prepare
 from tripflow.streaming.scoring import daily_errors, start_error_monitor, start_scoring, streamed_predictions
 from tripflow.streaming.training import hourly_totals, start_hourly_slices, start_model_refresh
@@ -115,6 +115,18 @@ def test_the_refreshed_model_is_the_fit_on_all_rows_so_far(spark, tmp_path):
     assert_same_rows(coefficient_table(spark, store.current()), coefficient_table(spark, whole))
 
 
+def test_small_state_gets_few_partitions_and_the_session_keeps_its_setting(spark, tmp_path, settings):
+    settings(shuffle_partitions=500)
+    wait_for(query := start_model_refresh(spark, deliver(tmp_path, "train_rides", [ride()]), f"{tmp_path}/models"))
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 16
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    with state_partitions(spark):
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_hourly_totals_take_late_rows_and_write_only_changed_hours(spark, tmp_path):
     output = f"{tmp_path}/totals"
     first = [ride(), ride(pickup_datetime="2036-02-07 06:28:16"), ride(pickup_datetime="junk", tip_amount=None)]

@@ -1,10 +1,9 @@
 """Run a user's own analysis, in place of training or scoring, on each monthly slice whose input is ready."""
 
-import logging
 import pkgutil
 import runpy
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from datetime import date, datetime, timezone
 
 from pyspark import inheritable_thread_target
@@ -19,8 +18,6 @@ from tripflow.sources.columnar import replace_table, slice_folder
 from tripflow.sources.formats import read_deliveries
 from tripflow.sources.run_log import FinishedSlice, RunLog
 
-log = logging.getLogger(__name__)
-
 Analysis = Callable[[DataFrame, date], DataFrame]
 
 
@@ -56,14 +53,14 @@ def run_analysis(
 
     failures = []
     with ThreadPoolExecutor(concurrency) as pool:
-        started = {pool.submit(inheritable_thread_target(spark)(run), month): month for month in ready}
-        for result in as_completed(started):
-            month = started[result]
-            if error := result.exception():
-                error.add_note(f"while analysing the slice of {month}")
-                failures.append(error)
-            else:
-                runs.record({month: FinishedSlice(arrivals[month].latest)})
+        running = {pool.submit(inheritable_thread_target(spark)(run), month): month for month in ready}
+        while running:
+            ended = wait(running, return_when=FIRST_COMPLETED).done
+            errors = {running.pop(result): result.exception() for result in ended}
+            runs.record({month: FinishedSlice(arrivals[month].latest) for month in errors if not errors[month]})
+            for month in filter(errors.get, errors):
+                errors[month].add_note(f"while analysing the slice of {month}")
+                failures.append(errors[month])
     if failures:
         raise ExceptionGroup(f"The analysis failed on {len(failures)} of {len(ready)} slices", failures)
 

@@ -1,5 +1,7 @@
 """How a stream reads its files and when it runs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.sources import storage
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,6 +44,25 @@ class Pace:
 CATCH_UP = Pace()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, at_most: int | None = None) -> Iterator[None]:
+    """Start a stateful query within this block to size its state, which Spark fixes for good at the first start.
+
+    Every partition is committed in every batch, however empty. So there is one per core unless the session sets a
+    number of shuffle partitions, and `at_most` is for state that does not grow with the data.
+    """
+    configured = spark.conf.get(_PARTITIONS, None)
+    wanted = int(configured or spark.sparkContext.defaultParallelism)
+    spark.conf.set(_PARTITIONS, min(wanted, at_most or wanted))
+    try:
+        yield
+    finally:
+        if configured:
+            spark.conf.set(_PARTITIONS, configured)
+        else:
+            spark.conf.unset(_PARTITIONS)
+
+
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until all the queries have ended. If one fails, the others are stopped and its error is raised."""
     try:

@@ -15,7 +15,7 @@ from tripflow.plans import Feed, Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
-from tripflow.streaming.pace import CATCH_UP, Pace
+from tripflow.streaming.pace import CATCH_UP, Pace, state_partitions
 
 
 def start_prepare(
@@ -45,7 +45,8 @@ def start_prepare(
     in_time = f"l.{ARRIVED_AT} >= r.{ARRIVED_AT} - {wait} AND l.{ARRIVED_AT} <= r.{ARRIVED_AT} + {wait}"
     salting = _fixed_salting(spark, left_path, right_path, output, recipe)
     pairs = match_rows(landed(left_path, recipe.left), landed(right_path, recipe.right), recipe, salting, in_time)
-    return pace.append_to(joined_columns(pairs, recipe), output)
+    with state_partitions(spark):
+        return pace.append_to(joined_columns(pairs, recipe), output)
 
 
 def _fixed_salting(spark: SparkSession, left_path: str, right_path: str, output: str, recipe: Recipe) -> Salting:

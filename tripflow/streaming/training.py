@@ -17,8 +17,9 @@ from tripflow.plans.period import SLICE
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.upsert_table import UpsertTable
-from tripflow.streaming.pace import CATCH_UP, Pace
+from tripflow.streaming.pace import CATCH_UP, Pace, state_partitions
 
+_SMALL_STATE_PARTITIONS = 16
 _TOTALS = "rows bigint, clean_rows bigint, label_total double, last_arrival timestamp_ntz"
 
 
@@ -41,7 +42,8 @@ def start_model_refresh(
 
     rows = usable_rows(pace.read(spark, data_path, recipe.imported.delivered_schema), recipe)
     writer = cell_sums(rows, recipe.formula).writeStream.outputMode("complete").foreachBatch(publish)
-    return pace.start(writer, model_folder)
+    with state_partitions(spark, at_most=_SMALL_STATE_PARTITIONS):
+        return pace.start(writer, model_folder)
 
 
 def start_hourly_slices(
@@ -64,7 +66,8 @@ def start_hourly_slices(
     )
     table = hourly_totals(spark, output)
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_id: table.merge(changed))
-    return pace.start(writer, output)
+    with state_partitions(spark, at_most=_SMALL_STATE_PARTITIONS):
+        return pace.start(writer, output)
 
 
 def hourly_totals(spark: SparkSession, output: str) -> UpsertTable:
