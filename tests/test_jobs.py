@@ -161,3 +161,14 @@ def test_landing_a_tree_twice_leaves_one_copy_of_every_visible_line(spark, tmp_p
     for _ in range(2):
         assert_same_rows(copy_tree(spark, f"{tmp_path}/source", f"{tmp_path}/target").drop("arrived_at"), expected)
     assert rows_of(spark.read.parquet(f"{tmp_path}/target/source_dir=1").select("line_text")) == [("c",)]
+
+
+def test_files_land_from_any_depth_and_under_any_long_name(spark, tmp_path):
+    deep = "/".join(f"level {n} é" for n in range(30))
+    names = [f"{deep}/one/a.csv", f"{deep}/two/a.csv", "a/" + "n=é" * 55, "a/" + "*" * 100, "a{1,2}/b?.csv"]
+    for name in names:
+        (tmp_path / "source" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "source" / name).write_text("line\n")
+    landed = copy_tree(spark, f"{tmp_path}/source", f"{tmp_path}/target")
+    assert_same_rows(landed.select("file_path", "line_text"), [(name, "line") for name in names])
+    assert len(list((tmp_path / "target").glob("source_dir=*/file_name=*"))) == len(names)

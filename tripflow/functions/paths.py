@@ -20,6 +20,13 @@ def parent_folder(path: str) -> str:
     return f"left({path}, length({path}) - length({file_name(path)}) - 1)"
 
 
+def fit_for_folder_name(text: str) -> str:
+    """The text itself, or its start and a hash if escaping could take it past the 255 bytes that a name may have."""
+    escaped_length = f"length(url_encode(replace({text}, '*', '/')))"
+    fits = f"octet_length({text}) <= 80 OR {escaped_length} <= 240"
+    return f"if({fits}, {text}, concat(left({text}, 40), '~', sha1({text})))"
+
+
 def unescaped_uri(uri: str) -> str:
     """The path that a percent-escaped URI stands for. A plus sign is itself, not a space."""
     return f"url_decode(replace({uri}, '+', '%2B'))"

@@ -46,7 +46,7 @@ def factor_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_range_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the tested columns before cleaning, to judge whether the bounds still fit."""
+    """Estimated quantiles of the tested columns before cleaning, to see whether the bounds still fit."""
     return profiling.approximate_quantiles(DataFolder(spark, data_dir).train_rides, TESTED_COLUMNS, PER_MILLE)
 
 

@@ -71,9 +71,11 @@ def _blocks(lines: DataFrame, root_depth: int) -> DataFrame:
 def land_files(lines: DataFrame, target: str) -> None:
     """Store lines in one folder per source folder and file.
 
-    Each file replaces its own earlier copy and nothing else, so a retry leaves one copy of every line.
+    Each file replaces its own earlier copy and nothing else, so a retry leaves one copy of every line. A path too
+    long for a folder's name is shortened there; the rows keep it whole in `file_path`.
     """
-    replace_partitions(with_folder_and_name(lines), target, ["source_dir", "file_name"])
+    folders = {name: F.expr(paths.fit_for_folder_name(name)) for name in ("source_dir", "file_name")}
+    replace_partitions(with_folder_and_name(lines).withColumns(folders), target, list(folders))
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
