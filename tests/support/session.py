@@ -14,9 +14,12 @@ DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,awkward,empty").split(",")
 
 @cache
 def local_session() -> SparkSession:
-    """Set up for many tiny queries. The time zone has daylight saving on purpose: no result may depend on it."""
+    """Set up for many tiny queries, with a second attempt for every task as on a cluster.
+
+    The time zone has daylight saving on purpose: no result may depend on it.
+    """
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")

@@ -4,6 +4,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import brute_force
 from tests.support.awkward import random_rides
@@ -17,7 +18,10 @@ from tripflow.jobs.staging import import_lines, store_by_month, store_rejects
 from tripflow.jobs.train import train
 from tripflow.models.linear import coefficient_table
 from tripflow.models.store import ModelNotFound, ModelStore
+from tripflow.operators import skew
+from tripflow.operators.joining import join_feeds
 from tripflow.plans.taxi import FARES, RIDES, TAXI, TIP_FORMULA, TRIPS
+from tripflow.sources.delimited import write_with_header
 from tripflow.sources.formats import PARQUET
 
 
@@ -51,6 +55,24 @@ def test_prepare_will_not_replace_its_own_input(spark, tmp_path):
         prepare(spark, trips, fares, str(tmp_path))
 
 
+def test_a_salted_join_is_written_and_counted_once_when_tasks_are_retried(spark, tmp_path, settings, monkeypatch):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a made-up loss of the executor")
+
+    def flaky(table):
+        return table.mapInArrow(fail_at_first, table.schema)
+
+    settings(autoBroadcastJoinThreshold=-1)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 100)
+    rides = random_rides(200, seed=1)
+    trips = spark.read.parquet(deliver(tmp_path, "trips", [*rides, *[ride()] * 400]))
+    fares = spark.read.parquet(deliver(tmp_path, "fares", [*rides, ride(), ride()]))
+    assert write_with_header(flaky(join_feeds(flaky(trips), flaky(fares), TAXI)), f"{tmp_path}/joined") == 1000
+    assert spark.read.csv(f"{tmp_path}/joined", header=True).count() == 1000
+
+
 def test_malformed_lines_are_quarantined_with_their_file(spark, tmp_path):
     # The third trip line is broken on purpose.
     lines = file_lines("trips/a.csv", ["header", csv_line(ride(), TRIPS), csv_line(ride(trip_distance="n/a"), TRIPS)])

@@ -238,3 +238,11 @@ def test_only_a_fully_published_forest_is_loaded(spark, tmp_path):
     new = small(spark, [(1, "b", 0), (1, "a", 0), (0, "unseen", 0), (None, "a", 0)])
     scored = score_with_forest(new, load_forest(spark, str(tmp_path)), SMALL)
     assert_same_rows(scored.select("vendor_id", "prediction"), [("b", 10.0), ("a", 0.0), ("unseen", 0.0)])
+
+
+@pytest.mark.parametrize("vendors", ["a", "abc"])
+def test_a_forest_can_be_fitted_on_no_more_rows_than_levels(spark, vendors):
+    rows = small(spark, [(1, vendor, 2) for vendor in vendors])
+    predicted = rows_of(score_with_forest(rows, fit_forest(rows, SMALL), SMALL).select("prediction"))
+    assert len(predicted) == len(vendors)
+    assert all(0 <= value <= 2 for (value,) in predicted)

@@ -34,12 +34,16 @@ def fit_forest(table: DataFrame, recipe: Recipe, settings: ForestSettings = Fore
     """
     formula = recipe.formula
     rows = usable_rows(table, recipe).select(*formula.columns)
-    if rows.isEmpty():
-        return None
     levels = Design.discover(rows, formula).levels
+    rows_found = rows.limit(1 + max(map(len, levels.values()), default=0)).count()
+    if not rows_found:
+        return None
+    # MLlib refuses a predictor with a value of its own in every row, from which there is nothing to learn anyway.
+    levels = {factor: values for factor, values in levels.items() if len(values) < rows_found}
     codes = {factor: f"{factor}_code" for factor in levels}
     labels = [list(map(str, values)) for values in levels.values()]
-    stages = [VectorAssembler(inputCols=[codes.get(name, name) for name in formula.predictors], outputCol="features")]
+    inputs = [codes.get(name, name) for name in formula.predictors if name in codes or name in formula.numeric]
+    stages = [VectorAssembler(inputCols=inputs, outputCol="features")]
     if codes:
         stages.insert(0, StringIndexerModel.from_arrays_of_labels(labels, list(codes), list(codes.values()), "keep"))
     forest = RandomForestRegressor(
