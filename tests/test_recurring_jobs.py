@@ -132,7 +132,8 @@ def test_backfill_rebuilds_only_due_months_newest_first(spark, tmp_path):
     assert untouched <= files_in(output)
     assert spark.read.parquet(output).count() == 4
 
-    withdrawn = deliver(tmp_path / "corrected", "fares", [picked_up(2, arrived=5, medallion="CAB2")])
+    other_months = [picked_up(1), picked_up(1, arrived=4), picked_up(3)]
+    withdrawn = deliver(tmp_path / "corrected", "fares", [*other_months, picked_up(2, arrived=5, medallion="CAB2")])
     assert rows_of(backfill_joined(spark, trips, withdrawn, output)) == [(month(2), "stale", 1, 0)]
     assert_same_rows(spark.read.parquet(output).select("slice_start"), [(month(1),), (month(1),), (month(3),)])
 
@@ -153,6 +154,30 @@ def test_a_table_grown_month_by_month_equals_the_whole_join(spark, tmp_path):
     assert_same_rows(spark.read.parquet(output).drop("slice_start"), whole)
 
 
+def test_rows_loaded_after_later_arrivals_were_processed_are_not_missed(spark, tmp_path):
+    trips = deliver(tmp_path, "trips", [picked_up(1, medallion="CAB2"), picked_up(1, arrived=2)])
+    fares = deliver(tmp_path, "fares", [picked_up(1, medallion="CAB2")])
+    rides = deliver(tmp_path, "train_rides", [arriving(1), arriving(2)])
+    models = deliver_model(tmp_path / "given", 1, datetime(2015, 1, 1), 1.0)
+
+    def run_all() -> list[int]:
+        grow_joined(spark, trips, fares, f"{tmp_path}/grown")
+        backfill_joined(spark, trips, fares, f"{tmp_path}/rebuilt")
+        train_monthly(spark, rides, f"{tmp_path}/trained")
+        return [
+            *(spark.read.parquet(f"{tmp_path}/{table}").count() for table in ("grown", "rebuilt")),
+            ModelStore(spark, f"{tmp_path}/trained", TAXI).current().rows_used,
+            score_monthly(spark, rides, models, f"{tmp_path}/scored").count(),
+            upsert_predictions(spark, rides, models, f"{tmp_path}/current").count(),
+        ]
+
+    assert run_all() == [1, 1, 2, 2, 1]
+    # These arrived before everything above, but reach the tables only now.
+    deliver(tmp_path, "fares", [picked_up(1, day=6)])
+    deliver(tmp_path, "train_rides", [arriving(1, day=6, medallion="CAB3")])
+    assert run_all() == [2, 2, 3, 3, 2]
+
+
 def test_copy_backfill_lands_only_uncovered_files_once(spark, tmp_path):
     target = f"{tmp_path}/landed"
     lines = file_lines("a/1.csv", "xy", datetime(2016, 1, 5)) + file_lines("a/2.csv", "z", datetime(2016, 2, 5))
@@ -184,7 +209,7 @@ def test_upsert_inserts_replaces_and_removes_keys(spark, tmp_path):
     assert tips(upsert_predictions(spark, data, models, table)) == expected
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(RunLog, "coverage", lambda _: {})
+        patch.setattr(RunLog, "coverage", lambda *_, **__: {})
         january_again = upsert_predictions(spark, data, models, table, Period(end=datetime(2016, 2, 1)))
     assert tips(january_again) == expected
 

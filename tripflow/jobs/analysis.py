@@ -16,7 +16,7 @@ from tripflow.plans.taxi import RIDES
 from tripflow.sources import storage
 from tripflow.sources.columnar import replace_table, slice_folder
 from tripflow.sources.formats import read_deliveries
-from tripflow.sources.run_log import FinishedSlice, RunLog
+from tripflow.sources.run_log import RunLog
 
 Analysis = Callable[[DataFrame, date], DataFrame]
 
@@ -46,7 +46,8 @@ def run_analysis(
     table, runs = read_deliveries(spark, data_path, feed), RunLog(spark, output, "analyse")
     arrivals = monthly_arrivals(table)
     now = now or datetime.now(timezone.utc).replace(tzinfo=None)
-    ready = [month for month in due_months(arrivals, runs.coverage(), period) if month_end(month) <= now]
+    due = due_months(arrivals, runs.coverage(arrivals=arrivals), period)
+    ready = [month for month in due if month_end(month) <= now]
 
     def run(month: date) -> None:
         replace_table(analysis(table.where(arrived_in([month])), month).drop(SLICE), slice_folder(output, month))
@@ -57,7 +58,7 @@ def run_analysis(
         while running:
             ended = wait(running, return_when=FIRST_COMPLETED).done
             errors = {running.pop(result): result.exception() for result in ended}
-            runs.record({month: FinishedSlice(arrivals[month].latest) for month in errors if not errors[month]})
+            runs.record_months([month for month in errors if not errors[month]], arrivals)
             for month in filter(errors.get, errors):
                 errors[month].add_note(f"while analysing the slice of {month}")
                 failures.append(errors[month])

@@ -15,6 +15,7 @@ from tripflow.operators.slicing import (
     due_months,
     in_passes,
     monthly_arrivals,
+    with_history,
     with_month,
 )
 from tripflow.plans import Recipe
@@ -48,15 +49,15 @@ def backfill_joined(
     if not _time_is_text_key(recipe):
         raise ValueError(f"Rebuilding by month needs {recipe.time_column} as a text key of both feeds")
     log = RunLog(spark, output, "prepare")
-    coverage = log.coverage(scheduler_runs)
     arrivals = monthly_arrivals(left, right, time_column=recipe.time_column)
+    coverage = log.coverage(scheduler_runs, arrivals)
     report = []
     for months in in_passes(due_months(arrivals, coverage, period)[::-1], months_per_pass):
         # A prefix of the text reaches the scan, which a condition on the parsed time would not.
         wanted = any_of(f"startswith({quoted(recipe.time_column)}, '{month.isoformat()[:7]}')" for month in months)
         joined = with_month(join_feeds(left.where(wanted), right.where(wanted), recipe), recipe.time_column)
         counts = replace_slices(joined, output, months)
-        log.record({month: FinishedSlice(arrivals[month].latest, counts[month]) for month in months})
+        log.record_months(months, arrivals, counts)
         for month in months:
             report.append((month, "stale" if month in coverage else "missing", len(report) + 1, counts[month][ROWS]))
     return local_table(spark, report, f"{SLICE} date, reason string, run_order int, joined_rows bigint")
@@ -73,17 +74,16 @@ def grow_joined(
 ) -> DataFrame:
     """Add one folder per month of arrivals, holding the pairs that the month completed.
 
-    A pair belongs to the month in which its later row arrived, so it is added exactly once and earlier folders never
-    change. Returns one row for every finished run, those of earlier calls included.
+    A pair belongs to the month in which its later row arrived, so it is added exactly once and a new month changes
+    no earlier folder. Returns one row for every finished run, those of earlier calls included.
     """
     left, right = _read_feeds(spark, left_path, right_path, output, recipe)
     log = RunLog(spark, output, "grow")
     arrivals = monthly_arrivals(left, right)
-    finished = log.finished()
-    coverage = {month: run.covered_until for month, run in finished.items()}
+    inputs, finished = with_history(arrivals), log.finished()
     left_month, right_month = (clock.month_of(f"{side}.{ARRIVED_AT}") for side in "lr")
     extra = [f"greatest({left_month}, {right_month}) AS {SLICE}", f"{left_month} != {right_month} AS waited"]
-    for months in in_passes(due_months(arrivals, coverage, period), months_per_pass):
+    for months in in_passes(due_months(inputs, log.coverage(arrivals=inputs), period), months_per_pass):
         sides = [feed.where(arrived_by_end_of(months[-1])) for feed in (left, right)]
         if months[0] > min(arrivals) and _time_is_text_key(recipe):
             sides = _on_days_of_new_rows(sides, months, recipe)
@@ -91,9 +91,7 @@ def grow_joined(
         counts = replace_slices(pairs, output, months, recipe.joined_columns, tallies={"waited": "waited"})
         for month in months:
             counts[month]["left"], counts[month]["right"] = arrivals[month].rows
-        runs = {month: FinishedSlice(arrivals[month].latest, counts[month]) for month in months}
-        log.record(runs)
-        finished |= runs
+        finished |= log.record_months(months, inputs, counts)
     return _growth_report(spark, finished, recipe)
 
 

@@ -12,22 +12,22 @@ from tripflow.models.scoring import PREDICTION, score_by_version, versions_at_mo
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import clean_rows, usable_rows
 from tripflow.operators.slicing import (
-    Arrivals,
     arrived_in,
     by_month,
     due_months,
     in_passes,
     monthly_arrivals,
+    with_history,
     with_month,
 )
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
-from tripflow.plans.period import ALWAYS, SLICE, Period, is_one_of, month_start
+from tripflow.plans.period import ALWAYS, SLICE, Arrivals, Period, is_one_of, month_start
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.columnar import read_table, replace_slices
 from tripflow.sources.formats import read_deliveries
-from tripflow.sources.run_log import FinishedSlice, RunLog
+from tripflow.sources.run_log import RunLog
 
 
 def train_monthly(
@@ -42,17 +42,16 @@ def train_monthly(
     table = read_deliveries(spark, data_path, recipe.imported)
     store, log = ModelStore(spark, model_folder, recipe), RunLog(spark, model_folder, "train")
     arrivals = monthly_arrivals(table)
-    unfinished = due_months(arrivals, log.coverage(), period)
-    if unfinished:
-        # Rows added to one month change the models of all later months too.
-        due = [month for month in due_months(arrivals, {}, period) if month >= unfinished[0]]
+    inputs = with_history(arrivals)
+    due = due_months(inputs, log.coverage(arrivals=inputs), period)
+    if due:
         history = {month: arrived for month, arrived in arrivals.items() if month <= due[-1]}
         months, products = _monthly_sums(table, history, model_folder, recipe)
         fits = products.running_total().solve().to_arrow()
         fits = fits.add_column(0, SLICE, pa.array(map(month_start, months), pa.timestamp("us")))
         fits = spark.createDataFrame(fits, f"{SLICE} timestamp_ntz, {FIT_SCHEMA}")
         store.publish_slices(fits.where(f"rows_used > 0 AND {is_one_of(due)}"), "month")
-        log.record({month: FinishedSlice(arrivals[month].latest) for month in due})
+        log.record_months(due, inputs)
     return store.slice_fits()
 
 
@@ -63,12 +62,12 @@ def _monthly_sums(
     spark = table.sparkSession
     path = storage.child(model_folder, "monthly_sums", storage.fingerprint(recipe.ranges, recipe.formula))
     log = RunLog(spark, path, "sum")
-    stale = due_months(arrivals, log.coverage())
+    stale = due_months(arrivals, log.coverage(arrivals=arrivals))
     rows = with_month(usable_rows(table.where(arrived_in(stale)), recipe), ARRIVED_AT)
     cells = cell_sums(rows, recipe.formula, [SLICE])
     if stale:
         replace_slices(cells, path, stale)
-        log.record({month: FinishedSlice(arrivals[month].latest) for month in stale})
+        log.record_months(stale, arrivals)
     stored = read_table(spark, path, cells.schema).where(is_one_of(arrivals))
     return collect_products_by(stored, recipe.formula, SLICE, sorted(arrivals))
 
@@ -93,13 +92,13 @@ def score_monthly(
     table = read_deliveries(spark, data_path, recipe.imported)
     store, log = ModelStore(spark, model_folder, recipe), RunLog(spark, output, "score")
     arrivals = monthly_arrivals(table)
-    versions = versions_at_month_end(store.timeline(), due_months(arrivals, {} if rerun else log.coverage(), period))
+    due = due_months(arrivals, {} if rerun else log.coverage(arrivals=arrivals), period)
+    versions = versions_at_month_end(store.timeline(), due)
     columns = ["model_id", *recipe.left_key, PREDICTION]
     for months in in_passes(list(versions), months_per_pass):
         rows = with_month(clean_rows(table.where(arrived_in(months)), recipe.ranges), ARRIVED_AT)
         rows = rows.withColumn("model_id", F.expr(by_month({month: f"{versions[month]}L" for month in months})))
         scored = score_by_version(rows, store.terms(), recipe.formula)
-        counts = replace_slices(scored, output, months, columns)
-        log.record({month: FinishedSlice(arrivals[month].latest, counts[month]) for month in months})
+        log.record_months(months, arrivals, counts=replace_slices(scored, output, months, columns))
     schema = f"model_id bigint, {recipe.key_schema}, {PREDICTION} double, {SLICE} date"
     return read_table(spark, output, schema, missing_ok=True).select(SLICE, *columns)

@@ -15,7 +15,7 @@ from tripflow.plans.period import ALWAYS, SLICE, Period
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.formats import read_deliveries
-from tripflow.sources.run_log import FinishedSlice, RunLog
+from tripflow.sources.run_log import RunLog
 from tripflow.sources.upsert_table import UpsertTable
 
 
@@ -46,9 +46,9 @@ def upsert_predictions(
     outcome = {"clean": clean, label: F.when(clean, rows[label]), PREDICTION: F.when(clean, prediction(rows, model))}
     changes = keyed.withColumns(outcome)
     arrivals = monthly_arrivals(rows)
-    for months in in_passes(due_months(arrivals, log.coverage(), period), months_per_pass):
+    for months in in_passes(due_months(arrivals, log.coverage(arrivals=arrivals), period), months_per_pass):
         table.merge(changes.where(arrived_in(months)), batches_by=[SLICE])
-        log.record({month: FinishedSlice(arrivals[month].latest) for month in months})
+        log.record_months(months, arrivals)
     return current_predictions(spark, table_path, recipe)
 
 

@@ -3,7 +3,8 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import reduce
-from typing import NamedTuple
+from itertools import accumulate
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,7 @@ from tripflow.functions import clock
 from tripflow.functions.values import all_of, any_of
 from tripflow.operators.joining import time_of
 from tripflow.plans.feed import ARRIVED_AT
-from tripflow.plans.period import ALWAYS, SLICE, Period, month_end, month_start
-
-
-class Arrivals(NamedTuple):
-    """When a month's last row arrived, and how many rows each table has for the month."""
-
-    latest: datetime
-    rows: tuple[int, ...]
+from tripflow.plans.period import ALWAYS, SLICE, Arrivals, Period, month_end, month_start
 
 
 def with_month(table: DataFrame, time_column: str) -> DataFrame:
@@ -56,6 +50,13 @@ def monthly_arrivals(*tables: DataFrame, time_column: str = ARRIVED_AT) -> dict[
     return {month: Arrivals(latest, tuple(rows)) for month, latest, *rows in months if month is not None}
 
 
+def with_history(arrivals: Mapping[date, Arrivals]) -> dict[date, Arrivals]:
+    """Count each month's rows together with all earlier ones, for a job whose slices depend on those too."""
+    months = sorted(arrivals)
+    totals = accumulate((arrivals[month].rows for month in months), lambda so_far, new: tuple(map(add, so_far, new)))
+    return {month: Arrivals(arrivals[month].latest, rows) for month, rows in zip(months, totals)}
+
+
 def due_months(
     arrivals: Mapping[date, Arrivals], coverage: Mapping[date, datetime], period: Period = ALWAYS
 ) -> list[date]:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from tripflow.functions.clock import time_literal
 from tripflow.functions.values import all_of
@@ -35,6 +36,13 @@ class Period:
 ALWAYS = Period()
 
 
+class Arrivals(NamedTuple):
+    """When a month's last row arrived, and how many rows each table has for the month."""
+
+    latest: datetime
+    rows: tuple[int, ...]
+
+
 def is_one_of(months: Iterable[date]) -> str:
     """SQL condition: the row's `slice_start` is one of these months."""
     literals = ", ".join(f"DATE '{month}'" for month in months)

@@ -1,32 +1,35 @@
 """The record of which monthly slices a job has finished, and of how much of their input it had seen."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.plans.period import Arrivals
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table
 
 _SCHEDULER_SCHEMA = "activity string, slice_start date, run_status string, started_at timestamp_ntz"
-_SCHEMA = "slice_start date, covered_until timestamp_ntz, counts map<string, bigint>"
+_SCHEMA = """slice_start date, covered_until timestamp_ntz, counts map<string, bigint>, input_rows bigint,
+             recorded_at timestamp_ntz"""
 
 
 @dataclass(frozen=True)
 class FinishedSlice:
-    """A run that covered every row of its slice that had arrived by `covered_until`."""
+    """A run that covered every row of its slice that had arrived by `covered_until`, of which it saw `input_rows`."""
 
     covered_until: datetime
     counts: Mapping[str, int] = field(default_factory=dict)
+    input_rows: int | None = None
 
 
 class RunLog:
     """An append-only table in a hidden folder of the job's target, which readers of the target skip.
 
     A job records a slice only after its output is complete, so a stop in between causes a harmless rerun. Coverage
-    is kept in terms of the data's own arrival times: a slice that gets more rows later becomes due again.
+    is kept in terms of the data's own arrival times and row counts: a slice that gets more rows becomes due again.
     """
 
     def __init__(self, spark: SparkSession, target: str, activity: str):
@@ -35,20 +38,27 @@ class RunLog:
         self._path = storage.child(target, "_runs", activity)
 
     def finished(self) -> dict[date, FinishedSlice]:
-        """The most complete run of every slice."""
+        """The last run of every slice."""
         if not storage.exists(self._spark, self._path):
             return {}
         runs = self._spark.read.schema(_SCHEMA).parquet(self._path).collect()
-        runs.sort(key=lambda run: run.covered_until)
-        return {run.slice_start: FinishedSlice(run.covered_until, run.counts) for run in runs}
+        runs.sort(key=lambda run: run.recorded_at)
+        return {run.slice_start: FinishedSlice(run.covered_until, run.counts, run.input_rows) for run in runs}
 
-    def coverage(self, scheduler_runs: str | None = None) -> dict[date, datetime]:
+    def coverage(
+        self, scheduler_runs: str | None = None, arrivals: Mapping[date, Arrivals] | None = None
+    ) -> dict[date, datetime]:
         """For each finished slice, the time up to which its arrivals are covered.
 
-        `scheduler_runs` is the path of an outside scheduler's log. Its successful runs of the same activity cover
-        what had arrived when they started; its other attempts cover nothing and undo nothing.
+        A run that saw another number of rows than `arrivals` now has covers nothing, for rows can be loaded long
+        after they arrived. `scheduler_runs` is the path of an outside scheduler's log. Its successful runs of the same
+        activity cover what had arrived when they started; its other attempts cover nothing and undo nothing.
         """
-        covered = [(month, run.covered_until) for month, run in self.finished().items()]
+        rows_now = {month: sum(arrived.rows) for month, arrived in (arrivals or {}).items()}
+        covered = [
+            (month, run.covered_until if rows_now.get(month, run.input_rows) == run.input_rows else datetime.min)
+            for month, run in self.finished().items()
+        ]
         if scheduler_runs:
             runs = self._spark.read.schema(_SCHEDULER_SCHEMA).parquet(scheduler_runs)
             successes = runs.where((F.col("activity") == self._activity) & (F.col("run_status") == "Succeeded"))
@@ -57,5 +67,20 @@ class RunLog:
 
     def record(self, runs: Mapping[date, FinishedSlice]) -> None:
         if runs:
-            rows = [(month, run.covered_until, list(run.counts.items())) for month, run in runs.items()]
+            now = datetime.now(timezone.utc).replace(tzinfo=None)
+            rows = [(m, run.covered_until, list(run.counts.items()), run.input_rows, now) for m, run in runs.items()]
             local_table(self._spark, rows, _SCHEMA).coalesce(1).write.parquet(self._path, mode="append")
+
+    def record_months(
+        self,
+        months: Iterable[date],
+        arrivals: Mapping[date, Arrivals],
+        counts: Mapping[date, Mapping[str, int]] | None = None,
+    ) -> dict[date, FinishedSlice]:
+        """Record that these months are done with all their `arrivals`, and return the records."""
+        runs = {
+            month: FinishedSlice(arrivals[month].latest, counts[month] if counts else {}, sum(arrivals[month].rows))
+            for month in months
+        }
+        self.record(runs)
+        return runs
