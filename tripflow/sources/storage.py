@@ -51,6 +51,12 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(resolved))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, resolved = _resolve(spark, path)
+    if not file_system.rename(resolved, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Keep a short text, such as a job's progress, in a file of its own."""
     file_system, resolved = _resolve(spark, path)
