@@ -94,7 +94,8 @@ def _named(blocks: DataFrame) -> DataFrame:
         .sortWithinPartitions("route", "content")
     )
     local = staged(ordered.mapInArrow(_name_runs, f"{_PLACE}, name long, content binary"), "block-names")
-    ends = local.where("doc_id IS NULL").select("name", F.min("name").over(Window.partitionBy("content")).alias("agreed"))
+    agreed = F.min("name").over(Window.partitionBy("content"))
+    ends = local.where("doc_id IS NULL").select("name", agreed.alias("agreed"))
     renamed = ends.where("name != agreed").toArrow()  # about one row per partition at most
     names = local.where("doc_id IS NOT NULL").drop("content")
     if not renamed.num_rows:
@@ -104,7 +105,7 @@ def _named(blocks: DataFrame) -> DataFrame:
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the runs of equal content in a sorted partition, then add a row without a place for each run at its ends."""
+    """Number the runs of equal content in a sorted partition. Those at its ends get an extra row without a place."""
     columns = [*_PLACE_NAMES, "name", "content"]
     name = TaskContext.get().partitionId() << _NAME_BITS_PER_PARTITION
     previous, first_route, last_route, head, tail = None, None, None, {}, {}

@@ -67,7 +67,7 @@ def with_computed(
     max_bytes: int = CHUNK_BYTES,
     max_rows: int = 4096,
 ) -> DataFrame:
-    """The `keep` columns (by default all) followed by those of `schema`, which `compute` makes from a slice of `source`."""
+    """The `keep` columns (by default all), then those of `schema`, which `compute` makes from slices of `source`."""
     added = DataType.fromDDL(schema)
     kept = [name for name in (rows.columns if keep is None else keep) if name.lower() not in added.names]
     carried = rows.select(*(column(name).alias(f"kept_{i}") for i, name in enumerate(kept)), source.alias("source"))

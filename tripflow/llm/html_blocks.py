@@ -9,19 +9,20 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _CONTAINERS = set("article aside body center dialog div footer form header main nav section td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LISTS = set("dl menu ol table ul".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | _LISTS
-_BLOCKS |= set("address blockquote caption dd details dt fieldset figcaption figure hgroup li p pre summary th tr".split())
+_PARAGRAPHS = set("address blockquote caption dd dt figcaption li p pre summary th".split())
+_BLOCKS = _CONTAINERS | _HEADINGS | _LISTS | _PARAGRAPHS | {"details", "fieldset", "figure", "hgroup", "tr"}
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _NEVER_TEXT = set("audio button canvas datalist label object select svg template video".split())
-_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+_ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr"}}
+_ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th", "tr"})
 
 # Words in classes, ids and roles that name adverts, and those that name other furniture.
-_ADVERT_WORDS = set("ad ads adsbygoogle adslot advert adverts advertisement advertising promo sponsor sponsored".split())
+_ADVERT_WORDS = set("ad ads adsbygoogle adslot advert adverts advertisement advertising promo sponsored".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | set(
-    """alert alertdialog aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo
-    cookie cookies copyright dialog discussion disqus footer gdpr header login masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup recommended related replies reply respond search share sharing
-    sidebar signup social subscribe toolbar topbar widget""".split()
+    """alert alertdialog aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog discussion disqus footer gdpr header login masthead menu menubar modal
+    nav navbar navigation newsletter notice pager pagination popup recommended related replies reply respond search
+    share sharing sidebar signup social sponsor subscribe toolbar topbar widget""".split()
 )
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
@@ -76,11 +77,13 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     reader.text(html[at:])
     reader.end_block()
     _mark_furniture(reader.elements)
-    return reader.elements, [block for block in reader.blocks if not block.element.furniture or _is_title(block.element)]
+    return reader.elements, [
+        block for block in reader.blocks if not block.element.furniture or _is_title(block.element)
+    ]
 
 
 class _Reader:
-    """Keeps the open tags, each with the block element that it lies in and whether it is hidden or within a link."""
+    """Keeps the open tags, each with the block element that it lies in and whether it is hidden or in a link."""
 
     def __init__(self):
         root = Element("body", None, ("body",))
@@ -115,7 +118,7 @@ class _Reader:
             while (inner := self._open[-1][1].tag) == "p" or inner in _HEADINGS or tag in _ENDED_BY.get(inner, ()):
                 self.close(inner)
         _, element, hidden, in_link = self._open[-1]
-        names, words, invisible = _read_attributes(attributes) if attributes and (tag != "a" or "class" in attributes) else ("", set(), False)
+        names, words, invisible = _read_attributes(attributes) if attributes else ("", set(), False)
         if tag in _BLOCKS:
             element = self._new_element(tag, element, names, words)
         else:
@@ -148,10 +151,12 @@ class _Reader:
 
 
 def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's classes and id without their digits, the words in those and in its role, and whether it is hidden."""
+    """An element's classes and id without digits, the words in those and in its role, and whether it is hidden."""
     values = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(attributes)}
-    names = [name for name in f"{values.get('class', '')} {values.get('id', '')}".split() if not name.startswith(_STATE_PREFIXES)]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))} | {values.get(key, "").lower() for key in ("role", "itemprop")}
+    names = f"{values.get('class', '')} {values.get('id', '')}".split()
+    names = [name for name in names if not name.startswith(_STATE_PREFIXES)]
+    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+    words |= {values.get(key, "").lower() for key in ("role", "itemprop")}
     generalised = "".join(sorted({"." + re.sub(r"[\d>]+", "", name.lower()) for name in names}))
     return generalised, words, "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
 

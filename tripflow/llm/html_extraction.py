@@ -56,8 +56,8 @@ def winning_paths(
     """(host, paths): the paths with enough of the host's votes, at most 1 / min_share, by votes and then by name."""
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
-    hosted = pages.select(_host(url_column).alias("host"), valid_text(html_column).alias("html")).where("host IS NOT NULL")
-    ballots = with_computed(hosted, F.col("html"), _votes, "path string", keep=["host"])
+    hosted = pages.select(_host(url_column).alias("host"), valid_text(html_column).alias("html"))
+    ballots = with_computed(hosted.where("host IS NOT NULL"), F.col("html"), _votes, "path string", keep=["host"])
     return (
         ballots.groupBy("host", "path")
         .agg(F.count("path").alias("votes"))
@@ -119,5 +119,5 @@ def _extract(batches):
     for chunk in chunks(batches, "html"):
         pages = zip(chunk["html"].to_pylist(), chunk["paths"].to_pylist())
         texts, paths, agreed = zip(*(main_text(html, winners or ()) for html, winners in pages))
-        columns = [chunk["page_id"], chunk["url"], pa.array(texts, pa.string()), pa.array(paths, pa.string()), pa.array(agreed)]
-        yield pa.record_batch(columns, names=["page_id", "url", "text", "path", "by_consensus"])
+        found = {"text": pa.array(texts, pa.string()), "path": pa.array(paths, pa.string()), "by_consensus": agreed}
+        yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], **found})

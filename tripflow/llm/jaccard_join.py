@@ -56,7 +56,10 @@ def near_duplicates(
     sets = staged(ordered_sets(texts, shingle_words, ratio, shard_bytes), "shingle-sets")
     linkable = sets.where("digest IS NOT NULL")
     classes = linkable.groupBy("digest").agg(
-        F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.min("family").alias("family"), F.min("size").alias("size")
+        F.min("doc_id").alias("set_id"),
+        F.count("*").alias("copies"),
+        F.min("family").alias("family"),
+        F.min("size").alias("size"),
     )
     classes = staged(classes, "equal-sets")
     tiles = staged(_tiles(classes, linkable, tile_sets), "tiles")
@@ -84,7 +87,7 @@ def _tiles(classes: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
         classes.join(large, "family", "left")
         .join(sets.select(F.col("doc_id").alias("set_id"), "shared"), "set_id")
         .groupBy("family", F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))"))
-        .agg(F.min("set_id").alias("tile"), F.collect_list(F.struct("set_id", "size", "copies", "shared")).alias("sets"))
+        .agg(F.expr("min(set_id) AS tile"), F.expr("collect_list(struct(set_id, size, copies, shared)) AS sets"))
         .select("tile", "sets")
     )
 
@@ -122,7 +125,7 @@ class Tile:
 
 
 class BlockIndex:
-    """Inverted lists over the prefixes of a tile's sets. A block has one shingle and one set size, in order of position."""
+    """Inverted lists over the prefixes of a tile's sets, in blocks of one shingle and set size, sorted by position."""
 
     def __init__(self, tile: Tile, numbers: np.ndarray, threshold: Fraction):
         size = tile.sizes[tile.owner]
@@ -136,7 +139,7 @@ class BlockIndex:
         self.entries = (owners(np.append(self.starts, len(order))) << 32) + position[order]
 
     def candidates(self, probing: "BlockIndex") -> np.ndarray:
-        """The sets that may link with a set of the other tile. Of its probes with one shingle and size, the earliest serves."""
+        """The sets that may link with one of the other tile. The earliest probe of each of its blocks is enough."""
         top, bottom = self.threshold.numerator, self.threshold.denominator
         size = probing.keys & 0xFFFFFFFF
         smallest = -(-size * top // bottom)
@@ -185,7 +188,7 @@ def _overlaps(sets: list[np.ndarray], holds: np.ndarray) -> np.ndarray:
 
 
 def _links(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each linked set of a pair of tiles: the smallest id that it reaches there, and the documents it links with."""
+    """For each linked set of two tiles: the smallest id that it reaches there, and how many documents it links."""
     for batch in filter(len, batches):
         rows = []
         for left, right in zip(batch["probing"], batch["indexed"]):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import bytes_of, chunks, owners
-from tripflow.llm.frames import column, valid_text, with_computed
+from tripflow.llm.frames import valid_text, with_computed
 
 UNDETERMINED = "und"
 
@@ -50,7 +50,7 @@ class Tournament:
     weights: np.ndarray
 
     def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's winner, and a confidence from its closest duel. Ties go to the better closest duel, then by name."""
+        """Each row's winner, and a confidence from its closest duel, which also breaks ties before the name does."""
         wins = np.zeros((len(features), len(self.classes)))
         closest = np.full(wins.shape, np.inf)
         for (a, b), margin in zip(combinations(range(len(self.classes)), 2), self.weights @ features.T):
@@ -64,7 +64,7 @@ class Tournament:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`languages` has one tournament for each class of `families`. Both are empty if there was nothing to learn from."""
+    """`languages` has one tournament for each class of `families`. Both are empty if nothing could be learned."""
 
     families: Tournament
     languages: tuple[Tournament, ...]
@@ -101,7 +101,8 @@ def fit_languages(
     labelled = labelled.where((F.col("language") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.xxhash64("text"))
     turn = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    drawn = labelled.select("language", "draw").distinct().withColumn("turn", turn).where(F.col("turn") <= sample_per_class)
+    draws = labelled.select("language", "draw").distinct()
+    drawn = draws.withColumn("turn", turn).where(F.col("turn") <= sample_per_class)
     last_draws = dict(drawn.groupBy("language").agg(F.max("draw")).limit(max_languages + 1).collect())
     if len(last_draws) > max_languages:
         raise ValueError(f"The column {label_column} has more than {max_languages} labels")
@@ -114,7 +115,9 @@ def fit_languages(
     duels = [pair for contest in contests for pair in combinations(contest.values(), 2)]
     weights = _fit_duels(labelled, last_draws, duels, sample_per_class)
     ends = np.cumsum([len(contest) * (len(contest) - 1) // 2 for contest in contests])
-    families, *languages = (Tournament(tuple(contest), rows) for contest, rows in zip(contests, np.split(weights, ends)))
+    families, *languages = (
+        Tournament(tuple(contest), rows) for contest, rows in zip(contests, np.split(weights, ends))
+    )
     return LanguageModel(families, tuple(languages))
 
 
@@ -168,7 +171,7 @@ def fit_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
 
 
 def _fit_duels(labelled: DataFrame, last_draws: dict[str, int], duels: list, sample_per_class: int) -> np.ndarray:
-    """One row of weights per duel, which is a pair of lists of languages. A side's sample is shared among its languages."""
+    """One row of weights per duel, which is a pair of lists of languages. A side's languages share its sample."""
     weights = np.zeros((len(duels), (1 << _FEATURE_BITS) + 1), np.float32)
     if not duels:
         return weights
@@ -196,7 +199,8 @@ def _fit_duels(labelled: DataFrame, last_draws: dict[str, int], duels: list, sam
 
 def _fit_duel(examples: pa.Table) -> pa.Table:
     whole = examples.sort_by([("language", "ascending"), ("turn", "ascending")]).select(["text", "sign"])
-    both = pa.concat_tables([whole, whole.set_column(0, whole.field(0), pc.utf8_slice_codeunits(whole["text"], 0, _EXCERPT_CHARS))])
+    excerpts = whole.set_column(0, whole.field(0), pc.utf8_slice_codeunits(whole["text"], 0, _EXCERPT_CHARS))
+    both = pa.concat_tables([whole, excerpts])
     features, done = np.empty((len(both), (1 << _FEATURE_BITS) + 1), np.float32), 0
     for chunk in chunks(both.to_batches(), "text", max_rows=_ROWS_AT_ONCE):
         features[done : done + len(chunk)] = text_features(chunk["text"])

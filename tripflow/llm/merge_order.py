@@ -2,8 +2,8 @@
 
 A split is the one that merging gives if, and only if, every two neighbours in it stay apart when they are merged on
 their own (Berglund and van der Merwe, 2023). So an acceptor whose state is the last piece, and whose arcs weigh 0 for
-such neighbours and infinity for others, lets exactly that split through. With a state and an arc for every pair of pieces
-it is too large to store, so its arcs are worked out when they are first needed.
+such neighbours and infinity for others, lets exactly that split through. With a state and an arc for every pair of
+pieces it is too large to store, so its arcs are worked out when they are first needed.
 """
 
 import numpy as np
@@ -69,7 +69,9 @@ class MergeOrder:
             crossed = (across < in_left) & (across <= in_right)
             apart[pair[crossed]] = False
             going = ~crossed & (np.minimum(in_left, in_right) < _NEVER)
-            pair, left, right = pair[going], (left + (in_left <= in_right))[going], (right + (in_left > in_right))[going]
+            pair, left, right = pair[going], (
+                left + (in_left <= in_right)
+            )[going], (right + (in_left > in_right))[going]
         return apart
 
 
@@ -78,7 +80,7 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
 
 
 def _merge_history(piece: str, ranks: dict[str, int]) -> list[tuple[int, str, str]]:
-    """(next rank, first symbol, last symbol) before each merge and after the last; empty if merging never forms the piece."""
+    """(next rank, first symbol, last symbol) before each merge and after the last; empty if the piece never forms."""
     symbols, history = list(piece), []
     while len(symbols) > 1:
         rank, at = min((ranks.get(a + b, _NEVER), at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])))

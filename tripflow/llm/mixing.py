@@ -1,8 +1,8 @@
 """Mixing sources to target weights by proportionate-fair scheduling (Baruah, Cohen, Plaxton and Varvel, 1996).
 
-Each source is shuffled and cut into blocks. With weight w, its block j (from 0) is released at slot floor(j / w) and due
-before slot ceil((j + 1) / w). Every slot takes the released block with the earliest deadline. No deadline is then ever
-missed, so after any number of slots each source is less than one block away from its exact share.
+Each source is shuffled and cut into blocks. With weight w, its block j (from 0) is released at slot floor(j / w) and
+due before slot ceil((j + 1) / w). Every slot takes the released block with the earliest deadline. No deadline is then
+ever missed, so after any number of slots each source is less than one block away from its exact share.
 
 With whole-number weights the order repeats after as many slots as their sum. Only that one period is worked out in
 turn; each row then finds its slot from its rank in its source, by arithmetic and a join.
@@ -26,7 +26,9 @@ _RANK_BUCKET_BITS = 12
 Weights = Mapping[str | None, float]
 
 
-def source_sizes(docs: DataFrame, source_column: str = "source", max_sources: int = RESOLUTION) -> dict[str | None, int]:
+def source_sizes(
+    docs: DataFrame, source_column: str = "source", max_sources: int = RESOLUTION
+) -> dict[str | None, int]:
     """The number of rows of each source; null is a source too. More than `max_sources` of them are an error."""
     counted = docs.groupBy(column(source_column).cast("string").alias("source")).count()
     sizes = dict(counted.limit(max_sources + 1).collect())
@@ -57,7 +59,7 @@ def mix_sources(
     seed: int = 0,
     resolution: int = RESOLUTION,
 ) -> DataFrame:
-    """The place of each document in the mixture: doc_id, source, selected, epoch, block, release, deadline, slot, position.
+    """Each document's place: doc_id, source, selected, epoch, block, release, deadline, slot and position.
 
     Reading the selected rows by `position` gives the mixture. A source is read up to `max_epochs` times, with a row for
     each use of a document; one that is never used has a single row with `selected` false and no place. By default the
@@ -72,7 +74,9 @@ def mix_sources(
     if min(block_rows, max_epochs) < 1 or not all(isfinite(weight) and weight >= 0 for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative, and block_rows and max_epochs at least 1")
     spark = docs.sparkSession
-    rows = docs.select(column(id_column).cast("long").alias("doc_id"), column(source_column).cast("string").alias("source"))
+    rows = docs.select(
+        column(id_column).cast("long").alias("doc_id"), column(source_column).cast("string").alias("source")
+    )
     rows = one_row_per_id(rows, "doc_id")
     sizes = source_sizes(rows)
     sources = sorted((source for source in sizes if weights.get(source)), key=lambda name: (name is None, name))
@@ -113,7 +117,9 @@ def mix_sources(
         "slot": "slot",
         "position": f"slot * {block_rows} + draw % {block_rows}",
     }
-    return uses.selectExpr("doc_id", "source", "selected", *(f"if(selected, {sql}, NULL) AS {name}" for name, sql in place.items()))
+    return uses.selectExpr(
+        "doc_id", "source", "selected", *(f"if(selected, {sql}, NULL) AS {name}" for name, sql in place.items())
+    )
 
 
 def whole_quotas(weights: list[float], resolution: int = RESOLUTION) -> list[int]:
@@ -141,11 +147,11 @@ def pfair_slots(quotas: list[int]) -> list[list[int]]:
 
 
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:
-    """Number each source's rows from 0 in a pseudo-random order, in many buckets so that no task sorts a whole source."""
+    """Number each source's rows from 0 in a pseudo-random order, in buckets so that no task sorts a whole source."""
     drawn = rows.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
     drawn = drawn.withColumn("bucket", F.shiftright("lot", 64 - _RANK_BUCKET_BITS))
     so_far = F.sum("count").over(Window.partitionBy("source").orderBy("bucket"))
-    starts = drawn.groupBy("source", "bucket").count().select("source", "bucket", (so_far - F.col("count")).alias("start"))
+    starts = drawn.groupBy("source", "bucket").count().select("source", "bucket", so_far - F.col("count"))
     starts = staged(starts.toDF("own_source", "own_bucket", "start"), "bucket-starts")
     within = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("lot", "doc_id"))
     return (

@@ -25,14 +25,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, with its length in code points and the path that it was found at."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path", "by_consensus")
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path", "by_consensus"
+    )
 
 
 def tokenized(docs: DataFrame) -> DataFrame:
     """Every row's doc_id with its SentencePiece ids, their number, and whether they decode to the same text."""
     encoded = encode(docs.select("doc_id", "text", _text_sha256()), keep=["doc_id", "text_sha256"], with_decoded=True)
     round_trip = F.sha2("decoded", 256) == F.col("text_sha256")
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip"))
+    return encoded.select(
+        "doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), round_trip.alias("round_trip")
+    )
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,8 @@ def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the copy of it that stays, the number of copies, and the SHA-256 of its text."""
     docs = read_table(spark, data_dir, "documents")
-    return exact_duplicates(docs).join(identified_texts(docs, "doc_id", "text").select("doc_id", _text_sha256()), "doc_id")
+    digests = identified_texts(docs, "doc_id", "text").select("doc_id", _text_sha256())
+    return exact_duplicates(docs).join(digests, "doc_id")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +73,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector, with components in whole 256ths."""
-    quantised = "transform(embedding, x -> if(abs(double(x)) < double('inf'), floor(256 * double(x)), NULL)) AS embedding"
+    quantised = "transform(embedding, x -> if(abs(x) < double('inf'), floor(256 * double(x)), NULL)) AS embedding"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", quantised)
     found = top_k_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
     return found.withColumn("score", F.col("score").try_cast("long"))

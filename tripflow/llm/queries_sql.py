@@ -1,6 +1,7 @@
 """DuckDB SQL that states, by brute force, what the queries with an exact result return."""
 
 _WORDS = r"regexp_extract_all({text}, '[^\x20\x09-\x0D]+')"
+_IN_TEXT = "PARTITION BY doc_id ORDER BY place ROWS BETWEEN"
 _LOWER_CASE = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 COPY_GROUPS = """
@@ -15,8 +16,7 @@ WITH RECURSIVE
 split AS (SELECT doc_id, {_WORDS.format(text=_LOWER_CASE)} AS words FROM documents),
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS (
-    SELECT DISTINCT doc_id,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ({_IN_TEXT} CURRENT ROW AND 3 FOLLOWING) AS shingle
     FROM placed QUALIFY place <= greatest(n - 3, 1)
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -38,7 +38,7 @@ FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
 ARCHIVED_PAYLOADS = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
 originals AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+    SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
@@ -63,12 +63,15 @@ WORDS_LEFT_AFTER_REPEATS = f"""
 WITH split AS (SELECT doc_id, {_WORDS.format(text="coalesce(text, '')")} AS words FROM documents),
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS passage
+    SELECT *, string_agg(word, ' ') OVER ({_IN_TEXT} CURRENT ROW AND 49 FOLLOWING) AS passage
     FROM placed
 ),
-judged AS (SELECT doc_id, place, word, place + 49 <= n AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats FROM windows),
+judged AS (
+    SELECT doc_id, place, word, place + 49 <= n AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS repeats
+    FROM windows
+),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS removed
+    SELECT *, bool_or(repeats) OVER ({_IN_TEXT} 49 PRECEDING AND CURRENT ROW) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

@@ -83,7 +83,9 @@ class Transducer:
             surfaces[number] = piece.encode()
         for byte, number in byte_ids.items():
             surfaces[number] = bytes([byte])
-        self._surfaces, self._lengths = pa.array(surfaces, pa.binary()), np.array([len(surface) for surface in surfaces])
+        self._surfaces, self._lengths = pa.array(surfaces, pa.binary()), np.array(
+            [len(surface) for surface in surfaces]
+        )
         self._starts_word = np.array([piece.piece.startswith(WORD_START) for piece in pieces])
 
         self._fallback = np.array([byte_ids[byte] for byte in range(256)], np.int32)
@@ -103,7 +105,7 @@ class Transducer:
         self._spanned[[a << 8 | b for arcs in children for a, state in arcs.items() for b in children[state]]] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Between two bytes that no piece spans, all paths meet. Each distinct part between such cuts is solved once."""
+        """Between two bytes that no piece spans, all paths meet. Each distinct part between cuts is solved once."""
         data, offsets = bytes_of(self._normalised(texts))
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self._spanned.take(data[:-1].astype(np.uint16) << 8 | data[1:])
@@ -189,7 +191,9 @@ def _require_supported(model) -> None:
         "no byte fallback": not trainer.byte_fallback,
         "a character map in its normaliser": normaliser.precompiled_charsmap,
         "white space as a suffix or unescaped": trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces,
-        "user-defined or unused pieces": any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces),
+        "user-defined or unused pieces": any(
+            piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces
+        ),
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"Cannot compile a model with {' and '.join(found)}")

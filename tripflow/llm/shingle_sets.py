@@ -32,7 +32,9 @@ _SHARDS_PER_BUCKET = 2
 _GRADES_PER_DOUBLING = 6
 
 
-def ordered_sets(texts: DataFrame, shingle_words: int, threshold: Fraction, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def ordered_sets(
+    texts: DataFrame, shingle_words: int, threshold: Fraction, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """From (doc_id, text) to (doc_id, size, digest, family, shared).
 
     `size` is the number of distinct shingles. `shared` has the hashes of those that another document may have too,

@@ -64,7 +64,8 @@ def _repeated_spans(texts: DataFrame, k: int) -> DataFrame:
     involved = staged(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "involved-texts")
     whole = staged(_with_first_occurrence(shared), "sourced-stretches")
     branching = _with_anchor_in_several_documents(whole.where("source_id = doc_id"))
-    edges = involved.join(branching.groupBy("doc_id").agg(_span_list()), "doc_id").mapInArrow(partial(_edges, k), _PIECE)
+    at_branches = involved.join(branching.groupBy("doc_id").agg(_span_list()), "doc_id")
+    edges = at_branches.mapInArrow(partial(_edges, k), _PIECE)
     pieces = whole.unionByName(_with_first_occurrence(staged(edges, "edges"))).where("source_id < doc_id")
     paths = _compacted(staged(pieces.drop("anchor", "spelling"), "pieces"))
     return _verified(staged(paths.withColumn("length", F.col("length") + (k - 1)), "paths"), involved)
@@ -96,8 +97,8 @@ def _compacted(pieces: DataFrame) -> DataFrame:
     return (
         linked.withColumn("path", heads_so_far)
         .groupBy("doc_id", "path", "source_id")
-        .agg(F.min("start").alias("start"), F.sum("length").alias("length"), F.min("source_start").alias("source_start"))
-        .select("doc_id", "start", F.col("length").cast("int"), "source_id", "source_start")
+        .agg(F.min("start").alias("start"), F.sum("length").alias("length"), F.min("source_start").alias("first"))
+        .selectExpr("doc_id", "start", "int(length) AS length", "source_id", "first AS source_start")
     )
 
 
@@ -107,7 +108,9 @@ def _verified(spans: DataFrame, texts: DataFrame) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("start", "length"))
     wanted = places.distinct().withColumn("part", F.floor(turn / _SPANS_PER_ROW)).groupBy("doc_id", "part")
     read = texts.join(wanted.agg(_span_list()), "doc_id")
-    digests = staged(read.mapInArrow(_span_digests, "doc_id long, start int, length int, digest binary"), "span-digests")
+    digests = staged(
+        read.mapInArrow(_span_digests, "doc_id long, start int, length int, digest binary"), "span-digests"
+    )
     at_source = digests.toDF("source_id", "source_start", "length", "source_digest")
     return (
         spans.join(digests, ["doc_id", "start", "length"])
@@ -124,7 +127,9 @@ def _edge_labels(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pieces(doc_ids, starts, lengths, anchors, spellings) -> pa.RecordBatch:
-    columns = [doc_ids, starts.astype(np.int32), lengths.astype(np.int32), anchors.view(np.int64), spellings.view(np.int64)]
+    columns = [
+        doc_ids, starts.astype(np.int32), lengths.astype(np.int32), anchors.view(np.int64), spellings.view(np.int64)
+    ]
     return pa.record_batch(columns, names=["doc_id", "start", "length", "anchor", "spelling"])
 
 
@@ -174,7 +179,8 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         words = Words(chunk["text"])
         rows, starts, lengths = _listed_spans(chunk)
         first, slots = words.offsets[rows] + starts, len(words.starts) + 1
-        removed = np.cumsum(np.bincount(first, minlength=slots) - np.bincount(first + lengths, minlength=slots))[:-1] > 0
+        opened, closed = (np.bincount(places, minlength=slots) for places in (first, first + lengths))
+        removed = np.cumsum(opened - closed)[:-1] > 0
         kept_text = words.joined(~removed).view(pa.string())
         columns = [chunk["doc_id"], kept_text, words.counts, sums_between(removed, words.offsets)]
         yield pa.record_batch(columns, names=["doc_id", "text", "n_words", "n_removed"])

@@ -48,8 +48,8 @@ def top_k_inner_products(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    vectors = rows.select(column(id_column).cast("long"), column(vector_column).cast("array<double>")).toDF("id", "vector")
-    return one_row_per_id(vectors.where("forall(vector, x -> abs(x) < double('inf'))"), "id")
+    vectors = rows.select(column(id_column).cast("long"), column(vector_column).cast("array<double>"))
+    return one_row_per_id(vectors.toDF("id", "vector").where("forall(vector, x -> abs(x) < double('inf'))"), "id")
 
 
 def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
@@ -70,7 +70,9 @@ def _search_blocks(query_rows: pa.Table, data_rows: pa.Table, k: int, skip_own_i
     queries, data = (CoverTree(ids, _matrix(values, offsets, width), leaf_size) for ids, values, offsets in sides)
     search = DualTreeSearch(queries, data, k, skip_own_id)
     row, place = np.nonzero(search.scores > -np.inf)
-    return pa.table({"query_id": queries.ids[row], "vec_id": search.ids[row, place], "score": search.scores[row, place]})
+    return pa.table(
+        {"query_id": queries.ids[row], "vec_id": search.ids[row, place], "score": search.scores[row, place]}
+    )
 
 
 def _matrix(values: pa.Array, offsets: np.ndarray, width: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import base64
 import hashlib
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
@@ -18,6 +18,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
 from tripflow.llm.arrays import CHUNK_BYTES, chunks
 from tripflow.llm.frames import column, one_row_per_id, staged
@@ -35,15 +37,9 @@ _FIELDS = {
     "date": "warc-date",
     "refers_to_record": "warc-refers-to",
 }
-_RECORD = pa.schema(
-    {name: pa.string() for name in (*_FIELDS, "archive", "status")}
-    | {"page_id": pa.int64(), "n_segments": pa.int64(), "payload": pa.binary()}
-)
-_RECORD_DDL = f"{' string, '.join(_FIELDS)} string, archive string, status string, page_id long, n_segments long, payload binary"
-_SEGMENT = pa.schema(
-    {"origin": pa.string(), "number": pa.int64(), "archive": pa.string(), "fields": pa.map_(pa.string(), pa.string()), "block": pa.binary()}
-)
-_SEGMENT_DDL = "origin string, number long, archive string, fields map<string, string>, block binary"
+_RECORD = f"""{" string, ".join(_FIELDS)} string, archive string, status string, page_id long, n_segments long,
+              payload binary"""
+_SEGMENT = "origin string, number long, archive string, fields map<string, string>, block binary"
 
 
 def write_archives(
@@ -60,13 +56,14 @@ def write_archives(
     """Write one record per page into `.warc.gz` files in a folder that must not exist yet.
 
     The payload is the html in UTF-8; null is empty. Of equal payloads with at least `min_revisit_bytes`, the page with
-    the largest id is a response and the others revisit it. Responses are sent in chunks, and split into segments if they
-    are longer than `segment_bytes`. The id is kept in the field Page-ID, and a missing url becomes `urn:page:<id>`.
-    Rows without an id are ignored, and rows that share one count once, with the greatest html.
+    the largest id is a response and the others revisit it. Responses are sent in chunks, and split into segments if
+    they are longer than `segment_bytes`. The id is kept in the field Page-ID, and a missing url becomes
+    `urn:page:<id>`. Rows without an id are ignored, and rows that share one count once, with the greatest html.
     """
     if not 0 < segment_bytes <= _MAX_SEGMENT_BYTES or chunk_bytes < 1:
         raise ValueError(f"Segments take 1 to {_MAX_SEGMENT_BYTES} bytes, and chunks at least 1")
-    spark, date = pages.sparkSession, (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    spark = pages.sparkSession
+    date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(column(html_column).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(column(id_column).cast("long"), payload, column(url_column).cast("string").cast("binary"))
     rows = one_row_per_id(rows.toDF("page_id", "payload", "url"), "page_id")
@@ -74,11 +71,13 @@ def write_archives(
     members = rows.mapInArrow(partial(_members, f"{folder} {date}", date, segment_bytes, chunk_bytes), "member binary")
     # Spark's text writer gives task commits and any file system. The last byte of a gzip member is the top byte of its
     # length, which is zero below 16 MiB; that byte is left to the writer as the line separator.
-    writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", _MAX_FILE_BYTES // segment_bytes)
-    writer.text(folder, compression="none", lineSep="\0")
+    writer = members.select(F.col("member").cast("string")).write
+    writer.option("maxRecordsPerFile", _MAX_FILE_BYTES // segment_bytes).text(folder, compression="none", lineSep="\0")
     for name in storage.entry_names(spark, folder):
         if name.startswith("part-"):
-            storage.rename(spark, storage.child(folder, name), storage.child(folder, name.removesuffix(".txt") + ".warc.gz"))
+            storage.rename(
+                spark, storage.child(folder, name), storage.child(folder, name.removesuffix(".txt") + ".warc.gz")
+            )
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -91,9 +90,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     counts once. A task holds one compressed file at a time, so files must fit in its memory and be under 2 GB.
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{warc,warc.gz}"}
-    files = spark.read.format("binaryFile").options(**options).load(storage.literal_pattern(path)).select("path", "content")
-    segments = files.mapInArrow(_segments, _SEGMENT_DDL).repartition("origin").sortWithinPartitions("origin", "number", "archive")
-    return files.mapInArrow(_unsegmented, _RECORD_DDL).union(segments.mapInArrow(_reassembled, _RECORD_DDL))
+    reader = spark.read.format("binaryFile").options(**options)
+    files = reader.load(storage.literal_pattern(path)).select("path", "content")
+    segments = _mapped(files, _segments, _SEGMENT).repartition("origin")
+    in_order = segments.sortWithinPartitions("origin", "number", "archive")
+    return _mapped(files, _unsegmented, _RECORD).union(_mapped(in_order, _reassembled, _RECORD))
 
 
 def resolve_revisits(archived: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
@@ -104,17 +105,18 @@ def resolve_revisits(archived: DataFrame, inherited: Sequence[str] = ("payload",
     archived = staged(archived, "records")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = archived.where(is_revisit), archived.where(~is_revisit)
-    responses = others.join(revisits.select(F.col("refers_to_record").alias("record_id")).distinct(), "record_id", "left_semi")
+    named = revisits.select(F.col("refers_to_record").alias("record_id")).distinct()
+    responses = others.join(named, "record_id", "left_semi")
     answer = F.max(F.struct(F.col("page_id").alias("refers_to"), *inherited)).alias("answer")
-    answers = responses.groupBy(F.col("record_id").alias("refers_to_record")).agg(answer).select("refers_to_record", "answer.*")
+    answers = responses.groupBy("record_id").agg(answer).selectExpr("record_id AS refers_to_record", "answer.*")
     resolved = revisits.drop("refers_to", *inherited).join(staged(answers, "responses"), "refers_to_record", "left")
     return others.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """(page_id, original) for the pages that are revisits. Equality goes by SHA-256, as SHA-1 collisions are known."""
-    large = pages.where(F.length("payload") >= min_bytes).select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
-    large = staged(large, "payload-digests")
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    large = staged(pages.where(F.length("payload") >= min_bytes).select("page_id", digest), "payload-digests")
     groups = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
     repeats = large.join(staged(groups.where("copies > 1"), "originals"), "digest").where("page_id != original")
     return staged(repeats.select("page_id", "original"), "revisits")
@@ -129,7 +131,8 @@ def _members(crawl: str, date: str, segment_bytes: int, chunk_bytes: int, batche
         fields = {"WARC-Type": "response", "WARC-Record-ID": record_id(page_id), **shared, "Page-ID": page_id}
         fields |= {"WARC-Payload-Digest": _digest_label(payload), "Content-Type": "application/http;msgtype=response"}
         if original is not None:
-            yield fields | {"WARC-Type": "revisit", "WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": record_id(original)}, HTTP_HEAD
+            revisit = {"WARC-Type": "revisit", "WARC-Profile": _SAME_PAYLOAD, "WARC-Refers-To": record_id(original)}
+            yield fields | revisit, HTTP_HEAD
             return
         block = HTTP_HEAD + chunked(payload, chunk_bytes)
         yield fields | ({"WARC-Segment-Number": 1} if len(block) > segment_bytes else {}), block[:segment_bytes]
@@ -158,30 +161,26 @@ def _stored_records(batches) -> Iterator[tuple[str, dict[str, str], bytes | None
                 yield path, fields, block, origin if "warc-segment-number" in fields else None
 
 
-def _unsegmented(batches) -> Iterator[pa.RecordBatch]:
-    rows = (_row(path, fields, block, 1) for path, fields, block, origin in _stored_records(batches) if not origin)
-    return _batched(rows, _RECORD)
+def _unsegmented(batches) -> Iterator[tuple]:
+    return (_row(path, fields, block, 1) for path, fields, block, origin in _stored_records(batches) if not origin)
 
 
-def _segments(batches) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (origin, whole_number(fields["warc-segment-number"]), path, list(fields.items()), block)
-        for path, fields, block, origin in _stored_records(batches)
-        if origin
-    )
-    return _batched(rows, _SEGMENT)
+def _segments(batches) -> Iterator[tuple]:
+    for path, fields, block, origin in _stored_records(batches):
+        if origin:
+            yield origin, whole_number(fields["warc-segment-number"]), path, list(fields.items()), block
 
 
-def _reassembled(batches) -> Iterator[pa.RecordBatch]:
+def _reassembled(batches) -> Iterator[tuple]:
     segments = (segment for chunk in chunks(batches, "block") for segment in chunk.to_pylist())
-    return _batched((_joined(*group) for group in groupby(segments, lambda segment: segment["origin"])), _RECORD)
+    return (_joined(*group) for group in groupby(segments, lambda segment: segment["origin"]))
 
 
 def _joined(origin: str, segments: Iterable[dict]) -> tuple:
     """One record from its segments, which come in order of their numbers."""
-    fields, blocks, total, problem = {"warc-record-id": origin}, {}, None, None
+    fields, blocks, archive, total, problem = {"warc-record-id": origin}, {}, None, None, None
     for segment in segments:
-        number, archive = segment["number"], segment["archive"] if not blocks else archive
+        number, archive = segment["number"], archive or segment["archive"]
         if segment["block"] is None:
             continue
         if blocks.setdefault(number, segment["block"]) != segment["block"]:
@@ -196,7 +195,9 @@ def _joined(origin: str, segments: Iterable[dict]) -> tuple:
     return _row(archive, fields, block, len(blocks), problem)
 
 
-def _row(archive: str, fields: dict[str, str], block: bytes | None, n_segments: int, problem: str | None = None) -> tuple:
+def _row(
+    archive: str, fields: dict[str, str], block: bytes | None, n_segments: int, problem: str | None = None
+) -> tuple:
     problem, payload = problem or ("damaged" if block is None else None), None
     if not problem and fields.get("warc-type") != "revisit":
         payload = http_payload(block) if fields.get("content-type", "").startswith("application/http") else block
@@ -214,7 +215,14 @@ def _digest_fits(label: str, payload: bytes, block: bytes) -> bool:
     if not label.lower().startswith("sha1:") or label == _digest_label(payload):
         return True
     digests = [hashlib.sha1(body).digest() for body in (payload, block.partition(b"\r\n\r\n")[2])]
-    return label[5:].upper().encode() in [encode(digest) for digest in digests for encode in (base64.b32encode, base64.b16encode)]
+    return label[5:].upper().encode() in [
+        encode(digest) for digest in digests for encode in (base64.b32encode, base64.b16encode)
+    ]
+
+
+def _mapped(table: DataFrame, make_rows: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+    return table.mapInArrow(lambda batches: _batched(make_rows(batches), arrow_schema), schema)
 
 
 def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
