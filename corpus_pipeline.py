@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return predict_languages(docs, model).where(known).withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
+    kept = predict_languages(docs, model).where(known)
+    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 5-word shingles with a similarity of 0.8 or more, keep the smallest id. Blank texts all stay."""
+    """Of texts linked by 5-word shingles at a similarity of 0.8 or more, keep the smallest id. Blank texts stay."""
     docs = _documents(docs)
     return _without(docs, near_duplicates(docs, shingle_words=5, threshold=0.8).where("component_id != doc_id"))
 
@@ -52,7 +53,8 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     docs = _documents(docs)
     weights = mixing.capped_blocks(mixing.source_sizes(docs))
     places = mixing.mix_sources(docs, weights, total_blocks=sum(weights.values())).where("selected")
-    return docs.join(staged(places.select("doc_id", "position"), "mixture"), "doc_id").orderBy("position").select(DOCUMENT_COLUMNS)
+    placed = docs.join(staged(places.select("doc_id", "position"), "mixture"), "doc_id")
+    return placed.orderBy("position").select(DOCUMENT_COLUMNS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet, and the next stage reads that."""
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet for the next stage to read."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
