@@ -4,11 +4,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 
-from tests.support.compare import run_sql
+from tests.support.awkward import random_rides
+from tests.support.compare import Rows, rows_of, run_sql
+from tests.support.rows import TABLES, arrow_table
 from tripflow.plans import Formula
 from tripflow.plans.taxi import TIP_FORMULA
-from tripflow.queries.common_sql import ARRIVAL_MONTH, PICKUP, USABLE
+from tripflow.queries.common_sql import ARRIVAL_MONTH, CLEAN, PICKUP, USABLE
+from tripflow.queries.deliveries_sql import JOINED_FILE_ROWS, RIDES_JOINED_FROM_LINES
 
 
 def select(data_dir: str, sql: str) -> pd.DataFrame:
@@ -90,3 +94,29 @@ def fit(rides: pd.DataFrame, formula: Formula = TIP_FORMULA) -> Fit | None:
 
 def terms(rides: pd.DataFrame, formula: Formula = TIP_FORMULA) -> list[tuple[str, float, bool, int]]:
     return fit(rides, formula).terms() if len(rides) else []
+
+
+def slopes(coefficients: Rows) -> list[tuple]:
+    """All terms but the intercept, which moves when a predictor is centred."""
+    rows = rows_of(coefficients) if isinstance(coefficients, DataFrame) else coefficients
+    return [row for row in rows if row[0] != "intercept"]
+
+
+def far_from_zero() -> tuple[list[dict], pd.DataFrame]:
+    """Rides whose week has mean 1e9 and spread 1 and whose weekday is twice that, and the same rides centred."""
+    offsets = (np.random.default_rng(1).normal(size=600) * 2**20).round() / 2**20
+    near = [
+        row | {"pickup_week": x, "pickup_weekday": 2 * x} for row, x in zip(random_rides(600, seed=9), offsets.tolist())
+    ]
+    far = [
+        row | {"pickup_week": row["pickup_week"] + 1e9, "pickup_weekday": row["pickup_weekday"] + 2e9} for row in near
+    ]
+    return far, arrow_table(near, TABLES["train_rides"]).to_pandas()
+
+
+def predictions_from_lines(data_dir: str) -> list[tuple]:
+    """The keys and prediction of each clean ride in the joined files, by a model of the trip and fare files."""
+    training = select(data_dir, f"FROM ({RIDES_JOINED_FROM_LINES}) WHERE {USABLE}")
+    rides, model = select(data_dir, f"FROM ({JOINED_FILE_ROWS}) WHERE {CLEAN}"), fit(training)
+    keys = rides[["medallion", "hack_license", "pickup_datetime"]].itertuples(index=False, name=None)
+    return [(*key, value) for key, value in zip(keys, model.predict_or_null(rides))] if model else []

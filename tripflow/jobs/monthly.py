@@ -2,12 +2,12 @@
 
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.models.cells import cell_sums, collect_products_by
-from tripflow.models.least_squares import FIT_SCHEMA, CrossProducts
+from tripflow.models.cells import cell_moments, pairwise_cells
+from tripflow.models.least_squares import CELL_ROWS
+from tripflow.models.refits import solve_running_cells
 from tripflow.models.scoring import PREDICTION, score_by_version, versions_at_month_end
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import clean_rows, usable_rows
@@ -22,10 +22,10 @@ from tripflow.operators.slicing import (
 )
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
-from tripflow.plans.period import ALWAYS, SLICE, Arrivals, Period, is_one_of, month_start
+from tripflow.plans.period import ALWAYS, SLICE, Arrivals, Period, is_one_of
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
-from tripflow.sources.columnar import read_table, replace_slices
+from tripflow.sources.columnar import local_table, read_table, replace_slices
 from tripflow.sources.formats import read_deliveries
 from tripflow.sources.run_log import RunLog
 
@@ -35,41 +35,44 @@ def train_monthly(
 ) -> DataFrame:
     """Publish one version per month of arrivals, fitted on all that had arrived by its end; returns the stored fits.
 
-    Finished months are not published again. Each month's sums are kept beside the models, so a run reads the values
+    Finished months are not published again. Each month's moments are kept beside the models, so a run reads the values
     of new months only, however long the history is.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder)
-    table = read_deliveries(spark, data_path, recipe.imported)
+    return train_on_arrivals(read_deliveries(spark, data_path, recipe.imported), model_folder, period, recipe)
+
+
+def train_on_arrivals(table: DataFrame, model_folder: str, period: Period = ALWAYS, recipe: Recipe = TAXI) -> DataFrame:
+    """`train_monthly` for a table of joined rows with their `arrived_at`."""
+    spark = table.sparkSession
     store, log = ModelStore(spark, model_folder, recipe), RunLog(spark, model_folder, "train")
     arrivals = monthly_arrivals(table)
     inputs = with_history(arrivals)
     due = due_months(inputs, log.coverage(arrivals=inputs), period)
     if due:
         history = {month: arrived for month, arrived in arrivals.items() if month <= due[-1]}
-        months, products = _monthly_sums(table, history, model_folder, recipe)
-        fits = products.running_total().solve().to_arrow()
-        fits = fits.add_column(0, SLICE, pa.array(map(month_start, months), pa.timestamp("us")))
-        fits = spark.createDataFrame(fits, f"{SLICE} timestamp_ntz, {FIT_SCHEMA}")
-        store.publish_slices(fits.where(f"rows_used > 0 AND {is_one_of(due)}"), "month")
+        cells = _monthly_cells(table, history, model_folder, recipe)
+        # A month without usable rows gets an empty cell, so that it has a version too.
+        months = local_table(spark, [(month, 0.0) for month in due], f"{SLICE} date, {CELL_ROWS} double")
+        cells = cells.unionByName(months, allowMissingColumns=True)
+        fits = solve_running_cells(cells.withColumn(SLICE, F.col(SLICE).cast("timestamp_ntz")), recipe.formula, "month")
+        store.publish_slices(fits.where(f"rows_used > 0 AND {is_one_of(due, f'date({SLICE})')}"), "month")
         log.record_months(due, inputs)
     return store.slice_fits()
 
 
-def _monthly_sums(
-    table: DataFrame, arrivals: dict[date, Arrivals], model_folder: str, recipe: Recipe
-) -> tuple[list[date], CrossProducts]:
-    """Bring the stored cells of these months up to date and return their cross products, oldest first."""
+def _monthly_cells(table: DataFrame, arrivals: dict[date, Arrivals], model_folder: str, recipe: Recipe) -> DataFrame:
+    """Bring the stored cells of these months up to date and return them."""
     spark = table.sparkSession
-    path = storage.child(model_folder, "monthly_sums", storage.fingerprint(recipe.ranges, recipe.formula))
+    path = storage.child(model_folder, "monthly_moments", storage.fingerprint(recipe.ranges, recipe.formula))
     log = RunLog(spark, path, "sum")
     stale = due_months(arrivals, log.coverage(arrivals=arrivals))
     rows = with_month(usable_rows(table.where(arrived_in(stale)), recipe), ARRIVED_AT)
-    cells = cell_sums(rows, recipe.formula, [SLICE])
+    cells = pairwise_cells(cell_moments(rows, recipe.formula, [SLICE]), recipe.formula, [SLICE])
     if stale:
         replace_slices(cells, path, stale)
         log.record_months(stale, arrivals)
-    stored = read_table(spark, path, cells.schema).where(is_one_of(arrivals))
-    return collect_products_by(stored, recipe.formula, SLICE, sorted(arrivals))
+    return read_table(spark, path, cells.schema).where(is_one_of(arrivals))
 
 
 def score_monthly(
@@ -81,11 +84,13 @@ def score_monthly(
     recipe: Recipe = TAXI,
     rerun: bool = False,
     months_per_pass: int | None = None,
+    own_month: bool = False,
 ) -> DataFrame:
     """Score each month's clean arrivals with the version that was current at its end; returns the whole output table.
 
     Each month has its own folder in `output`. Months before the first version are not scored and stay due. Finished
-    months are skipped unless `rerun` is set, which replaces the period's months and no others.
+    months are skipped unless `rerun` is set, which replaces the period's months and no others. `own_month` is for
+    scoring that waits on training: it uses the version fitted on the month itself, which is dated at the month's end.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder, output=output)
     storage.require_apart(spark, output, data_path)
@@ -93,7 +98,7 @@ def score_monthly(
     store, log = ModelStore(spark, model_folder, recipe), RunLog(spark, output, "score")
     arrivals = monthly_arrivals(table)
     due = due_months(arrivals, {} if rerun else log.coverage(arrivals=arrivals), period)
-    versions = versions_at_month_end(store.timeline(), due)
+    versions = versions_at_month_end(store.timeline(), due, own_month)
     columns = ["model_id", *recipe.left_key, PREDICTION]
     for months in in_passes(list(versions), months_per_pass):
         rows = with_month(clean_rows(table.where(arrived_in(months)), recipe.ranges), ARRIVED_AT)

@@ -1,34 +1,55 @@
 """The one pass over the rows that every linear fit needs.
 
-A cell is a combination of categorical values. Per cell, Spark sums the products of every two of [1, numeric
-predictors, label]. That is an ordinary hash aggregation: it is combined before the shuffle, so a dominant cell or
-group costs nothing extra, and the categorical values need not be known beforehand.
+A cell is a combination of categorical values. Per cell, Spark keeps the number of rows, the means of the numeric
+predictors and the label, and their cross products about those means. That is an ordinary hash aggregation: it is
+combined before the shuffle, so a dominant cell or group costs nothing extra, and the categorical values need not be
+known beforehand.
 """
 
 from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.values import quoted
-from tripflow.models.least_squares import MAX_CELLS, CrossProducts, level_columns, sum_columns
+from tripflow.functions.values import double, quoted
+from tripflow.models.least_squares import (
+    CELL_ROWS,
+    Moments,
+    level_columns,
+    mean_columns,
+    moment_columns,
+    product_columns,
+)
 from tripflow.plans import Formula
 from tripflow.plans.feed import is_numeric
 
 
-def cell_sums(rows: DataFrame, formula: Formula, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """The cells of each group of rows. The rows must have a label and all predictors; `weight` names a column."""
-    levels = [f"{level_value(rows, name)} AS {level}" for name, level in zip(formula.factors, level_columns(formula))]
-    values = [None, *(f"double({quoted(name)})" for name in (*formula.numeric, formula.label))]
+def cell_moments(rows: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:
+    """The cells of each group of rows. The rows must have a label and all predictors."""
+    values = _numbers(formula)
+    products = [
+        f"count(*) * {f'var_pop({values[i]})' if i == j else f'covar_pop({values[i]}, {values[j]})'}"
+        for i, j in product_columns(formula).values()
+    ]
+    return _per_cell(rows, formula, by, ["double(count(*))", *map(_precise_mean, values), *products])
 
-    def product(i: int, j: int) -> str:
-        return " * ".join(filter(None, [weight and quoted(weight), values[i], values[j]])) or "1D"
 
-    sums = [F.expr(f"sum({product(*pair)}) AS {name}") for name, pair in sum_columns(formula).items()]
-    return rows.groupBy(*by, *map(F.expr, levels)).agg(*sums)
+def weighted_cell_moments(
+    rows: DataFrame, formula: Formula, by: Sequence[str], weight: str, origin: Sequence[float]
+) -> DataFrame:
+    """The same with a column of positive weights. `origin` must be near the means of the numeric columns."""
+    offsets = [f"({value} - {double(near)})" for value, near in zip(_numbers(formula), origin, strict=True)]
+    total, sums = f"sum({quoted(weight)})", [f"sum({quoted(weight)} * {offset})" for offset in offsets]
+    means = [f"{double(near)} + {own} / {total}" for near, own in zip(origin, sums)]
+    products = [
+        f"sum({quoted(weight)} * {offsets[i]} * {offsets[j]}) - {sums[i]} * {sums[j]} / {total}"
+        for i, j in product_columns(formula).values()
+    ]
+    return _per_cell(rows, formula, by, [total, *means, *products])
 
 
 def level_value(rows: DataFrame, factor: str) -> str:
@@ -40,10 +61,18 @@ def level_type(rows: DataFrame, factor: str) -> str:
     return "double" if is_numeric(dict(rows.dtypes)[factor]) else "string"
 
 
-def add_cells(cells: DataFrame, formula: Formula, by: Sequence[str], *other_aggregates: Column) -> DataFrame:
-    """Add up the cells of each group, as if their rows had been summed together."""
-    sums = [F.expr(f"sum({name}) AS {name}") for name in sum_columns(formula)]
-    return cells.groupBy(*by, *level_columns(formula)).agg(*sums, *other_aggregates)
+def merge_cells(cells: DataFrame, formula: Formula, by: Sequence[str], *other_aggregates: Column) -> DataFrame:
+    """Merge the cells of each group, as if their rows had been taken together."""
+    key, means = [*map(quoted, by), *level_columns(formula)], mean_columns(formula)
+    group = f"OVER (PARTITION BY {', '.join(key)})"
+    centres = [f"sum({CELL_ROWS} * {mean}) {group} / sum({CELL_ROWS}) {group} AS centre_{mean}" for mean in means]
+    offsets, rows = [f"({mean} - centre_{mean})" for mean in means], CELL_ROWS
+    merged = [
+        f"sum({rows})",
+        *(f"max(centre_{mean}) + sum({rows} * {offset}) / sum({rows})" for mean, offset in zip(means, offsets)),
+        *(f"sum({name} + {rows} * {offsets[i]} * {offsets[j]})" for name, (i, j) in product_columns(formula).items()),
+    ]
+    return cells.selectExpr("*", *centres).groupBy(*key).agg(*_named(merged, formula), *other_aggregates)
 
 
 def pairwise_cells(cells: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:
@@ -59,30 +88,31 @@ def pairwise_cells(cells: DataFrame, formula: Formula, by: Sequence[str] = ()) -
         f"struct({', '.join(f'if({level in pair}, {level}, NULL) AS {level}' for level in levels)})"
         for pair in combinations(levels, 2)
     )
-    return add_cells(cells.selectExpr(*map(quoted, by), f"inline(array({pairs}))", *sum_columns(formula)), formula, by)
+    spread = cells.selectExpr(*map(quoted, by), f"inline(array({pairs}))", *moment_columns(formula))
+    return merge_cells(spread, formula, by)
 
 
-def collect_products(cells: DataFrame, formula: Formula) -> CrossProducts:
-    """The cross products of all cells together, as a stack of one."""
+def collect_moments(cells: DataFrame, formula: Formula) -> Moments:
+    """The moments of all cells together, as one set."""
     table = _collect(cells, formula, [])
-    return CrossProducts.from_cells(table, formula, np.zeros(table.num_rows, dtype=int), 1)
+    return Moments.from_cells(table, formula, np.zeros(table.num_rows, dtype=int), 1)
 
 
-def collect_products_by(
+def collect_moments_by(
     cells: DataFrame, formula: Formula, column: str, keys: Sequence | None = None
-) -> tuple[list, CrossProducts]:
-    """Cross products for each value of a column that has few, such as a month: the given `keys`, or all ascending."""
+) -> tuple[list, Moments]:
+    """Moments for each value of a column that has few, such as a month: the given `keys`, or all ascending."""
     table = _collect(cells, formula, [column])
     keys = sorted(pc.unique(table[column]).to_pylist()) if keys is None else list(keys)
     position = {key: index for index, key in enumerate(keys)}
     set_of_cell = np.array([position[key] for key in table[column].to_pylist()], dtype=int)
-    return keys, CrossProducts.from_cells(table, formula, set_of_cell, len(keys))
+    return keys, Moments.from_cells(table, formula, set_of_cell, len(keys))
 
 
-def count_and_sum(
+def counts_and_moments(
     rows: DataFrame, formula: Formula, fitted: str, others: Sequence[str]
-) -> tuple[list[int], CrossProducts]:
-    """In one pass, the cross products of the rows that meet `fitted`, and how many of the rest meet each of `others`.
+) -> tuple[list[int], Moments]:
+    """In one pass, the moments of the rows that meet `fitted`, and how many of the rest meet each of `others`.
 
     Conditions are SQL text and a row counts for the first that it meets.
     """
@@ -91,13 +121,36 @@ def count_and_sum(
     staged = rows.selectExpr(*map(quoted, formula.columns), f"{stage} AS _stage").where("_stage IS NOT NULL")
     # Values of rows that are only counted must not become terms.
     masked = staged.withColumns({name: F.expr(f"if(_stage = 0, {quoted(name)}, NULL)") for name in formula.columns})
-    cells = cell_sums(masked, formula, ["_stage"])
-    _, products = collect_products_by(cells, formula, "_stage", range(len(conditions)))
-    return [round(count) for count in products.rows[1:]], products.with_stack(products.stack[:1])
+    cells = cell_moments(masked, formula, ["_stage"])
+    _, moments = collect_moments_by(cells, formula, "_stage", range(len(conditions)))
+    return [round(count) for count in moments.rows[1:]], moments.take([0])
+
+
+def _numbers(formula: Formula) -> list[str]:
+    return [f"double({quoted(name)})" for name in (*formula.numeric, formula.label)]
+
+
+def _precise_mean(value: str) -> str:
+    """Each value is split into its leading 24 bits, which add up without rounding, and a small remainder."""
+    leading = f"({value} * {2**29 + 1}D - ({value} * {2**29 + 1}D - {value}))"
+    return f"try_divide(sum({leading}) + sum({value} - {leading}), count(*))"
+
+
+def _per_cell(rows: DataFrame, formula: Formula, by: Sequence[str], aggregates: list[str]) -> DataFrame:
+    levels = [f"{level_value(rows, name)} AS {level}" for name, level in zip(formula.factors, level_columns(formula))]
+    return rows.groupBy(*by, *map(F.expr, levels)).agg(*_named(aggregates, formula))
+
+
+def _named(aggregates: list[str], formula: Formula) -> list[Column]:
+    return [F.expr(f"{sql} AS {name}") for sql, name in zip(aggregates, moment_columns(formula), strict=True)]
 
 
-def _collect(cells: DataFrame, formula: Formula, by: Sequence[str]):
-    table = pairwise_cells(cells, formula, by).limit(MAX_CELLS + 1).toArrow()
-    if table.num_rows > MAX_CELLS:
-        raise ValueError(f"{formula} has more than {MAX_CELLS} combinations of categorical values")
-    return table
+def _collect(cells: DataFrame, formula: Formula, by: Sequence[str]) -> pa.Table:
+    """The formula's `max_cells` holds for each set on its own. The sets are counted only if all together exceed it."""
+    cells = pairwise_cells(cells, formula, by)
+    table = cells.limit(formula.max_cells + 1).toArrow()
+    if table.num_rows <= formula.max_cells:
+        return table
+    if cells.groupBy(*by).count().agg(F.max("count")).first()[0] > formula.max_cells:
+        raise ValueError(f"{formula} has more combinations of categorical values than max_cells")
+    return cells.toArrow()

@@ -1,12 +1,12 @@
 """The probability that the label is above zero, by logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.values import quoted
-from tripflow.models.design import Design
+from tripflow.models.design import Design, level_indexers, with_text_levels
 from tripflow.models.linear import LinearModel, Term
 from tripflow.models.scoring import prediction
 from tripflow.operators.cleaning import usable_rows
@@ -19,16 +19,14 @@ def fit_logistic(
 ) -> LinearModel | None:
     """A linear model of the log odds, learned by MLlib from the usable rows; None if there are none.
 
-    The small ridge penalty keeps coefficients finite when some level is never, or always, positive.
+    The small ridge penalty keeps coefficients finite when some level is never, or always, positive. Features
+    are sparse, so the work per row does not grow with the number of levels.
     """
     rows = usable_rows(table, recipe)
-    if rows.isEmpty():
-        return None
     design = Design.discover(rows, recipe.formula)
-    examples = spread(rows.select(*recipe.formula.columns)).select(
-        array_to_vector(F.array(*design.features(rows))).alias("features"),
-        F.expr(f"double({quoted(recipe.formula.label)} > 0) AS label"),
-    )
+    if design.is_empty(rows):
+        return None
+    examples = _encoded(spread(rows.select(*recipe.formula.columns)), design)
     fitted = LogisticRegression(family="binomial", regParam=penalty, maxIter=max_iterations, tol=1e-5).fit(examples)
     terms = (Term(*term, float(estimate)) for term, estimate in zip(design.terms, fitted.coefficients.toArray()))
     return LinearModel(recipe.formula, (Term(None, None, fitted.intercept), *design.baselines(), *terms))
@@ -37,3 +35,18 @@ def fit_logistic(
 def probability(rows: DataFrame, log_odds: LinearModel) -> Column:
     """From 0 to 1; a level that the model has not seen counts as its predictor's first."""
     return 1 / (1 + F.exp(-prediction(rows, log_odds)))
+
+
+def _encoded(rows: DataFrame, design: Design) -> DataFrame:
+    """`features` in the order of the design's terms, and `label`. Baselines go last, where the encoder drops them."""
+    formula = design.formula
+    labels = {factor: [*own[1:], own[0]] for factor, own in design.labels.items() if len(own) > 1}
+    rows = with_text_levels(rows, formula)
+    for name, indexer in zip(labels, level_indexers(labels)):
+        rows = indexer.transform(rows)
+        rows = OneHotEncoder(inputCol=f"{name}_code", outputCol=f"{name}_hot").fit(rows).transform(rows)
+    inputs = [
+        f"{name}_hot" if name in labels else name for name in formula.predictors if name in (*labels, *formula.numeric)
+    ]
+    rows = VectorAssembler(inputCols=inputs, outputCol="_features").transform(rows)
+    return rows.selectExpr("_features AS features", f"double({quoted(formula.label)} > 0) AS label")

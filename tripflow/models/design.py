@@ -1,14 +1,16 @@
 """A formula's terms as one array per row, for learners that work on rows instead of sums."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.values import quoted
 from tripflow.models.cells import level_type, level_value
-from tripflow.models.least_squares import MAX_TERMS, level_text
+from tripflow.models.least_squares import level_text
 from tripflow.models.linear import Term, term_name
 from tripflow.operators.cleaning import usable_rows
 from tripflow.plans import Formula, Recipe
@@ -16,27 +18,35 @@ from tripflow.plans import Formula, Recipe
 
 @dataclass(frozen=True)
 class Design:
-    """A formula together with the ascending levels of each of its categorical predictors."""
+    """A formula together with the ascending levels of each of its categorical predictors, and their texts."""
 
     formula: Formula
     levels: Mapping[str, Sequence[str | float]]
+    labels: Mapping[str, Sequence[str]]
 
     @classmethod
     def discover(cls, rows: DataFrame, formula: Formula) -> "Design":
         """Find the levels of all categorical predictors in one pass over rows that have no missing values."""
-        levels = {factor: [] for factor in formula.factors}
+        levels = {factor: {} for factor in formula.factors}
         if levels:
             pairs = ", ".join(f"'{factor}', string({level_value(rows, factor)})" for factor in levels)
-            found = rows.selectExpr(f"stack({len(levels)}, {pairs})").distinct().limit(MAX_TERMS + 1).collect()
-            if len(found) > MAX_TERMS:
-                raise ValueError(f"{formula} has more than {MAX_TERMS} terms; is an identifier used as a category?")
+            found = rows.selectExpr(f"stack({len(levels)}, {pairs})").distinct().limit(formula.max_levels + 1).collect()
+            if len(found) > formula.max_levels:
+                raise ValueError(f"{formula} has more values than max_levels; is an identifier used as a category?")
             for factor, level in found:
-                levels[factor].append(float(level) if level_type(rows, factor) == "double" else level)
-        return cls(formula, {factor: sorted(set(values)) for factor, values in levels.items()})
+                levels[factor][float(level) if level_type(rows, factor) == "double" else level] = level
+        ordered = {factor: sorted(texts) for factor, texts in levels.items()}
+        return cls(
+            formula, ordered, {factor: [levels[factor][level] for level in ordered[factor]] for factor in levels}
+        )
+
+    def is_empty(self, rows: DataFrame) -> bool:
+        """Whether the rows that the levels came from were none. Any level says that they were not."""
+        return not any(self.levels.values()) if self.levels else rows.isEmpty()
 
     @property
     def terms(self) -> list[tuple[str, str | None]]:
-        """(predictor, level) for each position of `features`: every number, and every level but the first."""
+        """(predictor, level) for each feature after the intercept: every number, and every level but the first."""
         return [
             (predictor, level)
             for predictor in self.formula.predictors
@@ -47,16 +57,31 @@ class Design:
         """The first level of each categorical predictor, which has no position."""
         return [Term(factor, level_text(values[0]), 0.0, baseline=True) for factor, values in self.levels.items()]
 
-    def features(self, rows: DataFrame) -> list[Column]:
-        """One double per term."""
-        columns = []
+    def dense_features(self, rows: DataFrame) -> Column:
+        """1 and then a double per term. A predictor's indicators are one expression, however many levels it has."""
+        parts = [F.array(F.lit(1.0))]
         for predictor in self.formula.predictors:
-            if predictor in self.levels:
+            if predictor not in self.levels:
+                parts.append(F.expr(f"array(double({quoted(predictor)}))"))
+            elif later := self.labels[predictor][1:]:
                 value = F.expr(level_value(rows, predictor))
-                columns += [(value == level).cast("double") for level in self.levels[predictor][1:]]
-            else:
-                columns.append(F.expr(f"double({quoted(predictor)})"))
-        return columns
+                known = F.from_json(F.lit(json.dumps(later)), "array<string>").cast(
+                    f"array<{level_type(rows, predictor)}>"
+                )
+                parts.append(F.transform(known, lambda level: (level == value).cast("double")))
+        return F.concat(*parts)
+
+
+def level_indexers(labels: Mapping[str, Sequence[str]]) -> list[StringIndexerModel]:
+    """Stages that add `<factor>_code`, the value's place among the given labels, to `with_text_levels` rows."""
+    return [StringIndexerModel.from_labels(list(own), f"{name}_text", f"{name}_code") for name, own in labels.items()]
+
+
+def with_text_levels(rows: DataFrame, formula: Formula) -> DataFrame:
+    """Add `<factor>_text`, each categorical value as `Design.labels` spells it."""
+    return rows.withColumns(
+        {f"{factor}_text": F.expr(f"string({level_value(rows, factor)})") for factor in formula.factors}
+    )
 
 
 def design_matrix(table: DataFrame, recipe: Recipe, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +89,7 @@ def design_matrix(table: DataFrame, recipe: Recipe, keep: Sequence[str] = ()) ->
     rows = usable_rows(table, recipe)
     design = Design.discover(rows, recipe.formula)
     names = [term_name(None, None), *(term_name(*term) for term in design.terms)]
-    features = F.array(F.lit(1.0), *design.features(rows)).alias("features", metadata={"terms": names})
+    features = design.dense_features(rows).alias("features", metadata={"terms": names})
     return rows.select(*keep, F.expr(f"double({quoted(recipe.formula.label)}) AS label"), features)
 
 

@@ -6,8 +6,8 @@ from math import sqrt
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tripflow.models.cells import cell_sums, collect_products, count_and_sum
-from tripflow.models.least_squares import CrossProducts
+from tripflow.models.cells import cell_moments, collect_moments, counts_and_moments
+from tripflow.models.least_squares import Moments
 from tripflow.models.linear import term_name
 from tripflow.operators.cleaning import is_clean, is_usable, usable_rows
 from tripflow.plans import Formula, Recipe
@@ -22,10 +22,10 @@ def fit_summary(table: DataFrame, recipe: Recipe) -> DataFrame:
     A measure whose formula divides by zero is null.
     """
     others = [is_clean(recipe.ranges), "true"]
-    (incomplete, rejected), products = count_and_sum(table, recipe.formula, is_usable(table, recipe), others)
-    fit = products.solve()
+    (incomplete, rejected), moments = counts_and_moments(table, recipe.formula, is_usable(table, recipe), others)
+    fit = moments.solve()
     used, rank = round(fit.rows[0]), int(fit.independent.sum())
-    unexplained, total = float(fit.squared_error[0]), float(products.scatter()[0, -1, -1])
+    unexplained, total = float(fit.squared_error[0]), float(moments.denoised_scatter()[0, -1, -1])
     error_variance = _ratio(unexplained, used - rank)
     figures = (
         *(used + incomplete + rejected, used + incomplete, used, rank),
@@ -42,7 +42,7 @@ def fit_summary(table: DataFrame, recipe: Recipe) -> DataFrame:
 
 def coefficient_errors(table: DataFrame, recipe: Recipe) -> DataFrame:
     """Every coefficient with its classical standard error and t value, which are null for a dependent term."""
-    fit = _products(table, recipe).solve()
+    fit = _moments(table, recipe).solve()
     error_variance = _ratio(fit.squared_error[0], fit.rows[0] - fit.independent.sum())
     rows = []
     for k in np.flatnonzero(~fit.baseline[0] & (fit.rows[0] > 0)):
@@ -55,8 +55,8 @@ def coefficient_errors(table: DataFrame, recipe: Recipe) -> DataFrame:
 def correlations(table: DataFrame, recipe: Recipe) -> DataFrame:
     """Sample covariance and Pearson correlation of every two of the label and the numeric predictors."""
     numbers = Formula(recipe.formula.label, recipe.formula.numeric)
-    products = collect_products(cell_sums(usable_rows(table, recipe), numbers), numbers)
-    used, scatter = round(products.rows[0]), products.scatter()[0]
+    moments = collect_moments(cell_moments(usable_rows(table, recipe), numbers), numbers)
+    used, scatter = round(moments.rows[0]), moments.denoised_scatter()[0]
     position = {name: index for index, name in enumerate(numbers.columns, start=1)}
     rows = []
     for a, b in combinations(sorted(position), 2):
@@ -71,14 +71,14 @@ def correlations(table: DataFrame, recipe: Recipe) -> DataFrame:
 def forward_selection(table: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the predictors one at a time, each time the one that lowers the error most; ties go to the first listed.
 
-    A categorical predictor enters with all its levels. Every candidate fit comes from the same sums.
+    A categorical predictor enters with all its levels. Every candidate fit comes from the same moments.
     """
-    products = _products(table, recipe)
+    moments = _moments(table, recipe)
     chosen, steps, error = [None], [], np.inf
-    remaining = list(recipe.formula.predictors) if products.rows[0] else []
+    remaining = list(recipe.formula.predictors) if moments.rows[0] else []
     while remaining:
-        allowed = np.array([[predictor in (*chosen, extra) for predictor, _ in products.terms] for extra in remaining])
-        errors = products.with_stack(products.stack.repeat(len(remaining), axis=0)).solve(allowed).rmse
+        allowed = np.array([[predictor in (*chosen, extra) for predictor, _ in moments.terms] for extra in remaining])
+        errors = moments.take([0] * len(remaining)).solve(allowed).rmse
         best = int(np.argmax(errors <= errors.min() * (1 + _TIE)))
         error = min(error, errors[best])
         chosen.append(remaining.pop(best))
@@ -86,8 +86,8 @@ def forward_selection(table: DataFrame, recipe: Recipe) -> DataFrame:
     return local_table(table.sparkSession, steps, "step int, predictor string, rmse double")
 
 
-def _products(table: DataFrame, recipe: Recipe) -> CrossProducts:
-    return collect_products(cell_sums(usable_rows(table, recipe), recipe.formula), recipe.formula)
+def _moments(table: DataFrame, recipe: Recipe) -> Moments:
+    return collect_moments(cell_moments(usable_rows(table, recipe), recipe.formula), recipe.formula)
 
 
 def _ratio(numerator: float | None, denominator: float | None) -> float | None:

@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.models.design import Design
+from tripflow.models.design import Design, level_indexers, with_text_levels
 from tripflow.models.scoring import PREDICTION
 from tripflow.models.store import ModelNotFound
 from tripflow.operators.cleaning import is_complete, usable_rows
@@ -34,35 +34,33 @@ def fit_forest(table: DataFrame, recipe: Recipe, settings: ForestSettings = Fore
     """
     formula = recipe.formula
     rows = usable_rows(table, recipe).select(*formula.columns)
-    levels = Design.discover(rows, formula).levels
-    rows_found = rows.limit(1 + max(map(len, levels.values()), default=0)).count()
-    if not rows_found:
+    design = Design.discover(rows, formula)
+    if design.is_empty(rows):
         return None
-    # MLlib refuses a predictor with a value of its own in every row, from which there is nothing to learn anyway.
-    levels = {factor: values for factor, values in levels.items() if len(values) < rows_found}
-    codes = {factor: f"{factor}_code" for factor in levels}
-    labels = [list(map(str, values)) for values in levels.values()]
-    inputs = [codes.get(name, name) for name in formula.predictors if name in codes or name in formula.numeric]
-    stages = [VectorAssembler(inputCols=inputs, outputCol="features")]
-    if codes:
-        stages.insert(0, StringIndexerModel.from_arrays_of_labels(labels, list(codes), list(codes.values()), "keep"))
+    indexers = level_indexers(design.labels)
+    inputs = [f"{name}_code" if name in design.labels else name for name in formula.predictors]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     forest = RandomForestRegressor(
         labelCol=formula.label,
         predictionCol=PREDICTION,
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf,
-        maxBins=max([settings.bins, *(len(values) + 1 for values in labels)]),
+        maxBins=max([settings.bins, *map(len, design.labels.values())]),
         featureSubsetStrategy=str(settings.feature_share),
         seed=settings.seed,
     )
-    return PipelineModel([*stages, forest.fit(PipelineModel(stages).transform(storage.spread(rows)))])
+    fitted = forest.fit(
+        PipelineModel([*indexers, assembler]).transform(with_text_levels(storage.spread(rows), formula))
+    )
+    # The extra category is added only now, because MLlib refuses to learn from more categories than rows.
+    return PipelineModel([*(indexer.setHandleInvalid("keep") for indexer in indexers), assembler, fitted])
 
 
 def score_with_forest(rows: DataFrame, forest: PipelineModel, recipe: Recipe) -> DataFrame:
     """The rows that have all predictors, with their `prediction`."""
     complete = storage.spread(rows.where(is_complete(rows, recipe.formula.predictors)))
-    return forest.transform(complete).select(*rows.columns, PREDICTION)
+    return forest.transform(with_text_levels(complete, recipe.formula)).select(*rows.columns, PREDICTION)
 
 
 def publish_forest(spark: SparkSession, forest: PipelineModel, folder: str) -> None:

@@ -13,27 +13,51 @@ import pyarrow.compute as pc
 
 from tripflow.plans.formula import Formula
 
-MAX_TERMS = 2_000
-MAX_CELLS = 500_000
-_MAX_ENTRIES = 1 << 27
+CELL_ROWS = "cell_rows"
 _CHUNK_ENTRIES = 1 << 21
+_PANEL = 32
+
+# What rounding can leave of a dependent term: this share of its variance, or of its mean as a standard deviation.
+_VARIANCE_TOLERANCE = 2.0**-41
+_MEAN_TOLERANCE = 1e-13
 
 TERM_TYPE = "struct<predictor: string, factor_level: string, estimate: double, aliased: boolean, baseline: boolean>"
 FIT_SCHEMA = f"rows_used bigint, rmse double, terms array<{TERM_TYPE}>"
+_TERM = pa.struct(
+    {
+        "predictor": pa.string(),
+        "factor_level": pa.string(),
+        "estimate": pa.float64(),
+        "aliased": pa.bool_(),
+        "baseline": pa.bool_(),
+    }
+)
+_NO_FIT = pa.Table.from_pylist(
+    [{}], pa.schema({"rows_used": pa.int64(), "rmse": pa.float64(), "terms": pa.list_(_TERM)})
+)
 
 
 def level_columns(formula: Formula) -> list[str]:
     return [f"level_{index}" for index in range(len(formula.factors))]
 
 
-def sum_columns(formula: Formula) -> dict[str, tuple[int, int]]:
-    """Each sum's name, and which two of [1, numeric predictors, label] it multiplies."""
-    return {f"sum_{i}_{j}": (i, j) for i, j in zip(*np.triu_indices(len(formula.numeric) + 2))}
+def mean_columns(formula: Formula) -> list[str]:
+    """One for each numeric predictor, and then one for the label."""
+    return [f"mean_{index}" for index in range(len(formula.numeric) + 1)]
+
+
+def product_columns(formula: Formula) -> dict[str, tuple[int, int]]:
+    """The name of each sum of products about the means, and which two of `mean_columns` it belongs to."""
+    return {f"product_{i}_{j}": (i, j) for i, j in zip(*np.triu_indices(len(formula.numeric) + 1))}
+
+
+def moment_columns(formula: Formula) -> list[str]:
+    return [CELL_ROWS, *mean_columns(formula), *product_columns(formula)]
 
 
 @dataclass(frozen=True)
 class Fits:
-    """Solutions for a stack of cross products. Arrays have one row per model and one column per term."""
+    """Solutions for several sets of rows. Arrays have one row per model and one column per term."""
 
     terms: list[tuple[str | None, str | None]]
     rows: np.ndarray
@@ -55,7 +79,7 @@ class Fits:
         aliased = ~self.independent & ~self.baseline
         terms = pa.StructArray.from_arrays(
             [predictors, levels, self.estimate[model, term], aliased[model, term], self.baseline[model, term]],
-            ["predictor", "factor_level", "estimate", "aliased", "baseline"],
+            fields=list(_TERM),
         )
         offsets = np.concatenate([[0], self.present.sum(axis=1).cumsum()]).astype(np.int32)
         rows = np.rint(self.rows).astype(np.int64)
@@ -63,120 +87,168 @@ class Fits:
 
 
 @dataclass(frozen=True)
-class CrossProducts:
-    """Z'Z for each of several sets of rows, where Z holds the terms in formula order and then the label.
+class Moments:
+    """For each of several sets of rows: their number, and the means and centred cross products of terms and label.
 
     A term is (predictor, level): the intercept has neither and a number has no level. Every level that any of the
-    sets has gets a column; which is the baseline is decided per set when solving.
+    sets has gets a column; which is the baseline is decided per set when solving. Nothing is ever summed about zero,
+    so a predictor whose spread is tiny beside its mean keeps its precision however many rows there are.
     """
 
     terms: list[tuple[str | None, str | None]]
-    stack: np.ndarray
+    rows: np.ndarray
+    mean: np.ndarray
+    scatter: np.ndarray
 
     @classmethod
-    def from_cells(cls, cells: pa.Table, formula: Formula, set_of_cell: np.ndarray, sets: int) -> "CrossProducts":
+    def from_cells(cls, cells: pa.Table, formula: Formula, set_of_cell: np.ndarray, sets: int) -> "Moments":
         terms, term_of_cell = _terms(cells, formula)
-        size = len(terms) + 1
-        if len(terms) > MAX_TERMS or sets * size**2 > _MAX_ENTRIES:
-            raise ValueError(f"{formula} has {len(terms)} terms, too many to fit; is an identifier used as a category?")
-        numbers = np.array([k for k, (_, level) in enumerate(terms) if level is None] + [len(terms)])
-        sums = np.column_stack([cells[name].fill_null(0.0).to_numpy() for name in sum_columns(formula)])
+        if len(terms) > formula.max_terms:
+            raise ValueError(f"{formula} has {len(terms)} terms, over max_terms; is an identifier used as a category?")
+        levels = np.flatnonzero([level is not None for _, level in terms])
+        numbers = np.setdiff1d(np.arange(1, len(terms) + 1), levels)
+        counts, means, products = (
+            np.column_stack([cells[name].fill_null(0.0).to_numpy() for name in names])
+            for names in ([CELL_ROWS], mean_columns(formula), product_columns(formula))
+        )
+        # With more than two factors there is one table of cells per pair of them, so rows are counted repeatedly.
+        factors = max(len(formula.factors), 2)
+        row_copies, level_copies = factors * (factors - 1) // 2, factors - 1
+
+        def by_set(values: np.ndarray) -> np.ndarray:
+            totals = np.zeros((sets, values.shape[1]))
+            np.add.at(totals, set_of_cell, values)
+            return totals
+
+        rows = by_set(counts) / row_copies
+        shares, centre, offsets = _ratio(counts, row_copies * rows[set_of_cell]), 0.0, means
+        for _ in range(2):
+            shift = by_set(shares * offsets)
+            centre, offsets = centre + shift, offsets - shift[set_of_cell]
+
+        mean, scatter = np.zeros((sets, len(terms) + 1)), np.zeros((sets, len(terms) + 1, len(terms) + 1))
         first, second = np.triu_indices(len(numbers))
-
-        half = np.zeros((sets, size, size))
-        np.add.at(half, (set_of_cell[:, None], numbers[first], numbers[second]), sums)
+        about_centre = by_set(products + counts * offsets[:, first] * offsets[:, second]) / row_copies
+        scatter[:, numbers[first], numbers[second]] = about_centre
         for term in term_of_cell:
             has = term >= 0
-            np.add.at(half, (set_of_cell[has, None], term[has, None], numbers), sums[has, : len(numbers)])
-            np.add.at(half, (set_of_cell[has], term[has], term[has]), sums[has, 0])
+            np.add.at(mean, (set_of_cell[has], term[has]), counts[has, 0])
+            np.add.at(
+                scatter, (set_of_cell[has, None], term[has, None], numbers), (counts * offsets)[has] / level_copies
+            )
         for one, other in combinations(term_of_cell, 2):
             has = (one >= 0) & (other >= 0)
-            np.add.at(half, (set_of_cell[has], one[has], other[has]), sums[has, 0])
-        stack = np.where(np.eye(size, dtype=bool), half, half + half.swapaxes(1, 2))
-        return cls(terms, stack / _times_counted(terms, len(formula.factors)))
-
-    @property
-    def rows(self) -> np.ndarray:
-        return self.stack[:, 0, 0]
-
-    def with_stack(self, stack: np.ndarray) -> "CrossProducts":
-        return replace(self, stack=stack)
-
-    def running_total(self) -> "CrossProducts":
-        return self.with_stack(self.stack.cumsum(axis=0))
-
-    def scatter(self) -> np.ndarray:
-        """Cross products about the means, exactly zero for a constant column."""
-        sums, rows = self.stack[:, 0], np.maximum(self.rows, 1)[:, None, None]
-        scatter = self.stack - sums[:, :, None] * sums[:, None, :] / rows
-        varies = _diagonal(scatter) > self._rounding()[:, None] * _diagonal(self.stack)
-        return scatter * (varies[:, :, None] & varies[:, None, :])
+            np.add.at(scatter, (set_of_cell[has], one[has], other[has]), counts[has, 0])
+        scatter += scatter.swapaxes(1, 2) * ~np.eye(len(terms) + 1, dtype=bool)
+
+        level_rows, block = mean[:, levels] / level_copies, np.ix_(range(sets), levels, levels)
+        scatter[:, levels, levels] = level_rows
+        scatter[block] = _indicator_scatter(scatter[block], level_rows, rows)
+        mean[:, :1], mean[:, levels], mean[:, numbers] = rows > 0, _ratio(level_rows, rows), centre
+        return cls(terms, rows[:, 0], mean, scatter)
+
+    def take(self, sets: Sequence[int] | slice) -> "Moments":
+        return Moments(self.terms, self.rows[sets], self.mean[sets], self.scatter[sets])
+
+    def weighted(self, weight: float) -> "Moments":
+        return replace(self, rows=self.rows * weight, scatter=self.scatter * weight)
+
+    def merged(self, other: "Moments") -> "Moments":
+        """Each set together with its counterpart (Chan, Golub and LeVeque, 1983)."""
+        rows, gap = self.rows + other.rows, other.mean - self.mean
+        share = _ratio(other.rows, rows)
+        between = (self.rows * share)[:, None, None] * gap[:, :, None] * gap[:, None, :]
+        return Moments(self.terms, rows, self.mean + share[:, None] * gap, self.scatter + other.scatter + between)
+
+    def before_each(self) -> "Moments":
+        """For each set, all the sets before it taken together."""
+        rows, mean, scatter = (np.zeros_like(part) for part in (self.rows, self.mean, self.scatter))
+        for index in range(1, len(rows)):
+            last = slice(index - 1, index)
+            total = Moments(self.terms, rows[last], mean[last], scatter[last]).merged(self.take(last))
+            rows[index], mean[index], scatter[index] = total.rows[0], total.mean[0], total.scatter[0]
+        return Moments(self.terms, rows, mean, scatter)
+
+    def running_total(self) -> "Moments":
+        return self.before_each().merged(self)
+
+    def denoised_scatter(self) -> np.ndarray:
+        """`scatter`, exactly zero for a constant column."""
+        varies = _diagonal(self.scatter) > self.rows[:, None] * (_MEAN_TOLERANCE * self.mean) ** 2
+        return self.scatter * (varies[:, :, None] & varies[:, None, :])
 
     def squared_error(self, estimate: np.ndarray) -> np.ndarray:
         """Each set's sum of squared residuals under the given coefficients."""
         weights = np.column_stack([estimate, -np.ones(len(estimate))])
-        error = np.einsum("mi,mij,mj->m", weights, self.stack, weights)
+        bias = (weights * self.mean).sum(axis=1)
+        error = np.einsum("mi,mij,mj->m", weights, self.scatter, weights) + self.rows * bias**2
         return np.where(error > self._noise(weights), error, 0.0)
 
     def solve(self, allowed: np.ndarray | bool = True) -> Fits:
         """Least squares by the sweep operator (Goodnight, 1979), taking the `allowed` terms in order.
 
-        A term is dependent, and gets zero, when what the earlier terms leave of it is within the rounding error of
-        the sums from which that remainder was computed.
+        A term is dependent, and gets zero, when what the earlier terms leave of its variance is within rounding error.
+        Centring has already swept the intercept. Updates wait in a panel, to be applied as one matrix product.
         """
         present, baseline = self._levels_in_use()
         candidate = present & ~baseline & allowed
-        swept = self.stack.copy()
-        taken = np.zeros(swept.shape[:2], dtype=bool)
+        swept, taken = self.scatter.copy(), np.zeros(self.mean.shape, dtype=bool)
 
-        def exceeds_noise(k: int) -> np.ndarray:
-            weights = swept[:, :, k] * taken
+        def exceeds_noise(column: np.ndarray, k: int) -> np.ndarray:
+            weights = column * taken
             weights[:, k] = 1
-            return swept[:, k, k] > self._noise(weights)
-
-        for k in range(len(self.terms)):
-            taken[:, k] = take = candidate[:, k] & exceeds_noise(k)
-            column = swept[:, :, k].copy()
-            inverse = np.divide(1, column[:, k], out=np.zeros(len(take)), where=take)
-            scaled = column * inverse[:, None]
-            swept -= column[:, :, None] * scaled[:, None, :]
-            swept[take, :, k] = swept[take, k, :] = scaled[take]
-            swept[take, k, k] = -inverse[take]
-
-        independent = taken[:, :-1]
-        error = np.where(exceeds_noise(-1), swept[:, -1, -1], 0.0)
-        estimate = np.where(independent, swept[:, :-1, -1], 0.0)
-        unit_variance = np.where(independent, -_diagonal(swept)[:, :-1], 0.0)
+            return column[:, k] > self._noise(weights)
+
+        for first in range(1, len(self.terms), _PANEL):
+            panel = range(first, min(first + _PANEL, len(self.terms)))
+            columns, scaled = np.zeros((2, *self.mean.shape, len(panel)))
+            for place, k in enumerate(panel):
+                column = swept[:, :, k] - np.einsum("mip,mp->mi", columns, scaled[:, k])
+                taken[:, k] = take = candidate[:, k] & exceeds_noise(column, k)
+                inverse = _ratio(1.0, column[:, k] * take)
+                columns[:, :, place], scaled[:, :, place] = column, column * inverse[:, None]
+                swept[take, :, k] = swept[take, k, :] = scaled[take, :, place]
+                swept[take, k, k] = -inverse[take]
+                columns[take, k] = scaled[take, k] = 0
+            swept -= columns @ scaled.swapaxes(1, 2)
+
+        error = np.where(exceeds_noise(swept[:, :, -1], -1), swept[:, -1, -1], 0.0)
+        estimate, unit_variance = np.where(taken, swept[:, :, -1], 0.0), np.where(taken, -_diagonal(swept), 0.0)
+        means = self.mean * taken
+        estimate[:, 0] = self.mean[:, -1] - (means * estimate).sum(axis=1)
+        unit_variance[:, 0] = _ratio(1.0, self.rows) - np.einsum("mi,mij,mj->m", means, swept, means)
+        taken[:, 0] = self.rows > 0
+        estimate, unit_variance, independent = (values[:, :-1] for values in (estimate, unit_variance, taken))
         return Fits(self.terms, self.rows, error, estimate, unit_variance, present, baseline, independent)
 
     def _levels_in_use(self) -> tuple[np.ndarray, np.ndarray]:
         """Which terms each set has, and which of them is the first level of its predictor."""
         is_level = np.array([level is not None for _, level in self.terms])
-        present = ~is_level | (self.stack[:, 0, :-1] > 0)
+        present = ~is_level | (self.mean[:, :-1] > 0)
         baseline = np.zeros_like(present)
         for factor in {predictor for predictor, level in self.terms if level is not None}:
             own = np.array([predictor == factor for predictor, _ in self.terms])
             baseline[:, own] = present[:, own] & (present[:, own].cumsum(axis=1) == 1)
         return present, baseline
 
-    def _rounding(self) -> np.ndarray:
-        """A bound on the sums' relative error. It grows with the rows that one task adds up one after another."""
-        return np.finfo(float).eps * (32 + np.minimum(self.rows, 1e6))
-
     def _noise(self, weights: np.ndarray) -> np.ndarray:
-        """The rounding error in the squared length of this combination of Z's columns."""
-        return self._rounding() * (np.abs(weights) * np.sqrt(_diagonal(self.stack))).sum(axis=1) ** 2
+        """The rounding error in this combination of columns' sum of squares. Per row, it does not grow with rows."""
+        spread = (np.abs(weights) * np.sqrt(np.abs(_diagonal(self.scatter)))).sum(axis=1)
+        level = np.abs(weights * self.mean).sum(axis=1)
+        from_means = 16 * np.finfo(float).eps * spread * level + self.rows * (_MEAN_TOLERANCE * level) ** 2
+        return _VARIANCE_TOLERANCE * spread**2 + from_means
 
 
 def solve_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str], formula: Formula) -> Iterator[pa.RecordBatch]:
-    """One fit per group of cells, which arrive sorted by their key. Only one unfinished group is held back."""
+    """One fit per group of cells, which arrive sorted by their key. Only one unfinished group is held back.
+
+    A group beyond the formula's `max_terms` or `max_cells` gets a row of nulls, and the others are solved as usual.
+    """
     pending = None
     for batch in batches:
         cells = pa.concat_tables([table for table in (pending, pa.table(batch)) if table is not None])
         starts = _group_starts(cells, key)
-        pending = cells.slice(starts[-1])
-        if pending.num_rows > MAX_CELLS:
-            raise ValueError(f"{formula} has more than {MAX_CELLS} combinations of categorical values in one group")
+        pending = cells.slice(starts[-1], formula.max_cells + 1)
         yield from _solve_chunk(cells.slice(0, starts[-1]), key, formula)
     if pending is not None:
         yield from _solve_chunk(pending, key, formula)
@@ -190,8 +262,8 @@ def solve_running(cells: pa.Table, time: str, formula: Formula) -> pa.Table:
     for first in range(0, len(times), step):
         # Cells from before the chunk count toward its first time.
         so_far, sets = moment < first + step, min(step, len(times) - first)
-        products = CrossProducts.from_cells(cells.filter(so_far), formula, np.maximum(moment[so_far] - first, 0), sets)
-        chunks.append(products.running_total().solve().to_arrow())
+        moments = Moments.from_cells(cells.filter(so_far), formula, np.maximum(moment[so_far] - first, 0), sets)
+        chunks.append(moments.running_total().solve().to_arrow())
     return pa.concat_tables(chunks).add_column(0, time, pa.array(times))
 
 
@@ -199,14 +271,15 @@ def _solve_chunk(cells: pa.Table, key: Sequence[str], formula: Formula) -> Itera
     """Solve whole groups together, halving the chunk while the union of their levels makes the stack too large."""
     if not cells.num_rows:
         return
-    starts = _group_starts(cells, key)
-    if len(starts) > 1 and len(starts) * len(_terms(cells, formula)[0]) ** 2 > _CHUNK_ENTRIES:
+    starts, terms = _group_starts(cells, key), len(_terms(cells, formula)[0])
+    too_wide = terms > formula.max_terms or cells.num_rows > formula.max_cells
+    if len(starts) > 1 and (too_wide or len(starts) * terms**2 > _CHUNK_ENTRIES):
         middle = starts[len(starts) // 2]
         yield from _solve_chunk(cells.slice(0, middle), key, formula)
         yield from _solve_chunk(cells.slice(middle), key, formula)
         return
     set_of_cell = np.searchsorted(starts, np.arange(cells.num_rows), side="right") - 1
-    fits = CrossProducts.from_cells(cells, formula, set_of_cell, len(starts)).solve().to_arrow()
+    fits = _NO_FIT if too_wide else Moments.from_cells(cells, formula, set_of_cell, len(starts)).solve().to_arrow()
     keys = cells.select(key).take(starts)
     yield from pa.table(keys.columns + fits.columns, keys.column_names + fits.column_names).to_batches()
 
@@ -236,13 +309,16 @@ def level_text(level: str | float) -> str:
     return str(int(level)) if isinstance(level, float) and level.is_integer() else str(level)
 
 
-def _times_counted(terms: list, factors: int) -> np.ndarray | int:
-    """With more than two factors there is one table of cells per pair of them, so most entries are added repeatedly."""
-    if factors <= 2:
-        return 1
-    owner = np.array([predictor if level is not None else "" for predictor, level in terms] + [""])
-    involved = (owner[:, None] != "").astype(int) + ((owner != "") & (owner[:, None] != owner))
-    return np.array([factors * (factors - 1) // 2, factors - 1, 1])[involved]
+def _indicator_scatter(both: np.ndarray, level_rows: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """From each two levels' two-by-two table of counts, which stays exact when one level has nearly all rows."""
+    only_first, only_second = level_rows[:, :, None] - both, level_rows[:, None, :] - both
+    neither = rows[:, :, None] - both - only_first - only_second
+    return _ratio(both * neither - only_first * only_second, rows[:, :, None])
+
+
+def _ratio(numerator: np.ndarray | float, denominator: np.ndarray) -> np.ndarray:
+    """Zero where the denominator is."""
+    return numerator / np.where(denominator == 0, np.inf, denominator)
 
 
 def _diagonal(stack: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.values import quoted
-from tripflow.models.cells import cell_sums, collect_products, count_and_sum
+from tripflow.models.cells import cell_moments, collect_moments, counts_and_moments
 from tripflow.models.least_squares import Fits
 from tripflow.operators.cleaning import usable_rows
 from tripflow.plans import Formula, Recipe
@@ -77,11 +77,11 @@ def as_models(fits: Fits, formula: Formula) -> list[LinearModel | None]:
 
 def fit_linear(table: DataFrame, recipe: Recipe) -> LinearModel | None:
     """Least squares on the table's usable rows, in one pass; None if there are none."""
-    return fit_cells(cell_sums(usable_rows(table, recipe), recipe.formula), recipe.formula)
+    return fit_cells(cell_moments(usable_rows(table, recipe), recipe.formula), recipe.formula)
 
 
 def fit_cells(cells: DataFrame, formula: Formula) -> LinearModel | None:
-    return as_models(collect_products(cells, formula).solve(), formula)[0]
+    return as_models(collect_moments(cells, formula).solve(), formula)[0]
 
 
 def fit_sample(table: DataFrame, recipe: Recipe, fraction: float, seed: int) -> tuple[LinearModel | None, int]:
@@ -89,8 +89,8 @@ def fit_sample(table: DataFrame, recipe: Recipe, fraction: float, seed: int) ->
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
     drawn = usable_rows(table, recipe).selectExpr("*", f"rand({int(seed)}L) < {float(fraction)}D AS _drawn")
-    (passed_over,), products = count_and_sum(drawn, recipe.formula, "_drawn", ["true"])
-    return as_models(products.solve(), recipe.formula)[0], passed_over + round(products.rows[0])
+    (passed_over,), moments = counts_and_moments(drawn, recipe.formula, "_drawn", ["true"])
+    return as_models(moments.solve(), recipe.formula)[0], passed_over + round(moments.rows[0])
 
 
 def coefficient_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:
@@ -100,8 +100,11 @@ def coefficient_table(spark: SparkSession, model: LinearModel | None) -> DataFra
 
 
 def coefficient_rows(fits: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The same for a table with one fit per row, after the columns that identify the fit."""
+    """The same for a table with one fit per row, after the columns that identify the fit.
+
+    A fit that was too wide to solve shows as an intercept whose other columns are null.
+    """
     key = list(map(quoted, key))
-    terms = fits.selectExpr(*key, "rows_used", "inline(terms)").where("NOT baseline")
+    terms = fits.selectExpr(*key, "rows_used", "inline_outer(terms)").where("baseline IS NOT TRUE")
     name = f"if(predictor IS NULL, '{INTERCEPT}', concat_ws('=', predictor, factor_level))"
     return terms.selectExpr(*key, f"{name} AS term", "estimate", "aliased", "rows_used")

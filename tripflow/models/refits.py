@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 from tripflow.functions import clock
 from tripflow.functions.values import computed_once, quoted
 from tripflow.models import least_squares
-from tripflow.models.cells import add_cells, cell_sums, pairwise_cells
-from tripflow.models.least_squares import FIT_SCHEMA, MAX_CELLS, level_columns, sum_columns
+from tripflow.models.cells import cell_moments, merge_cells, pairwise_cells
+from tripflow.models.least_squares import (
+    CELL_ROWS,
+    FIT_SCHEMA,
+    level_columns,
+    mean_columns,
+    moment_columns,
+    product_columns,
+)
 from tripflow.operators.cleaning import is_complete, usable_rows
 from tripflow.operators.joining import time_of
 from tripflow.plans import Formula, Recipe
@@ -30,10 +37,11 @@ cloudpickle.register_pickle_by_value(sys.modules[Formula.__module__])
 def fit_per_group(table: DataFrame, recipe: Recipe, key: Sequence[str]) -> DataFrame:
     """One fit for each key; rows with a missing key are left out.
 
-    Only cells are shuffled by key, so a group that holds a third of all rows is as small as any other by then.
+    Only cells are shuffled by key, so a group that holds a third of all rows is as small as any other by then. A
+    group too wide for the formula's limits has nulls for its fit, and does not affect the others.
     """
     rows = usable_rows(table, recipe).where(is_complete(table, key))
-    cells = pairwise_cells(cell_sums(rows, recipe.formula, key), recipe.formula, key)
+    cells = pairwise_cells(cell_moments(rows, recipe.formula, key), recipe.formula, key)
     return _solve_groups(cells.repartition(*key), recipe.formula, key)
 
 
@@ -44,28 +52,31 @@ def fit_per_slice(table: DataFrame, recipe: Recipe, grain: str, window: int = 1)
     formula = recipe.formula
     cells = _cells_by_slice(table, recipe, grain)
     if window == 1:
-        return _solve_groups(cells.repartition(SLICE), formula, [SLICE])
+        return _solve_slices(cells.repartition(SLICE), formula)
 
     later = f"{SLICE} + age * INTERVAL '1' {grain.upper()} AS {SLICE}"
     spread = cells.selectExpr("*", f"explode(sequence(0, {window - 1})) AS age")
-    spread = spread.selectExpr(later, "age", *level_columns(formula), *sum_columns(formula))
-    windows = add_cells(spread, formula, [SLICE], F.min("age").alias("age"))
+    spread = spread.selectExpr(later, "age", *level_columns(formula), *moment_columns(formula))
+    windows = merge_cells(spread, formula, [SLICE], F.min("age").alias("age"))
     has_own_rows = F.min("age").over(Window.partitionBy(SLICE)) == 0
-    return _solve_groups(windows.withColumn("age", has_own_rows).where("age").drop("age"), formula, [SLICE])
+    return _solve_slices(windows.withColumn("age", has_own_rows).where("age").drop("age"), formula)
 
 
 def fit_running(table: DataFrame, recipe: Recipe, grain: str) -> DataFrame:
-    """For each hour, day or month with rows, a fit on all rows up to its end.
+    """For each hour, day or month with rows, a fit on all rows up to its end."""
+    return solve_running_cells(_cells_by_slice(table, recipe, grain), recipe.formula, grain)
+
+
+def solve_running_cells(cells: DataFrame, formula: Formula, grain: str) -> DataFrame:
+    """The same from pairwise cells per slice.
 
     Months are solved in parallel. Each gets its own cells and one total of all earlier months, so neither the work
     nor any task grows with the square of the number of slices.
     """
-    formula = recipe.formula
-    cells = _cells_by_slice(table, recipe, grain).withColumn("month", F.expr(clock.slice_start(SLICE, "month")))
-    cells = materialized(cells)
+    cells = materialized(cells.withColumn("month", F.expr(clock.slice_start(SLICE, "month"))))
     last_month, busiest = cells.groupBy("month").count().agg(F.max("month"), F.max("count")).first()
-    if busiest and busiest > MAX_CELLS:
-        raise ValueError(f"{formula} has more than {MAX_CELLS} cells in one month; use a coarser grain")
+    if busiest and busiest > formula.max_cells:
+        raise ValueError(f"{formula} has more cells in one month than max_cells; use a coarser grain")
     if last_month:
         cells = cells.unionByName(_earlier_totals(cells, formula, clock.time_literal(last_month)))
     fits = cells.groupBy("month").applyInArrow(
@@ -76,11 +87,29 @@ def fit_running(table: DataFrame, recipe: Recipe, grain: str) -> DataFrame:
 
 def _earlier_totals(cells: DataFrame, formula: Formula, last_month: str) -> DataFrame:
     """For each month that has cells, each cell's total over all earlier months, dated a second before the month."""
-    levels = level_columns(formula)
+    levels, means = level_columns(formula), mean_columns(formula)
     by_cell = f"{'PARTITION BY ' + ', '.join(levels) if levels else ''} ORDER BY month"
-    totals = add_cells(cells, formula, ["month"]).selectExpr(
+
+    def so_far(value: str) -> str:
+        return f"sum({value}) OVER ({by_cell})"
+
+    months = merge_cells(cells.where(f"{CELL_ROWS} > 0"), formula, ["month"])
+    months = months.selectExpr("*", *(f"first({mean}) OVER ({by_cell}) AS first_{mean}" for mean in means))
+    shifts = {mean: so_far(f"{CELL_ROWS} * ({mean} - first_{mean})") for mean in means}
+    running_means = (
+        f"first_{mean} + {shift} / {so_far(CELL_ROWS)} AS running_{mean}" for mean, shift in shifts.items()
+    )
+    months = months.selectExpr("*", f"{so_far(CELL_ROWS)} AS running_rows", *running_means)
+    gaps = (f"coalesce({mean} - lag(running_{mean}) OVER ({by_cell}), 0) AS gap_{i}" for i, mean in enumerate(means))
+    weight = f"{CELL_ROWS} * (running_rows - {CELL_ROWS}) / running_rows"
+    totals = months.selectExpr("*", f"{weight} AS weight", *gaps).selectExpr(
         *levels,
-        *(f"sum({name}) OVER ({by_cell}) AS {name}" for name in sum_columns(formula)),
+        f"running_rows AS {CELL_ROWS}",
+        *(f"running_{mean} AS {mean}" for mean in means),
+        *(
+            f"{so_far(f'{name} + weight * gap_{i} * gap_{j}')} AS {name}"
+            for name, (i, j) in product_columns(formula).items()
+        ),
         f"{clock.slice_end('month', 'month')} AS first_use",
         f"lead(month, 1, {last_month}) OVER ({by_cell}) AS last_use",
     )
@@ -95,10 +124,17 @@ def _cells_by_slice(table: DataFrame, recipe: Recipe, grain: str) -> DataFrame:
     time = f"{computed_once(time_of(table, recipe.time_column))} AS _time"
     timed = usable_rows(table, recipe).selectExpr(*map(quoted, recipe.formula.columns), time)
     sliced = timed.where("_time IS NOT NULL").withColumn(SLICE, F.expr(clock.slice_start("_time", grain)))
-    cells = cell_sums(sliced, recipe.formula, [SLICE])
+    cells = cell_moments(sliced, recipe.formula, [SLICE])
     return pairwise_cells(cells, recipe.formula, [SLICE])
 
 
+def _solve_slices(cells: DataFrame, formula: Formula) -> DataFrame:
+    too_wide = F.raise_error(
+        F.format_string("The fit for %s is beyond max_terms or max_cells", F.col(SLICE).cast("string"))
+    )
+    return _solve_groups(cells, formula, [SLICE]).withColumn("rows_used", F.coalesce("rows_used", too_wide))
+
+
 def _solve_groups(cells: DataFrame, formula: Formula, key: Sequence[str]) -> DataFrame:
     """Solve cells that are already partitioned by their key, thousands of groups to an Arrow batch."""
     key = list(key)

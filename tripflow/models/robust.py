@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.values import double, quoted
-from tripflow.models.cells import cell_sums, collect_products, collect_products_by
-from tripflow.models.least_squares import CrossProducts, Fits
+from tripflow.models.cells import cell_moments, collect_moments, collect_moments_by, weighted_cell_moments
+from tripflow.models.least_squares import Moments, Fits
 from tripflow.models.linear import LinearModel, as_models
 from tripflow.models.scoring import ModelBank
 from tripflow.operators.cleaning import usable_rows
@@ -20,19 +20,23 @@ _LEAST_DAMPING = 0.01
 
 @dataclass(frozen=True)
 class _Point:
-    """Coefficients, their loss, and the weighted cross products of the rows inside and outside the threshold."""
+    """Coefficients, their loss, and the weighted moments of the rows inside and outside the threshold."""
 
     fit: Fits
     loss: float
-    products: CrossProducts
+    moments: Moments
 
     def step(self, damping: float) -> tuple[np.ndarray, float]:
         """A change of the coefficients and the gain it promises. Damping 0 is Newton's step; 1 always gains."""
-        inside, outside = self.products.stack
-        system = inside + damping * outside
-        system[-1] = system[:, -1] = gradient = (inside + outside)[-1]
-        change = self.products.with_stack(system[None]).solve(self.fit.independent).estimate
-        return change, float(change[0] @ gradient[:-1]) / 2
+        inside, outside = self.moments.take([0]), self.moments.take([1])
+        curvature, whole = inside.merged(outside.weighted(damping)), inside.merged(outside)
+        # The label's column holds residuals. Their products with the centred terms are the gradient.
+        residual_sum = whole.rows[0] * whole.mean[0, -1]
+        gradient = whole.scatter[0, :-1, -1] + residual_sum * (whole.mean - curvature.mean)[0, :-1]
+        curvature.scatter[0, :-1, -1] = curvature.scatter[0, -1, :-1] = gradient
+        curvature.mean[0, -1] = residual_sum / curvature.rows[0]
+        change = curvature.solve(self.fit.independent).estimate
+        return change, float(change[0, 1:] @ gradient[1:] + residual_sum * curvature.mean[0, -1]) / 2
 
 
 def fit_huber(
@@ -47,15 +51,17 @@ def fit_huber(
     formula = recipe.formula
     rows = spread(usable_rows(table, recipe).select(*formula.columns)).persist()
     try:
-        start = collect_products(cell_sums(rows, formula), formula).solve()
+        plain = collect_moments(cell_moments(rows, formula), formula)
+        origin = [*(plain.mean[0, plain.terms.index((name, None))] for name in formula.numeric), 0.0]
+        start = plain.solve()
         if not start.rows[0]:
             return None
-        best, damping = _evaluate(rows, formula, start, threshold), 0.5
+        best, damping = _evaluate(rows, formula, start, threshold, origin), 0.5
         for _ in range(max_passes):
             if not start.squared_error[0] or best.step(_LEAST_DAMPING)[1] <= tolerance * best.loss:
                 return replace(as_models(best.fit, formula)[0], rmse=None), best.loss / start.rows[0]
             change, promised = best.step(damping)
-            trial = _evaluate(rows, formula, replace(start, estimate=best.fit.estimate + change), threshold)
+            trial = _evaluate(rows, formula, replace(start, estimate=best.fit.estimate + change), threshold, origin)
             kept_promise = (best.loss - trial.loss) / promised
             if kept_promise > 0:
                 best = trial
@@ -68,7 +74,7 @@ def fit_huber(
         rows.unpersist()
 
 
-def _evaluate(rows: DataFrame, formula: Formula, fit: Fits, threshold: float) -> _Point:
+def _evaluate(rows: DataFrame, formula: Formula, fit: Fits, threshold: float, origin: list[float]) -> _Point:
     # A bank keeps the coefficients out of the generated code, so every pass reuses what the first one compiled.
     bank = ModelBank(as_models(fit, formula))
     residual = F.expr(f"{quoted(formula.label)} - {bank.value()}")
@@ -76,8 +82,8 @@ def _evaluate(rows: DataFrame, formula: Formula, fit: Fits, threshold: float) ->
     weighted = bank.each_row_per_model(rows).withColumn(formula.label, residual).selectExpr(
         "*", f"{size} > {limit} AS _outside", f"{limit} / greatest({size}, {limit}) AS _weight"
     )
-    cells = cell_sums(weighted, formula, ["_outside"], weight="_weight")
-    _, products = collect_products_by(cells, formula, "_outside", [False, True])
-    inside, outside = products.stack
-    rows_outside = fit.rows[0] - inside[0, 0]
-    return _Point(fit, inside[-1, -1] / 2 + outside[-1, -1] - rows_outside * threshold**2 / 2, products)
+    cells = weighted_cell_moments(weighted, formula, ["_outside"], "_weight", origin)
+    _, moments = collect_moments_by(cells, formula, "_outside", [False, True])
+    inside, outside = moments.scatter[:, -1, -1] + moments.rows * moments.mean[:, -1] ** 2
+    rows_outside = fit.rows[0] - moments.rows[0]
+    return _Point(fit, inside / 2 + outside - rows_outside * threshold**2 / 2, moments)

@@ -1,15 +1,16 @@
 """Fits judged on rows they have not seen. No function here reads the rows once per candidate model."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.models.cells import cell_sums, collect_products, collect_products_by
+from tripflow.models.cells import cell_moments, collect_moments, collect_moments_by
 from tripflow.models.evaluation import ERROR_MEASURES_SCHEMA, error_measures, with_error
-from tripflow.models.least_squares import CrossProducts
+from tripflow.models.least_squares import Moments
 from tripflow.models.linear import as_models
 from tripflow.models.scoring import POSITION, PREDICTION, ModelBank
 from tripflow.operators.cleaning import usable_rows
@@ -23,10 +24,10 @@ from tripflow.sources.columnar import local_table
 def backtest_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
     """Test each month's arrivals with a model of everything that had arrived before the month began.
 
-    The first pass gives all the models; the second is needed because an absolute error is not a function of sums.
+    The first pass gives all the models; the second is needed because an absolute error is not a function of moments.
     """
-    rows, months, products = _by_arrival_month(table, recipe)
-    models = as_models(products.with_stack(_before_each(products.stack)).solve(), recipe.formula)
+    rows, months, moments = moments_by_arrival_month(table, recipe)
+    models = as_models(moments.before_each().solve(), recipe.formula)
     if len(months) < 2:
         schema = f"{SLICE} date, train_rows bigint, test_rows bigint, {ERROR_MEASURES_SCHEMA}"
         return local_table(table.sparkSession, [], schema)
@@ -40,13 +41,13 @@ def backtest_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def cross_validate_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
-    """Hold out each month's arrivals in turn and fit all the others. One pass gives the sums for every fold."""
-    _, months, products = _by_arrival_month(table, recipe)
-    # Adding the other months avoids the cancellation that subtracting a dominant month from the total would bring.
-    others = _before_each(products.stack) + _before_each(products.stack[::-1])[::-1]
-    fits = products.with_stack(others).solve()
-    test_rmse = np.sqrt(products.squared_error(fits.estimate) / products.rows)
-    folds = zip(months, map(round, fits.rows), map(round, products.rows), fits.rmse, test_rmse)
+    """Hold out each month's arrivals in turn and fit all the others. One pass gives the moments for every fold."""
+    _, months, moments = moments_by_arrival_month(table, recipe)
+    # Merging the other months avoids the cancellation that subtracting a dominant month from the total would bring.
+    backwards = slice(None, None, -1)
+    fits = moments.before_each().merged(moments.take(backwards).before_each().take(backwards)).solve()
+    test_rmse = np.sqrt(moments.squared_error(fits.estimate) / moments.rows)
+    folds = zip(months, map(round, fits.rows), map(round, moments.rows), fits.rmse, test_rmse)
     schema = f"{SLICE} date, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double"
     return local_table(table.sparkSession, [fold for fold in folds if fold[1]], schema)
 
@@ -58,12 +59,12 @@ def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Seq
     """
     formula, spark = recipe.formula, train.sparkSession
     schema = "penalty_exponent int, train_rmse double, test_rmse double, best boolean"
-    products = collect_products(cell_sums(usable_rows(train, recipe), formula), formula)
-    if not products.rows[0]:
+    moments = collect_moments(cell_moments(usable_rows(train, recipe), formula), formula)
+    if not moments.rows[0]:
         return local_table(spark, [], schema)
-    spread = np.diag(np.append(products.scatter()[0].diagonal()[:-1], 0))
-    fits = products.with_stack(np.array([products.stack[0] + 10.0**e * spread for e in exponents])).solve()
-    repeated = products.with_stack(products.stack.repeat(len(exponents), axis=0))
+    spread = np.diag(np.append(moments.denoised_scatter()[0].diagonal()[:-1], 0))
+    repeated = moments.take([0] * len(exponents))
+    fits = replace(repeated, scatter=repeated.scatter + np.array([10.0**e * spread for e in exponents])).solve()
     train_rmse = np.sqrt(repeated.squared_error(fits.estimate) / repeated.rows)
 
     bank = ModelBank(as_models(fits, formula))
@@ -77,11 +78,7 @@ def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Seq
     return local_table(spark, [(*fit, fit[0] == best) for fit in zip(exponents, train_rmse, test_rmse)], schema)
 
 
-def _by_arrival_month(table: DataFrame, recipe: Recipe) -> tuple[DataFrame, list[date], CrossProducts]:
+def moments_by_arrival_month(table: DataFrame, recipe: Recipe) -> tuple[DataFrame, list[date], Moments]:
+    """The usable rows with their month of arrival, the months that have any, oldest first, and each one's moments."""
     rows = with_month(usable_rows(table, recipe), ARRIVED_AT)
-    return rows, *collect_products_by(cell_sums(rows, recipe.formula, [SLICE]), recipe.formula, SLICE)
-
-
-def _before_each(stack: np.ndarray) -> np.ndarray:
-    """For each entry, the total of the entries before it."""
-    return np.concatenate([np.zeros_like(stack[:1]), stack[:-1].cumsum(axis=0)])
+    return rows, *collect_moments_by(cell_moments(rows, recipe.formula, [SLICE]), recipe.formula, SLICE)

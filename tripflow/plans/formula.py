@@ -1,6 +1,6 @@
 """The terms of a model."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -9,11 +9,18 @@ class Formula:
 
     A predictor listed in `categorical` gets one indicator per value except the first in ascending order; any other
     is used as a number. Order matters: of two linearly dependent terms, the later one is set to zero.
+
+    The last three settings guard memory and never change a result. A least-squares solve holds a few matrices of
+    terms² doubles, and a few hundred bytes for each combination of two categorical values. Learners that work on rows
+    hold only the list of values.
     """
 
     label: str
     predictors: tuple[str, ...]
     categorical: tuple[str, ...] = ()
+    max_terms: int = field(default=4_000, compare=False, repr=False)
+    max_cells: int = field(default=1_000_000, compare=False, repr=False)
+    max_levels: int = field(default=1_000_000, compare=False, repr=False)
 
     def __post_init__(self):
         if len(set(self.columns)) != len(self.columns):

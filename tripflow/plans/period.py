@@ -43,10 +43,10 @@ class Arrivals(NamedTuple):
     rows: tuple[int, ...]
 
 
-def is_one_of(months: Iterable[date]) -> str:
-    """SQL condition: the row's `slice_start` is one of these months."""
+def is_one_of(months: Iterable[date], column: str = SLICE) -> str:
+    """SQL condition: the row's `slice_start`, or another date, is one of these months."""
     literals = ", ".join(f"DATE '{month}'" for month in months)
-    return f"{SLICE} IN ({literals})" if literals else "false"
+    return f"{column} IN ({literals})" if literals else "false"
 
 
 def month_start(month: date) -> datetime:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions import clock
 from tripflow.functions.values import quoted
-from tripflow.models.cells import cell_sums
+from tripflow.models.cells import cell_moments
 from tripflow.models.linear import fit_cells
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import is_clean, usable_rows
@@ -28,7 +28,7 @@ def start_model_refresh(
 ) -> StreamingQuery:
     """After each batch with usable rows, publish the least-squares fit on all rows so far.
 
-    The stream's state is the cells' sums, which do not grow with the rows, so no batch is ever read again and the
+    The stream's state is the cells' moments, which do not grow with the rows, so no batch is ever read again and the
     result does not depend on how rows were batched.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder)
@@ -41,7 +41,7 @@ def start_model_refresh(
             store.publish(model)
 
     rows = usable_rows(pace.read(spark, data_path, recipe.imported.delivered_schema), recipe)
-    writer = cell_sums(rows, recipe.formula).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = cell_moments(rows, recipe.formula).writeStream.outputMode("complete").foreachBatch(publish)
     with state_partitions(spark, at_most=_SMALL_STATE_PARTITIONS):
         return pace.start(writer, model_folder)
 
