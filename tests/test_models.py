@@ -8,12 +8,13 @@ from pyspark.errors import PySparkException
 
 from tests.support import brute_force
 from tests.support.awkward import random_rides
+from tests.support.brute_force import far_from_zero, slopes
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.rows import TABLES, arrow_table, deliver_model, frame, ride
+from tests.support.rows import TABLES, arrow_table, deliver, deliver_model, frame, ride
 from tripflow.models import diagnostics
 from tripflow.models.classifier import fit_logistic, probability
 from tripflow.models.design import design_matrix, term_names
-from tripflow.models.evaluation import compare_versions
+from tripflow.models.evaluation import compare_versions, error_by_model_age
 from tripflow.models.forest import ForestSettings, fit_forest, load_forest, publish_forest, score_with_forest
 from tripflow.models.linear import coefficient_rows, coefficient_table, fit_linear, fit_sample
 from tripflow.models.refits import fit_per_group, fit_per_slice, fit_running
@@ -84,11 +85,55 @@ def test_a_fit_does_not_depend_on_partitioning(spark):
     assert_same_rows(coefficient_table(spark, one), coefficient_table(spark, many))
 
 
-def test_an_identifier_used_as_a_category_is_refused(spark):
-    rows = small(spark, [(1, f"level {index}", 1) for index in range(2500)])
-    for attempt in (fit_linear, design_matrix):
-        with pytest.raises(ValueError, match="identifier"):
-            attempt(rows, SMALL)
+def test_one_odd_row_among_three_million_keeps_its_predictor(spark):
+    recipe = replace(SMALL, formula=Formula("tip_amount", ("pickup_week",)))
+    rows = spark.range(3_000_000).selectExpr(
+        "if(id = 0, 51D, 52D) AS pickup_week", "if(id = 0, 30D, id % 3) AS tip_amount"
+    )
+    assert fit_linear(rows, recipe).slope("pickup_week") == pytest.approx(-29, abs=1e-5)
+    assert rows_of(diagnostics.correlations(rows, recipe))[0][-1] == pytest.approx(-0.0205, abs=1e-4)
+
+
+def test_a_predictor_far_from_zero_is_fitted_and_its_copy_is_not(spark):
+    rides, centred = far_from_zero()
+    table, months = frame(spark, "train_rides", rides), centred.pickup_datetime.str[:7]
+    assert_same_rows(
+        slopes(coefficient_table(spark, fit_linear(table, TAXI))),
+        slopes(brute_force.terms(centred)),
+        rel=1e-5,
+        abs=1e-6,
+    )
+    last = coefficient_rows(fit_running(table, TAXI, "month"), ["slice_start"]).where(
+        f"slice_start = '{months.max()}-01'"
+    )
+    assert_same_rows(slopes(last.drop("slice_start")), slopes(brute_force.terms(centred)), rel=1e-5, abs=1e-6)
+
+
+def test_two_thousand_and_one_levels_are_fitted_by_every_learner(spark):
+    rows = small(spark, [(x, f"level {index:04d}", index % 2 + x) for index in range(2001) for x in (0, 1)])
+    model = fit_linear(rows, SMALL)
+    assert model.effects("vendor_id") == pytest.approx(
+        {f"level {index:04d}": index % 2 for index in range(2001)}, abs=1e-8
+    )
+    matrix = design_matrix(rows, SMALL).selectExpr("size(features)", "array_position(slice(features, 3, 2000), 1D)")
+    assert sorted(set(rows_of(matrix))) == [(2002, index) for index in range(2001)]
+    assert len(fit_logistic(rows, SMALL, max_iterations=2).terms) == 2003
+    assert score_with_forest(rows, fit_forest(rows, SMALL, ForestSettings(trees=1, max_depth=1)), SMALL).count() == 4002
+
+
+def test_limits_on_memory_are_settings_and_a_wide_group_fails_alone(spark):
+    recipe = replace(SMALL, formula=replace(SMALL.formula, max_terms=6, max_cells=9, max_levels=5))
+    rides = [
+        ride(medallion=cab, vendor_id=f"V{n}")
+        for cab, levels in (("a", 1), ("b", 7), ("c", 2), ("d", 30))
+        for n in range(levels)
+    ]
+    rows = frame(spark, "train_rides", rides)
+    for attempt, setting in ((fit_linear, "max_terms"), (design_matrix, "max_levels")):
+        with pytest.raises(ValueError, match=setting):
+            attempt(rows.where("medallion = 'b'"), recipe)
+    fits = coefficient_rows(fit_per_group(rows, recipe, ["medallion"]), ["medallion"]).where("term = 'intercept'")
+    assert_same_rows(fits.select("medallion", "estimate"), [("a", 2.0), ("b", None), ("c", 2.0), ("d", None)])
 
 
 def test_measures_that_divide_by_zero_are_null(spark):
@@ -175,12 +220,12 @@ def test_the_classifier_copes_with_a_single_class(spark, tip):
     assert rows.select(probability(rows, fit_logistic(rows, SMALL))).first()[0] == pytest.approx(tip, abs=0.01)
 
 
-def test_the_newest_version_is_current_and_older_ones_stay(spark, tmp_path):
+def test_a_publication_is_current_at_once_and_other_versions_stay(spark, tmp_path):
     store = ModelStore(spark, deliver_model(tmp_path, 40, datetime(2100, 1, 1), 7.0), SMALL)
     assert store.current().intercept == 7
     version = store.publish(fit_linear(small(spark, EXACT), SMALL))
-    assert version.model_id == 41
-    assert [model.intercept for model in (store.current(), *store.load(store.timeline()))] == pytest.approx([1, 7, 1])
+    assert version.model_id == 41 and version.published_at.year < 2100
+    assert [model.intercept for model in (store.current(), *store.load(store.timeline()))] == pytest.approx([1, 1, 7])
 
 
 def test_what_a_killed_publication_left_behind_is_never_loaded(spark, tmp_path):
@@ -229,6 +274,22 @@ def test_many_versions_are_compared_with_their_predecessors(spark, tmp_path):
     assert_same_rows(compared, [(100 - n, 3, float(n**2), float(n**2), 2.0 * n - 1 if n else None) for n in range(40)])
 
 
+def test_the_plans_that_compare_versions_do_not_grow_with_them(spark, tmp_path):
+    start, rides, sizes = datetime(2015, 1, 1), frame(spark, "score_rides", [ride()]), []
+    for count in (3, 3000):
+        hourly = [
+            {"model_id": n, "published_at": start + timedelta(hours=n), "intercept": 2.0 + n} for n in range(count)
+        ]
+        for table, rows in (("tip_models", hourly), ("tip_model_terms", [])):
+            deliver(tmp_path / str(count), table, rows)
+        store = ModelStore(spark, str(tmp_path / str(count)), TAXI)
+        compared, by_age = compare_versions(store, rides, TAXI), error_by_model_age(store, rides, TAXI)
+        assert sorted(rows_of(compared.select("model_id", "mae"))) == [(n, n) for n in range(count)]
+        assert sum(row.predictions for row in by_age.collect()) == count
+        sizes.append(sum(len(report._jdf.queryExecution().analyzed().toString()) for report in (compared, by_age)))
+    assert sizes[1] < 1.1 * sizes[0]
+
+
 def test_only_a_fully_published_forest_is_loaded(spark, tmp_path):
     with pytest.raises(ModelNotFound, match=str(tmp_path)):
         load_forest(spark, str(tmp_path))

@@ -1,11 +1,18 @@
 """Wall-clock times. No expression here depends on the session's time zone or ANSI setting."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _TIME_TEXT = r"r'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z'"
 
 GRAINS = ("hour", "day", "month")
+BUSINESS_DAY = "business_day"
+SCHEDULES = (*GRAINS, BUSINESS_DAY)
+
+
+def now() -> datetime:
+    """The present on the wall clock of UTC."""
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def time_literal(moment: datetime) -> str:
@@ -65,6 +72,13 @@ def slice_end(start: str, grain: str) -> str:
     return f"({start} + INTERVAL '1' {_checked(grain).upper()})"
 
 
+def scheduled_slice(time: str, schedule: str) -> tuple[str, str]:
+    """The start and end of the slice that takes the time. For business days, a weekend goes with the next Monday."""
+    if schedule != BUSINESS_DAY:
+        return (start := slice_start(time, schedule)), slice_end(start, schedule)
+    return scheduled_slice(f"date_add({day_of(time)}, if(weekday({time}) < 5, 0, 7 - weekday({time})))", "day")
+
+
 def _checked(grain: str) -> str:
     if grain not in GRAINS:
         raise ValueError(f"Unknown grain {grain!r}; expected one of {', '.join(GRAINS)}")

@@ -4,11 +4,12 @@ import pkgutil
 import runpy
 from collections.abc import Callable
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.functions import clock
 from tripflow.operators.slicing import arrived_in, due_months, monthly_arrivals
 from tripflow.plans import Feed
 from tripflow.plans.period import ALWAYS, SLICE, Period, month_end
@@ -45,7 +46,7 @@ def run_analysis(
     storage.require_apart(spark, output, data_path)
     table, runs = read_deliveries(spark, data_path, feed), RunLog(spark, output, "analyse")
     arrivals = monthly_arrivals(table)
-    now = now or datetime.now(timezone.utc).replace(tzinfo=None)
+    now = now or clock.now()
     due = due_months(arrivals, runs.coverage(arrivals=arrivals), period)
     ready = [month for month in due if month_end(month) <= now]
 

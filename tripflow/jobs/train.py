@@ -29,8 +29,8 @@ def train(
 ) -> LinearModel | None:
     """Import joined files, clean them, fit the recipe's formula and publish the model as the current version.
 
-    The tables `imported` and `cleaned` are replaced below `staging`, by default a folder of this job's own on shared
-    storage. Without usable rows nothing is published, the earlier version stays current, and None is returned.
+    The tables `imported` and `cleaned` are replaced below `staging`, by default a folder of this job's own.
+    Without usable rows nothing is published, the earlier version stays current, and None is returned.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder)
     staging = staging or storage.staging_folder(spark, "train", model_folder)
@@ -64,7 +64,8 @@ def retrain_by_slice(
     """Publish one version for each hour, day or month of the recipe's time column, and return the stored fits.
 
     Each is fitted on the last `window` slices, or on all history if that is None. Slices outside the period and fits
-    on fewer than `min_rows` rows are not published. A rerun adds a version only where late rows changed a fit.
+    on fewer than `min_rows` rows are not published. A rerun adds a version only where changed rows changed a fit.
+    A slice in the future, such as one from a reset clock, is stored but does not become the current version.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder)
     table = read_feed(spark, data_path, recipe.imported, data_format, by_header=True)

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from tripflow.functions import clock
 from tripflow.functions.values import computed_once, quoted
 from tripflow.models.linear import LinearModel
-from tripflow.models.scoring import POSITION, PREDICTION, ModelBank, linear_value
+from tripflow.models.scoring import POSITION, PREDICTION, coefficients_by_version, linear_value, version_value
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import usable_rows
 from tripflow.operators.joining import time_of
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.sketches import quantiles_by
 from tripflow.plans import Recipe
-from tripflow.sources.columnar import local_table
 
 ERROR_MEASURES_SCHEMA = "rmse double, mae double, mean_error double"
 
@@ -85,16 +84,14 @@ def compare_versions(store: ModelStore, table: DataFrame, recipe: Recipe) -> Dat
 
     The table is read once, whatever the number of versions, and only one row per version and task is shuffled.
     """
-    timeline = store.timeline()
-    if not timeline:
-        return local_table(store.spark, [], "model_id bigint, rows bigint, rmse double, mae double, mean_change double")
-    bank = ModelBank(store.load(timeline))
-    predictions = [f"{bank.value()} AS {PREDICTION}", f"{bank.value(f'{POSITION} - 1')} AS _preceding"]
-    scored = with_error(bank.each_row_per_model(usable_rows(table, recipe)).selectExpr("*", *predictions), recipe)
-    change = F.expr(f"avg(abs({PREDICTION} - _preceding)) AS mean_change")
-    versions = scored.groupBy(POSITION).agg(F.expr("count(*) AS rows"), *error_measures(), change)
-    model_id = f"array({', '.join(f'{version.model_id}L' for version in timeline)})[{POSITION}] AS model_id"
-    return versions.selectExpr(model_id, "rows", "rmse", "mae", "mean_change")
+    rows = usable_rows(table, recipe)
+    predictions = [
+        f"{version_value(rows, recipe.formula)} AS {PREDICTION}",
+        f"if({POSITION} > 1, {version_value(rows, recipe.formula, '_preceding')}, NULL) AS _earlier",
+    ]
+    scored = with_error(_with_each_version(rows, store).selectExpr("*", *predictions), recipe)
+    change = F.expr(f"avg(abs({PREDICTION} - _earlier)) AS mean_change")
+    return scored.groupBy("model_id").agg(F.expr("count(*) AS rows"), *error_measures()[:2], change)
 
 
 def error_by_model_age(store: ModelStore, table: DataFrame, recipe: Recipe) -> DataFrame:
@@ -102,13 +99,23 @@ def error_by_model_age(store: ModelStore, table: DataFrame, recipe: Recipe) -> D
 
     Each usable row is scored with every version that had been published by its time, and counts once for each.
     """
-    timeline = store.timeline()
-    if not timeline:
-        return local_table(store.spark, [], f"age_months int, predictions bigint, {ERROR_MEASURES_SCHEMA}")
-    bank = ModelBank(store.load(timeline))
     rows = usable_rows(table, recipe).selectExpr("*", f"{computed_once(time_of(table, recipe.time_column))} AS _as_of")
-    published = f"array({', '.join(clock.time_literal(version.published_at) for version in timeline)})[{POSITION}]"
-    age = f"{clock.month_number('_as_of')} - {clock.month_number(published)} AS age_months"
-    scored = bank.each_row_per_model(rows).where(f"{published} <= _as_of")
-    errors = with_error(scored.selectExpr("*", age, f"{bank.value()} AS {PREDICTION}"), recipe)
+    age = f"{clock.month_number('_as_of')} - {clock.month_number('published_at')} AS age_months"
+    scored = _with_each_version(rows, store).where("published_at <= _as_of")
+    errors = with_error(scored.selectExpr("*", age, f"{version_value(rows, recipe.formula)} AS {PREDICTION}"), recipe)
     return errors.groupBy("age_months").agg(F.expr("count(*) AS predictions"), *error_measures())
+
+
+def _with_each_version(rows: DataFrame, store: ModelStore) -> DataFrame:
+    """Repeat every row for each version, with its coefficients and the `_preceding` ones, to be aggregated at once.
+
+    An absolute error needs the rows; no summary of them gives it. Coefficients are data, so the plan is the same for
+    any number of versions. The window sees one row per version, which the publishing schedule bounds.
+    """
+    in_order = "OVER (ORDER BY published_at, model_id)"
+    listed = store.versions().select("model_id", "published_at")
+    versions = listed.join(coefficients_by_version(rows, store.terms(), store.formula), "model_id").selectExpr(
+        "*", f"row_number() {in_order} AS {POSITION}", f"coalesce(lag(_version) {in_order}, _version) AS _preceding"
+    )
+    repeated = rows.selectExpr("*", f"explode(sequence(1, {max(listed.count(), 1)})) AS {POSITION}")
+    return repeated.join(broadcast_if_small(versions), POSITION)

@@ -4,9 +4,9 @@ Categorical values are matched exactly, by value. A prediction is neither rounde
 the formula's predictors is missing.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
-from datetime import date, datetime
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -63,10 +63,10 @@ def linear_value(rows: DataFrame, model: LinearModel, unseen: UnseenPolicy = "ba
 
 
 class ModelBank:
-    """Several models of one formula, for rows that have all predictors and pick a model by its position.
+    """A few candidate models of one formula, for rows that have all predictors and pick a model by its position.
 
-    Coefficients are held in arrays, so the compiled code is as short for a thousand models as for one, and a row's
-    levels are looked up once instead of once per model.
+    Coefficients are held in arrays, so the compiled code is the same for any of them, and a row's levels are
+    looked up once instead of once per model. Stored versions, whose number has no bound, are joined instead.
     """
 
     def __init__(self, models: Sequence[LinearModel]):
@@ -140,16 +140,18 @@ def with_version_as_of(rows: DataFrame, timeline: Sequence[Version], time_column
     return timed.join(schedule, F.expr(current), "left").drop("_as_of", "_valid_day", "_valid_from", "_valid_until")
 
 
-def version_before(timeline: Sequence[Version], moment: datetime) -> Version | None:
-    """The last version published strictly before the moment."""
-    published = bisect_left(timeline, moment, key=lambda version: version.published_at)
-    return timeline[published - 1] if published else None
+def versions_at_month_end(
+    timeline: Sequence[Version], months: Sequence[date], own_month: bool = False
+) -> dict[date, int]:
+    """The id of the version that was current as each month ended; months before the first version are left out.
 
-
-def versions_at_month_end(timeline: Sequence[Version], months: Sequence[date]) -> dict[date, int]:
-    """The id of the version that was current as each month ended; months before the first version are left out."""
-    versions = {month: version_before(timeline, month_end(month)) for month in months}
-    return {month: version.model_id for month, version in versions.items() if version}
+    With `own_month`, a version dated exactly at the end counts too: that is the one fitted on the month's own rows.
+    """
+    search = bisect_right if own_month else bisect_left
+    published = {
+        month: search(timeline, month_end(month), key=lambda version: version.published_at) for month in months
+    }
+    return {month: timeline[count - 1].model_id for month, count in published.items() if count}
 
 
 def score_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> DataFrame:
@@ -157,6 +159,13 @@ def score_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> Dat
 
     The terms are pivoted to one row per version before the join, so no row is multiplied.
     """
+    value = f"if({is_complete(rows, formula.predictors)}, {version_value(rows, formula)}, NULL)"
+    joined = rows.join(broadcast_if_small(coefficients_by_version(rows, terms, formula)), "model_id", "left")
+    return joined.selectExpr(*map(quoted, rows.columns), f"{value} AS {PREDICTION}")
+
+
+def coefficients_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> DataFrame:
+    """One row per `model_id`, with all its coefficients in `_version`, typed to match the rows' categorical columns."""
     slopes = [f"sum(if(predictor = '{name}', estimate, 0)) AS slope_{i}" for i, name in enumerate(formula.numeric)]
 
     def effects(index: int, factor: str) -> str:
@@ -166,16 +175,17 @@ def score_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> Dat
 
     columns = ["sum(if(predictor IS NULL, estimate, 0)) AS intercept", *slopes]
     columns += [effects(index, factor) for index, factor in enumerate(formula.factors)]
-    versions = terms.groupBy("model_id").agg(F.expr(f"struct({', '.join(columns)}) AS _version"))
+    return terms.groupBy("model_id").agg(F.expr(f"struct({', '.join(columns)}) AS _version"))
+
 
-    parts = [f"_version.slope_{index} * {quoted(name)}" for index, name in enumerate(formula.numeric)]
+def version_value(rows: DataFrame, formula: Formula, version: str = "_version") -> str:
+    """SQL for the prediction under the coefficients in the given column, for rows that have all predictors."""
+    parts = [f"{version}.slope_{index} * {quoted(name)}" for index, name in enumerate(formula.numeric)]
     parts += [
-        f"coalesce(try_element_at(_version.effects_{index}, {level_value(rows, factor)}), 0)"
+        f"coalesce(try_element_at({version}.effects_{index}, {level_value(rows, factor)}), 0)"
         for index, factor in enumerate(formula.factors)
     ]
-    value = f"if({is_complete(rows, formula.predictors)}, {' + '.join(['_version.intercept', *parts])}, NULL)"
-    joined = rows.join(broadcast_if_small(versions), "model_id", "left")
-    return joined.selectExpr(*map(quoted, rows.columns), f"{value} AS {PREDICTION}")
+    return f"({' + '.join([f'{version}.intercept', *parts])})"
 
 
 def _effect(rows: DataFrame, model: LinearModel, factor: str) -> Column:

@@ -1,12 +1,11 @@
 """A folder of published linear model versions."""
 
-import uuid
-from collections.abc import Sequence
-from datetime import datetime, timezone
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
@@ -21,6 +20,13 @@ _VERSION_SCHEMA = f"model_id bigint, published_at timestamp_ntz, formula string,
 _FIT_COLUMNS = (SLICE, "rows_used", "rmse", "terms")
 _DELIVERED_MODELS_SCHEMA = "model_id bigint, published_at timestamp_ntz, intercept double"
 _DELIVERED_TERMS_SCHEMA = "model_id bigint, predictor string, factor_level string, estimate double"
+_SAME_FIT = f"""
+    new.{SLICE} = old.{SLICE} AND new.rows_used = old.rows_used AND abs(new.rmse - old.rmse) <= 1e-9 * (1 + old.rmse)
+    AND forall(
+        zip_with(new.terms, old.terms, (a, b) -> a.predictor <=> b.predictor AND a.factor_level <=> b.factor_level
+                                                 AND abs(a.estimate - b.estimate) <= 1e-9 * (1 + abs(b.estimate))),
+        same -> same
+    )"""
 
 
 class ModelNotFound(FileNotFoundError):
@@ -36,7 +42,10 @@ class Version(NamedTuple):
 
 
 class ModelStore:
-    """The versions of one recipe's model. The latest is current; earlier ones stay available.
+    """The versions of one recipe's model. The latest whose date has come is current; the others stay available.
+
+    So a fit on rows from a reset clock, dated years ahead, is stored but never takes over. Only in a folder that holds
+    nothing but delivered versions is their trainer's order taken as it is.
 
     A version published here is a single row of the table `versions`, and each publication is a single file, so a
     half-written version cannot be seen. Another trainer may deliver versions into the same folder as two tables,
@@ -52,23 +61,40 @@ class ModelStore:
         self._delivered_models = storage.child(folder, f"{recipe.name}_models.parquet")
         self._delivered_terms = storage.child(folder, f"{recipe.name}_model_terms.parquet")
 
+    def versions(self) -> DataFrame:
+        """One row per version: `published_at`, `model_id`, and if fitted here `formula`, `rows_used` and `rmse`."""
+        versions = self._own_versions().select("published_at", "model_id", "formula", "rows_used", "rmse")
+        if not storage.exists(self.spark, self._delivered_models):
+            return versions
+        delivered = read_table(self.spark, self._delivered_models, _DELIVERED_MODELS_SCHEMA)
+        return versions.unionByName(delivered.drop("intercept"), allowMissingColumns=True)
+
     def timeline(self) -> list[Version]:
         """All versions, oldest first. Their number follows the publishing schedule, not the amount of data."""
-        return [Version(row.published_at, row.model_id) for row in self._listing()]
+        rows = self.versions().select("published_at", "model_id", "formula").collect()
+        self._require_own_formula(row.formula for row in rows)
+        return sorted(Version(row.published_at, row.model_id) for row in rows)
+
+    def has_current(self) -> bool:
+        return self._summary().current is not None
 
     def current(self) -> LinearModel:
-        listing = self._listing()
-        if not listing:
+        return self.current_with_id()[1]
+
+    def current_with_id(self) -> tuple[int, LinearModel]:
+        listed = self._summary().current
+        if not listed:
             raise ModelNotFound(self.folder)
-        return self._load(listing[-1:])[0]
+        return listed.model_id, self._load([listed])[0]
 
     def current_rows(self) -> int | None:
         """How many rows the current version was fitted on; None if there is none or its trainer did not say."""
-        listing = self._listing()
-        return listing[-1].rows_used if listing else None
+        listed = self._summary().current
+        return listed and listed.rows_used
 
     def load(self, versions: Sequence[Version]) -> list[LinearModel]:
-        listed = {row.model_id: row for row in self._listing()}
+        wanted = self.versions().where(F.col("model_id").isin([version.model_id for version in versions]))
+        listed = {row.model_id: row for row in wanted.collect()}
         return self._load([listed[version.model_id] for version in versions])
 
     def terms(self) -> DataFrame:
@@ -82,12 +108,10 @@ class ModelStore:
         return reduce(DataFrame.union, parts)
 
     def publish(self, model: LinearModel) -> Version:
-        """Add a version that supersedes all earlier ones."""
+        """Add a version that is current from now on."""
         if model.formula != self.formula:
             raise ValueError(f"{self.folder} holds models of {self.formula}, not of {model.formula}")
-        timeline = self.timeline()
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        version = Version(max([now, *(earlier.published_at for earlier in timeline)]), _next_id(timeline))
+        version = Version(clock.now(), self._summary().next_id)
         terms = [term._asdict() for term in model.terms]
         row = (version.model_id, version.published_at, str(self.formula), None, model.rows_used, model.rmse, terms)
         self._write(local_table(self.spark, [row], _VERSION_SCHEMA).coalesce(1))
@@ -96,14 +120,14 @@ class ModelStore:
     def publish_slices(self, fits: DataFrame, grain: str) -> None:
         """Add each slice's fit as a version that is valid from the slice's end.
 
-        A slice that is already stored with the same number of rows is skipped, so a rerun publishes nothing twice.
+        A fit that equals the slice's latest stored one, rounding apart, is skipped, so a rerun publishes nothing twice.
         """
-        timeline = self.timeline()
-        if timeline:
-            fits = fits.join(self._own_versions().select(SLICE, "rows_used"), [SLICE, "rows_used"], "left_anti")
+        summary = self._summary()
+        if summary.own:
+            fits = fits.alias("new").join(self.slice_fits().alias("old"), F.expr(_SAME_FIT), "left_anti")
         # There is at most one fit per calendar slice. One partition gives consecutive ids and one atomic file.
         versions = fits.repartition(1).sortWithinPartitions(SLICE).select(
-            F.expr(f"{_next_id(timeline)} + monotonically_increasing_id() AS model_id"),
+            F.expr(f"{summary.next_id} + monotonically_increasing_id() AS model_id"),
             F.expr(f"{clock.slice_end(SLICE, grain)} AS published_at"),
             F.lit(str(self.formula)).alias("formula"),
             *_FIT_COLUMNS,
@@ -117,31 +141,30 @@ class ModelStore:
         return versions.where("latest").select(*_FIT_COLUMNS)
 
     def _write(self, versions: DataFrame) -> None:
-        """Into a new folder: an append to a shared one would also commit what a killed job had left behind there."""
-        versions.write.parquet(storage.child(self._published, uuid.uuid4().hex))
+        versions.write.parquet(storage.new_child(self._published))
 
     def _own_versions(self) -> DataFrame:
-        if not storage.exists(self.spark, self._published):
-            return local_table(self.spark, [], _VERSION_SCHEMA)
-        return self.spark.read.schema(_VERSION_SCHEMA).parquet(self._published, recursiveFileLookup=True)
-
-    def _listing(self) -> list:
-        columns = ["published_at", "model_id", "formula", "rows_used", "rmse"]
-        rows = self._own_versions().select(*columns).collect()
-        if storage.exists(self.spark, self._delivered_models):
-            delivered = read_table(self.spark, self._delivered_models, _DELIVERED_MODELS_SCHEMA)
-            rows += delivered.selectExpr(*columns[:2], *(f"NULL AS {name}" for name in columns[2:])).collect()
-        foreign = {row.formula for row in rows} - {None, str(self.formula)}
-        if foreign:
+        return read_table(self.spark, self._published, _VERSION_SCHEMA, missing_ok=True, recursive=True)
+
+    def _summary(self) -> Row:
+        """The `current` version's row, the `next_id`, and how many versions are the folder's `own`."""
+        latest = "max(struct(published_at, model_id, rows_used, rmse))"
+        in_force = f"{latest} FILTER (WHERE published_at <= {clock.time_literal(clock.now())})"
+        summary = self.versions().selectExpr(
+            f"if(count(formula) = 0, {latest}, {in_force}) AS current",
+            "coalesce(max(model_id), 0) + 1 AS next_id",
+            "count(formula) AS own",
+            "array(min(formula), max(formula)) AS formulas",
+        ).first()
+        self._require_own_formula(summary.formulas)
+        return summary
+
+    def _require_own_formula(self, formulas: Iterable[str | None]) -> None:
+        if foreign := set(formulas) - {None, str(self.formula)}:
             raise ValueError(f"{self.folder} holds models of {foreign.pop()}, not of {self.formula}")
-        return sorted(rows, key=lambda row: (row.published_at, row.model_id))
 
     def _load(self, listed: list) -> list[LinearModel]:
         terms = {row.model_id: [] for row in listed}
         for model_id, *term in self.terms().where(F.col("model_id").isin(list(terms))).collect():
             terms[model_id].append(Term(*term))
         return [LinearModel(self.formula, tuple(terms[row.model_id]), row.rows_used, row.rmse) for row in listed]
-
-
-def _next_id(timeline: Sequence[Version]) -> int:
-    return 1 + max((version.model_id for version in timeline), default=0)

@@ -22,11 +22,13 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def read_table(spark: SparkSession, path: str, schema: str | StructType, missing_ok: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str, schema: str | StructType, missing_ok: bool = False, recursive: bool = False
+) -> DataFrame:
     """Read with a declared schema. With `missing_ok`, a table that was never written is empty."""
     if missing_ok and not storage.exists(spark, path):
         return local_table(spark, [], schema if isinstance(schema, str) else schema.toDDL())
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=recursive)
 
 
 def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from datetime import date, datetime, timezone
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions import clock
 from tripflow.plans.period import Arrivals
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table
@@ -67,7 +68,7 @@ class RunLog:
 
     def record(self, runs: Mapping[date, FinishedSlice]) -> None:
         if runs:
-            now = datetime.now(timezone.utc).replace(tzinfo=None)
+            now = clock.now()
             rows = [(m, run.covered_until, list(run.counts.items()), run.input_rows, now) for m, run in runs.items()]
             local_table(self._spark, rows, _SCHEMA).coalesce(1).write.parquet(self._path, mode="append")
 

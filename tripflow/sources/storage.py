@@ -18,6 +18,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def new_child(folder: str) -> str:
+    """A folder for one write. An append to a shared one would also commit what a killed job had left behind there."""
+    return child(folder, uuid.uuid4().hex)
+
+
 def literal_pattern(path: str) -> str:
     """Spark reads every path as a glob pattern; this is the pattern that matches only the path itself."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -115,8 +120,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def staging_folder(spark: SparkSession, job: str, target: str) -> str:
-    """Where a job stages tables by default: the same for each rerun, and different for any other job or target."""
-    return child(shared_folder(spark), "tripflow", "staging", f"{job}-{fingerprint(absolute(spark, target))}")
+    """Where a job stages tables by default: the same in any session, and different for any other job or target.
+
+    That is below `spark.checkpoint.dir`, or without that setting in a hidden folder beside the target.
+    """
+    target = absolute(spark, target)
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    root = child(folder, "tripflow", "staging") if folder else child(target.rstrip("/").rpartition("/")[0], "_staging")
+    return child(root, f"{job}-{fingerprint(target)}")
 
 
 def materialized(table: DataFrame) -> DataFrame:
