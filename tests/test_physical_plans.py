@@ -11,7 +11,7 @@ from tests.support.awkward import random_rides
 from tests.support.compare import assert_same_rows
 from tests.support.rows import deliver, ride
 from tests.support.session import data_folder
-from tripflow.models.cells import cell_sums
+from tripflow.models.cells import cell_moments
 from tripflow.operators import skew
 from tripflow.operators.cleaning import usable_rows
 from tripflow.operators.joining import join_feeds, joined_columns, match_rows
@@ -49,7 +49,7 @@ def operators_above_scans(plan: str):
 
 def test_rules_and_columns_reach_both_scans_of_the_join(data, settings):
     settings(maxMetadataStringLength=10_000)
-    plan = plan_of(cell_sums(usable_rows(join_feeds(data.trips, data.fares, TAXI), TAXI), TAXI.formula), "formatted")
+    plan = plan_of(cell_moments(usable_rows(join_feeds(data.trips, data.fares, TAXI), TAXI), TAXI.formula), "formatted")
     pushed, read = ("".join(re.findall(f"{name}: .*", plan)) for name in ("PushedFilters", "ReadSchema"))
     assert all(f"LessThanOrEqual({name}," in pushed for name in ("tip_amount", "fare_amount", "trip_distance"))
     assert "pickup_longitude" not in read and "tolls_amount" not in read
@@ -117,3 +117,15 @@ def test_copies_of_one_key_are_spread_over_the_joins_tasks(spark, tmp_path, sett
         per_task = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(per_task) == rows
         assert max(per_task) < rows / 3
+
+
+def test_a_key_with_few_rows_but_many_pairs_is_spread_over_tasks(spark, tmp_path, settings):
+    settings(autoBroadcastJoinThreshold="10m")
+    for table in ("trips", "fares"):
+        deliver(tmp_path, table, [ride()] * 6000)
+    data = DataFolder(spark, str(tmp_path))
+    per_task = [
+        count for _, count in join_feeds(data.trips, data.fares, TAXI).groupBy(F.spark_partition_id()).count().collect()
+    ]
+    assert sum(per_task) == 6000**2
+    assert max(per_task) < 6000**2 / 2

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.values import any_of, quoted
@@ -23,11 +22,11 @@ from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import ALWAYS, SLICE, Period
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
-from tripflow.sources.columnar import ROWS, local_table, replace_slices
+from tripflow.sources.columnar import ROWS, local_table, read_table, replace_slices
 from tripflow.sources.formats import read_deliveries
 from tripflow.sources.run_log import FinishedSlice, RunLog
 
-_MAX_LISTED_DAYS = 2_000
+_DAY_BUCKETS = 1 << 14
 
 
 def backfill_joined(
@@ -74,8 +73,8 @@ def grow_joined(
 ) -> DataFrame:
     """Add one folder per month of arrivals, holding the pairs that the month completed.
 
-    A pair belongs to the month in which its later row arrived, so it is added exactly once and a new month changes
-    no earlier folder. Returns one row for every finished run, those of earlier calls included.
+    A pair's `arrived_at` is that of its later row, so it is added exactly once and a new month changes no earlier
+    folder. Returns one row for every finished run, those of earlier calls included.
     """
     left, right = _read_feeds(spark, left_path, right_path, output, recipe)
     log = RunLog(spark, output, "grow")
@@ -83,18 +82,26 @@ def grow_joined(
     inputs, finished = with_history(arrivals), log.finished()
     left_month, right_month = (clock.month_of(f"{side}.{ARRIVED_AT}") for side in "lr")
     extra = [f"greatest({left_month}, {right_month}) AS {SLICE}", f"{left_month} != {right_month} AS waited"]
+    extra.append(f"greatest(l.{ARRIVED_AT}, r.{ARRIVED_AT}) AS {ARRIVED_AT}")
     for months in in_passes(due_months(inputs, log.coverage(arrivals=inputs), period), months_per_pass):
         sides = [feed.where(arrived_by_end_of(months[-1])) for feed in (left, right)]
         if months[0] > min(arrivals) and _time_is_text_key(recipe):
             sides = _on_days_of_new_rows(sides, months, recipe)
         pairs = joined_columns(match_rows(*sides, recipe), recipe, extra)
-        counts = replace_slices(pairs, output, months, recipe.joined_columns, tallies={"waited": "waited"})
+        counts = replace_slices(
+            pairs, output, months, [*recipe.joined_columns, ARRIVED_AT], tallies={"waited": "waited"}
+        )
         for month in months:
             counts[month]["left"], counts[month]["right"] = arrivals[month].rows
         finished |= log.record_months(months, inputs, counts)
     return _growth_report(spark, finished, recipe)
 
 
+def read_grown(spark: SparkSession, output: str, recipe: Recipe = TAXI) -> DataFrame:
+    """The table that `grow_joined` has stored, with each pair's `arrived_at`."""
+    return read_table(spark, output, recipe.joined.delivered_schema, missing_ok=True).drop(SLICE)
+
+
 def _growth_report(spark: SparkSession, runs: Mapping[date, FinishedSlice], recipe: Recipe) -> DataFrame:
     report, table_rows = [], 0
     for month in sorted(runs):
@@ -107,11 +114,14 @@ def _growth_report(spark: SparkSession, runs: Mapping[date, FinishedSlice], reci
 
 
 def _on_days_of_new_rows(sides: list[DataFrame], months: Sequence[date], recipe: Recipe) -> list[DataFrame]:
-    """Keep history out of the shuffle: an old row can only find a partner if a new row has a key of the same day."""
-    day = F.substring(recipe.time_column, 1, 10)
-    new_left, new_right = (side.where(arrived_in(months)).select(day) for side in sides)
-    days = [value for (value,) in new_left.union(new_right).distinct().limit(_MAX_LISTED_DAYS + 1).collect()]
-    return sides if len(days) > _MAX_LISTED_DAYS else [side.where(day.isin(days)) for side in sides]
+    """Keep history out of the shuffle: an old row can only find a partner if a new row has a key of the same day.
+
+    Days are hashed into a fixed number of buckets, so that no amount of junk times can make the list long.
+    """
+    day = f"pmod(hash(substring({quoted(recipe.time_column)}, 1, 10)), {_DAY_BUCKETS})"
+    new_left, new_right = (side.where(arrived_in(months)).selectExpr(day) for side in sides)
+    days = ", ".join(str(bucket) for (bucket,) in new_left.union(new_right).distinct().collect())
+    return [side.where(f"{day} IN ({days})") for side in sides]
 
 
 def _time_is_text_key(recipe: Recipe) -> bool:

@@ -1,12 +1,14 @@
-"""Joins in which one key may hold a large share of all rows.
+"""Joins in which one key may hold a large share of all rows, or make a large share of all pairs.
 
 Spark splits a skewed partition by its size in bytes. That misses a key repeated in millions of identical rows, which
-compress to almost nothing, and it does not apply to streams at all. So hot keys are counted and salted here.
+compress to almost nothing, and a key with a few thousand rows on each side, whose pairs run into the millions. So hot
+keys are counted and salted here.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,61 +17,87 @@ from tripflow.functions.values import quoted
 
 SALT = "_salt"
 MIN_HOT_ROWS = 100_000
-_MIN_SAMPLED = 100
+PAIRS_PER_TASK = 2_000_000
+_MIN_SAMPLED = 1_000
 _MAX_HOT_KEYS = 2_000
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The hashes of hot keys, under the side that has more of their rows.
+    """For the hash of each hot key, into how many parts its left and its right rows are dealt.
 
-    That side's rows are dealt out over the salts, and their partners on the other side are sent to every salt.
+    The parts form a grid with one salt per cell. A row goes to every cell of its own part, so each pair meets once.
     """
 
-    salts: int = 1
-    hot_left: Sequence[int] = ()
-    hot_right: Sequence[int] = ()
+    grids: Mapping[int, tuple[int, int]] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, left_keys: DataFrame, right_keys: DataFrame | None = None) -> "Salting":
-        """Find the keys that fill half a shuffle partition or hold 5% of all rows, by counting a sample of keys.
+        """Find the keys that make more pairs than a task should, fill half a shuffle partition, or hold 5% of all rows.
 
-        The sample only decides how the join is laid out; its result is the same with any salting.
+        Keys are counted in a sample, which only decides how the join is laid out; its result is the same with any.
         """
-        partitions = int(left_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        most = min(max(2 * partitions, 20), _MAX_HOT_KEYS)
+        partitions = _partitions(left_keys)
         fraction = min(_MIN_SAMPLED / MIN_HOT_ROWS, 1.0)
         samples = (
-            keys.sample(fraction, seed=1).selectExpr(f"{_hash(keys.columns)} AS key", f"{lean} AS lean")
-            for keys, lean in ((left_keys, 1), (right_keys, -1))
+            keys.sample(fraction, seed=1).selectExpr(f"{_hash(keys.columns)} AS key", f"{is_left} AS is_left")
+            for keys, is_left in ((left_keys, "true"), (right_keys, "false"))
             if keys is not None
         )
-        counts = reduce(DataFrame.union, samples).rollup("key").agg(F.count("*").alias("rows"), F.sum("lean"))
-        # The rollup's total is among the largest counts, and at most `most` keys can reach their share of it.
-        largest = counts.where(f"rows >= {MIN_HOT_ROWS * fraction}").orderBy(F.desc("rows")).limit(most + 1).collect()
-        hot = {key: lean for key, rows, lean in largest if key is not None and rows * most >= largest[0].rows}
-        return cls(4 * partitions, [key for key in hot if hot[key] >= 0], [key for key in hot if hot[key] < 0])
+        counts = reduce(DataFrame.union, samples).rollup("key").agg(
+            F.expr(f"count_if(is_left) / {fraction}D AS left"), F.expr(f"count_if(NOT is_left) / {fraction}D AS right")
+        )
+        # A side that the sample missed may still have rows, so each count is taken to be half a sampled row higher.
+        pairs = (F.col("left") + 0.5 / fraction) * (F.col("right") + 0.5 / fraction)
+        counts = counts.withColumn("tasks", pairs / PAIRS_PER_TASK)
+        work = F.expr(f"greatest(tasks, (left + right) / {MIN_HOT_ROWS})")
+        # The rollup's total comes first.
+        largest = counts.where(work >= 1).orderBy(work.desc(), "key").limit(_MAX_HOT_KEYS + 1).collect()
+        grids = {}
+        for key, left, right, tasks in largest[1:]:
+            share = (left + right) / (largest[0].left + largest[0].right)
+            is_large = left + right >= MIN_HOT_ROWS and share * max(2 * partitions, 20) >= 1
+            if is_large or tasks > 1:
+                grids[key] = _grid(left, right, 4 * partitions if is_large else min(ceil(tasks), 4 * partitions))
+        return cls(grids)
 
     def left(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return self._salted(rows, key, dealt=self.hot_left, repeated=self.hot_right)
+        return self._salted(rows, key, "left", "sequence(_part * _grid.right, (_part + 1) * _grid.right - 1)")
 
     def right(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return self._salted(rows, key, dealt=self.hot_right, repeated=self.hot_left)
+        return self._salted(rows, key, "right", "sequence(_part, _grid.left * _grid.right - 1, _grid.right)")
 
-    def _salted(self, rows: DataFrame, key: Sequence[str], dealt: Sequence[int], repeated: Sequence[int]) -> DataFrame:
+    def _salted(self, rows: DataFrame, key: Sequence[str], side: str, salts: str) -> DataFrame:
         """Add the salt as a column. Without hot keys it is a constant, which Spark drops from the join.
 
         Rows are dealt by position, since copies cannot be told apart by value. They should come from files without
-        a shuffle in between, so that a retried task deals them the same way.
+        a shuffle in between, so that a retried task deals them the same way. The number of partitions is fixed, or
+        Spark would merge the cells again for being small.
         """
-        position = "_metadata.file_path, _metadata.row_index" if rows.isStreaming else "monotonically_increasing_id()"
-        own, every = f"array(int(pmod(xxhash64({position}), {self.salts})))", f"sequence(0, {self.salts - 1})"
-        cases = " ".join(
-            f"WHEN {_hash(key)} IN ({', '.join(f'{value}L' for value in hot)}) THEN {salts}"
-            for hot, salts in ((dealt, own), (repeated, every))
-            if hot
+        if not self.grids:
+            return rows.withColumn(SALT, F.lit(0))
+        entries = ", ".join(f"{hot}L, {_struct(*grid)}" for hot, grid in self.grids.items())
+        is_hot = f"{_hash(key)} IN ({', '.join(f'{hot}L' for hot in self.grids)})"
+        salted = (
+            rows.withColumn("_grid", F.expr(f"if({is_hot}, map({entries})[{_hash(key)}], {_struct(1, 1)})"))
+            .withColumn("_part", F.expr(f"int(pmod(xxhash64(monotonically_increasing_id()), _grid.{side}))"))
+            .withColumn(SALT, F.explode(F.expr(salts)))
         )
-        return rows.withColumn(SALT, F.expr(f"explode(CASE {cases} ELSE array(0) END)" if cases else "0"))
+        return salted.drop("_grid", "_part").repartition(_partitions(rows), *map(quoted, key), SALT)
+
+
+def _grid(left_rows: float, right_rows: float, cells: int) -> tuple[int, int]:
+    """Parts in proportion to the sides' rows, which copies the fewest."""
+    left_parts = min(max(round(sqrt(cells * left_rows / right_rows)), 1), cells) if right_rows else cells
+    return left_parts, ceil(cells / left_parts)
+
+
+def _struct(left_parts: int, right_parts: int) -> str:
+    return f"named_struct('left', {left_parts}, 'right', {right_parts})"
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hash(key: Sequence[str]) -> str:

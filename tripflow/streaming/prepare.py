@@ -1,21 +1,23 @@
 """Join two feeds as they land."""
 
-import json
-from dataclasses import astuple
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.functions.clock import utc_instant
-from tripflow.operators.joining import joined_columns, match_rows, measure_skew
-from tripflow.operators.skew import Salting
+from tripflow.functions.clock import time_literal
+from tripflow.functions.paths import unescaped_uri
+from tripflow.operators.joining import joined_columns, match_rows
 from tripflow.plans import Feed, Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
-from tripflow.streaming.pace import CATCH_UP, Pace, state_partitions
+from tripflow.sources.columnar import read_table, replace_table
+from tripflow.streaming.pace import CATCH_UP, Pace
+
+_FILES_SCHEMA = "is_left boolean, file string, first timestamp_ntz, last timestamp_ntz, batch bigint"
 
 
 def start_prepare(
@@ -26,34 +28,64 @@ def start_prepare(
     recipe: Recipe = TAXI,
     pace: Pace = CATCH_UP,
     max_wait: timedelta = timedelta(days=31),
-    disorder: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
     """Append every pair of rows that share a key and arrived at most `max_wait` apart, either first.
 
-    Each feed must land in order of arrival, give or take `disorder`. The watermarks are on arrival and not on the
-    rows' own times, so a reset clock evicts nothing, and a row is dropped from the state once the slower feed has
-    moved more than `max_wait` past it. Keys that dominate a feed at the first start are salted from then on.
+    No rows are held as state. The job notes the span of arrivals in each file, and joins a batch's files with each
+    other and with those earlier files that are close enough in time. So no row is too late, files may land in any
+    order, and hot keys are measured anew for every batch. Landed files must stay in place for `max_wait`. Each batch
+    replaces a folder of its own, which makes a replay harmless; `streamed_pairs` reads them all.
     """
     storage.require_paths(left_path=left_path, right_path=right_path, output=output)
+    in_time = f"abs(l.{ARRIVED_AT} - r.{ARRIVED_AT}) <= INTERVAL '{max_wait.total_seconds():.0f}' SECOND"
+
+    def landed(path: str, feed: Feed, is_left: bool) -> DataFrame:
+        rows = pace.read(spark, path, feed.delivered_schema)
+        return rows.selectExpr(f"{is_left} AS is_left", "_metadata.file_path AS uri", ARRIVED_AT)
+
+    def add_batch(arrivals: DataFrame, batch_id: int) -> None:
+        files = _files_in_reach(arrivals, batch_id, output, max_wait)
+
+        def rows(feed: Feed, paths: list[str]) -> DataFrame:
+            return spark.read.schema(feed.delivered_schema).parquet(*map(storage.literal_pattern, paths))
+
+        new_left, old_left, new_right, old_right = (
+            [row.file for row in files if row.is_left == is_left and (row.batch == batch_id) == is_new]
+            for is_left in (True, False)
+            for is_new in (True, False)
+        )
+        pairs = [
+            joined_columns(
+                match_rows(rows(recipe.left, left), rows(recipe.right, right), recipe, condition=in_time), recipe
+            )
+            for left, right in ((new_left, new_right + old_right), (old_left, new_right))
+            if left and right
+        ]
+        if pairs:
+            replace_table(reduce(DataFrame.union, pairs), storage.child(output, f"batch={batch_id}"))
+
+    arrivals = landed(left_path, recipe.left, True).union(landed(right_path, recipe.right, False))
+    return pace.start(arrivals.writeStream.foreachBatch(add_batch), output)
+
+
+def streamed_pairs(spark: SparkSession, output: str, recipe: Recipe = TAXI) -> DataFrame:
+    """The joined table that `start_prepare` has stored."""
+    return read_table(spark, output, recipe.joined.schema, missing_ok=True).select(*recipe.joined_columns)
+
 
-    def landed(path: str, feed: Feed) -> DataFrame:
-        rows = pace.read(spark, path, feed.delivered_schema).withColumn(ARRIVED_AT, F.expr(utc_instant(ARRIVED_AT)))
-        return rows.withWatermark(ARRIVED_AT, f"{disorder.total_seconds():.0f} seconds")
-
-    # An interval of seconds alone is added as elapsed time; one of days would follow the session's daylight saving.
-    wait = f"make_interval(0, 0, 0, 0, 0, 0, {max_wait.total_seconds():.0f})"
-    in_time = f"l.{ARRIVED_AT} >= r.{ARRIVED_AT} - {wait} AND l.{ARRIVED_AT} <= r.{ARRIVED_AT} + {wait}"
-    salting = _fixed_salting(spark, left_path, right_path, output, recipe)
-    pairs = match_rows(landed(left_path, recipe.left), landed(right_path, recipe.right), recipe, salting, in_time)
-    with state_partitions(spark):
-        return pace.append_to(joined_columns(pairs, recipe), output)
-
-
-def _fixed_salting(spark: SparkSession, left_path: str, right_path: str, output: str, recipe: Recipe) -> Salting:
-    """The stored state is laid out by salt, so what is measured at the first start is kept beside it."""
-    note = storage.child(output, "_salting")
-    if not storage.read_note(spark, note):
-        left = spark.read.schema(recipe.left.schema).parquet(left_path, recursiveFileLookup=True)
-        right = spark.read.schema(recipe.right.schema).parquet(right_path, recursiveFileLookup=True)
-        storage.write_note(spark, note, json.dumps(astuple(measure_skew(left, right, recipe))))
-    return Salting(*json.loads(storage.read_note(spark, note)))
+def _files_in_reach(arrivals: DataFrame, batch_id: int, output: str, max_wait: timedelta) -> list[Row]:
+    """Note the batch's files, and list them with the earlier ones in which its rows can find partners."""
+    spark, folder = arrivals.sparkSession, storage.child(output, "_landed", "files")
+    spans = arrivals.groupBy("is_left", "uri").agg(F.min(ARRIVED_AT).alias("first"), F.max(ARRIVED_AT).alias("last"))
+    spans = spans.where("first IS NOT NULL").selectExpr("is_left", f"{unescaped_uri('uri')} AS file", "first", "last")
+    stored = replace_table(spans, storage.child(folder, f"batch={batch_id}"))
+    files = stored.withColumn("batch", F.lit(batch_id)).collect()
+    wait, in_reach = f"INTERVAL '{max_wait.total_seconds():.0f}' SECOND", []
+    for is_left in {row.is_left for row in files}:
+        own = [row for row in files if row.is_left == is_left]
+        first, last = time_literal(min(row.first for row in own)), time_literal(max(row.last for row in own))
+        in_reach.append(f"(is_left != {is_left} AND last >= {first} - {wait} AND first <= {last} + {wait})")
+    if batch_id and in_reach:
+        earlier = read_table(spark, folder, _FILES_SCHEMA).where(f"batch < {batch_id}")
+        files += earlier.where(" OR ".join(in_reach)).collect()
+    return files
