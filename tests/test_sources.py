@@ -26,7 +26,7 @@ def test_comma_separated_round_trip_keeps_every_value(spark, tmp_path):
     names = [" padded ", 'a "quote"', "a,b", "line\nbreak", "\r\n", "back\\", "#hash", "ü\U0001f695", "\x00", None]
     rows = list(zip(names, [nan, inf, -inf, -0.0, 1e-300, 0.1, 1e22, None, 5.0, None]))
     assert write_with_header(local_table(spark, rows, PAIR.schema), str(tmp_path / "out")) == len(rows)
-    assert_same_rows(read_by_position(spark, str(tmp_path / "out"), PAIR, multiline=True), rows, rel=0, abs=0)
+    assert_same_rows(read_by_position(spark, str(tmp_path / "out"), PAIR), rows, rel=0, abs=0)
 
 
 def test_reading_by_position_ignores_the_header_and_nulls_unreadable_numbers(spark, tmp_path):
@@ -53,6 +53,26 @@ def test_reading_by_header_follows_each_files_own_header(spark, tmp_path, multil
     assert_same_rows(read_by_header(spark, str(tmp_path), PAIR, multiline), expected)
 
 
+def test_any_number_of_different_headers(spark, tmp_path):
+    for index in range(257):
+        (tmp_path / f"{index}.csv").write_text(
+            f"{',' * (index % 5)}size,extra {index},name\n{',' * (index % 5)}{index},x,n{index}\n"
+        )
+    assert_same_rows(read_by_header(spark, str(tmp_path), PAIR), [(f"n{index}", float(index)) for index in range(257)])
+
+
+@pytest.mark.parametrize("read", [read_by_position, read_by_header])
+def test_a_quoted_line_break_survives_while_other_files_are_still_split(spark, tmp_path, settings, read):
+    settings(files_maxPartitionBytes=200, files_openCostInBytes=0)
+    plain = [{"name": f'n{index}, "q"', "size": float(index)} for index in range(100)]
+    broken = [*plain, {"name": 'two\n"lines",7', "size": 0.5}]
+    write_csv(tmp_path / "plain.csv", plain, PAIR)
+    write_csv(tmp_path / "broken 100%.csv", broken, PAIR)
+    rows = read(spark, str(tmp_path), PAIR)
+    assert_same_rows(rows, [tuple(row.values()) for row in plain + broken])
+    assert rows.selectExpr("spark_partition_id()", "name").where("name LIKE 'n%'").drop("name").distinct().count() > 5
+
+
 def test_a_large_file_has_only_one_header(spark, tmp_path, settings):
     settings(files_maxPartitionBytes=200)
     rows = [{"name": f"n{index}", "size": float(index)} for index in range(100)]
@@ -142,6 +162,14 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.startswith(storage.shared_folder(spark))
 
 
+def test_default_staging_follows_from_the_target_and_not_from_the_session(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.conf), "get", lambda _self, _key, default=None: default)
+    folder = storage.staging_folder(spark, "job", f"{tmp_path}/out")
+    assert folder == storage.staging_folder(spark.newSession(), "job", f"{tmp_path}/x/../out/")
+    assert folder.startswith(f"file:{tmp_path}/_staging/")
+    assert folder != storage.staging_folder(spark, "job", f"{tmp_path}/other")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

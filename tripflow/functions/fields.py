@@ -13,6 +13,7 @@ _PLAIN_NUMBER = {
 }
 # Possessive quantifiers keep a field of any length from overflowing the matcher's stack.
 _FIELD_AND_COMMA = """r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'"""
+_OPEN_LAST_FIELD = r"""r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'"""
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BYTE_ORDER_MARK = "\ufeff"
@@ -25,6 +26,11 @@ def split_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ',', -1))"""
 
 
+def ends_within_quotes(line: str) -> str:
+    """True if the line's last field opens a quote without closing it, so that its record goes on in the next line."""
+    return f"""(contains({line}, '"') AND {line} RLIKE {_OPEN_LAST_FIELD})"""
+
+
 def typed_field(field: str, sql_type: str) -> str:
     """The field as the declared type: null if it is empty or, for a number, anything but a plain number."""
     if sql_type == "string":

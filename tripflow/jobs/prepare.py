@@ -4,9 +4,10 @@ import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripflow.operators.delivered_files import malformed, parse_by_position, well_formed
-from tripflow.operators.joining import join_feeds, measure_skew
+from tripflow.operators.delivered_files import MALFORMED_LINE_COLUMNS, malformed, parse_by_position
+from tripflow.operators.joining import join_feeds
 from tripflow.plans import Feed, Recipe
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
@@ -43,12 +44,22 @@ def prepare_from_lines(
     """Do what `prepare` does straight from the lines of a landing tree, setting malformed ones aside."""
     storage.require_paths(output=output, quarantine=quarantine)
     storage.require_apart(lines.sparkSession, output, quarantine)
-    quarantine_malformed(lines, quarantine, recipe.left, recipe.right)
-    left, right = parse_by_position(lines, recipe.left), parse_by_position(lines, recipe.right)
-    # Measured before malformed lines are told apart, so that this pass reads no numbers.
-    salting = measure_skew(left, right, recipe)
-    joined = join_feeds(well_formed(left, recipe.left), well_formed(right, recipe.right), recipe, salting)
-    return _write_joined(joined, output, success_marker)
+    return _write_joined(join_lines(lines, quarantine, recipe), output, success_marker)
+
+
+def join_lines(lines: DataFrame, quarantine: str, recipe: Recipe = TAXI) -> DataFrame:
+    """The joined table of a landing tree's sound lines; the others replace the quarantine. Each line is parsed once."""
+    folder = storage.scratch_folder(lines.sparkSession, "parsed-lines")
+
+    def parsed(feed: Feed) -> DataFrame:
+        rows = parse_by_position(storage.spread(lines), feed)
+        rows = rows.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+        return replace_table(rows, storage.child(folder, feed.name))
+
+    left, right = parsed(recipe.left), parsed(recipe.right)
+    faulty = (rows.where("reason IS NOT NULL").select(*MALFORMED_LINE_COLUMNS) for rows in (left, right))
+    replace_table(reduce(DataFrame.union, faulty), quarantine)
+    return join_feeds(left.where("reason IS NULL"), right.where("reason IS NULL"), recipe)
 
 
 def malformed_lines(lines: DataFrame, *feeds: Feed) -> DataFrame:

@@ -42,7 +42,7 @@ def prepare_raw_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined ride files built from the well-formed trip and fare lines, as read back."""
     work = scratch_folder(spark, "prepare-lines")
     prepare_from_lines(DataFolder(spark, data_dir).csv_lines, child(work, "joined"), child(work, "quarantine"))
-    return read_by_position(spark, child(work, "joined"), TAXI.joined, multiline=True)
+    return read_by_position(spark, child(work, "joined"), TAXI.joined)
 
 
 def copy_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:

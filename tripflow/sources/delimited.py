@@ -1,52 +1,52 @@
 """Comma-separated files with a header, and bare text for readers that understand neither headers nor quotes."""
 
-import csv
-from collections import defaultdict
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions.paths import unescaped_uri
+from tripflow.functions import fields
 from tripflow.functions.values import all_of, quoted
+from tripflow.operators.sizing import broadcast_if_small
 from tripflow.plans import Feed
 from tripflow.sources import storage
-from tripflow.sources.columnar import local_table
 
 # A doubled quote is one quote and nothing is trimmed, in both directions.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_NOT_BLANK = "trim(value) != ''"
-_MAX_DISTINCT_HEADERS = 256
+_MAX_NAMED_FILES = 1_000
+_URI = "_metadata.file_path"
 
 
-def read_by_position(spark: SparkSession, path: str | list[str], feed: Feed, multiline: bool = False) -> DataFrame:
+def read_by_position(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
     """Read files whose columns are the feed's, in order. The header is skipped and an unreadable number is null.
 
-    `multiline` allows line breaks inside quoted fields, at the price of one task per file instead of one per block.
+    Files are split into blocks for parallel tasks, except those with a line break inside a quoted field, which only a
+    reader that starts at the top can follow. A quick pass over the lines finds them; `multiline` skips that pass and
+    reads every file whole.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, recursiveFileLookup=True)
-    return reader.schema(feed.schema).csv(path)
+    broken = None if multiline else _lines(spark, path).where(fields.ends_within_quotes("value"))
+    return _read(spark, path, feed.schema, broken).drop("uri")
 
 
 def read_by_header(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
     """Read files by the names in each file's own header, giving every column its declared type.
 
-    Spark binds all files of one read to the same positions, so files that differ in their header are read in
-    separate groups. Undeclared columns are ignored, absent ones are null, and the first of a repeated name counts.
+    Undeclared columns are ignored, absent ones are null, and the first of a repeated name counts. The pass that looks
+    for quoted line breaks also picks up the headers. If they differ, each file's layout is joined to its rows, so
+    any number of layouts take one read.
     """
-    headers = _headers(spark, path)
-    samples = headers.groupBy("fingerprint").agg(F.min("file")).limit(_MAX_DISTINCT_HEADERS + 1).collect()
-    if len(samples) > _MAX_DISTINCT_HEADERS:
-        raise ValueError(f"The files in {path} start in more than {_MAX_DISTINCT_HEADERS} ways; do they have headers?")
-    files = defaultdict(list)
-    if len(samples) > 1:
-        for fingerprint, file in headers.collect():
-            files[fingerprint].append(storage.literal_pattern(file))
-    parts = [
-        _read_with_names(spark, files.get(fingerprint, path), _header_names(spark, sample), feed, multiline)
-        for fingerprint, sample in samples
-    ]
-    return reduce(DataFrame.union, parts) if parts else local_table(spark, [], feed.schema)
+    files = storage.materialized(_survey(_lines(spark, path), feed))
+    width, layout, other_layout = files.selectExpr("max(width)", "min(positions)", "max(positions)").first()
+    width, layout = width or 1, layout or [-1] * len(feed.columns)
+    texts = [f"field_{index}" for index in range(width)]
+    broken = None if multiline else files.where("broken")
+    rows = _read(spark, path, ", ".join(f"{name} string" for name in texts), broken)
+    if other_layout in (layout, None):
+        values = [texts[position] if position >= 0 else "NULL" for position in layout]
+    else:
+        layouts = broadcast_if_small(files.select("uri", "positions"))
+        rows = rows.join(layouts, "uri").withColumn("texts", F.array(*texts))
+        values = [f"get(texts, positions[{index}])" for index in range(len(layout))]
+    typed = zip(values, feed.columns.items())
+    return rows.selectExpr(*(f"try_cast({value} AS {kind}) AS {quoted(name)}" for value, (name, kind) in typed))
 
 
 def write_with_header(table: DataFrame, path: str, success_marker: bool = True) -> int:
@@ -78,22 +78,34 @@ def read_bare(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """Every `file` below the path, with a `fingerprint` of its first line."""
-    text = spark.read.text(path, recursiveFileLookup=True).where(f"_metadata.file_block_start = 0 AND {_NOT_BLANK}")
-    lines = text.selectExpr("_metadata.file_path AS uri", "value", "monotonically_increasing_id() AS position")
-    # Fingerprints keep the aggregation on fixed-width values, which spares it a sort of the text.
-    headers = lines.groupBy("uri").agg(F.expr("min_by(xxhash64(value), position) AS fingerprint"))
-    return headers.selectExpr("fingerprint", f"{unescaped_uri('uri')} AS file")
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    text = spark.read.text(path, recursiveFileLookup=True)
+    return text.selectExpr("value", f"{_URI} AS uri", "_metadata.file_block_start AS block").where("trim(value) != ''")
+
+
+def _survey(lines: DataFrame, feed: Feed) -> DataFrame:
+    """One row per file: its header's `width`, the `positions` of the feed's columns, and whether it is `broken`."""
+    marked = lines.selectExpr("*", f"{fields.ends_within_quotes('value')} AS broken").where("block = 0 OR broken")
+    # `first` follows the order in which a task reads its block. `collect_set` keeps Spark on a hash aggregation, where
+    # text in an ordinary buffer would make it sort all the lines.
+    header = F.expr("first(value) FILTER (WHERE block = 0) AS header")
+    files = marked.groupBy("uri").agg(header, F.array_max(F.collect_set("broken")).alias("broken"))
+    files = files.withColumn("names", F.expr(fields.split_fields(fields.without_byte_order_mark("header"))))
+    positions = F.transform(F.lit(list(feed.names)), lambda name: F.array_position("names", name).cast("int") - 1)
+    return files.select("uri", "broken", F.size("names").alias("width"), positions.alias("positions"))
 
 
-def _header_names(spark: SparkSession, file: str) -> list[str]:
-    header = spark.read.text(storage.literal_pattern(file)).where(_NOT_BLANK).first().value
-    return next(csv.reader([header]))
+def _read(spark: SparkSession, path: str, schema: str, broken: DataFrame | None) -> DataFrame:
+    """The rows with their file's `uri`. The files listed in `broken` are read whole; all are, if it is None or long."""
 
+    def rows(multiline: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, multiLine=multiline, recursiveFileLookup=True)
+        return reader.schema(schema).csv(path).selectExpr("*", f"{_URI} AS uri")
 
-def _read_with_names(spark: SparkSession, path, names: list[str], feed: Feed, multiline: bool) -> DataFrame:
-    fields = {name: f"field_{names.index(name)}" for name in feed.columns if name in names}
-    types = {f"field_{i}": "string" for i in range(len(names))} | {fields[name]: feed.columns[name] for name in fields}
-    columns = [f"cast({fields.get(name, 'NULL')} AS {kind}) AS {quoted(name)}" for name, kind in feed.columns.items()]
-    return read_by_position(spark, path, Feed(feed.name, types), multiline).selectExpr(*columns)
+    if broken is None:
+        return rows(multiline=True)
+    named = [uri for (uri,) in broken.select("uri").distinct().limit(_MAX_NAMED_FILES + 1).collect()]
+    if len(named) > _MAX_NAMED_FILES:
+        return rows(multiline=True)
+    is_broken = F.col("uri").isin(named)
+    return rows(False).where(~is_broken).union(rows(True).where(is_broken)) if named else rows(False)

@@ -6,22 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.clock import wall_clock
 from tripflow.functions.values import quoted
+from tripflow.operators.delivered_files import parse_by_header, parse_by_position, well_formed
 from tripflow.plans import Feed
 from tripflow.plans.feed import ARRIVED_AT, require_known
 from tripflow.sources import delimited
+from tripflow.sources.line_tree import read_landed
 
 CSV = "csv"
 MULTILINE_CSV = "multiline-csv"
 PARQUET = "parquet"
-FORMATS = (CSV, MULTILINE_CSV, PARQUET)
+LANDED = "landed"
+FORMATS = (CSV, MULTILINE_CSV, PARQUET, LANDED)
 
 
 def read_feed(spark: SparkSession, path: str, feed: Feed, data_format: str, by_header: bool = False) -> DataFrame:
-    """The feed's declared columns, in order. Text files bind by position unless `by_header` is set."""
+    """The feed's declared columns, in order. Text files bind by position unless `by_header` is set.
+
+    `landed` is a tree as the copy job stores it, in which each feed has the folder of its name. Lines that cannot be
+    bound by position are left out.
+    """
     if data_format not in FORMATS:
         raise ValueError(f"Unknown format {data_format!r}; expected one of {', '.join(FORMATS)}")
     if data_format == PARQUET:
         return _declared_columns(spark, path, feed.columns)
+    if data_format == LANDED:
+        lines = read_landed(spark, path, keep_carriage_returns=False)
+        rows = parse_by_header(lines, feed) if by_header else well_formed(parse_by_position(lines, feed), feed)
+        return rows.select(*feed.names)
     read = delimited.read_by_header if by_header else delimited.read_by_position
     return read(spark, path, feed, multiline=data_format == MULTILINE_CSV)
 

@@ -37,7 +37,7 @@ def read_line_tree(spark: SparkSession, root: str, keep_carriage_returns: bool =
     root_depth = storage.depth(spark, root) - storage.is_file(spark, root)
     numbered = lines.join(broadcast_if_small(_blocks(lines, root_depth)), _BLOCK)
     line_no = "position - first_position + lines_before + 1"
-    line = "value" if keep_carriage_returns else "if(endswith(value, chr(13)), left(value, length(value) - 1), value)"
+    line = "value" if keep_carriage_returns else _without_return("value")
     return numbered.selectExpr(
         "file_path",
         f"{line_no} AS line_no",
@@ -78,11 +78,12 @@ def land_files(lines: DataFrame, target: str) -> None:
     replace_partitions(with_folder_and_name(lines).withColumns(folders), target, list(folders))
 
 
-def read_landed(spark: SparkSession, target: str) -> DataFrame:
+def read_landed(spark: SparkSession, target: str, keep_carriage_returns: bool = True) -> DataFrame:
     """The lines that `land_files` has stored, in the layout of `read_line_tree`."""
     if not storage.exists(spark, target):
         return local_table(spark, [], LINES_SCHEMA)
-    return spark.read.schema(LINES_SCHEMA).parquet(target, recursiveFileLookup=True)
+    lines = spark.read.schema(LINES_SCHEMA).parquet(target, recursiveFileLookup=True)
+    return lines if keep_carriage_returns else lines.withColumn("line_text", F.expr(_without_return("line_text")))
 
 
 def with_folder_and_name(lines: DataFrame) -> DataFrame:
@@ -90,3 +91,7 @@ def with_folder_and_name(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(
         "*", f"{paths.parent_folder('file_path')} AS source_dir", f"{paths.file_name('file_path')} AS file_name"
     )
+
+
+def _without_return(line: str) -> str:
+    return f"if(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line})"
