@@ -1,16 +1,17 @@
 """The streaming jobs over several batches, restarts and replayed batches."""
 
-import json
 import os
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
+from tests.support import brute_force
 from tests.support.awkward import random_rides
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import csv_line, deliver, deliver_model, file_lines, frame, ride
 from tripflow.jobs.score import predict_clean_rows
+from tripflow.jobs.upsert import current_predictions, prediction_table
 from tripflow.models.linear import coefficient_table, fit_linear
 from tripflow.models.store import ModelNotFound, ModelStore
 from tripflow.operators import skew
@@ -19,9 +20,10 @@ from tripflow.plans.taxi import FARES, TAXI, TRIPS
 from tripflow.streaming import Pace
 from tripflow.streaming.ingest import ingested_files, start_ingest
 from tripflow.streaming.pace import state_partitions, wait_for
-from tripflow.streaming.prepare import start_prepare
+from tripflow.streaming.prepare import start_prepare, streamed_pairs
 from tripflow.streaming.scoring import daily_errors, start_error_monitor, start_scoring, streamed_predictions
 from tripflow.streaming.training import hourly_totals, start_hourly_slices, start_model_refresh
+from tripflow.streaming.upsert import start_upsert
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -69,18 +71,24 @@ def test_the_join_waits_exactly_31_days_across_restarts_and_then_lets_go(spark,
             deliver(tmp_path, table, [ride(medallion=cab, arrived_at=time) for cab, time in rows.items()])
             for table, rows in (("trips", trips), ("fares", fares))
         ]
-        wait_for(query := start_prepare(spark, *paths, output))
-        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        wait_for(start_prepare(spark, *paths, output))
 
     land({"at once": start, "in time": start, "too late": start}, {"at once": start, "fare first": start})
     land({"filler": start + wait}, {"other": start + wait})
     forget_last_commit(output)
     last = start + wait
-    assert land({"fare first": last}, {"in time": last, "too late": last + timedelta(seconds=1)}) == 10
-    assert land({"much later": start + 3 * wait}, {"much later": start + 3 * wait}) == 2
-    joined = spark.read.parquet(output)
+    land({"fare first": last}, {"in time": last, "too late": last + timedelta(seconds=1)})
+    land({"out of order": start}, {"out of order": start + timedelta(days=1)})
+    # Files beyond the wait are never opened again, so made-up damage to them does no harm.
+    for file in tmp_path.glob("*.parquet/part-*"):
+        file.write_bytes(b"damaged")
+    land({"much later": start + 3 * wait}, {"much later": start + 3 * wait})
+    joined = streamed_pairs(spark, output)
     assert joined.dtypes == list(TAXI.joined.columns.items())
-    assert_same_rows(joined.select("medallion"), [("at once",), ("in time",), ("fare first",), ("much later",)])
+    assert_same_rows(
+        joined.select("medallion"),
+        [(cab,) for cab in ("at once", "in time", "fare first", "out of order", "much later")],
+    )
 
 
 def test_ingest_stages_typed_rows_and_quarantines_the_rest_once(spark, tmp_path):
@@ -163,20 +171,51 @@ def test_the_monitor_switches_models_while_running_and_counts_no_row_twice(spark
     assert_same_rows(daily_errors(spark, output), [(day, 1, 2, 1.0, 0.0), (day, 2, 1, 2.0, -2.0)])
 
 
-def test_hot_keys_are_spread_over_the_state_and_still_find_every_partner(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+def test_keys_that_turn_hot_later_are_spread_and_still_find_every_partner(spark, tmp_path, monkeypatch, settings):
+    settings(shuffle_partitions=4)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1000)
+    monkeypatch.setattr(skew, "PAIRS_PER_TASK", 100)
     ordinary, output = random_rides(60, seed=4), f"{tmp_path}/joined"
     ordinary = [row | {"arrived_at": ride()["arrived_at"]} for row in ordinary]
     hot_trip, hot_fare, both = (ride(medallion=cab) for cab in ("hot trips", "hot fares", "both"))
-    feeds = {
-        "trips": [*ordinary, *[hot_trip] * 50, *[hot_fare] * 2, *[both] * 40],
-        "fares": [*ordinary, *[hot_trip] * 3, *[hot_fare] * 50, *[both] * 40],
-    }
-    for _ in range(2):
+    first = {"trips": [*ordinary, hot_fare, hot_fare], "fares": [*ordinary, *[hot_trip] * 3]}
+    later = {"trips": [*[hot_trip] * 50, *[both] * 40], "fares": [*[hot_fare] * 50, *[both] * 40]}
+    for feeds in (first, later):
         wait_for(start_prepare(spark, *(deliver(tmp_path, table, rows) for table, rows in feeds.items()), output))
 
-    _, hot_trips, hot_fares = json.loads((Path(output) / "_salting").read_text())
-    assert (len(hot_trips), len(hot_fares)) == (2, 1)
+    per_file = spark.read.parquet(output).where("medallion = 'both'").groupBy("_metadata.file_path").count()
+    assert max(count for _, count in per_file.collect()) <= 1600 / 2
     monkeypatch.undo()
-    whole = join_feeds(*(frame(spark, table, rows * 2) for table, rows in feeds.items()), TAXI)
-    assert_same_rows(spark.read.parquet(output), whole)
+    whole = join_feeds(*(frame(spark, table, first[table] + later[table]) for table in first), TAXI)
+    assert_same_rows(streamed_pairs(spark, output), whole)
+
+
+def test_the_refreshed_model_keeps_a_predictor_far_from_zero(spark, tmp_path):
+    rides, centred = brute_force.far_from_zero()
+    for batch in (rides[:200], rides[200:]):
+        data = deliver(tmp_path, "train_rides", batch)
+    wait_for(start_model_refresh(spark, data, f"{tmp_path}/models", pace=FILE_BY_FILE))
+    fitted = coefficient_table(spark, ModelStore(spark, f"{tmp_path}/models", TAXI).current())
+    assert_same_rows(brute_force.slopes(fitted), brute_force.slopes(brute_force.terms(centred)), rel=1e-5, abs=1e-6)
+
+
+def test_the_streamed_upsert_ignores_order_replays_and_earlier_models(spark, tmp_path):
+    models, table, later = deliver_model(
+        tmp_path / "m", 1, datetime(2016, 1, 1), 9.0
+    ), f"{tmp_path}/t", datetime(2016, 2, 1)
+    newer = [
+        ride(medallion="corrected", tip_amount=1.0, arrived_at=later),
+        ride(medallion="refunded", fare_amount=-1, arrived_at=later),
+    ]
+    data = deliver(tmp_path, "score_rides", [*newer, ride(medallion="tied", trip_distance=1.0)])
+    with pytest.raises(ModelNotFound, match=f"{tmp_path}/absent"):
+        start_upsert(spark, data, f"{tmp_path}/absent", table)
+    wait_for(start_upsert(spark, data, models, table))
+    forget_last_commit(table)
+    deliver(tmp_path, "score_rides", [ride(medallion=cab) for cab in ("corrected", "refunded", "tied")])
+    wait_for(start_upsert(spark, data, models, table))
+    prediction_table(spark, table).compact()
+    assert prediction_table(spark, table).contenders().count() == 4
+    deliver_model(tmp_path / "m", 2, datetime(2016, 1, 2), 5.0, {"trip_distance": -1.0})
+    result = current_predictions(spark, table, models).select("medallion", "tip_amount", "model_id", "prediction")
+    assert_same_rows(result, [("corrected", 1.0, 2, 2.5), ("tied", 2.0, 2, 4.0)])

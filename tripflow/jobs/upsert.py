@@ -9,7 +9,7 @@ from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import is_clean
 from tripflow.operators.joining import has_key
 from tripflow.operators.slicing import arrived_in, due_months, in_passes, monthly_arrivals, with_month
-from tripflow.plans import Recipe
+from tripflow.plans import Feed, Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import ALWAYS, SLICE, Period
 from tripflow.plans.taxi import TAXI
@@ -32,31 +32,48 @@ def upsert_predictions(
 
     Only a key's latest arrivals decide. A new key is inserted; a corrected one is replaced by its clean row with the
     greatest label, then the greatest prediction; one whose latest rows are all unclean is removed. A removal is kept
-    as a marker, so that applying an older month again cannot bring the key back.
+    as a marker, so that applying an older month again cannot bring the key back. The table stores the deciding
+    rows' predictors, so every prediction comes from the current model, whichever was current when the row was merged.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder, table_path=table_path)
     storage.require_apart(spark, table_path, data_path)
     rows = read_deliveries(spark, data_path, recipe.imported)
-    model = ModelStore(spark, model_folder, recipe).current()
+    ModelStore(spark, model_folder, recipe).current()
     table, log = prediction_table(spark, table_path, recipe), RunLog(spark, table_path, "upsert")
 
-    label = recipe.formula.label
-    keyed = with_month(rows.where(has_key(recipe.imported, recipe.left_key)), ARRIVED_AT)
-    clean = F.expr(f"NOT {fails(is_clean(recipe.ranges))}")
-    outcome = {"clean": clean, label: F.when(clean, rows[label]), PREDICTION: F.when(clean, prediction(rows, model))}
-    changes = keyed.withColumns(outcome)
-    arrivals = monthly_arrivals(rows)
+    changes, arrivals = with_month(deciding_rows(rows, recipe), ARRIVED_AT), monthly_arrivals(rows)
     for months in in_passes(due_months(arrivals, log.coverage(arrivals=arrivals), period), months_per_pass):
         table.merge(changes.where(arrived_in(months)), batches_by=[SLICE])
         log.record_months(months, arrivals)
-    return current_predictions(spark, table_path, recipe)
+    return current_predictions(spark, table_path, model_folder, recipe).drop("model_id")
 
 
-def current_predictions(spark: SparkSession, table_path: str, recipe: Recipe = TAXI) -> DataFrame:
-    """One row per key that is not removed: when its deciding row arrived, its label and its prediction."""
-    return prediction_table(spark, table_path, recipe).read().where("clean").drop("clean")
+def current_predictions(spark: SparkSession, table_path: str, model_folder: str, recipe: Recipe = TAXI) -> DataFrame:
+    """One row per key that is not removed: its deciding row's arrival and label, `model_id` and the prediction."""
+    model_id, model = ModelStore(spark, model_folder, recipe).current_with_id()
+    rows, label = prediction_table(spark, table_path, recipe).contenders(), quoted(recipe.formula.label)
+    outcome = F.struct(ARRIVED_AT, "clean", label, prediction(rows, model).alias(PREDICTION))
+    winners = rows.groupBy(*recipe.left_key).agg(F.max(outcome).alias("winner")).select(*recipe.left_key, "winner.*")
+    current = winners.where("clean").withColumn("model_id", F.lit(model_id).cast("long"))
+    return current.select(*recipe.left_key, ARRIVED_AT, label, "model_id", PREDICTION)
+
+
+def deciding_rows(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows that have a key, as the table stores them. One that is not `clean` is only a marker, without values."""
+    clean = f"NOT {fails(is_clean(recipe.ranges))}"
+    values = (f"if({clean}, {quoted(name)}, NULL) AS {quoted(name)}" for name in _stored_values(recipe))
+    keyed = rows.where(has_key(recipe.imported, recipe.left_key))
+    return keyed.selectExpr(*map(quoted, recipe.left_key), ARRIVED_AT, f"{clean} AS clean", *values)
 
 
 def prediction_table(spark: SparkSession, table_path: str, recipe: Recipe = TAXI) -> UpsertTable:
-    ranked = f"{ARRIVED_AT} timestamp_ntz, clean boolean, {quoted(recipe.formula.label)} double, {PREDICTION} double"
-    return UpsertTable(spark, table_path, f"{recipe.key_schema}, {ranked}", recipe.left_key)
+    """Rows that tie on arrival and label are all kept, because which of them predicts most depends on the model."""
+    values = _stored_values(recipe)
+    schema = f"{recipe.key_schema}, {ARRIVED_AT} timestamp_ntz, clean boolean, {Feed('values', values).schema}"
+    return UpsertTable(spark, table_path, schema, recipe.left_key, carried=list(values)[1:])
+
+
+def _stored_values(recipe: Recipe) -> dict[str, str]:
+    """The label and then the predictors that are not part of the key, with their types."""
+    names = [recipe.formula.label, *(name for name in recipe.formula.predictors if name not in recipe.left_key)]
+    return {name: recipe.imported.columns[name] for name in names}

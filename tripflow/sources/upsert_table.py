@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,27 +17,45 @@ _SNAPSHOT = "snapshot"
 class UpsertTable:
     """One row per key: the greatest ever merged, comparing the other columns in schema order with null least.
 
+    Columns named as `carried` take no part in that comparison, so rows that differ only in them are all kept.
+
     Merging writes only the changed keys, to a new numbered folder that counts once its success marker exists. So
     its cost follows the batch instead of the table, repeating it changes nothing, and a stop leaves the earlier
     table readable. After `compact_after` merges the folders are folded into a snapshot, to keep reading cheap.
     Nothing is deleted; `obsolete_folders` lists what may be. One writer at a time is assumed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_after: int = 24):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        compact_after: int = 24,
+        carried: Sequence[str] = (),
+    ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
+        self._carried = list(carried)
+        self._ranked = f"struct({', '.join(quoted(name) for name in self._columns if name not in (*key, *carried))})"
         self._compact_after = compact_after
 
     def read(self) -> DataFrame:
         folders = self._live_folders()
-        if not folders:
-            return local_table(self._spark, [], self._schema)
-        paths = [storage.child(self._path, name) for name in folders]
-        rows = self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
-        return rows if len(folders) == 1 and folders[0].endswith(_SNAPSHOT) else self._winners(rows, self._key)
+        if len(folders) == 1 and folders[0].endswith(_SNAPSHOT):
+            return self._stored(folders)
+        winners = self._winners(self._stored(folders), self._key)
+        if not self._carried:
+            return winners
+        rank = F.rank().over(Window.partitionBy(*self._key).orderBy(F.expr(self._ranked).desc()))
+        return winners.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+    def contenders(self) -> DataFrame:
+        """The winners together with superseded rows that are not yet compacted away, for a reader that ranks anyway."""
+        return self._stored(self._live_folders())
 
     def merge(self, changes: DataFrame, batches_by: Sequence[str] = ()) -> None:
         """Apply the changes. Columns named in `batches_by` split them into batches that are stored side by side."""
@@ -54,9 +72,15 @@ class UpsertTable:
         older = [name for name in self._folders() if live and name < live[-1] and name not in live]
         return [storage.child(self._path, name) for name in older]
 
+    def _stored(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_table(self._spark, [], self._schema)
+        paths = [storage.child(self._path, name) for name in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
     def _winners(self, rows: DataFrame, key: list[str]) -> DataFrame:
-        ranked = ", ".join(quoted(name) for name in self._columns if name not in self._key)
-        winners = rows.groupBy(*key).agg(F.expr(f"max(struct({ranked})) AS winner")).select(*key, "winner.*")
+        groups = [*key, *self._carried]
+        winners = rows.groupBy(*groups).agg(F.expr(f"max({self._ranked}) AS winner")).select(*groups, "winner.*")
         return winners.select(*self._columns, *(name for name in key if name not in self._key))
 
     def _write(self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
