@@ -161,7 +161,7 @@ def test_a_stopped_run_resumes_at_its_first_unfinished_stage(spark, tmp_path, mo
     def run_without(stage: str):
         with monkeypatch.context() as patch:
             patch.setattr(end_to_end, stage, lambda *_: pytest.fail(f"stopped in {stage}"))
-            return end_to_end.prepare_train_score(spark, *paths, cutoff, data_format=PARQUET)
+            return end_to_end.prepare_train_score(spark.newSession(), *paths, cutoff, data_format=PARQUET)
 
     with pytest.raises(pytest.fail.Exception, match=failing_stage):
         run_without(failing_stage)

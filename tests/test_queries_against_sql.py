@@ -46,6 +46,7 @@ SQL_OF = {
     quality.predictor_correlations: quality_sql.PAIRWISE_CORRELATIONS,
     quality.predictor_drift: quality_sql.MONTHLY_SHIFT_OF_MEANS,
     quality.user_script_job: quality_sql.TIPPING_HABITS_BY_MONTH,
+    quality.scheduled_analysis_job: quality_sql.MEDIAN_TIPS_BY_SCHEDULE,
     predictions.monthly_scoring_job: predictions_sql.PREDICTIONS_BY_MONTH,
     predictions.prediction_upsert: predictions_sql.CURRENT_PREDICTION_BY_KEY,
     predictions.keyed_prediction_export: predictions_sql.KEYED_EXPORT_LINES,
@@ -62,6 +63,7 @@ SQL_OF = {
     streams.stream_hourly_slices: streams_sql.TOTALS_BY_PICKUP_HOUR,
     streams.stream_scoring: streams_sql.PREDICTIONS_WITH_ARRIVAL,
     streams.stream_error_monitor: streams_sql.ERRORS_BY_DAY_AND_VERSION,
+    streams.stream_prediction_upsert: streams_sql.CURRENT_PREDICTION_AND_MODEL_BY_KEY,
 }
 
 

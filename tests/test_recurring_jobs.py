@@ -3,6 +3,7 @@
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,9 +11,12 @@ from tests.support.awkward import random_rides
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import deliver, deliver_model, file_lines, frame, month, ride
 from tripflow.jobs.analysis import load_analysis, run_analysis
+from tripflow.jobs.end_to_end import refresh_monthly
 from tripflow.jobs.joined_table import backfill_joined, grow_joined
 from tripflow.jobs.landing import backfill_copy
 from tripflow.jobs.monthly import score_monthly, train_monthly
+from tripflow.jobs.promotion import promote_monthly
+from tripflow.jobs.scheduled import analyse_on_schedule
 from tripflow.jobs.train import retrain_by_slice
 from tripflow.jobs.upsert import current_predictions, upsert_predictions
 from tripflow.models.linear import coefficient_table, fit_linear
@@ -63,13 +67,13 @@ def test_monthly_training_publishes_each_month_once(spark, tmp_path):
     assert [version.published_at for version in store.timeline()] == [datetime(2016, 2, 1), datetime(2016, 3, 1)]
     assert store.current().rows_used == sum(row["arrived_at"] < datetime(2016, 3, 1) for row in rides)
 
-    early_sums = files_in(f"{models}/monthly_sums")
+    early_sums = files_in(f"{models}/monthly_moments")
     with stopping_before_the_record(after=1):
         train_monthly(spark, data, models)
     for _ in range(2):
         train_monthly(spark, data, models)
         assert len(store.timeline()) == len({row["arrived_at"].month for row in rides})
-    assert early_sums <= files_in(f"{models}/monthly_sums")
+    assert early_sums <= files_in(f"{models}/monthly_moments")
     whole = fit_linear(frame(spark, "train_rides", rides), TAXI)
     assert_same_rows(coefficient_table(spark, store.current()), coefficient_table(spark, whole))
 
@@ -151,7 +155,7 @@ def test_a_table_grown_month_by_month_equals_the_whole_join(spark, tmp_path):
     assert earlier <= files_in(output)
     assert_same_rows(report, grow_joined(spark, trips, fares, f"{tmp_path}/at_once"))
     whole = join_feeds(frame(spark, "trips", rides), frame(spark, "fares", payments), TAXI)
-    assert_same_rows(spark.read.parquet(output).drop("slice_start"), whole)
+    assert_same_rows(spark.read.parquet(output).drop("slice_start", "arrived_at"), whole)
 
 
 def test_rows_loaded_after_later_arrivals_were_processed_are_not_missed(spark, tmp_path):
@@ -205,7 +209,7 @@ def test_upsert_inserts_replaces_and_removes_keys(spark, tmp_path):
     expected = {"kept": 2, "corrected": 1, "CAB1": 2}
     with stopping_before_the_record():
         upsert_predictions(spark, data, models, table)
-    assert tips(current_predictions(spark, table)) == expected
+    assert tips(current_predictions(spark, table, models)) == expected
     assert tips(upsert_predictions(spark, data, models, table)) == expected
 
     with pytest.MonkeyPatch.context() as patch:
@@ -231,3 +235,89 @@ def test_an_analysis_runs_on_complete_months_and_only_failed_ones_run_again(spar
         run_analysis(spark, data, output, fail_in_february, now=mid_march)
     assert_same_rows(run_analysis(spark, data, output, watched, now=mid_march), [(month(1), 1), (month(2), 2)])
     assert seen == [month(2)]
+
+
+def test_a_reset_clock_does_not_take_over_and_a_corrected_slice_is_republished(spark, tmp_path):
+    reset_clock, models = arriving(1, pickup_datetime="2136-02-07 06:28:16", tip_amount=9.0), f"{tmp_path}/models"
+    store = ModelStore(spark, models, TAXI)
+    for version, tip in enumerate((1.0, 3.0, 1.0)):
+        data = deliver(tmp_path / str(version), "train_rides", [picked_up(1, tip_amount=tip), reset_clock])
+        assert retrain_by_slice(spark, data, models, "month", window=1).count() == 2
+        assert store.current().intercept == tip
+    store.publish(fit_linear(frame(spark, "train_rides", [ride(tip_amount=5.0)]), TAXI))
+    assert (store.current().intercept, len(store.timeline())) == (5.0, 5)
+
+
+def test_upserted_predictions_follow_the_current_model_and_break_ties_by_it(spark, tmp_path):
+    for day, (intercept, slope) in enumerate([(9.0, 1.0), (1.0, 1.0), (5.0, -1.0)], start=1):
+        models = deliver_model(tmp_path / "m", day, datetime(2016, 1, day), intercept, {"trip_distance": slope})
+        data = deliver(
+            tmp_path,
+            "score_rides",
+            [arriving(1, day, medallion=f"C{day}", trip_distance=miles) for miles in (1.0, 2.0)],
+        )
+        result = upsert_predictions(spark, data, models, f"{tmp_path}/table")
+    assert_same_rows(result.select("medallion", "prediction"), [(f"C{day}", 4.0) for day in (1, 2, 3)])
+
+
+def test_the_monthly_refresh_does_only_unfinished_stages_and_new_months(spark, tmp_path):
+    targets = [f"{tmp_path}/{name}" for name in ("joined", "models", "scores")]
+
+    def land(number: int, tip: float) -> list[str]:
+        rows = [arriving(number, medallion=f"C{number}", tip_amount=tip)]
+        return [deliver(tmp_path, table, rows) for table in ("trips", "fares", "score_rides")]
+
+    deliver(tmp_path, "score_rides", [ride(arrived_at=datetime(2015, 12, 9)), arriving(2)])
+    inputs = land(1, 3.0)
+    with stopping_before_the_record(after=1):
+        refresh_monthly(spark, *inputs, *targets)
+    joined = files_in(targets[0])
+    assert refresh_monthly(spark, *inputs, *targets).count() == 2
+    assert files_in(targets[0]) == joined
+    earlier = set().union(*map(files_in, targets))
+    result = refresh_monthly(spark, *land(3, 5.0), *targets).select("slice_start", "rows_used", "prediction")
+    assert_same_rows(result, [(month(1), 1, 3.0), (month(2), 1, 3.0), (month(3), 2, 4.0)])
+    assert earlier <= set().union(*map(files_in, targets))
+
+
+def test_the_gate_keeps_a_worse_candidate_out_and_decides_no_month_twice(spark, tmp_path, monkeypatch):
+    tips, models = {1: 2.0, 2: 8.0, 3: 2.0, 4: 4.0, 5: 1.0}, f"{tmp_path}/models"
+    data = deliver(tmp_path, "train_rides", [arriving(number, tip_amount=tip) for number, tip in tips.items()])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(ModelStore, "publish_slices", Mock(side_effect=Stopped))
+        promote_monthly(spark, data, models, now=datetime(2016, 4, 1))
+    store = ModelStore(spark, models, TAXI)
+    assert not store.has_current()
+    decisions = promote_monthly(spark, data, models, now=datetime(2016, 5, 20))
+    expected = [
+        (month(2), 1, 1, 6.0, None, None, True),
+        (month(3), 2, 1, 3.0, month(2), 0.0, False),
+        (month(4), 3, 1, 0.0, month(2), 2.0, True),
+    ]
+    assert_same_rows(decisions, expected)
+    assert [model.intercept for model in store.load(store.timeline())] == pytest.approx([2, 4])
+
+
+def test_a_scheduled_analysis_isolates_a_failing_day_and_reruns_only_what_is_due(spark, tmp_path):
+    rows = [arriving(1, day, medallion=f"C{day}") for day in (7, 8, 9, 11, 12)]
+    paths = [*(deliver(tmp_path, table, rows) for table in ("trips", "fares")), f"{tmp_path}/joined", f"{tmp_path}/out"]
+
+    def count(rides, mark: str, bad_day: int = 0):
+        if not rides.where(f"day(slice_start) = {bad_day}").isEmpty():
+            raise Stopped
+        return rides.groupBy("slice_start").count().selectExpr("*", f"'{mark}' AS mark")
+
+    def run(**arguments) -> list[tuple]:
+        options = {
+            "period": arguments.pop("period", Period()),
+            "rerun": arguments.pop("rerun", False),
+            "now": datetime(2016, 1, 12),
+        }
+        result = analyse_on_schedule(spark, *paths, count, "business_day", arguments, **options)
+        return sorted((start.day, *rest) for start, *rest in rows_of(result))
+
+    with pytest.raises(ExceptionGroup):
+        run(mark="first", bad_day=8)
+    assert run(mark="second") == [(7, 1, "first"), (8, 1, "second"), (11, 2, "first")]
+    only_monday = Period(datetime(2016, 1, 11), datetime(2016, 1, 12))
+    assert run(mark="third", rerun=True, period=only_monday) == [(7, 1, "first"), (8, 1, "second"), (11, 2, "third")]

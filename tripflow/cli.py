@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
@@ -10,8 +11,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.functions.clock import GRAINS
-from tripflow.jobs import analysis, end_to_end, joined_table, landing, monthly, prepare, score, train, upsert
+from tripflow.functions.clock import GRAINS, SCHEDULES
+from tripflow.jobs import (
+    analysis,
+    end_to_end,
+    joined_table,
+    landing,
+    monthly,
+    prepare,
+    promotion,
+    scheduled,
+    score,
+    train,
+    upsert,
+)
 from tripflow.models.linear import LinearModel, coefficient_table
 from tripflow.models.scoring import UNSEEN_POLICIES
 from tripflow.plans import Period, Recipe, taxi
@@ -26,6 +39,7 @@ from tripflow.streaming.pace import wait_for
 from tripflow.streaming.prepare import start_prepare
 from tripflow.streaming.scoring import start_error_monitor, start_scoring
 from tripflow.streaming.training import start_hourly_slices, start_model_refresh
+from tripflow.streaming.upsert import start_upsert
 
 RECIPES = {
     "taxi": taxi.TAXI,
@@ -60,18 +74,23 @@ COMMANDS = {
     "train": train.train,
     "retrain": train.retrain_by_slice,
     "train-monthly": monthly.train_monthly,
+    "promote": promotion.promote_monthly,
     "score": score.score,
     "score-monthly": monthly.score_monthly,
     "upsert": upsert.upsert_predictions,
     "prepare-train": end_to_end.prepare_and_train,
     "train-score": end_to_end.train_then_score,
     "prepare-train-score": end_to_end.prepare_train_score,
+    "copy-prepare-train-score": end_to_end.copy_prepare_train_score,
+    "refresh": end_to_end.refresh_monthly,
     "analyse": analysis.run_analysis,
+    "analyse-on-schedule": scheduled.analyse_on_schedule,
     "stream-ingest": start_ingest,
     "stream-prepare": start_prepare,
     "stream-train": start_model_refresh,
     "stream-slices": start_hourly_slices,
     "stream-score": start_scoring,
+    "stream-upsert": start_upsert,
     "stream-monitor": start_error_monitor,
     "report": report,
 }
@@ -109,9 +128,11 @@ _OPTIONS = {
     "cutoff": _TIME,
     "now": _TIME,
     "max_wait": {"type": _hours, "metavar": "HOURS"},
-    "disorder": {"type": _hours, "metavar": "HOURS"},
-    **dict.fromkeys(["success_marker", "with_keys", "rerun"], _SWITCH),
-    **dict.fromkeys(["window", "min_rows", "months_per_pass", "concurrency"], {"type": int}),
+    "schedule": {"choices": SCHEDULES},
+    "arguments": {"type": json.loads, "metavar": "JSON", "help": "an object of keyword arguments for the analysis"},
+    "tolerance": {"type": float},
+    **dict.fromkeys(["success_marker", "with_keys", "rerun", "own_month"], _SWITCH),
+    **dict.fromkeys(["window", "min_rows", "months_per_pass", "slices_per_pass", "concurrency"], {"type": int}),
 }
 _NOT_OFFERED = ("spark", "feed", "feeds")
 

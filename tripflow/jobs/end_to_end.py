@@ -1,4 +1,4 @@
-"""Runs that chain the prepare, train and score stages."""
+"""Runs that chain the copy, prepare, train and score stages."""
 
 import logging
 from datetime import datetime
@@ -6,17 +6,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.clock import time_literal
+from tripflow.jobs.joined_table import grow_joined, read_grown
+from tripflow.jobs.landing import copy_tree
+from tripflow.jobs.monthly import score_monthly, train_on_arrivals
+from tripflow.jobs.prepare import join_lines
 from tripflow.jobs.score import predict_clean_rows, score, store_and_export
 from tripflow.jobs.train import fit_and_publish, train
 from tripflow.models.linear import LinearModel
 from tripflow.models.scoring import PREDICTION
 from tripflow.models.store import ModelStore
 from tripflow.operators.joining import join_feeds, time_of
+from tripflow.operators.sizing import broadcast_if_small
 from tripflow.plans import Recipe
+from tripflow.plans.period import ALWAYS, SLICE, Period
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, read_table, replace_table
-from tripflow.sources.formats import CSV, read_feed
+from tripflow.sources.formats import CSV, LANDED, read_feed
+from tripflow.sources.line_tree import read_landed
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +58,7 @@ def train_then_score(
     storage.require_paths(train_path=train_path, score_path=score_path, model_folder=model_folder, output=output)
     train_staging, score_staging = (staging and storage.child(staging, job) for job in ("train", "score"))
     trained = train(spark, train_path, model_folder, recipe, data_format, train_staging)
-    if not trained and not ModelStore(spark, model_folder, recipe).timeline():
+    if not trained and not ModelStore(spark, model_folder, recipe).has_current():
         return _no_predictions(spark, recipe)
     return score(spark, score_path, model_folder, output, recipe, data_format, score_staging)
 
@@ -98,6 +105,72 @@ def prepare_train_score(
     return predictions
 
 
+def copy_prepare_train_score(
+    spark: SparkSession,
+    source: str,
+    landed: str,
+    quarantine: str,
+    model_folder: str,
+    output: str,
+    recipe: Recipe = TAXI,
+    staging: str | None = None,
+) -> DataFrame:
+    """Land a delivered tree, learn from its two feeds, and predict its joined files; returns the keyed predictions.
+
+    Stages after the first read only the landed copy. Malformed lines of the two feeds replace the quarantine. Each
+    stage notes its completion, so after a stop the same call, in any session, resumes at the first unfinished one.
+    """
+    storage.require_paths(source=source, landed=landed, quarantine=quarantine, model_folder=model_folder, output=output)
+    staging = staging or storage.staging_folder(spark, "copy-prepare-train-score", output)
+    for target, other in ((output, quarantine), (quarantine, output)):
+        storage.require_apart(spark, target, other, source, landed, model_folder, staging)
+    run = storage.child(staging, storage.fingerprint(source, landed, quarantine, model_folder, recipe))
+    progress, joined_path = storage.child(run, "progress"), storage.child(run, "joined")
+
+    finished = storage.read_note(spark, progress)
+    if finished not in ("copied", "joined", "trained"):
+        copy_tree(spark, source, landed)
+        storage.write_note(spark, progress, finished := "copied")
+    if finished == "copied":
+        replace_table(
+            join_lines(read_landed(spark, landed, keep_carriage_returns=False), quarantine, recipe), joined_path
+        )
+        storage.write_note(spark, progress, finished := "joined")
+    if finished == "joined":
+        if not fit_and_publish(read_table(spark, joined_path, recipe.joined.schema), recipe, model_folder):
+            storage.write_note(spark, progress, "nothing to learn from")
+            return _no_predictions(spark, recipe)
+        storage.write_note(spark, progress, "trained")
+    predictions = score(spark, landed, model_folder, output, recipe, LANDED, storage.child(run, "score"))
+    storage.write_note(spark, progress, "scored")
+    return predictions
+
+
+def refresh_monthly(
+    spark: SparkSession,
+    left_path: str,
+    right_path: str,
+    score_path: str,
+    joined_path: str,
+    model_folder: str,
+    output: str,
+    period: Period = ALWAYS,
+    recipe: Recipe = TAXI,
+) -> DataFrame:
+    """For each month of arrivals: add its new pairs, retrain on all pairs so far, and score its rows with that model.
+
+    Each stage keeps its own record of finished months and starts when the one before has caught up, so a rerun does
+    only what is unfinished or new. Months before the period are joined and learned from, but not scored. Returns all
+    stored predictions, each with the `rows_used` of its model.
+    """
+    history = Period(end=period.end)
+    grow_joined(spark, left_path, right_path, joined_path, history, recipe)
+    train_on_arrivals(read_grown(spark, joined_path, recipe), model_folder, history, recipe)
+    scored = score_monthly(spark, score_path, model_folder, output, period, recipe, own_month=True)
+    sizes = broadcast_if_small(ModelStore(spark, model_folder, recipe).versions().select("model_id", "rows_used"))
+    return scored.join(sizes, "model_id").select(SLICE, *recipe.left_key, "rows_used", PREDICTION)
+
+
 def _joined(spark: SparkSession, left_path: str, right_path: str, recipe: Recipe, data_format: str) -> DataFrame:
     left = read_feed(spark, left_path, recipe.left, data_format)
     return join_feeds(left, read_feed(spark, right_path, recipe.right, data_format), recipe)

@@ -68,10 +68,10 @@ def due_months(
     )
 
 
-def in_passes(months: Sequence[date], months_per_pass: int | None) -> list[list[date]]:
+def in_passes[Slice](slices: Sequence[Slice], per_pass: int | None) -> list[list[Slice]]:
     """Split the work into passes. One pass reads the input once; several lose less work to a stop."""
-    size = months_per_pass or max(len(months), 1)
-    return [list(months[first : first + size]) for first in range(0, len(months), size)]
+    size = per_pass or max(len(slices), 1)
+    return [list(slices[first : first + size]) for first in range(0, len(slices), size)]
 
 
 def arrived_in(months: Sequence[date]) -> str:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.jobs.end_to_end import prepare_train_score, train_then_score
+from tripflow.jobs.end_to_end import prepare_train_score, refresh_monthly, train_then_score
 from tripflow.jobs.monthly import score_monthly
 from tripflow.jobs.score import export_with_keys, predict_clean_rows
 from tripflow.jobs.upsert import upsert_predictions
@@ -44,6 +44,13 @@ def monthly_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_monthly(spark, DataFolder(spark, data_dir).path("score_rides"), data_dir, output)
 
 
+def monthly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month: join the new trips and fares, retrain on all pairs so far, and score that month's unseen rides."""
+    data, work = DataFolder(spark, data_dir), scratch_folder(spark, "monthly-refresh")
+    inputs = map(data.path, ("trips", "fares", "score_rides"))
+    return refresh_monthly(spark, *inputs, *(child(work, name) for name in ("joined", "models", "predictions")))
+
+
 def prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current prediction per ride, after every month's resent, corrected and refunded rows are merged."""
     table = child(scratch_folder(spark, "upsert"), "predictions")

@@ -1,8 +1,12 @@
 """The joined rides before and after cleaning."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.functions.clock import BUSINESS_DAY
 from tripflow.jobs.analysis import load_analysis, run_analysis
+from tripflow.jobs.scheduled import analyse_on_schedule
 from tripflow.jobs.staging import store_clean, store_rejects
 from tripflow.models.diagnostics import correlations
 from tripflow.operators import audits, profiling
@@ -76,6 +80,19 @@ def user_script_job(
     return run_analysis(spark, DataFolder(spark, data_dir).path("train_rides"), output, load_analysis(script))
 
 
+def scheduled_analysis_job(
+    spark: SparkSession, data_dir: str, script: str = "tripflow.examples.median_tips:analyse"
+) -> DataFrame:
+    """A user's own analysis of the newly joined rides, run every hour and at the end of every business day."""
+    data, work = DataFolder(spark, data_dir), scratch_folder(spark, "scheduled")
+    paths = data.path("trips"), data.path("fares"), child(work, "joined"), child(work, "results")
+    hourly, daily = (
+        analyse_on_schedule(spark, *paths, load_analysis(script), schedule, now=datetime.max)
+        for schedule in ("hour", BUSINESS_DAY)
+    )
+    return hourly.selectExpr("'hour' AS grain", "*").union(daily.selectExpr(f"'{BUSINESS_DAY}'", "*"))
+
+
 def _data_sets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     data = DataFolder(spark, data_dir)
     return {"train": data.train_rides, "score": data.score_rides}

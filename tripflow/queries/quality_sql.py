@@ -3,7 +3,17 @@
 from itertools import combinations
 
 from tripflow.plans.taxi import RIDES
-from tripflow.queries.common_sql import ARRIVAL_MONTH, CLEAN, KEEPS, NUMERIC_PREDICTORS, PICKUP, RIDE_KEY, RULES, USABLE
+from tripflow.queries.common_sql import (
+    ARRIVAL_MONTH,
+    CLEAN,
+    KEEPS,
+    NUMERIC_PREDICTORS,
+    PICKUP,
+    RIDE_KEY,
+    RULES,
+    USABLE,
+    pairs,
+)
 
 _DATA_SETS = ("train", "score")
 
@@ -85,3 +95,19 @@ TIPPING_HABITS_BY_MONTH = f"""
     SELECT {ARRIVAL_MONTH} AS slice_start, payment_type, count(*) AS rides, avg((tip_amount > 0)::INT) AS tipped_share,
            sum(tip_amount) / sum(fare_amount) AS tip_rate
     FROM train_rides WHERE {CLEAN} GROUP BY ALL"""
+
+MEDIAN_TIPS_BY_SCHEDULE = f"""
+    WITH kept AS (
+        SELECT greatest(t.arrived_at, f.arrived_at) AS landed, nullif(payment_type, '') AS payment_type,
+               tip_amount, fare_amount
+        FROM {pairs()} WHERE {CLEAN}
+    ),
+    runs AS (
+        SELECT 'hour' AS grain, date_trunc('hour', landed) AS slice_start, * FROM kept
+        UNION ALL
+        SELECT 'business_day', (landed::DATE + CASE isodow(landed) WHEN 6 THEN 2 WHEN 7 THEN 1 ELSE 0 END)::TIMESTAMP, *
+        FROM kept
+    )
+    SELECT grain, slice_start, payment_type, count(*) AS rides, median(tip_amount) AS median_tip,
+           sum(tip_amount) / sum(fare_amount) AS tip_share
+    FROM runs GROUP BY grain, slice_start, payment_type"""

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.jobs.upsert import current_predictions
 from tripflow.models.linear import coefficient_table
 from tripflow.models.store import ModelStore
 from tripflow.plans.taxi import TAXI
 from tripflow.queries.data_folder import DataFolder
-from tripflow.sources.columnar import read_table
 from tripflow.sources.storage import scratch_folder
 from tripflow.streaming.ingest import ingested_files, start_ingest
 from tripflow.streaming.pace import wait_for
-from tripflow.streaming.prepare import start_prepare
+from tripflow.streaming.prepare import start_prepare, streamed_pairs
 from tripflow.streaming.scoring import daily_errors, start_error_monitor, start_scoring, streamed_predictions
 from tripflow.streaming.training import hourly_totals, start_hourly_slices, start_model_refresh
+from tripflow.streaming.upsert import start_upsert
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +27,14 @@ def stream_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and fares joined as they land, each waiting up to 31 days for its partner."""
     data, output = DataFolder(spark, data_dir), scratch_folder(spark, "stream-joined")
     wait_for(start_prepare(spark, data.path("trips"), data.path("fares"), output))
-    return read_table(spark, output, TAXI.joined.schema)
+    return streamed_pairs(spark, output)
 
 
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tip model kept current as labelled rides land, without reading old rides again."""
     store = ModelStore(spark, scratch_folder(spark, "stream-models"), TAXI)
     wait_for(start_model_refresh(spark, DataFolder(spark, data_dir).path("train_rides"), store.folder))
-    return coefficient_table(spark, store.current() if store.timeline() else None).drop("aliased")
+    return coefficient_table(spark, store.current() if store.has_current() else None).drop("aliased")
 
 
 def stream_hourly_slices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,10 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "daily-errors")
     wait_for(start_error_monitor(spark, DataFolder(spark, data_dir).path("score_rides"), data_dir, output))
     return daily_errors(spark, output).withColumnRenamed("rows", "rides")
+
+
+def stream_prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current prediction per ride as files land, always from the latest published model."""
+    table = scratch_folder(spark, "stream-upsert")
+    wait_for(start_upsert(spark, DataFolder(spark, data_dir).path("score_rides"), data_dir, table))
+    return current_predictions(spark, table, data_dir)

@@ -4,6 +4,7 @@ from tripflow.plans.taxi import FARES, TRIPS
 from tripflow.queries.common_sql import (
     CLEAN,
     CLEAN_SCORE_RIDES,
+    CURRENT_MODEL_ID,
     JOINED_COLUMNS,
     PICKUP,
     RIDE_KEY,
@@ -13,6 +14,7 @@ from tripflow.queries.common_sql import (
     scored,
 )
 from tripflow.queries.deliveries_sql import parsed_lines
+from tripflow.queries.predictions_sql import CURRENT_PREDICTION_BY_KEY
 
 STAGED_LINES_BY_FILE = " UNION ALL ".join(
     f"""SELECT file_path, '{feed.name}' AS feed, count(*) - count(reason) AS staged_rows,
@@ -37,3 +39,7 @@ ERRORS_BY_DAY_AND_VERSION = f"""
            sqrt(avg((prediction - tip_amount) ** 2)) AS rmse, avg(prediction - tip_amount) AS mean_error
     FROM {scored(USABLE_SCORE_RIDES, model_id_when("published_at <= arrived_at"))}
     WHERE model_id IS NOT NULL GROUP BY ALL"""
+
+CURRENT_PREDICTION_AND_MODEL_BY_KEY = f"""
+    SELECT {RIDE_KEY}, arrived_at, tip_amount, {CURRENT_MODEL_ID} AS model_id, prediction
+    FROM ({CURRENT_PREDICTION_BY_KEY})"""

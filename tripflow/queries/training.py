@@ -1,5 +1,6 @@
 """Fitting the tip model: once, in variants, per group and on a schedule."""
 
+from datetime import datetime
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tripflow.jobs.end_to_end import prepare_and_train
 from tripflow.jobs.monthly import train_monthly
+from tripflow.jobs.promotion import promote_monthly
 from tripflow.jobs.train import retrain_by_slice
 from tripflow.models import design, diagnostics
 from tripflow.models.linear import coefficient_rows, coefficient_table, fit_linear, fit_sample
@@ -77,6 +79,12 @@ def monthly_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _terms_by_date(fits, SLICE).drop("aliased")
 
 
+def model_promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's candidate against the current version on that month's rides, and whether it was published."""
+    rides = DataFolder(spark, data_dir).path("train_rides")
+    return promote_monthly(spark, rides, scratch_folder(spark, "models"), now=datetime.max)
+
+
 def retrain_each_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """One published version per pickup month, fitted on that month's rides alone, to follow trends."""
     return _terms_by_date(_retrain(spark, data_dir, "month", window=1), SLICE)
