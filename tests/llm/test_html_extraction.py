@@ -68,13 +68,23 @@ def test_the_hosts_vote_overrules_a_misleading_page(spark):
     rows += [(10, "https://alone.example/", page(10, CHATTER))]
     found = {row.page_id: row for row in extract_main_text(documents(spark, rows, SCHEMA)).collect()}
     assert [(found[n].text, found[n].by_consensus) for n in range(10)] == [(TEXT, True)] * 9 + [(TEXT, False)]
-    assert found[8].path == "body>div.item-.x"
+    assert found[8].path == "body>div.item-8.x7"
     assert "much worse" in found[10].text
     assert not found[10].by_consensus
 
 
+def test_numbers_that_a_host_keeps_to_tell_its_containers_apart(spark):
+    rows = [
+        (n, f"//h/{n}", f'<div class="c1">Notice</div><div class="c2">{BODY}</div><div class="c3">{replies}</div>')
+        for n, replies in enumerate(["", "Thanks.", "<p>So sad.</p>", "", "", CHATTER])
+    ]
+    found = extract_main_text(documents(spark, rows, SCHEMA)).select("text", "path")
+    assert rows_of(found) == [(TEXT, "body>div.c2")] * 6
+
+
 def test_odd_repeated_tied_and_long_rows_and_an_empty_table(spark):
-    tied, long = '<div class="b"><p>bb</p></div><div class="a"><p>aa</p></div>', f"<p>{FIRST}</p>" * 40_000
+    tied = '<article class="b"><p>bb</p></article><article class="a"><p>aa</p></article>'
+    long = f"<p>{FIRST}</p>" * 40_000
     rows = [
         (1, None, BODY),
         (None, "junk", None),
@@ -83,7 +93,7 @@ def test_odd_repeated_tied_and_long_rows_and_an_empty_table(spark):
         (4, "//l", long),
         *[(5, "//t", tied)] * 2,
     ]
-    texts = [TEXT, "", "", "", "\n".join([FIRST] * 40_000), "bb\naa", "bb\naa"]
+    texts = [TEXT, "", "", "", "\n".join([FIRST] * 40_000), "aa", "aa"]
     found = extract_main_text(documents(spark, rows, SCHEMA)).select("page_id", "url", "text")
     assert_same_rows(found, [(key, url, text) for (key, url, _), text in zip(rows, texts)])
     assert rows_of(extract_main_text(documents(spark, [], SCHEMA))) == []

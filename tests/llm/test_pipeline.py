@@ -13,7 +13,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def document(key: int | None, text: str | None, language: str | None = "es", source: str | None = "hot") -> tuple:
-    return key, text, language, source, text and len(text)
+    return key, text, language, source, None if text is None else len(text)
 
 
 def test_each_stage_drops_what_it_should_and_nothing_else(spark):

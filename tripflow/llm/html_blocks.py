@@ -42,7 +42,7 @@ _PATH_STEPS = 8
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. `path` has the last few containers down to it, each as its tag and generalised names."""
+    """A block-level element. `path` has the last few containers down to it, each as its tag and classes."""
 
     tag: str
     parent: "Element | None"
@@ -151,14 +151,14 @@ class _Reader:
 
 
 def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's classes and id without digits, the words in those and in its role, and whether it is hidden."""
+    """An element's classes and id as a selector, the words in those and in its role, and whether it is hidden."""
     values = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')}".split()
     names = [name for name in names if not name.startswith(_STATE_PREFIXES)]
     words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
     words |= {values.get(key, "").lower() for key in ("role", "itemprop")}
-    generalised = "".join(sorted({"." + re.sub(r"[\d>]+", "", name.lower()) for name in names}))
-    return generalised, words, "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+    selector = "".join(sorted({f".{name}" for name in names})).replace(">", "")
+    return selector, words, "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
 
 
 def _mark_furniture(elements: list[Element]) -> None:

@@ -4,12 +4,17 @@ A page on its own can mislead: a long thread of unlabelled replies outweighs a s
 their templates. So each page scores its containers and votes for the path of its best one, Spark counts the votes per
 host, and a second pass extracts every page at its host's winning paths.
 
+A path is a chain of tags with their classes. Each vote also counts for the path's general form, in which every number
+is a `#`. So `post-17` and `post-18` add up, while `col-8` can still beat `col-4` where the host keeps to those numbers.
+
 Only the votes are shuffled, after counting within each task. Pages are shuffled only if the table of winners is too
 large to broadcast, and then a host with very many pages is split by adaptive execution.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
+from itertools import dropwhile, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,7 +25,9 @@ from tripflow.llm.frames import column, staged, valid_text, with_computed
 from tripflow.llm.html_blocks import Block, Element, parse_page
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
-_SHARE_PASSED_UP, _ARTICLE_BONUS, _HEADLINE_BONUS = 0.6, 3.0, 1.5
+_NUMBER = "[0-9]+"
+_SHARE_PASSED_UP, _ARTICLE_BONUS, _LEAD_BONUS = 0.6, 3.0, 1.3
+_LEAD_CHARS, _BYLINE_BLOCKS = 60, 2
 
 
 def extract_main_text(
@@ -53,28 +60,45 @@ def extract_main_text(
 def winning_paths(
     pages: DataFrame, url_column: str = "url", html_column: str = "html", min_votes: int = 2, min_share: float = 0.2
 ) -> DataFrame:
-    """(host, paths): the paths with enough of the host's votes, at most 1 / min_share, by votes and then by name."""
+    """(host, paths): the at most 2 / min_share paths with enough of the host's votes, best first.
+
+    General forms are ranked by their votes and then by name, and each comes after its own winning exact forms.
+    """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
     hosted = pages.select(_host(url_column).alias("host"), valid_text(html_column).alias("html"))
     ballots = with_computed(hosted.where("host IS NOT NULL"), F.col("html"), _votes, "path string", keep=["host"])
+    general = F.regexp_replace("path", _NUMBER, "#")
+    forms = ballots.where("path IS NOT NULL").select(
+        "host", general.alias("general"), F.nullif("path", general).alias("exact")
+    )
+    votes = forms.rollup("host", "general", "exact").agg(F.count("*").alias("votes"), F.grouping_id().alias("level"))
+    # A path that only one page has, such as one with the page's own number in it, goes before any host is gathered.
+    votes = votes.where((F.col("votes") >= min_votes) & F.expr("level IN (1, 3) OR exact IS NOT NULL"))
     return (
-        ballots.groupBy("host", "path")
-        .agg(F.count("path").alias("votes"))
-        .withColumn("cast", F.sum("votes").over(Window.partitionBy("host")))
-        .where((F.col("votes") >= max(min_votes, 1)) & (F.col("votes") >= min_share * F.col("cast")))
+        votes.withColumn("host_votes", F.max("votes").over(Window.partitionBy("host")))
+        .where(F.col("general").isNotNull() & (F.col("votes") >= min_share * F.col("host_votes")))
+        .withColumn("general_votes", F.max("votes").over(Window.partitionBy("host", "general")))
+        .selectExpr(
+            "host", "struct(-general_votes, general, level, -votes, coalesce(exact, general) AS path) AS winner"
+        )
         .groupBy("host")
-        .agg(F.expr("array_sort(collect_list(struct(-votes, path))).path AS paths"))
+        .agg(F.expr("array_sort(collect_list(winner)).path AS paths"))
     )
 
 
 def main_text(html: str | None, winners: Sequence[str] = ()) -> tuple[str, str | None, bool]:
-    """One page's text, the path that it was taken from, and whether that was one of the host's winners."""
+    """One page's text, the path that it was taken from, and whether that was one of the host's winners.
+
+    Of several paths that fit a general winner, the best scored is taken. Ties go to the later one in the page.
+    """
     elements, blocks = parse_page(html or "")
-    for path in winners:
-        if text := _text_at(path, elements, blocks):
-            return text, path, True
-    path = _best_path(elements, blocks)
+    scores, articles = _scores(elements, blocks)
+    for winner in winners:
+        if fitting := [path for path in scores if winner in (path, re.sub(_NUMBER, "#", path))]:
+            path = max(fitting, key=scores.get)
+            return _text_at(path, elements, blocks), path, True
+    path = _own_choice(scores, articles)
     return (_text_at(path, elements, blocks) if path else ""), path, False
 
 
@@ -82,37 +106,48 @@ def _host(url_column: str):
     return F.nullif(F.lower(F.regexp_extract(valid_text(url_column), _HOST, 1)), F.lit(""))
 
 
-def _best_path(elements: list[Element], blocks: list[Block]) -> str | None:
-    """A container scores its own text outside links and a share of its children's. Those on one path score together."""
-    own, by_path, articles = Counter(), Counter(), {}
+def _scores(elements: list[Element], blocks: list[Block]) -> tuple[dict[str, float], dict[str, str]]:
+    """The score of each path with text, and for those within an `article` element the path of that.
+
+    A container scores its own text outside links and a share of its children's, and those on one path score together.
+    Lying in an article adds to that, and so does holding the first real paragraph after the headline.
+    """
+    own, scores, articles = Counter(), Counter(), {}
     for block in blocks:
         own[block.element.container] += len(block.text) - 0.9 * block.link_chars
+    after_headline = islice(dropwhile(lambda block: block.element.tag != "h1", blocks), 1, None)
+    lead = next((block.element.container for block in after_headline if len(block.text) >= _LEAD_CHARS), None)
     for element in reversed(elements):
         if score := own.get(element):
-            bonus = (_ARTICLE_BONUS if element.article else 1) * (_HEADLINE_BONUS if element.has_headline else 1)
-            path = (element.article or element).path
-            articles[element.path] = path
-            by_path[element.path] += score * (bonus if element.parent else 1)
+            path = ">".join(element.path)
+            scores[path] += score * (_ARTICLE_BONUS if element.article else 1) * (_LEAD_BONUS if element is lead else 1)
+            if element.article:
+                articles[path] = ">".join(element.article.path)
             if element.parent:
                 own[element.parent.container] += _SHARE_PASSED_UP * score
-    return ">".join(articles[max(by_path, key=by_path.get)]) if by_path else None
+    return scores, articles
+
+
+def _own_choice(scores: dict[str, float], articles: dict[str, str]) -> str | None:
+    best = max(scores, key=scores.get, default=None)
+    return articles.get(best, best)
 
 
 def _text_at(path: str, elements: list[Element], blocks: list[Block]) -> str:
-    """The blocks within the containers on this path, and the headline if that is the block just before them."""
+    """The blocks within the containers on this path, and the headline if that stands shortly before them."""
     steps, inside = tuple(path.split(">")), set()
     for element in elements:
         if element.parent in inside or (element.container is element and element.path == steps):
             inside.add(element)
     chosen = [number for number, block in enumerate(blocks) if block.element in inside]
-    if chosen and chosen[0] and blocks[chosen[0] - 1].element.tag == "h1":
-        if not any(blocks[number].element.tag == "h1" for number in chosen):
-            chosen.insert(0, chosen[0] - 1)
+    headlines = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
+    if chosen and set(headlines).isdisjoint(chosen):
+        chosen[:0] = [number for number in headlines if 0 < chosen[0] - number <= 1 + _BYLINE_BLOCKS][-1:]
     return "\n".join(blocks[number].text for number in chosen)
 
 
 def _votes(pages: pa.Array) -> list[pa.Array]:
-    return [pa.array([_best_path(*parse_page(html or "")) for html in pages.to_pylist()], pa.string())]
+    return [pa.array([_own_choice(*_scores(*parse_page(html or ""))) for html in pages.to_pylist()], pa.string())]
 
 
 def _extract(batches):
