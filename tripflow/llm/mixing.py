@@ -124,7 +124,7 @@ def mix_sources(
 
 def whole_quotas(weights: list[float], resolution: int = RESOLUTION) -> list[int]:
     """The number of slots that each weight gets in one period."""
-    exact = [Fraction(weight).limit_denominator(10**12) or Fraction(weight) for weight in weights]
+    exact = list(map(Fraction, weights))
     total = sum(exact)
     scale = 1 if total <= resolution and all(weight.denominator == 1 for weight in exact) else resolution / total
     quotas = [ceil(weight * scale) for weight in exact]
