@@ -37,11 +37,6 @@ def epoch_seconds(time: str) -> str:
     return f"cast({time} - {_EPOCH} AS bigint)"
 
 
-def utc_instant(time: str) -> str:
-    """The wall-clock time as a zoned timestamp, which watermarks require, without daylight-saving gaps."""
-    return f"timestamp_seconds(cast({time} - {_EPOCH} AS decimal(18, 6)))"
-
-
 def calendar_parts(time: str) -> dict[str, str]:
     """Hour (0-23), ISO week (1-53) and ISO weekday (Monday 1 to Sunday 7)."""
     return {"hour": f"hour({time})", "week": f"weekofyear({time})", "weekday": f"(weekday({time}) + 1)"}

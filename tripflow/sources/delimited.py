@@ -33,7 +33,7 @@ def read_by_header(spark: SparkSession, path: str, feed: Feed, multiline: bool =
     for quoted line breaks also picks up the headers. If they differ, each file's layout is joined to its rows, so
     any number of layouts take one read.
     """
-    files = storage.materialized(_survey(_lines(spark, path), feed))
+    files = storage.materialized(_file_layouts(_lines(spark, path), feed))
     width, layout, other_layout = files.selectExpr("max(width)", "min(positions)", "max(positions)").first()
     width, layout = width or 1, layout or [-1] * len(feed.columns)
     texts = [f"field_{index}" for index in range(width)]
@@ -83,7 +83,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     return text.selectExpr("value", f"{_URI} AS uri", "_metadata.file_block_start AS block").where("trim(value) != ''")
 
 
-def _survey(lines: DataFrame, feed: Feed) -> DataFrame:
+def _file_layouts(lines: DataFrame, feed: Feed) -> DataFrame:
     """One row per file: its header's `width`, the `positions` of the feed's columns, and whether it is `broken`."""
     marked = lines.selectExpr("*", f"{fields.ends_within_quotes('value')} AS broken").where("block = 0 OR broken")
     # `first` follows the order in which a task reads its block. `collect_set` keeps Spark on a hash aggregation, where
