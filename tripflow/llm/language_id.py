@@ -99,11 +99,8 @@ def fit_languages(
     """
     labelled = docs.select(valid_text(label_column).alias("language"), valid_text(text_column).alias("text"))
     labelled = labelled.where((F.col("language") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.withColumn("draw", F.xxhash64("text"))
-    turn = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    draws = labelled.select("language", "draw").distinct()
-    drawn = draws.withColumn("turn", turn).where(F.col("turn") <= sample_per_class)
-    last_draws = dict(drawn.groupBy("language").agg(F.max("draw")).limit(max_languages + 1).collect())
+    labelled = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    last_draws = dict(_last_draws(labelled, sample_per_class).limit(max_languages + 1).collect())
     if len(last_draws) > max_languages:
         raise ValueError(f"The column {label_column} has more than {max_languages} labels")
 
@@ -170,6 +167,19 @@ def fit_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return weights
 
 
+def _last_draws(labelled: DataFrame, sample_per_class: int) -> DataFrame:
+    """For each language, a draw that enough of its distinct texts do not exceed, and at most about a tenth more.
+
+    Draws are counted in bands on a logarithmic scale, so a language is a few hundred rows by the time it is gathered.
+    """
+    draws = labelled.select("language", "draw").distinct()
+    bands = draws.groupBy("language", F.floor(8 * F.log2(F.col("draw") + 1.0)).alias("band"))
+    bands = bands.agg(F.count("*").alias("texts"), F.max("draw").alias("draw"))
+    earlier = F.sum("texts").over(Window.partitionBy("language").orderBy("band")) - F.col("texts")
+    needed = bands.withColumn("earlier", earlier).where(F.col("earlier") < sample_per_class)
+    return needed.groupBy("language").agg(F.max("draw"))
+
+
 def _fit_duels(labelled: DataFrame, last_draws: dict[str, int], duels: list, sample_per_class: int) -> np.ndarray:
     """One row of weights per duel, which is a pair of lists of languages. A side's languages share its sample."""
     weights = np.zeros((len(duels), (1 << _FEATURE_BITS) + 1), np.float32)
