@@ -1,3 +1,5 @@
+"""The pages here, with their news and their readers' comments, are made up."""
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,7 +30,7 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
         f"<table><tr><td>{MENU}<td>{BODY}<!-- <p>old</p> --></table>",
         '<div class="page"><h1>Flood</h1><p style="display: none">x</p>'
         f'<div class="a"><p>{FIRST}</p></div><div class="a"><p>{SECOND}</p></div></div>',
-        BODY,
+        BODY.replace("<h1>", '<h1 class="post-header">'),
     ],
 )
 def test_only_the_article_is_left(html):

@@ -142,6 +142,7 @@ class _Reader:
     def _new_element(self, tag: str, parent: Element, names: str, words: set[str]) -> Element:
         is_container = tag in _CONTAINERS
         element = Element(tag, parent, (*parent.path, tag + names)[-_PATH_STEPS:] if is_container else parent.path)
+        words = words - {"header"} if tag in _HEADINGS else words
         element.furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
         element.has_headline, element.has_main = tag == "h1", tag == "main" or "articlebody" in words
         element.container = element if is_container else parent.container

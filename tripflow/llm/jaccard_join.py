@@ -69,12 +69,12 @@ def near_duplicates(
         .join(tiles.toDF("indexed_tile", "indexed"), "indexed_tile")
     )
     links = staged(meetings.mapInArrow(partial(_links, ratio), "set_id long, label long, n_links long"), "set-links")
-    verdicts = (
+    outcomes = (
         classes.join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
         .join(connected_components(links.select("set_id", "label")).toDF("set_id", "root"), "set_id", "left")
         .selectExpr("digest", "coalesce(root, set_id) AS root", "coalesce(n_links, 0) + copies - 1 AS n_links")
     )
-    members = linkable.join(staged(verdicts, "set-components"), "digest").select("doc_id", "size", "root", "n_links")
+    members = linkable.join(staged(outcomes, "set-components"), "digest").select("doc_id", "size", "root", "n_links")
     loners = sets.where("digest IS NULL").select("doc_id", "size", "doc_id", F.lit(0))
     return members.union(loners).toDF("doc_id", "n_shingles", "component_id", "n_links")
 
