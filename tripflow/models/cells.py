@@ -61,7 +61,7 @@ def level_type(rows: DataFrame, factor: str) -> str:
     return "double" if is_numeric(dict(rows.dtypes)[factor]) else "string"
 
 
-def merge_cells(cells: DataFrame, formula: Formula, by: Sequence[str], *other_aggregates: Column) -> DataFrame:
+def merge_cells(cells: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
     """Merge the cells of each group, as if their rows had been taken together."""
     key, means = [*map(quoted, by), *level_columns(formula)], mean_columns(formula)
     group = f"OVER (PARTITION BY {', '.join(key)})"
@@ -72,7 +72,7 @@ def merge_cells(cells: DataFrame, formula: Formula, by: Sequence[str], *other_ag
         *(f"max(centre_{mean}) + sum({rows} * {offset}) / sum({rows})" for mean, offset in zip(means, offsets)),
         *(f"sum({name} + {rows} * {offsets[i]} * {offsets[j]})" for name, (i, j) in product_columns(formula).items()),
     ]
-    return cells.selectExpr("*", *centres).groupBy(*key).agg(*_named(merged, formula), *other_aggregates)
+    return cells.selectExpr("*", *centres).groupBy(*key).agg(*_named(merged, formula))
 
 
 def pairwise_cells(cells: DataFrame, formula: Formula, by: Sequence[str] = ()) -> DataFrame:

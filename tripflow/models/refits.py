@@ -57,9 +57,8 @@ def fit_per_slice(table: DataFrame, recipe: Recipe, grain: str, window: int = 1)
     later = f"{SLICE} + age * INTERVAL '1' {grain.upper()} AS {SLICE}"
     spread = cells.selectExpr("*", f"explode(sequence(0, {window - 1})) AS age")
     spread = spread.selectExpr(later, "age", *level_columns(formula), *moment_columns(formula))
-    windows = merge_cells(spread, formula, [SLICE], F.min("age").alias("age"))
     has_own_rows = F.min("age").over(Window.partitionBy(SLICE)) == 0
-    return _solve_slices(windows.withColumn("age", has_own_rows).where("age").drop("age"), formula)
+    return _solve_slices(spread.withColumn("age", has_own_rows).where("age").drop("age"), formula)
 
 
 def fit_running(table: DataFrame, recipe: Recipe, grain: str) -> DataFrame:
