@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, greatest_by_id, random_words, split_words
 from tests.support.compare import assert_same_rows, rows_of
+from tripflow.llm import jaccard_join
 from tripflow.llm.components import connected_components
-from tripflow.llm.jaccard_join import BlockIndex, Tile, link_matrix, near_duplicates
+from tripflow.llm.jaccard_join import near_duplicates
+from tripflow.llm.jaccard_tiles import BlockIndex, Tile, link_matrix
 from tripflow.sources.columnar import local_table
 
 
@@ -40,6 +42,58 @@ def tile(sets: list[set], first_id: int = 0) -> Tile:
     return Tile(pa.array(rows))
 
 
+def edited(words: list[str], edits: int, draw: random.Random) -> str:
+    """The edits come from a small stock, so that other texts have the same ones."""
+    places = draw.sample(range(len(words)), edits)
+    return " ".join(f"edit{at}" if at in places else word for at, word in enumerate(words))
+
+
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """The number of pairs of tiles in each comparison that the join starts."""
+    counts, compare = [], jaccard_join._compared
+
+    def counting(tiles, pairs, threshold):
+        counts.append(pairs.count())
+        return compare(tiles, pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_compared", counting)
+    return counts
+
+
+def test_copies_of_a_template_share_their_answers(spark, compared_pairs):
+    close, loose, bridged = ([f"{name}{number}" for number in range(20)] for name in "abc")
+    texts = [[*close, f"serial{n}"] for n in range(50)]
+    texts += [[*loose, *(f"own{n}-{k}" for k in range(4))] for n in range(5)]
+    texts += [[*bridged, *(f"more{n}-{k}" for k in range(4))] for n in range(5)] + [bridged]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = near_duplicates(documents(spark, rows), shingle_words=1, tile_sets=2)
+    assert_same_rows(found, by_brute_force(rows, 1, Fraction(4, 5)))
+    assert compared_pairs == [1]
+
+
+def test_a_very_large_group_takes_few_comparisons_if_links_are_not_counted(spark, compared_pairs):
+    draw, base = random.Random(3), [f"b{number}" for number in range(60)]
+    rows = [(key, edited(base, 2, draw)) for key in range(800)]
+    found = near_duplicates(documents(spark, rows), shingle_words=1, count_links=False, tile_sets=8)
+    assert_same_rows(found, [(key, 60, 0) for key, _ in rows])
+    tiles = len(rows) // 8
+    assert sum(compared_pairs) < tiles**2 / 2 / 10
+
+
+def test_clusters_lose_no_link_to_each_other_or_to_sets_outside(spark, compared_pairs):
+    draw, words = random.Random(4), [f"b{number}" for number in range(200)]
+    bases = [words[:60], words[14:74], words[140:]]
+    texts = [edited(base, 2, draw) for base in bases for _ in range(70)]
+    texts += [edited(base, edits, draw) for base in bases for edits in range(3, 10)]
+    texts += [" ".join(words[start : start + 60]) for start in (0, 5, 10, 14)] + ODD_TEXTS
+    draw.shuffle(texts)
+    rows = list(enumerate(texts))
+    found = near_duplicates(documents(spark, rows), shingle_words=1, count_links=False, tile_sets=4)
+    assert_same_rows(found, [row[:3] for row in by_brute_force(rows, 1, Fraction(4, 5))])
+    assert len(compared_pairs) == 2
+
+
 def test_groups_chains_and_odd_rows_over_many_tiles_and_shards(spark):
     draw, base, chain, passage = random.Random(1), random_words(120, 1), random_words(400, 2), random_words(60, 3)
     texts = [" ".join("edit" if draw.random() < 0.015 else word for word in base) for _ in range(60)]

@@ -1,6 +1,7 @@
 """An exact n-gram Jaccard self-join with set-relation skipping (Wang, Qin, Lin, Zhang and Chang, 2017).
 
-1. Shingles are ordered by their frequency in the corpus, and equal sets collapse into one.
+1. Shingles are ordered by their frequency in the corpus. Sets that differ only in shingles that no other document has,
+   such as copies of a template with a serial number, collapse into one and share its answers.
 2. Sets that are probably very similar are packed into tiles of bounded size. Two tiles meet in a task only if their
    prefixes share a shingle early enough for a link.
 3. In that task the index lists are cut into blocks of one set size, sorted by position. A probe reads only the
@@ -9,26 +10,24 @@
    only the shingles in which they differ from it.
 5. A task returns each set's number of links and one link that keeps it connected, never the pairs.
 
-A group of m equal sets costs as much as one. A group of m different but linked sets has m²/2 links to count; that work
-is spread over (m / tile_sets)²/2 pairs of tiles.
+A group of m different but linked sets has m²/2 links to count, spread over (m / tile_sets)²/2 pairs of tiles. If only
+the groups are wanted, a tree of m / tile_sets such pairs first joins it into a cluster. Sets of one cluster are not
+compared again, so the work grows with m.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.arrays import flattened, owners, ranges, run_starts
 from tripflow.llm.components import connected_components
 from tripflow.llm.frames import identified_texts, staged
+from tripflow.llm.jaccard_tiles import tile_links
 from tripflow.llm.shingle_sets import SHARD_BYTES, ordered_sets
 
 _TILE_SHINGLES = 1 << 17
-_NO_LABEL = np.iinfo(np.int64).max
+_FAN_OUT = 8
 
 
 def near_duplicates(
@@ -37,10 +36,11 @@ def near_duplicates(
     text_column: str = "text",
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     tile_sets: int = 256,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and n_links.
+    """One row per document: doc_id, n_shingles, component_id and, with `count_links`, n_links.
 
     A document's set holds its distinct runs of `shingle_words` words, with A to Z in lower case; a shorter text is one
     shingle. Two documents link if intersection / union reaches the threshold, ties included. `component_id` is the
@@ -48,165 +48,145 @@ def near_duplicates(
     are ignored, and rows that share one count once, with the greatest text.
 
     Shingles are compared by 64-bit hashes. `tile_sets` and `shard_bytes` size the tasks and do not affect the result.
+    The components are the same without `count_links`, and very large ones then cost much less.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word")
+    if not 0 < threshold <= 1 or min(shingle_words, tile_sets) < 1:
+        raise ValueError("The threshold must be above 0 and at most 1, a shingle needs a word, and a tile a set")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = identified_texts(docs, id_column, text_column)
     sets = staged(ordered_sets(texts, shingle_words, ratio, shard_bytes), "shingle-sets")
     linkable = sets.where("digest IS NOT NULL")
-    classes = linkable.groupBy("digest").agg(
+    classes = _classes(linkable, ratio)
+    dealt = _dealt(classes.withColumn("cluster", F.lit(None).cast("long")), tile_sets)
+    crowded = dealt.where(F.col("parts") > _FAN_OUT)
+    if count_links or crowded.isEmpty():
+        tiles = _tiles(dealt, linkable)
+        links = _compared(tiles, _tile_pairs(tiles, ratio), ratio)
+    else:
+        clusters = _clusters(_tiles(crowded, linkable), tile_sets, ratio)
+        links = _links_around(clusters, classes, linkable, tile_sets, ratio)
+    members = linkable.join(_outcomes(classes, links), "digest")
+    members = members.select("doc_id", "size", F.coalesce("root", "doc_id"), "n_links")
+    loners = sets.where("digest IS NULL").select("doc_id", "size", "doc_id", F.lit(0))
+    found = members.union(loners).toDF("doc_id", "n_shingles", "component_id", "n_links")
+    return found if count_links else found.drop("n_links")
+
+
+def _classes(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One row for all sets with one digest. Any two of those overlap in exactly their shared shingles."""
+    linked_within = f"n_shared * {threshold.denominator} >= (2 * size - n_shared) * {threshold.numerator}"
+    classes = sets.groupBy("digest").agg(
         F.min("doc_id").alias("set_id"),
         F.count("*").alias("copies"),
         F.min("family").alias("family"),
         F.min("size").alias("size"),
+        F.bool_and(F.expr(linked_within)).alias("linked_within"),
     )
-    classes = staged(classes, "equal-sets")
-    tiles = staged(_tiles(classes, linkable, tile_sets), "tiles")
-    meetings = (
-        _tile_pairs(tiles, ratio)
-        .join(tiles.toDF("probing_tile", "probing"), "probing_tile")
-        .join(tiles.toDF("indexed_tile", "indexed"), "indexed_tile")
-    )
-    links = staged(meetings.mapInArrow(partial(_links, ratio), "set_id long, label long, n_links long"), "set-links")
+    return staged(classes, "set-classes")
+
+
+def _outcomes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """(digest, root, n_links). Sets of one class that link neither with each other nor with a third have no root."""
     outcomes = (
         classes.join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
         .join(connected_components(links.select("set_id", "label")).toDF("set_id", "root"), "set_id", "left")
-        .selectExpr("digest", "coalesce(root, set_id) AS root", "coalesce(n_links, 0) + copies - 1 AS n_links")
+        .selectExpr(
+            "digest",
+            "if(linked_within OR n_links IS NOT NULL, coalesce(root, set_id), NULL) AS root",
+            "coalesce(n_links, 0) + if(linked_within, copies - 1, 0) AS n_links",
+        )
     )
-    members = linkable.join(staged(outcomes, "set-components"), "digest").select("doc_id", "size", "root", "n_links")
-    loners = sets.where("digest IS NULL").select("doc_id", "size", "doc_id", F.lit(0))
-    return members.union(loners).toDF("doc_id", "n_shingles", "component_id", "n_links")
+    return staged(outcomes, "set-components")
 
 
-def _tiles(classes: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
-    """(tile, sets): each family is dealt into as many tiles as its number of sets and of shingles calls for."""
+def _dealt(classes: DataFrame, tile_sets: int) -> DataFrame:
+    """Deal each family into as many `parts` as its number of sets and of shingles calls for; null stands for one."""
     parts = F.ceil(F.greatest(F.count("*") / tile_sets, F.sum("size") / _TILE_SHINGLES))
     large = staged(classes.groupBy("family").agg(parts.alias("parts")).where("parts > 1"), "large-families")
-    return (
-        classes.join(large, "family", "left")
-        .join(sets.select(F.col("doc_id").alias("set_id"), "shared"), "set_id")
-        .groupBy("family", F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))"))
+    part = F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))")
+    return classes.join(large, "family", "left").withColumn("part", part)
+
+
+def _tiles(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+    """(cluster, family, part, tile, sets): one row per part, named after its smallest set."""
+    tiles = (
+        dealt.join(sets.select(F.col("doc_id").alias("set_id"), "shared"), "set_id")
+        .groupBy("cluster", "family", "part")
         .agg(F.expr("min(set_id) AS tile"), F.expr("collect_list(struct(set_id, size, copies, shared)) AS sets"))
-        .select("tile", "sets")
     )
+    return staged(tiles, "tiles")
+
+
+def _compared(tiles: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+    """(set_id, label, n_links) for each set that has a link in one of the pairs of tiles."""
+    probing, indexed = (tiles.select("tile", "sets").toDF(f"{side}_tile", side) for side in ("probing", "indexed"))
+    meetings = pairs.join(probing, "probing_tile").join(indexed, "indexed_tile")
+    links = meetings.mapInArrow(partial(tile_links, threshold), "set_id long, label long, n_links long")
+    return staged(links, "set-links")
+
+
+def _clusters(tiles: DataFrame, tile_sets: int, threshold: Fraction) -> DataFrame:
+    """(set_id, cluster) for sets that are known to be connected in groups larger than a tile.
+
+    The tiles of a family form a tree, in which each meets only its parent, so none is needed by many tasks. The trees'
+    first tiles meet each other. Links that this misses are found later, since only those within a cluster are skipped.
+    """
+    children = tiles.where("part > 0").selectExpr("family", f"part div {_FAN_OUT} AS part", "tile AS probing_tile")
+    parents = tiles.selectExpr("family", "part", "tile AS indexed_tile")
+    branches = children.join(parents, ["family", "part"]).select("probing_tile", "indexed_tile")
+    links = _compared(tiles, branches.union(_tile_pairs(tiles.where("part = 0"), threshold)), threshold)
+    members = connected_components(links.select("set_id", "label")).toDF("set_id", "cluster")
+    large = staged(members.groupBy("cluster").count().where(F.col("count") >= tile_sets), "large-clusters")
+    members = members.join(large, "cluster", "left_semi").select("set_id", "cluster")
+    return staged(members.union(large.select("cluster", "cluster")), "clusters")
+
+
+def _links_around(
+    clusters: DataFrame, classes: DataFrame, sets: DataFrame, tile_sets: int, threshold: Fraction
+) -> DataFrame:
+    """Every link that does not lie within a cluster, and one from each member of a cluster to its root."""
+    regrouped = classes.join(clusters, "set_id", "left").withColumn("family", F.coalesce("cluster", "family"))
+    tiles = _tiles(_dealt(regrouped, tile_sets), sets)
+    pairs = _tile_pairs(tiles.where("cluster IS NULL"), threshold).union(_pairs_into_clusters(tiles, threshold))
+    return _compared(tiles, pairs, threshold).union(clusters.withColumn("n_links", F.lit(0)))
 
 
 def _tile_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of tiles that can hold a link.
+    """The pairs of tiles that can hold a link."""
+    probes, entries = (_prefix_index(tiles, threshold, side) for side in ("probing", "indexed"))
+    across = _within_reach(probes.join(entries, "shingle").where("probing_tile < indexed_tile"))
+    return across.union(tiles.where("size(sets) > 1").select("tile", "tile"))
+
+
+def _pairs_into_clusters(tiles: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that can hold a link into a cluster from outside it.
+
+    A probe first finds the other clusters that have its shingle, so the pairs within its own are never formed.
+    """
+    probes = _prefix_index(tiles, threshold, "probing")
+    entries = _prefix_index(tiles.where("cluster IS NOT NULL"), threshold, "indexed")
+    probes = probes.join(entries.select("shingle", "indexed_cluster").distinct(), "shingle")
+    from_outside = probes.where("probing_cluster IS NULL OR probing_cluster < indexed_cluster")
+    return _within_reach(from_outside.join(entries, ["shingle", "indexed_cluster"]))
+
+
+def _prefix_index(tiles: DataFrame, threshold: Fraction, side: str) -> DataFrame:
+    """For each shingle in the prefixes of a tile: the size of the smallest set with it, and the largest `reach`.
 
     If a shingle is the first that two sets share, the shingles from it on bound their overlap. That gives the largest
-    size that a partner may have, its `reach`.
+    size that a partner may have, its reach.
     """
     top, bottom = threshold.numerator, threshold.denominator
     prefix = f"slice(shared, 1, int(size(shared) - (size * {top} + {bottom - 1}) div {bottom} + 1))"
-    index = (
-        tiles.select("tile", F.inline("sets"))
-        .selectExpr("tile", "size", "size(shared) AS n_shared", f"posexplode({prefix}) AS (position, shingle)")
-        .groupBy("shingle", "tile")
+    return (
+        tiles.select("cluster", "tile", F.inline("sets"))
+        .selectExpr("*", "size(shared) AS n_shared", f"posexplode({prefix}) AS (position, shingle)")
+        .groupBy("shingle", "cluster", "tile")
         .agg(F.min("size"), F.expr(f"max(bigint(n_shared - position) * {top + bottom} div {top} - size)"))
+        .toDF("shingle", *(f"{side}_{name}" for name in ("cluster", "tile", "size", "reach")))
     )
-    probes = index.toDF("shingle", "probing_tile", "probing_size", "probing_reach")
-    entries = index.toDF("shingle", "indexed_tile", "indexed_size", "indexed_reach")
-    across = probes.join(entries, "shingle").where(
-        "probing_tile < indexed_tile AND probing_size <= indexed_reach AND indexed_size <= probing_reach"
-    )
-    within = tiles.where("size(sets) > 1").select("tile", "tile")
-    return across.select("probing_tile", "indexed_tile").distinct().union(within)
-
-
-class Tile:
-    """A few sets, each with its shared shingles from the rarest on. Its unshared ones count as lying before those."""
-
-    def __init__(self, sets: pa.StructArray):
-        self.ids, self.sizes, self.copies = (sets.field(name).to_numpy() for name in ("set_id", "size", "copies"))
-        shingles, self.offsets = flattened(sets.field("shared"))
-        self.shingles, self.owner = shingles.to_numpy(), owners(self.offsets)
-
-
-class BlockIndex:
-    """Inverted lists over the prefixes of a tile's sets, in blocks of one shingle and set size, sorted by position."""
-
-    def __init__(self, tile: Tile, numbers: np.ndarray, threshold: Fraction):
-        size = tile.sizes[tile.owner]
-        remaining = tile.offsets[tile.owner + 1] - np.arange(len(numbers))
-        prefix = np.flatnonzero(remaining * threshold.denominator >= size * threshold.numerator)
-        key, position = (numbers[prefix] << 32) + size[prefix], (size - remaining)[prefix]
-        order = np.lexsort((position, key))
-        self.owner, self.threshold = tile.owner[prefix[order]], threshold
-        self.starts = run_starts(key[order])
-        self.keys, self.first_positions = key[order][self.starts], position[order][self.starts]
-        self.entries = (owners(np.append(self.starts, len(order))) << 32) + position[order]
-
-    def candidates(self, probing: "BlockIndex") -> np.ndarray:
-        """The sets that may link with one of the other tile. The earliest probe of each of its blocks is enough."""
-        top, bottom = self.threshold.numerator, self.threshold.denominator
-        size = probing.keys & 0xFFFFFFFF
-        smallest = -(-size * top // bottom)
-        largest = np.minimum((size - probing.first_positions) * (top + bottom) // top - size, 0xFFFFFFFF)
-        first = np.searchsorted(self.keys, probing.keys - size + smallest)
-        n_blocks = np.maximum(np.searchsorted(self.keys, probing.keys - size + largest, "right") - first, 0)
-        block = ranges(first, n_blocks)
-        block_size = self.keys[block] & 0xFFFFFFFF
-        needed = -(-(np.repeat(size, n_blocks) + block_size) * top // (top + bottom))
-        stops = self.starts.copy()
-        np.maximum.at(stops, block, np.searchsorted(self.entries, (block << 32) + block_size - needed, "right"))
-        return np.unique(self.owner[ranges(self.starts, stops - self.starts)])
-
-
-def link_matrix(probing: Tile, indexed: Tile, threshold: Fraction) -> np.ndarray:
-    """Whether each set of one tile links with each other set of the second, which may be the same tile."""
-    known, numbers = np.unique(np.concatenate([probing.shingles, indexed.shingles]), return_inverse=True)
-    probing_numbers, indexed_numbers = np.split(numbers, [len(probing.shingles)])
-    found = BlockIndex(indexed, indexed_numbers, threshold).candidates(BlockIndex(probing, probing_numbers, threshold))
-    linked = np.zeros((len(probing.ids), len(indexed.ids)), bool)
-    if len(found):
-        holds = np.zeros((len(known), len(found)), bool)
-        for place, row in enumerate(found):
-            holds[indexed_numbers[indexed.offsets[row] : indexed.offsets[row + 1]], place] = True
-        overlap = _overlaps(np.split(probing_numbers, probing.offsets[1:-1]), holds)
-        union = probing.sizes[:, None] + indexed.sizes[found] - overlap
-        linked[:, found] = overlap * threshold.denominator >= union * threshold.numerator
-    return linked & (probing.ids[:, None] != indexed.ids)
-
-
-def _overlaps(sets: list[np.ndarray], holds: np.ndarray) -> np.ndarray:
-    """Each set's overlap with each candidate, derived from that of the most typical set wherever that is less work."""
-    frequency = np.bincount(np.concatenate(sets))
-    base = max(sets, key=lambda shingles: (2 * frequency[shingles] - len(sets)).sum())
-    base_overlap, in_base = holds[base].sum(axis=0), np.zeros(len(holds), bool)
-    in_base[base] = True
-    overlaps = np.empty((len(sets), holds.shape[1]), np.int64)
-    for row, shingles in enumerate(sets):
-        added = shingles[~in_base[shingles]]
-        if 2 * (len(shingles) - len(added)) > len(base):
-            removed = np.setdiff1d(base, shingles, assume_unique=True)
-            overlaps[row] = base_overlap + holds[added].sum(axis=0) - holds[removed].sum(axis=0)
-        else:
-            overlaps[row] = holds[shingles].sum(axis=0)
-    return overlaps
-
-
-def _links(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each linked set of two tiles: the smallest id that it reaches there, and how many documents it links."""
-    for batch in filter(len, batches):
-        rows = []
-        for left, right in zip(batch["probing"], batch["indexed"]):
-            probing, indexed = Tile(left.values), Tile(right.values)
-            linked = link_matrix(probing, indexed, threshold)
-            probing_labels, indexed_labels = _labels(linked, probing.ids, indexed.ids)
-            counted_already = probing.ids[0] in indexed.ids
-            indexed_links = np.zeros_like(indexed.ids) if counted_already else probing.copies @ linked
-            rows.append(np.stack([probing.ids, probing_labels, linked @ indexed.copies])[:, linked.any(axis=1)])
-            rows.append(np.stack([indexed.ids, indexed_labels, indexed_links])[:, linked.any(axis=0)])
-        yield pa.record_batch(list(np.concatenate(rows, axis=1)), names=["set_id", "label", "n_links"])
-
-
-def _labels(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pass the smallest id back and forth between the two sides until it has reached everything that it can."""
-    while True:
-        columns = np.minimum(columns, np.where(linked, rows[:, None], _NO_LABEL).min(axis=0))
-        lowered = np.minimum(rows, np.where(linked, columns, _NO_LABEL).min(axis=1))
-        if np.array_equal(lowered, rows):
-            return rows, columns
-        rows = lowered
+
+
+def _within_reach(matches: DataFrame) -> DataFrame:
+    fitting = matches.where("probing_size <= indexed_reach AND indexed_size <= probing_reach")
+    return fitting.select("probing_tile", "indexed_tile").distinct()

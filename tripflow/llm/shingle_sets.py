@@ -8,6 +8,7 @@ share costs a bucket one entry per shard. The buckets answer each row with a byt
 import hashlib
 from fractions import Fraction
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +36,12 @@ _GRADES_PER_DOUBLING = 6
 def ordered_sets(
     texts: DataFrame, shingle_words: int, threshold: Fraction, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """From (doc_id, text) to (doc_id, size, digest, family, shared).
+    """From (doc_id, text) to (doc_id, size, n_shared, digest, family, shared).
 
-    `size` is the number of distinct shingles. `shared` has the hashes of those that another document may have too,
-    rarest first; the others can add to no overlap. `digest` is equal for equal sets, and `family` is the smallest
-    shared hash, which very similar sets are likely to agree on. All three are null if too few shingles are shared
-    for the set to reach the threshold with any other.
+    `size` is the number of distinct shingles. `shared` has the hashes of the `n_shared` ones that another document may
+    have too, rarest first; the others can add to no overlap. `digest` is equal for sets of one size with the same
+    shared shingles, which therefore have the same similarity with any third set. Very similar sets are likely to
+    agree on `family`. The last three are null if too few shingles are shared to reach the threshold with any set.
     """
     shards = (texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // shard_bytes + 1
     buckets = shards // _SHARDS_PER_BUCKET + 1
@@ -54,7 +55,7 @@ def ordered_sets(
 
     counts = sharded.applyInArrow(count, "origin long, bucket long, keys binary, counts binary")
     grades = counts.groupBy("bucket").applyInArrow(_graded, "origin long, bucket long, grades binary")
-    schema = "doc_id long, size long, digest binary, family long, shared array<long>"
+    schema = "doc_id long, size long, n_shared long, digest binary, family long, shared array<long>"
     return sharded.cogroup(grades.groupBy("origin")).applyInArrow(order, schema)
 
 
@@ -119,16 +120,25 @@ def _ordered(shard: pa.Table, answers: pa.Table, width: int, threshold: Fraction
     n_shared = sums_between(grades > 0, offsets)
     digests, families, shared = ([None] * len(sizes) for _ in range(3))
     for row in np.flatnonzero((sizes > 0) & (n_shared * threshold.denominator >= sizes * threshold.numerator)):
-        own = slice(offsets[row], offsets[row + 1])
-        digests[row] = hashlib.sha256(hashes[own]).digest()
-        shared[row] = hashes[own][np.argsort(grades[own], kind="stable")[-n_shared[row] :]].view(np.int64)
-        families[row] = shared[row].min()
+        own = offsets[row] + np.argsort(grades[offsets[row] : offsets[row + 1]], kind="stable")[-n_shared[row] :]
+        shared[row] = hashes[own].view(np.int64)
+        digests[row] = hashlib.sha256(np.append(shared[row], sizes[row])).digest()
+        families[row] = _family(shared[row], grades[own], ceil(int(sizes[row]) * threshold))
     return pa.table(
         {
             "doc_id": shard["doc_id"],
             "size": sizes,
+            "n_shared": n_shared,
             "digest": pa.array(digests, pa.binary()),
             "family": pa.array(families, pa.int64()),
             "shared": pa.array(shared, pa.list_(pa.int64())),
         }
     )
+
+
+def _family(shared: np.ndarray, grades: np.ndarray, needed: int) -> int:
+    """The smallest hash among the shingles that are about as common as the last one of the set's prefix.
+
+    Much rarer ones come from the set's own edits, and much more common ones from passages that unrelated texts share.
+    """
+    return shared[np.abs(grades.astype(np.int64) - int(grades[-needed])) <= _GRADES_PER_DOUBLING].min()
