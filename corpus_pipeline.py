@@ -42,7 +42,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 5-word shingles at a similarity of 0.8 or more, keep the smallest id. Blank texts stay."""
     docs = _documents(docs)
-    return _without(docs, near_duplicates(docs, shingle_words=5, threshold=0.8).where("component_id != doc_id"))
+    groups = near_duplicates(docs, shingle_words=5, threshold=0.8, count_links=False)
+    return _without(docs, groups.where("component_id != doc_id"))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
