@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.support import ODD_TEXTS, documents
@@ -48,9 +48,8 @@ def test_any_text_gets_the_librarys_ids_and_comes_back(texts):
 @settings(deadline=None, max_examples=200)
 def test_any_ids_decode_as_in_the_library(id_lists):
     transducer, library = published()
-    assert transducer.decode(
-        pa.array(id_lists, pa.list_(pa.int64()))
-    ).to_pylist() == list(map(library.decode, id_lists))
+    decoded = transducer.decode(pa.array(id_lists, pa.list_(pa.int64())))
+    assert decoded.to_pylist() == list(map(library.decode, id_lists))
 
 
 @pytest.mark.parametrize("seed", range(6))
@@ -62,6 +61,20 @@ def test_other_models_with_ties_and_squeezed_spaces(kind, seed):
     assert Transducer(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("seed", range(6))
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_a_normaliser_with_a_character_map(rules, seed):
+    model, draw = made_up_model("UNIGRAM", seed, squeeze=seed % 2 == 0), random.Random(seed)
+    built_in = ModelProto.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = built_in.normalizer_spec.precompiled_charsmap
+    # Letters that compose with accents, wide forms, a ligature, other spaces, and control characters.
+    alphabet = "abeAB  ▁\u0301\u0323\u1100\u1161\u11a8\uff41\uff76\uff9e\ufb01\u00a8\u00a0\u3000\n\x00\x01"
+    texts = ["".join(draw.choices(alphabet, k=draw.randrange(12))) for _ in range(600)] + ["\x01", "\uff41 " * 5000]
+    library, transducer = SentencePieceProcessor(model_proto=model.SerializeToString()), Transducer(model)
+    assert transducer.encode(pa.array([*texts, None])).to_pylist() == library.encode([*texts, ""])
+    assert transducer.encode(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_a_model_that_cannot_be_compiled_is_refused():
     model = made_up_model("BPE", 1, squeeze=False)
     model.trainer_spec.byte_fallback = False

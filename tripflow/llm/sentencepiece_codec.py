@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from tripflow.llm.arrays import END, binary_array, bytes_of, flattened, list_array, terminated
 from tripflow.llm.byte_trie import ROOT, ByteTrie, add_path
+from tripflow.llm.character_map import CharacterMap
 from tripflow.llm.frames import column, valid_text, with_computed
 from tripflow.llm.merge_order import MergeOrder
 from tripflow.llm.vocabularies import WORD_START, model_path, read_model
@@ -73,9 +74,10 @@ class Transducer:
         ids = {piece.piece.replace(WORD_START, " "): n for n, piece in enumerate(pieces) if piece.type == piece.NORMAL}
         byte_ids = {int(piece.piece[1:-1], 16): n for n, piece in enumerate(pieces) if piece.type == piece.BYTE}
         self._unknown = next(n for n, piece in enumerate(pieces) if piece.type == piece.UNKNOWN)
-        self._rewrites = _rewrite_rules(model.normalizer_spec)
-        self._adds_space = model.normalizer_spec.add_dummy_prefix
-        self._drops_space = self._adds_space or model.normalizer_spec.remove_extra_whitespaces
+        normaliser = model.normalizer_spec
+        self._characters = CharacterMap(normaliser.precompiled_charsmap) if normaliser.precompiled_charsmap else None
+        self._space_rules, self._adds_space = _space_rules(normaliser), normaliser.add_dummy_prefix
+        self._drops_space = self._adds_space or normaliser.remove_extra_whitespaces
 
         surfaces = [b""] * len(pieces)
         surfaces[self._unknown] = model.trainer_spec.unk_surface.encode()
@@ -83,9 +85,8 @@ class Transducer:
             surfaces[number] = piece.encode()
         for byte, number in byte_ids.items():
             surfaces[number] = bytes([byte])
-        self._surfaces, self._lengths = pa.array(surfaces, pa.binary()), np.array(
-            [len(surface) for surface in surfaces]
-        )
+        self._surfaces = pa.array(surfaces, pa.binary())
+        self._lengths = np.array([len(surface) for surface in surfaces])
         self._starts_word = np.array([piece.piece.startswith(WORD_START) for piece in pieces])
 
         self._fallback = np.array([byte_ids[byte] for byte in range(256)], np.int32)
@@ -135,11 +136,12 @@ class Transducer:
 
     def _normalised(self, texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string()).fill_null("")
-        for pattern, replacement in self._rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        if not self._adds_space:
-            return texts
-        return pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+        written = self._characters.rewrite(texts) if self._characters else texts
+        if self._adds_space:
+            written = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", written, " "))
+        for pattern, replacement in self._space_rules:
+            written = pc.replace_substring_regex(written, pattern, replacement)
+        return written
 
     def _shortest_paths(self, parts: pa.Array) -> pa.ListArray:
         """Compose and relax in one sweep, which takes all parts forward by a byte at a time.
@@ -179,8 +181,10 @@ class Transducer:
         return list_array(last.take(path), np.append(np.searchsorted(path, firsts), len(path)))
 
 
-def _rewrite_rules(normaliser) -> list[tuple[str, str]]:
-    squeezing = [(f"^ +|[ {WORD_START}]+$", ""), (" {2,}", " ")] if normaliser.remove_extra_whitespaces else []
+def _space_rules(normaliser) -> list[tuple[str, str]]:
+    """Patterns and their replacements, for a text that already has the leading space that the model may add."""
+    margins = f"[ {WORD_START}]+$" if normaliser.add_dummy_prefix else f"^ +|[ {WORD_START}]+$"
+    squeezing = [(margins, ""), (" {2,}", " ")] if normaliser.remove_extra_whitespaces else []
     return [*squeezing, (WORD_START, " ")]
 
 
@@ -189,7 +193,7 @@ def _require_supported(model) -> None:
     unsupported = {
         "a type other than unigram or BPE": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
         "no byte fallback": not trainer.byte_fallback,
-        "a character map in its normaliser": normaliser.precompiled_charsmap,
+        "rules that rewrite decoded text": model.denormalizer_spec.precompiled_charsmap,
         "white space as a suffix or unescaped": trainer.treat_whitespace_as_suffix or not normaliser.escape_whitespaces,
         "user-defined or unused pieces": any(
             piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces
