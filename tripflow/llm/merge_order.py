@@ -69,9 +69,8 @@ class MergeOrder:
             crossed = (across < in_left) & (across <= in_right)
             apart[pair[crossed]] = False
             going = ~crossed & (np.minimum(in_left, in_right) < _NEVER)
-            pair, left, right = pair[going], (
-                left + (in_left <= in_right)
-            )[going], (right + (in_left > in_right))[going]
+            left, right = left + (in_left <= in_right), right + (in_left > in_right)
+            pair, left, right = pair[going], left[going], right[going]
         return apart
 
 

@@ -55,9 +55,8 @@ class LongestMatchCounter:
                     fallback, popped = failure[fallback], popped + pops[fallback]
                 if fallback != _NOWHERE:
                     failure[state], pops[state] = children[fallback][byte], popped
-        self._trie, self._failure, self._pops = ByteTrie(children), np.array(
-            failure, np.int32
-        ), np.array(pops, np.int32)
+        self._trie = ByteTrie(children)
+        self._failure, self._pops = np.array(failure, np.int32), np.array(pops, np.int32)
 
     def count_words(self, words: pa.Array) -> np.ndarray:
         """The number of pieces in each word, or 0 if it has no split. All words take one arc or link per step."""
