@@ -1,8 +1,11 @@
+import pytest
+
 from tests.support.compare import assert_same_rows
 from tripflow.operators.profiling import compare_levels
 
 
-def test_only_training_values_are_ranked_and_each_column_starts_at_one(spark):
+@pytest.mark.parametrize("ranges", [1, 7, 256])
+def test_only_training_values_are_ranked_and_each_column_starts_at_one(spark, ranges):
     train = spark.range(0, 600, 2).selectExpr("format_string('%03d', id) AS cab", "'A' AS vendor")
     score = spark.range(0, 600, 3).selectExpr("format_string('%03d', id) AS cab", "'B' AS vendor")
     expected = [
@@ -11,4 +14,22 @@ def test_only_training_values_are_ranked_and_each_column_starts_at_one(spark):
         if cab % 2 == 0 or cab % 3 == 0
     ]
     expected += [("vendor", "A", 300, 0, 1), ("vendor", "B", 0, 200, None)]
-    assert_same_rows(compare_levels(train, score, ["cab", "vendor"]), expected)
+    assert_same_rows(compare_levels(train, score, ["cab", "vendor"], ranges), expected)
+
+
+def test_ranks_follow_code_points_across_ranges_and_long_shared_beginnings(spark):
+    values = [start + end for start in ("", "x" * 300, "\uff5e", "\U0001f695") for end in ("a", "a ", "B", "\u00e9")]
+    train = spark.createDataFrame([(value, None) for value in values], "cab string, vendor string")
+    score = spark.createDataFrame([(None, "only scored")], train.schema)
+    expected = [("cab", value, 1, 0, rank) for rank, value in enumerate(sorted(values), start=1)]
+    expected.append(("vendor", "only scored", 0, 1, None))
+    assert_same_rows(compare_levels(train, score, ["cab", "vendor"], ranges=9), expected)
+
+
+def test_ranking_in_ranges_scans_each_table_once(spark, tmp_path):
+    spark.range(500).selectExpr("string(id) AS cab").write.parquet(str(tmp_path / "train"))
+    spark.range(400, 900).selectExpr("string(id) AS cab").write.parquet(str(tmp_path / "score"))
+    levels = compare_levels(*(spark.read.parquet(str(tmp_path / name)) for name in ("train", "score")), ["cab"])
+    assert len(levels.collect()) == 900
+    executed = levels._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan parquet") == 2

@@ -14,6 +14,8 @@ from tripflow.plans import Range, Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import SLICE
 
+_CUT_CHARS = 256
+
 
 def by_data_set(summaries: Mapping[str, DataFrame]) -> DataFrame:
     """Stack equally shaped summaries, naming each one's rows in a leading `data_set` column."""
@@ -68,16 +70,30 @@ def approximate_quantiles(table: DataFrame, columns: Sequence[str], per_mille: S
     )
 
 
-def compare_levels(train: DataFrame, score: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value of the text columns with its rows in both tables, and its 1-based rank among the training values."""
+def compare_levels(train: DataFrame, score: DataFrame, columns: Sequence[str], ranges: int = 256) -> DataFrame:
+    """Each value of the text columns with its rows in both tables, and its 1-based rank among the training values.
+
+    A column is ranked in up to `ranges` pieces, so that no task sorts all its values. That does not affect the result.
+    """
     pairs = ", ".join(f"'{name}', {filled_or_null(quoted(name))}" for name in columns)
     values = f"stack({len(columns)}, {pairs}) AS (column_name, factor_level)"
     stacked = train.selectExpr(values, "true AS in_train").union(score.selectExpr(values, "false AS in_train"))
-    levels = stacked.where("factor_level IS NOT NULL").groupBy("column_name", "factor_level")
-    levels = levels.agg(F.expr("count_if(in_train) AS train_rows"), F.expr("count_if(NOT in_train) AS score_rows"))
+    # The steps below share one scan only while Spark can neither filter nor prune it for one of them. So nulls go from
+    # both keys at once, and `train_rows` is a difference that needs both counts.
+    named = stacked.where("column_name IS NOT NULL AND factor_level IS NOT NULL")
+    levels = named.groupBy("column_name", "factor_level").agg(
+        F.expr("count(*) - count_if(NOT in_train) AS train_rows"), F.expr("count_if(NOT in_train) AS score_rows")
+    )
     trained = F.col("train_rows") > 0
-    rank = F.row_number().over(Window.partitionBy("column_name", trained).orderBy("factor_level"))
-    return levels.withColumn("train_code", F.when(trained, rank))
+    placed = _in_ranges(levels, levels.where(trained), ranges)
+    sizes = placed.groupBy("column_name", "range").agg(F.count_if(trained).alias("size"))
+    start = F.sum("size").over(Window.partitionBy("column_name").orderBy("range")) - F.col("size")
+    # A value that is not ranked forms a group of its own.
+    group = Window.partitionBy("column_name", "range", F.when(~trained, F.col("factor_level")))
+    ranked = placed.withColumn("within", F.row_number().over(group.orderBy("factor_level")))
+    # There is one start per column and range.
+    ranked = ranked.join(F.broadcast(sizes.withColumn("start", start)), ["column_name", "range"], "left")
+    return ranked.select(*levels.columns, F.when(trained, F.expr("int(start + within)")).alias("train_code"))
 
 
 def monthly_drift(train: DataFrame, score: DataFrame, recipe: Recipe) -> DataFrame:
@@ -93,6 +109,18 @@ def monthly_drift(train: DataFrame, score: DataFrame, recipe: Recipe) -> DataFra
     return compared.selectExpr(SLICE, "column_name", "score_rows", "score_mean", "train_mean", shift)
 
 
+def _in_ranges(levels: DataFrame, to_balance: DataFrame, ranges: int) -> DataFrame:
+    """Add a `range` that never falls as a column's values rise, and that cuts those of `to_balance` about evenly.
+
+    The cuts are the beginnings of the values with the smallest hashes: few, short, and the same when a task is retried.
+    """
+    lot = F.row_number().over(Window.partitionBy("column_name").orderBy(F.xxhash64("factor_level"), "factor_level"))
+    drawn = to_balance.withColumn("lot", lot).where(F.col("lot") < ranges)
+    cuts = drawn.groupBy("column_name").agg(F.expr(f"collect_list(left(factor_level, {_CUT_CHARS})) AS cuts"))
+    passed = F.expr("if(cuts IS NULL, 0, size(filter(cuts, cut -> cut <= factor_level)))")
+    return levels.join(F.broadcast(cuts), "column_name", "left").withColumn("range", passed).drop("cuts")
+
+
 def _stacked(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per `value`, with the `place` of its column among the given ones."""
     values = ", ".join(f"double({quoted(name)})" for name in columns)
