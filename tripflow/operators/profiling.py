@@ -116,9 +116,15 @@ def _in_ranges(levels: DataFrame, to_balance: DataFrame, ranges: int) -> DataFra
     """
     lot = F.row_number().over(Window.partitionBy("column_name").orderBy(F.xxhash64("factor_level"), "factor_level"))
     drawn = to_balance.withColumn("lot", lot).where(F.col("lot") < ranges)
-    cuts = drawn.groupBy("column_name").agg(F.expr(f"collect_list(left(factor_level, {_CUT_CHARS})) AS cuts"))
-    passed = F.expr("if(cuts IS NULL, 0, size(filter(cuts, cut -> cut <= factor_level)))")
-    return levels.join(F.broadcast(cuts), "column_name", "left").withColumn("range", passed).drop("cuts")
+    cuts = drawn.groupBy("column_name").agg(
+        F.expr(f"sort_array(collect_list(left(factor_level, {_CUT_CHARS}))) AS cuts")
+    )
+    placed = levels.join(F.broadcast(cuts), "column_name", "left").withColumn("range", F.lit(0))
+    # A binary search for the number of cuts that the value has reached.
+    for bit in reversed(range((ranges - 1).bit_length())):
+        further = f"range + {1 << bit}"
+        placed = placed.withColumn("range", F.expr(f"if(get(cuts, {further} - 1) <= factor_level, {further}, range)"))
+    return placed.drop("cuts")
 
 
 def _stacked(table: DataFrame, columns: Sequence[str]) -> DataFrame:
