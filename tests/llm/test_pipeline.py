@@ -58,3 +58,11 @@ def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     pq.write_table(pa.schema(zip(DOCUMENT_COLUMNS, types)).empty_table(), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, rows_of(result)) == (["doc_id", "token_ids", "n_tokens", "round_trip"], [])
+
+
+def test_every_source_below_the_cap_stays_whole_in_a_large_corpus(spark):
+    source = "if(id % 3 = 0, 'hot', string(int(sqrt(id % 361)))) AS source"
+    docs = spark.range(900_000).selectExpr("id AS doc_id", "'a' AS text", "'en' AS lang", source, "1L AS n_chars")
+    sizes = dict(docs.groupBy("source").count().collect())
+    kept = dict(corpus_pipeline.balance_sources(spark, docs, "").groupBy("source").count().collect())
+    assert kept == sizes | {"hot": 2 * 900_000 // len(sizes)}

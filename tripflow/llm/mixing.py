@@ -4,26 +4,34 @@ Each source is shuffled and cut into blocks. With weight w, its block j (from 0)
 due before slot ceil((j + 1) / w). Every slot takes the released block with the earliest deadline. No deadline is then
 ever missed, so after any number of slots each source is less than one block away from its exact share.
 
-With whole-number weights the order repeats after as many slots as their sum. Only that one period is worked out in
-turn; each row then finds its slot from its rank in its source, by arithmetic and a join.
+The slots are worked out in windows, side by side. The backlog at a slot, the number of blocks released before it and
+not yet placed, follows from the weights alone. Its low points tell which blocks still wait when a window starts, so the
+windows together give exactly the order of one pass. Each row then finds its slot from its rank in its source by a join.
 """
 
 import heapq
-from collections.abc import Mapping
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
+from functools import partial
+from itertools import accumulate
 from math import ceil, gcd, isfinite
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.frames import column, one_row_per_id, staged
 
 BLOCK_ROWS = 8
 RESOLUTION = 1 << 16
+WINDOW_SLOTS = 1 << 16
 _RANK_BUCKET_BITS = 12
+_SCHEDULE = pa.schema((name, pa.int64()) for name in ["number", "block", "release", "deadline", "slot"])
 
 Weights = Mapping[str | None, float]
+Lows = list[tuple[int, int]]
 
 
 def source_sizes(
@@ -58,6 +66,7 @@ def mix_sources(
     max_epochs: int = 1,
     seed: int = 0,
     resolution: int = RESOLUTION,
+    window_slots: int = WINDOW_SLOTS,
 ) -> DataFrame:
     """Each document's place: doc_id, source, selected, epoch, block, release, deadline, slot and position.
 
@@ -67,12 +76,13 @@ def mix_sources(
     has run out stay empty.
 
     Null is a source like any other. A source without a weight gets none, and a weight without rows is ignored. Weights
-    are rounded up to multiples of 1 / `resolution` unless they are whole numbers with a smaller sum. Equal deadlines go
-    to the source whose name sorts first. Rows without an id are ignored, and rows that share one count once, with the
-    greatest source.
+    are rounded up to multiples of 1 / `resolution` unless they are whole numbers. Equal deadlines go to the source
+    whose name sorts first. Rows without an id are ignored, and rows that share one count once, with the greatest
+    source. `window_slots` is how many slots a task works out at a time, and does not change the result.
     """
-    if min(block_rows, max_epochs) < 1 or not all(isfinite(weight) and weight >= 0 for weight in weights.values()):
-        raise ValueError("Weights must be finite and not negative, and block_rows and max_epochs at least 1")
+    valid_weights = all(isfinite(weight) and weight >= 0 for weight in weights.values())
+    if not valid_weights or min(block_rows, max_epochs, window_slots) < 1:
+        raise ValueError("Weights must be finite and not negative; block_rows, max_epochs and window_slots at least 1")
     spark = docs.sparkSession
     rows = docs.select(
         column(id_column).cast("long").alias("doc_id"), column(source_column).cast("string").alias("source")
@@ -81,71 +91,142 @@ def mix_sources(
     sizes = source_sizes(rows)
     sources = sorted((source for source in sizes if weights.get(source)), key=lambda name: (name is None, name))
     quotas = whole_quotas([weights[source] for source in sources], resolution)
-    slots, period = pfair_slots(quotas), sum(quotas)
-    if total_blocks is None:
-        supplies = (divmod(sizes[source] * max_epochs // block_rows, quota) for source, quota in zip(sources, quotas))
-        total_blocks = min((periods * period + own[turn] for (periods, turn), own in zip(supplies, slots)), default=0)
-
+    supplies, period = [sizes[source] * max_epochs for source in sources], sum(quotas)
     facts = {
         "weighted_source": pa.array(sources, pa.string()),
         "number": pa.array(range(len(sources)), pa.int64()),
         "size": pa.array([sizes[source] for source in sources], pa.int64()),
-        "quota": pa.array(quotas, pa.int64()),
-    }
-    turns = {
-        "number": pa.array([number for number, own in enumerate(slots) for _ in own], pa.int64()),
-        "turn": pa.array([turn for own in slots for turn in range(len(own))], pa.int64()),
-        "offset": pa.array([slot for own in slots for slot in own], pa.int64()),
     }
+    facts = F.broadcast(spark.createDataFrame(pa.table(facts)))
+    if total_blocks is None:
+        first_short = (_deadline(supply // block_rows, quota, period) for supply, quota in zip(supplies, quotas))
+        schedule = _schedule(spark, quotas, min(first_short, default=0), window_slots)
+        short = schedule.join(facts, "number").where(f"(block + 1) * {block_rows} > size * {max_epochs}")
+        total_blocks = short.agg(F.min("slot")).first()[0] or 0
+    else:
+        last_used = (_deadline((supply - 1) // block_rows, quota, period) for supply, quota in zip(supplies, quotas))
+        schedule = _schedule(spark, quotas, min(total_blocks, max(last_used, default=0)), window_slots)
+
+    # Rows without a weight get block numbers too, or the join would send them all to one task.
     uses = (
         _ranked(rows, seed)
-        .join(F.broadcast(spark.createDataFrame(pa.table(facts))), F.expr("source <=> weighted_source"), "left")
+        .join(facts, F.expr("source <=> weighted_source"), "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("draw", F.expr("epoch * size + rank"))
+        .withColumn("draw", F.expr("epoch * coalesce(size, 0) + rank"))
         .withColumn("block", F.expr(f"draw div {block_rows}"))
-        .withColumn("turn", F.expr("block % quota"))
-        .join(F.broadcast(spark.createDataFrame(pa.table(turns))), ["number", "turn"], "left")
-        .withColumn("slot", F.expr(f"(block div quota) * {period} + offset"))
+        .join(schedule.hint("merge"), ["number", "block"], "left")
         .withColumn("selected", F.expr(f"coalesce(slot < {total_blocks}, false)"))
         .where("selected OR epoch = 0")
+        .withColumn("position", F.expr(f"slot * {block_rows} + draw % {block_rows}"))
     )
-    place = {
-        "epoch": "epoch",
-        "block": "block",
-        "release": f"block * {period} div quota",
-        "deadline": f"((block + 1) * {period} + quota - 1) div quota",
-        "slot": "slot",
-        "position": f"slot * {block_rows} + draw % {block_rows}",
-    }
-    return uses.selectExpr(
-        "doc_id", "source", "selected", *(f"if(selected, {sql}, NULL) AS {name}" for name, sql in place.items())
-    )
+    place = ["epoch", "block", "release", "deadline", "slot", "position"]
+    return uses.selectExpr("doc_id", "source", "selected", *(f"if(selected, {name}, NULL) AS {name}" for name in place))
 
 
 def whole_quotas(weights: list[float], resolution: int = RESOLUTION) -> list[int]:
     """The number of slots that each weight gets in one period."""
     exact = list(map(Fraction, weights))
-    total = sum(exact)
-    scale = 1 if total <= resolution and all(weight.denominator == 1 for weight in exact) else resolution / total
-    quotas = [ceil(weight * scale) for weight in exact]
+    scale = 1 if all(weight.denominator == 1 for weight in exact) else resolution / sum(exact)
+    quotas = [int(ceil(weight * scale)) for weight in exact]
     common = gcd(*quotas)
     return [quota // common for quota in quotas]
 
 
-def pfair_slots(quotas: list[int]) -> list[list[int]]:
-    """For each source, its slots in one period under earliest-deadline-first."""
+def pfair_slots(quotas: list[int], placed: list[int] | None = None, stop: int | None = None) -> list[list[int]]:
+    """For each source, its slots under earliest-deadline-first: by default those of one period.
+
+    With `placed`, each source's number of blocks so far, it goes on from there. It ends before slot `stop`.
+    """
     period, slots = sum(quotas), [[] for _ in quotas]
-    unreleased, released = [(0, source) for source in range(len(quotas))], []
-    for slot in range(period):
+    blocks = list(placed or [0] * len(quotas))
+    unreleased, released = sorted((blocks[source] * period // quota, source) for source, quota in enumerate(quotas)), []
+    for slot in range(sum(blocks), period if stop is None else stop):
         while unreleased and unreleased[0][0] <= slot:
             _, source = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // quotas[source]), source))
+            heapq.heappush(released, (_deadline(blocks[source], quotas[source], period), source))
         _, source = heapq.heappop(released)
         slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // quotas[source], source))
+        blocks[source] += 1
+        heapq.heappush(unreleased, (blocks[source] * period // quotas[source], source))
     return slots
 
 
+def backlog_lows(quotas: list[int], start: int, stop: int) -> Lows:
+    """(slot, backlog) for the slots after `start` and up to `stop` whose backlog is less than at every later one."""
+    period, backlog, changes = sum(quotas), -start, [-1] * (stop - start)
+    for quota in quotas:
+        first, end = -(-start * quota // period), -(-stop * quota // period)
+        backlog += first
+        for block in range(first, end):
+            changes[block * period // quota - start] += 1
+    changes[0] += backlog
+    return _lows(enumerate(accumulate(changes), start + 1))
+
+
+def placed_blocks(quotas: list[int], slot: int, lows: Lows) -> list[int]:
+    """Each source's number of blocks before `slot`, given the backlog's lows from slot 0 up to it.
+
+    All blocks due by then are placed, which leaves at most one block of each source in doubt. Of those released up to
+    some slot, no more can still wait than the least backlog since, and the ones that wait have the latest deadlines.
+    """
+    period, waiting = sum(quotas), []
+    placed = [slot * quota // period for quota in quotas]
+    in_doubt = sorted((placed[source] * period // quota, source) for source, quota in enumerate(quotas))
+    for release, source in in_doubt:
+        if slot * quotas[source] % period:
+            heapq.heappush(waiting, (_deadline(placed[source], quotas[source], period), source))
+            _, least_backlog = lows[bisect_right(lows, release, key=itemgetter(0))]
+            if len(waiting) > least_backlog:
+                placed[heapq.heappop(waiting)[1]] += 1
+    return placed
+
+
+def _deadline(block: int, quota: int, period: int) -> int:
+    return -(-(block + 1) * period // quota)
+
+
+def _lows(backlogs: Iterable[tuple[int, int]]) -> Lows:
+    lows = []
+    for slot, backlog in backlogs:
+        del lows[bisect_left(lows, backlog, key=itemgetter(1)) :]
+        lows.append((slot, backlog))
+    return lows
+
+
+def _schedule(spark: SparkSession, quotas: list[int], total_slots: int, window_slots: int) -> DataFrame:
+    """(number, block, release, deadline, slot) for the first `total_slots` slots. Only the lows are collected."""
+    starts, lows = range(0, total_slots, window_slots), [[]]
+    if len(starts) > 1:
+        earlier = spark.range(0, starts[-1], window_slots)
+        found = earlier.mapInArrow(partial(_window_lows, quotas, window_slots), "start long, lows array<array<long>>")
+        for _, own in sorted(found.collect()):
+            lows.append(_lows([*lows[-1], *own]))
+    fill = partial(_window_blocks, quotas, window_slots, total_slots, lows)
+    return spark.range(len(starts)).mapInArrow(fill, ", ".join(f"{name} long" for name in _SCHEDULE.names))
+
+
+def _window_lows(quotas: list[int], window_slots: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lows = [backlog_lows(quotas, start, start + window_slots) for start in batch["id"].to_pylist()]
+        yield pa.record_batch({"start": batch["id"], "lows": pa.array(lows, pa.list_(pa.list_(pa.int64())))})
+
+
+def _window_blocks(
+    quotas: list[int], window_slots: int, total_slots: int, lows: list[Lows], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    period = sum(quotas)
+    for window in (window for batch in batches for window in batch["id"].to_pylist()):
+        start = window * window_slots
+        placed = placed_blocks(quotas, start, lows[window])
+        slots = pfair_slots(quotas, placed, min(start + window_slots, total_slots))
+        blocks = [
+            (number, block, block * period // quota, _deadline(block, quota, period), slot)
+            for number, quota in enumerate(quotas)
+            for block, slot in enumerate(slots[number], placed[number])
+        ]
+        yield pa.record_batch(list(zip(*blocks)), schema=_SCHEDULE)
+
+
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:
     """Number each source's rows from 0 in a pseudo-random order, in buckets so that no task sorts a whole source."""
     drawn = rows.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
