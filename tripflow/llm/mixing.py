@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from fractions import Fraction
 from functools import partial
 from itertools import accumulate
-from math import ceil, gcd, isfinite
+from math import ceil, gcd, isfinite, lcm
 from operator import itemgetter
 
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.frames import column, one_row_per_id, staged
 
 BLOCK_ROWS = 8
-RESOLUTION = 1 << 16
+MAX_SOURCES = 1 << 16
 WINDOW_SLOTS = 1 << 16
 _RANK_BUCKET_BITS = 12
 _SCHEDULE = pa.schema((name, pa.int64()) for name in ["number", "block", "release", "deadline", "slot"])
@@ -35,7 +35,7 @@ Lows = list[tuple[int, int]]
 
 
 def source_sizes(
-    docs: DataFrame, source_column: str = "source", max_sources: int = RESOLUTION
+    docs: DataFrame, source_column: str = "source", max_sources: int = MAX_SOURCES
 ) -> dict[str | None, int]:
     """The number of rows of each source; null is a source too. More than `max_sources` of them are an error."""
     counted = docs.groupBy(column(source_column).cast("string").alias("source")).count()
@@ -65,7 +65,6 @@ def mix_sources(
     block_rows: int = BLOCK_ROWS,
     max_epochs: int = 1,
     seed: int = 0,
-    resolution: int = RESOLUTION,
     window_slots: int = WINDOW_SLOTS,
 ) -> DataFrame:
     """Each document's place: doc_id, source, selected, epoch, block, release, deadline, slot and position.
@@ -76,9 +75,9 @@ def mix_sources(
     has run out stay empty.
 
     Null is a source like any other. A source without a weight gets none, and a weight without rows is ignored. Weights
-    are rounded up to multiples of 1 / `resolution` unless they are whole numbers. Equal deadlines go to the source
-    whose name sorts first. Rows without an id are ignored, and rows that share one count once, with the greatest
-    source. `window_slots` is how many slots a task works out at a time, and does not change the result.
+    are taken as exact fractions. Equal deadlines go to the source whose name sorts first. Rows without an id are
+    ignored, and rows that share one count once, with the greatest source. `window_slots` is how many slots a task works
+    out at a time, and does not change the result.
     """
     valid_weights = all(isfinite(weight) and weight >= 0 for weight in weights.values())
     if not valid_weights or min(block_rows, max_epochs, window_slots) < 1:
@@ -90,7 +89,7 @@ def mix_sources(
     rows = one_row_per_id(rows, "doc_id")
     sizes = source_sizes(rows)
     sources = sorted((source for source in sizes if weights.get(source)), key=lambda name: (name is None, name))
-    quotas = whole_quotas([weights[source] for source in sources], resolution)
+    quotas = whole_quotas([weights[source] for source in sources])
     supplies, period = [sizes[source] * max_epochs for source in sources], sum(quotas)
     facts = {
         "weighted_source": pa.array(sources, pa.string()),
@@ -123,10 +122,13 @@ def mix_sources(
     return uses.selectExpr("doc_id", "source", "selected", *(f"if(selected, {name}, NULL) AS {name}" for name in place))
 
 
-def whole_quotas(weights: list[float], resolution: int = RESOLUTION) -> list[int]:
-    """The number of slots that each weight gets in one period."""
+def whole_quotas(weights: list[float], resolution: int | None = None) -> list[int]:
+    """The number of slots that each weight gets in one period: the least whole numbers in exactly the same ratios.
+
+    For a short period instead, give a `resolution`: the shares are then rounded up to multiples of its inverse.
+    """
     exact = list(map(Fraction, weights))
-    scale = 1 if all(weight.denominator == 1 for weight in exact) else resolution / sum(exact)
+    scale = lcm(*(weight.denominator for weight in exact)) if resolution is None else resolution / sum(exact)
     quotas = [int(ceil(weight * scale)) for weight in exact]
     common = gcd(*quotas)
     return [quota // common for quota in quotas]
