@@ -194,3 +194,13 @@ def test_only_a_few_mid_sized_files_are_spread(spark, tmp_path):
     assert is_spread("mid-sized", 1_000_000, files=1) == (spark.sparkContext.defaultParallelism > 1)
     assert not is_spread("tiny", 10, files=1)
     assert not is_spread("many", 1_000_000, files=20)
+
+
+def test_a_scope_releases_the_scratch_folders_made_in_it_and_no_others(spark):
+    before = storage.scratch_folder(spark, "test")
+    with storage.scratch_scope(spark):
+        outer = storage.scratch_folder(spark, "test")
+        with storage.scratch_scope(spark):
+            inner = storage.scratch_folder(spark, "test")
+        assert [storage.exists(spark, folder) for folder in (before, outer, inner)] == [True, True, False]
+    assert [storage.exists(spark, folder) for folder in (before, outer)] == [True, False]

@@ -4,7 +4,9 @@ import hashlib
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ _FEW_FILES = 16
 _WORTH_SPREADING_BYTES = 4 << 20
 _TWO_ROW_GROUPS_BYTES = 256 << 20
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch folders", default=None)
+
 
 def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -48,6 +52,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return _resolve(spark, path)[1].depth()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below the path."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.getContentSummary(resolved).getLength()
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly below a folder, sorted; none if the folder is absent."""
     file_system, resolved = _resolve(spark, folder)
@@ -116,9 +126,25 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, resolved = _resolve(spark, folder)
     file_system.mkdirs(resolved)
     file_system.deleteOnExit(resolved)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Scratch folders that this thread makes within the block go at its end, so keep no table that reads from them."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, resolved in (_resolve(spark, folder) for folder in made):
+            file_system.cancelDeleteOnExit(resolved)
+            file_system.delete(resolved, True)
+
+
 def staging_folder(spark: SparkSession, job: str, target: str) -> str:
     """Where a job stages tables by default: the same in any session, and different for any other job or target.
 
