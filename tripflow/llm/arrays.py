@@ -34,6 +34,12 @@ def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of all texts end to end, and the offsets between them. Null is empty."""
+    points = np.frombuffer(bytes_of(texts)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+    return points, offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+
+
 def terminated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bytes of all texts with END after each, the index of each text's start, and that of its END."""
     data, offsets = bytes_of(texts)

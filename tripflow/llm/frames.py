@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tripflow.llm.arrays import CHUNK_BYTES, chunks
+from tripflow.operators.skew import SALT, Salting
 from tripflow.sources import storage
 
+MAX_BROADCAST_BYTES = 4 << 20
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -22,10 +24,30 @@ def staged(table: DataFrame, purpose: str) -> DataFrame:
     """Compute the table once into shared storage and read it from there.
 
     That cuts the lineage, frees the shuffle files that led to it, and tells Spark its true size. A staged side of a
-    join is broadcast only if that size is small; otherwise adaptive execution can split the join's hot keys.
+    join is broadcast only if that size is small.
     """
-    spark = table.sparkSession
-    path = storage.child(storage.scratch_folder(spark, purpose), "rows")
+    return stored_in(table, storage.scratch_folder(table.sparkSession, purpose))
+
+
+def looked_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which any share may have one key, to a table with few rows per key. `how` is inner or a left join.
+
+    The lookup table is staged, and broadcast if its stored size is small. Otherwise the rows' keys are counted in a
+    sample and each hot one is dealt over many tasks. The rows should come from files, as they are then read twice.
+    """
+    folder = storage.scratch_folder(rows.sparkSession, "lookup")
+    lookup = stored_in(lookup, folder)
+    if storage.stored_bytes(rows.sparkSession, folder) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    salting = Salting.measure(rows.select(*key))
+    if not salting.grids:
+        return rows.join(lookup, list(key), how)
+    return salting.left(rows, key).join(salting.right(lookup, key), [*key, SALT], how).drop(SALT)
+
+
+def stored_in(table: DataFrame, folder: str) -> DataFrame:
+    """`staged`, in an empty folder of the caller's choice."""
+    spark, path = table.sparkSession, storage.child(folder, "rows")
     earlier = spark.conf.get(_DROP_FINISHED_SHUFFLES)
     spark.conf.set(_DROP_FINISHED_SHUFFLES, "true")
     try:
