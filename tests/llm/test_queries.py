@@ -19,6 +19,7 @@ SQL_OF = {
     queries.archived_pages: queries_sql.ARCHIVED_PAYLOADS,
     queries.nearest_embeddings: queries_sql.HIGHEST_INNER_PRODUCTS,
     queries.repeated_passage_removal: queries_sql.WORDS_LEFT_AFTER_REPEATS,
+    queries.document_quality: queries_sql.QUALITY_VERDICTS,
 }
 
 

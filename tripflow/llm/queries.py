@@ -11,6 +11,7 @@ from tripflow.llm.frames import identified_texts
 from tripflow.llm.html_extraction import extract_main_text
 from tripflow.llm.jaccard_join import near_duplicates
 from tripflow.llm.language_id import fit_languages, predict_languages
+from tripflow.llm.quality_rules import judge_quality
 from tripflow.llm.sentencepiece_codec import encode
 from tripflow.llm.substring_dedup import remove_repeated_spans
 from tripflow.llm.token_counts import count_tokens
@@ -100,5 +101,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(docs, mixing.temperature_weights(sizes), total_blocks, max_epochs=4)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five counts of every document, whether it is too short or repetitive by those, and whether all rules keep it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(storage.spread(read_table(spark, data_dir, "documents")), keep=["doc_id"], report=counts)
+    return judged.selectExpr("doc_id", *counts, "n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed", "kept")
+
+
 def _text_sha256():
     return F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256).alias("text_sha256")

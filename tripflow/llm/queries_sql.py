@@ -78,3 +78,37 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
 """
+
+QUALITY_VERDICTS = rf"""
+WITH texts AS (SELECT doc_id, coalesce(text, '') AS body, {_WORDS.format(text="body")} AS words FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+triples AS (SELECT *, string_agg(word, ' ') OVER ({_IN_TEXT} CURRENT ROW AND 2 FOLLOWING) AS triple FROM placed),
+judged AS (
+    SELECT *, place + 2 <= n AND count(*) OVER (PARTITION BY doc_id, triple) > 1 AS repeats,
+           count(*) OVER (PARTITION BY doc_id, word) AS uses
+    FROM triples
+),
+covered AS (SELECT *, bool_or(repeats) OVER ({_IN_TEXT} 2 PRECEDING AND CURRENT ROW) AS repeated FROM judged),
+by_word AS (
+    SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars, max(uses) AS top_uses,
+           count(*) FILTER (repeated) AS n_repeat_words, count(*) FILTER (regexp_matches(word, '\pL')) AS lettered
+    FROM texts LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+),
+lines AS (
+    FROM (SELECT doc_id, unnest(string_split(body, chr(10))) AS line FROM texts)
+    WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+),
+by_line AS (
+    SELECT doc_id, count(line) AS n_lines, count(line) - count(DISTINCT line) AS n_dup_lines,
+           count(*) FILTER (regexp_matches(line, '^[ \t]*[-*•‣◦] ')) AS bullets,
+           count(*) FILTER (regexp_matches(line, '(\.\.\.|…)[ \t\r]*$')) AS ellipses
+    FROM texts LEFT JOIN lines USING (doc_id) GROUP BY doc_id
+)
+SELECT doc_id, n_words, word_chars, len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, n_dup_lines,
+       n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       NOT base_failed AND word_chars BETWEEN 3 * n_words AND 10 * n_words AND 10 * n_symbols <= n_words
+       AND 10 * n_dup_lines <= 3 * n_lines AND 10 * top_uses <= 3 * n_words AND 10 * lettered >= 8 * n_words
+       AND 2 * len(regexp_extract_all(body, '\p{{Lu}}')) <= len(regexp_extract_all(body, '\pL'))
+       AND 10 * bullets <= 9 * n_lines AND 10 * ellipses <= 3 * n_lines AND body NOT ILIKE '%lorem ipsum%' AS kept
+FROM texts JOIN by_word USING (doc_id) JOIN by_line USING (doc_id)
+"""
