@@ -5,9 +5,12 @@
 | `html_extraction` | The article of each web page, found by a vote among the pages of its host |
 | `warc` | Writing and reading web archives, with segmented records and revisits |
 | `language_id` | Learning languages from labelled texts and predicting them |
+| `quality_rules` | Keeping prose and rejecting junk, with the rules that reject most per cost first |
 | `exact_dedup` | Groups of identical texts |
 | `jaccard_join` | Groups of nearly identical texts |
 | `substring_dedup` | Removing passages that an earlier document already has |
+| `spelling_variants` | The usual form of each rare spelling |
+| `conversation_trie` | The beginnings that conversations share, and what processing each once would save |
 | `mixing` | Interleaving sources in target proportions |
 | `sentencepiece_codec`, `token_counts` | Token ids, and the lengths of texts in word pieces |
 | `top_k_search` | The exact highest inner products between vectors |
