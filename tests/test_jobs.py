@@ -23,6 +23,7 @@ from tripflow.operators.joining import join_feeds
 from tripflow.plans.taxi import FARES, RIDES, TAXI, TIP_FORMULA, TRIPS
 from tripflow.sources.delimited import write_with_header
 from tripflow.sources.formats import PARQUET
+from tripflow.sources.text_import import read_imported
 
 
 def text_lines(folder: Path) -> list[str]:
@@ -112,7 +113,8 @@ def test_training_stages_its_tables_and_supersedes_the_earlier_model(spark, tmp_
 
     assert_same_rows(coefficient_table(spark, model), brute_force.terms(arrow_table(rides, RIDES.columns).to_pandas()))
     assert ModelStore(spark, models, TAXI).current() == model
-    imported, cleaned = (spark.read.parquet(f"{staging}/{name}") for name in ("imported", "cleaned"))
+    imported = read_imported(spark, f"{staging}/imported", RIDES).drop("file_path", "arrived_at")
+    cleaned = spark.read.parquet(f"{staging}/cleaned")
     assert (imported.count(), imported.dtypes) == (121, list(RIDES.columns.items()))
     assert (cleaned.count(), set(cleaned.columns)) == (120, set(TIP_FORMULA.columns))
 

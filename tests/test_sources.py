@@ -35,8 +35,7 @@ def test_reading_by_position_ignores_the_header_and_nulls_unreadable_numbers(spa
     assert_same_rows(read_by_position(spark, str(tmp_path), PAIR), expected)
 
 
-@pytest.mark.parametrize("multiline", [False, True])
-def test_reading_by_header_follows_each_files_own_header(spark, tmp_path, multiline):
+def test_reading_by_header_follows_each_files_own_header(spark, tmp_path):
     files = {
         "plain.csv": "name,size\na,1\n",
         "same [2].csv": "name,size\nb,2\n",
@@ -50,7 +49,7 @@ def test_reading_by_header_follows_each_files_own_header(spark, tmp_path, multil
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     expected = [("a", 1.0), ("b", 2.0), ("c", 3.0), ("d", None), ("e", 5.0)]
-    assert_same_rows(read_by_header(spark, str(tmp_path), PAIR, multiline), expected)
+    assert_same_rows(read_by_header(spark, str(tmp_path), PAIR), expected)
 
 
 def test_any_number_of_different_headers(spark, tmp_path):

@@ -4,16 +4,18 @@ Spark's CSV reader neither reports how many fields a line had nor rejects number
 and quarantining a line with its reason needs both.
 """
 
+from collections.abc import Iterable
+
 from tripflow.functions.values import filled_or_null
 
-_PLAIN_NUMBER = {
-    "int": r"r'^[+-]?[0-9]++\z'",
-    "bigint": r"r'^[+-]?[0-9]++\z'",
-    "double": r"r'^[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z'",
-}
+_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PLAIN_NUMBER = {"int": r"r'^[+-]?[0-9]++\z'", "bigint": r"r'^[+-]?[0-9]++\z'", "double": rf"r'^{_DECIMAL}\z'"}
+_SURELY_IN_RANGE = {"int": "[+-]?[0-9]{1,9}", "bigint": "[+-]?[0-9]{1,18}", "double": _DECIMAL}
+_NOT_FINITE = "('NaN', 'Infinity', '-Infinity')"
 # Possessive quantifiers keep a field of any length from overflowing the matcher's stack.
-_FIELD_AND_COMMA = """r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'"""
-_OPEN_LAST_FIELD = r"""r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'"""
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = f'(?:{_QUOTED}|[^",]*+)'
+_FIELD_AND_COMMA = f"r'({_QUOTED}|[^,]*+),'"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BYTE_ORDER_MARK = "\ufeff"
@@ -26,9 +28,31 @@ def split_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ',', -1))"""
 
 
-def ends_within_quotes(line: str) -> str:
-    """True if the line's last field opens a quote without closing it, so that its record goes on in the next line."""
-    return f"""(contains({line}, '"') AND {line} RLIKE {_OPEN_LAST_FIELD})"""
+def is_well_quoted(text: str) -> str:
+    """True if quotes stand only around whole fields, or doubled within those."""
+    return rf"""(NOT contains({text}, '"') OR {text} RLIKE r'^{_FIELD}(?:,{_FIELD})*+\z')"""
+
+
+def has_odd_quotes(line: str) -> str:
+    """True if the line starts or ends within quotes, or was cut there."""
+    return f"""(contains({line}, '"') AND (octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1)"""
+
+
+def is_surely_sound(line: str, sql_types: Iterable[str]) -> str:
+    """One match for a whole line: it is well quoted, has a field per type, and its numbers are plain and not huge."""
+    numbers = {kind: f'(?:{number}|"(?:{number})?"|)' for kind, number in _SURELY_IN_RANGE.items()}
+    return rf"({line} RLIKE r'^{','.join(numbers.get(kind, _FIELD) for kind in sql_types)}\z')"
+
+
+def is_bad_number(field: str, sql_type: str) -> str:
+    """True if the field is neither empty nor a plain number of the type. Other types than numbers take any text."""
+    return f"({field} != '' AND {typed_field(field, sql_type)} IS NULL)" if sql_type in _PLAIN_NUMBER else "false"
+
+
+def stored_value(field: str, sql_type: str) -> str:
+    """`typed_field`, except that NaN and the infinities read back the way Spark writes them."""
+    value = typed_field(field, sql_type)
+    return f"if({field} IN {_NOT_FINITE}, double({field}), {value})" if sql_type == "double" else value
 
 
 def typed_field(field: str, sql_type: str) -> str:
@@ -43,6 +67,10 @@ def without_byte_order_mark(line: str) -> str:
     return f"if(startswith({line}, '{BYTE_ORDER_MARK}'), substring({line}, 2), {line})"
 
 
+def without_return(line: str) -> str:
+    return f"if(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line})"
+
+
 def ascii_lower(text: str) -> str:
     return f"translate({text}, '{_UPPER}', '{_UPPER.lower()}')"
 

@@ -26,15 +26,22 @@ def prepare(
     recipe: Recipe = TAXI,
     data_format: str = CSV,
     success_marker: bool = True,
+    staging: str | None = None,
 ) -> int:
     """Join the two feeds, add the calendar columns, and replace `output` with comma-separated files with a header.
 
-    Returns the number of joined rows, which is counted during the write so that the join runs only once.
+    Returns the number of joined rows, which is counted during the write so that the join runs only once. Each feed's
+    text is parsed once, into the folder of its name below `staging`, by default a folder of this job's own. There the
+    tables `account` and `quarantine` say what was wrong with it. Hot keys are counted on the staged key columns.
     """
     storage.require_paths(left_path=left_path, right_path=right_path, output=output)
-    storage.require_apart(spark, output, left_path, right_path)
-    left = read_feed(spark, left_path, recipe.left, data_format)
-    right = read_feed(spark, right_path, recipe.right, data_format)
+    staging = staging or storage.staging_folder(spark, "prepare", output)
+    storage.require_apart(spark, output, left_path, right_path, staging)
+    storage.require_apart(spark, staging, left_path, right_path)
+    left, right = (
+        read_feed(spark, path, feed, data_format, staging=storage.child(staging, feed.name))
+        for path, feed in ((left_path, recipe.left), (right_path, recipe.right))
+    )
     return _write_joined(join_feeds(left, right, recipe), output, success_marker)
 
 

@@ -37,7 +37,8 @@ def score(
     """Predict every clean row with the current model and replace `output` with one bare line per prediction.
 
     The tables `imported`, `cleaned` and `predictions` are replaced below `staging`, by default a folder of this job's
-    own; the last, which has the row keys, is returned. To score rows that have no label yet, pass
+    own; the last, which has the row keys, is returned. For comma-separated files, `imported/account` counts every
+    record and `imported/quarantine` has the unsound ones. To score rows that have no label yet, pass
     `recipe.for_unlabelled_rows()`. `with_keys` exports as `export_with_keys` does.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder, output=output)

@@ -10,14 +10,14 @@ from tripflow.operators.slicing import with_month
 from tripflow.plans import Feed, Recipe
 from tripflow.plans.period import SLICE
 from tripflow.sources.columnar import replace_table
-from tripflow.sources.formats import PARQUET, read_feed
+from tripflow.sources.formats import LANDED, read_feed
 from tripflow.sources.storage import spread
 
 
 def import_files(spark: SparkSession, path: str, feed: Feed, data_format: str, target: str) -> DataFrame:
-    """Read text files by header name into a typed table at `target`. Columnar input is used as it is."""
-    rows = with_column_classes(read_feed(spark, path, feed, data_format, by_header=True), feed)
-    return rows if data_format == PARQUET else replace_table(rows, target)
+    """Read text files by header name into a typed copy at `target`. Columnar input is used as it is."""
+    rows = with_column_classes(read_feed(spark, path, feed, data_format, by_header=True, staging=target), feed)
+    return replace_table(rows, target) if data_format == LANDED else rows
 
 
 def import_lines(lines: DataFrame, feed: Feed, target: str) -> DataFrame:

@@ -29,7 +29,8 @@ def train(
 ) -> LinearModel | None:
     """Import joined files, clean them, fit the recipe's formula and publish the model as the current version.
 
-    The tables `imported` and `cleaned` are replaced below `staging`, by default a folder of this job's own.
+    The tables `imported` and `cleaned` are replaced below `staging`, by default a folder of this job's own. For
+    comma-separated files, `imported/account` counts every record and `imported/quarantine` has the unsound ones.
     Without usable rows nothing is published, the earlier version stays current, and None is returned.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder)

@@ -33,6 +33,8 @@ class Recipe:
     def __post_init__(self):
         if not self.left_key or len(self.left_key) != len(self.right_key):
             raise ValueError("left_key and right_key must name the same number of columns, and at least one")
+        if self.left.name == self.right.name:
+            raise ValueError("The two feeds need different names, which are also those of their folders")
         require_known(self.left_key, self.left.columns, "left_key")
         require_known(self.right_key, self.right.columns, "right_key")
         require_known(self.joined_columns, self._available_columns, "joined_columns")
@@ -70,6 +72,13 @@ class Recipe:
         """The columns that identify an imported row."""
         return Feed("key", {name: self.imported.columns[name] for name in self.left_key}).schema
 
+    @property
+    def time_is_text_key(self) -> bool:
+        """Whether partners have the same text in the time column, so that a day's rows pair only with each other."""
+        time = self.time_column
+        is_key = (time, time) in zip(self.left_key, self.right_key)
+        return is_key and self.left.columns[time] == self.right.columns[time] == "string"
+
     def with_formula(self, formula: Formula, extra_ranges: tuple[Range, ...] = ()) -> "Recipe":
         """The same data set with other model terms; columns that the new terms need are no longer dropped."""
         dropped = tuple(name for name in self.dropped if name not in formula.columns)

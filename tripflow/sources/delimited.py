@@ -1,58 +1,35 @@
 """Comma-separated files with a header, and bare text for readers that understand neither headers nor quotes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.functions import fields
 from tripflow.functions.values import all_of, quoted
-from tripflow.operators.sizing import broadcast_if_small
 from tripflow.plans import Feed
-from tripflow.sources import storage
+from tripflow.sources.line_tree import TextFiles
+from tripflow.sources.text_import import import_text
 
-# A doubled quote is one quote and nothing is trimmed, in both directions.
+# A doubled quote is one quote and nothing is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_MAX_NAMED_FILES = 1_000
-_URI = "_metadata.file_path"
-
 
-def read_by_position(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
-    """Read files whose columns are the feed's, in order. The header is skipped and an unreadable number is null.
 
-    Files are split into blocks for parallel tasks, except those with a line break inside a quoted field, which only a
-    reader that starts at the top can follow. A quick pass over the lines finds them; `multiline` skips that pass and
-    reads every file whole.
-    """
-    broken = None if multiline else _lines(spark, path).where(fields.ends_within_quotes("value"))
-    return _read(spark, path, feed.schema, broken).drop("uri")
+def read_by_position(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The rows of files whose columns are the feed's, in order. `import_text` also tells what was wrong with them."""
+    return import_text(TextFiles(spark, path), feed).rows.select(*map(quoted, feed.names))
 
 
-def read_by_header(spark: SparkSession, path: str, feed: Feed, multiline: bool = False) -> DataFrame:
-    """Read files by the names in each file's own header, giving every column its declared type.
+def read_by_header(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """The same by the names in each file's own header. Undeclared columns are ignored and absent ones are null."""
+    return import_text(TextFiles(spark, path), feed, by_header=True).rows.select(*map(quoted, feed.names))
 
-    Undeclared columns are ignored, absent ones are null, and the first of a repeated name counts. The pass that looks
-    for quoted line breaks also picks up the headers. If they differ, each file's layout is joined to its rows, so
-    any number of layouts take one read.
-    """
-    files = storage.materialized(_file_layouts(_lines(spark, path), feed))
-    width, layout, other_layout = files.selectExpr("max(width)", "min(positions)", "max(positions)").first()
-    width, layout = width or 1, layout or [-1] * len(feed.columns)
-    texts = [f"field_{index}" for index in range(width)]
-    broken = None if multiline else files.where("broken")
-    rows = _read(spark, path, ", ".join(f"{name} string" for name in texts), broken)
-    if other_layout in (layout, None):
-        values = [texts[position] if position >= 0 else "NULL" for position in layout]
-    else:
-        layouts = broadcast_if_small(files.select("uri", "positions"))
-        rows = rows.join(layouts, "uri").withColumn("texts", F.array(*texts))
-        values = [f"get(texts, positions[{index}])" for index in range(len(layout))]
-    typed = zip(values, feed.columns.items())
-    return rows.selectExpr(*(f"try_cast({value} AS {kind}) AS {quoted(name)}" for value, (name, kind) in typed))
 
-
-def write_with_header(table: DataFrame, path: str, success_marker: bool = True) -> int:
+def write_with_header(
+    table: DataFrame, path: str, success_marker: bool = True, folders_by: Sequence[str] = ()
+) -> int:
     """Replace the target with comma-separated files and return the number of rows, counted while they are written."""
     written = Observation()
-    writer = table.observe(written, F.expr("count(*) AS rows")).write.options(**_DIALECT)
+    writer = table.observe(written, F.expr("count(*) AS rows")).write.options(**_DIALECT).partitionBy(*folders_by)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", success_marker).csv(path, mode="overwrite")
     return written.get["rows"]
 
@@ -76,36 +53,3 @@ def write_bare(table: DataFrame, path: str) -> int:
 def read_bare(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a bare export, empty ones included, in the column `line`."""
     return spark.read.text(path).withColumnRenamed("value", "line")
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    text = spark.read.text(path, recursiveFileLookup=True)
-    return text.selectExpr("value", f"{_URI} AS uri", "_metadata.file_block_start AS block").where("trim(value) != ''")
-
-
-def _file_layouts(lines: DataFrame, feed: Feed) -> DataFrame:
-    """One row per file: its header's `width`, the `positions` of the feed's columns, and whether it is `broken`."""
-    marked = lines.selectExpr("*", f"{fields.ends_within_quotes('value')} AS broken").where("block = 0 OR broken")
-    # `first` follows the order in which a task reads its block. `collect_set` keeps Spark on a hash aggregation, where
-    # text in an ordinary buffer would make it sort all the lines.
-    header = F.expr("first(value) FILTER (WHERE block = 0) AS header")
-    files = marked.groupBy("uri").agg(header, F.array_max(F.collect_set("broken")).alias("broken"))
-    files = files.withColumn("names", F.expr(fields.split_fields(fields.without_byte_order_mark("header"))))
-    positions = F.transform(F.lit(list(feed.names)), lambda name: F.array_position("names", name).cast("int") - 1)
-    return files.select("uri", "broken", F.size("names").alias("width"), positions.alias("positions"))
-
-
-def _read(spark: SparkSession, path: str, schema: str, broken: DataFrame | None) -> DataFrame:
-    """The rows with their file's `uri`. The files listed in `broken` are read whole; all are, if it is None or long."""
-
-    def rows(multiline: bool) -> DataFrame:
-        reader = spark.read.options(**_DIALECT, multiLine=multiline, recursiveFileLookup=True)
-        return reader.schema(schema).csv(path).selectExpr("*", f"{_URI} AS uri")
-
-    if broken is None:
-        return rows(multiline=True)
-    named = [uri for (uri,) in broken.select("uri").distinct().limit(_MAX_NAMED_FILES + 1).collect()]
-    if len(named) > _MAX_NAMED_FILES:
-        return rows(multiline=True)
-    is_broken = F.col("uri").isin(named)
-    return rows(False).where(~is_broken).union(rows(True).where(is_broken)) if named else rows(False)

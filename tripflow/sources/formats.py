@@ -8,43 +8,42 @@ from tripflow.functions.clock import wall_clock
 from tripflow.functions.values import quoted
 from tripflow.operators.delivered_files import parse_by_header, parse_by_position, well_formed
 from tripflow.plans import Feed
-from tripflow.plans.feed import ARRIVED_AT, require_known
-from tripflow.sources import delimited
-from tripflow.sources.line_tree import read_landed
+from tripflow.plans.feed import require_known
+from tripflow.sources import storage
+from tripflow.sources.line_tree import TextFiles, read_landed
+from tripflow.sources.text_import import import_text
 
 CSV = "csv"
-MULTILINE_CSV = "multiline-csv"
 PARQUET = "parquet"
 LANDED = "landed"
-FORMATS = (CSV, MULTILINE_CSV, PARQUET, LANDED)
+FORMATS = (CSV, PARQUET, LANDED)
 
 
-def read_feed(spark: SparkSession, path: str, feed: Feed, data_format: str, by_header: bool = False) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, feed: Feed, data_format: str, by_header: bool = False, staging: str | None = None
+) -> DataFrame:
     """The feed's declared columns, in order. Text files bind by position unless `by_header` is set.
 
-    `landed` is a tree as the copy job stores it, in which each feed has the folder of its name. Lines that cannot be
-    bound by position are left out.
+    `csv` files are imported into `staging`, by default a scratch folder. That also gets the tables `account` and
+    `quarantine`, and their totals are logged. `landed` is a tree as the copy job stores it, in which each feed has the
+    folder of its name; there, lines that cannot be bound by position are left out.
     """
     if data_format not in FORMATS:
         raise ValueError(f"Unknown format {data_format!r}; expected one of {', '.join(FORMATS)}")
     if data_format == PARQUET:
-        return _declared_columns(spark, path, feed.columns)
+        return declared_columns(spark.read.parquet(path), feed.columns, path)
     if data_format == LANDED:
         lines = read_landed(spark, path, keep_carriage_returns=False)
         rows = parse_by_header(lines, feed) if by_header else well_formed(parse_by_position(lines, feed), feed)
         return rows.select(*feed.names)
-    read = delimited.read_by_header if by_header else delimited.read_by_position
-    return read(spark, path, feed, multiline=data_format == MULTILINE_CSV)
+    staging = staging or storage.scratch_folder(spark, "import")
+    imported = import_text(TextFiles(spark, path), feed, staging, by_header)
+    imported.findings.store(staging)
+    return imported.rows.select(*map(quoted, feed.names))
 
 
-def read_deliveries(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """A Parquet table of the feed's declared columns and of the time at which each row arrived."""
-    return _declared_columns(spark, path, {**feed.columns, ARRIVED_AT: "timestamp_ntz"})
-
-
-def _declared_columns(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def declared_columns(table: DataFrame, columns: Mapping[str, str], path: str) -> DataFrame:
     """Check the stored columns first: reading Parquet with a schema would fill an absent one with nulls."""
-    table = spark.read.parquet(path)
     stored = dict(table.dtypes)
     require_known(columns, stored, f"the columns declared for {path}")
 

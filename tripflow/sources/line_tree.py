@@ -1,75 +1,110 @@
 """A folder tree of text files as a table of lines, and the landed copy of such a tree."""
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions import paths
 from tripflow.functions.clock import wall_clock
-from tripflow.functions.fields import BYTE_ORDER_MARK
+from tripflow.functions.fields import BYTE_ORDER_MARK, without_return
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, replace_partitions, replace_table
 
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string, arrived_at timestamp_ntz"
+BLOCK_LINES_SCHEMA = f"{LINES_SCHEMA}, block_start bigint, position bigint, bytes int, file_size bigint"
 
-_BLOCK = ["uri", "block_start"]
+_BLOCK = ["file_path", "block_start"]
 _COMPRESSED = "r'[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
 
 
+@dataclass(frozen=True)
+class TextFiles:
+    """The visible files at or below a path or glob: all, those whose name fits `pattern`, or the paths in `only`."""
+
+    spark: SparkSession
+    path: str
+    pattern: str | None = None
+    only: Sequence[str] | None = None
+
+    def named(self, file_paths: Sequence[str]) -> "TextFiles":
+        """The files whose lines have one of these values of `file_path`."""
+        root = self._root()
+        return replace(self, only=[storage.child(root, name) for name in file_paths])
+
+    def block_lines(self) -> DataFrame:
+        """Every line in `BLOCK_LINES_SCHEMA`, with its carriage return if it has one, and its file's time in UTC.
+
+        Large files are read block by block, so a task cannot know its `line_no`; `numbered` fills that in. Store the
+        lines first, because a second read of the files could cut them into other blocks.
+        """
+        sources = list(map(storage.literal_pattern, self.only or ())) or storage.as_pattern(self.spark, self.path)
+        text = self.spark.read.text(sources, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=self.pattern)
+        uri, root_segments = "_metadata.file_path", self._root().count("/") + 1
+        relative = f"substring({uri}, length(substring_index({uri}, '/', {root_segments})) + 2)"
+        file_path = f"if(contains({uri}, '%'), {paths.unescaped_uri(relative)}, {relative})"
+        return text.where(f"NOT {paths.is_hidden(relative)}").selectExpr(
+            f"{file_path} AS file_path",
+            "bigint(NULL) AS line_no",
+            "value AS line_text",
+            f"{wall_clock('_metadata.file_modification_time', 'timestamp')} AS arrived_at",
+            "_metadata.file_block_start AS block_start",
+            "monotonically_increasing_id() AS position",
+            "octet_length(value) + 1 AS bytes",
+            "_metadata.file_size AS file_size",
+        )
+
+    def _root(self) -> str:
+        """The folder that `file_path` is relative to."""
+        root = storage.absolute(self.spark, self.path)
+        if not storage.exists(self.spark, self.path):
+            return re.split(r"[*?\[{]", root)[0].rpartition("/")[0]
+        return root.rpartition("/")[0] if storage.is_file(self.spark, self.path) else root.rstrip("/")
+
+
 def read_line_tree(spark: SparkSession, root: str, keep_carriage_returns: bool = False) -> DataFrame:
-    """Every line of every visible file below the root, with its relative path, its number and its file's time (UTC).
+    """Every line of every visible file below the root, with its relative path, its number and its file's time (UTC)."""
+    return read_lines(TextFiles(spark, root), keep_carriage_returns)
 
-    Large files are read block by block, and counting each block's lines turns a position within a block into a line
-    number without shuffling any text. The lines are staged first, because a second read of the files could cut them
-    into other blocks.
-    """
-    text = spark.read.text(storage.literal_pattern(root), lineSep="\n", recursiveFileLookup=True)
-    positioned = text.selectExpr(
-        "value",
-        "octet_length(value) + 1 AS bytes",
-        "monotonically_increasing_id() AS position",
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS block_start",
-        "_metadata.file_size AS file_size",
-        "_metadata.file_modification_time AS modified",
-    )
-    lines = replace_table(positioned, storage.scratch_folder(spark, "lines"))
-    root_depth = storage.depth(spark, root) - storage.is_file(spark, root)
-    numbered = lines.join(broadcast_if_small(_blocks(lines, root_depth)), _BLOCK)
-    line_no = "position - first_position + lines_before + 1"
-    line = "value" if keep_carriage_returns else _without_return("value")
-    return numbered.selectExpr(
-        "file_path",
-        f"{line_no} AS line_no",
-        f"concat(if(lost_mark AND {line_no} = 1, '{BYTE_ORDER_MARK}', ''), {line}) AS line_text",
-        f"{wall_clock('modified', 'timestamp')} AS arrived_at",
-    ).where(f"NOT {paths.is_hidden('file_path')}")
 
+def read_lines(files: TextFiles, keep_carriage_returns: bool = True) -> DataFrame:
+    lines = replace_table(files.block_lines(), storage.scratch_folder(files.spark, "lines"))
+    return numbered(lines, block_offsets(lines), keep_carriage_returns)
 
-def _blocks(lines: DataFrame, root_depth: int) -> DataFrame:
-    """One row per block: its file's relative path, its first position and the number of lines before it."""
-    blocks = lines.groupBy(*_BLOCK, "file_size").agg(
+
+def block_offsets(lines: DataFrame) -> DataFrame:
+    """For each block of stored `block_lines`: its `lines`, its first position, and the lines before it in its file."""
+    blocks = lines.where("line_no IS NULL").groupBy(*_BLOCK, "file_size").agg(
         F.expr("min(position) AS first_position"),
         F.expr("count(*) AS lines"),
         F.expr("sum(bytes) AS bytes"),
     )
-    file = Window.partitionBy("uri")
-    segments = "split(regexp_replace(uri, '^[^:]*:(//[^/]*)?/', ''), '/')"
-    relative = f"array_join(slice({segments}, {root_depth + 1}, size({segments})), '/')"
+    file = Window.partitionBy("file_path")
     # The text reader swallows a leading byte-order mark. It shows as three bytes that no line accounts for, or as
     # two when the last line has no line feed.
-    lost_mark = (F.col("file_size") - F.sum("bytes").over(file)).isin(2, 3) & ~F.expr(f"uri RLIKE {_COMPRESSED}")
-    return blocks.select(
-        *_BLOCK,
-        "first_position",
-        F.expr(f"{paths.unescaped_uri(relative)} AS file_path"),
-        (F.sum("lines").over(file.orderBy("block_start")) - F.col("lines")).alias("lines_before"),
-        lost_mark.alias("lost_mark"),
+    lost_mark = (F.col("file_size") - F.sum("bytes").over(file)).isin(2, 3) & ~F.expr(f"file_path RLIKE {_COMPRESSED}")
+    lines_before = F.sum("lines").over(file.orderBy("block_start")) - F.col("lines")
+    offsets = blocks.withColumns({"lines_before": lines_before, "lost_mark": lost_mark})
+    return broadcast_if_small(offsets.drop("file_size", "bytes"))
+
+
+def numbered(lines: DataFrame, offsets: DataFrame, keep_carriage_returns: bool = True) -> DataFrame:
+    """Some or all stored `block_lines` in `LINES_SCHEMA`. The offsets give their numbers without sorting any text."""
+    line_no = "coalesce(line_no, position - first_position + lines_before + 1)"
+    line = "line_text" if keep_carriage_returns else without_return("line_text")
+    return lines.join(offsets, _BLOCK, "left").selectExpr(
+        "file_path",
+        f"{line_no} AS line_no",
+        f"concat(if(lost_mark AND {line_no} = 1, '{BYTE_ORDER_MARK}', ''), {line}) AS line_text",
+        "arrived_at",
     )
 
 
 def land_files(lines: DataFrame, target: str) -> None:
-    """Store lines in one folder per source folder and file.
+    """Store lines, numbered or as `block_lines` gives them, in one folder per source folder and file.
 
     Each file replaces its own earlier copy and nothing else, so a retry leaves one copy of every line. A path too
     long for a folder's name is shortened there; the rows keep it whole in `file_path`.
@@ -82,8 +117,8 @@ def read_landed(spark: SparkSession, target: str, keep_carriage_returns: bool =
     """The lines that `land_files` has stored, in the layout of `read_line_tree`."""
     if not storage.exists(spark, target):
         return local_table(spark, [], LINES_SCHEMA)
-    lines = spark.read.schema(LINES_SCHEMA).parquet(target, recursiveFileLookup=True)
-    return lines if keep_carriage_returns else lines.withColumn("line_text", F.expr(_without_return("line_text")))
+    lines = spark.read.schema(BLOCK_LINES_SCHEMA).parquet(target, recursiveFileLookup=True)
+    return numbered(lines, block_offsets(lines), keep_carriage_returns)
 
 
 def with_folder_and_name(lines: DataFrame) -> DataFrame:
@@ -91,7 +126,3 @@ def with_folder_and_name(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(
         "*", f"{paths.parent_folder('file_path')} AS source_dir", f"{paths.file_name('file_path')} AS file_name"
     )
-
-
-def _without_return(line: str) -> str:
-    return f"if(endswith({line}, chr(13)), left({line}, length({line}) - 1), {line})"

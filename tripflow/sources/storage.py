@@ -32,6 +32,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def as_pattern(spark: SparkSession, path: str) -> str:
+    """A path that exists means itself, and any other is taken as a glob."""
+    return literal_pattern(path) if exists(spark, path) else path
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, resolved = _resolve(spark, path)
     return file_system.exists(resolved)
@@ -42,16 +47,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = _resolve(spark, path)
+    return file_system.isDirectory(resolved)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, resolved = _resolve(spark, path)
+    file_system.mkdirs(resolved)
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and without relative segments."""
     return _resolve(spark, path)[1].toString()
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """The number of segments between the file system's root and the path."""
-    return _resolve(spark, path)[1].depth()
-
-
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files at or below the path."""
     file_system, resolved = _resolve(spark, path)

@@ -25,11 +25,12 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Append each feed's sound lines, typed and with their file, to `output/<feed>`, and the rest to a quarantine.
 
-    `lines_path` is a table of lines that only grows, such as `backfill_copy` lands. Every table has its own query and
-    checkpoint, which gives each the exactly-once guarantee of Spark's file sink.
+    `lines_path` is a table of numbered lines that only grows, such as `backfill_copy` lands. Every table has its own
+    query and checkpoint, which gives each the exactly-once guarantee of Spark's file sink.
     """
     storage.require_paths(lines_path=lines_path, output=output)
-    lines = pace.read(spark, lines_path, LINES_SCHEMA)
+    unnumbered = F.raise_error(F.lit(f"{lines_path} has lines without a number; land them with backfill_copy"))
+    lines = pace.read(spark, lines_path, LINES_SCHEMA).withColumn("line_no", F.coalesce("line_no", unnumbered))
     tables = {feed.name: well_formed(parse_by_position(lines, feed), feed) for feed in feeds}
     tables[QUARANTINE] = malformed_lines(lines, *feeds)
     return [pace.append_to(rows, storage.child(output, name)) for name, rows in tables.items()]
