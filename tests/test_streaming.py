@@ -168,7 +168,8 @@ def test_the_monitor_switches_models_while_running_and_counts_no_row_twice(spark
     forget_last_commit(output)
     wait_for(start_error_monitor(spark, data, models, output))
     day = ride()["arrived_at"].date()
-    assert_same_rows(daily_errors(spark, output), [(day, 1, 2, 1.0, 0.0), (day, 2, 1, 2.0, -2.0)])
+    expected = [(day, "delivered", 1, 2, 1.0, 0.0), (day, "delivered", 2, 1, 2.0, -2.0)]
+    assert_same_rows(daily_errors(spark, output), expected)
 
 
 def test_keys_that_turn_hot_later_are_spread_and_still_find_every_partner(spark, tmp_path, monkeypatch, settings):

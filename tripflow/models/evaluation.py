@@ -9,7 +9,7 @@ from tripflow.functions import clock
 from tripflow.functions.values import computed_once, quoted
 from tripflow.models.linear import LinearModel
 from tripflow.models.scoring import POSITION, PREDICTION, coefficients_by_version, linear_value, version_value
-from tripflow.models.store import ModelStore
+from tripflow.models.store import VERSION, ModelStore
 from tripflow.operators.cleaning import usable_rows
 from tripflow.operators.joining import time_of
 from tripflow.operators.sizing import broadcast_if_small
@@ -91,7 +91,7 @@ def compare_versions(store: ModelStore, table: DataFrame, recipe: Recipe) -> Dat
     ]
     scored = with_error(_with_each_version(rows, store).selectExpr("*", *predictions), recipe)
     change = F.expr(f"avg(abs({PREDICTION} - _earlier)) AS mean_change")
-    return scored.groupBy("model_id").agg(F.expr("count(*) AS rows"), *error_measures()[:2], change)
+    return scored.groupBy(*VERSION).agg(F.expr("count(*) AS rows"), *error_measures()[:2], change)
 
 
 def error_by_model_age(store: ModelStore, table: DataFrame, recipe: Recipe) -> DataFrame:
@@ -112,9 +112,9 @@ def _with_each_version(rows: DataFrame, store: ModelStore) -> DataFrame:
     An absolute error needs the rows; no summary of them gives it. Coefficients are data, so the plan is the same for
     any number of versions. The window sees one row per version, which the publishing schedule bounds.
     """
-    in_order = "OVER (ORDER BY published_at, model_id)"
-    listed = store.versions().select("model_id", "published_at")
-    versions = listed.join(coefficients_by_version(rows, store.terms(), store.formula), "model_id").selectExpr(
+    in_order = "OVER (ORDER BY published_at, model_id, origin)"
+    listed = store.versions().select(*VERSION, "published_at")
+    versions = listed.join(coefficients_by_version(rows, store.terms(), store.formula), VERSION).selectExpr(
         "*", f"row_number() {in_order} AS {POSITION}", f"coalesce(lag(_version) {in_order}, _version) AS _preceding"
     )
     repeated = rows.selectExpr("*", f"explode(sequence(1, {max(listed.count(), 1)})) AS {POSITION}")

@@ -4,6 +4,9 @@ Categorical values are matched exactly, by value. A prediction is neither rounde
 the formula's predictors is missing.
 """
 
+import json
+import math
+import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Sequence
 from datetime import date
@@ -16,7 +19,7 @@ from tripflow.functions import clock
 from tripflow.functions.values import double, double_array, is_present, quoted
 from tripflow.models.cells import level_type, level_value
 from tripflow.models.linear import LinearModel
-from tripflow.models.store import ModelStore, Version
+from tripflow.models.store import VERSION, VERSION_SCHEMA, ModelStore, Version
 from tripflow.operators.cleaning import is_complete
 from tripflow.operators.joining import time_of
 from tripflow.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
@@ -26,6 +29,7 @@ from tripflow.sources.columnar import local_table
 
 PREDICTION = "prediction"
 POSITION = "_position"
+_LEVELS_PER_LIST = 32
 
 UnseenPolicy = Literal["baseline", "null", "error"]
 UNSEEN_POLICIES = ("baseline", "null", "error")
@@ -113,23 +117,23 @@ def has_unseen_level(rows: DataFrame, model: LinearModel) -> Column:
 
 
 def score_as_of(rows: DataFrame, store: ModelStore, time_column: str) -> DataFrame:
-    """Add the `model_id` that was current at each row's time, and its prediction; both null if there was none."""
+    """Add the version that was current at each row's time, and its prediction; all null if there was none."""
     return score_by_version(with_version_as_of(rows, store.timeline(), time_column), store.terms(), store.formula)
 
 
 def with_version_as_of(rows: DataFrame, timeline: Sequence[Version], time_column: str) -> DataFrame:
-    """Add the `model_id` of the last version published at or before each row's time.
+    """Add the `origin` and `model_id` of the last version published at or before each row's time.
 
     Each version is listed under every day on which it was current, which makes this an equi-join on the day. Days
     after the last publication share that publication's day.
     """
     if not timeline:
-        return rows.selectExpr("*", "bigint(NULL) AS model_id")
+        return rows.selectExpr("*", "string(NULL) AS origin", "bigint(NULL) AS model_id")
     last_day = timeline[-1].published_at.date()
     successors = [version.published_at for version in timeline[1:]] + [None]
-    spans = [(v.model_id, v.published_at, until) for v, until in zip(timeline, successors) if until != v.published_at]
+    spans = [(origin, key, at, until) for (at, key, origin), until in zip(timeline, successors) if until != at]
     days = f"sequence({clock.day_of('_valid_from')}, coalesce({clock.day_of('_valid_until')}, DATE '{last_day}'))"
-    schema = "model_id bigint, _valid_from timestamp_ntz, _valid_until timestamp_ntz"
+    schema = f"{VERSION_SCHEMA}, _valid_from timestamp_ntz, _valid_until timestamp_ntz"
     schedule = local_table(rows.sparkSession, spans, schema).selectExpr("*", f"explode({days}) AS _valid_day")
     schedule_rows = len(timeline) + (last_day - timeline[0].published_at.date()).days
     schedule = schedule.hint("broadcast" if schedule_rows <= MAX_BROADCAST_ROWS else "merge")
@@ -142,8 +146,8 @@ def with_version_as_of(rows: DataFrame, timeline: Sequence[Version], time_column
 
 def versions_at_month_end(
     timeline: Sequence[Version], months: Sequence[date], own_month: bool = False
-) -> dict[date, int]:
-    """The id of the version that was current as each month ended; months before the first version are left out.
+) -> dict[date, Version]:
+    """The version that was current as each month ended; months before the first version are left out.
 
     With `own_month`, a version dated exactly at the end counts too: that is the one fitted on the month's own rows.
     """
@@ -151,21 +155,23 @@ def versions_at_month_end(
     published = {
         month: search(timeline, month_end(month), key=lambda version: version.published_at) for month in months
     }
-    return {month: timeline[count - 1].model_id for month, count in published.items() if count}
+    return {month: timeline[count - 1] for month, count in published.items() if count}
 
 
 def score_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> DataFrame:
-    """Add the prediction of the version named by each row's `model_id`, from a table like `ModelStore.terms`.
+    """Add the prediction of each row's `origin` and `model_id`, from a table like `ModelStore.terms`.
 
     The terms are pivoted to one row per version before the join, so no row is multiplied.
     """
     value = f"if({is_complete(rows, formula.predictors)}, {version_value(rows, formula)}, NULL)"
-    joined = rows.join(broadcast_if_small(coefficients_by_version(rows, terms, formula)), "model_id", "left")
+    joined = rows.join(broadcast_if_small(coefficients_by_version(rows, terms, formula)), VERSION, "left")
     return joined.selectExpr(*map(quoted, rows.columns), f"{value} AS {PREDICTION}")
 
 
-def coefficients_by_version(rows: DataFrame, terms: DataFrame, formula: Formula) -> DataFrame:
-    """One row per `model_id`, with all its coefficients in `_version`, typed to match the rows' categorical columns."""
+def coefficients_by_version(
+    rows: DataFrame, terms: DataFrame, formula: Formula, key: Sequence[str] = VERSION
+) -> DataFrame:
+    """One row per version, with all its coefficients in `_version`, typed to match the rows' categorical columns."""
     slopes = [f"sum(if(predictor = '{name}', estimate, 0)) AS slope_{i}" for i, name in enumerate(formula.numeric)]
 
     def effects(index: int, factor: str) -> str:
@@ -173,9 +179,11 @@ def coefficients_by_version(rows: DataFrame, terms: DataFrame, formula: Formula)
         entry = f"if(predictor = '{factor}' AND {level} IS NOT NULL, struct({level}, estimate), NULL)"
         return f"map_from_entries(collect_list({entry})) AS effects_{index}"
 
-    columns = ["sum(if(predictor IS NULL, estimate, 0)) AS intercept", *slopes]
+    twice = f"raise_error(concat_ws(' ', 'The version', {', '.join(key)}, 'is listed more than once'))"
+    columns = [f"if(count_if(predictor IS NULL) > 1, {twice}, sum(if(predictor IS NULL, estimate, 0))) AS intercept"]
+    columns += slopes
     columns += [effects(index, factor) for index, factor in enumerate(formula.factors)]
-    return terms.groupBy("model_id").agg(F.expr(f"struct({', '.join(columns)}) AS _version"))
+    return terms.groupBy(*key).agg(F.expr(f"struct({', '.join(columns)}) AS _version"))
 
 
 def version_value(rows: DataFrame, formula: Formula, version: str = "_version") -> str:
@@ -189,12 +197,23 @@ def version_value(rows: DataFrame, formula: Formula, version: str = "_version")
 
 
 def _effect(rows: DataFrame, model: LinearModel, factor: str) -> Column:
-    """What the row's level adds; null if the model does not know it."""
-    effects = model.effects(factor)
-    if not effects:
-        return F.expr("double(NULL)")
-    by_level = F.map_from_arrays(_levels(rows, factor, effects), F.expr(double_array(effects.values())))
-    return F.try_element_at(by_level, F.expr(level_value(rows, factor)))
+    """What the row's level adds; null if the model does not know it.
+
+    Spark searches a map entry by entry, so many levels are dealt into short lists by a checksum.
+    """
+    effects, value, kind = model.effects(factor), level_value(rows, factor), level_type(rows, factor)
+    buckets = [[] for _ in range(len(effects) // _LEVELS_PER_LIST + 1)]
+    for level, effect in effects.items():
+        checksum = zlib.crc32(level.encode()) if kind == "string" else math.fmod(abs(float(level)), len(buckets))
+        buckets[int(checksum) % len(buckets)].append((level, repr(float(effect))))
+    levels, values = (
+        F.from_json(F.lit(json.dumps([[entry[part] for entry in own] for own in buckets])), "array<array<string>>")
+        for part in (0, 1)
+    )
+    bucket = F.expr(f"int({f'crc32({value})' if kind == 'string' else f'abs({value})'} % {len(buckets)})")
+    bucket = F.lit(0) if len(buckets) == 1 else bucket
+    place = F.array_position(F.get(levels.cast(f"array<array<{kind}>>"), bucket), F.expr(value))
+    return F.get(F.get(values.cast("array<array<double>>"), bucket), place.cast("int") - 1)
 
 
 def _levels(rows: DataFrame, factor: str, levels: Iterable[str]) -> Column:

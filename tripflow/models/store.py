@@ -1,5 +1,9 @@
 """A folder of published linear model versions."""
 
+import random
+import time
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
@@ -16,10 +20,15 @@ from tripflow.plans.period import SLICE
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, read_table
 
-_VERSION_SCHEMA = f"model_id bigint, published_at timestamp_ntz, formula string, {SLICE} timestamp_ntz, {FIT_SCHEMA}"
+OWN, DELIVERED = "own", "delivered"
+VERSION = ["origin", "model_id"]
+VERSION_SCHEMA = "origin string, model_id bigint"
+
+_PUBLISHED_SCHEMA = f"model_id bigint, published_at timestamp_ntz, formula string, {SLICE} timestamp_ntz, {FIT_SCHEMA}"
 _FIT_COLUMNS = (SLICE, "rows_used", "rmse", "terms")
 _DELIVERED_MODELS_SCHEMA = "model_id bigint, published_at timestamp_ntz, intercept double"
 _DELIVERED_TERMS_SCHEMA = "model_id bigint, predictor string, factor_level string, estimate double"
+_MAX_BACK_OFF_SECONDS = 0.5
 _SAME_FIT = f"""
     new.{SLICE} = old.{SLICE} AND new.rows_used = old.rows_used AND abs(new.rmse - old.rmse) <= 1e-9 * (1 + old.rmse)
     AND forall(
@@ -39,6 +48,7 @@ class Version(NamedTuple):
 
     published_at: datetime
     model_id: int
+    origin: str
 
 
 class ModelStore:
@@ -50,7 +60,10 @@ class ModelStore:
     A version published here is a single row of the table `versions`, and each publication is a single file, so a
     half-written version cannot be seen. Another trainer may deliver versions into the same folder as two tables,
     `<recipe name>_models.parquet` and `<recipe name>_model_terms.parquet`; terms count once their model is listed.
-    The folder is listed anew on every call. One publisher at a time is assumed.
+    The folder is listed anew on every call.
+
+    A version is identified by its `origin`, own or delivered, together with its `model_id`, so the other trainer may
+    use any ids. Own ids are claimed before they are used, so any number of publishers may run at once.
     """
 
     def __init__(self, spark: SparkSession, folder: str, recipe: Recipe):
@@ -58,22 +71,30 @@ class ModelStore:
         self.folder = folder
         self.formula = recipe.formula
         self._published = storage.child(folder, "versions")
+        self._claims = storage.child(folder, "claimed_ids")
+        self._withdrawals = storage.child(folder, "withdrawn")
         self._delivered_models = storage.child(folder, f"{recipe.name}_models.parquet")
         self._delivered_terms = storage.child(folder, f"{recipe.name}_model_terms.parquet")
 
+    @property
+    def listing_pattern(self) -> str:
+        """A glob for the files whose appearance publishes a version."""
+        names = (storage.literal_pattern(path.rpartition("/")[2]) for path in (self._published, self._delivered_models))
+        return storage.child(storage.literal_pattern(self.folder), f"{{{','.join(names)}}}")
+
     def versions(self) -> DataFrame:
-        """One row per version: `published_at`, `model_id`, and if fitted here `formula`, `rows_used` and `rmse`."""
-        versions = self._own_versions().select("published_at", "model_id", "formula", "rows_used", "rmse")
-        if not storage.exists(self.spark, self._delivered_models):
-            return versions
-        delivered = read_table(self.spark, self._delivered_models, _DELIVERED_MODELS_SCHEMA)
-        return versions.unionByName(delivered.drop("intercept"), allowMissingColumns=True)
+        """One row per `Version`: whether it is `withdrawn`, and if fitted here `formula`, `rows_used` and `rmse`."""
+        versions = self._own_versions().select(*Version._fields, "formula", "rows_used", "rmse")
+        if storage.exists(self.spark, self._delivered_models):
+            versions = versions.unionByName(self._delivered_versions().drop("intercept"), allowMissingColumns=True)
+        withdrawn = storage.entry_names(self.spark, self._withdrawals)
+        return versions.withColumn("withdrawn", F.concat_ws("-", *VERSION).isin(withdrawn))
 
     def timeline(self) -> list[Version]:
-        """All versions, oldest first. Their number follows the publishing schedule, not the amount of data."""
-        rows = self.versions().select("published_at", "model_id", "formula").collect()
+        """The standing versions, oldest first. Their number follows the publishing schedule, not the amount of data."""
+        rows = self.versions().collect()
         self._require_own_formula(row.formula for row in rows)
-        return sorted(Version(row.published_at, row.model_id) for row in rows)
+        return sorted(Version(row.published_at, row.model_id, row.origin) for row in rows if not row.withdrawn)
 
     def has_current(self) -> bool:
         return self._summary().current is not None
@@ -93,28 +114,39 @@ class ModelStore:
         return listed and listed.rows_used
 
     def load(self, versions: Sequence[Version]) -> list[LinearModel]:
+        """These versions, standing or withdrawn."""
         wanted = self.versions().where(F.col("model_id").isin([version.model_id for version in versions]))
-        listed = {row.model_id: row for row in wanted.collect()}
-        return self._load([listed[version.model_id] for version in versions])
+        listed = {(row.origin, row.model_id): row for row in wanted.collect()}
+        return self._load([listed[version.origin, version.model_id] for version in versions])
 
     def terms(self) -> DataFrame:
-        """One row per `model_id` and `Term`, the intercepts of delivered versions included."""
-        parts = [self._own_versions().selectExpr("model_id", "inline(terms)")]
+        """One row per `origin`, `model_id` and `Term`, the intercepts of delivered versions included."""
+        parts = [self._own_versions().selectExpr(*VERSION, "inline(terms)")]
         if storage.exists(self.spark, self._delivered_models):
             flags = ["false AS aliased", "false AS baseline"]
-            models = read_table(self.spark, self._delivered_models, _DELIVERED_MODELS_SCHEMA)
             terms = read_table(self.spark, self._delivered_terms, _DELIVERED_TERMS_SCHEMA)
-            parts += [models.selectExpr("model_id", "NULL", "NULL", "intercept", *flags), terms.selectExpr("*", *flags)]
+            parts.append(self._delivered_versions().selectExpr(*VERSION, "NULL", "NULL", "intercept", *flags))
+            parts.append(terms.selectExpr(f"'{DELIVERED}'", "*", *flags))
         return reduce(DataFrame.union, parts)
 
+    def withdraw(self, origin: str, model_id: int) -> None:
+        """Keep a version stored, but never current again. That is one empty file, which is there or not."""
+        storage.write_note(self.spark, storage.child(self._withdrawals, f"{origin}-{model_id}"), "")
+
+    def copy_delivered(self, other: "ModelStore") -> None:
+        """Deliver this folder's delivered versions into another that has none yet, terms first."""
+        read_table(self.spark, self._delivered_terms, _DELIVERED_TERMS_SCHEMA).write.parquet(other._delivered_terms)
+        self._delivered_versions().drop("origin").write.parquet(other._delivered_models)
+
     def publish(self, model: LinearModel) -> Version:
         """Add a version that is current from now on."""
         if model.formula != self.formula:
             raise ValueError(f"{self.folder} holds models of {self.formula}, not of {model.formula}")
-        version = Version(clock.now(), self._summary().next_id)
+        model_id = self._claim(self._summary().next_id, 1)
+        version = Version(clock.now(), model_id, OWN)
         terms = [term._asdict() for term in model.terms]
         row = (version.model_id, version.published_at, str(self.formula), None, model.rows_used, model.rmse, terms)
-        self._write(local_table(self.spark, [row], _VERSION_SCHEMA).coalesce(1))
+        self._write(local_table(self.spark, [row], _PUBLISHED_SCHEMA).coalesce(1))
         return version
 
     def publish_slices(self, fits: DataFrame, grain: str) -> None:
@@ -125,9 +157,12 @@ class ModelStore:
         summary = self._summary()
         if summary.own:
             fits = fits.alias("new").join(self.slice_fits().alias("old"), F.expr(_SAME_FIT), "left_anti")
+        fits = storage.materialized(fits.select(*_FIT_COLUMNS))
+        if not (count := fits.count()):
+            return
         # There is at most one fit per calendar slice. One partition gives consecutive ids and one atomic file.
-        versions = fits.repartition(1).sortWithinPartitions(SLICE).select(
-            F.expr(f"{summary.next_id} + monotonically_increasing_id() AS model_id"),
+        versions = fits.coalesce(1).sortWithinPartitions(SLICE).select(
+            F.expr(f"{self._claim(summary.next_id, count)} + monotonically_increasing_id() AS model_id"),
             F.expr(f"{clock.slice_end(SLICE, grain)} AS published_at"),
             F.lit(str(self.formula)).alias("formula"),
             *_FIT_COLUMNS,
@@ -143,12 +178,36 @@ class ModelStore:
     def _write(self, versions: DataFrame) -> None:
         versions.write.parquet(storage.new_child(self._published))
 
+    def _claim(self, lowest: int, count: int) -> int:
+        """The first of `count` consecutive ids, from `lowest` on, that no other publisher has or will get.
+
+        A claim is an empty file named after its range, which any file system creates atomically. It holds if a listing
+        made afterwards shows no other claim on those ids: of two that overlap, at least the later sees the earlier.
+        """
+        while True:
+            first = max([lowest, 1, *(stop for _, stop in self._claimed().values())])
+            name = f"{first}-{first + count}-{uuid.uuid4().hex}"
+            storage.write_note(self.spark, storage.child(self._claims, name), "")
+            others = (ids for other, ids in self._claimed().items() if other != name)
+            if not any(start < first + count and first < stop for start, stop in others):
+                return first
+            time.sleep(random.uniform(0, _MAX_BACK_OFF_SECONDS))
+
+    def _claimed(self) -> dict[str, tuple[int, ...]]:
+        names = (name for name in storage.entry_names(self.spark, self._claims) if name[0].isdigit())
+        return {name: tuple(map(int, name.split("-")[:2])) for name in names}
+
     def _own_versions(self) -> DataFrame:
-        return read_table(self.spark, self._published, _VERSION_SCHEMA, missing_ok=True, recursive=True)
+        versions = read_table(self.spark, self._published, _PUBLISHED_SCHEMA, missing_ok=True, recursive=True)
+        return versions.withColumn("origin", F.lit(OWN))
+
+    def _delivered_versions(self) -> DataFrame:
+        versions = read_table(self.spark, self._delivered_models, _DELIVERED_MODELS_SCHEMA)
+        return versions.withColumn("origin", F.lit(DELIVERED))
 
     def _summary(self) -> Row:
         """The `current` version's row, the `next_id`, and how many versions are the folder's `own`."""
-        latest = "max(struct(published_at, model_id, rows_used, rmse))"
+        latest = "max(if(withdrawn, NULL, struct(published_at, model_id, origin, rows_used, rmse)))"
         in_force = f"{latest} FILTER (WHERE published_at <= {clock.time_literal(clock.now())})"
         summary = self.versions().selectExpr(
             f"if(count(formula) = 0, {latest}, {in_force}) AS current",
@@ -164,7 +223,11 @@ class ModelStore:
             raise ValueError(f"{self.folder} holds models of {foreign.pop()}, not of {self.formula}")
 
     def _load(self, listed: list) -> list[LinearModel]:
-        terms = {row.model_id: [] for row in listed}
-        for model_id, *term in self.terms().where(F.col("model_id").isin(list(terms))).collect():
-            terms[model_id].append(Term(*term))
-        return [LinearModel(self.formula, tuple(terms[row.model_id]), row.rows_used, row.rmse) for row in listed]
+        terms, is_wanted = defaultdict(list), F.col("model_id").isin([row.model_id for row in listed])
+        for origin, model_id, *term in self.terms().where(is_wanted).collect():
+            terms[origin, model_id].append(Term(*term))
+        models = [LinearModel(self.formula, tuple(terms[r.origin, r.model_id]), r.rows_used, r.rmse) for r in listed]
+        for row, model in zip(listed, models):
+            if sum(term.predictor is None for term in model.terms) > 1:
+                raise ValueError(f"{self.folder} lists the {row.origin} version {row.model_id} more than once")
+        return models

@@ -55,7 +55,7 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily error of landing rides, under whichever version was current when each arrived."""
     output = scratch_folder(spark, "daily-errors")
     wait_for(start_error_monitor(spark, DataFolder(spark, data_dir).path("score_rides"), data_dir, output))
-    return daily_errors(spark, output).withColumnRenamed("rows", "rides")
+    return daily_errors(spark, output).drop("origin").withColumnRenamed("rows", "rides")
 
 
 def stream_prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

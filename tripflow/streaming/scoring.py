@@ -8,7 +8,7 @@ from tripflow.functions import clock
 from tripflow.jobs.score import predict_clean_rows
 from tripflow.models.evaluation import with_error
 from tripflow.models.scoring import PREDICTION, score_as_of
-from tripflow.models.store import ModelStore
+from tripflow.models.store import VERSION, VERSION_SCHEMA, ModelStore
 from tripflow.operators.cleaning import usable_rows
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
@@ -18,8 +18,8 @@ from tripflow.sources.columnar import read_table
 from tripflow.sources.upsert_table import UpsertTable
 from tripflow.streaming.pace import CATCH_UP, Pace
 
-_DAY_AND_MODEL = ["arrival_day", "model_id"]
-_ERROR_SUMS_SCHEMA = "arrival_day date, model_id bigint, batch_id bigint, rows bigint, squared double, signed double"
+_DAY_AND_MODEL = ["arrival_day", *VERSION]
+_ERROR_SUMS_SCHEMA = f"arrival_day date, {VERSION_SCHEMA}, batch_id bigint, rows bigint, squared double, signed double"
 
 
 def start_scoring(
