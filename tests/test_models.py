@@ -121,19 +121,22 @@ def test_two_thousand_and_one_levels_are_fitted_by_every_learner(spark):
     assert score_with_forest(rows, fit_forest(rows, SMALL, ForestSettings(trees=1, max_depth=1)), SMALL).count() == 4002
 
 
-def test_limits_on_memory_are_settings_and_a_wide_group_fails_alone(spark):
-    recipe = replace(SMALL, formula=replace(SMALL.formula, max_terms=6, max_cells=9, max_levels=5))
+def test_limits_on_memory_are_settings_that_fail_loudly_and_spare_the_widest_predictor(spark):
+    recipe = replace(TAXI, formula=replace(TAXI.formula, max_terms=12, max_cells=20, max_levels=5))
     rides = [
-        ride(medallion=cab, vendor_id=f"V{n}")
-        for cab, levels in (("a", 1), ("b", 7), ("c", 2), ("d", 30))
+        ride(medallion=cab, vendor_id=f"V{n}", payment_type=f"P{n * (cab == 'two wide')}")
+        for cab, levels in (("narrow", 1), ("one wide", 14), ("two wide", 7), ("many cells", 30))
         for n in range(levels)
     ]
     rows = frame(spark, "train_rides", rides)
     for attempt, setting in ((fit_linear, "max_terms"), (design_matrix, "max_levels")):
         with pytest.raises(ValueError, match=setting):
-            attempt(rows.where("medallion = 'b'"), recipe)
-    fits = coefficient_rows(fit_per_group(rows, recipe, ["medallion"]), ["medallion"]).where("term = 'intercept'")
-    assert_same_rows(fits.select("medallion", "estimate"), [("a", 2.0), ("b", None), ("c", 2.0), ("d", None)])
+            attempt(rows.where("medallion = 'two wide'"), recipe)
+    with pytest.raises(PySparkException, match="'many cells'} has more combinations"):
+        fit_per_group(rows.where("medallion = 'many cells'"), recipe, ["medallion"]).collect()
+    fits = fit_per_group(rows.where("medallion IN ('narrow', 'one wide')"), recipe, ["medallion"])
+    intercepts = coefficient_rows(fits, ["medallion"]).where("term = 'intercept'").select("medallion", "estimate")
+    assert_same_rows(intercepts, [("narrow", 2.0), ("one wide", 2.0)])
 
 
 def test_measures_that_divide_by_zero_are_null(spark):
@@ -271,7 +274,8 @@ def test_many_versions_are_compared_with_their_predecessors(spark, tmp_path):
     for index in range(40):
         deliver_model(tmp_path, 100 - index, datetime(2016, 1, 1) + timedelta(days=index), 2.0 + index**2)
     compared = compare_versions(ModelStore(spark, str(tmp_path), TAXI), frame(spark, "score_rides", [ride()] * 3), TAXI)
-    assert_same_rows(compared, [(100 - n, 3, float(n**2), float(n**2), 2.0 * n - 1 if n else None) for n in range(40)])
+    expected = [("delivered", 100 - n, 3, float(n**2), float(n**2), 2.0 * n - 1 if n else None) for n in range(40)]
+    assert_same_rows(compared, expected)
 
 
 def test_the_plans_that_compare_versions_do_not_grow_with_them(spark, tmp_path):

@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from tripflow.functions.values import double, quoted
 from tripflow.models.least_squares import (
     CELL_ROWS,
+    Fits,
     Moments,
     level_columns,
     mean_columns,
     moment_columns,
     product_columns,
 )
+from tripflow.models.solvers import solve_cells
 from tripflow.plans import Formula
 from tripflow.plans.feed import is_numeric
 
@@ -92,6 +94,11 @@ def pairwise_cells(cells: DataFrame, formula: Formula, by: Sequence[str] = ()) -
     return merge_cells(spread, formula, by)
 
 
+def collect_fit(cells: DataFrame, formula: Formula) -> Fits:
+    """The fit of all cells together. Unlike their moments, it may have a predictor of very many levels."""
+    return solve_cells(_collect(cells, formula, []), formula)
+
+
 def collect_moments(cells: DataFrame, formula: Formula) -> Moments:
     """The moments of all cells together, as one set."""
     table = _collect(cells, formula, [])

@@ -6,7 +6,7 @@ from math import sqrt
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tripflow.models.cells import cell_moments, collect_moments, counts_and_moments
+from tripflow.models.cells import cell_moments, collect_fit, collect_moments, counts_and_moments
 from tripflow.models.least_squares import Moments
 from tripflow.models.linear import term_name
 from tripflow.operators.cleaning import is_clean, is_usable, usable_rows
@@ -42,7 +42,7 @@ def fit_summary(table: DataFrame, recipe: Recipe) -> DataFrame:
 
 def coefficient_errors(table: DataFrame, recipe: Recipe) -> DataFrame:
     """Every coefficient with its classical standard error and t value, which are null for a dependent term."""
-    fit = _moments(table, recipe).solve()
+    fit = collect_fit(cell_moments(usable_rows(table, recipe), recipe.formula), recipe.formula)
     error_variance = _ratio(fit.squared_error[0], fit.rows[0] - fit.independent.sum())
     rows = []
     for k in np.flatnonzero(~fit.baseline[0] & (fit.rows[0] > 0)):

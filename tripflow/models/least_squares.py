@@ -3,9 +3,10 @@
 Tasks receive this module by value, so it imports nothing else from the library but the formula.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,10 @@ import pyarrow.compute as pc
 from tripflow.plans.formula import Formula
 
 CELL_ROWS = "cell_rows"
-_CHUNK_ENTRIES = 1 << 21
 _PANEL = 32
 
 # What rounding can leave of a dependent term: this share of its variance, or of its mean as a standard deviation.
-_VARIANCE_TOLERANCE = 2.0**-41
+VARIANCE_TOLERANCE = 2.0**-41
 _MEAN_TOLERANCE = 1e-13
 
 TERM_TYPE = "struct<predictor: string, factor_level: string, estimate: double, aliased: boolean, baseline: boolean>"
@@ -32,9 +32,6 @@ _TERM = pa.struct(
         "baseline": pa.bool_(),
     }
 )
-_NO_FIT = pa.Table.from_pylist(
-    [{}], pa.schema({"rows_used": pa.int64(), "rmse": pa.float64(), "terms": pa.list_(_TERM)})
-)
 
 
 def level_columns(formula: Formula) -> list[str]:
@@ -86,6 +83,14 @@ class Fits:
         return pa.table({"rows_used": rows, "rmse": self.rmse, "terms": pa.ListArray.from_arrays(offsets, terms)})
 
 
+class Sweep(NamedTuple):
+    """The matrices once the `taken` terms are swept, and what is left of the label's sum of squares."""
+
+    swept: np.ndarray
+    taken: np.ndarray
+    squared_error: np.ndarray
+
+
 @dataclass(frozen=True)
 class Moments:
     """For each of several sets of rows: their number, and the means and centred cross products of terms and label.
@@ -102,15 +107,12 @@ class Moments:
 
     @classmethod
     def from_cells(cls, cells: pa.Table, formula: Formula, set_of_cell: np.ndarray, sets: int) -> "Moments":
-        terms, term_of_cell = _terms(cells, formula)
+        terms, term_of_cell = terms_of(cells, formula)
         if len(terms) > formula.max_terms:
             raise ValueError(f"{formula} has {len(terms)} terms, over max_terms; is an identifier used as a category?")
         levels = np.flatnonzero([level is not None for _, level in terms])
         numbers = np.setdiff1d(np.arange(1, len(terms) + 1), levels)
-        counts, means, products = (
-            np.column_stack([cells[name].fill_null(0.0).to_numpy() for name in names])
-            for names in ([CELL_ROWS], mean_columns(formula), product_columns(formula))
-        )
+        counts, means, products = cell_arrays(cells, formula)
         # With more than two factors there is one table of cells per pair of them, so rows are counted repeatedly.
         factors = max(len(formula.factors), 2)
         row_copies, level_copies = factors * (factors - 1) // 2, factors - 1
@@ -182,22 +184,22 @@ class Moments:
         weights = np.column_stack([estimate, -np.ones(len(estimate))])
         bias = (weights * self.mean).sum(axis=1)
         error = np.einsum("mi,mij,mj->m", weights, self.scatter, weights) + self.rows * bias**2
-        return np.where(error > self._noise(weights), error, 0.0)
+        return np.where(error > self.noise(weights), error, 0.0)
 
-    def solve(self, allowed: np.ndarray | bool = True) -> Fits:
-        """Least squares by the sweep operator (Goodnight, 1979), taking the `allowed` terms in order.
+    def sweep(self, allowed: np.ndarray | bool = True, scatter: np.ndarray | None = None) -> Sweep:
+        """The sweep operator (Goodnight, 1979) on the `allowed` terms in order, from what is left in `scatter`.
 
         A term is dependent, and gets zero, when what the earlier terms leave of its variance is within rounding error.
         Centring has already swept the intercept. Updates wait in a panel, to be applied as one matrix product.
         """
-        present, baseline = self._levels_in_use()
+        present, baseline = self.levels_in_use()
         candidate = present & ~baseline & allowed
-        swept, taken = self.scatter.copy(), np.zeros(self.mean.shape, dtype=bool)
+        swept, taken = (self.scatter if scatter is None else scatter).copy(), np.zeros(self.mean.shape, dtype=bool)
 
         def exceeds_noise(column: np.ndarray, k: int) -> np.ndarray:
             weights = column * taken
             weights[:, k] = 1
-            return column[:, k] > self._noise(weights)
+            return column[:, k] > self.noise(weights)
 
         for first in range(1, len(self.terms), _PANEL):
             panel = range(first, min(first + _PANEL, len(self.terms)))
@@ -211,8 +213,11 @@ class Moments:
                 swept[take, k, k] = -inverse[take]
                 columns[take, k] = scaled[take, k] = 0
             swept -= columns @ scaled.swapaxes(1, 2)
+        return Sweep(swept, taken, np.where(exceeds_noise(swept[:, :, -1], -1), swept[:, -1, -1], 0.0))
 
-        error = np.where(exceeds_noise(swept[:, :, -1], -1), swept[:, -1, -1], 0.0)
+    def solve(self, allowed: np.ndarray | bool = True) -> Fits:
+        """Least squares on the `allowed` terms."""
+        (swept, taken, error), (present, baseline) = self.sweep(allowed), self.levels_in_use()
         estimate, unit_variance = np.where(taken, swept[:, :, -1], 0.0), np.where(taken, -_diagonal(swept), 0.0)
         means = self.mean * taken
         estimate[:, 0] = self.mean[:, -1] - (means * estimate).sum(axis=1)
@@ -221,7 +226,7 @@ class Moments:
         estimate, unit_variance, independent = (values[:, :-1] for values in (estimate, unit_variance, taken))
         return Fits(self.terms, self.rows, error, estimate, unit_variance, present, baseline, independent)
 
-    def _levels_in_use(self) -> tuple[np.ndarray, np.ndarray]:
+    def levels_in_use(self) -> tuple[np.ndarray, np.ndarray]:
         """Which terms each set has, and which of them is the first level of its predictor."""
         is_level = np.array([level is not None for _, level in self.terms])
         present = ~is_level | (self.mean[:, :-1] > 0)
@@ -231,65 +236,21 @@ class Moments:
             baseline[:, own] = present[:, own] & (present[:, own].cumsum(axis=1) == 1)
         return present, baseline
 
-    def _noise(self, weights: np.ndarray) -> np.ndarray:
+    def noise(self, weights: np.ndarray) -> np.ndarray:
         """The rounding error in this combination of columns' sum of squares. Per row, it does not grow with rows."""
         spread = (np.abs(weights) * np.sqrt(np.abs(_diagonal(self.scatter)))).sum(axis=1)
         level = np.abs(weights * self.mean).sum(axis=1)
         from_means = 16 * np.finfo(float).eps * spread * level + self.rows * (_MEAN_TOLERANCE * level) ** 2
-        return _VARIANCE_TOLERANCE * spread**2 + from_means
+        return VARIANCE_TOLERANCE * spread**2 + from_means
 
 
-def solve_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str], formula: Formula) -> Iterator[pa.RecordBatch]:
-    """One fit per group of cells, which arrive sorted by their key. Only one unfinished group is held back.
+def cell_arrays(cells: pa.Table, formula: Formula) -> list[np.ndarray]:
+    """The cells' row counts, means and products, each as a matrix with a row per cell."""
+    columns = [CELL_ROWS], mean_columns(formula), product_columns(formula)
+    return [np.column_stack([cells[name].fill_null(0.0).to_numpy() for name in names]) for names in columns]
 
-    A group beyond the formula's `max_terms` or `max_cells` gets a row of nulls, and the others are solved as usual.
-    """
-    pending = None
-    for batch in batches:
-        cells = pa.concat_tables([table for table in (pending, pa.table(batch)) if table is not None])
-        starts = _group_starts(cells, key)
-        pending = cells.slice(starts[-1], formula.max_cells + 1)
-        yield from _solve_chunk(cells.slice(0, starts[-1]), key, formula)
-    if pending is not None:
-        yield from _solve_chunk(pending, key, formula)
-
-
-def solve_running(cells: pa.Table, time: str, formula: Formula) -> pa.Table:
-    """For each time among the cells, the fit on all cells up to and including it."""
-    times, moment = np.unique(cells[time].to_numpy(), return_inverse=True)
-    step = max(_CHUNK_ENTRIES // len(_terms(cells, formula)[0]) ** 2, 1)
-    chunks = []
-    for first in range(0, len(times), step):
-        # Cells from before the chunk count toward its first time.
-        so_far, sets = moment < first + step, min(step, len(times) - first)
-        moments = Moments.from_cells(cells.filter(so_far), formula, np.maximum(moment[so_far] - first, 0), sets)
-        chunks.append(moments.running_total().solve().to_arrow())
-    return pa.concat_tables(chunks).add_column(0, time, pa.array(times))
-
-
-def _solve_chunk(cells: pa.Table, key: Sequence[str], formula: Formula) -> Iterator[pa.RecordBatch]:
-    """Solve whole groups together, halving the chunk while the union of their levels makes the stack too large."""
-    if not cells.num_rows:
-        return
-    starts, terms = _group_starts(cells, key), len(_terms(cells, formula)[0])
-    too_wide = terms > formula.max_terms or cells.num_rows > formula.max_cells
-    if len(starts) > 1 and (too_wide or len(starts) * terms**2 > _CHUNK_ENTRIES):
-        middle = starts[len(starts) // 2]
-        yield from _solve_chunk(cells.slice(0, middle), key, formula)
-        yield from _solve_chunk(cells.slice(middle), key, formula)
-        return
-    set_of_cell = np.searchsorted(starts, np.arange(cells.num_rows), side="right") - 1
-    fits = _NO_FIT if too_wide else Moments.from_cells(cells, formula, set_of_cell, len(starts)).solve().to_arrow()
-    keys = cells.select(key).take(starts)
-    yield from pa.table(keys.columns + fits.columns, keys.column_names + fits.column_names).to_batches()
-
-
-def _group_starts(cells: pa.Table, key: Sequence[str]) -> np.ndarray:
-    changes = [pc.not_equal(cells[name][1:], cells[name][:-1]).to_numpy() for name in key]
-    return np.flatnonzero(np.concatenate([[True], np.any(changes, axis=0)]))
-
-
-def _terms(cells: pa.Table, formula: Formula) -> tuple[list, list[np.ndarray]]:
+
+def terms_of(cells: pa.Table, formula: Formula) -> tuple[list, list[np.ndarray]]:
     """The terms in formula order, and for each categorical predictor every cell's term, or -1 if it has none."""
     terms, term_of_cell = [(None, None)], []
     column_of = dict(zip(formula.factors, level_columns(formula)))

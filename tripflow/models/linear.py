@@ -1,13 +1,13 @@
 """A fitted linear model, and the ordinary least-squares fit of one."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.values import quoted
-from tripflow.models.cells import cell_moments, collect_moments, counts_and_moments
+from tripflow.models.cells import cell_moments, collect_fit, counts_and_moments
 from tripflow.models.least_squares import Fits
 from tripflow.operators.cleaning import usable_rows
 from tripflow.plans import Formula, Recipe
@@ -67,12 +67,12 @@ def term_name(predictor: str | None, level: str | None) -> str:
 
 def as_models(fits: Fits, formula: Formula) -> list[LinearModel | None]:
     """One model per fit; None where there were no rows."""
-    return [
-        LinearModel(formula, tuple(Term(**term) for term in fit["terms"]), fit["rows_used"], fit["rmse"])
-        if fit["rows_used"]
-        else None
-        for fit in fits.to_arrow().to_pylist()
-    ]
+    return [as_model(fit, formula) if fit["rows_used"] else None for fit in fits.to_arrow().to_pylist()]
+
+
+def as_model(fit: Mapping, formula: Formula) -> LinearModel:
+    """From one row of a table of fits."""
+    return LinearModel(formula, tuple(Term(**term) for term in fit["terms"]), fit["rows_used"], fit["rmse"])
 
 
 def fit_linear(table: DataFrame, recipe: Recipe) -> LinearModel | None:
@@ -81,7 +81,7 @@ def fit_linear(table: DataFrame, recipe: Recipe) -> LinearModel | None:
 
 
 def fit_cells(cells: DataFrame, formula: Formula) -> LinearModel | None:
-    return as_models(collect_moments(cells, formula).solve(), formula)[0]
+    return as_models(collect_fit(cells, formula), formula)[0]
 
 
 def fit_sample(table: DataFrame, recipe: Recipe, fraction: float, seed: int) -> tuple[LinearModel | None, int]:
@@ -100,11 +100,8 @@ def coefficient_table(spark: SparkSession, model: LinearModel | None) -> DataFra
 
 
 def coefficient_rows(fits: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The same for a table with one fit per row, after the columns that identify the fit.
-
-    A fit that was too wide to solve shows as an intercept whose other columns are null.
-    """
+    """The same for a table with one fit per row, after the columns that identify the fit."""
     key = list(map(quoted, key))
-    terms = fits.selectExpr(*key, "rows_used", "inline_outer(terms)").where("baseline IS NOT TRUE")
+    terms = fits.selectExpr(*key, "rows_used", "inline(terms)").where("NOT baseline")
     name = f"if(predictor IS NULL, '{INTERCEPT}', concat_ws('=', predictor, factor_level))"
     return terms.selectExpr(*key, f"{name} AS term", "estimate", "aliased", "rows_used")

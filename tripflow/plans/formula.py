@@ -10,9 +10,10 @@ class Formula:
     A predictor listed in `categorical` gets one indicator per value except the first in ascending order; any other
     is used as a number. Order matters: of two linearly dependent terms, the later one is set to zero.
 
-    The last three settings guard memory and never change a result. A least-squares solve holds a few matrices of
-    terms² doubles, and a few hundred bytes for each combination of two categorical values. Learners that work on rows
-    hold only the list of values.
+    The last three settings guard memory: beyond them a job fails, and they never change a result. A least-squares solve
+    holds a few matrices of `max_terms`² doubles, and a few hundred bytes for each combination of two categorical
+    values. The levels of its widest predictor cost only one row each in those matrices, so they do not count as terms.
+    Learners that work on rows hold only the list of values.
     """
 
     label: str
