@@ -155,7 +155,7 @@ def test_a_table_grown_month_by_month_equals_the_whole_join(spark, tmp_path):
     assert earlier <= files_in(output)
     assert_same_rows(report, grow_joined(spark, trips, fares, f"{tmp_path}/at_once"))
     whole = join_feeds(frame(spark, "trips", rides), frame(spark, "fares", payments), TAXI)
-    assert_same_rows(spark.read.parquet(output).drop("slice_start", "arrived_at"), whole)
+    assert_same_rows(spark.read.parquet(output).drop("slice_start", "part", "arrived_at"), whole)
 
 
 def test_rows_loaded_after_later_arrivals_were_processed_are_not_missed(spark, tmp_path):

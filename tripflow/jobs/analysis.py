@@ -10,13 +10,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions import clock
-from tripflow.operators.slicing import arrived_in, due_months, monthly_arrivals
+from tripflow.operators.slicing import arrived_in, due_months
 from tripflow.plans import Feed
 from tripflow.plans.period import ALWAYS, SLICE, Period, month_end
 from tripflow.plans.taxi import RIDES
 from tripflow.sources import storage
 from tripflow.sources.columnar import replace_table, slice_folder
-from tripflow.sources.formats import read_deliveries
+from tripflow.sources.manifest import Manifest, monthly_arrivals
 from tripflow.sources.run_log import RunLog
 
 Analysis = Callable[[DataFrame, date], DataFrame]
@@ -44,14 +44,15 @@ def run_analysis(
     """
     storage.require_paths(data_path=data_path, output=output)
     storage.require_apart(spark, output, data_path)
-    table, runs = read_deliveries(spark, data_path, feed), RunLog(spark, output, "analyse")
+    table, runs = Manifest(spark, data_path, feed, output), RunLog(spark, output, "analyse")
     arrivals = monthly_arrivals(table)
     now = now or clock.now()
     due = due_months(arrivals, runs.coverage(arrivals=arrivals), period)
     ready = [month for month in due if month_end(month) <= now]
 
     def run(month: date) -> None:
-        replace_table(analysis(table.where(arrived_in([month])), month).drop(SLICE), slice_folder(output, month))
+        rows = table.read_months([month]).where(arrived_in([month]))
+        replace_table(analysis(rows, month).drop(SLICE), slice_folder(output, month))
 
     failures = []
     with ThreadPoolExecutor(concurrency) as pool:
@@ -67,6 +68,6 @@ def run_analysis(
         raise ExceptionGroup(f"The analysis failed on {len(failures)} of {len(ready)} slices", failures)
 
     if not any(name.startswith(SLICE) for name in storage.entry_names(spark, output)):
-        return analysis(table.limit(0), now.date().replace(day=1)).limit(0).selectExpr(f"date(NULL) AS {SLICE}", "*")
+        return analysis(table.read([]), now.date().replace(day=1)).limit(0).selectExpr(f"date(NULL) AS {SLICE}", "*")
     results = spark.read.parquet(output)
     return results.select(SLICE, *results.drop(SLICE).columns)

@@ -1,32 +1,30 @@
 """Two ways to keep a stored joined table up to date without rebuilding it."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions import clock
 from tripflow.functions.values import any_of, quoted
-from tripflow.operators.joining import join_feeds, joined_columns, match_rows
-from tripflow.operators.slicing import (
-    arrived_by_end_of,
-    arrived_in,
-    due_months,
-    in_passes,
-    monthly_arrivals,
-    with_history,
-    with_month,
-)
+from tripflow.operators.joining import join_feeds
+from tripflow.operators.slicing import arrived_by_end_of, due_months, in_passes, with_history, with_month
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
-from tripflow.plans.period import ALWAYS, SLICE, Period
+from tripflow.plans.period import ALWAYS, SLICE, Period, is_one_of
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
-from tripflow.sources.columnar import ROWS, local_table, read_table, replace_slices
-from tripflow.sources.formats import read_deliveries
+from tripflow.sources.columnar import PART, ROWS, local_table, read_table, replace_slices, replace_table, slice_folder
+from tripflow.sources.key_index import SIDES, KeyIndex
+from tripflow.sources.manifest import Manifest, monthly_arrivals
 from tripflow.sources.run_log import FinishedSlice, RunLog
 
-_DAY_BUCKETS = 1 << 14
+Generations = tuple[int, int]
+
+_NO_FILES = (0, 0)
+_GENERATIONS = ("left_generation", "right_generation")
 
 
 def backfill_joined(
@@ -43,18 +41,22 @@ def backfill_joined(
 
     Other months' folders are not touched. A month counts as finished by this job's own record or by a successful
     `prepare` run in the table `scheduler_runs`. Returns the rebuilt months with their `reason`, order and row count.
+    What is due follows from a manifest, so only new files and those with rows of a due month are opened.
     """
-    left, right = _read_feeds(spark, left_path, right_path, output, recipe)
-    if not _time_is_text_key(recipe):
+    _require_paths(spark, left_path, right_path, output)
+    if not recipe.time_is_text_key:
         raise ValueError(f"Rebuilding by month needs {recipe.time_column} as a text key of both feeds")
-    log = RunLog(spark, output, "prepare")
-    arrivals = monthly_arrivals(left, right, time_column=recipe.time_column)
+    own_month = clock.slice_start(clock.parse_time(quoted(recipe.time_column)), "month")
+    sources = (left_path, recipe.left), (right_path, recipe.right)
+    feeds = [Manifest(spark, path, feed, output, own_month) for path, feed in sources]
+    log, arrivals = RunLog(spark, output, "prepare"), monthly_arrivals(*feeds)
     coverage = log.coverage(scheduler_runs, arrivals)
     report = []
     for months in in_passes(due_months(arrivals, coverage, period)[::-1], months_per_pass):
         # A prefix of the text reaches the scan, which a condition on the parsed time would not.
         wanted = any_of(f"startswith({quoted(recipe.time_column)}, '{month.isoformat()[:7]}')" for month in months)
-        joined = with_month(join_feeds(left.where(wanted), right.where(wanted), recipe), recipe.time_column)
+        left, right = (feed.read_months(months).where(wanted) for feed in feeds)
+        joined = with_month(join_feeds(left, right, recipe), recipe.time_column)
         counts = replace_slices(joined, output, months)
         log.record_months(months, arrivals, counts)
         for month in months:
@@ -74,32 +76,83 @@ def grow_joined(
     """Add one folder per month of arrivals, holding the pairs that the month completed.
 
     A pair's `arrived_at` is that of its later row, so it is added exactly once and a new month changes no earlier
-    folder. Returns one row for every finished run, those of earlier calls included.
+    folder. Returns one row for every finished month, those of earlier calls included.
+
+    A run costs what is new. New files are joined with each other and with the earlier files in which a key index finds
+    partners, and their pairs are appended to their month as a new part. The part is named after the files that the
+    month already covered, so a rerun after a stop replaces it. Only if a covered file has gone or changed is the month
+    built again.
     """
-    left, right = _read_feeds(spark, left_path, right_path, output, recipe)
-    log = RunLog(spark, output, "grow")
-    arrivals = monthly_arrivals(left, right)
-    inputs, finished = with_history(arrivals), log.finished()
-    left_month, right_month = (clock.month_of(f"{side}.{ARRIVED_AT}") for side in "lr")
-    extra = [f"greatest({left_month}, {right_month}) AS {SLICE}", f"{left_month} != {right_month} AS waited"]
-    extra.append(f"greatest(l.{ARRIVED_AT}, r.{ARRIVED_AT}) AS {ARRIVED_AT}")
-    for months in in_passes(due_months(inputs, log.coverage(arrivals=inputs), period), months_per_pass):
-        sides = [feed.where(arrived_by_end_of(months[-1])) for feed in (left, right)]
-        if months[0] > min(arrivals) and _time_is_text_key(recipe):
-            sides = _on_days_of_new_rows(sides, months, recipe)
-        pairs = joined_columns(match_rows(*sides, recipe), recipe, extra)
-        counts = replace_slices(
-            pairs, output, months, [*recipe.joined_columns, ARRIVED_AT], tallies={"waited": "waited"}
-        )
-        for month in months:
-            counts[month]["left"], counts[month]["right"] = arrivals[month].rows
-        finished |= log.record_months(months, inputs, counts)
-    return _growth_report(spark, finished, recipe)
+    _require_paths(spark, left_path, right_path, output)
+    log, index = RunLog(spark, output, "grow"), KeyIndex(spark, output, recipe)
+    sources = zip(SIDES, (left_path, right_path), (recipe.left, recipe.right))
+    feeds = [Manifest(spark, path, feed, output, on_new=partial(index.add, side)) for side, path, feed in sources]
+    arrivals, finished = monthly_arrivals(*feeds), log.finished()
+    inputs = {month: sum(arrived.rows) for month, arrived in with_history(arrivals).items()}
+    latest = [max((tally.generation for tally in feed.tallies), default=0) for feed in feeds]
+
+    due = defaultdict(list)
+    for month in filter(period.overlaps_month, inputs):
+        covered = _covered(finished.get(month), feeds, month)
+        if covered == _NO_FILES or finished[month].input_rows != inputs[month]:
+            due[covered].append(month)
+    for month in set(due[_NO_FILES]) & set(finished):
+        log.record({month: FinishedSlice(datetime.min)})
+        nothing = local_table(spark, [], f"{recipe.joined.delivered_schema}, {PART} string")
+        replace_table(nothing, slice_folder(output, month), [PART])
+
+    for covered, own in due.items():
+        for months in in_passes(own, months_per_pass):
+            counts = replace_slices(
+                _new_pairs(feeds, index, months, covered),
+                output,
+                months,
+                [*recipe.joined_columns, ARRIVED_AT],
+                tallies={"waited": "waited"},
+                part="after-{}-{}".format(*covered),
+            )
+            for month in months:
+                before = finished[month].counts if covered != _NO_FILES else {}
+                totals = {name: count + before.get(name, 0) for name, count in counts[month].items()}
+                totals |= zip(("left", "right", *_GENERATIONS), (*arrivals[month].rows, *latest))
+                finished[month] = FinishedSlice(arrivals[month].latest, totals, inputs[month])
+            log.record({month: finished[month] for month in months})
+    return _growth_report(spark, {month: run for month, run in finished.items() if run.counts}, recipe)
 
 
 def read_grown(spark: SparkSession, output: str, recipe: Recipe = TAXI) -> DataFrame:
     """The table that `grow_joined` has stored, with each pair's `arrived_at`."""
-    return read_table(spark, output, recipe.joined.delivered_schema, missing_ok=True).drop(SLICE)
+    return read_table(spark, output, recipe.joined.delivered_schema, missing_ok=True).drop(SLICE, PART)
+
+
+def _covered(run: FinishedSlice | None, feeds: Sequence[Manifest], month: date) -> Generations:
+    """The generations of files whose pairs the month holds, provided that all those files are still as they were."""
+    if run is None:
+        return _NO_FILES
+    covered = tuple(run.counts.get(name, 0) for name in _GENERATIONS)
+    tallies = (tally for feed, last in zip(feeds, covered) for tally in feed.tallies if tally.generation <= last)
+    return covered if sum(tally.rows for tally in tallies if tally.month <= month) == run.input_rows else _NO_FILES
+
+
+def _new_pairs(feeds: Sequence[Manifest], index: KeyIndex, months: Sequence[date], covered: Generations) -> DataFrame:
+    """The pairs that these months lack, with their `slice_start`. Pairs of other months may be among them."""
+    in_time = f"{clock.day_of(SLICE)} <= DATE '{months[-1]}'"
+    is_new = [f"generation > {last} AND {in_time}" for last in covered]
+    if covered == _NO_FILES:
+        is_new = [is_one_of(months, clock.day_of(SLICE))] * len(feeds)
+    earlier = {tally.month for feed in feeds for tally in feed.tallies if tally.month < months[-1]} - set(months)
+
+    def read(side: int, files: set[str]) -> DataFrame:
+        return feeds[side].read(files).where(arrived_by_end_of(months[-1]))
+
+    def is_old(side: int, files: DataFrame) -> DataFrame:
+        return files.join(feeds[side].entries.where(in_time), "file", "left_semi")
+
+    left_month, right_month = (clock.month_of(f"{side}.{ARRIVED_AT}") for side in "lr")
+    extra = [f"greatest({left_month}, {right_month}) AS {SLICE}", f"{left_month} != {right_month} AS waited"]
+    extra.append(f"greatest(l.{ARRIVED_AT}, r.{ARRIVED_AT}) AS {ARRIVED_AT}")
+    new = [feed.files(condition) for feed, condition in zip(feeds, is_new)]
+    return index.new_pairs(read, new, is_old if earlier or covered != _NO_FILES else None, extra=extra)
 
 
 def _growth_report(spark: SparkSession, runs: Mapping[date, FinishedSlice], recipe: Recipe) -> DataFrame:
@@ -113,23 +166,6 @@ def _growth_report(spark: SparkSession, runs: Mapping[date, FinishedSlice], reci
     return local_table(spark, report, schema)
 
 
-def _on_days_of_new_rows(sides: list[DataFrame], months: Sequence[date], recipe: Recipe) -> list[DataFrame]:
-    """Keep history out of the shuffle: an old row can only find a partner if a new row has a key of the same day.
-
-    Days are hashed into a fixed number of buckets, so that no amount of junk times can make the list long.
-    """
-    day = f"pmod(hash(substring({quoted(recipe.time_column)}, 1, 10)), {_DAY_BUCKETS})"
-    new_left, new_right = (side.where(arrived_in(months)).selectExpr(day) for side in sides)
-    days = ", ".join(str(bucket) for (bucket,) in new_left.union(new_right).distinct().collect())
-    return [side.where(f"{day} IN ({days})") for side in sides]
-
-
-def _time_is_text_key(recipe: Recipe) -> bool:
-    time = recipe.time_column
-    return (time, time) in zip(recipe.left_key, recipe.right_key) and recipe.left.columns[time] == "string"
-
-
-def _read_feeds(spark: SparkSession, left_path: str, right_path: str, output: str, recipe: Recipe) -> list[DataFrame]:
+def _require_paths(spark: SparkSession, left_path: str, right_path: str, output: str) -> None:
     storage.require_paths(left_path=left_path, right_path=right_path, output=output)
     storage.require_apart(spark, output, left_path, right_path)
-    return [read_deliveries(spark, left_path, recipe.left), read_deliveries(spark, right_path, recipe.right)]

@@ -1,13 +1,15 @@
 """Run a user's own analysis on a schedule as fine as the hour, on rows that have only just been joined."""
 
-from collections.abc import Callable, Mapping
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.jobs.joined_table import grow_joined, read_grown
+from tripflow.jobs.joined_table import grow_joined
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.slicing import in_passes
 from tripflow.plans import Recipe
@@ -16,12 +18,12 @@ from tripflow.plans.period import ALWAYS, SLICE, Period
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, read_table, replace_table
+from tripflow.sources.manifest import Manifest
 
 SlicedAnalysis = Callable[..., DataFrame]
 
 _RECORD_SCHEMA = f"{SLICE} timestamp_ntz, input_rows bigint, run bigint"
 _LONGEST_WAIT = "INTERVAL '2' DAY"  # from Saturday to the start of Monday's slice
-_MAX_FAILED_PASSES = 40
 
 
 def analyse_on_schedule(
@@ -45,51 +47,65 @@ def analyse_on_schedule(
     Spark job, `analysis(rows, **arguments)` gets many slices at once, told apart by `slice_start`, and must keep that
     column. A pass that fails is halved until the slices at fault are found; those stay due, and their errors are raised
     at the end. A slice that gets more rows is due again, and `rerun` makes all in the period so. Its new results then
-    supersede its earlier ones and no others.
+    supersede its earlier ones and no others. The sizes of slices come from a manifest of the joined table, so a run
+    opens only its new files and those with rows of a due slice.
     """
     storage.require_paths(output=output)
     storage.require_apart(spark, output, left_path, right_path, joined_path)
     grow_joined(spark, left_path, right_path, joined_path, recipe=recipe)
-    start, end = clock.scheduled_slice(ARRIVED_AT, schedule)
-    rows = read_grown(spark, joined_path, recipe).withColumn(SLICE, F.expr(start))
+    start, end = clock.scheduled_slice(ARRIVED_AT, schedule)[0], clock.scheduled_slice(SLICE, schedule)[1]
+    joined = Manifest(spark, joined_path, recipe.joined, output, start)
     is_ready = f"{end} <= {clock.time_literal(now or clock.now())} AND {period.overlaps(SLICE, end)}"
-    sizes = rows.where(is_ready).groupBy(SLICE).agg(F.count("*").alias("input_rows"))
+    sizes = joined.entries.where(is_ready).groupBy(SLICE).agg(F.sum("rows").alias("input_rows"))
     results, log = (storage.child(output, schedule, name) for name in ("results", "finished"))
     due = sizes if rerun else sizes.join(_finished(spark, log), [SLICE, "input_rows"], "left_anti")
+    numbers = count(1 + max(map(int, storage.entry_names(spark, results)), default=0))
+
+    def rows_of(files: set[str]) -> DataFrame:
+        return joined.read(files).withColumn(SLICE, F.expr(start))
 
     def run(slices: list[tuple[datetime, int]]) -> None:
-        number = 1 + max(map(int, storage.entry_names(spark, results)), default=0)
+        number = next(numbers)
         records = local_table(spark, [(*own, number) for own in slices], _RECORD_SCHEMA)
         first, last = (clock.time_literal(slices[at][0]) for at in (0, -1))
         near = f"{ARRIVED_AT} BETWEEN {first} - {_LONGEST_WAIT} AND {clock.scheduled_slice(last, schedule)[1]}"
+        rows = rows_of(joined.files(f"{SLICE} BETWEEN {first} AND {last}"))
         own_rows = rows.where(near).join(broadcast_if_small(records.select(SLICE)), SLICE, "left_semi")
         result = analysis(own_rows, **(arguments or {}))
         replace_table(result.withColumn("_run", F.lit(number).cast("long")), storage.child(results, str(number)))
         records.coalesce(1).write.parquet(storage.new_child(log))
 
-    waiting, failed_passes, errors = in_passes(sorted(map(tuple, due.collect())), slices_per_pass), 0, []
-    while waiting:
-        slices = waiting.pop(0)
-        try:
-            run(slices)
-        except Exception as error:
-            failed_passes += 1
-            if len(slices) > 1 and failed_passes < _MAX_FAILED_PASSES:
-                waiting += in_passes(slices, (len(slices) + 1) // 2)
-            else:
-                error.add_note(f"while analysing the slices from {slices[0][0]} to {slices[-1][0]}")
-                errors.append(error)
+    errors = []
+    for (failed, _), error in failures_by_halving(run, in_passes(sorted(map(tuple, due.collect())), slices_per_pass)):
+        error.add_note(f"while analysing the slice of {failed}")
+        errors.append(error)
     if errors:
         raise ExceptionGroup("The analysis failed on some slices, which stay due", errors)
 
     finished = _finished(spark, log).selectExpr(SLICE, "run AS _run")
     folders = [storage.child(results, str(number)) for (number,) in finished.select("_run").distinct().collect()]
     if not folders:
-        return analysis(rows.limit(0), **(arguments or {})).limit(0)
+        return analysis(rows_of(set()), **(arguments or {})).limit(0)
     stored = spark.read.parquet(*map(storage.literal_pattern, folders), mergeSchema=True)
     return stored.join(broadcast_if_small(finished), [SLICE, "_run"], "left_semi").drop("_run")
 
 
+def failures_by_halving[Slice](
+    run: Callable[[list[Slice]], None], passes: list[list[Slice]]
+) -> Iterator[tuple[Slice, Exception]]:
+    """Run every pass, and the halves of each that fails, and yield the single slices that fail with their errors."""
+    waiting = deque(passes)
+    while waiting:
+        slices = waiting.popleft()
+        try:
+            run(slices)
+        except Exception as error:
+            if len(slices) == 1:
+                yield slices[0], error
+            else:
+                waiting.extend(in_passes(slices, (len(slices) + 1) // 2))
+
+
 def _finished(spark: SparkSession, log: str) -> DataFrame:
     """The latest record of every slice."""
     records = read_table(spark, log, _RECORD_SCHEMA, missing_ok=True, recursive=True)

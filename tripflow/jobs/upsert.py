@@ -8,13 +8,13 @@ from tripflow.models.scoring import PREDICTION, prediction
 from tripflow.models.store import ModelStore
 from tripflow.operators.cleaning import is_clean
 from tripflow.operators.joining import has_key
-from tripflow.operators.slicing import arrived_in, due_months, in_passes, monthly_arrivals, with_month
+from tripflow.operators.slicing import arrived_in, due_months, in_passes, with_month
 from tripflow.plans import Feed, Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import ALWAYS, SLICE, Period
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
-from tripflow.sources.formats import read_deliveries
+from tripflow.sources.manifest import Manifest, monthly_arrivals
 from tripflow.sources.run_log import RunLog
 from tripflow.sources.upsert_table import UpsertTable
 
@@ -37,12 +37,13 @@ def upsert_predictions(
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder, table_path=table_path)
     storage.require_apart(spark, table_path, data_path)
-    rows = read_deliveries(spark, data_path, recipe.imported)
     ModelStore(spark, model_folder, recipe).current()
     table, log = prediction_table(spark, table_path, recipe), RunLog(spark, table_path, "upsert")
 
-    changes, arrivals = with_month(deciding_rows(rows, recipe), ARRIVED_AT), monthly_arrivals(rows)
+    delivered = Manifest(spark, data_path, recipe.imported, table_path)
+    arrivals = monthly_arrivals(delivered)
     for months in in_passes(due_months(arrivals, log.coverage(arrivals=arrivals), period), months_per_pass):
+        changes = with_month(deciding_rows(delivered.read_months(months), recipe), ARRIVED_AT)
         table.merge(changes.where(arrived_in(months)), batches_by=[SLICE])
         log.record_months(months, arrivals)
     return current_predictions(spark, table_path, model_folder, recipe).drop("model_id")

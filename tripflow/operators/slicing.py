@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
-from functools import reduce
 from itertools import accumulate
 from operator import add
 
@@ -39,17 +38,6 @@ def count_by_slice(
     return counts.groupBy(*bounds).agg(F.sum("count").alias("rows")).withColumn("active", F.expr(active))
 
 
-def monthly_arrivals(*tables: DataFrame, time_column: str = ARRIVED_AT) -> dict[date, Arrivals]:
-    """What has arrived for each month of `time_column`. The calendar bounds the size of the result."""
-    sides = [
-        with_month(table, time_column).selectExpr(SLICE, ARRIVED_AT, f"{side} AS side")
-        for side, table in enumerate(tables)
-    ]
-    counts = [F.expr(f"count_if(side = {side})") for side in range(len(tables))]
-    months = reduce(DataFrame.union, sides).groupBy(SLICE).agg(F.max(ARRIVED_AT), *counts).collect()
-    return {month: Arrivals(latest, tuple(rows)) for month, latest, *rows in months if month is not None}
-
-
 def with_history(arrivals: Mapping[date, Arrivals]) -> dict[date, Arrivals]:
     """Count each month's rows together with all earlier ones, for a job whose slices depend on those too."""
     months = sorted(arrivals)

@@ -13,6 +13,7 @@ from tripflow.plans.period import SLICE, is_one_of
 from tripflow.sources import storage
 
 ROWS = "rows"
+PART = "part"
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -52,11 +53,13 @@ def replace_slices(
     months: Sequence[date],
     columns: Sequence[str] | None = None,
     tallies: Mapping[str, str] | None = None,
+    part: str | None = None,
 ) -> dict[date, dict[str, int]]:
     """Replace exactly these months of a sliced table in one pass, emptying those that now have no rows.
 
     Rows are not shuffled by month, so a busy month is written by many tasks. Returns, for each month, the number of
-    rows written and the number that meet each SQL condition in `tallies`.
+    rows written and the number that meet each SQL condition in `tallies`. In a table whose months consist of named
+    parts, `part` says which one of each month to replace.
     """
     columns = columns or [name for name in table.columns if name != SLICE]
     conditions = {ROWS: "true", **(tallies or {})}
@@ -64,12 +67,16 @@ def replace_slices(
     counters = ", ".join(f"count_if({SLICE} = DATE '{month}' AND {conditions[name]})" for month, name in counted)
     written = Observation()
     rows = table.where(is_one_of(months)).observe(written, F.expr(f"array({counters}) AS counts"))
-    replace_partitions(rows.select(*columns, SLICE), path, [SLICE])
+    if part:
+        replace_partitions(rows.select(*columns, SLICE, F.lit(part).alias(PART)), path, [SLICE, PART])
+    else:
+        replace_partitions(rows.select(*columns, SLICE), path, [SLICE])
 
     counts = {month: {} for month in months}
     for (month, name), count in zip(counted, written.get["counts"], strict=True):
         counts[month][name] = count
     for month in months:
         if not counts[month][ROWS]:
-            replace_table(table.select(*columns).limit(0), slice_folder(path, month))
+            folder = storage.child(slice_folder(path, month), *([f"{PART}={part}"] if part else []))
+            replace_table(table.select(*columns).limit(0), folder)
     return counts

@@ -1,23 +1,24 @@
 """Join two feeds as they land."""
 
+from collections.abc import Collection
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.clock import time_literal
 from tripflow.functions.paths import unescaped_uri
-from tripflow.operators.joining import joined_columns, match_rows
-from tripflow.plans import Feed, Recipe
+from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
-from tripflow.sources.columnar import read_table, replace_table
+from tripflow.sources.columnar import local_table, read_table, replace_table
+from tripflow.sources.key_index import LEFT, RIGHT, SIDES, KeyIndex
+from tripflow.sources.manifest import URI
 from tripflow.streaming.pace import CATCH_UP, Pace
 
-_FILES_SCHEMA = "is_left boolean, file string, first timestamp_ntz, last timestamp_ntz, batch bigint"
+_FILES_SCHEMA = "side int, file string, first timestamp_ntz, last timestamp_ntz, batch bigint"
 
 
 def start_prepare(
@@ -31,40 +32,44 @@ def start_prepare(
 ) -> StreamingQuery:
     """Append every pair of rows that share a key and arrived at most `max_wait` apart, either first.
 
-    No rows are held as state. The job notes the span of arrivals in each file, and joins a batch's files with each
-    other and with those earlier files that are close enough in time. So no row is too late, files may land in any
-    order, and hot keys are measured anew for every batch. Landed files must stay in place for `max_wait`. Each batch
-    replaces a folder of its own, which makes a replay harmless; `streamed_pairs` reads them all.
+    No rows are held as state. The job notes the span of arrivals and the keys in each file. It joins a batch's files
+    with each other, and with those earlier files that are close enough in time and share a key with them. So no row is
+    too late, files may land in any order, and hot keys are measured anew for every batch. Landed files must stay in
+    place for `max_wait`. Each batch replaces a folder of its own, which makes a replay harmless; `streamed_pairs` reads
+    them all.
     """
     storage.require_paths(left_path=left_path, right_path=right_path, output=output)
-    in_time = f"abs(l.{ARRIVED_AT} - r.{ARRIVED_AT}) <= INTERVAL '{max_wait.total_seconds():.0f}' SECOND"
+    feeds, index = (recipe.left, recipe.right), KeyIndex(spark, output, recipe)
+    noted, wait = storage.child(output, "_landed", "files"), f"INTERVAL '{max_wait.total_seconds():.0f}' SECOND"
 
-    def landed(path: str, feed: Feed, is_left: bool) -> DataFrame:
-        rows = pace.read(spark, path, feed.delivered_schema)
-        return rows.selectExpr(f"{is_left} AS is_left", "_metadata.file_path AS uri", ARRIVED_AT)
+    def landed(side: int, path: str) -> DataFrame:
+        rows = pace.read(spark, path, feeds[side].delivered_schema)
+        return rows.selectExpr(f"{side} AS side", f"_metadata.file_path AS {URI}", ARRIVED_AT)
+
+    def read(side: int, files: Collection[str]) -> DataFrame:
+        if not files:
+            return local_table(spark, [], feeds[side].delivered_schema)
+        return spark.read.schema(feeds[side].delivered_schema).parquet(*map(storage.literal_pattern, sorted(files)))
 
     def add_batch(arrivals: DataFrame, batch_id: int) -> None:
-        files = _files_in_reach(arrivals, batch_id, output, max_wait)
-
-        def rows(feed: Feed, paths: list[str]) -> DataFrame:
-            return spark.read.schema(feed.delivered_schema).parquet(*map(storage.literal_pattern, paths))
-
-        new_left, old_left, new_right, old_right = (
-            [row.file for row in files if row.is_left == is_left and (row.batch == batch_id) == is_new]
-            for is_left in (True, False)
-            for is_new in (True, False)
-        )
-        pairs = [
-            joined_columns(
-                match_rows(rows(recipe.left, left), rows(recipe.right, right), recipe, condition=in_time), recipe
-            )
-            for left, right in ((new_left, new_right + old_right), (old_left, new_right))
-            if left and right
-        ]
-        if pairs:
-            replace_table(reduce(DataFrame.union, pairs), storage.child(output, f"batch={batch_id}"))
-
-    arrivals = landed(left_path, recipe.left, True).union(landed(right_path, recipe.right, False))
+        spans = replace_table(_spans(arrivals), storage.child(noted, f"batch={batch_id}")).collect()
+        new = [{span.file for span in spans if span.side == side} for side in SIDES]
+
+        def in_reach(side: int, files: DataFrame) -> DataFrame:
+            others = [span for span in spans if span.side != side]
+            first, last = time_literal(min(s.first for s in others)), time_literal(max(s.last for s in others))
+            earlier = read_table(spark, noted, _FILES_SCHEMA).where(f"batch < {batch_id} AND side = {side}")
+            close = earlier.where(f"last >= {first} - {wait} AND first <= {last} + {wait}")
+            return files.join(close, "file", "left_semi")
+
+        for side in {span.side for span in spans}:
+            index.add(side, read(side, new[side]).withColumn(URI, F.col("_metadata.file_path")), batch_id)
+        if spans:
+            in_time = f"abs(l.{ARRIVED_AT} - r.{ARRIVED_AT}) <= {wait}"
+            pairs = index.new_pairs(read, new, in_reach if batch_id else None, in_time)
+            replace_table(pairs, storage.child(output, f"batch={batch_id}"))
+
+    arrivals = landed(LEFT, left_path).union(landed(RIGHT, right_path))
     return pace.start(arrivals.writeStream.foreachBatch(add_batch), output)
 
 
@@ -73,19 +78,7 @@ def streamed_pairs(spark: SparkSession, output: str, recipe: Recipe = TAXI) -> D
     return read_table(spark, output, recipe.joined.schema, missing_ok=True).select(*recipe.joined_columns)
 
 
-def _files_in_reach(arrivals: DataFrame, batch_id: int, output: str, max_wait: timedelta) -> list[Row]:
-    """Note the batch's files, and list them with the earlier ones in which its rows can find partners."""
-    spark, folder = arrivals.sparkSession, storage.child(output, "_landed", "files")
-    spans = arrivals.groupBy("is_left", "uri").agg(F.min(ARRIVED_AT).alias("first"), F.max(ARRIVED_AT).alias("last"))
-    spans = spans.where("first IS NOT NULL").selectExpr("is_left", f"{unescaped_uri('uri')} AS file", "first", "last")
-    stored = replace_table(spans, storage.child(folder, f"batch={batch_id}"))
-    files = stored.withColumn("batch", F.lit(batch_id)).collect()
-    wait, in_reach = f"INTERVAL '{max_wait.total_seconds():.0f}' SECOND", []
-    for is_left in {row.is_left for row in files}:
-        own = [row for row in files if row.is_left == is_left]
-        first, last = time_literal(min(row.first for row in own)), time_literal(max(row.last for row in own))
-        in_reach.append(f"(is_left != {is_left} AND last >= {first} - {wait} AND first <= {last} + {wait})")
-    if batch_id and in_reach:
-        earlier = read_table(spark, folder, _FILES_SCHEMA).where(f"batch < {batch_id}")
-        files += earlier.where(" OR ".join(in_reach)).collect()
-    return files
+def _spans(arrivals: DataFrame) -> DataFrame:
+    """The first and last arrival in each file."""
+    spans = arrivals.groupBy("side", URI).agg(F.min(ARRIVED_AT).alias("first"), F.max(ARRIVED_AT).alias("last"))
+    return spans.where("first IS NOT NULL").selectExpr("side", f"{unescaped_uri(URI)} AS file", "first", "last")
