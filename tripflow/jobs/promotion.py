@@ -1,22 +1,23 @@
 """Monthly retraining behind a gate: a candidate replaces the current model only if it is no worse on unseen rows."""
 
+from collections.abc import Iterator
 from datetime import date, datetime
-from math import sqrt
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
-from tripflow.models.least_squares import FIT_SCHEMA, Moments
+from tripflow.models.least_squares import FIT_SCHEMA
+from tripflow.models.refits import fit_on_other_months
+from tripflow.models.scoring import coefficients_by_version
 from tripflow.models.store import ModelStore
-from tripflow.models.validation import moments_by_arrival_month
+from tripflow.models.validation import cells_by_arrival_month, errors_on_cells
 from tripflow.plans import Recipe
-from tripflow.plans.period import SLICE, month_end
+from tripflow.plans.period import SLICE, is_one_of, month_end
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, read_table
-from tripflow.sources.formats import read_deliveries
+from tripflow.sources.manifest import Manifest, monthly_arrivals
 
 _DECISION_SCHEMA = f"""{SLICE} date, test_rows bigint, candidate_rmse double, current_slice date, current_rmse double,
                        promoted boolean, {FIT_SCHEMA}"""
@@ -35,29 +36,18 @@ def promote_monthly(
     A month's candidate is fitted on all earlier months, and is promoted if its RMSE on the month's own rows exceeds the
     current version's by at most `tolerance`. The first always is. Decisions are stored with their candidates before any
     is published, so after a stop the versions that were tested are the ones that get published. Both errors follow
-    from the month's moments, so the rows are read once.
+    from the month's moments, so the rows are read once, and not at all while no month is due.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder)
     store, log = ModelStore(spark, model_folder, recipe), storage.child(model_folder, "decisions")
     last_decided = _decisions(spark, log).agg(F.max(SLICE)).first()[0]
-    current = None
     if last_decided:
         _publish_promoted(store, log)
-        current = store.slice_fits().orderBy(F.desc(SLICE)).first()
-        current = current[SLICE].date(), [term.asDict() for term in current.terms]
-
-    _, months, moments = moments_by_arrival_month(read_deliveries(spark, data_path, recipe.imported), recipe)
-    decisions = []
-    for index, (month, fit) in enumerate(zip(months, moments.before_each().solve().to_arrow().to_pylist())):
-        if index and month > (last_decided or date.min) and month_end(month) <= (now or clock.now()):
-            unseen = moments.take([index])
-            error = _rmse(unseen, fit["terms"])
-            current_slice, current_error = (current[0], _rmse(unseen, current[1])) if current else (None, None)
-            promoted = current is None or error <= current_error + tolerance
-            decisions.append(
-                (month, round(unseen.rows[0]), error, current_slice, current_error, promoted, *fit.values())
-            )
-            current = (month, fit["terms"]) if promoted else current
+    table = Manifest(spark, data_path, recipe.imported, model_folder)
+    months = [month for month in monthly_arrivals(table) if month_end(month) <= (now or clock.now())]
+    due = [month for month in months if month > (last_decided or date.min)]
+    current = _decisions(spark, log).where("promoted").orderBy(F.desc(SLICE)).limit(1)
+    decisions = list(_decide(table.read_months(months), due, current, recipe, tolerance)) if due else []
     if decisions:
         local_table(spark, decisions, _DECISION_SCHEMA).coalesce(1).write.parquet(storage.new_child(log))
         _publish_promoted(store, log)
@@ -65,6 +55,26 @@ def promote_monthly(
     return _decisions(spark, log).select(SLICE, F.col("rows_used").alias("train_rows"), *measures)
 
 
+def _decide(table: DataFrame, due: list[date], current: DataFrame, recipe: Recipe, tolerance: float) -> Iterator[tuple]:
+    """Every candidate, and the `current` one, is tested on all due months from its own on, which are few."""
+    rows, cells = cells_by_arrival_month(table, recipe)
+    candidates = fit_on_other_months(cells, recipe.formula).where(is_one_of(due))
+    fits = {fit.pop(SLICE): fit for fit in candidates.union(current.select(candidates.columns)).toArrow().to_pylist()}
+    known = local_table(table.sparkSession, [(m, *fit.values()) for m, fit in fits.items()], f"fit date, {FIT_SCHEMA}")
+    coefficients = coefficients_by_version(rows, known.selectExpr("fit", "inline(terms)"), recipe.formula, ["fit"])
+    trials = coefficients.selectExpr("*", f"explode(sequence(fit, DATE '{max(due)}', INTERVAL '1' MONTH)) AS {SLICE}")
+    measured = errors_on_cells(cells.where(is_one_of(due)).join(trials, SLICE), recipe.formula, ["fit", SLICE])
+    errors = {(fit, month): (count, rmse) for fit, month, count, rmse in measured.collect()}
+
+    in_force = min(set(fits) - set(due), default=None)
+    for month in sorted(set(fits) & set(due)):
+        test_rows, error = errors[month, month]
+        current_error = in_force and errors[in_force, month][1]
+        promoted = in_force is None or error <= current_error + tolerance
+        yield month, test_rows, error, in_force, current_error, promoted, *fits[month].values()
+        in_force = month if promoted else in_force
+
+
 def _decisions(spark: SparkSession, log: str) -> DataFrame:
     return read_table(spark, log, _DECISION_SCHEMA, missing_ok=True, recursive=True)
 
@@ -72,8 +82,3 @@ def _decisions(spark: SparkSession, log: str) -> DataFrame:
 def _publish_promoted(store: ModelStore, log: str) -> None:
     promoted = _decisions(store.spark, log).where("promoted")
     store.publish_slices(promoted.withColumn(SLICE, F.col(SLICE).cast("timestamp_ntz")), "month")
-
-
-def _rmse(rows: Moments, terms: list[dict]) -> float:
-    estimates = {(term["predictor"], term["factor_level"]): term["estimate"] for term in terms}
-    return sqrt(rows.squared_error(np.array([[estimates.get(term, 0.0) for term in rows.terms]]))[0] / rows.rows[0])

@@ -6,6 +6,8 @@ and baselines, exactly as if it had been run alone.
 
 import sys
 from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.values import computed_once, quoted
-from tripflow.models import least_squares
+from tripflow.models import least_squares, solvers, wide_factor
 from tripflow.models.cells import cell_moments, merge_cells, pairwise_cells
 from tripflow.models.least_squares import (
     CELL_ROWS,
@@ -30,15 +32,14 @@ from tripflow.plans.period import SLICE
 from tripflow.sources.storage import materialized
 
 # Tasks get the solver with their function, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(least_squares)
-cloudpickle.register_pickle_by_value(sys.modules[Formula.__module__])
+for module in (least_squares, solvers, wide_factor, sys.modules[Formula.__module__]):
+    cloudpickle.register_pickle_by_value(module)
 
 
 def fit_per_group(table: DataFrame, recipe: Recipe, key: Sequence[str]) -> DataFrame:
     """One fit for each key; rows with a missing key are left out.
 
-    Only cells are shuffled by key, so a group that holds a third of all rows is as small as any other by then. A
-    group too wide for the formula's limits has nulls for its fit, and does not affect the others.
+    Only cells are shuffled by key, so a group that holds a third of all rows is as small as any other by then.
     """
     rows = usable_rows(table, recipe).where(is_complete(table, key))
     cells = pairwise_cells(cell_moments(rows, recipe.formula, key), recipe.formula, key)
@@ -52,13 +53,13 @@ def fit_per_slice(table: DataFrame, recipe: Recipe, grain: str, window: int = 1)
     formula = recipe.formula
     cells = _cells_by_slice(table, recipe, grain)
     if window == 1:
-        return _solve_slices(cells.repartition(SLICE), formula)
+        return _solve_groups(cells.repartition(SLICE), formula, [SLICE])
 
     later = f"{SLICE} + age * INTERVAL '1' {grain.upper()} AS {SLICE}"
     spread = cells.selectExpr("*", f"explode(sequence(0, {window - 1})) AS age")
     spread = spread.selectExpr(later, "age", *level_columns(formula), *moment_columns(formula))
     has_own_rows = F.min("age").over(Window.partitionBy(SLICE)) == 0
-    return _solve_slices(spread.withColumn("age", has_own_rows).where("age").drop("age"), formula)
+    return _solve_groups(spread.withColumn("age", has_own_rows).where("age").drop("age"), formula, [SLICE])
 
 
 def fit_running(table: DataFrame, recipe: Recipe, grain: str) -> DataFrame:
@@ -79,11 +80,30 @@ def solve_running_cells(cells: DataFrame, formula: Formula, grain: str) -> DataF
     if last_month:
         cells = cells.unionByName(_earlier_totals(cells, formula, clock.time_literal(last_month)))
     fits = cells.groupBy("month").applyInArrow(
-        lambda month: least_squares.solve_running(month, SLICE, formula), f"{SLICE} timestamp_ntz, {FIT_SCHEMA}"
+        lambda month: solvers.solve_running(month, SLICE, formula), f"{SLICE} timestamp_ntz, {FIT_SCHEMA}"
     )
     return fits.where(f"{SLICE} = {clock.slice_start(SLICE, grain)}")
 
 
+def fit_on_other_months(cells: DataFrame, formula: Formula, later_too: bool = False) -> DataFrame:
+    """From cells by the date `slice_start`, for each month the fit on all earlier months, or on all but itself.
+
+    A prefix merge over each cell's months gives its total before every month, and the same on a reversed calendar its
+    total after. Nothing is subtracted, so a dominant month costs no precision, and no task sees more than one fit's
+    cells. A month with nothing to fit has no row. The cells are read several times, so they should be stored.
+    """
+    cells = pairwise_cells(cells, formula, [SLICE]).withColumn("month", F.col(SLICE).cast("timestamp_ntz"))
+    reversed_month = "make_timestamp_ntz(10000 - year(month), 13 - month(month), 1, 0, 0, 0)"
+    calendars = ["month", reversed_month] if later_too else ["month"]
+    last_months = cells.selectExpr(*(f"max({calendar})" for calendar in calendars)).first()
+    totals = (
+        _earlier_totals(cells.withColumn("month", F.expr(calendar)), formula, clock.time_literal(last or datetime.min))
+        .withColumn(SLICE, F.expr(clock.day_of(calendar)))
+        for calendar, last in zip(calendars, last_months)
+    )
+    return _solve_groups(reduce(DataFrame.union, totals).drop("month").repartition(SLICE), formula, [SLICE])
+
+
 def _earlier_totals(cells: DataFrame, formula: Formula, last_month: str) -> DataFrame:
     """For each month that has cells, each cell's total over all earlier months, dated a second before the month."""
     levels, means = level_columns(formula), mean_columns(formula)
@@ -127,17 +147,10 @@ def _cells_by_slice(table: DataFrame, recipe: Recipe, grain: str) -> DataFrame:
     return pairwise_cells(cells, recipe.formula, [SLICE])
 
 
-def _solve_slices(cells: DataFrame, formula: Formula) -> DataFrame:
-    too_wide = F.raise_error(
-        F.format_string("The fit for %s is beyond max_terms or max_cells", F.col(SLICE).cast("string"))
-    )
-    return _solve_groups(cells, formula, [SLICE]).withColumn("rows_used", F.coalesce("rows_used", too_wide))
-
-
 def _solve_groups(cells: DataFrame, formula: Formula, key: Sequence[str]) -> DataFrame:
     """Solve cells that are already partitioned by their key, thousands of groups to an Arrow batch."""
     key = list(key)
     schema = f"{cells.select(*key).schema.toDDL()}, {FIT_SCHEMA}"
     return cells.sortWithinPartitions(*key).mapInArrow(
-        lambda batches: least_squares.solve_groups(batches, key, formula), schema
+        lambda batches: solvers.solve_groups(batches, key, formula), schema
     )

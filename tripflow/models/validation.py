@@ -1,24 +1,29 @@
-"""Fits judged on rows they have not seen. No function here reads the rows once per candidate model."""
+"""Fits judged on rows they have not seen.
+
+No function here reads the rows once per candidate model. Monthly moments stay on the executors: only coefficients and
+errors are collected.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.models.cells import cell_moments, collect_moments, collect_moments_by
+from tripflow.models.cells import cell_moments, collect_moments
 from tripflow.models.evaluation import ERROR_MEASURES_SCHEMA, error_measures, with_error
-from tripflow.models.least_squares import Moments
-from tripflow.models.linear import as_models
-from tripflow.models.scoring import POSITION, PREDICTION, ModelBank
+from tripflow.models.least_squares import CELL_ROWS, VARIANCE_TOLERANCE, level_columns, mean_columns, product_columns
+from tripflow.models.linear import as_model, as_models
+from tripflow.models.refits import fit_on_other_months
+from tripflow.models.scoring import POSITION, PREDICTION, ModelBank, coefficients_by_version
 from tripflow.operators.cleaning import usable_rows
-from tripflow.operators.slicing import arrived_by_end_of, by_month, with_month
-from tripflow.plans import Recipe
+from tripflow.operators.slicing import arrived_in, by_month, with_month
+from tripflow.plans import Formula, Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import SLICE
 from tripflow.sources.columnar import local_table
+from tripflow.sources.storage import materialized
 
 
 def backtest_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
@@ -26,30 +31,48 @@ def backtest_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
 
     The first pass gives all the models; the second is needed because an absolute error is not a function of moments.
     """
-    rows, months, moments = moments_by_arrival_month(table, recipe)
-    models = as_models(moments.before_each().solve(), recipe.formula)
-    if len(months) < 2:
+    rows, cells = cells_by_arrival_month(table, recipe)
+    fits = fit_on_other_months(cells, recipe.formula).toArrow().to_pylist()
+    if not fits:
         schema = f"{SLICE} date, train_rows bigint, test_rows bigint, {ERROR_MEASURES_SCHEMA}"
         return local_table(table.sparkSession, [], schema)
-    tested, bank = months[1:], ModelBank(models[1:])
+    tested, bank = [fit[SLICE] for fit in fits], ModelBank([as_model(fit, recipe.formula) for fit in fits])
     position = by_month({month: str(index) for index, month in enumerate(tested)})
-    rows = bank.prepare(rows.where(f"NOT ({arrived_by_end_of(months[0])})")).withColumn(POSITION, F.expr(position))
+    rows = bank.prepare(rows.where(arrived_in(tested))).withColumn(POSITION, F.expr(position))
     errors = with_error(rows.selectExpr("*", f"{bank.value()} AS {PREDICTION}"), recipe)
     results = errors.groupBy(SLICE).agg(F.expr("count(*) AS test_rows"), *error_measures())
-    train_rows = by_month({month: f"{model.rows_used}L" for month, model in zip(tested, models[1:])})
+    train_rows = by_month({fit[SLICE]: f"{fit['rows_used']}L" for fit in fits})
     return results.selectExpr(SLICE, f"{train_rows} AS train_rows", "test_rows", "rmse", "mae", "mean_error")
 
 
 def cross_validate_by_month(table: DataFrame, recipe: Recipe) -> DataFrame:
     """Hold out each month's arrivals in turn and fit all the others. One pass gives the moments for every fold."""
-    _, months, moments = moments_by_arrival_month(table, recipe)
-    # Merging the other months avoids the cancellation that subtracting a dominant month from the total would bring.
-    backwards = slice(None, None, -1)
-    fits = moments.before_each().merged(moments.take(backwards).before_each().take(backwards)).solve()
-    test_rmse = np.sqrt(moments.squared_error(fits.estimate) / moments.rows)
-    folds = zip(months, map(round, fits.rows), map(round, moments.rows), fits.rmse, test_rmse)
-    schema = f"{SLICE} date, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double"
-    return local_table(table.sparkSession, [fold for fold in folds if fold[1]], schema)
+    rows, cells = cells_by_arrival_month(table, recipe)
+    fold = [SLICE, "train_rows", "train_rmse"]
+    fits = fit_on_other_months(cells, recipe.formula, later_too=True).toDF(*fold, "terms")
+    coefficients = coefficients_by_version(rows, fits.selectExpr(*fold, "inline(terms)"), recipe.formula, fold)
+    errors = errors_on_cells(cells.join(coefficients, SLICE), recipe.formula, fold)
+    return errors.selectExpr(SLICE, "train_rows", "rows AS test_rows", "train_rmse", "rmse AS test_rmse")
+
+
+def errors_on_cells(tested: DataFrame, formula: Formula, by: Sequence[str]) -> DataFrame:
+    """Each group's `rows` and `rmse`, from cells that have been joined to a row of `coefficients_by_version`.
+
+    Within a cell the prediction is linear in the numbers, so its squared error follows from the cell's moments. What
+    is no more than their rounding counts as zero.
+    """
+    weights = [*(f"_version.slope_{index}" for index in range(len(formula.numeric))), "-1D"]
+    bias = ["_version.intercept", *(f"{weight} * {mean}" for weight, mean in zip(weights, mean_columns(formula)))]
+    for index, level in enumerate(level_columns(formula)):
+        bias.append(f"coalesce(try_element_at(_version.effects_{index}, {level}), 0)")
+    products = product_columns(formula).items()
+    scatter = (f"{1 + (i != j)} * {weights[i]} * {weights[j]} * {name}" for name, (i, j) in products)
+    spread = (f"abs({weights[i]}) * sqrt({name})" for name, (i, j) in products if i == j)
+    sums = {"bias": bias, "scatter": scatter, "spread": spread}
+    parts = tested.selectExpr(*by, CELL_ROWS, *(f"{' + '.join(terms)} AS {name}" for name, terms in sums.items()))
+    squared = f"if(scatter > {VARIANCE_TOLERANCE}D * spread * spread, scatter, 0) + {CELL_ROWS} * bias * bias"
+    rows = f"sum({CELL_ROWS})"
+    return parts.groupBy(*by).agg(F.expr(f"bigint({rows}) AS rows"), F.expr(f"sqrt(sum({squared}) / {rows}) AS rmse"))
 
 
 def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Sequence[int]) -> DataFrame:
@@ -78,7 +101,7 @@ def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Seq
     return local_table(spark, [(*fit, fit[0] == best) for fit in zip(exponents, train_rmse, test_rmse)], schema)
 
 
-def moments_by_arrival_month(table: DataFrame, recipe: Recipe) -> tuple[DataFrame, list[date], Moments]:
-    """The usable rows with their month of arrival, the months that have any, oldest first, and each one's moments."""
+def cells_by_arrival_month(table: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
+    """The usable rows with their month of arrival, and each month's cells, which are kept on shared storage."""
     rows = with_month(usable_rows(table, recipe), ARRIVED_AT)
-    return rows, *collect_moments_by(cell_moments(rows, recipe.formula, [SLICE]), recipe.formula, SLICE)
+    return rows, materialized(cell_moments(rows, recipe.formula, [SLICE]))
