@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.clock import time_literal
-from tripflow.jobs.joined_table import grow_joined, read_grown
+from tripflow.jobs.joined_table import grow_joined
 from tripflow.jobs.landing import copy_tree
-from tripflow.jobs.monthly import score_monthly, train_on_arrivals
+from tripflow.jobs.monthly import score_monthly, train_monthly, with_rows_used
 from tripflow.jobs.prepare import join_lines
 from tripflow.jobs.score import predict_clean_rows, score, store_and_export
 from tripflow.jobs.train import fit_and_publish, train
@@ -16,9 +16,8 @@ from tripflow.models.linear import LinearModel
 from tripflow.models.scoring import PREDICTION
 from tripflow.models.store import ModelStore
 from tripflow.operators.joining import join_feeds, time_of
-from tripflow.operators.sizing import broadcast_if_small
 from tripflow.plans import Recipe
-from tripflow.plans.period import ALWAYS, SLICE, Period
+from tripflow.plans.period import ALWAYS, Period
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, read_table, replace_table
@@ -165,10 +164,9 @@ def refresh_monthly(
     """
     history = Period(end=period.end)
     grow_joined(spark, left_path, right_path, joined_path, history, recipe)
-    train_on_arrivals(read_grown(spark, joined_path, recipe), model_folder, history, recipe)
+    train_monthly(spark, joined_path, model_folder, history, recipe)
     scored = score_monthly(spark, score_path, model_folder, output, period, recipe, own_month=True)
-    sizes = broadcast_if_small(ModelStore(spark, model_folder, recipe).versions().select("model_id", "rows_used"))
-    return scored.join(sizes, "model_id").select(SLICE, *recipe.left_key, "rows_used", PREDICTION)
+    return with_rows_used(scored, ModelStore(spark, model_folder, recipe))
 
 
 def _joined(spark: SparkSession, left_path: str, right_path: str, recipe: Recipe, data_format: str) -> DataFrame:

@@ -6,20 +6,24 @@ from pyspark.sql import functions as F
 from tripflow.functions import clock, paths
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.slicing import by_month, in_passes
+from tripflow.plans import Recipe
 from tripflow.plans.period import SLICE, is_one_of
+from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
-from tripflow.sources.line_tree import land_files, read_landed, read_line_tree
+from tripflow.sources.line_tree import TextFiles, land_files, read_landed
 from tripflow.sources.run_log import FinishedSlice, RunLog
+from tripflow.sources.text_intake import TextIntake
 
 
 def copy_tree(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Land every line of every file below `source` unchanged, and return the landed table.
 
-    Markers and unfinished uploads, whose paths have a segment starting with `_` or a dot, are skipped.
+    Markers and unfinished uploads, whose paths have a segment starting with `_` or a dot, are skipped. Each byte is
+    read once and stored once: lines are stored with their place in their block, and get their numbers when read.
     """
     storage.require_paths(source=source, target=target)
     storage.require_apart(spark, target, source)
-    land_files(read_line_tree(spark, source, keep_carriage_returns=True), target)
+    land_files(TextFiles(spark, source).block_lines(), target)
     return read_landed(spark, target)
 
 
@@ -48,3 +52,19 @@ def backfill_copy(
         log.record({month: runs[month] for month in months})
     run_order = by_month({month: str(order) for order, month in enumerate(newest_first, start=1)})
     return uncovered.selectExpr("file_path", SLICE, f"int({run_order}) AS run_order", "line_count")
+
+
+def import_new_files(
+    spark: SparkSession, source: str, target: str, feed_name: str = "joined", recipe: Recipe = TAXI
+) -> int:
+    """Add the comma-separated files that are new below `source` to the table `target/rows`; returns their number.
+
+    Any recurring job or stream can read that table. `feed_name` is that of one of the recipe's two feeds, which bind by
+    position, or `joined`, which binds by header. `target/account` and `target/quarantine` grow with it.
+    """
+    storage.require_paths(source=source, target=target)
+    storage.require_apart(spark, target, source)
+    feeds = {feed.name: feed for feed in (recipe.left, recipe.right, recipe.imported)}
+    if feed_name not in feeds:
+        raise ValueError(f"Unknown feed {feed_name!r}; expected one of {', '.join(feeds)}")
+    return TextIntake(spark, target).catch_up(source, feeds[feed_name], by_header=feed_name == recipe.imported.name)

@@ -1,5 +1,6 @@
 """Training and scoring once per month of arrivals. The two run independently and meet only in the model folder."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,49 +10,45 @@ from tripflow.models.cells import cell_moments, pairwise_cells
 from tripflow.models.least_squares import CELL_ROWS
 from tripflow.models.refits import solve_running_cells
 from tripflow.models.scoring import PREDICTION, score_by_version, versions_at_month_end
-from tripflow.models.store import ModelStore
+from tripflow.models.store import VERSION, VERSION_SCHEMA, ModelStore
 from tripflow.operators.cleaning import clean_rows, usable_rows
-from tripflow.operators.slicing import (
-    arrived_in,
-    by_month,
-    due_months,
-    in_passes,
-    monthly_arrivals,
-    with_history,
-    with_month,
-)
+from tripflow.operators.sizing import broadcast_if_small
+from tripflow.operators.slicing import arrived_in, by_month, due_months, in_passes, with_history, with_month
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
-from tripflow.plans.period import ALWAYS, SLICE, Arrivals, Period, is_one_of
+from tripflow.plans.period import ALWAYS, SLICE, Arrivals, Period, is_one_of, month_start
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, read_table, replace_slices
-from tripflow.sources.formats import read_deliveries
+from tripflow.sources.formats import CSV, PARQUET
+from tripflow.sources.manifest import Manifest, monthly_arrivals
 from tripflow.sources.run_log import RunLog
+from tripflow.sources.text_intake import TextIntake, delivered_table
 
 
 def train_monthly(
-    spark: SparkSession, data_path: str, model_folder: str, period: Period = ALWAYS, recipe: Recipe = TAXI
+    spark: SparkSession,
+    data_path: str,
+    model_folder: str,
+    period: Period = ALWAYS,
+    recipe: Recipe = TAXI,
+    data_format: str = PARQUET,
 ) -> DataFrame:
     """Publish one version per month of arrivals, fitted on all that had arrived by its end; returns the stored fits.
 
-    Finished months are not published again. Each month's moments are kept beside the models, so a run reads the values
-    of new months only, however long the history is.
+    Finished months are not published again. Each month's moments are kept beside the models, so a run opens only the
+    files of new months, however long the history is. With `csv`, a row arrives when its file was written.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder)
-    return train_on_arrivals(read_deliveries(spark, data_path, recipe.imported), model_folder, period, recipe)
-
-
-def train_on_arrivals(table: DataFrame, model_folder: str, period: Period = ALWAYS, recipe: Recipe = TAXI) -> DataFrame:
-    """`train_monthly` for a table of joined rows with their `arrived_at`."""
-    spark = table.sparkSession
+    table_path = delivered_table(spark, data_path, recipe.imported, data_format, model_folder)
+    table = Manifest(spark, table_path, recipe.imported, model_folder)
     store, log = ModelStore(spark, model_folder, recipe), RunLog(spark, model_folder, "train")
     arrivals = monthly_arrivals(table)
     inputs = with_history(arrivals)
     due = due_months(inputs, log.coverage(arrivals=inputs), period)
     if due:
         history = {month: arrived for month, arrived in arrivals.items() if month <= due[-1]}
-        cells = _monthly_cells(table, history, model_folder, recipe)
+        cells = _monthly_cells(spark, table, history, model_folder, recipe)
         # A month without usable rows gets an empty cell, so that it has a version too.
         months = local_table(spark, [(month, 0.0) for month in due], f"{SLICE} date, {CELL_ROWS} double")
         cells = cells.unionByName(months, allowMissingColumns=True)
@@ -61,13 +58,14 @@ def train_on_arrivals(table: DataFrame, model_folder: str, period: Period = ALWA
     return store.slice_fits()
 
 
-def _monthly_cells(table: DataFrame, arrivals: dict[date, Arrivals], model_folder: str, recipe: Recipe) -> DataFrame:
+def _monthly_cells(
+    spark: SparkSession, table: Manifest, arrivals: dict[date, Arrivals], model_folder: str, recipe: Recipe
+) -> DataFrame:
     """Bring the stored cells of these months up to date and return them."""
-    spark = table.sparkSession
     path = storage.child(model_folder, "monthly_moments", storage.fingerprint(recipe.ranges, recipe.formula))
     log = RunLog(spark, path, "sum")
     stale = due_months(arrivals, log.coverage(arrivals=arrivals))
-    rows = with_month(usable_rows(table.where(arrived_in(stale)), recipe), ARRIVED_AT)
+    rows = with_month(usable_rows(table.read_months(stale).where(arrived_in(stale)), recipe), ARRIVED_AT)
     cells = pairwise_cells(cell_moments(rows, recipe.formula, [SLICE]), recipe.formula, [SLICE])
     if stale:
         replace_slices(cells, path, stale)
@@ -85,25 +83,56 @@ def score_monthly(
     rerun: bool = False,
     months_per_pass: int | None = None,
     own_month: bool = False,
+    data_format: str = PARQUET,
 ) -> DataFrame:
     """Score each month's clean arrivals with the version that was current at its end; returns the whole output table.
 
     Each month has its own folder in `output`. Months before the first version are not scored and stay due. Finished
     months are skipped unless `rerun` is set, which replaces the period's months and no others. `own_month` is for
     scoring that waits on training: it uses the version fitted on the month itself, which is dated at the month's end.
+    With `csv`, a row arrives when its file was written, and the output has its `file_path`.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder, output=output)
     storage.require_apart(spark, output, data_path)
-    table = read_deliveries(spark, data_path, recipe.imported)
+    carried = {"file_path": "string"} if data_format == CSV else {}
+    feed = replace(recipe.imported, columns=recipe.imported.columns | carried)
+    table = Manifest(spark, delivered_table(spark, data_path, recipe.imported, data_format, output), feed, output)
     store, log = ModelStore(spark, model_folder, recipe), RunLog(spark, output, "score")
     arrivals = monthly_arrivals(table)
     due = due_months(arrivals, {} if rerun else log.coverage(arrivals=arrivals), period)
     versions = versions_at_month_end(store.timeline(), due, own_month)
-    columns = ["model_id", *recipe.left_key, PREDICTION]
+    columns = [*VERSION, *carried, *recipe.left_key, PREDICTION]
     for months in in_passes(list(versions), months_per_pass):
-        rows = with_month(clean_rows(table.where(arrived_in(months)), recipe.ranges), ARRIVED_AT)
-        rows = rows.withColumn("model_id", F.expr(by_month({month: f"{versions[month]}L" for month in months})))
+        rows = with_month(clean_rows(table.read_months(months).where(arrived_in(months)), recipe.ranges), ARRIVED_AT)
+        origins = by_month({month: f"'{versions[month].origin}'" for month in months})
+        ids = by_month({month: f"{versions[month].model_id}L" for month in months})
+        rows = rows.selectExpr("*", f"{origins} AS origin", f"{ids} AS model_id")
         scored = score_by_version(rows, store.terms(), recipe.formula)
         log.record_months(months, arrivals, counts=replace_slices(scored, output, months, columns))
-    schema = f"model_id bigint, {recipe.key_schema}, {PREDICTION} double, {SLICE} date"
+    schema = f"{VERSION_SCHEMA}, file_path string, {recipe.key_schema}, {PREDICTION} double, {SLICE} date"
     return read_table(spark, output, schema, missing_ok=True).select(SLICE, *columns)
+
+
+def score_and_retrain_monthly(
+    spark: SparkSession, data_path: str, model_folder: str, output: str, recipe: Recipe = TAXI
+) -> DataFrame:
+    """Run both monthly jobs from a folder of joined text files: score each month, then learn from it.
+
+    A file belongs to the month in which it was written. Each month is scored with the last version published before it
+    ended, which has seen all earlier months and not the month itself. Every file is parsed once, for both jobs, into
+    `output/_intake`, which also has the account and the quarantine. Returns all stored predictions, each with the
+    `rows_used` of its model.
+    """
+    storage.require_paths(data_path=data_path, model_folder=model_folder, output=output)
+    imported = delivered_table(spark, data_path, recipe.imported, CSV, output)
+    if last_arrival := TextIntake.within(spark, output).last_arrival():
+        train_monthly(spark, imported, model_folder, Period(end=month_start(last_arrival)), recipe)
+    scored = score_monthly(spark, data_path, model_folder, output, recipe=recipe, data_format=CSV)
+    train_monthly(spark, imported, model_folder, recipe=recipe)
+    return with_rows_used(scored, ModelStore(spark, model_folder, recipe))
+
+
+def with_rows_used(scored: DataFrame, store: ModelStore) -> DataFrame:
+    """Predictions with, in place of their model's version, the number of rows that it was fitted on."""
+    sizes = broadcast_if_small(store.versions().select(*VERSION, "rows_used"))
+    return scored.join(sizes, VERSION).select(*scored.drop(*VERSION, PREDICTION).columns, "rows_used", PREDICTION)

@@ -5,11 +5,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tripflow.sources import storage
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -21,16 +22,17 @@ class Pace:
 
     def read(self, spark: SparkSession, path: str, schema: str) -> DataFrame:
         """The rows of the Parquet files at any depth below the path, or of a single file, as a stream."""
-        # By default Spark ignores a file that is dated a week before the newest; here no file is too late.
-        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         pattern = storage.literal_pattern(storage.absolute(spark, path))
         if storage.is_file(spark, path):
             # A file stream takes a folder or a pattern, but not the plain name of a file.
             folder, name = pattern.rsplit("/", 1)
             pattern = f"{folder}/{{{name}}}"
-        return reader.parquet(pattern)
+        return self._reader(spark, schema).parquet(pattern)
+
+    def list_files(self, spark: SparkSession, glob: str, name_pattern: str = "*") -> DataFrame:
+        """The path of each visible file at any depth below the glob, as a stream with the column `file`."""
+        reader = self._reader(spark, _FILE_SCHEMA).format("binaryFile").option("pathGlobFilter", name_pattern)
+        return reader.load(glob).selectExpr("path AS file")
 
     def start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -40,6 +42,11 @@ class Pace:
         """Append to a Parquet table, whose readers see a batch only once it is complete."""
         return self.start(rows.writeStream.format("parquet").option("path", output), output)
 
+    def _reader(self, spark: SparkSession, schema: str) -> DataStreamReader:
+        # By default Spark ignores a file that is dated a week before the newest; here no file is too late.
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
+
 
 CATCH_UP = Pace()
 
