@@ -53,6 +53,7 @@ SQL_OF = {
     predictions.score_unseen_levels: predictions_sql.PREDICTIONS_UNDER_BOTH_POLICIES,
     predictions.score_untipped_rides: predictions_sql.PREDICTIONS_WITHOUT_TIP_RULE,
     predictions.asof_scoring: predictions_sql.PREDICTIONS_AS_OF_PICKUP,
+    predictions.prediction_intervals: predictions_sql.PREDICTIONS_WITH_RANGES,
     accuracy.error_by_segment: accuracy_sql.ERRORS_BY_SEGMENT,
     accuracy.prediction_calibration: accuracy_sql.TIPS_BY_PREDICTED_BAND,
     accuracy.largest_errors: accuracy_sql.WORST_RIDES_BY_MONTH,

@@ -13,13 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.clock import GRAINS, SCHEDULES
 from tripflow.jobs import (
+    accounting,
     analysis,
     end_to_end,
+    intervals,
     joined_table,
     landing,
     monthly,
     prepare,
     promotion,
+    rollback,
     scheduled,
     score,
     train,
@@ -38,6 +41,7 @@ from tripflow.streaming.ingest import start_ingest
 from tripflow.streaming.pace import wait_for
 from tripflow.streaming.prepare import start_prepare
 from tripflow.streaming.scoring import start_error_monitor, start_scoring
+from tripflow.streaming.text_scoring import start_text_scoring
 from tripflow.streaming.training import start_hourly_slices, start_model_refresh
 from tripflow.streaming.upsert import start_upsert
 
@@ -67,6 +71,8 @@ def report(spark: SparkSession, name: str, data_dir: str, output: str | None = N
 COMMANDS = {
     "copy": landing.copy_tree,
     "backfill-copy": landing.backfill_copy,
+    "import-new": landing.import_new_files,
+    "account": accounting.account_for_tree,
     "prepare": prepare.prepare,
     "prepare-tree": prepare.prepare_from_lines,
     "backfill-joined": joined_table.backfill_joined,
@@ -75,8 +81,11 @@ COMMANDS = {
     "retrain": train.retrain_by_slice,
     "train-monthly": monthly.train_monthly,
     "promote": promotion.promote_monthly,
+    "roll-back": rollback.roll_back_bad_versions,
     "score": score.score,
+    "score-ranges": intervals.predict_with_ranges,
     "score-monthly": monthly.score_monthly,
+    "score-retrain-monthly": monthly.score_and_retrain_monthly,
     "upsert": upsert.upsert_predictions,
     "prepare-train": end_to_end.prepare_and_train,
     "train-score": end_to_end.train_then_score,
@@ -90,6 +99,7 @@ COMMANDS = {
     "stream-train": start_model_refresh,
     "stream-slices": start_hourly_slices,
     "stream-score": start_scoring,
+    "stream-score-text": start_text_scoring,
     "stream-upsert": start_upsert,
     "stream-monitor": start_error_monitor,
     "report": report,
@@ -130,7 +140,9 @@ _OPTIONS = {
     "max_wait": {"type": _hours, "metavar": "HOURS"},
     "schedule": {"choices": SCHEDULES},
     "arguments": {"type": json.loads, "metavar": "JSON", "help": "an object of keyword arguments for the analysis"},
-    "tolerance": {"type": float},
+    "pattern": {"help": "a glob that the names of data files must fit"},
+    "window_days": {"type": int},
+    **dict.fromkeys(["tolerance", "max_ratio", "coverage"], {"type": float}),
     **dict.fromkeys(["success_marker", "with_keys", "rerun", "own_month"], _SWITCH),
     **dict.fromkeys(["window", "min_rows", "months_per_pass", "slices_per_pass", "concurrency"], {"type": int}),
 }

@@ -1,7 +1,10 @@
 """How well tip models do on rides they were not fitted on."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.jobs.rollback import roll_back_bad_versions
 from tripflow.models import evaluation, validation
 from tripflow.models.scoring import PREDICTION
 from tripflow.operators.slicing import with_month
@@ -9,6 +12,7 @@ from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import SLICE
 from tripflow.plans.taxi import RIDE_KEY, TAXI
 from tripflow.queries.data_folder import DataFolder
+from tripflow.sources.storage import scratch_folder
 
 PENALTY_EXPONENTS = (-3, -2, -1, 0, 1)
 ERROR_PERCENTILES = (50, 90, 99)
@@ -42,7 +46,19 @@ def largest_errors(spark: SparkSession, data_dir: str, top: int = 20) -> DataFra
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published version on the same rides, to see whether refreshing helped and which version to keep."""
     data = DataFolder(spark, data_dir)
-    return evaluation.compare_versions(data.models, data.score_rides, TAXI).withColumnRenamed("rows", "rides")
+    compared = evaluation.compare_versions(data.models, data.score_rides, TAXI)
+    return compared.drop("origin").withColumnRenamed("rows", "rides")
+
+
+def model_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's decision whether the current version has gone bad and the one before it should take over again.
+
+    Versions are withdrawn in a working copy of the model folder.
+    """
+    data, working_copy = DataFolder(spark, data_dir), DataFolder(spark, scratch_folder(spark, "models"))
+    data.models.copy_delivered(working_copy.models)
+    decisions = roll_back_bad_versions(spark, data.path("score_rides"), working_copy.root, now=datetime.max)
+    return decisions.drop("origin", "fallback_origin").withColumnRenamed("rows", "rides")
 
 
 def error_by_model_age(spark: SparkSession, data_dir: str) -> DataFrame:

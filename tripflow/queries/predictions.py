@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.jobs.end_to_end import prepare_train_score, refresh_monthly, train_then_score
+from tripflow.jobs.intervals import predict_with_ranges
 from tripflow.jobs.monthly import score_monthly
 from tripflow.jobs.score import export_with_keys, predict_clean_rows
 from tripflow.jobs.upsert import upsert_predictions
@@ -41,7 +42,7 @@ def train_then_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's newly landed rides, scored with the version last published before the month ended."""
     output = child(scratch_folder(spark, "monthly-scores"), "predictions")
-    return score_monthly(spark, DataFolder(spark, data_dir).path("score_rides"), data_dir, output)
+    return score_monthly(spark, DataFolder(spark, data_dir).path("score_rides"), data_dir, output).drop("origin")
 
 
 def monthly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +91,15 @@ def asof_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*RIDE_KEY, "model_id", PREDICTION)
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each predicted tip with a range that holds the true tip about nine times in ten, by its payment type.
+
+    The published model was trained elsewhere, so the training rides serve as its held-out rows.
+    """
+    data, output = DataFolder(spark, data_dir), child(scratch_folder(spark, "ranges"), "predictions")
+    return predict_with_ranges(spark, data.path("train_rides"), data.path("score_rides"), data_dir, output)
+
+
 def ride_start_model(spark: SparkSession, data_dir: str, recipe: Recipe = TAXI_AT_PICKUP) -> DataFrame:
     """The tip predicted at the start of a ride, by a model trained only on what is known at pickup."""
     data = DataFolder(spark, data_dir)

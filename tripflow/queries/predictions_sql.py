@@ -8,6 +8,7 @@ from tripflow.queries.common_sql import (
     KEEPS,
     PICKUP,
     RIDE_KEY,
+    USABLE,
     model_id_when,
     scored,
 )
@@ -50,3 +51,17 @@ PREDICTIONS_WITHOUT_TIP_RULE = f"""
 PREDICTIONS_AS_OF_PICKUP = f"""
     SELECT {RIDE_KEY}, model_id, prediction
     FROM {scored(CLEAN_SCORE_RIDES, model_id_when(f"published_at <= {PICKUP}"))}"""
+
+PREDICTIONS_WITH_RANGES = f"""
+    WITH errors AS (
+        SELECT payment_type, abs(prediction - tip_amount) AS error FROM {scored(f"(FROM train_rides WHERE {USABLE})")}
+    ),
+    margins AS (
+        SELECT payment_type AS segment, count(*) AS n, list_sort(list(error))[(9 * (count(*) + 1) + 9) // 10] AS margin
+        FROM errors GROUP BY ROLLUP (payment_type)
+    )
+    SELECT {RIDE_KEY}, payment_type, prediction, prediction - margin AS lower_bound, prediction + margin AS upper_bound,
+           n AS held_out_rows
+    FROM (SELECT *, (SELECT segment FROM margins WHERE segment = payment_type AND n >= 9) AS used
+          FROM {scored(CLEAN_SCORE_RIDES)})
+    JOIN margins ON segment IS NOT DISTINCT FROM used"""
