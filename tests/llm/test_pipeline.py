@@ -8,6 +8,7 @@ from tests.llm.support import documents
 from tests.llm.test_language_id import prose
 from tests.support.compare import rows_of
 from tripflow.llm.frames import staged
+from tripflow.sources import storage
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -34,7 +35,7 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark):
     assert exact == {row[0] for row in clean + near_copies} and len(kept[1]) == len(exact)
     assert near == {row[0] for row in clean}
     assert {row.lang for row in kept[0] if row.doc_id == 200} == {"de"}
-    assert near - mixed < set(range(100)) and len(mixed) == 33 + 56
+    assert mixed == near and len(kept[3]) == len(near)
     encoded = STAGES[-1][1](spark, docs, "").collect()
     assert {row.doc_id for row in encoded if row.round_trip and row.n_tokens == len(row.token_ids) > 0} == mixed
 
@@ -53,16 +54,25 @@ def test_each_stage_on_its_own_takes_nulls_in_every_column(spark, number, kept):
     assert sorted((key for (key,) in rows_of(found.select("doc_id"))), key=lambda key: key or 0) == kept
 
 
-def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
+def test_an_empty_table_passes_through_all_stages_and_only_the_result_is_left(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path))
     types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]
     pq.write_table(pa.schema(zip(DOCUMENT_COLUMNS, types)).empty_table(), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, rows_of(result)) == (["doc_id", "token_ids", "n_tokens", "round_trip"], [])
+    assert [folder.name.partition("-")[0] for folder in (tmp_path / "tripflow").iterdir()] == ["sentencepiece"]
 
 
-def test_every_source_below_the_cap_stays_whole_in_a_large_corpus(spark):
+def test_every_source_stays_whole_in_a_large_corpus(spark):
     source = "if(id % 3 = 0, 'hot', string(int(sqrt(id % 361)))) AS source"
     docs = spark.range(900_000).selectExpr("id AS doc_id", "'a' AS text", "'en' AS lang", source, "1L AS n_chars")
     sizes = dict(docs.groupBy("source").count().collect())
-    kept = dict(corpus_pipeline.balance_sources(spark, docs, "").groupBy("source").count().collect())
-    assert kept == sizes | {"hot": 2 * 900_000 // len(sizes)}
+    assert dict(corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").count().collect()) == sizes
+
+
+def test_a_long_tail_of_sources_costs_no_document_and_weights_set_the_order(spark):
+    source = "if(id < 30000, 'large ' || id % 3, string(id)) AS source"
+    docs = spark.range(31_000).selectExpr("id AS doc_id", "'a' AS text", "'en' AS lang", source, "1L AS n_chars")
+    assert sorted(corpus_pipeline.mix_sources(spark, docs, "").toArrow()["doc_id"].to_pylist()) == list(range(31_000))
+    chosen = corpus_pipeline.mix_sources(spark, docs, "", {"large 0": 1, "large 1": 2}, budget=240)
+    assert chosen.toArrow()["source"].to_pylist() == [f"large {n}" for n in (1, 0, 1) for _ in range(8)] * 10

@@ -41,7 +41,7 @@ def source_sizes(
     counted = docs.groupBy(column(source_column).cast("string").alias("source")).count()
     sizes = dict(counted.limit(max_sources + 1).collect())
     if len(sizes) > max_sources:
-        raise ValueError(f"The column {source_column} has more than {max_sources} sources")
+        raise ValueError(f"The column {source_column} has more than {max_sources} sources; raise max_sources")
     return sizes
 
 
@@ -50,10 +50,9 @@ def temperature_weights(sizes: Weights, exponent: float = 0.5) -> dict[str | Non
     return {source: size**exponent for source, size in sizes.items()}
 
 
-def capped_blocks(sizes: Weights, times_mean: float = 2.0, block_rows: int = BLOCK_ROWS) -> dict[str | None, int]:
-    """Weights that are each source's number of blocks, except that none exceeds a multiple of the mean."""
-    limit = times_mean * sum(sizes.values()) / max(len(sizes), 1)
-    return {source: ceil(min(size, limit) / block_rows) for source, size in sizes.items()}
+def whole_blocks(sizes: Mapping[str | None, int], block_rows: int = BLOCK_ROWS) -> dict[str | None, int]:
+    """Each source's number of blocks. As weights, with their sum as `total_blocks`, they use every document once."""
+    return {source: -(-size // block_rows) for source, size in sizes.items()}
 
 
 def mix_sources(
@@ -63,16 +62,16 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
     block_rows: int = BLOCK_ROWS,
-    max_epochs: int = 1,
+    max_epochs: int | None = None,
     seed: int = 0,
     window_slots: int = WINDOW_SLOTS,
 ) -> DataFrame:
     """Each document's place: doc_id, source, selected, epoch, block, release, deadline, slot and position.
 
-    Reading the selected rows by `position` gives the mixture. A source is read up to `max_epochs` times, with a row for
-    each use of a document; one that is never used has a single row with `selected` false and no place. By default the
-    mixture ends when the first source runs out. With `total_blocks` it has that many slots, and those of a source that
-    has run out stay empty.
+    Reading the selected rows by `position` gives the mixture. There is a row for each use of a document; one that is
+    never used has a single row with `selected` false and no place. With `total_blocks` the mixture has that many slots,
+    and each source is read as often as its share needs. If `max_epochs` forbids that, its further slots stay empty.
+    Without `total_blocks` the mixture ends when the first source has been read `max_epochs` times, by default once.
 
     Null is a source like any other. A source without a weight gets none, and a weight without rows is ignored. Weights
     are taken as exact fractions. Equal deadlines go to the source whose name sorts first. Rows without an id are
@@ -80,19 +79,25 @@ def mix_sources(
     out at a time, and does not change the result.
     """
     valid_weights = all(isfinite(weight) and weight >= 0 for weight in weights.values())
-    if not valid_weights or min(block_rows, max_epochs, window_slots) < 1:
+    if not valid_weights or min(block_rows, window_slots, 1 if max_epochs is None else max_epochs) < 1:
         raise ValueError("Weights must be finite and not negative; block_rows, max_epochs and window_slots at least 1")
     spark = docs.sparkSession
     rows = docs.select(
         column(id_column).cast("long").alias("doc_id"), column(source_column).cast("string").alias("source")
     )
     rows = one_row_per_id(rows, "doc_id")
-    sizes = source_sizes(rows)
-    sources = sorted((source for source in sizes if weights.get(source)), key=lambda name: (name is None, name))
+    weighted = F.broadcast(spark.createDataFrame(pa.table({"weighted_source": pa.array(list(weights), pa.string())})))
+    sizes = source_sizes(rows.join(weighted, F.expr("source <=> weighted_source"), "left_semi"), "source", len(weights))
+    sources = sorted((source for source in sizes if weights[source]), key=lambda name: (name is None, name))
     quotas = whole_quotas([weights[source] for source in sources])
-    supplies, period = [sizes[source] * max_epochs for source in sources], sum(quotas)
+    period, epochs = sum(quotas), [max_epochs or 1] * len(sources)
+    if total_blocks is not None:
+        needed = (-(-total_blocks * quota // period) * block_rows for quota in quotas)
+        epochs = [min(-(-count // sizes[source]), max_epochs or count) for source, count in zip(sources, needed)]
+    supplies = [sizes[source] * own for source, own in zip(sources, epochs)]
     facts = {
         "weighted_source": pa.array(sources, pa.string()),
+        "epochs": pa.array(epochs, pa.int32()),
         "number": pa.array(range(len(sources)), pa.int64()),
         "size": pa.array([sizes[source] for source in sources], pa.int64()),
     }
@@ -100,7 +105,7 @@ def mix_sources(
     if total_blocks is None:
         first_short = (_deadline(supply // block_rows, quota, period) for supply, quota in zip(supplies, quotas))
         schedule = _schedule(spark, quotas, min(first_short, default=0), window_slots)
-        short = schedule.join(facts, "number").where(f"(block + 1) * {block_rows} > size * {max_epochs}")
+        short = schedule.join(facts, "number").where(f"(block + 1) * {block_rows} > size * epochs")
         total_blocks = short.agg(F.min("slot")).first()[0] or 0
     else:
         last_used = (_deadline((supply - 1) // block_rows, quota, period) for supply, quota in zip(supplies, quotas))
@@ -110,7 +115,7 @@ def mix_sources(
     uses = (
         _ranked(rows, seed)
         .join(facts, F.expr("source <=> weighted_source"), "left")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+        .withColumn("epoch", F.expr("explode(sequence(0, greatest(epochs, 1) - 1))"))
         .withColumn("draw", F.expr("epoch * coalesce(size, 0) + rank"))
         .withColumn("block", F.expr(f"draw div {block_rows}"))
         .join(schedule.hint("merge"), ["number", "block"], "left")
