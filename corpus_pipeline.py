@@ -1,19 +1,24 @@
-"""From raw documents to token ids: keep known languages, drop copies and near copies, balance the sources, encode.
+"""From raw documents to token ids: keep known languages, drop copies and near copies, mix the sources, encode.
 
 Each stage takes (spark, docs, sf_dir) and works on all of `docs`. All but the last return the columns of a document,
 and drop any others. An empty table passes through as an empty table. The stages that compare documents drop rows
-without an id, and keep one of the rows that share an id: that with the greatest text.
+without an id, and keep one of the rows that share an id: that with the greatest text. Texts of any length are read
+whole, and a task needs memory for a small multiple of its longest one.
 """
 
+from collections.abc import Callable, Sequence
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import mixing
 from tripflow.llm.exact_dedup import exact_duplicates
-from tripflow.llm.frames import one_row_per_id, staged
+from tripflow.llm.frames import one_row_per_id, staged, stored_in
 from tripflow.llm.jaccard_join import near_duplicates
 from tripflow.llm.language_id import UNDETERMINED, fit_languages, predict_languages
 from tripflow.llm.queries import read_table, tokenized
+from tripflow.sources import storage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.5
@@ -46,14 +51,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return _without(docs, groups.where("component_id != doc_id"))
 
 
-def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut any source down to twice the mean size, repeat nothing, and sort the rest into an even interleaving.
+def mix_sources(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    weights: mixing.Weights | None = None,
+    budget: int | None = None,
+    max_sources: int = mixing.MAX_SOURCES,
+) -> DataFrame:
+    """Sort the documents so that at every point each source is less than one block from its target share.
 
-    Documents without a source form a source of their own.
+    By default a source's weight is its size, and every document is used exactly once. With other `weights`, or a
+    `budget` of another number of documents, sources are cut short or repeated to fit. Documents without a source form
+    a source of their own, and of sources that are due at the same time the first by name goes first.
     """
     docs = _documents(docs)
-    weights = mixing.capped_blocks(mixing.source_sizes(docs))
-    places = mixing.mix_sources(docs, weights, total_blocks=sum(weights.values())).where("selected")
+    blocks = mixing.whole_blocks(mixing.source_sizes(docs, max_sources=max_sources))
+    total_blocks = sum(blocks.values()) if budget is None else ceil(budget / mixing.BLOCK_ROWS)
+    places = mixing.mix_sources(docs, blocks if weights is None else weights, total_blocks).where("selected")
     placed = docs.join(staged(places.select("doc_id", "position"), "mixture"), "doc_id")
     return placed.orderBy("position").select(DOCUMENT_COLUMNS)
 
@@ -67,17 +82,24 @@ STAGES = [
     ("language_id", keep_known_languages),
     ("exact_dedup", drop_exact_copies),
     ("near_dedup", drop_near_copies),
-    ("mixing", balance_sources),
+    ("mixing", mix_sources),
     ("sentencepiece", encode_documents),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet for the next stage to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    return _result_of(STAGES, spark, sf_dir)
+
+
+def _result_of(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Once a stage's result is stored, its input and its working tables are released."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    folder = storage.scratch_folder(spark, name)
+    with storage.scratch_scope(spark):
+        return stored_in(stage(spark, _result_of(earlier, spark, sf_dir), sf_dir), folder)
 
 
 def _documents(docs: DataFrame) -> DataFrame:
