@@ -1,12 +1,14 @@
 """The pages here, with their news and their readers' comments, are made up."""
 
+from collections import Counter
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import documents
 from tests.support.compare import assert_same_rows, rows_of
-from tripflow.llm.html_extraction import extract_main_text, main_text
+from tripflow.llm.html_extraction import extract_main_text, main_text, winning_paths
 
 SCHEMA = "page_id long, url string, html string"
 FIRST, SECOND = "The river rose by two metres overnight.", "By noon the lower town had been cleared of people."
@@ -31,12 +33,50 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
         '<div class="page"><h1>Flood</h1><p style="display: none">x</p>'
         f'<div class="a"><p>{FIRST}</p></div><div class="a"><p>{SECOND}</p></div></div>',
         BODY.replace("<h1>", '<h1 class="post-header">'),
+        f'<header><h1>Site</h1></header><article class="post comments-open">{BODY.replace("h1", "h2")}</article>',
+        f'<form id="all">{MENU}<div>{BODY.replace("h1", "h2")}</div></form>',
+        f'<article><h2 id="social-impact">Flood</h2><p><a id="ad-hoc">{FIRST}</a><section id="discussion"><p>{SECOND}',
+        f'<article>{BODY}<section id="discussion">{CHATTER}<form>Your reply</form></section></article>',
+        f"<article><section><header><h2>Flood</h2>Monday</header><p>{FIRST}</p><p>{SECOND}</p></section></article>",
+        f'<h1>Flood</h1><div class="intro"><p>{FIRST}</p></div><div class="rest"><p>{SECOND}</p></div>',
+        f'<article>{BODY}<span class="cookie-notice">We use cookies.</span></article>',
+        f'<div class="x">{BODY}</div><div class="comments"><h2>Replies</h2>{CHATTER}</div>',
     ],
 )
 def test_only_the_article_is_left(html):
     assert main_text(html)[0] == TEXT
 
 
+def test_cited_links_and_the_parts_of_a_split_article_stay():
+    cited = '<ul><li><a href="//a.example">Water levels</a><li><a href="//b.example">Town report</a></ul>'
+    assert main_text(f"{MENU}<article>{BODY}{cited}</article>")[0] == f"{TEXT}\nWater levels\nTown report"
+    short, long = f"<p>{FIRST}</p>", f"<p>{SECOND}</p>" * 9
+    split = f'<h1>Flood</h1><p>By staff</p><div class="u">{short}</div><div class="v">{long}</div><div>Thanks.</div>'
+    assert main_text(split)[0] == "\n".join(["Flood", FIRST, *[SECOND] * 9])
+    split = f'<div class="intro">{long}</div><div class="rest">{short}</div>'
+    assert main_text(split)[0] == "\n".join([*[SECOND] * 9, FIRST])
+
+
+def test_hosts_with_several_templates_equal_a_plain_vote(spark):
+    templates = [
+        f'<div class="content">{BODY}</div><div class="q"><p>Thanks.</p></div>',
+        f'<article>{BODY}</article><div class="content">Loading</div>',
+        f'<article>{BODY}</article><div class="content"><p>{SECOND} {SECOND}</p></div>',
+        f'<div class="content">{BODY}</div><div class="q">{CHATTER}</div>',
+    ]
+    uses = {"a": [6, 4, 0, 0], "b": [9, 1, 1, 2], "c": [1, 5, 2, 0], "d": [0, 1, 0, 0]}
+    pages = [(host, html) for host in uses for html, count in zip(templates, uses[host]) for _ in range(count)]
+    winners = {}
+    for host in uses:
+        votes = Counter(main_text(html)[1] for own, html in pages if own == host)
+        enough = (path for path in votes if votes[path] >= max(2, votes.total() / 5))
+        winners[host] = sorted(enough, key=lambda path: (-votes[path], path))
+    table = documents(spark, [(key, f"//{host}/{key}", html) for key, (host, html) in enumerate(pages)], SCHEMA)
+    assert dict(rows_of(winning_paths(table))) == {host: paths for host, paths in winners.items() if paths}
+    expected = [(key, TEXT, *main_text(html, winners[host])[1:]) for key, (host, html) in enumerate(pages)]
+    assert_same_rows(extract_main_text(table).drop("url"), expected)
+
+
 def test_references_white_space_and_unclosed_tags():
     html = '<article><p> a &amp;amp;\n\t<b>b&#233;<br><p>1 < 2 &lt;i&gt; <a href="x>y">li</a>nk'
     assert main_text(html + "<ul><li>one<li>two</ul><div")[0] == "a &amp; bé\n1 < 2 <i> link\none\ntwo"

@@ -47,12 +47,14 @@ def test_query_matches_its_sql(spark, folder, query):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
-def test_every_page_gives_the_words_of_its_article_element(spark, folder):
-    article = "regexp_replace(regexp_extract(html, '(?s)<article>(.*)</article>', 1), '<[^>]*>', ' ', 'g')"
+def test_every_page_gives_the_blocks_of_its_article_element(spark, folder):
+    article = "regexp_extract(html, '(?s)<article>(.*)</article>', 1)"
+    article = f"regexp_replace(regexp_replace({article}, '</?(p|h1|br)>', chr(1), 'g'), '<[^>]*>', '', 'g')"
     decoded = f"replace(replace(replace(replace({article}, '&quot;', '\"'), '&lt;', '<'), '&gt;', '>'), '&amp;', '&')"
     expected = dict(rows_of(select(folder, f"SELECT page_id, {decoded} FROM pages")))
     found = queries.page_main_text(spark, folder).collect()
-    assert {row.page_id: row.text.split() for row in found} == {key: text.split() for key, text in expected.items()}
+    blocks = {key: (" ".join(block.split()) for block in text.split("\x01")) for key, text in expected.items()}
+    assert {row.page_id: row.text for row in found} == {key: "\n".join(filter(None, blocks[key])) for key in blocks}
     assert all(row.n_chars == len(row.text) for row in found)
 
 

@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 # Elements by the part that they play in a page, after the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -24,6 +25,9 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
     nav navbar navigation newsletter notice pager pagination popup recommended related replies reply respond search
     share sharing sidebar signup social sponsor subscribe toolbar topbar widget""".split()
 )
+# Furniture words that can also be the subject of a section, and words that name an article or one of its parts.
+_SUBJECT_WORDS = set("consent copyright discussion navigation related search sharing social".split())
+_CONTENT_WORDS = set("article body content continued entry intro lead lede post rest story text".split())
 _STATE_PREFIXES = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
 _MARKUP = re.compile(
@@ -48,12 +52,17 @@ class Element:
     parent: "Element | None"
     path: tuple[str, ...]
     furniture: bool = False
+    doubtful: bool = False
+    named_content: bool = False
+    in_own_header: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
     prose_chars: int = 0
     has_headline: bool = False
+    has_subheading: bool = False
     has_main: bool = False
+    has_inserts: bool = False
     container: "Element | None" = None
     article: "Element | None" = None
 
@@ -65,6 +74,15 @@ class Block:
     link_chars: int
 
 
+class _Attributes(NamedTuple):
+    """An element's classes and id as a selector, the words of each class and role, those of its id, and its hiding."""
+
+    selector: str = ""
+    classes: tuple[frozenset[str], ...] = ()
+    id_words: frozenset[str] = frozenset()
+    hidden: bool = False
+
+
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, parents first, and the blocks that are not furniture, in page order. Any input gives a result."""
     reader, at = _Reader(), 0
@@ -77,9 +95,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     reader.text(html[at:])
     reader.end_block()
     _mark_furniture(reader.elements)
-    return reader.elements, [
-        block for block in reader.blocks if not block.element.furniture or _is_title(block.element)
-    ]
+    return reader.elements, [block for block in reader.blocks if _is_kept(block.element)]
 
 
 class _Reader:
@@ -118,11 +134,12 @@ class _Reader:
             while (inner := self._open[-1][1].tag) == "p" or inner in _HEADINGS or tag in _ENDED_BY.get(inner, ()):
                 self.close(inner)
         _, element, hidden, in_link = self._open[-1]
-        names, words, invisible = _read_attributes(attributes) if attributes else ("", set(), False)
+        read = _read_attributes(attributes) if attributes else _Attributes()
+        invisible = read.hidden
         if tag in _BLOCKS:
-            element = self._new_element(tag, element, names, words)
+            element = self._new_element(tag, element, read)
         else:
-            invisible = invisible or tag in _NEVER_TEXT or not words.isdisjoint(_ADVERT_WORDS)
+            invisible = invisible or tag in _NEVER_TEXT or (element.tag != "pre" and _names_inline_furniture(read))
             element.links += tag == "a"
         self._open.append((tag, element, hidden or invisible, in_link or (tag == "a" and "href" in attributes.lower())))
         self._open_count[tag] = self._open_count.get(tag, 0) + 1
@@ -139,31 +156,51 @@ class _Reader:
             if closed == tag:
                 break
 
-    def _new_element(self, tag: str, parent: Element, names: str, words: set[str]) -> Element:
+    def _new_element(self, tag: str, parent: Element, read: _Attributes) -> Element:
         is_container = tag in _CONTAINERS
-        element = Element(tag, parent, (*parent.path, tag + names)[-_PATH_STEPS:] if is_container else parent.path)
-        words = words - {"header"} if tag in _HEADINGS else words
+        path = (*parent.path, tag + read.selector)[-_PATH_STEPS:] if is_container else parent.path
+        element, words = Element(tag, parent, path), frozenset().union(*read.classes)
+        # An id is often made from a title. On a heading it says nothing, and within an article it only raises a doubt.
+        if tag in _HEADINGS:
+            words -= {"header"}
+        elif parent.article and read.id_words & _FURNITURE_WORDS <= _SUBJECT_WORDS:
+            element.doubtful = not read.id_words.isdisjoint(_SUBJECT_WORDS)
+        else:
+            words |= read.id_words
         element.furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
-        element.has_headline, element.has_main = tag == "h1", tag == "main" or "articlebody" in words
+        element.named_content = any(name and name <= _CONTENT_WORDS for name in (*read.classes, read.id_words))
+        element.has_headline, element.has_subheading = tag == "h1", tag == "h2"
+        element.has_main = tag == "main" or "articlebody" in words
         element.container = element if is_container else parent.container
         element.article = element if tag == "article" else parent.article
         self.elements.append(element)
         return element
 
 
-def _read_attributes(attributes: str) -> tuple[str, set[str], bool]:
-    """An element's classes and id as a selector, the words in those and in its role, and whether it is hidden."""
+def _read_attributes(attributes: str) -> _Attributes:
     values = {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(attributes)}
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    names = [name for name in names if not name.startswith(_STATE_PREFIXES)]
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
-    words |= {values.get(key, "").lower() for key in ("role", "itemprop")}
-    selector = "".join(sorted({f".{name}" for name in names})).replace(">", "")
-    return selector, words, "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+    classes, ids = (values.get(key, "").split() for key in ("class", "id"))
+    classes, ids = ([name for name in names if not name.startswith(_STATE_PREFIXES)] for names in (classes, ids))
+    roles = (frozenset([values[key].lower()]) for key in ("role", "itemprop") if key in values)
+    return _Attributes(
+        "".join(sorted({f".{name}" for name in classes + ids})).replace(">", ""),
+        (*map(_words_of, classes), *roles),
+        _words_of(" ".join(ids)),
+        "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))),
+    )
+
+
+def _words_of(name: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(name))
+
+
+def _names_inline_furniture(read: _Attributes) -> bool:
+    """Within a line of text, a class must name an advert, or name nothing but furniture."""
+    return any(name & _ADVERT_WORDS or (name and name <= _FURNITURE_WORDS) for name in read.classes)
 
 
 def _mark_furniture(elements: list[Element]) -> None:
-    """Add unnamed lists of links, clear wrappers that only sound like furniture, and pass the mark down."""
+    """Weigh each element's names against what it holds, add unnamed lists of links, and pass the mark down."""
     root, *others = elements
     for element in reversed(others):
         parent = element.parent
@@ -172,16 +209,42 @@ def _mark_furniture(elements: list[Element]) -> None:
         parent.links += element.links
         parent.prose_chars += element.prose_chars
         parent.has_headline |= element.has_headline
+        parent.has_subheading |= element.has_subheading
         parent.has_main |= element.has_main
+        parent.has_inserts |= element.has_inserts or element.tag == "article" or _is_insert(element)
     for element in others:
-        holds_article = element.has_main or (element.has_headline and element.prose_chars > 0.3 * root.prose_chars)
-        if holds_article and (element.tag == "form" or element.tag not in _FURNITURE):
+        if _holds_article(element, root):
             element.furniture = False
-        elif element.tag in _LISTS or element.tag in _CONTAINERS:
-            element.furniture |= element.links > 1 and element.link_chars > 0.7 * element.chars
+        elif element.doubtful:
+            element.furniture |= element.has_inserts or _is_mostly_links(element)
+        elif (element.tag in _LISTS or element.tag in _CONTAINERS) and not element.parent.article:
+            element.furniture |= _is_mostly_links(element)
+        is_own_header = element.tag == "header" and element.article is not None and not element.parent.furniture
+        element.in_own_header = is_own_header or (element.parent.in_own_header and not element.furniture)
         element.furniture |= element.parent.furniture
 
 
-def _is_title(element: Element) -> bool:
-    """An article's own header is furniture, except for the headline in it."""
-    return element.tag == "h1" and element.article is not None and not element.article.furniture
+def _is_insert(element: Element) -> bool:
+    return element.furniture and element.tag != "header"
+
+
+def _is_mostly_links(element: Element) -> bool:
+    return element.links > 1 and element.link_chars > 0.7 * element.chars
+
+
+def _holds_article(element: Element, root: Element) -> bool:
+    """Whether an element has enough of the article in it to outweigh a name that sounds like furniture."""
+    if element.tag in _FURNITURE and element.tag != "form":
+        return False
+    share = element.prose_chars / max(root.prose_chars, 1)
+    if element.has_main or (element.has_headline and share > 0.3):
+        return True
+    is_declared = element.named_content or (element.tag == "article" and not element.parent.article)
+    return element.has_subheading and (share > 0.7 if element.tag == "form" else share > 0.3 and is_declared)
+
+
+def _is_kept(element: Element) -> bool:
+    """A header within an article is furniture, except for the headings in it."""
+    if element.tag == "h1" and element.article is not None and not element.article.furniture:
+        return True
+    return not element.furniture or (element.tag in _HEADINGS and element.in_own_header)

@@ -8,26 +8,27 @@ A path is a chain of tags with their classes. Each vote also counts for the path
 is a `#`. So `post-17` and `post-18` add up, while `col-8` can still beat `col-4` where the host keeps to those numbers.
 
 Only the votes are shuffled, after counting within each task. Pages are shuffled only if the table of winners is too
-large to broadcast, and then a host with very many pages is split by adaptive execution.
+large to broadcast, and then a host with very many pages is salted.
 """
 
 import re
 from collections import Counter
 from collections.abc import Sequence
-from itertools import dropwhile, islice
+from itertools import dropwhile, islice, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import chunks
-from tripflow.llm.frames import column, staged, valid_text, with_computed
+from tripflow.llm.frames import column, looked_up, valid_text, with_computed
 from tripflow.llm.html_blocks import Block, Element, parse_page
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
 _NUMBER = "[0-9]+"
 _SHARE_PASSED_UP, _ARTICLE_BONUS, _LEAD_BONUS = 0.6, 3.0, 1.3
-_LEAD_CHARS, _BYLINE_BLOCKS = 60, 2
+_LEAD_CHARS, _BYLINE_BLOCKS, _STUB_SHARE = 60, 2, 0.25
+_SENTENCE_END = re.compile(r"[.!?…。][\"'”’»)]*$")
 
 
 def extract_main_text(
@@ -42,9 +43,9 @@ def extract_main_text(
 
     `text` is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments. Its
     blocks are in page order with a line feed between them, character references decoded and white space squeezed.
-    `path` names the container that it came from. A page without a host, or without text at any winning path, falls
-    back on its own best container. Null, empty or textless html gives an empty text and a null path. Repeated rows each
-    vote and are each returned.
+    `path` names the container that it came from. A page without a host, or without an article at any winning path,
+    falls back on its own best container. Null, empty or textless html gives an empty text and a null path. Repeated
+    rows each vote and are each returned.
     """
     winners = winning_paths(pages, url_column, html_column, min_votes, min_share)
     rows = pages.select(
@@ -52,7 +53,8 @@ def extract_main_text(
         column(url_column).cast("string").alias("url"),
         valid_text(html_column).alias("html"),
         _host(url_column).alias("host"),
-    ).join(staged(winners, "winning-paths"), "host", "left")
+    )
+    rows = looked_up(rows, winners, ["host"], "left")
     id_type = rows.schema["page_id"].dataType.simpleString()
     return rows.mapInArrow(_extract, f"page_id {id_type}, url string, text string, path string, by_consensus boolean")
 
@@ -90,16 +92,25 @@ def winning_paths(
 def main_text(html: str | None, winners: Sequence[str] = ()) -> tuple[str, str | None, bool]:
     """One page's text, the path that it was taken from, and whether that was one of the host's winners.
 
-    Of several paths that fit a general winner, the best scored is taken. Ties go to the later one in the page.
+    Of several paths that fit a general winner, the best scored is taken. Ties go to the later one in the page. A host
+    may have several templates, so the page can overrule a winner: if it has only a stub there, or if it declares its
+    headline to be in an article elsewhere.
     """
     elements, blocks = parse_page(html or "")
     scores, articles = _scores(elements, blocks)
+    own_path = _own_choice(scores, articles)
+    if own_path is None:
+        return "", None, False
+    own_blocks = _blocks_at(own_path, elements, blocks)
+    is_declared = any(block.element.tag == "h1" and block.element.article for block in own_blocks)
+    least_score = min(_LEAD_CHARS, _STUB_SHARE * max(scores.values()))
     for winner in winners:
-        if fitting := [path for path in scores if winner in (path, re.sub(_NUMBER, "#", path))]:
-            path = max(fitting, key=scores.get)
-            return _text_at(path, elements, blocks), path, True
-    path = _own_choice(scores, articles)
-    return (_text_at(path, elements, blocks) if path else ""), path, False
+        fitting = [path for path in scores if winner in (path, re.sub(_NUMBER, "#", path))]
+        if fitting and scores[path := max(fitting, key=scores.get)] >= least_score:
+            if not is_declared or path in articles or f"{own_path}>".startswith(f"{path}>"):
+                found = own_blocks if path == own_path else _blocks_at(path, elements, blocks)
+                return "\n".join(block.text for block in found), path, True
+    return "\n".join(block.text for block in own_blocks), own_path, False
 
 
 def _host(url_column: str):
@@ -133,17 +144,36 @@ def _own_choice(scores: dict[str, float], articles: dict[str, str]) -> str | Non
     return articles.get(best, best)
 
 
-def _text_at(path: str, elements: list[Element], blocks: list[Block]) -> str:
-    """The blocks within the containers on this path, and the headline if that stands shortly before them."""
-    steps, inside = tuple(path.split(">")), set()
+def _blocks_at(path: str, elements: list[Element], blocks: list[Block]) -> list[Block]:
+    """The blocks within the containers on this path, and those beside them that belong to the same article.
+
+    Those are later siblings that are named as content, and the prose on the way back to a headline that is outside.
+    """
+    steps, inside, siblings = tuple(path.split(">")), set(), {}
+    parents = {e.parent for e in elements if e.container is e and e.path == steps and e.tag != "article"} - {None}
     for element in elements:
         if element.parent in inside or (element.container is element and element.path == steps):
             inside.add(element)
+        elif element.parent in parents or element.parent in siblings:
+            siblings[element] = siblings.get(element.parent, element)
     chosen = [number for number, block in enumerate(blocks) if block.element in inside]
+    if not chosen:
+        return []
+
+    def is_named_content(number: int) -> bool:
+        return blocks[number].element in siblings and siblings[blocks[number].element].named_content
+
+    def is_opening(number: int) -> bool:
+        element = blocks[number].element
+        is_prose = element in siblings and element.tag == "p" and _SENTENCE_END.search(blocks[number].text)
+        return element.tag != "h1" and bool(is_prose or is_named_content(number))
+
+    chosen += takewhile(is_named_content, range(chosen[-1] + 1, len(blocks)))
     headlines = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
-    if chosen and set(headlines).isdisjoint(chosen):
+    if set(headlines).isdisjoint(chosen):
+        chosen[:0] = sorted(takewhile(is_opening, reversed(range(chosen[0]))))
         chosen[:0] = [number for number in headlines if 0 < chosen[0] - number <= 1 + _BYLINE_BLOCKS][-1:]
-    return "\n".join(blocks[number].text for number in chosen)
+    return [blocks[number] for number in chosen]
 
 
 def _votes(pages: pa.Array) -> list[pa.Array]:
