@@ -16,33 +16,33 @@ class CoverTree:
     Its children are more than radius / 1.3 apart and cover its points within that distance; the first child has the
     node's own centre. Nodes with few points, or with equal ones only, are leaves. Points are reordered so that those
     of a node are `first[node]` up to `first[node] + size[node]`, and its children are numbered consecutively.
+    Distances are measured in doubles, but `points` keeps its type.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_size: int):
         order, spans, radii, children = np.arange(len(points)), [(0, len(points))], [], []
         for first, size in spans:
             members = order[first : first + size]
-            local = points[members]
+            local = points[members].astype(float)
             distances = np.linalg.norm(local - local[0], axis=1)
             radii.append(distances.max())
             if size <= leaf_size or radii[-1] == 0:
                 children.append((0, 0))
                 continue
-            nearest, centres = _net(local, distances, radii[-1] / _BASE)
+            nearest, centres = net(local, radii[-1] / _BASE, size)
             members[:] = members[np.lexsort((~np.isin(np.arange(size), centres), nearest))]
             sizes = np.bincount(nearest)
             children.append((len(spans), len(sizes)))
             spans.extend(zip((first + np.cumsum(sizes) - sizes).tolist(), sizes.tolist()))
         self.ids, self.points, self.radius = ids[order], points[order], np.array(radii)
         (self.first, self.size), (self.first_child, self.n_children) = np.array(spans).T, np.array(children).T
-        self.centre = self.points[self.first]
-        self.norm = np.linalg.norm(self.centre, axis=1)
+        self.centre = self.points[self.first].astype(float)
 
 
-def _net(points: np.ndarray, distances: np.ndarray, scale: float) -> tuple[np.ndarray, list[int]]:
+def net(points: np.ndarray, scale: float, max_centres: int) -> tuple[np.ndarray, list[int]]:
     """Add the farthest point as a centre until all are within the scale of one; return each point's nearest centre."""
-    nearest, centres = np.zeros(len(points), np.int64), [0]
-    while distances[farthest := distances.argmax()] > scale:
+    nearest, centres, distances = np.zeros(len(points), np.int64), [0], np.linalg.norm(points - points[0], axis=1)
+    while distances[farthest := distances.argmax()] > scale and len(centres) < max_centres:
         offsets = points - points[farthest]
         to_new = np.sqrt(np.einsum("ij,ij->i", offsets, offsets))
         nearest[to_new < distances] = len(centres)
@@ -51,16 +51,26 @@ def _net(points: np.ndarray, distances: np.ndarray, scale: float) -> tuple[np.nd
     return nearest, centres
 
 
+def score_bounds(queries: np.ndarray, query_radii: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """For each ball of queries and each ball of data, a score that no pair of their points exceeds."""
+    query_norms, norms = np.linalg.norm(queries, axis=1), np.linalg.norm(centres, axis=1)
+    largest = np.outer(query_norms + query_radii, norms + radii)
+    return queries @ centres.T + largest * (1 + _ROUNDING) - np.outer(query_norms, norms)
+
+
 class DualTreeSearch:
     """The k best points of the data tree for every point of the query tree (Curtin and Ram, 2014).
 
     No pair from two nodes scores more than  q·d + |q| r_d + |d| r_q + r_q r_d,  with centres q, d and radii r. The
     nodes are pruned if that is below the worst kth score among the queries; an equal bound could still win a tie.
+    Integer vectors get exact scores: in doubles while those can hold every sum, and otherwise in Python's integers.
     """
 
     def __init__(self, queries: CoverTree, data: CoverTree, k: int, skip_own_id: bool):
         self._queries, self._data, self._k, self._skip_own_id = queries, data, k, skip_own_id
-        self.scores = np.full((len(queries.ids), k), -np.inf)
+        largest = np.prod([np.linalg.norm(tree.centre[0]) + tree.radius[0] for tree in (queries, data)])
+        self._number = object if data.points.dtype.kind == "i" and largest >= 2**52 else float
+        self.scores = np.full((len(queries.ids), k), -np.inf, self._number)
         self.ids = np.full((len(queries.ids), k), NO_ID)
         self.pairs_scored = 0
         waiting = [(0, np.array([0]))]
@@ -94,23 +104,22 @@ class DualTreeSearch:
 
     def _bounds(self, node: int, candidates: np.ndarray) -> np.ndarray:
         queries, data = self._queries, self._data
-        norms, radii = data.norm[candidates], data.radius[candidates]
-        largest = (queries.norm[node] + queries.radius[node]) * (norms + radii)
-        return data.centre[candidates] @ queries.centre[node] + largest * (1 + _ROUNDING) - queries.norm[node] * norms
+        balls = queries.centre[[node]], queries.radius[[node]], data.centre[candidates], data.radius[candidates]
+        return score_bounds(*balls)[0]
 
     def _score(self, rows: slice, members: np.ndarray) -> None:
         if not len(members):
             return
-        ids, points, k = self._data.ids[members], self._data.points[members].T, self._k
+        ids, points, k = self._data.ids[members], self._data.points[members].T.astype(self._number), self._k
         for first in range(rows.start, rows.stop, 64):
             some = slice(first, min(first + 64, rows.stop))
-            scores = self._queries.points[some] @ points
+            scores = self._queries.points[some].astype(self._number) @ points
             self.pairs_scored += scores.size
             if self._skip_own_id:
                 scores[self._queries.ids[some, None] == ids] = -np.inf
             scores = np.hstack([self.scores[some], scores])
             row, place = np.nonzero(scores >= np.partition(scores, -k, axis=1)[:, [-k]])
             found = np.where(place < k, self.ids[some][row, np.minimum(place, k - 1)], ids[np.maximum(place - k, 0)])
-            order = np.lexsort((found, -scores[row, place], row))
+            order = np.lexsort((found, -np.unique(scores[row, place], return_inverse=True)[1], row))
             best = order[np.searchsorted(row, np.arange(len(scores)))[:, None] + np.arange(k)]
             self.scores[some], self.ids[some] = scores[row, place][best], found[best]

@@ -1,18 +1,33 @@
 """Exact top-k inner product search with dual cover trees.
 
-Queries and data are each dealt into blocks of bounded size. Every block of queries meets every block of data in a
-task, which indexes both and searches one tree against the other. Only k rows per query leave a task, and a last
-ranking merges them. Nothing is broadcast or collected.
+The top level of the data's tree spans the cluster. Its nodes, the cells, are a net over a bounded sample; every vector
+joins the nearest, and Spark measures each cell's covering radius. Searching the sample first gives every query a score
+that its kth best must reach. A query is then sent only to the cells whose radius allows that score, and a cell that no
+query needs does not move at all.
+
+Each cell's queries and data are dealt into blocks of bounded size. A task indexes one block of each and searches one
+tree against the other. Only k rows per query leave a task, and a last ranking merges them.
 """
 
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+from tripflow.llm.arrays import chunks, flattened, list_array, offsets_of, owners, ranges
+from tripflow.llm.cover_tree import CoverTree, DualTreeSearch, net, score_bounds
+from tripflow.llm.frames import column, one_row_per_id, staged, with_computed
+from tripflow.sources.columnar import local_table
 
-from tripflow.llm.arrays import flattened, owners, ranges
-from tripflow.llm.cover_tree import CoverTree, DualTreeSearch
-from tripflow.llm.frames import column, one_row_per_id
+_CELLS_PER_BLOCK, _MAX_CELLS = 2, 1024
+_BLOCK_PAIR = ["cell", "query_block", "data_block"]
 
 
 def top_k_inner_products(
@@ -24,58 +39,120 @@ def top_k_inner_products(
     skip_own_id: bool = True,
     block_rows: int = 8192,
     leaf_size: int = 128,
+    sample_rows: int = 4096,
 ) -> DataFrame:
     """Each query's k highest scores, or all if there are fewer: query_id, rank (from 1), vec_id and score.
 
-    Ties go to the smaller id, and with `skip_own_id` a query does not find the row with its own id. Scores are
-    doubles, exact for integer vectors while their products sum to less than 2^53. A shorter vector counts as padded
-    with zeros. Rows without an id, and vectors that are null or hold a null or non-finite value, take no part. Of rows
-    that share an id, the greatest vector counts. `block_rows` and `leaf_size` do not affect the result.
+    Ties go to the smaller id, and with `skip_own_id` a query does not find the row with its own id. If both sides hold
+    integers the score is an exact long, or null if it is beyond that type; otherwise it is a double. A shorter vector
+    counts as padded with zeros. Rows without an id, and vectors that are null or hold a null or non-finite value, take
+    no part. Of rows that share an id, the greatest vector counts. The last three settings do not affect the result.
     """
-    if min(k, block_rows, leaf_size) < 1:
-        raise ValueError("k, block_rows and leaf_size must be at least 1")
-    queries, data = (_usable(rows, id_column, vector_column) for rows in (queries, data))
-    query_blocks, data_blocks = (rows.count() // block_rows + 1 for rows in (queries, data))
-
-    def search(query_rows, data_rows):
-        return _search_blocks(query_rows, data_rows, k, skip_own_id, leaf_size)
-
-    query_cells = _dealt(queries, "query_block", query_blocks, "data_block", data_blocks)
-    data_cells = _dealt(data, "data_block", data_blocks, "query_block", query_blocks)
-    found = query_cells.cogroup(data_cells).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    if min(k, block_rows, leaf_size, sample_rows) < 1:
+        raise ValueError("k, block_rows, leaf_size and sample_rows must be at least 1")
+    types = (rows.select(column(vector_column)).schema[0].dataType.elementType for rows in (queries, data))
+    number = "long" if all(isinstance(own, IntegralType) for own in types) else "double"
+    queries, data = (_usable(rows, id_column, vector_column, number) for rows in (queries, data))
+    search = _Search(k, skip_own_id, leaf_size)
+
+    sample = data.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()
+    if not sample.num_rows:
+        return data.sparkSession.createDataFrame([], f"query_id long, rank int, vec_id long, score {number}")
+    members, cells = _top_level(data, sample, min(_CELLS_PER_BLOCK * data.count() // block_rows, _MAX_CELLS))
+    routed = queries.mapInArrow(partial(search.route, sample, cells), f"{queries.schema.toDDL()}, cells array<long>")
+    routed = staged(routed, "routed-queries").withColumn("cell", F.explode("cells"))
+    blocks = _block_counts(routed, cells, block_rows)
+
+    query_side, data_side = _in_blocks(routed, blocks, "query", "data"), _in_blocks(members, blocks, "data", "query")
+    meetings = query_side.groupBy(_BLOCK_PAIR).cogroup(data_side.groupBy(_BLOCK_PAIR))
+    schema = f"query_id long, vec_id long, score {number}, rounded double"
+    found = meetings.applyInArrow(lambda query_rows, data_rows: search.best(query_rows, data_rows), schema)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("rounded"), F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    vectors = rows.select(column(id_column).cast("long"), column(vector_column).cast("array<double>"))
-    return one_row_per_id(vectors.toDF("id", "vector").where("forall(vector, x -> abs(x) < double('inf'))"), "id")
-
-
-def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-    """Put each row in one block of its own side by its id, and send it to every block of the other side."""
-    return rows.select(
+@dataclass(frozen=True)
+class _Search:
+    """The two things that a task does with a dual-tree search."""
+
+    k: int
+    skip_own_id: bool
+    leaf_size: int
+
+    def route(self, sample: pa.Table, cells: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add to each query the `cells` that may hold a score as high as its kth best in the sample."""
+        for chunk in chunks(batches, "vector"):
+            queries, found = self._run(pa.table(chunk), sample)
+            rows = pa.table(chunk).take(pc.index_in(queries.ids, chunk["id"]))
+            points, centres = (matrix * 1.0 for matrix in _matrices(rows["vector"], cells["centre"]))
+            bounds = score_bounds(points, np.zeros(len(points)), centres, cells["radius"].to_numpy())
+            is_open = ~(bounds < found.scores[:, -1:].astype(float))
+            numbers = cells["cell"].to_numpy()[np.nonzero(is_open)[1]]
+            yield from rows.append_column("cells", list_array(numbers, offsets_of(is_open.sum(axis=1)))).to_batches()
+
+    def best(self, query_rows: pa.Table, data_rows: pa.Table) -> pa.Table:
+        """Each query's k best in a block. The `rounded` score ranks even those that their own type cannot hold."""
+        queries, found = self._run(query_rows, data_rows)
+        row, place = np.nonzero(found.scores > -np.inf)
+        scores = found.scores[row, place]
+        fits = (-(2**63) <= scores) & (scores < 2**63) | (queries.points.dtype.kind == "f")
+        typed = pa.array(np.where(fits, scores, 0).astype(queries.points.dtype), mask=~fits)
+        columns = [queries.ids[row], found.ids[row, place], typed, scores.astype(float)]
+        return pa.table(columns, names=["query_id", "vec_id", "score", "rounded"])
+
+    def _run(self, query_rows: pa.Table, data_rows: pa.Table) -> tuple[CoverTree, DualTreeSearch]:
+        sides = zip((query_rows, data_rows), _matrices(query_rows["vector"], data_rows["vector"]))
+        queries, data = (CoverTree(rows["id"].to_numpy(), points, self.leaf_size) for rows, points in sides)
+        return queries, DualTreeSearch(queries, data, self.k, self.skip_own_id)
+
+
+def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) -> DataFrame:
+    vectors = rows.select(column(id_column).cast("long"), column(vector_column).cast(f"array<{number}>"))
+    is_finite = "forall(vector, x -> abs(double(x)) < double('inf'))"
+    return one_row_per_id(vectors.toDF("id", "vector").where(is_finite), "id")
+
+
+def _top_level(data: DataFrame, sample: pa.Table, max_cells: int) -> tuple[DataFrame, pa.Table]:
+    """Every vector with its `cell`, and each cell's `size`, `radius` and `centre`."""
+    (points,) = _matrices(sample["vector"])
+    centres = sample["vector"].take(net(points * 1.0, 0, max_cells)[1])
+    members = with_computed(data, F.col("vector"), partial(_nearest, centres), "cell long, distance double")
+    members = staged(members, "cell-members")
+    cells = members.groupBy("cell").agg(F.count("*").alias("size"), F.max("distance").alias("radius")).toArrow()
+    return members, cells.append_column("centre", centres.take(cells["cell"]))
+
+
+def _block_counts(routed: DataFrame, cells: pa.Table, block_rows: int) -> DataFrame:
+    """(cell, query_blocks, data_blocks) for the at most `_MAX_CELLS` cells that some query needs."""
+    sizes = dict(zip(cells["cell"].to_pylist(), cells["size"].to_pylist()))
+    needed = routed.groupBy("cell").count().collect()
+    counts = [(cell, ceil(queries / block_rows), ceil(sizes[cell] / block_rows)) for cell, queries in needed]
+    return F.broadcast(local_table(routed.sparkSession, counts, "cell long, query_blocks long, data_blocks long"))
+
+
+def _nearest(centres: pa.ChunkedArray, vectors: pa.Array) -> list[np.ndarray]:
+    """Each vector's nearest centre, and its distance from that."""
+    points, centres = (matrix * 1.0 for matrix in _matrices(pa.chunked_array(vectors), centres))
+    cell = (2 * points @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)
+    return [cell, np.linalg.norm(points - centres[cell], axis=1)]
+
+
+def _in_blocks(rows: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row in one of its cell's blocks on its own side, and send it to each of those on the other side."""
+    return rows.join(blocks, "cell").selectExpr(
+        "cell",
         "id",
         "vector",
-        F.pmod(F.xxhash64("id"), F.lit(own_blocks)).alias(own),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1))).alias(other),
-    ).groupBy("query_block", "data_block")
-
-
-def _search_blocks(query_rows: pa.Table, data_rows: pa.Table, k: int, skip_own_id: bool, leaf_size: int) -> pa.Table:
-    if not query_rows.num_rows or not data_rows.num_rows:
-        return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-    sides = [(rows["id"].to_numpy(), *flattened(rows["vector"].combine_chunks())) for rows in (query_rows, data_rows)]
-    width = max(np.diff(offsets).max() for _, _, offsets in sides)
-    queries, data = (CoverTree(ids, _matrix(values, offsets, width), leaf_size) for ids, values, offsets in sides)
-    search = DualTreeSearch(queries, data, k, skip_own_id)
-    row, place = np.nonzero(search.scores > -np.inf)
-    return pa.table(
-        {"query_id": queries.ids[row], "vec_id": search.ids[row, place], "score": search.scores[row, place]}
+        f"pmod(xxhash64(id), {own}_blocks) AS {own}_block",
+        f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
     )
 
 
-def _matrix(values: pa.Array, offsets: np.ndarray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(offsets) - 1, width))
-    matrix[owners(offsets), ranges(0, np.diff(offsets))] = values.to_numpy()
-    return matrix
+def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
+    """Columns of vectors as matrices of one width."""
+    sides = [flattened(vectors.combine_chunks()) for vectors in columns]
+    width, matrices = max(np.diff(offsets).max() for _, offsets in sides), []
+    for values, offsets in sides:
+        matrices.append(np.zeros((len(offsets) - 1, width), values.type.to_pandas_dtype()))
+        matrices[-1][owners(offsets), ranges(0, np.diff(offsets))] = values.to_numpy()
+    return matrices
