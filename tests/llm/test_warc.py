@@ -91,6 +91,22 @@ def test_reading_goes_on_after_junk_and_reports_broken_compression():
     assert http_payload(HTTP_HEAD + b"ffffffffffffffffff\r\nx") is None
 
 
+def test_a_damaged_gzip_member_costs_only_itself_and_never_passes_for_whole():
+    blocks = [random.Random(seed).randbytes(size) for seed, size in enumerate([50, 9000, 70])]
+    first, middle, last = (gzip.compress(record(block)) for block in blocks)
+    for at in [*range(10, len(middle), 61), *range(len(middle) - 30, len(middle))]:
+        for damaged in (middle[:at], middle[:at] + bytes([middle[at] ^ 0x55]) + middle[at + 1 :]):
+            found = [block for _, block in records(first + damaged + last + b"\0\0")]
+            assert found in ([blocks[0], None, blocks[2]], blocks)
+
+
+def test_files_roll_near_their_target_size(spark, tmp_path):
+    pages = documents(spark, [(key, None, f"{key} " * (key % 500)) for key in range(1000, 4000)], SCHEMA)
+    write_archives(pages.coalesce(1), f"{tmp_path}/crawl", file_bytes=1 << 20)
+    _, *sizes = sorted(len(gzip.decompress(file.read_bytes())) for file in tmp_path.glob("crawl/*.warc.gz"))
+    assert len(sizes) >= 3 and all(0.7 < size / (1 << 20) < 1.3 for size in sizes)
+
+
 def test_an_empty_table_and_a_folder_that_exists(spark, tmp_path):
     write_archives(documents(spark, [], SCHEMA), f"{tmp_path}/crawl")
     assert rows_of(resolve_revisits(read_archives(spark, f"{tmp_path}/crawl"))) == []

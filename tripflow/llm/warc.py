@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
+from math import ceil
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,13 +23,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from tripflow.llm.arrays import CHUNK_BYTES, chunks
-from tripflow.llm.frames import column, one_row_per_id, staged
+from tripflow.llm.frames import column, looked_up, one_row_per_id, staged
 from tripflow.llm.warc_format import HTTP_HEAD, chunked, compressed_record, http_payload, records, whole_number
 from tripflow.sources import storage
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
-_MAX_SEGMENT_BYTES, _MAX_FILE_BYTES = 8 << 20, 128 << 20
+_MAX_SEGMENT_BYTES, _HEADER_BYTES = 8 << 20, 400
 
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -52,6 +53,7 @@ def write_archives(
     segment_bytes: int = 32 << 10,
     chunk_bytes: int = 8 << 10,
     captured_at: datetime | None = None,
+    file_bytes: int = 256 << 20,
 ) -> None:
     """Write one record per page into `.warc.gz` files in a folder that must not exist yet.
 
@@ -59,6 +61,7 @@ def write_archives(
     the largest id is a response and the others revisit it. Responses are sent in chunks, and split into segments if
     they are longer than `segment_bytes`. The id is kept in the field Page-ID, and a missing url becomes
     `urn:page:<id>`. Rows without an id are ignored, and rows that share one count once, with the greatest html.
+    A task starts a new file after about `file_bytes` before compression, going by the table's mean record.
     """
     if not 0 < segment_bytes <= _MAX_SEGMENT_BYTES or chunk_bytes < 1:
         raise ValueError(f"Segments take 1 to {_MAX_SEGMENT_BYTES} bytes, and chunks at least 1")
@@ -67,12 +70,16 @@ def write_archives(
     payload = F.coalesce(column(html_column).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(column(id_column).cast("long"), payload, column(url_column).cast("string").cast("binary"))
     rows = one_row_per_id(rows.toDF("page_id", "payload", "url"), "page_id")
-    rows = rows.join(_revisits(rows, min_revisit_bytes), "page_id", "left")
+    digest = F.when(F.length("payload") >= min_revisit_bytes, F.unhex(F.sha2("payload", 256)))
+    payloads = staged(rows.select("page_id", F.length("payload").alias("size"), digest.alias("digest")), "payloads")
+    record_bytes = payloads.selectExpr(f"try_divide(sum(size), sum(size div {segment_bytes} + 1))").first()[0] or 0
+    rows = rows.join(_revisits(payloads), "page_id", "left")
     members = rows.mapInArrow(partial(_members, f"{folder} {date}", date, segment_bytes, chunk_bytes), "member binary")
     # Spark's text writer gives task commits and any file system. The last byte of a gzip member is the top byte of its
     # length, which is zero below 16 MiB; that byte is left to the writer as the line separator.
     writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", _MAX_FILE_BYTES // segment_bytes).text(folder, compression="none", lineSep="\0")
+    writer = writer.option("maxRecordsPerFile", ceil(file_bytes / (record_bytes + _HEADER_BYTES)))
+    writer.text(folder, compression="none", lineSep="\0")
     for name in storage.entry_names(spark, folder):
         if name.startswith("part-"):
             storage.rename(
@@ -109,16 +116,15 @@ def resolve_revisits(archived: DataFrame, inherited: Sequence[str] = ("payload",
     responses = others.join(named, "record_id", "left_semi")
     answer = F.max(F.struct(F.col("page_id").alias("refers_to"), *inherited)).alias("answer")
     answers = responses.groupBy("record_id").agg(answer).selectExpr("record_id AS refers_to_record", "answer.*")
-    resolved = revisits.drop("refers_to", *inherited).join(staged(answers, "responses"), "refers_to_record", "left")
+    resolved = looked_up(revisits.drop("refers_to", *inherited), answers, ["refers_to_record"], "left")
     return others.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
 
 
-def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+def _revisits(payloads: DataFrame) -> DataFrame:
     """(page_id, original) for the pages that are revisits. Equality goes by SHA-256, as SHA-1 collisions are known."""
-    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    large = staged(pages.where(F.length("payload") >= min_bytes).select("page_id", digest), "payload-digests")
+    large = payloads.where("digest IS NOT NULL")
     groups = large.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
-    repeats = large.join(staged(groups.where("copies > 1"), "originals"), "digest").where("page_id != original")
+    repeats = looked_up(large, groups.where("copies > 1"), ["digest"]).where("page_id != original")
     return staged(repeats.select("page_id", "original"), "revisits")
 
 

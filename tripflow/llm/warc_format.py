@@ -1,13 +1,13 @@
 """The bytes of WARC 1.1 records (ISO 28500) and of the HTTP messages in them."""
 
-import gzip
 import io
 import re
 import zlib
 from collections.abc import Iterator
 
 _VERSION, _LINE_END, _BLANK_LINE = b"WARC/1.1", b"\r\n", b"\r\n\r\n"
-_GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 31
+_GZIP_MAGIC, _GZIP_WINDOW, _INFLATE_BYTES = b"\x1f\x8b\x08", 31, 1 << 12
+_PADDING = re.compile(rb"\0*")
 _HEADER_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*chunked", re.I | re.M)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
@@ -47,10 +47,49 @@ def http_payload(message: bytes) -> bytes | None:
 def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
     """Each record's fields, named in lower case, and its block. The archive may be plain or gzipped.
 
-    A damaged record has no block. Reading goes on at the next version line, or ends if the compression is damaged.
+    A damaged record has no block. Reading goes on at the next version line, or if the compression is damaged at the
+    next gzip member.
     """
-    stream = io.BytesIO(archive)
-    stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 16) if archive.startswith(_GZIP_MAGIC) else stream
+    if not archive.startswith(_GZIP_MAGIC):
+        yield from _plain_records(io.BytesIO(archive))
+        return
+    start = 0
+    while start >= 0:
+        members = _Members(archive, start)
+        yield from _plain_records(io.BufferedReader(members, 1 << 16))
+        start = -1 if members.damaged_at is None else archive.find(_GZIP_MAGIC, members.damaged_at + 1)
+
+
+class _Members(io.RawIOBase):
+    """The inflated bytes of successive gzip members, a little at a time. One that fails leaves its `damaged_at`."""
+
+    def __init__(self, archive: bytes, start: int):
+        self._parts, self._ready, self.damaged_at = self._inflated(archive, start), memoryview(b""), None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        self._ready = self._ready or memoryview(next(filter(None, self._parts), b""))
+        size = min(len(buffer), len(self._ready))
+        buffer[:size], self._ready = self._ready[:size], self._ready[size:]
+        return size
+
+    def _inflated(self, archive: bytes, at: int) -> Iterator[bytes]:
+        """The end of each member is held back until its checksum has passed, so no altered record seems whole."""
+        while at < len(archive):
+            self.damaged_at, member, held = at, zlib.decompressobj(_GZIP_WINDOW), b""
+            while not member.eof:
+                if not (part := archive[at : at + _INFLATE_BYTES]):
+                    raise EOFError
+                yield held[:-_INFLATE_BYTES]
+                held = held[-_INFLATE_BYTES:] + member.decompress(part)
+                at += len(part) - len(member.unused_data)
+            self.damaged_at, at = None, _PADDING.match(archive, at).end()
+            yield held
+
+
+def _plain_records(stream) -> Iterator[tuple[dict[str, str], bytes | None]]:
     fields, lost = {}, False
     try:
         for line in stream:
@@ -62,8 +101,9 @@ def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
             elif line.strip() and not lost:
                 lost = True
                 yield {}, None
-    except (EOFError, OSError, zlib.error):
-        yield fields, None
+    except (EOFError, zlib.error):
+        if fields or not lost:
+            yield fields, None
 
 
 def whole_number(text: str | None) -> int | None:
