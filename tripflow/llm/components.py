@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.frames import staged
+from tripflow.llm.frames import looked_up, staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,8 +28,8 @@ def _lowest(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on to the smallest neighbour of its lower end, which may be the hub of a very large star."""
-    onward = staged(_lowest(links).withColumnRenamed("node", "root"), "lowest")
-    return links.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    moved = looked_up(links, _lowest(links).withColumnRenamed("node", "root"), ["root"], "left")
+    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import binary_array, bytes_of, chunks, ranges
-from tripflow.llm.frames import identified_texts, staged
+from tripflow.llm.frames import identified_texts, looked_up, staged
 
 _PLACE = "doc_id long, position long, width long"
 _PLACE_NAMES = ["doc_id", "position", "width"]
@@ -36,7 +36,7 @@ def exact_duplicates(
     identities = text_identities(docs, id_column, text_column, block_bytes)
     groups = identities.groupBy("level", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     keep_id = F.coalesce("keep_id", "doc_id")
-    return identities.join(staged(groups.where("group_size > 1"), "copies"), ["level", "name"], "left").select(
+    return looked_up(identities, groups.where("group_size > 1"), ["level", "name"], "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import connected_components
-from tripflow.llm.frames import identified_texts, staged
+from tripflow.llm.frames import identified_texts, looked_up, staged
 from tripflow.llm.jaccard_tiles import tile_links
 from tripflow.llm.shingle_sets import SHARD_BYTES, ordered_sets
 
@@ -65,7 +65,7 @@ def near_duplicates(
     else:
         clusters = _clusters(_tiles(crowded, linkable), tile_sets, ratio)
         links = _links_around(clusters, classes, linkable, tile_sets, ratio)
-    members = linkable.join(_outcomes(classes, links), "digest")
+    members = looked_up(linkable, _outcomes(classes, links), ["digest"])
     members = members.select("doc_id", "size", F.coalesce("root", "doc_id"), "n_links")
     loners = sets.where("digest IS NULL").select("doc_id", "size", "doc_id", F.lit(0))
     found = members.union(loners).toDF("doc_id", "n_shingles", "component_id", "n_links")
@@ -87,7 +87,7 @@ def _classes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _outcomes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """(digest, root, n_links). Sets of one class that link neither with each other nor with a third have no root."""
-    outcomes = (
+    return (
         classes.join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
         .join(connected_components(links.select("set_id", "label")).toDF("set_id", "root"), "set_id", "left")
         .selectExpr(
@@ -96,15 +96,14 @@ def _outcomes(classes: DataFrame, links: DataFrame) -> DataFrame:
             "coalesce(n_links, 0) + if(linked_within, copies - 1, 0) AS n_links",
         )
     )
-    return staged(outcomes, "set-components")
 
 
 def _dealt(classes: DataFrame, tile_sets: int) -> DataFrame:
     """Deal each family into as many `parts` as its number of sets and of shingles calls for; null stands for one."""
     parts = F.ceil(F.greatest(F.count("*") / tile_sets, F.sum("size") / _TILE_SHINGLES))
-    large = staged(classes.groupBy("family").agg(parts.alias("parts")).where("parts > 1"), "large-families")
+    large = classes.groupBy("family").agg(parts.alias("parts")).where("parts > 1")
     part = F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))")
-    return classes.join(large, "family", "left").withColumn("part", part)
+    return looked_up(classes, large, ["family"], "left").withColumn("part", part)
 
 
 def _tiles(dealt: DataFrame, sets: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of near copies: 4-word shingles with a Jaccard similarity of 0.85 or more."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, shingle_words=4, threshold=0.85, count_links=False)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector, with components in whole 256ths."""
     quantised = "transform(embedding, x -> if(abs(x) < double('inf'), floor(256 * double(x)), NULL)) AS embedding"
     vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", quantised)
-    found = top_k_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return top_k_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     sizes = mixing.source_sizes(docs)
     total_blocks = ceil(sum(sizes.values()) / mixing.BLOCK_ROWS)
-    return mixing.mix_sources(docs, mixing.temperature_weights(sizes), total_blocks, max_epochs=4)
+    return mixing.mix_sources(docs, mixing.temperature_weights(sizes), total_blocks)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
