@@ -41,13 +41,14 @@ def table_of(spark, conversations: dict[int, list[tuple]]):
     return documents(spark, rows, SCHEMA)
 
 
-@pytest.mark.parametrize("container_paths", [12, 1000])
-def test_the_trie_is_the_same_however_often_containers_burst(spark, container_paths):
+@pytest.mark.parametrize("containers", [1, 8, 1000])
+def test_the_trie_is_the_same_however_often_containers_burst(spark, monkeypatch, containers):
+    monkeypatch.setattr(conversation_trie, "MIN_CONTAINER_PATHS", 1)
     draw, turns = random.Random(1), [("user", "hello there"), ("bot", "hello there"), ("user", "a b c")]
     keys = [*range(-9, 120), *(draw.randrange(-(2**63), 2**63) for _ in range(60))]
     conversations = {key: draw.choices(turns, [5, 1, 1], k=draw.randrange(7)) for key in keys}
     listed = documents(spark, [(key,) for key in keys * 2], "conv_id long")
-    trie = build_trie(table_of(spark, conversations), listed, container_paths=container_paths)
+    trie = build_trie(table_of(spark, conversations), listed, containers=containers)
     assert_same_rows(with_end_digests(trie).select(COLUMNS), by_brute_force(conversations))
     lengths = trie.ends.join(trie.nodes.select("node_id", "depth"), "node_id").drop("node_id")
     assert_same_rows(lengths, [(key, len(own)) for key, own in conversations.items()])
@@ -65,7 +66,8 @@ def test_a_long_popular_beginning_bursts_into_small_containers(spark, monkeypatc
         return swept(paths)
 
     monkeypatch.setattr(conversation_trie, "_swept", watched)
-    trie = build_trie(table_of(spark, conversations), container_paths=30)
+    monkeypatch.setattr(conversation_trie, "MIN_CONTAINER_PATHS", 1)
+    trie = build_trie(table_of(spark, conversations), containers=10)
     assert_same_rows(with_end_digests(trie).select(COLUMNS), by_brute_force(conversations))
     assert len(largest) == 2 and max(largest) <= 30
 
@@ -87,7 +89,7 @@ def test_nulls_ties_repeats_long_turns_and_the_way_back_to_the_text(spark):
     assert_same_rows(build_trie(tied).nodes.select("depth", "n_convs"), [(0, 2), (1, 2), (2, 2)])
 
 
-def test_an_empty_table_has_no_root_and_a_container_must_hold_something(spark):
+def test_an_empty_table_has_no_root_and_there_must_be_a_container(spark):
     assert rows_of(with_end_digests(build_trie(documents(spark, [], SCHEMA)))) == []
     with pytest.raises(ValueError, match="at least one"):
-        build_trie(documents(spark, [], SCHEMA), container_paths=0)
+        build_trie(documents(spark, [], SCHEMA), containers=0)

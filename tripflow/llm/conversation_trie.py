@@ -5,14 +5,13 @@ in one container. An oversized container bursts: its prefix becomes a head of th
 containers by their next turn. The containers that remain are spread over shards, where Spark sorts them and one sweep
 turns them into nodes.
 
-What each container adds up to is then a weighted path that ends at its head. Those paths are a much smaller table of
-the same kind, so the heads are built in the same way and never pass through the driver.
+What each container adds up to is then a weighted path that ends at its head, and the same sweep over those few paths
+gives the heads' own nodes.
 """
 
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import batched, groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
@@ -23,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripflow.llm.arrays import chunks
-from tripflow.llm.frames import column, looked_up, staged, with_computed
-from tripflow.llm.words import Words
+from tripflow.llm.frames import column, looked_up, staged
 
 MIN_CONTAINER_PATHS = 64
+_WORD = r"[^\x20\x09-\x0D]+"
 _ID_BYTES = 16
 _IDS_PER_PIECE_BITS = 14
 _TOTALS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens")
@@ -35,6 +34,7 @@ _NODE = pa.schema(
     + [(name, pa.int64()) for name in ("depth", "n_words", "conv_id", "parent_conv_id", *_TOTALS)]
 )
 _SWEPT = pa.schema([*_NODE, ("head_path", pa.binary()), ("head_words", pa.list_(pa.int64()))])
+_DIGESTED = pa.schema([*_NODE, ("ends_sha256", pa.string())])
 
 
 class PrefixTrie(NamedTuple):
@@ -63,7 +63,7 @@ def build_trie(
     order_column: str = "turn",
     role_column: str = "role",
     text_column: str = "text",
-    container_paths: int | None = None,
+    containers: int | None = None,
 ) -> PrefixTrie:
     """The trie of a table with one row per turn. `conversations` may list further ids, which count without any turn.
 
@@ -71,11 +71,12 @@ def build_trie(
     nulls first and ties in the order of their digests. A repeated row is another turn, and a row without an id is
     ignored. Without any conversation there is no node, not even the root.
 
-    A task holds about a kilobyte per turn of its longest conversation. A container bursts beyond `container_paths`
-    distinct conversations, by default half of what one shuffle partition would get. That does not affect the result.
+    A task holds about a kilobyte per turn of its longest conversation. A container bursts if it has more than
+    1 / `containers` of the distinct conversations, by default half of what one shuffle partition would get. That does
+    not affect the result, and it bounds the heads at `containers` per depth however large the table is.
     """
-    if container_paths is not None and container_paths < 1:
-        raise ValueError("A container must hold at least one path")
+    if containers is not None and containers < 1:
+        raise ValueError("There must be at least one container")
     steps = _steps(turns, id_column, order_column, role_column, text_column)
     if conversations is not None:
         listed = conversations.select(column(id_column).cast("long").alias("conv_id"))
@@ -87,9 +88,9 @@ def build_trie(
 
     ended = {name: F.lit(int(name in ("n_convs", "n_ends"))) for name in _TOTALS}
     distinct = staged(_merged(paths.withColumns(ended)), "distinct-paths")
-    shards = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    capacity = container_paths or max(distinct.count() // (2 * shards), MIN_CONTAINER_PATHS)
-    return PrefixTrie(_nodes(distinct, capacity), paths.select("conv_id", "node_id"))
+    containers = containers or 2 * int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = _burst(distinct, max(distinct.count() // containers, MIN_CONTAINER_PATHS))
+    return PrefixTrie(_nodes(placed), paths.select("conv_id", "node_id"))
 
 
 def turn_id(role_column: str = "role", text_column: str = "text") -> Column:
@@ -106,33 +107,27 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     """
     ranges = trie.ends.groupBy("node_id", F.shiftright("conv_id", _IDS_PER_PIECE_BITS).alias("range"))
     pieces = ranges.agg(F.expr("array_join(cast(sort_array(collect_list(conv_id)) AS array<string>), ',') AS ids"))
-    in_order = pieces.repartition("node_id").sortWithinPartitions("node_id", "range")
-    digests = in_order.mapInArrow(_list_digests, "node_id binary, ends_sha256 string")
-    nodes = trie.nodes.join(digests.hint("merge"), "node_id", "left")
-    return nodes.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
+    both = trie.nodes.unionByName(pieces, allowMissingColumns=True)
+    in_order = both.repartition("node_id").sortWithinPartitions("node_id", "range")
+    return in_order.mapInArrow(_digested, from_arrow_schema(_DIGESTED))
 
 
 def _steps(turns: DataFrame, id_column: str, order_column: str, role_column: str, text_column: str) -> DataFrame:
-    rows = turns.select(
-        column(id_column).cast("long").alias("conv_id"),
+    n_words = F.coalesce(F.regexp_count(column(text_column).cast("string"), F.lit(_WORD)), F.lit(0))
+    step = F.struct(
         column(order_column).alias("turn"),
         F.hex(turn_id(role_column, text_column)).alias("turn_id"),
-        column(text_column).cast("string").cast("binary").alias("text"),
+        n_words.cast("long").alias("n_words"),
     )
-    counted = with_computed(rows, F.col("text"), _word_counts, "n_words long", keep=rows.columns[:-1])
-    return counted.select("conv_id", F.struct("turn", "turn_id", "n_words").alias("step"))
-
-
-def _word_counts(texts: pa.Array) -> list:
-    return [Words(texts).counts]
+    return turns.select(column(id_column).cast("long").alias("conv_id"), step.alias("step"))
 
 
 def _node_id(content: Column) -> Column:
     return F.unhex(F.substring(F.sha2(content, 256), 1, 2 * _ID_BYTES))
 
 
-def _prefix_id(depth: str) -> Column:
-    return _node_id(F.expr(f"substring(path, 1, {_ID_BYTES} * ({depth}))"))
+def _prefix_id(depth: Column) -> Column:
+    return _node_id(F.substring("path", 1, depth * _ID_BYTES))
 
 
 def _merged(paths: DataFrame) -> DataFrame:
@@ -141,50 +136,45 @@ def _merged(paths: DataFrame) -> DataFrame:
     return paths.groupBy("path", "words").agg(F.min("conv_id").alias("conv_id"), *totals)
 
 
-def _nodes(paths: DataFrame, capacity: int) -> DataFrame:
-    """Sweep the containers, then the heads above them, and so on until the root's own container is small enough."""
-    levels = []
-    while paths.count() > capacity:
-        placed = _burst(paths, capacity)
-        levels.append(_swept(placed.where("size(words) > head_depth")))
-        tops = levels[-1].where("head_path IS NOT NULL").withColumns({"n_ends": F.lit(0), "n_children": F.lit(1)})
-        below_heads = tops.selectExpr("head_path AS path", "head_words AS words", "conv_id", *_TOTALS)
-        at_heads = placed.where("size(words) = head_depth").select(below_heads.columns)
-        paths = staged(_merged(below_heads.union(at_heads)), "trie-heads")
-    levels.append(_swept(paths.withColumn("head_depth", F.lit(-1))))
-    nodes = reduce(DataFrame.union, levels)
-    if len(levels) == 1:
-        return nodes.select(_NODE.names)
-    heads = reduce(DataFrame.union, levels[1:]).selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id")
-    tops = looked_up(nodes.where("head_path IS NOT NULL").drop("parent_conv_id"), heads, ["parent_id"])
-    return nodes.where("head_path IS NULL").select(_NODE.names).union(tops.select(_NODE.names))
-
-
 def _burst(paths: DataFrame, capacity: int) -> DataFrame:
-    """Add `head_depth`, the depth of the last head on each path, given that the root is one.
+    """Add `head_depth`, the depth of the last head on each path. The root is always a head.
 
-    Only the paths of oversized containers take part in a pass, and each pass looks twice as many turns ahead as the one
-    before. So a popular beginning of n turns takes log n passes.
+    Only the paths of oversized containers take part in a pass, and each pass looks four times as many turns ahead as
+    the one before, so a popular beginning of n turns takes log n passes. No path moves: the heads' ids are collected,
+    and each path looks its own beginnings up among them.
     """
-    waiting, settled, depth = paths.withColumn("node_id", _node_id(F.col("path"))), [], 0
+    placed, depth = paths.withColumn("head_depth", F.lit(0)), 0
     while True:
-        reach = 2 * depth + 1
-        ahead = f"explode(sequence({depth + 1}, least({reach}, size(words)))) AS depth"
-        prefixes = waiting.where(f"size(words) > {depth}").selectExpr("node_id", "path", ahead)
-        prefixes = prefixes.select("node_id", "depth", _prefix_id("depth").alias("container"))
-        oversized = staged(prefixes.groupBy("container").count().where(F.col("count") > capacity), "oversized")
-        if oversized.isEmpty():
-            return reduce(DataFrame.unionByName, settled, waiting.withColumn("head_depth", F.lit(depth)))
-        heads = looked_up(prefixes, oversized, ["container"]).groupBy("node_id").agg(F.max("depth").alias("head_depth"))
-        placed = staged(waiting.join(heads, "node_id", "left").fillna({"head_depth": depth}), "burst-paths")
-        settled.append(placed.where(F.col("head_depth") < reach))
-        waiting, depth = placed.where(F.col("head_depth") == reach).drop("head_depth"), reach
-
-
-def _swept(paths: DataFrame) -> DataFrame:
+        reach = 4 * depth + 4
+        is_bursting = F.expr(f"head_depth = {depth} AND size(words) > {depth}")
+        ahead = F.sequence(F.lit(depth + 1), F.least(F.lit(reach), F.size("words")))
+        prefixes = placed.where(is_bursting).select("path", F.explode(ahead).alias("depth"))
+        sizes = prefixes.groupBy("depth", F.hex(_prefix_id(F.col("depth"))).alias("head")).count()
+        heads = sizes.where(F.col("count") > capacity).collect()
+        ids = [row.head for row in heads]
+        passed = F.size(F.filter(ahead, lambda own: F.hex(_prefix_id(own)).isin(ids)))
+        placed = placed.withColumn("head_depth", F.col("head_depth") + F.when(is_bursting, passed).otherwise(0))
+        if all(row.depth < reach for row in heads):
+            return placed
+        depth = reach
+
+
+def _nodes(placed: DataFrame) -> DataFrame:
+    """Sweep the containers, then the heads above them, and tell each container's top its head's smallest member."""
+    contained = _swept(placed.where("size(words) > head_depth").repartition(_prefix_id(F.col("head_depth") + 1)))
+    tops = contained.where("head_path IS NOT NULL")
+    below_heads = tops.withColumns({"n_ends": F.lit(0), "n_children": F.lit(1)})
+    below_heads = below_heads.selectExpr("head_path AS path", "head_words AS words", "conv_id", *_TOTALS)
+    at_heads = placed.where("size(words) = head_depth").select(below_heads.columns)
+    heads = _swept(_merged(below_heads.union(at_heads)).withColumn("head_depth", F.lit(-1)).coalesce(1))
+    smallest = heads.selectExpr("node_id AS parent_id", "conv_id AS parent_conv_id")
+    tops = looked_up(tops.drop("parent_conv_id"), smallest, ["parent_id"])
+    return heads.union(contained.where("head_path IS NULL")).unionByName(tops).select(_NODE.names)
+
+
+def _swept(shards: DataFrame) -> DataFrame:
     """The nodes of all containers. The top of each has no `parent_conv_id` yet, and carries the path of its head."""
-    shards = paths.repartition(_prefix_id("head_depth + 1")).sortWithinPartitions("path")
-    return staged(shards.mapInArrow(_sweep_shard, from_arrow_schema(_SWEPT)), "trie-nodes")
+    return staged(shards.sortWithinPartitions("path").mapInArrow(_sweep_shard, from_arrow_schema(_SWEPT)), "trie-nodes")
 
 
 @dataclass(slots=True)
@@ -263,13 +253,16 @@ def _close(open_nodes: list[_Node]) -> list[_Node]:
     return children
 
 
-def _list_digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def digest_of(pieces: Iterable[dict]) -> str:
-        digest = hashlib.sha256()
-        for number, piece in enumerate(pieces):
+def _digested(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node arrives just before the pieces of its list of ids."""
+
+    def with_digest(rows: Iterator[dict]) -> tuple:
+        node, digest = next(rows), hashlib.sha256()
+        for number, piece in enumerate(rows):
             digest.update(("," * (number > 0) + piece["ids"]).encode())
-        return digest.hexdigest()
+        return *node_columns(node), digest.hexdigest()
 
-    by_node = groupby((piece for chunk in chunks(batches, "ids") for piece in chunk.to_pylist()), itemgetter("node_id"))
-    for rows in batched(((node_id, digest_of(pieces)) for node_id, pieces in by_node), 4096):
-        yield pa.record_batch(list(zip(*rows)), names=["node_id", "ends_sha256"])
+    node_columns = itemgetter(*_NODE.names)
+    by_node = groupby((row for chunk in chunks(batches, "ids") for row in chunk.to_pylist()), itemgetter("node_id"))
+    for nodes in batched((with_digest(rows) for _, rows in by_node), 4096):
+        yield pa.record_batch(list(zip(*nodes)), schema=_DIGESTED)
