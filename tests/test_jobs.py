@@ -130,7 +130,8 @@ def test_scoring_exports_bare_predictions_in_place_of_the_earlier_ones(spark, tm
     assert text_lines(output) == ["CAB1,LIC1,2016-01-05 10:00:00,", "CAB1,LIC1,2016-01-05 10:00:00,3.00"]
     score(spark, rides, models, str(output), staging=f"{tmp_path}/staging")
     assert text_lines(output) == ["", "3.0"]
-    for name, rows in {"imported": 3, "cleaned": 2, "predictions": 2}.items():
+    assert read_imported(spark, f"{tmp_path}/staging/imported", RIDES).count() == 3
+    for name, rows in {"cleaned": 2, "predictions": 2}.items():
         assert spark.read.parquet(f"{tmp_path}/staging/{name}").count() == rows
 
 

@@ -28,6 +28,7 @@ from tripflow.sources.line_tree import TextFiles, block_offsets, numbered, read_
 ACCOUNT, QUARANTINE = "account", "quarantine"
 QUARANTINE_SCHEMA = "file_path string, line_no bigint, reason string, line_text string"
 DATA_FILES = "*.{csv,csv.gz,csv.bz2}"
+_READ_AGAIN = "_read_again.json"
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +82,7 @@ def import_text(files: TextFiles, feed: Feed, folder: str | None = None, by_head
     if has_odd_lines:
         irregular = irregular.union(_files_settled_too_early(doubtful.withColumn("_width", F.lit(len(names)))))
     read_again = sorted(name for (name,) in irregular.distinct().collect())
-    storage.write_note(spark, storage.child(folder, "read_again.json"), json.dumps(read_again))
+    storage.write_note(spark, storage.child(folder, _READ_AGAIN), json.dumps(read_again))
     if read_again:
         doubtful = _except_files(doubtful, read_again).union(read_lines(files.named(read_again)))
     parsed = records.parse_records(doubtful, feed, by_header, has_odd_lines)
@@ -98,7 +99,7 @@ def import_text(files: TextFiles, feed: Feed, folder: str | None = None, by_head
 
 def read_imported(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The `rows` that `import_text` has staged in a folder."""
-    origin, read_again = f"file_path string, {ARRIVED_AT} timestamp_ntz", storage.child(folder, "read_again.json")
+    origin, read_again = f"file_path string, {ARRIVED_AT} timestamp_ntz", storage.child(folder, _READ_AGAIN)
     lines = read_table(spark, storage.child(folder, "lines"), f"record struct<{feed.schema}>, {origin}")
     settled = _except_files(lines.where("record IS NOT NULL"), json.loads(storage.read_note(spark, read_again)))
     others = read_table(spark, storage.child(folder, "records"), f"{feed.schema}, {origin}, reason string")

@@ -49,7 +49,7 @@ def start_error_monitor(
     def add_batch(rows: DataFrame, batch_id: int) -> None:
         scored = score_as_of(rows, ModelStore(rows.sparkSession, model_folder, recipe), ARRIVED_AT)
         errors = with_error(scored.where("model_id IS NOT NULL"), recipe)
-        new = errors.groupBy(F.expr(f"{clock.day_of(ARRIVED_AT)} AS arrival_day"), "model_id").agg(
+        new = errors.groupBy(F.expr(f"{clock.day_of(ARRIVED_AT)} AS arrival_day"), *VERSION).agg(
             F.expr("count(*) AS rows"), F.expr("sum(error * error) AS squared"), F.expr("sum(error) AS signed")
         )
         table = _error_sums(rows.sparkSession, output)
