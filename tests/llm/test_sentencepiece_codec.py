@@ -1,6 +1,7 @@
 """Against the SentencePiece library itself, on the published model and on small made-up ones."""
 
 import random
+import time
 from functools import cache
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support.compare import assert_same_rows, rows_of
+from tripflow.llm import sentencepiece_codec
 from tripflow.llm.sentencepiece_codec import Transducer, decode, encode
 from tripflow.llm.vocabularies import model_path, read_model
 from tripflow.sources.columnar import local_table
@@ -75,6 +77,26 @@ def test_a_normaliser_with_a_character_map(rules, seed):
     assert transducer.encode(pa.array([], pa.string())).to_pylist() == []
 
 
+def test_a_megabyte_without_a_space_takes_seconds():
+    (transducer, library), text = published(), "".join(random.Random(1).choices("acgt", k=1 << 20))
+    started = time.process_time()
+    ids = transducer.encode(pa.array([text]))
+    assert time.process_time() - started < 25
+    assert ids.to_pylist() == [library.encode(text)]
+
+
+@pytest.mark.parametrize("kind", ["UNIGRAM", "BPE"])
+@pytest.mark.parametrize("seed", range(4))
+def test_a_part_solved_alone_takes_the_same_path_through_ties(monkeypatch, kind, seed):
+    model, draw = made_up_model(kind, seed, squeeze=False), random.Random(seed)
+    letters = sorted({letter for piece in model.pieces if piece.type == piece.NORMAL for letter in piece.piece})
+    texts = pa.array(["".join(draw.choices([*letters * 9, "中", "?"], k=draw.randrange(50))) for _ in range(200)])
+    together = Transducer(model).encode(texts)
+    monkeypatch.setattr(sentencepiece_codec, "_LONG_PART_BYTES", 0)
+    monkeypatch.setattr(sentencepiece_codec, "FEW_WALKS", 10**6)
+    assert Transducer(model).encode(texts) == together
+
+
 def test_a_model_that_cannot_be_compiled_is_refused():
     model = made_up_model("BPE", 1, squeeze=False)
     model.trainer_spec.byte_fallback = False

@@ -1,3 +1,7 @@
+import random
+import re
+import time
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -23,13 +27,22 @@ def greedy_length(word: str, initial: set[str], continuing: set[str]) -> int:
     return count
 
 
-@given(PIECES, PIECES, st.lists(st.text("abé", min_size=1, max_size=14), max_size=20))
+@given(PIECES, PIECES, st.lists(st.text("abé", min_size=1, max_size=14), max_size=20), st.sampled_from([1, 20]))
 @settings(deadline=None, max_examples=300)
-def test_failure_links_count_what_greedy_matching_builds(initial, continuing, words):
+def test_failure_links_count_what_greedy_matching_builds(initial, continuing, words, copies):
+    words = words * copies
     counts = LongestMatchCounter(initial, continuing).count_words(pa.array(words, pa.string()))
     assert counts.tolist() == [greedy_length(word, initial, continuing) for word in words]
 
 
+def test_a_megabyte_without_a_space_takes_seconds():
+    pieces = {"a", "c", "g", "t", "ac", "acg", "gt"}
+    word, started = "".join(random.Random(1).choices("acgt", k=1 << 20)), time.process_time()
+    counts = LongestMatchCounter(pieces, pieces).count_words(pa.array([word, word + "x"]))
+    assert time.process_time() - started < 15
+    assert counts.tolist() == [len(re.findall("acg|ac|gt|.", word)), 0]
+
+
 def test_odd_repeated_and_long_texts_with_the_published_vocabulary(spark):
     initial, continuing = map(set, read_word_pieces(model_path()))
     rows = [

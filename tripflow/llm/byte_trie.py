@@ -1,8 +1,11 @@
 """A trie over bytes that many inputs can walk at once."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 ROOT = 0
+FEW_WALKS = 16  # no more than these are faster one by one than as arrays
 
 
 def add_path(children: list[dict[int, int]], state: int, path: bytes) -> int:
@@ -34,3 +37,8 @@ class ByteTrie:
         """The state after each byte, or ROOT where there is no such arc."""
         slots = self._base.take(states) + next_bytes
         return self._target.take(slots) * (self._owner.take(slots) == states)
+
+    def single_step(self) -> Callable[[int, int], int]:
+        """`step` for one state and one byte."""
+        base, owner, target = map(memoryview, (self._base, self._owner, self._target))
+        return lambda state, byte: target[slot] if owner[slot := base[state] + byte] == state else ROOT

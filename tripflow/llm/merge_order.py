@@ -6,6 +6,10 @@ such neighbours and infinity for others, lets exactly that split through. With a
 pieces it is too large to store, so its arcs are worked out when they are first needed.
 """
 
+from bisect import bisect_left
+from collections.abc import Callable
+from functools import lru_cache
+
 import numpy as np
 
 _NEVER = np.iinfo(np.int32).max
@@ -57,6 +61,25 @@ class MergeOrder:
             self._cached_pairs[free], self._cached_weights[free] = new[winner], found[winner]
         return weights
 
+    def single_weight(self) -> Callable[[int, int], float]:
+        """`weights` for one pair of pieces."""
+        tables = self._first, self._last, self._next_rank, self._pairs, self._pair_ranks
+        first, last, next_rank, pairs, pair_ranks = (memoryview(table.ravel()) for table in tables)
+
+        @lru_cache(maxsize=1 << 18)
+        def weight(left: int, right: int) -> float:
+            left, right = left * self._first.shape[1], right * self._first.shape[1]
+            while True:
+                place = bisect_left(pairs, boundary := last[left] * self._size + first[right])
+                in_left, in_right = next_rank[left], next_rank[right]
+                if pairs[place] == boundary and in_left > pair_ranks[place] <= in_right:
+                    return np.inf
+                if min(in_left, in_right) == _NEVER:
+                    return 0.0
+                left, right = left + (in_left <= in_right), right + (in_left > in_right)
+
+        return weight
+
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Replay the merges of both pieces in their order, and see whether one across the boundary ever comes first."""
         apart, pair = np.ones(len(left), bool), np.arange(len(left))

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tripflow.llm.arrays import END, binary_array, bytes_of, flattened, list_array, terminated
-from tripflow.llm.byte_trie import ROOT, ByteTrie, add_path
+from tripflow.llm.byte_trie import FEW_WALKS, ROOT, ByteTrie, add_path
 from tripflow.llm.character_map import CharacterMap
 from tripflow.llm.frames import column, valid_text, with_computed
 from tripflow.llm.merge_order import MergeOrder
@@ -27,6 +27,7 @@ from tripflow.llm.vocabularies import WORD_START, model_path, read_model
 
 _UNKNOWN_PENALTY = 10.0  # what SentencePiece charges for a character beyond its rarest piece
 _NO_PIECE = -1
+_LONG_PART_BYTES = 64
 
 
 def encode(
@@ -147,11 +148,14 @@ class Transducer:
         """Compose and relax in one sweep, which takes all parts forward by a byte at a time.
 
         Node i lies before byte i. It keeps its distance and the last piece of its best path, which is all that later
-        arcs depend on. `origin`, `at` and `state` describe the walks through the lexicon that are still open.
+        arcs depend on. `origin`, `at` and `state` describe the walks through the lexicon that are still open. The few
+        longest parts would keep the sweep going on their own, so each of those is solved alone.
         """
         data, firsts, finals = terminated(parts)
         distance, last = np.zeros(len(data)), np.full(len(data), self._unknown, np.int32)
-        nodes, origin, at, state = firsts, firsts[:0], firsts[:0], np.empty(0, np.int32)
+        sizes = finals - firsts
+        is_alone = sizes > np.sort(sizes)[:-FEW_WALKS].max(initial=_LONG_PART_BYTES)
+        nodes, origin, at, state = firsts[~is_alone], firsts[:0], firsts[:0], np.empty(0, np.int32)
         while len(nodes):
             origin, at = np.concatenate([origin, nodes]), np.concatenate([at, nodes])
             state = self._lexicon.step(np.concatenate([state, np.full(len(nodes), ROOT, np.int32)]), data.take(at))
@@ -172,14 +176,36 @@ class Transducer:
             last[target.take(best)] = piece.take(best)
             nodes = nodes[data.take(nodes) != END]
 
-        on_path, nodes, stops = np.zeros(len(data), bool), finals, firsts
+        on_path, nodes, stops = np.zeros(len(data), bool), finals[~is_alone], firsts[~is_alone]
         while len(nodes):
             on_path[nodes] = True
             nodes = nodes - self._lengths.take(last.take(nodes))
             nodes, stops = nodes[nodes > stops], stops[nodes > stops]
+        for first, final in zip(firsts[is_alone], finals[is_alone]):
+            distance[first + 1 : final + 1] = np.inf
+            self._solve_alone(*(memoryview(values[first : final + 1]) for values in (data, distance, last, on_path)))
         path = np.flatnonzero(on_path)
         return list_array(last.take(path), np.append(np.searchsorted(path, firsts), len(path)))
 
+    def _solve_alone(self, data: memoryview, distance: memoryview, last: memoryview, on_path: memoryview) -> None:
+        """Relax one part's arcs node by node, and mark its shortest path."""
+        tables = self._output, self._weights, self._fallback, self._fallback_weights, self._lengths
+        output, weights, fallback, fallback_weights, lengths = map(memoryview, tables)
+        step, between = self._lexicon.single_step(), self._neighbours and self._neighbours.single_weight()
+        for node, byte in enumerate(data[:-1]):
+            before, state, at = distance[node], ROOT, node
+            while state := step(state, data[at]):
+                at += 1
+                if (piece := output[state]) != _NO_PIECE and (total := before + weights[piece]) < distance[at]:
+                    if not (between and between(last[node], piece)):
+                        distance[at], last[at] = total, piece
+            if before + fallback_weights[byte] < distance[node + 1]:
+                distance[node + 1], last[node + 1] = before + fallback_weights[byte], fallback[byte]
+        node = len(data) - 1
+        while node:
+            on_path[node] = True
+            node -= lengths[last[node]]
+
 
 def _space_rules(normaliser) -> list[tuple[str, str]]:
     """Patterns and their replacements, for a text that already has the leading space that the model may add."""

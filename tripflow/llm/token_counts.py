@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripflow.llm.arrays import END, sums_between, terminated
-from tripflow.llm.byte_trie import ROOT, ByteTrie, add_path
+from tripflow.llm.byte_trie import FEW_WALKS, ROOT, ByteTrie, add_path
 from tripflow.llm.frames import valid_text, with_computed
 from tripflow.llm.vocabularies import model_path, read_word_pieces
 from tripflow.llm.words import Words
@@ -63,7 +63,7 @@ class LongestMatchCounter:
         data, at, _ = terminated(words)
         counts, word = np.zeros(len(words), np.int64), np.arange(len(words))
         state, popped = np.full(len(words), ROOT, np.int32), np.zeros(len(words), np.int32)
-        while len(word):
+        while len(word) > FEW_WALKS:
             byte = data.take(at)
             following = self._trie.step(state, byte)
             stuck = following == ROOT
@@ -73,8 +73,21 @@ class LongestMatchCounter:
             state, at = np.where(stuck, self._failure.take(state), following), at + ~stuck
             going = np.flatnonzero(state != _NOWHERE)
             word, state, at, popped = word[going], state[going], at[going], popped[going]
+        counts[word] = [self._finish(data, *walk) for walk in np.column_stack([state, at, popped]).tolist()]
         return counts
 
+    def _finish(self, data: np.ndarray, state: int, at: int, popped: int) -> int:
+        """Take one of the last open words, which may be very long, to its end."""
+        step, (data, failure, pops) = self._trie.single_step(), map(memoryview, (data, self._failure, self._pops))
+        while state != _NOWHERE:
+            if state == _CONTINUATION and data[at] == END:
+                return popped
+            if following := step(state, data[at]):
+                state, at = following, at + 1
+            else:
+                state, popped = failure[state], popped + pops[state]
+        return 0
+
     def count_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words(texts)
         distinct = words.array().dictionary_encode()
