@@ -1,6 +1,8 @@
 """The languages here are invented: close relatives share most of their syllables."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pytest
 
 from tests.llm.support import documents
 from tests.support.compare import rows_of
-from tripflow.llm.language_id import Tournament, fit_languages, predict_languages, text_features
+from tripflow.llm.language_id import FAMILY_OF, Tournament, fit_languages, predict_languages, text_features
 
 SCHEMA = "doc_id long, text string, lang string"
 SYLLABLES = {
@@ -48,6 +50,33 @@ def test_held_out_texts_are_recognised_whatever_their_label_says(spark, model):
     assert all(0.5 < score <= 1 for _, _, score, _ in found)
 
 
+def test_the_model_equals_machines_fitted_and_polled_the_plain_way(spark):
+    rows = [(seed, prose(language, seed), language) for language in ("es", "pt", "it", "de") for seed in range(12)]
+    features = text_features(pa.array([text[:length] for _, text, _ in rows for length in (None, 32)])).astype(float)
+    languages = np.repeat([language for *_, language in rows], 2)
+    families = np.array([FAMILY_OF[language] for language in languages])
+
+    def machine(labels: np.ndarray, one: str, other: str) -> np.ndarray:
+        """Newton's method on the primal problem: ridge regressions on the rows within the margin."""
+        signs, weights = (labels == one) * 1.0 - (labels == other), np.zeros(features.shape[1])
+        ridge = np.array([np.sum(signs == sign) / np.sum(signs != 0) / 4 for sign in signs])
+        for _ in range(15):
+            near = (signs != 0) & (signs * (features @ weights) < 1)
+            gram = features[near] @ features[near].T + np.diag(ridge[near])
+            weights = features[near].T @ np.linalg.solve(gram, signs[near])
+        return weights
+
+    by_family = machine(families, "germanic", "romance")
+    duels = {pair: machine(languages, *pair) for pair in combinations(["es", "it", "pt"], 2)}
+    model = fit_languages(documents(spark, rows, SCHEMA))
+    for fitted, plain in zip([*model.families.weights, *model.languages[1].weights], [by_family, *duels.values()]):
+        assert np.linalg.norm(fitted - plain) < 0.05 * np.linalg.norm(plain)
+    texts = pa.array([prose(language, seed) for language in ("es", "pt", "it", "de") for seed in range(50, 70)])
+    votes = (Counter(pair[int(own @ row < 0)] for pair, own in duels.items()) for row in text_features(texts))
+    expected = ["de" if by_family @ row > 0 else max(own, key=own.get) for row, own in zip(text_features(texts), votes)]
+    assert model.classify(texts)[0].to_pylist() == expected
+
+
 def test_odd_repeated_and_long_texts(spark, model):
     long = prose("de", 1, 200) + " " + prose("pt", 1, 200_000)
     rows = [
