@@ -62,16 +62,16 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
     block_rows: int = BLOCK_ROWS,
-    max_epochs: int | None = None,
+    max_epochs: int | None = 1,
     seed: int = 0,
     window_slots: int = WINDOW_SLOTS,
 ) -> DataFrame:
     """Each document's place: doc_id, source, selected, epoch, block, release, deadline, slot and position.
 
     Reading the selected rows by `position` gives the mixture. There is a row for each use of a document; one that is
-    never used has a single row with `selected` false and no place. With `total_blocks` the mixture has that many slots,
-    and each source is read as often as its share needs. If `max_epochs` forbids that, its further slots stay empty.
-    Without `total_blocks` the mixture ends when the first source has been read `max_epochs` times, by default once.
+    never used has a single row with `selected` false and no place. A source is read up to `max_epochs` times, and by
+    default the mixture ends when the first runs out. With `total_blocks` it has that many slots. Then `max_epochs=None`
+    reads each source as often as its share needs, while under a limit the further slots of a source stay empty.
 
     Null is a source like any other. A source without a weight gets none, and a weight without rows is ignored. Weights
     are taken as exact fractions. Equal deadlines go to the source whose name sorts first. Rows without an id are

@@ -98,7 +98,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     sizes = mixing.source_sizes(docs)
     total_blocks = ceil(sum(sizes.values()) / mixing.BLOCK_ROWS)
-    return mixing.mix_sources(docs, mixing.temperature_weights(sizes), total_blocks)
+    return mixing.mix_sources(docs, mixing.temperature_weights(sizes), total_blocks, max_epochs=None)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
