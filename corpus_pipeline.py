@@ -68,7 +68,8 @@ def mix_sources(
     docs = _documents(docs)
     blocks = mixing.whole_blocks(mixing.source_sizes(docs, max_sources=max_sources))
     total_blocks = sum(blocks.values()) if budget is None else ceil(budget / mixing.BLOCK_ROWS)
-    places = mixing.mix_sources(docs, blocks if weights is None else weights, total_blocks).where("selected")
+    max_epochs = 1 if weights is None and budget is None else None
+    places = mixing.mix_sources(docs, weights or blocks, total_blocks, max_epochs=max_epochs).where("selected")
     placed = docs.join(staged(places.select("doc_id", "position"), "mixture"), "doc_id")
     return placed.orderBy("position").select(DOCUMENT_COLUMNS)
 
