@@ -6,8 +6,7 @@ and baselines, exactly as if it had been run alone.
 
 import sys
 from collections.abc import Sequence
-from datetime import datetime
-from functools import reduce
+from datetime import date, datetime
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -28,7 +27,7 @@ from tripflow.models.least_squares import (
 from tripflow.operators.cleaning import is_complete, usable_rows
 from tripflow.operators.joining import time_of
 from tripflow.plans import Formula, Recipe
-from tripflow.plans.period import SLICE
+from tripflow.plans.period import SLICE, is_one_of, month_start
 from tripflow.sources.storage import materialized
 
 # Tasks get the solver with their function, so executors need no copy of the library.
@@ -78,7 +77,10 @@ def solve_running_cells(cells: DataFrame, formula: Formula, grain: str) -> DataF
     if busiest and busiest > formula.max_cells:
         raise ValueError(f"{formula} has more cells in one month than max_cells; use a coarser grain")
     if last_month:
-        cells = cells.unionByName(_earlier_totals(cells, formula, clock.time_literal(last_month)))
+        months = merge_cells(cells.where(f"{CELL_ROWS} > 0"), formula, ["month"])
+        totals = _earlier_totals(months, formula, last_month).join(cells.select("month").distinct(), "month", "semi")
+        # A total is dated just before its month, so that it counts toward the month's first slice.
+        cells = cells.unionByName(totals.withColumn(SLICE, F.expr("month - INTERVAL '1' SECOND")))
     fits = cells.groupBy("month").applyInArrow(
         lambda month: solvers.solve_running(month, SLICE, formula), f"{SLICE} timestamp_ntz, {FIT_SCHEMA}"
     )
@@ -92,27 +94,26 @@ def fit_on_other_months(cells: DataFrame, formula: Formula, later_too: bool = Fa
     total after. Nothing is subtracted, so a dominant month costs no precision, and no task sees more than one fit's
     cells. A month with nothing to fit has no row. The cells are read several times, so they should be stored.
     """
+    months = sorted(month for (month,) in cells.select(SLICE).distinct().collect()) or [date.min]
     cells = pairwise_cells(cells, formula, [SLICE]).withColumn("month", F.col(SLICE).cast("timestamp_ntz"))
-    reversed_month = "make_timestamp_ntz(10000 - year(month), 13 - month(month), 1, 0, 0, 0)"
-    calendars = ["month", reversed_month] if later_too else ["month"]
-    last_months = cells.selectExpr(*(f"max({calendar})" for calendar in calendars)).first()
-    totals = (
-        _earlier_totals(cells.withColumn("month", F.expr(calendar)), formula, clock.time_literal(last or datetime.min))
-        .withColumn(SLICE, F.expr(clock.day_of(calendar)))
-        for calendar, last in zip(calendars, last_months)
-    )
-    return _solve_groups(reduce(DataFrame.union, totals).drop("month").repartition(SLICE), formula, [SLICE])
-
-
-def _earlier_totals(cells: DataFrame, formula: Formula, last_month: str) -> DataFrame:
-    """For each month that has cells, each cell's total over all earlier months, dated a second before the month."""
+    totals = _earlier_totals(cells, formula, month_start(months[-1]))
+    if later_too:
+        mirrored = F.expr("make_timestamp_ntz(10000 - year(month), 13 - month(month), 1, 0, 0, 0)")
+        mirrored_first = datetime(10000 - months[0].year, 13 - months[0].month, 1)
+        later = _earlier_totals(cells.withColumn("month", mirrored), formula, mirrored_first)
+        totals = totals.union(later.withColumn("month", mirrored))
+    totals = totals.withColumn(SLICE, F.expr(clock.day_of("month"))).where(is_one_of(months))
+    return _solve_groups(totals.drop("month").repartition(SLICE), formula, [SLICE])
+
+
+def _earlier_totals(months: DataFrame, formula: Formula, last_month: datetime) -> DataFrame:
+    """From one row per `month` and cell, for every month up to the last each cell's total over the earlier ones."""
     levels, means = level_columns(formula), mean_columns(formula)
     by_cell = f"{'PARTITION BY ' + ', '.join(levels) if levels else ''} ORDER BY month"
 
     def so_far(value: str) -> str:
         return f"sum({value}) OVER ({by_cell})"
 
-    months = merge_cells(cells.where(f"{CELL_ROWS} > 0"), formula, ["month"])
     months = months.selectExpr("*", *(f"first({mean}) OVER ({by_cell}) AS first_{mean}" for mean in means))
     shifts = {mean: so_far(f"{CELL_ROWS} * ({mean} - first_{mean})") for mean in means}
     running_means = (
@@ -130,12 +131,11 @@ def _earlier_totals(cells: DataFrame, formula: Formula, last_month: str) -> Data
             for name, (i, j) in product_columns(formula).items()
         ),
         f"{clock.slice_end('month', 'month')} AS first_use",
-        f"lead(month, 1, {last_month}) OVER ({by_cell}) AS last_use",
+        f"lead(month, 1, {clock.time_literal(last_month)}) OVER ({by_cell}) AS last_use",
     )
     used = totals.where("first_use <= last_use")
     used = used.withColumn("month", F.expr("explode(sequence(first_use, last_use, INTERVAL '1' MONTH))"))
-    used = used.join(cells.select("month").distinct(), "month", "left_semi")
-    return used.withColumn(SLICE, F.expr("month - INTERVAL '1' SECOND")).drop("first_use", "last_use")
+    return used.drop("first_use", "last_use")
 
 
 def _cells_by_slice(table: DataFrame, recipe: Recipe, grain: str) -> DataFrame:

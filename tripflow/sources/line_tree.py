@@ -46,7 +46,8 @@ class TextFiles:
         uri, root_segments = "_metadata.file_path", self._root().count("/") + 1
         relative = f"substring({uri}, length(substring_index({uri}, '/', {root_segments})) + 2)"
         file_path = f"if(contains({uri}, '%'), {paths.unescaped_uri(relative)}, {relative})"
-        return text.where(f"NOT {paths.is_hidden(relative)}").selectExpr(
+        # Spark's listing hides all such names but those that look like a partition, such as `_run=1`.
+        return text.where(f"NOT (contains({uri}, '/_') AND {paths.is_hidden(relative)})").selectExpr(
             f"{file_path} AS file_path",
             "bigint(NULL) AS line_no",
             "value AS line_text",
