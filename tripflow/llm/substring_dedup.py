@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.arrays import bytes_of, chunks, flattened, offsets_of, owners, ranges, run_starts, sums_between
-from tripflow.llm.frames import identified_texts, staged
+from tripflow.llm.frames import identified_texts, looked_up, staged
 from tripflow.llm.words import GOLDEN, Words, mix, window_hashes, window_minima
 
 _PIECE = "doc_id long, start int, length int, anchor long, spelling long"
@@ -77,14 +77,14 @@ def _span_list():
 
 def _with_anchor_in_several_documents(pieces: DataFrame) -> DataFrame:
     spread = pieces.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    return pieces.join(staged(spread.where("several").select("anchor"), "anchors"), "anchor", "left_semi")
+    return looked_up(pieces, spread.where("several").select("anchor"), ["anchor"], "left_semi")
 
 
 def _with_first_occurrence(pieces: DataFrame) -> DataFrame:
     """Add source_id and source_start: the earliest piece that spells the same words."""
     first = F.min(F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start")))
     sources = pieces.groupBy("anchor", "spelling").agg(first.alias("first")).select("anchor", "spelling", "first.*")
-    return pieces.join(staged(sources, "first-occurrences"), ["anchor", "spelling"])
+    return looked_up(pieces, sources, ["anchor", "spelling"])
 
 
 def _compacted(pieces: DataFrame) -> DataFrame:
@@ -113,8 +113,8 @@ def _verified(spans: DataFrame, texts: DataFrame) -> DataFrame:
     )
     at_source = digests.toDF("source_id", "source_start", "length", "source_digest")
     return (
-        spans.join(digests, ["doc_id", "start", "length"])
-        .join(at_source, ["source_id", "source_start", "length"])
+        looked_up(spans, at_source, ["source_id", "source_start", "length"])
+        .join(digests, ["doc_id", "start", "length"])
         .where("digest = source_digest")
         .select(*spans.columns)
     )
