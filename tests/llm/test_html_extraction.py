@@ -41,6 +41,9 @@ MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
         f'<h1>Flood</h1><div class="intro"><p>{FIRST}</p></div><div class="rest"><p>{SECOND}</p></div>',
         f'<article>{BODY}<span class="cookie-notice">We use cookies.</span></article>',
         f'<div class="x">{BODY}</div><div class="comments"><h2>Replies</h2>{CHATTER}</div>',
+        f"<article>{MENU}{BODY}</article>",
+        f'<div class="x1"><p>We use cookies.</p></div><div class="x2">{BODY.replace("h1", "h2")}</div>',
+        f'<div class="post">{BODY}</div><div class="content">Loading</div>',
     ],
 )
 def test_only_the_article_is_left(html):

@@ -41,7 +41,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_REFERENCE = re.compile(r"&#0*+(\d{1,8})\d*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_PATH_STEPS = 8
+_PATH_STEPS, _MENU_LINK_CHARS = 8, 12
 
 
 @dataclass(slots=True, eq=False)
@@ -63,6 +63,7 @@ class Element:
     has_subheading: bool = False
     has_main: bool = False
     has_inserts: bool = False
+    cites: bool = False
     container: "Element | None" = None
     article: "Element | None" = None
 
@@ -73,6 +74,10 @@ class Block:
     text: str
     link_chars: int
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in _HEADINGS
+
 
 class _Attributes(NamedTuple):
     """An element's classes and id as a selector, the words of each class and role, those of its id, and its hiding."""
@@ -141,6 +146,7 @@ class _Reader:
         else:
             invisible = invisible or tag in _NEVER_TEXT or (element.tag != "pre" and _names_inline_furniture(read))
             element.links += tag == "a"
+            element.cites |= tag == "a" and "//" in attributes
         self._open.append((tag, element, hidden or invisible, in_link or (tag == "a" and "href" in attributes.lower())))
         self._open_count[tag] = self._open_count.get(tag, 0) + 1
 
@@ -211,14 +217,17 @@ def _mark_furniture(elements: list[Element]) -> None:
         parent.has_headline |= element.has_headline
         parent.has_subheading |= element.has_subheading
         parent.has_main |= element.has_main
+        parent.cites |= element.cites
         parent.has_inserts |= element.has_inserts or element.tag == "article" or _is_insert(element)
     for element in others:
         if _holds_article(element, root):
             element.furniture = False
         elif element.doubtful:
             element.furniture |= element.has_inserts or _is_mostly_links(element)
-        elif (element.tag in _LISTS or element.tag in _CONTAINERS) and not element.parent.article:
-            element.furniture |= _is_mostly_links(element)
+        elif (element.tag in _LISTS or element.tag in _CONTAINERS) and _is_mostly_links(element):
+            # Within an article, only short links within the site are a menu. Others are what it refers to.
+            is_menu = not element.cites and element.link_chars < _MENU_LINK_CHARS * element.links
+            element.furniture |= is_menu or not element.parent.article
         is_own_header = element.tag == "header" and element.article is not None and not element.parent.furniture
         element.in_own_header = is_own_header or (element.parent.in_own_header and not element.furniture)
         element.furniture |= element.parent.furniture

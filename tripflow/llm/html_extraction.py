@@ -160,16 +160,20 @@ def _blocks_at(path: str, elements: list[Element], blocks: list[Block]) -> list[
     if not chosen:
         return []
 
+    headlines = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
+    is_titled_earlier = headlines and headlines[0] < chosen[0] and not blocks[chosen[0]].is_heading
+
     def is_named_content(number: int) -> bool:
-        return blocks[number].element in siblings and siblings[blocks[number].element].named_content
+        block = blocks[number]
+        is_written = block.element.container is not block.element or _SENTENCE_END.search(block.text)
+        return bool(block.element in siblings and siblings[block.element].named_content and is_written)
 
     def is_opening(number: int) -> bool:
         element = blocks[number].element
         is_prose = element in siblings and element.tag == "p" and _SENTENCE_END.search(blocks[number].text)
-        return element.tag != "h1" and bool(is_prose or is_named_content(number))
+        return element.tag != "h1" and bool((is_prose and is_titled_earlier) or is_named_content(number))
 
     chosen += takewhile(is_named_content, range(chosen[-1] + 1, len(blocks)))
-    headlines = [number for number, block in enumerate(blocks) if block.element.tag == "h1"]
     if set(headlines).isdisjoint(chosen):
         chosen[:0] = sorted(takewhile(is_opening, reversed(range(chosen[0]))))
         chosen[:0] = [number for number in headlines if 0 < chosen[0] - number <= 1 + _BYLINE_BLOCKS][-1:]
