@@ -70,8 +70,11 @@ def mix_sources(
     total_blocks = sum(blocks.values()) if budget is None else ceil(budget / mixing.BLOCK_ROWS)
     max_epochs = 1 if weights is None and budget is None else None
     places = mixing.mix_sources(docs, weights or blocks, total_blocks, max_epochs=max_epochs).where("selected")
-    placed = docs.join(staged(places.select("doc_id", "position"), "mixture"), "doc_id")
-    return placed.orderBy("position").select(DOCUMENT_COLUMNS)
+    placed = docs.join(staged(places.select("doc_id", "position"), "mixture").hint("shuffle_hash"), "doc_id")
+    # Positions have a known range, so the text need not be joined once more just to sample the bounds of a sort.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    part = F.expr(f"int(position div {total_blocks * mixing.BLOCK_ROWS // parts + 1})")
+    return placed.repartitionById(parts, part).sortWithinPartitions("position").select(DOCUMENT_COLUMNS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
