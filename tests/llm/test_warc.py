@@ -2,9 +2,11 @@
 
 import gzip
 import random
+import tracemalloc
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support.compare import assert_same_rows, rows_of
@@ -100,6 +102,44 @@ def test_a_damaged_gzip_member_costs_only_itself_and_never_passes_for_whole():
             assert found in ([blocks[0], None, blocks[2]], blocks)
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 4096])
+def test_records_are_the_same_wherever_the_file_is_cut_into_parts(size):
+    plain = [record(random.Random(seed).randbytes(seed * 3000)) for seed in range(4)]
+    first, second, third, last = map(gzip.compress, plain)
+    for archive in (b"".join(plain)[:-9], first + bytes(5000) + second[:2000] + third + last):
+        parts = (archive[at : at + size] for at in range(0, len(archive), size))
+        found = list(records(parts))
+        assert found == list(records(archive)) and sum(block is not None for _, block in found) == 3
+
+
+def test_memory_does_not_grow_with_the_archive():
+    member = gzip.compress(record(random.Random(1).randbytes(1 << 20)), 0)
+    tracemalloc.start()
+    try:
+        parts = (member[:9000] if number == 150 else member for number in range(200))
+        whole = sum(block is not None for _, block in records(parts))
+        assert whole == 199 and tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_files_larger_than_a_block_and_a_batch_are_read_in_order(spark, tmp_path, settings):
+    settings(files_maxPartitionBytes=10_000, execution_arrow_maxRecordsPerBatch=7)
+    bodies = [random.Random(seed).randbytes(5000) + b"\n\n\r" for seed in range(20)]
+    stored = [record(b"HTTP/1.0 200 OK\r\n\r\n" + body) for body in bodies]
+    files = {
+        "100% plain.warc": b"".join(stored)[:-4],
+        "members.warc.gz": b"".join(map(gzip.compress, stored)),
+        "one member.warc.gz": gzip.compress(b"".join(stored)),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    found = read_archives(spark, str(tmp_path), {"hex": F.lower(F.hex("payload"))})
+    assert "payload" not in found.columns
+    expected = [(f"file:{tmp_path}/{name}", body.hex()) for name in files for body in bodies]
+    assert_same_rows(found.select("archive", "hex"), expected)
+
+
 def test_files_roll_near_their_target_size(spark, tmp_path):
     pages = documents(spark, [(key, None, f"{key} " * (key % 500)) for key in range(1000, 4000)], SCHEMA)
     write_archives(pages.coalesce(1), f"{tmp_path}/crawl", file_bytes=1 << 20)

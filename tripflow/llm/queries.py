@@ -68,7 +68,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = storage.child(storage.scratch_folder(spark, "archives"), "crawl")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder)
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    measured = warc.read_archives(spark, folder).withColumns(measures).drop("payload", "url", "date", "archive")
+    measured = warc.read_archives(spark, folder, measures).drop("url", "date", "archive")
     resolved = warc.resolve_revisits(measured, list(measures))
     return resolved.select("page_id", *measures, "record_type", "refers_to", "status")
 

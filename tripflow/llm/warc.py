@@ -2,14 +2,15 @@
 
 A long record is stored as a first segment and continuation records, which may lie in other files. The reader groups
 them by their origin's identifier, orders them by segment number, checks the total length, and only then removes the
-chunked transfer framing, since a chunk may span segments. Only segments are shuffled.
+chunked transfer framing, since a chunk may span segments. Files stream through their tasks once, and only segments are
+shuffled.
 """
 
 import base64
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
@@ -17,13 +18,14 @@ from math import ceil
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from tripflow.llm.arrays import CHUNK_BYTES, chunks
 from tripflow.llm.frames import column, looked_up, one_row_per_id, staged
+from tripflow.llm.raw_files import read_pieces, streams
 from tripflow.llm.warc_format import HTTP_HEAD, chunked, compressed_record, http_payload, records, whole_number
 from tripflow.sources import storage
 
@@ -40,7 +42,7 @@ _FIELDS = {
 }
 _RECORD = f"""{" string, ".join(_FIELDS)} string, archive string, status string, page_id long, n_segments long,
               payload binary"""
-_SEGMENT = "origin string, number long, archive string, fields map<string, string>, block binary"
+_RECORD_OR_SEGMENT = f"origin string, number long, fields map<string, string>, {_RECORD}"
 
 
 def write_archives(
@@ -87,21 +89,30 @@ def write_archives(
             )
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, measures: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per whole record of the `.warc` and `.warc.gz` files at or below a path.
 
     The columns are record_id, record_type, url, date, refers_to_record, archive, status, page_id, n_segments and
     payload. The payload is the body of an HTTP message, or else the record's block; a revisit has none. `status` is
     `ok`, or says why the payload is null: `damaged`, `missing_segments`, `conflicting_segments`, `wrong_length`,
     `bad_chunks` or `wrong_digest`. A repeated record is returned as often as it is stored, but a repeated segment
-    counts once. A task holds one compressed file at a time, so files must fit in its memory and be under 2 GB.
+    counts once.
+
+    The files are read and inflated once, when this is called, and a task holds a few records of them at a time. What
+    they hold is staged on shared storage. `measures` are columns to compute from `payload` and return in its place,
+    which spares storing any payload but those of segments.
     """
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{warc,warc.gz}"}
-    reader = spark.read.format("binaryFile").options(**options)
-    files = reader.load(storage.literal_pattern(path)).select("path", "content")
-    segments = _mapped(files, _segments, _SEGMENT).repartition("origin")
-    in_order = segments.sortWithinPartitions("origin", "number", "archive")
-    return _mapped(files, _unsegmented, _RECORD).union(_mapped(in_order, _reassembled, _RECORD))
+
+    def measured(table: DataFrame) -> DataFrame:
+        return table if measures is None else table.withColumns(dict(measures)).drop(*{"payload"} - set(measures))
+
+    found = _mapped(read_pieces(spark, path, (".warc", ".warc.gz")), _stored_records, _RECORD_OR_SEGMENT)
+    block, payload = (F.when(F.expr(f"origin IS {test}"), F.col("payload")) for test in ("NOT NULL", "NULL"))
+    found = staged(measured(found.withColumns({"block": block, "payload": payload})), "archived")
+    segments = found.where("origin IS NOT NULL").select("origin", "number", "archive", "fields", "block")
+    in_order = segments.repartition("origin").sortWithinPartitions("origin", "number", "archive")
+    unsegmented = found.where("origin IS NULL").drop("origin", "number", "fields", "block")
+    return unsegmented.unionByName(measured(_mapped(in_order, _reassembled, _RECORD)))
 
 
 def resolve_revisits(archived: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
@@ -158,23 +169,16 @@ def _digest_label(payload: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _stored_records(batches) -> Iterator[tuple[str, dict[str, str], bytes | None, str | None]]:
-    """Each record with its archive and, if it is a segment, the identifier of the record that it belongs to."""
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for fields, block in records(content.as_py()):
-                origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-                yield path, fields, block, origin if "warc-segment-number" in fields else None
-
-
-def _unsegmented(batches) -> Iterator[tuple]:
-    return (_row(path, fields, block, 1) for path, fields, block, origin in _stored_records(batches) if not origin)
-
-
-def _segments(batches) -> Iterator[tuple]:
-    for path, fields, block, origin in _stored_records(batches):
-        if origin:
-            yield origin, whole_number(fields["warc-segment-number"]), path, list(fields.items()), block
+def _stored_records(batches) -> Iterator[tuple]:
+    """A finished row for each unsegmented record. A segment has its origin, number and fields, and its bare block."""
+    for path, parts in streams(batches):
+        for fields, block in records(parts):
+            origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+            if origin and "warc-segment-number" in fields:
+                number = whole_number(fields["warc-segment-number"])
+                yield origin, number, list(fields.items()), *[None] * len(_FIELDS), path, None, None, None, block
+            else:
+                yield None, None, None, *_row(path, fields, block, 1)
 
 
 def _reassembled(batches) -> Iterator[tuple]:

@@ -3,11 +3,11 @@
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 _VERSION, _LINE_END, _BLANK_LINE = b"WARC/1.1", b"\r\n", b"\r\n\r\n"
 _GZIP_MAGIC, _GZIP_WINDOW, _INFLATE_BYTES = b"\x1f\x8b\x08", 31, 1 << 12
-_PADDING = re.compile(rb"\0*")
+_LOOK_BACK_BYTES = 16 << 20
 _HEADER_END = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*chunked", re.I | re.M)
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
@@ -44,48 +44,88 @@ def http_payload(message: bytes) -> bytes | None:
     return None
 
 
-def records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes | None]]:
-    """Each record's fields, named in lower case, and its block. The archive may be plain or gzipped.
+def records(archive: bytes | Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """Each record's fields, named in lower case, and its block. The archive is plain or gzipped, whole or in parts.
 
     A damaged record has no block. Reading goes on at the next version line, or if the compression is damaged at the
-    next gzip member.
+    next gzip member. Parts are taken as they are needed, so memory does not grow with the archive.
     """
-    if not archive.startswith(_GZIP_MAGIC):
-        yield from _plain_records(io.BytesIO(archive))
+    file = _Window([archive] if isinstance(archive, bytes) else archive)
+    if file.read(0, len(_GZIP_MAGIC)) != _GZIP_MAGIC:
+        yield from _plain_records(io.BufferedReader(_Stream(file.from_the_top()), 1 << 16))
         return
     start = 0
-    while start >= 0:
-        members = _Members(archive, start)
+    while start is not None:
+        members = _Members(file, start)
         yield from _plain_records(io.BufferedReader(members, 1 << 16))
-        start = -1 if members.damaged_at is None else archive.find(_GZIP_MAGIC, members.damaged_at + 1)
+        start = None if members.damaged_at is None else file.next_member(members.damaged_at + 1)
 
 
-class _Members(io.RawIOBase):
-    """The inflated bytes of successive gzip members, a little at a time. One that fails leaves its `damaged_at`."""
+class _Window:
+    """A file's bytes as they stream by. The latest are kept, as a cut member fails only within those that follow it."""
+
+    def __init__(self, parts: Iterable[bytes]):
+        self._parts, self._kept, self._first = filter(None, parts), bytearray(), 0
+
+    def read(self, at: int, size: int = _INFLATE_BYTES) -> bytearray:
+        """The bytes at an offset that has been reached; fewer than `size` only at the end of the file."""
+        while self._first + len(self._kept) < at + size and (part := next(self._parts, None)):
+            forgotten = max(at - self._first - _LOOK_BACK_BYTES, 0)
+            del self._kept[:forgotten]
+            self._first += forgotten
+            self._kept += part
+        return self._kept[at - self._first : at - self._first + size]
+
+    def from_the_top(self) -> Iterator[bytes]:
+        yield bytes(self._kept)
+        yield from self._parts
+
+    def next_member(self, at: int) -> int | None:
+        at = max(at, self._first)
+        while len(part := self.read(at)) >= len(_GZIP_MAGIC):
+            if _GZIP_MAGIC in part:
+                return at + part.index(_GZIP_MAGIC)
+            at += len(part) - len(_GZIP_MAGIC) + 1
+        return None
+
 
-    def __init__(self, archive: bytes, start: int):
-        self._parts, self._ready, self.damaged_at = self._inflated(archive, start), memoryview(b""), None
+class _Stream(io.RawIOBase):
+    """Successive parts as one file."""
+
+    def __init__(self, parts: Iterator[bytes]):
+        self._parts, self._ready = filter(None, parts), memoryview(b"")
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer) -> int:
-        self._ready = self._ready or memoryview(next(filter(None, self._parts), b""))
+        self._ready = self._ready or memoryview(next(self._parts, b""))
         size = min(len(buffer), len(self._ready))
         buffer[:size], self._ready = self._ready[:size], self._ready[size:]
         return size
 
-    def _inflated(self, archive: bytes, at: int) -> Iterator[bytes]:
+
+class _Members(_Stream):
+    """The inflated bytes of successive gzip members, a little at a time. One that fails leaves its `damaged_at`."""
+
+    def __init__(self, file: _Window, start: int):
+        super().__init__(self._inflated(file, start))
+        self.damaged_at = None
+
+    def _inflated(self, file: _Window, at: int) -> Iterator[bytes]:
         """The end of each member is held back until its checksum has passed, so no altered record seems whole."""
-        while at < len(archive):
+        while part := file.read(at):
+            if not part[0]:
+                at += len(part) - len(part.lstrip(b"\0"))
+                continue
             self.damaged_at, member, held = at, zlib.decompressobj(_GZIP_WINDOW), b""
             while not member.eof:
-                if not (part := archive[at : at + _INFLATE_BYTES]):
-                    raise EOFError
+                if not (part := file.read(at)):
+                    raise zlib.error("The file ends within a member")
                 yield held[:-_INFLATE_BYTES]
                 held = held[-_INFLATE_BYTES:] + member.decompress(part)
                 at += len(part) - len(member.unused_data)
-            self.damaged_at, at = None, _PADDING.match(archive, at).end()
+            self.damaged_at = None
             yield held
 
 
@@ -101,7 +141,7 @@ def _plain_records(stream) -> Iterator[tuple[dict[str, str], bytes | None]]:
             elif line.strip() and not lost:
                 lost = True
                 yield {}, None
-    except (EOFError, zlib.error):
+    except zlib.error:
         if fields or not lost:
             yield fields, None
 
