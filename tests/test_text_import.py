@@ -82,6 +82,22 @@ def test_a_file_with_cut_lines_and_quoted_breaks_is_split_and_read_once(spark, t
     assert len(rows.inputFiles()) > 10
 
 
+@pytest.mark.parametrize("by_header", [False, True])
+def test_each_file_may_have_its_own_line_ends(spark, tmp_path, settings, by_header):
+    settings(files_maxPartitionBytes=700, files_openCostInBytes=0)
+    good = [(f"n{number}", number, "two\nlines" if number % 40 == 7 else "x") for number in range(120)]
+    lines = [csv_line(dict(zip(NOTES.names, row)), NOTES) for row in good]
+    ends = {"feed.csv": "\n", "both.csv": "\r\n", "return.csv": "\r"}
+    for name, end in ends.items():
+        (tmp_path / name).write_bytes(end.join(['"name",size,note', *lines[:5], CUT, *lines[5:], ""]).encode())
+    write_lines(tmp_path / "stray.csv", ["name,size,note", "a\rb,1,x"])
+
+    rows, findings = import_text(TextFiles(spark, str(tmp_path)), NOTES, by_header=by_header)
+    expected = [("a\rb", 1, "x", "stray.csv"), *((*row, name) for name in ends for row in good)]
+    assert_same_rows(rows.drop("arrived_at"), expected)
+    assert_same_rows(findings.quarantine, [(name, 7, "bad_quotes", CUT) for name in ends])
+
+
 def test_a_glob_and_a_compressed_file_are_read(spark, tmp_path):
     write_lines(tmp_path / "other.csv", ["name,size,note", "b,2,y"])
     (tmp_path / "part.csv.gz").write_bytes(gzip.compress(b"name,size,note\na,1,x"))

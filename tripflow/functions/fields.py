@@ -38,6 +38,11 @@ def has_odd_quotes(line: str) -> str:
     return f"""(contains({line}, '"') AND (octet_length({line}) - octet_length(replace({line}, '"', ''))) % 2 = 1)"""
 
 
+def has_bare_return(line: str) -> str:
+    """True if more text follows a carriage return outside quotes, as in a file whose lines end in nothing else."""
+    return rf"""({line} RLIKE r'^(?:"[^"]*+"|[^"\r]++)*+\r++[^\r]')"""
+
+
 def is_surely_sound(line: str, sql_types: Iterable[str]) -> str:
     """One match for a whole line: it is well quoted, has a field per type, and its numbers are plain and not huge."""
     numbers = {kind: f'(?:{number}|"(?:{number})?"|)' for kind, number in _SURELY_IN_RANGE.items()}

@@ -23,16 +23,20 @@ _COMPRESSED = "r'[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
 
 @dataclass(frozen=True)
 class TextFiles:
-    """The visible files at or below a path or glob: all, those whose name fits `pattern`, or the paths in `only`."""
+    """The visible files at or below a path or glob: all, those whose name fits `pattern`, or the paths in `only`.
+
+    Only a line feed ends a line, unless `any_line_end` lets a carriage return do so too.
+    """
 
     spark: SparkSession
     path: str
     pattern: str | None = None
     only: Sequence[str] | None = None
+    any_line_end: bool = False
 
     def named(self, file_paths: Sequence[str]) -> "TextFiles":
         """The files whose lines have one of these values of `file_path`."""
-        root = self._root()
+        root = self.root()
         return replace(self, only=[storage.child(root, name) for name in file_paths])
 
     def block_lines(self) -> DataFrame:
@@ -42,8 +46,9 @@ class TextFiles:
         lines first, because a second read of the files could cut them into other blocks.
         """
         sources = list(map(storage.literal_pattern, self.only or ())) or storage.as_pattern(self.spark, self.path)
-        text = self.spark.read.text(sources, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=self.pattern)
-        uri, root_segments = "_metadata.file_path", self._root().count("/") + 1
+        line_end = None if self.any_line_end else "\n"
+        text = self.spark.read.text(sources, lineSep=line_end, recursiveFileLookup=True, pathGlobFilter=self.pattern)
+        uri, root_segments = "_metadata.file_path", self.root().count("/") + 1
         relative = f"substring({uri}, length(substring_index({uri}, '/', {root_segments})) + 2)"
         file_path = f"if(contains({uri}, '%'), {paths.unescaped_uri(relative)}, {relative})"
         # Spark's listing hides all such names but those that look like a partition, such as `_run=1`.
@@ -58,7 +63,7 @@ class TextFiles:
             "_metadata.file_size AS file_size",
         )
 
-    def _root(self) -> str:
+    def root(self) -> str:
         """The folder that `file_path` is relative to."""
         root = storage.absolute(self.spark, self.path)
         if not storage.exists(self.spark, self.path):

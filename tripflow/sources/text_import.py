@@ -3,12 +3,14 @@
 The pass reads each block on its own and assumes the usual: every line is a record, and every file has the same header
 as the first. A line that is surely sound is stored as typed columns. Any other is stored as text, and only those few
 go through the full rules of `operators.records`. The stored lines also show where an assumption failed: a file has
-another header, or a quoted field holds a line that looks like a record. Only such a file is read a second time.
+another header or other line ends, or a quoted field holds a line that looks like a record. Only such a file is read a
+second time.
 """
 
 import csv
 import json
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -62,7 +64,8 @@ class ImportedText(NamedTuple):
 def import_text(files: TextFiles, feed: Feed, folder: str | None = None, by_header: bool = False) -> ImportedText:
     """Stage the files' records in a folder, in place of an earlier import. See `records.parse_records` for the rules.
 
-    Lines end in a line feed, with or without a carriage return before it.
+    Lines end in a line feed, with or without a carriage return before it. Where a file's header ends in a carriage
+    return alone, all three end a line, and within quotes they become line feeds.
     """
     spark = files.spark
     folder = folder or storage.scratch_folder(spark, "import")
@@ -77,14 +80,19 @@ def import_text(files: TextFiles, feed: Feed, folder: str | None = None, by_head
     offsets = block_offsets(stored)
     doubtful = numbered(stored.where("line_text IS NOT NULL"), offsets)
     expected_header = F.expr(_header_text()) == header if by_header else F.lit(True)
-    irregular = offsets.join(doubtful.where("line_no = 1").where(expected_header), "file_path", "left_anti")
-    irregular = irregular.select("file_path")
+    flags = expected_header.alias("expected"), F.expr(f"{fields.has_bare_return('line_text')} AS bare_returns")
+    headers = offsets.join(doubtful.where("line_no = 1").select("file_path", *flags), "file_path", "left").fillna(False)
+    irregular = headers.where("bare_returns OR NOT expected").select("file_path", "bare_returns")
     if has_odd_lines:
-        irregular = irregular.union(_files_settled_too_early(doubtful.withColumn("_width", F.lit(len(names)))))
-    read_again = sorted(name for (name,) in irregular.distinct().collect())
+        too_early = _files_settled_too_early(doubtful.withColumn("_width", F.lit(len(names))))
+        irregular = irregular.union(too_early.withColumn("bare_returns", F.lit(False)))
+    bare_returns = dict(irregular.groupBy("file_path").agg(F.max("bare_returns")).collect())
+    read_again = sorted(bare_returns)
     storage.write_note(spark, storage.child(folder, _READ_AGAIN), json.dumps(read_again))
-    if read_again:
-        doubtful = _except_files(doubtful, read_again).union(read_lines(files.named(read_again)))
+    doubtful = _except_files(doubtful, read_again)
+    for any_line_end in set(bare_returns.values()):
+        alike = files.named([name for name in read_again if bare_returns[name] == any_line_end])
+        doubtful = doubtful.union(read_lines(replace(alike, any_line_end=any_line_end)))
     parsed = records.parse_records(doubtful, feed, by_header, has_odd_lines)
     parsed = parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
     parsed = replace_table(parsed, storage.child(folder, "records"))
@@ -111,7 +119,7 @@ def _settled(lines: DataFrame, feed: Feed, header: str, names: list[str]) -> Dat
     """Replace the text of each line that is surely sound under this header with its typed `record`."""
     line = fields.without_return("line_text")
     is_sound = F.expr(fields.is_surely_sound(line, (feed.columns.get(name, "string") for name in names)))
-    is_record = is_sound & (F.expr(line) != header) & F.expr(f"trim({line}) != ''")
+    is_record = is_sound & (F.expr(line) != header) & F.expr(f"trim({line}) != '' AND NOT contains({line}, chr(13))")
     split = lines.withColumn("fields", F.when(is_record, F.expr(fields.split_fields(line))))
 
     def value(name: str, kind: str) -> str:
