@@ -11,6 +11,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
@@ -32,6 +33,7 @@ from tripflow.sources import storage
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 _MAX_SEGMENT_BYTES, _HEADER_BYTES = 8 << 20, 400
+_RENAMES_AT_ONCE = 32
 
 _FIELDS = {
     "record_id": "warc-record-id",
@@ -82,11 +84,7 @@ def write_archives(
     writer = members.select(F.col("member").cast("string")).write
     writer = writer.option("maxRecordsPerFile", ceil(file_bytes / (record_bytes + _HEADER_BYTES)))
     writer.text(folder, compression="none", lineSep="\0")
-    for name in storage.entry_names(spark, folder):
-        if name.startswith("part-"):
-            storage.rename(
-                spark, storage.child(folder, name), storage.child(folder, name.removesuffix(".txt") + ".warc.gz")
-            )
+    _name_as_archives(spark, folder)
 
 
 def read_archives(spark: SparkSession, path: str, measures: Mapping[str, Column] | None = None) -> DataFrame:
@@ -131,6 +129,13 @@ def resolve_revisits(archived: DataFrame, inherited: Sequence[str] = ("payload",
     return others.withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
 
 
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Spark's writer fixes the extension. Each rename is a round trip to storage, so many are under way at once."""
+    parts = [storage.child(folder, name) for name in storage.entry_names(spark, folder) if name.startswith("part-")]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(lambda part: storage.rename(spark, part, part.removesuffix(".txt") + ".warc.gz"), parts))
+
+
 def _revisits(payloads: DataFrame) -> DataFrame:
     """(page_id, original) for the pages that are revisits. Equality goes by SHA-256, as SHA-1 collisions are known."""
     large = payloads.where("digest IS NOT NULL")
