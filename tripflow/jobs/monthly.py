@@ -1,22 +1,21 @@
 """Training and scoring once per month of arrivals. The two run independently and meet only in the model folder."""
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.models.cells import cell_moments, pairwise_cells
+from tripflow.jobs.monthly_cells import monthly_cells
 from tripflow.models.least_squares import CELL_ROWS
 from tripflow.models.refits import solve_running_cells
 from tripflow.models.scoring import PREDICTION, score_by_version, versions_at_month_end
 from tripflow.models.store import VERSION, VERSION_SCHEMA, ModelStore
-from tripflow.operators.cleaning import clean_rows, usable_rows
+from tripflow.operators.cleaning import clean_rows
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.operators.slicing import arrived_in, by_month, due_months, in_passes, with_history, with_month
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
-from tripflow.plans.period import ALWAYS, SLICE, Arrivals, Period, is_one_of, month_start
+from tripflow.plans.period import ALWAYS, SLICE, Period, is_one_of, month_start
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, read_table, replace_slices
@@ -48,7 +47,8 @@ def train_monthly(
     due = due_months(inputs, log.coverage(arrivals=inputs), period)
     if due:
         history = {month: arrived for month, arrived in arrivals.items() if month <= due[-1]}
-        cells = _monthly_cells(spark, table, history, model_folder, recipe)
+        moments = storage.child(model_folder, "monthly_moments")
+        cells = monthly_cells(spark, table, history, moments, recipe, pairwise=True)
         # A month without usable rows gets an empty cell, so that it has a version too.
         months = local_table(spark, [(month, 0.0) for month in due], f"{SLICE} date, {CELL_ROWS} double")
         cells = cells.unionByName(months, allowMissingColumns=True)
@@ -58,21 +58,6 @@ def train_monthly(
     return store.slice_fits()
 
 
-def _monthly_cells(
-    spark: SparkSession, table: Manifest, arrivals: dict[date, Arrivals], model_folder: str, recipe: Recipe
-) -> DataFrame:
-    """Bring the stored cells of these months up to date and return them."""
-    path = storage.child(model_folder, "monthly_moments", storage.fingerprint(recipe.ranges, recipe.formula))
-    log = RunLog(spark, path, "sum")
-    stale = due_months(arrivals, log.coverage(arrivals=arrivals))
-    rows = with_month(usable_rows(table.read_months(stale).where(arrived_in(stale)), recipe), ARRIVED_AT)
-    cells = pairwise_cells(cell_moments(rows, recipe.formula, [SLICE]), recipe.formula, [SLICE])
-    if stale:
-        replace_slices(cells, path, stale)
-        log.record_months(stale, arrivals)
-    return read_table(spark, path, cells.schema).where(is_one_of(arrivals))
-
-
 def score_monthly(
     spark: SparkSession,
     data_path: str,

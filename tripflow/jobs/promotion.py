@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import clock
+from tripflow.jobs.monthly_cells import monthly_cells
 from tripflow.models.least_squares import FIT_SCHEMA
 from tripflow.models.refits import fit_on_other_months
 from tripflow.models.scoring import coefficients_by_version
 from tripflow.models.store import ModelStore
-from tripflow.models.validation import cells_by_arrival_month, errors_on_cells
+from tripflow.models.validation import errors_on_cells
 from tripflow.plans import Recipe
 from tripflow.plans.period import SLICE, is_one_of, month_end
 from tripflow.plans.taxi import TAXI
@@ -36,18 +37,23 @@ def promote_monthly(
     A month's candidate is fitted on all earlier months, and is promoted if its RMSE on the month's own rows exceeds the
     current version's by at most `tolerance`. The first always is. Decisions are stored with their candidates before any
     is published, so after a stop the versions that were tested are the ones that get published. Both errors follow
-    from the month's moments, so the rows are read once, and not at all while no month is due.
+    from each month's moments, which are kept beside the models, so a run opens only the files of months that are new
+    or have gained rows.
     """
     storage.require_paths(data_path=data_path, model_folder=model_folder)
+    now = now or clock.now()
     store, log = ModelStore(spark, model_folder, recipe), storage.child(model_folder, "decisions")
     last_decided = _decisions(spark, log).agg(F.max(SLICE)).first()[0]
     if last_decided:
         _publish_promoted(store, log)
     table = Manifest(spark, data_path, recipe.imported, model_folder)
-    months = [month for month in monthly_arrivals(table) if month_end(month) <= (now or clock.now())]
-    due = [month for month in months if month > (last_decided or date.min)]
-    current = _decisions(spark, log).where("promoted").orderBy(F.desc(SLICE)).limit(1)
-    decisions = list(_decide(table.read_months(months), due, current, recipe, tolerance)) if due else []
+    arrivals = {month: rows for month, rows in monthly_arrivals(table).items() if month_end(month) <= now}
+    due, decisions = [month for month in arrivals if month > (last_decided or date.min)], []
+    if due:
+        moments = storage.child(model_folder, "tested_moments")
+        cells = monthly_cells(spark, table, arrivals, moments, recipe, pairwise=False)
+        current = _decisions(spark, log).where("promoted").orderBy(F.desc(SLICE)).limit(1)
+        decisions = list(_decide(cells, due, current, recipe, tolerance))
     if decisions:
         local_table(spark, decisions, _DECISION_SCHEMA).coalesce(1).write.parquet(storage.new_child(log))
         _publish_promoted(store, log)
@@ -55,12 +61,12 @@ def promote_monthly(
     return _decisions(spark, log).select(SLICE, F.col("rows_used").alias("train_rows"), *measures)
 
 
-def _decide(table: DataFrame, due: list[date], current: DataFrame, recipe: Recipe, tolerance: float) -> Iterator[tuple]:
+def _decide(cells: DataFrame, due: list[date], current: DataFrame, recipe: Recipe, tolerance: float) -> Iterator[tuple]:
     """Every candidate, and the `current` one, is tested on all due months from its own on, which are few."""
-    rows, cells = cells_by_arrival_month(table, recipe)
+    rows = local_table(cells.sparkSession, [], recipe.imported.schema)
     candidates = fit_on_other_months(cells, recipe.formula).where(is_one_of(due))
     fits = {fit.pop(SLICE): fit for fit in candidates.union(current.select(candidates.columns)).toArrow().to_pylist()}
-    known = local_table(table.sparkSession, [(m, *fit.values()) for m, fit in fits.items()], f"fit date, {FIT_SCHEMA}")
+    known = local_table(cells.sparkSession, [(m, *fit.values()) for m, fit in fits.items()], f"fit date, {FIT_SCHEMA}")
     coefficients = coefficients_by_version(rows, known.selectExpr("fit", "inline(terms)"), recipe.formula, ["fit"])
     trials = coefficients.selectExpr("*", f"explode(sequence(fit, DATE '{max(due)}', INTERVAL '1' MONTH)) AS {SLICE}")
     measured = errors_on_cells(cells.where(is_one_of(due)).join(trials, SLICE), recipe.formula, ["fit", SLICE])
