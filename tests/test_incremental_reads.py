@@ -15,7 +15,7 @@ from tests.support.rows import TABLES, arrow_table, deliver, deliver_model, mont
 from tests.test_recurring_jobs import Stopped, arriving, files_in, picked_up, stopping_before_the_record
 from tests.test_streaming import forget_last_commit
 from tripflow.jobs.joined_table import backfill_joined, grow_joined, read_grown
-from tripflow.jobs.landing import import_new_files
+from tripflow.jobs.landing import backfill_tree, import_new_files
 from tripflow.jobs.monthly import score_and_retrain_monthly, score_monthly, train_monthly
 from tripflow.jobs.prepare import prepare
 from tripflow.jobs.promotion import promote_monthly
@@ -23,6 +23,7 @@ from tripflow.jobs.scheduled import analyse_on_schedule, failures_by_halving
 from tripflow.jobs.upsert import upsert_predictions
 from tripflow.models.store import ModelStore
 from tripflow.plans.taxi import FARES, RIDES, TAXI, TRIPS
+from tripflow.sources.line_tree import read_landed
 from tripflow.sources.text_import import Findings
 from tripflow.streaming import Pace
 from tripflow.streaming.pace import wait_for
@@ -81,6 +82,50 @@ def test_nothing_new_opens_no_file_and_a_new_file_only_those_of_its_month(spark,
         assert run_all(2) == [4, 3, 3, 2, 1]
 
 
+def test_the_gate_decides_a_new_month_without_the_files_of_unchanged_ones(spark, tmp_path):
+    def land(number: int, tip: float) -> str:
+        return deliver(tmp_path, "train_rides", [arriving(number, tip_amount=tip)])
+
+    def decided() -> list[tuple]:
+        return rows_of(promote_monthly(spark, rides, f"{tmp_path}/gated"))
+
+    rides, _ = land(1, 1.0), land(2, 3.0)
+    february = (month(2), 1, 1, 2.0, None, None, True)
+    assert_same_rows(decided(), [february])
+    with unreadable([Path(rides, "part-0000.parquet")]):
+        land(2, 8.0)
+        land(3, 5.0)
+        assert_same_rows(decided(), [february, (month(3), 3, 1, 1.0, month(2), 4.0, True)])
+
+
+def test_the_copy_opens_only_files_that_are_new_or_rewritten_whatever_their_date(spark, tmp_path):
+    source, target, runs = tmp_path / "in é%20", f"{tmp_path}/landed", f"{tmp_path}/runs"
+    scheduled = "'copy' AS activity", "DATE '2016-03-01' AS slice_start", "'Succeeded' AS run_status"
+    spark.range(1).selectExpr(*scheduled, "TIMESTAMP_NTZ '2016-03-20' AS started_at").write.parquet(runs)
+
+    def land(name: str, text: str, number: int, day: int) -> Path:
+        (file := source / name).parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
+        dated([file], datetime(2016, number, day))
+        return file
+
+    def copy() -> list[tuple]:
+        return sorted(rows_of(backfill_tree(spark, str(source), target, runs, months_per_pass=1)))
+
+    land("a/1.csv", "x\ny\n", 1, 9)
+    untouched = [land("a b/2%.csv", "z\n", 2, 9), land("covered.csv", "c\n", 3, 9), land("_run=1/3.csv", "h\n", 2, 9)]
+    with stopping_before_the_record(after=1):
+        copy()
+    with unreadable(untouched):
+        assert copy() == [("a/1.csv", month(1), 1, 2)]
+        assert copy() == []
+        land("a/1.csv", "new\n", 1, 10)
+        land("old date.csv", "w\n", 1, 2)
+        assert copy() == [("a/1.csv", month(1), 1, 1), ("old date.csv", month(1), 1, 1)]
+    expected = [("a/1.csv", 1, "new"), ("a b/2%.csv", 1, "z"), ("old date.csv", 1, "w")]
+    assert_same_rows(read_landed(spark, target).drop("arrived_at"), expected)
+
+
 @pytest.mark.parametrize("job", ["stream", "schedule"])
 def test_an_hour_opens_only_the_files_with_a_partner_and_appends_its_pairs(spark, tmp_path, job):
     output, start = f"{tmp_path}/joined", datetime(2016, 1, 6)

@@ -70,7 +70,7 @@ def report(spark: SparkSession, name: str, data_dir: str, output: str | None = N
 
 COMMANDS = {
     "copy": landing.copy_tree,
-    "backfill-copy": landing.backfill_copy,
+    "backfill-copy": landing.backfill_tree,
     "import-new": landing.import_new_files,
     "account": accounting.account_for_tree,
     "prepare": prepare.prepare,

@@ -10,10 +10,14 @@ from tripflow.plans import Recipe
 from tripflow.plans.period import SLICE, is_one_of
 from tripflow.plans.taxi import TAXI
 from tripflow.sources import storage
-from tripflow.sources.line_tree import TextFiles, land_files, read_landed
+from tripflow.sources.columnar import read_table
+from tripflow.sources.line_tree import TextFiles, land_files, read_landed, read_lines
+from tripflow.sources.manifest import IDENTITY, IDENTITY_SCHEMA, list_files
 from tripflow.sources.run_log import FinishedSlice, RunLog
 from tripflow.sources.text_intake import TextIntake
 
+_COPIED_SCHEMA = f"{IDENTITY_SCHEMA}, line_count bigint"
+
 
 def copy_tree(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Land every line of every file below `source` unchanged, and return the landed table.
@@ -54,6 +58,46 @@ def backfill_copy(
     return uncovered.selectExpr("file_path", SLICE, f"int({run_order}) AS run_order", "line_count")
 
 
+def backfill_tree(
+    spark: SparkSession, source: str, target: str, scheduler_runs: str | None = None, months_per_pass: int | None = None
+) -> DataFrame:
+    """Land only the files below `source` that no run has covered, newest month first, without opening any other.
+
+    A file belongs to the month in which it was last written. It is covered by a successful `copy` run in the table
+    `scheduler_runs` that started once the file was there, or if this job has landed it with the same size and time. So
+    a file that turns up with an old date is still landed, and a rewritten one replaces its copy. Files are noted after
+    their lines are stored: a stop in between repeats one pass. Returns the landed files with their order and size.
+    """
+    storage.require_paths(source=source, target=target)
+    storage.require_apart(spark, target, source)
+    tree, log, noted = TextFiles(spark, source), RunLog(spark, target, "copy"), storage.child(target, "_copied")
+
+    def copied() -> DataFrame:
+        return read_table(spark, noted, _COPIED_SCHEMA, missing_ok=True, recursive=True)
+
+    file_path = F.substr("file", F.lit(len(tree.root()) + 2))
+    listed = list_files(spark, source).withColumns({"file_path": file_path, SLICE: F.expr(clock.month_of("modified"))})
+    until = by_month({month: clock.time_literal(time) for month, time in log.scheduled(scheduler_runs).items()})
+    listed = listed.where(f"NOT {paths.is_hidden('file_path')} AND coalesce(modified > {until}, true)")
+    uncovered = storage.materialized(listed.join(copied(), IDENTITY, "left_anti"))
+
+    newest_first = sorted((month for (month,) in uncovered.select(SLICE).distinct().collect()), reverse=True)
+    for months in in_passes(newest_first, months_per_pass):
+        files = uncovered.where(is_one_of(months))
+        with storage.scratch_scope(spark):
+            names = [name for (name,) in files.select("file_path").collect()]
+            lines = read_lines(tree.named(names), keep_carriage_returns=False)
+            land_files(lines, target)
+            sizes = lines.groupBy("file_path").agg(F.count("*").alias("line_count"))
+            files = storage.materialized(files.join(sizes, "file_path", "left").fillna({"line_count": 0}))
+        totals = files.groupBy(SLICE).agg(F.max("modified"), F.count("*"), F.sum("line_count")).collect()
+        log.record({month: FinishedSlice(last, {"files": count, "lines": size}) for month, last, count, size in totals})
+        files.select(*IDENTITY, "line_count").write.parquet(storage.new_child(noted))
+    run_order = by_month({month: str(order) for order, month in enumerate(newest_first, start=1)})
+    landed = uncovered.join(copied(), IDENTITY)
+    return landed.selectExpr("file_path", SLICE, f"int({run_order}) AS run_order", "line_count")
+
+
 def import_new_files(
     spark: SparkSession, source: str, target: str, feed_name: str = "joined", recipe: Recipe = TAXI
 ) -> int:

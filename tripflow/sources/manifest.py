@@ -20,9 +20,9 @@ from tripflow.sources.formats import declared_columns
 URI = "_uri"
 ARRIVAL_MONTH = clock.slice_start(ARRIVED_AT, "month")
 
-_IDENTITY = ["file", "size", "modified"]
-_IDENTITY_SCHEMA = "file string, size bigint, modified timestamp_ntz"
-_ENTRY_SCHEMA = f"""{_IDENTITY_SCHEMA}, generation int, {SLICE} timestamp_ntz, rows bigint,
+IDENTITY = ["file", "size", "modified"]
+IDENTITY_SCHEMA = "file string, size bigint, modified timestamp_ntz"
+_ENTRY_SCHEMA = f"""{IDENTITY_SCHEMA}, generation int, {SLICE} timestamp_ntz, rows bigint,
                     first_arrival timestamp_ntz, last_arrival timestamp_ntz"""
 
 
@@ -39,7 +39,7 @@ def list_files(spark: SparkSession, path: str, pattern: str | None = None) -> Da
     """(file, size, modified) of the visible files at or below a path that are not empty. None of them is opened."""
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern or "*")
     modified = clock.wall_clock("modificationTime", "timestamp")
-    return reader.load(storage.as_pattern(spark, path)).selectExpr("path", "length", modified).toDF(*_IDENTITY)
+    return reader.load(storage.as_pattern(spark, path)).selectExpr("path", "length", modified).toDF(*IDENTITY)
 
 
 class Manifest:
@@ -68,18 +68,18 @@ class Manifest:
             return read_table(spark, folder, _ENTRY_SCHEMA, missing_ok=True, recursive=True)
 
         listed = list_files(spark, path)
-        new = (listed.join(stored(), _IDENTITY, "left_anti") if generation > 1 else listed).collect()
+        new = (listed.join(stored(), IDENTITY, "left_anti") if generation > 1 else listed).collect()
         if new:
             rows = self._read([row.file for row in new])
             if on_new:
                 on_new(rows, generation)
-            entries = local_table(spark, new, _IDENTITY_SCHEMA).join(_summaries(rows, slice_start), "file", "left")
+            entries = local_table(spark, new, IDENTITY_SCHEMA).join(_summaries(rows, slice_start), "file", "left")
             # All entries of a file lie in one part, so a write that is cut short leaves no file half noted.
             entries = entries.withColumn("generation", F.lit(generation)).repartition("file")
             entries.write.parquet(storage.child(folder, str(generation)))
         self.entries = stored().where(f"{SLICE} IS NOT NULL")
         if generation > 1:
-            self.entries = self.entries.join(listed, _IDENTITY, "left_semi")
+            self.entries = self.entries.join(listed, IDENTITY, "left_semi")
 
     @cached_property
     def tallies(self) -> list[Tally]:

@@ -60,11 +60,15 @@ class RunLog:
             (month, run.covered_until if rows_now.get(month, run.input_rows) == run.input_rows else datetime.min)
             for month, run in self.finished().items()
         ]
-        if scheduler_runs:
-            runs = self._spark.read.schema(_SCHEDULER_SCHEMA).parquet(scheduler_runs)
-            successes = runs.where((F.col("activity") == self._activity) & (F.col("run_status") == "Succeeded"))
-            covered += map(tuple, successes.groupBy("slice_start").agg(F.max("started_at")).collect())
-        return dict(sorted(covered))
+        return dict(sorted([*covered, *self.scheduled(scheduler_runs).items()]))
+
+    def scheduled(self, scheduler_runs: str | None) -> dict[date, datetime]:
+        """For each slice, the start of its last successful run in an outside scheduler's log, if there is one."""
+        if not scheduler_runs:
+            return {}
+        runs = self._spark.read.schema(_SCHEDULER_SCHEMA).parquet(scheduler_runs)
+        successes = runs.where((F.col("activity") == self._activity) & (F.col("run_status") == "Succeeded"))
+        return dict(successes.groupBy("slice_start").agg(F.max("started_at")).collect())
 
     def record(self, runs: Mapping[date, FinishedSlice]) -> None:
         if runs:

@@ -25,7 +25,7 @@ def start_ingest(
 ) -> list[StreamingQuery]:
     """Append each feed's sound lines, typed and with their file, to `output/<feed>`, and the rest to a quarantine.
 
-    `lines_path` is a table of numbered lines that only grows, such as `backfill_copy` lands. Every table has its own
+    `lines_path` is a table of numbered lines that only grows, such as `backfill_tree` lands. Every table has its own
     query and checkpoint, which gives each the exactly-once guarantee of Spark's file sink.
     """
     storage.require_paths(lines_path=lines_path, output=output)
