@@ -121,22 +121,29 @@ def test_two_thousand_and_one_levels_are_fitted_by_every_learner(spark):
     assert score_with_forest(rows, fit_forest(rows, SMALL, ForestSettings(trees=1, max_depth=1)), SMALL).count() == 4002
 
 
-def test_limits_on_memory_are_settings_that_fail_loudly_and_spare_the_widest_predictor(spark):
+def test_limits_on_memory_are_settings_that_fail_loudly_and_spare_the_two_widest_predictors(spark):
     recipe = replace(TAXI, formula=replace(TAXI.formula, max_terms=12, max_cells=20, max_levels=5))
     rides = [
-        ride(medallion=cab, vendor_id=f"V{n}", payment_type=f"P{n * (cab == 'two wide')}")
+        ride(medallion=cab, vendor_id=f"V{n}", payment_type=f"P{n * (cab == 'two wide')}", pickup_hour=float(n))
         for cab, levels in (("narrow", 1), ("one wide", 14), ("two wide", 7), ("many cells", 30))
         for n in range(levels)
     ]
     rows = frame(spark, "train_rides", rides)
-    for attempt, setting in ((fit_linear, "max_terms"), (design_matrix, "max_levels")):
+    factors = (*recipe.formula.factors, "pickup_hour")
+    three_wide = replace(recipe, formula=replace(recipe.formula, categorical=factors, max_cells=3 * 7))
+    refused = (
+        (fit_linear, three_wide, "max_terms"),
+        (diagnostics.coefficient_errors, recipe, "max_terms"),
+        (design_matrix, recipe, "max_levels"),
+    )
+    for attempt, too_large, setting in refused:
         with pytest.raises(ValueError, match=setting):
-            attempt(rows.where("medallion = 'two wide'"), recipe)
+            attempt(rows.where("medallion = 'two wide'"), too_large)
     with pytest.raises(PySparkException, match="'many cells'} has more combinations"):
         fit_per_group(rows.where("medallion = 'many cells'"), recipe, ["medallion"]).collect()
-    fits = fit_per_group(rows.where("medallion IN ('narrow', 'one wide')"), recipe, ["medallion"])
+    fits = fit_per_group(rows.where("medallion != 'many cells'"), recipe, ["medallion"])
     intercepts = coefficient_rows(fits, ["medallion"]).where("term = 'intercept'").select("medallion", "estimate")
-    assert_same_rows(intercepts, [("narrow", 2.0), ("one wide", 2.0)])
+    assert_same_rows(intercepts, [("narrow", 2.0), ("one wide", 2.0), ("two wide", 2.0)])
 
 
 def test_measures_that_divide_by_zero_are_null(spark):

@@ -41,8 +41,13 @@ def fit_summary(table: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def coefficient_errors(table: DataFrame, recipe: Recipe) -> DataFrame:
-    """Every coefficient with its classical standard error and t value, which are null for a dependent term."""
+    """Every coefficient with its classical standard error and t value, which are null for a dependent term.
+
+    Standard errors need a dense inverse, so the terms beside the widest predictor must be within `max_terms`.
+    """
     fit = collect_fit(cell_moments(usable_rows(table, recipe), recipe.formula), recipe.formula)
+    if np.isnan(fit.unit_variance).all():
+        raise ValueError(f"Standard errors of {recipe.formula} need a larger max_terms, as two predictors are wide")
     error_variance = _ratio(fit.squared_error[0], fit.rows[0] - fit.independent.sum())
     rows = []
     for k in np.flatnonzero(~fit.baseline[0] & (fit.rows[0] > 0)):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import clock
 from tripflow.functions.values import computed_once, quoted
-from tripflow.models import least_squares, solvers, wide_factor
+from tripflow.models import crossed_factors, least_squares, solvers, wide_factor
 from tripflow.models.cells import cell_moments, merge_cells, pairwise_cells
 from tripflow.models.least_squares import (
     CELL_ROWS,
@@ -31,7 +31,7 @@ from tripflow.plans.period import SLICE, is_one_of, month_start
 from tripflow.sources.storage import materialized
 
 # Tasks get the solver with their function, so executors need no copy of the library.
-for module in (least_squares, solvers, wide_factor, sys.modules[Formula.__module__]):
+for module in (crossed_factors, least_squares, solvers, wide_factor, sys.modules[Formula.__module__]):
     cloudpickle.register_pickle_by_value(module)
 
 

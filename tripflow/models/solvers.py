@@ -1,6 +1,6 @@
-"""From tables of cells to fits: many narrow ones side by side, and a wide one by block elimination.
+"""From tables of cells to fits: many narrow ones side by side, and a wide one by a solver that keeps it sparse.
 
-Tasks receive this module by value, together with the two that do the algebra.
+Tasks receive this module by value, together with those that do the algebra.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tripflow.models.crossed_factors import solve_crossed
 from tripflow.models.least_squares import Fits, Moments, terms_of
 from tripflow.models.wide_factor import solve_wide
 from tripflow.plans.formula import Formula
@@ -19,8 +20,10 @@ _DENSE_TERMS = 512
 
 def solve_cells(cells: pa.Table, formula: Formula) -> Fits:
     """The one fit of all these cells."""
-    if _is_wide(len(terms_of(cells, formula)[0]), formula):
-        return solve_wide(cells, formula)
+    terms, term_of_cell = terms_of(cells, formula)
+    if _is_wide(len(terms), formula):
+        levels = sorted(len(np.unique(term[term >= 0])) for term in term_of_cell)
+        return (solve_crossed if _is_crossed(len(terms), levels, formula) else solve_wide)(cells, formula)
     return Moments.from_cells(cells, formula, np.zeros(cells.num_rows, dtype=int), 1).solve()
 
 
@@ -79,6 +82,12 @@ def _is_wide(terms: int, formula: Formula) -> bool:
     return bool(formula.factors) and terms > min(_DENSE_TERMS, formula.max_terms)
 
 
+def _is_crossed(terms: int, levels: Sequence[int], formula: Formula) -> bool:
+    """Whether a second categorical predictor leaves too many terms beside the widest, whose `levels` come last."""
+    others = terms - levels[-1]
+    return len(levels) > 1 and others * max(others, levels[-1]) > formula.max_terms**2
+
+
 def _group_starts(cells: pa.Table, key: Sequence[str]) -> np.ndarray:
     changes = [pc.not_equal(cells[name][1:], cells[name][:-1]).to_numpy() for name in key]
     return np.flatnonzero(np.concatenate([[True], np.any(changes, axis=0)]))

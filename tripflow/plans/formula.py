@@ -12,8 +12,8 @@ class Formula:
 
     The last three settings guard memory: beyond them a job fails, and they never change a result. A least-squares solve
     holds a few matrices of `max_terms`² doubles, and a few hundred bytes for each combination of two categorical
-    values. The levels of its widest predictor cost only one row each in those matrices, so they do not count as terms.
-    Learners that work on rows hold only the list of values.
+    values. The levels of its two widest predictors cost only one row each in those matrices, so they do not count as
+    terms. Learners that work on rows hold only the list of values.
     """
 
     label: str
