@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, documents, split_words
 from tests.support.compare import assert_same_rows, rows_of
 from tripflow.llm import conversation_trie
-from tripflow.llm.conversation_trie import build_trie, turn_id, with_end_digests
+from tripflow.llm.conversation_trie import build_trie, turn_id, with_end_digests, with_last_turns
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 COLUMNS = "conv_id depth parent_conv_id n_convs n_ends n_children n_leaves saved_tokens ends_sha256".split()
@@ -89,6 +89,23 @@ def test_nulls_ties_repeats_long_turns_and_the_way_back_to_the_text(spark):
     assert_same_rows(build_trie(tied).nodes.select("depth", "n_convs"), [(0, 2), (1, 2), (2, 2)])
 
 
+def test_every_conversation_can_be_rebuilt_from_the_nodes_alone(spark):
+    draw, choices = random.Random(2), [("user", "hi"), ("bot", "hi"), (None, "é\n"), ("user", None)]
+    conversations = {key: draw.choices(choices, [5, 1, 1, 1], k=draw.randrange(1, 7)) for key in range(60)}
+    turns = table_of(spark, conversations).withColumn("turn_id", F.lit("clash"))
+    trie = build_trie(turns)
+    rows = with_last_turns(trie.nodes, turns).collect()
+    nodes = {bytes(node.node_id): node for node in rows}
+
+    def rebuilt(node_id: bytes) -> list[tuple]:
+        node = nodes[bytes(node_id)]
+        return [*rebuilt(node.parent_id), (node.role, node.text)] if node.depth else []
+
+    assert len(rows) == len(nodes) < sum(map(len, conversations.values()))
+    expected = {key: [(role or "", text or "") for role, text in own] for key, own in conversations.items()}
+    assert {key: rebuilt(end) for key, end in trie.ends.collect()} == expected
+
+
 def test_an_empty_table_has_no_root_and_there_must_be_a_container(spark):
     assert rows_of(with_end_digests(build_trie(documents(spark, [], SCHEMA)))) == []
     with pytest.raises(ValueError, match="at least one"):

@@ -94,11 +94,26 @@ def build_trie(
 
 
 def turn_id(role_column: str = "role", text_column: str = "text") -> Column:
-    """The digest of a turn. Together with `conv_id` it joins a node to its text."""
+    """The digest of a turn. Together with `conv_id` it joins a node to its text; see `with_last_turns`."""
     role, text = (F.coalesce(column(name).cast("string"), F.lit("")) for name in (role_column, text_column))
     return _node_id(F.concat(F.octet_length(role).cast("string"), F.lit(":"), role, text))
 
 
+def with_last_turns(
+    nodes: DataFrame, turns: DataFrame, id_column: str = "conv_id", role_column: str = "role", text_column: str = "text"
+) -> DataFrame:
+    """The nodes with the `role` and `text` of their last turn: the conversations with each shared beginning once.
+
+    Following `parent_id` from a conversation's end gives its turns back. Null has become empty there, and only the root
+    has nulls. A node takes its turn from its smallest member, so a turn that everyone says is no hot key.
+    """
+    role, text = (F.coalesce(column(name).cast("string"), F.lit("")) for name in (role_column, text_column))
+    key = ["conv_id", "turn_id"]
+    said = turns.select(column(id_column).cast("long"), turn_id(role_column, text_column), role, text)
+    said = said.toDF(*key, "role", "text").dropDuplicates(key)
+    return nodes.drop("role", "text").join(said, key, "left")
+
+
 def with_end_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with `ends_sha256`, over the ids of the conversations that stop there, ascending and comma-joined.
 
