@@ -93,9 +93,10 @@ def test_the_gate_decides_a_new_month_without_the_files_of_unchanged_ones(spark,
     february = (month(2), 1, 1, 2.0, None, None, True)
     assert_same_rows(decided(), [february])
     with unreadable([Path(rides, "part-0000.parquet")]):
-        land(2, 8.0)
+        corrected = arrow_table([arriving(2, tip_amount=7.0)], TABLES["train_rides"])
+        pq.write_table(corrected, f"{rides}/part-0001.parquet")
         land(3, 5.0)
-        assert_same_rows(decided(), [february, (month(3), 3, 1, 1.0, month(2), 4.0, True)])
+        assert_same_rows(decided(), [february, (month(3), 2, 1, 1.0, month(2), 4.0, True)])
 
 
 def test_the_copy_opens_only_files_that_are_new_or_rewritten_whatever_their_date(spark, tmp_path):

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.models.cells import cell_moments, pairwise_cells
 from tripflow.operators.cleaning import usable_rows
-from tripflow.operators.slicing import arrived_in, due_months, with_month
+from tripflow.operators.slicing import arrived_in, with_month
 from tripflow.plans import Recipe
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.plans.period import SLICE, Arrivals, is_one_of
 from tripflow.sources import storage
 from tripflow.sources.columnar import read_table, replace_slices
 from tripflow.sources.manifest import Manifest
-from tripflow.sources.run_log import RunLog
+from tripflow.sources.run_log import FinishedSlice, RunLog
 
 
 def monthly_cells(
@@ -22,17 +22,22 @@ def monthly_cells(
 ) -> DataFrame:
     """Bring the cells of these months up to date in a folder, and return them.
 
-    A month is summed again when its arrivals have changed, and all are when the recipe has. `pairwise` cells are fewer
+    A month is summed again when its files have changed, and all are when the recipe has. `pairwise` cells are fewer
     and suffice for fitting, but only whole cells give a model's error. Keep the two kinds in different folders.
     """
     path = storage.child(folder, storage.fingerprint(recipe.ranges, recipe.formula))
     log = RunLog(spark, path, "sum")
-    stale = due_months(arrivals, log.coverage(arrivals=arrivals))
+    summed, newest_files = log.finished(), {tally.month: tally.generation for tally in sorted(table.tallies)}
+    wanted = {
+        month: FinishedSlice(arrived.latest, {"generation": newest_files[month]}, sum(arrived.rows))
+        for month, arrived in arrivals.items()
+    }
+    stale = sorted(month for month in wanted if summed.get(month) != wanted[month])
     rows = with_month(usable_rows(table.read_months(stale).where(arrived_in(stale)), recipe), ARRIVED_AT)
     cells = cell_moments(rows, recipe.formula, [SLICE])
     if pairwise:
         cells = pairwise_cells(cells, recipe.formula, [SLICE])
     if stale:
         replace_slices(cells, path, stale)
-        log.record_months(stale, arrivals)
+        log.record({month: wanted[month] for month in stale})
     return read_table(spark, path, cells.schema).where(is_one_of(arrivals))
