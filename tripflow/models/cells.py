@@ -8,8 +8,8 @@ known beforehand.
 
 from collections.abc import Sequence
 from itertools import combinations
+from math import comb
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -94,32 +94,34 @@ def pairwise_cells(cells: DataFrame, formula: Formula, by: Sequence[str] = ()) -
     return merge_cells(spread, formula, by)
 
 
+def collect_cells(cells: DataFrame, formula: Formula, by: Sequence[str] = ()) -> pa.Table:
+    """The cells as the solvers take them, for a few sets of rows that differ in the columns `by`.
+
+    The formula's `max_cells` holds for each set on its own. The sets are counted only if all together exceed it.
+    """
+    cells = pairwise_cells(cells, formula, by)
+    table = cells.limit(formula.max_cells + 1).toArrow()
+    if table.num_rows <= formula.max_cells:
+        return table
+    if cells.groupBy(*by).count().agg(F.max("count")).first()[0] > formula.max_cells:
+        raise ValueError(f"{formula} has more combinations of categorical values than max_cells")
+    return cells.toArrow()
+
+
 def collect_fit(cells: DataFrame, formula: Formula) -> Fits:
     """The fit of all cells together. Unlike their moments, it may have a predictor of very many levels."""
-    return solve_cells(_collect(cells, formula, []), formula)
+    return solve_cells(collect_cells(cells, formula), formula)
 
 
 def collect_moments(cells: DataFrame, formula: Formula) -> Moments:
     """The moments of all cells together, as one set."""
-    table = _collect(cells, formula, [])
-    return Moments.from_cells(table, formula, np.zeros(table.num_rows, dtype=int), 1)
+    return Moments.pooled(collect_cells(cells, formula), formula)
 
 
-def collect_moments_by(
-    cells: DataFrame, formula: Formula, column: str, keys: Sequence | None = None
-) -> tuple[list, Moments]:
-    """Moments for each value of a column that has few, such as a month: the given `keys`, or all ascending."""
-    table = _collect(cells, formula, [column])
-    keys = sorted(pc.unique(table[column]).to_pylist()) if keys is None else list(keys)
-    position = {key: index for index, key in enumerate(keys)}
-    set_of_cell = np.array([position[key] for key in table[column].to_pylist()], dtype=int)
-    return keys, Moments.from_cells(table, formula, set_of_cell, len(keys))
-
-
-def counts_and_moments(
+def counts_and_cells(
     rows: DataFrame, formula: Formula, fitted: str, others: Sequence[str]
-) -> tuple[list[int], Moments]:
-    """In one pass, the moments of the rows that meet `fitted`, and how many of the rest meet each of `others`.
+) -> tuple[list[int], pa.Table]:
+    """In one pass, the cells of the rows that meet `fitted`, and how many of the rest meet each of `others`.
 
     Conditions are SQL text and a row counts for the first that it meets.
     """
@@ -128,9 +130,10 @@ def counts_and_moments(
     staged = rows.selectExpr(*map(quoted, formula.columns), f"{stage} AS _stage").where("_stage IS NOT NULL")
     # Values of rows that are only counted must not become terms.
     masked = staged.withColumns({name: F.expr(f"if(_stage = 0, {quoted(name)}, NULL)") for name in formula.columns})
-    cells = cell_moments(masked, formula, ["_stage"])
-    _, moments = collect_moments_by(cells, formula, "_stage", range(len(conditions)))
-    return [round(count) for count in moments.rows[1:]], moments.take([0])
+    cells = collect_cells(cell_moments(masked, formula, ["_stage"]), formula, ["_stage"])
+    fitted_cells, *counted = (cells.filter(pc.field("_stage") == index) for index in range(len(conditions)))
+    tables = max(comb(len(formula.factors), 2), 1)
+    return [round(pc.sum(own[CELL_ROWS], min_count=0).as_py() / tables) for own in counted], fitted_cells
 
 
 def _numbers(formula: Formula) -> list[str]:
@@ -150,14 +153,3 @@ def _per_cell(rows: DataFrame, formula: Formula, by: Sequence[str], aggregates:
 
 def _named(aggregates: list[str], formula: Formula) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for sql, name in zip(aggregates, moment_columns(formula), strict=True)]
-
-
-def _collect(cells: DataFrame, formula: Formula, by: Sequence[str]) -> pa.Table:
-    """The formula's `max_cells` holds for each set on its own. The sets are counted only if all together exceed it."""
-    cells = pairwise_cells(cells, formula, by)
-    table = cells.limit(formula.max_cells + 1).toArrow()
-    if table.num_rows <= formula.max_cells:
-        return table
-    if cells.groupBy(*by).count().agg(F.max("count")).first()[0] > formula.max_cells:
-        raise ValueError(f"{formula} has more combinations of categorical values than max_cells")
-    return cells.toArrow()

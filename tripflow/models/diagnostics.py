@@ -6,9 +6,10 @@ from math import sqrt
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tripflow.models.cells import cell_moments, collect_fit, collect_moments, counts_and_moments
-from tripflow.models.least_squares import Moments
+from tripflow.models.cells import cell_moments, collect_cells, collect_fit, collect_moments, counts_and_cells
+from tripflow.models.least_squares import Moments, restricted
 from tripflow.models.linear import term_name
+from tripflow.models.solvers import solve_cells, subset_errors
 from tripflow.operators.cleaning import is_clean, is_usable, usable_rows
 from tripflow.plans import Formula, Recipe
 from tripflow.sources.columnar import local_table
@@ -21,11 +22,11 @@ def fit_summary(table: DataFrame, recipe: Recipe) -> DataFrame:
 
     A measure whose formula divides by zero is null.
     """
-    others = [is_clean(recipe.ranges), "true"]
-    (incomplete, rejected), moments = counts_and_moments(table, recipe.formula, is_usable(table, recipe), others)
-    fit = moments.solve()
+    formula, others = recipe.formula, [is_clean(recipe.ranges), "true"]
+    (incomplete, rejected), cells = counts_and_cells(table, formula, is_usable(table, recipe), others)
+    fit, label = solve_cells(cells, formula), Moments.pooled(restricted(cells, formula, ()), formula)
     used, rank = round(fit.rows[0]), int(fit.independent.sum())
-    unexplained, total = float(fit.squared_error[0]), float(moments.denoised_scatter()[0, -1, -1])
+    unexplained, total = float(fit.squared_error[0]), float(label.denoised_scatter()[0, -1, -1])
     error_variance = _ratio(unexplained, used - rank)
     figures = (
         *(used + incomplete + rejected, used + incomplete, used, rank),
@@ -76,14 +77,13 @@ def correlations(table: DataFrame, recipe: Recipe) -> DataFrame:
 def forward_selection(table: DataFrame, recipe: Recipe) -> DataFrame:
     """Add the predictors one at a time, each time the one that lowers the error most; ties go to the first listed.
 
-    A categorical predictor enters with all its levels. Every candidate fit comes from the same moments.
+    A categorical predictor enters with all its levels. Every candidate fit comes from the same cells.
     """
-    moments = _moments(table, recipe)
-    chosen, steps, error = [None], [], np.inf
-    remaining = list(recipe.formula.predictors) if moments.rows[0] else []
+    cells = collect_cells(cell_moments(usable_rows(table, recipe), recipe.formula), recipe.formula)
+    chosen, steps, error = [], [], np.inf
+    remaining = list(recipe.formula.predictors) if cells.num_rows else []
     while remaining:
-        allowed = np.array([[predictor in (*chosen, extra) for predictor, _ in moments.terms] for extra in remaining])
-        errors = moments.take([0] * len(remaining)).solve(allowed).rmse
+        errors = subset_errors(cells, recipe.formula, [(*chosen, extra) for extra in remaining])
         best = int(np.argmax(errors <= errors.min() * (1 + _TIE)))
         error = min(error, errors[best])
         chosen.append(remaining.pop(best))
@@ -91,10 +91,6 @@ def forward_selection(table: DataFrame, recipe: Recipe) -> DataFrame:
     return local_table(table.sparkSession, steps, "step int, predictor string, rmse double")
 
 
-def _moments(table: DataFrame, recipe: Recipe) -> Moments:
-    return collect_moments(cell_moments(usable_rows(table, recipe), recipe.formula), recipe.formula)
-
-
 def _ratio(numerator: float | None, denominator: float | None) -> float | None:
     return None if numerator is None or not denominator else float(numerator / denominator)
 

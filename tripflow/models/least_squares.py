@@ -3,7 +3,7 @@
 Tasks receive this module by value, so it imports nothing else from the library but the formula.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations
 from typing import NamedTuple
@@ -149,12 +149,14 @@ class Moments:
         mean[:, :1], mean[:, levels], mean[:, numbers] = rows > 0, _ratio(level_rows, rows), centre
         return cls(terms, rows[:, 0], mean, scatter)
 
+    @classmethod
+    def pooled(cls, cells: pa.Table, formula: Formula) -> "Moments":
+        """All these cells as one set."""
+        return cls.from_cells(cells, formula, np.zeros(len(cells), int), 1)
+
     def take(self, sets: Sequence[int] | slice) -> "Moments":
         return Moments(self.terms, self.rows[sets], self.mean[sets], self.scatter[sets])
 
-    def weighted(self, weight: float) -> "Moments":
-        return replace(self, rows=self.rows * weight, scatter=self.scatter * weight)
-
     def merged(self, other: "Moments") -> "Moments":
         """Each set together with its counterpart (Chan, Golub and LeVeque, 1983)."""
         rows, gap = self.rows + other.rows, other.mean - self.mean
@@ -179,13 +181,6 @@ class Moments:
         varies = _diagonal(self.scatter) > self.rows[:, None] * (_MEAN_TOLERANCE * self.mean) ** 2
         return self.scatter * (varies[:, :, None] & varies[:, None, :])
 
-    def squared_error(self, estimate: np.ndarray) -> np.ndarray:
-        """Each set's sum of squared residuals under the given coefficients."""
-        weights = np.column_stack([estimate, -np.ones(len(estimate))])
-        bias = (weights * self.mean).sum(axis=1)
-        error = np.einsum("mi,mij,mj->m", weights, self.scatter, weights) + self.rows * bias**2
-        return np.where(error > self.noise(weights), error, 0.0)
-
     def sweep(self, allowed: np.ndarray | bool = True, scatter: np.ndarray | None = None) -> Sweep:
         """The sweep operator (Goodnight, 1979) on the `allowed` terms in order, from what is left in `scatter`.
 
@@ -250,6 +245,16 @@ def cell_arrays(cells: pa.Table, formula: Formula) -> list[np.ndarray]:
     return [np.column_stack([cells[name].fill_null(0.0).to_numpy() for name in names]) for names in columns]
 
 
+def restricted(cells: pa.Table, formula: Formula, predictors: Collection[str]) -> pa.Table:
+    """The cells as if only these predictors varied: any other has no levels, or is zero throughout."""
+    constant = {index for index, name in enumerate(formula.numeric) if name not in predictors}
+    blank = {level for level, name in zip(level_columns(formula), formula.factors) if name not in predictors}
+    blank |= {mean for index, mean in enumerate(mean_columns(formula)) if index in constant}
+    blank |= {product for product, pair in product_columns(formula).items() if constant.intersection(pair)}
+    columns = zip(cells.column_names, cells.columns)
+    return pa.table({name: pa.nulls(len(cells), own.type) if name in blank else own for name, own in columns})
+
+
 def terms_of(cells: pa.Table, formula: Formula) -> tuple[list, list[np.ndarray]]:
     """The terms in formula order, and for each categorical predictor every cell's term, or -1 if it has none."""
     terms, term_of_cell = [(None, None)], []

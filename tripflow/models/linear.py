@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.values import quoted
-from tripflow.models.cells import cell_moments, collect_fit, counts_and_moments
+from tripflow.models.cells import cell_moments, collect_fit, counts_and_cells
 from tripflow.models.least_squares import Fits
+from tripflow.models.solvers import solve_cells
 from tripflow.operators.cleaning import usable_rows
 from tripflow.plans import Formula, Recipe
 from tripflow.sources.columnar import local_table
@@ -89,8 +90,9 @@ def fit_sample(table: DataFrame, recipe: Recipe, fraction: float, seed: int) ->
     if not 0 < fraction <= 1:
         raise ValueError(f"The fraction must be above 0 and at most 1, not {fraction}")
     drawn = usable_rows(table, recipe).selectExpr("*", f"rand({int(seed)}L) < {float(fraction)}D AS _drawn")
-    (passed_over,), moments = counts_and_moments(drawn, recipe.formula, "_drawn", ["true"])
-    return as_models(moments.solve(), recipe.formula)[0], passed_over + round(moments.rows[0])
+    (passed_over,), cells = counts_and_cells(drawn, recipe.formula, "_drawn", ["true"])
+    fit = solve_cells(cells, recipe.formula)
+    return as_models(fit, recipe.formula)[0], passed_over + round(fit.rows[0])
 
 
 def coefficient_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:

@@ -3,14 +3,18 @@
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.values import double, quoted
-from tripflow.models.cells import cell_moments, collect_moments, collect_moments_by, weighted_cell_moments
-from tripflow.models.least_squares import Moments, Fits
+from tripflow.models.cells import cell_moments, collect_cells, weighted_cell_moments
+from tripflow.models.least_squares import CELL_ROWS, Fits, Moments, product_columns, restricted
 from tripflow.models.linear import LinearModel, as_models
+from tripflow.models.normal_equations import NormalEquations
 from tripflow.models.scoring import ModelBank
+from tripflow.models.solvers import solve_cells
 from tripflow.operators.cleaning import usable_rows
 from tripflow.plans import Formula, Recipe
 from tripflow.sources.storage import spread
@@ -20,23 +24,28 @@ _LEAST_DAMPING = 0.01
 
 @dataclass(frozen=True)
 class _Point:
-    """Coefficients, their loss, and the weighted moments of the rows inside and outside the threshold."""
+    """Coefficients, their loss, and the weighted cells of the rows inside and `_outside` the threshold."""
 
     fit: Fits
     loss: float
-    moments: Moments
+    cells: pa.Table
+    formula: Formula
 
     def step(self, damping: float) -> tuple[np.ndarray, float]:
         """A change of the coefficients and the gain it promises. Damping 0 is Newton's step; 1 always gains."""
-        inside, outside = self.moments.take([0]), self.moments.take([1])
-        curvature, whole = inside.merged(outside.weighted(damping)), inside.merged(outside)
+        curvature, whole = self._equations(damping), self._equations(1.0)
         # The label's column holds residuals. Their products with the centred terms are the gradient.
-        residual_sum = whole.rows[0] * whole.mean[0, -1]
-        gradient = whole.scatter[0, :-1, -1] + residual_sum * (whole.mean - curvature.mean)[0, :-1]
-        curvature.scatter[0, :-1, -1] = curvature.scatter[0, -1, :-1] = gradient
-        curvature.mean[0, -1] = residual_sum / curvature.rows[0]
-        change = curvature.solve(self.fit.independent).estimate
-        return change, float(change[0, 1:] @ gradient[1:] + residual_sum * curvature.mean[0, -1]) / 2
+        residual_sum = whole.rows * whole.mean[-1]
+        gradient = whole.label_products() + residual_sum * (whole.mean - curvature.mean)
+        slopes, shift = curvature.solve(gradient, self.fit.independent[0]), residual_sum / curvature.rows
+        change = np.append(shift - slopes @ curvature.mean, slopes[1:-1])
+        return change, float(slopes @ gradient + residual_sum * shift) / 2
+
+    def _equations(self, outside_weight: float) -> NormalEquations:
+        weight, cells = pc.if_else(self.cells["_outside"], outside_weight, 1.0), self.cells
+        for name in (CELL_ROWS, *product_columns(self.formula)):
+            cells = cells.drop_columns(name).append_column(name, pc.multiply(cells[name], weight))
+        return NormalEquations(cells, self.formula)
 
 
 def fit_huber(
@@ -46,16 +55,17 @@ def fit_huber(
 
     Residuals up to the threshold cost half their square and larger ones grow linearly. Starting from least squares,
     each pass over the rows is one aggregation that yields the loss, its gradient and its curvature. Damped Newton
-    steps need a handful of passes, and stop when they promise less than `tolerance` of the loss.
+    steps need a handful of passes, and stop when they promise less than `tolerance` of the loss. They are solved
+    sparsely, so the formula may have as many levels as least squares can take.
     """
     formula = recipe.formula
     rows = spread(usable_rows(table, recipe).select(*formula.columns)).persist()
     try:
-        plain = collect_moments(cell_moments(rows, formula), formula)
-        origin = [*(plain.mean[0, plain.terms.index((name, None))] for name in formula.numeric), 0.0]
-        start = plain.solve()
-        if not start.rows[0]:
+        cells = collect_cells(cell_moments(rows, formula), formula)
+        if not cells.num_rows:
             return None
+        start = solve_cells(cells, formula)
+        origin = [*Moments.pooled(restricted(cells, formula, formula.numeric), formula).mean[0, 1:-1], 0.0]
         best, damping = _evaluate(rows, formula, start, threshold, origin), 0.5
         for _ in range(max_passes):
             if not start.squared_error[0] or best.step(_LEAST_DAMPING)[1] <= tolerance * best.loss:
@@ -83,7 +93,8 @@ def _evaluate(rows: DataFrame, formula: Formula, fit: Fits, threshold: float, or
         "*", f"{size} > {limit} AS _outside", f"{limit} / greatest({size}, {limit}) AS _weight"
     )
     cells = weighted_cell_moments(weighted, formula, ["_outside"], "_weight", origin)
-    _, moments = collect_moments_by(cells, formula, "_outside", [False, True])
+    cells = collect_cells(cells, formula, ["_outside"])
+    moments = Moments.from_cells(restricted(cells, formula, ()), formula, cells["_outside"].to_numpy().astype(int), 2)
     inside, outside = moments.scatter[:, -1, -1] + moments.rows * moments.mean[:, -1] ** 2
     rows_outside = fit.rows[0] - moments.rows[0]
-    return _Point(fit, inside / 2 + outside - rows_outside * threshold**2 / 2, moments)
+    return _Point(fit, inside / 2 + outside - rows_outside * threshold**2 / 2, cells, formula)

@@ -8,7 +8,7 @@ import json
 import math
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Literal
 
@@ -56,7 +56,7 @@ def linear_value(rows: DataFrame, model: LinearModel, unseen: UnseenPolicy = "ba
     products = (f"{double(model.slope(name))} * {quoted(name)}" for name in model.formula.numeric)
     value = F.expr(" + ".join([double(model.intercept), *products]))
     for factor in model.formula.factors:
-        effect = _effect(rows, model, factor)
+        effect = _by_level(rows, factor, model.effects(factor))
         if unseen == "baseline":
             effect = F.coalesce(effect, F.lit(0.0))
         elif unseen == "error":
@@ -83,10 +83,10 @@ class ModelBank:
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add the columns that `value` needs: each level's place among the known ones, or 0."""
-        places = {
-            f"_place_{index}": F.array_position(_levels(rows, factor, known), F.expr(level_value(rows, factor)))
-            for index, (factor, known) in enumerate(self._known.items())
-        }
+        places = {}
+        for index, (factor, known) in enumerate(self._known.items()):
+            place = _by_level(rows, factor, {level: place for place, level in enumerate(known, start=1)})
+            places[f"_place_{index}"] = F.coalesce(place, F.lit(0.0))
         return rows.withColumns(places)
 
     def each_row_per_model(self, rows: DataFrame) -> DataFrame:
@@ -102,7 +102,9 @@ class ModelBank:
         parts = [slope(None), *(f"{slope(name)} * {quoted(name)}" for name in self._formula.numeric)]
         for index, (factor, known) in enumerate(self._known.items()):
             by_model = (model.effects(factor) for model in self._models)
-            table = double_array(effects.get(level, 0.0) for effects in by_model for level in (None, *known))
+            # One text is far quicker to parse than a literal for each of thousands of levels.
+            listed = ",".join(repr(float(own.get(level, 0))) for own in by_model for level in (None, *known))
+            table = f"cast(split('{listed}', ',') AS array<double>)"
             parts.append(f"get({table}, int(({position}) * {len(known) + 1} + _place_{index}))")
         return f"({' + '.join(parts)})"
 
@@ -112,7 +114,8 @@ def has_unseen_level(rows: DataFrame, model: LinearModel) -> Column:
     types = dict(rows.dtypes)
     unseen = F.lit(False)
     for factor in model.formula.factors:
-        unseen |= F.expr(is_present(quoted(factor), types[factor])) & _effect(rows, model, factor).isNull()
+        effect = _by_level(rows, factor, model.effects(factor))
+        unseen |= F.expr(is_present(quoted(factor), types[factor])) & effect.isNull()
     return F.coalesce(unseen, F.lit(False))
 
 
@@ -196,16 +199,16 @@ def version_value(rows: DataFrame, formula: Formula, version: str = "_version")
     return f"({' + '.join([f'{version}.intercept', *parts])})"
 
 
-def _effect(rows: DataFrame, model: LinearModel, factor: str) -> Column:
-    """What the row's level adds; null if the model does not know it.
+def _by_level(rows: DataFrame, factor: str, numbers: Mapping[str, float]) -> Column:
+    """The number for the row's level; null if it has none.
 
     Spark searches a map entry by entry, so many levels are dealt into short lists by a checksum.
     """
-    effects, value, kind = model.effects(factor), level_value(rows, factor), level_type(rows, factor)
-    buckets = [[] for _ in range(len(effects) // _LEVELS_PER_LIST + 1)]
-    for level, effect in effects.items():
+    value, kind = level_value(rows, factor), level_type(rows, factor)
+    buckets = [[] for _ in range(len(numbers) // _LEVELS_PER_LIST + 1)]
+    for level, number in numbers.items():
         checksum = zlib.crc32(level.encode()) if kind == "string" else math.fmod(abs(float(level)), len(buckets))
-        buckets[int(checksum) % len(buckets)].append((level, repr(float(effect))))
+        buckets[int(checksum) % len(buckets)].append((level, repr(float(number))))
     levels, values = (
         F.from_json(F.lit(json.dumps([[entry[part] for entry in own] for own in buckets])), "array<array<string>>")
         for part in (0, 1)
@@ -214,8 +217,3 @@ def _effect(rows: DataFrame, model: LinearModel, factor: str) -> Column:
     bucket = F.lit(0) if len(buckets) == 1 else bucket
     place = F.array_position(F.get(levels.cast(f"array<array<{kind}>>"), bucket), F.expr(value))
     return F.get(F.get(values.cast("array<array<double>>"), bucket), place.cast("int") - 1)
-
-
-def _levels(rows: DataFrame, factor: str, levels: Iterable[str]) -> Column:
-    """An array of the levels, of the type that `level_value` has."""
-    return F.lit(list(levels)).cast(f"array<{level_type(rows, factor)}>")

@@ -3,14 +3,14 @@
 Tasks receive this module by value, together with those that do the algebra.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tripflow.models.crossed_factors import solve_crossed
-from tripflow.models.least_squares import Fits, Moments, terms_of
+from tripflow.models.least_squares import Fits, Moments, restricted, terms_of
 from tripflow.models.wide_factor import solve_wide
 from tripflow.plans.formula import Formula
 
@@ -24,7 +24,16 @@ def solve_cells(cells: pa.Table, formula: Formula) -> Fits:
     if _is_wide(len(terms), formula):
         levels = sorted(len(np.unique(term[term >= 0])) for term in term_of_cell)
         return (solve_crossed if _is_crossed(len(terms), levels, formula) else solve_wide)(cells, formula)
-    return Moments.from_cells(cells, formula, np.zeros(cells.num_rows, dtype=int), 1).solve()
+    return Moments.pooled(cells, formula).solve()
+
+
+def subset_errors(cells: pa.Table, formula: Formula, subsets: Sequence[Collection[str]]) -> np.ndarray:
+    """For each subset of the predictors, the root mean squared residual of the fit on those alone."""
+    terms, _ = terms_of(cells, formula)
+    if _is_wide(len(terms), formula):
+        return np.array([solve_cells(restricted(cells, formula, subset), formula).rmse[0] for subset in subsets])
+    allowed = np.array([[predictor in subset for predictor, _ in terms] for subset in subsets])
+    return Moments.pooled(cells, formula).take([0] * len(subsets)).solve(allowed).rmse
 
 
 def solve_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str], formula: Formula) -> Iterator[pa.RecordBatch]:

@@ -5,16 +5,15 @@ errors are collected.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.models.cells import cell_moments, collect_moments
+from tripflow.models.cells import cell_moments, collect_cells
 from tripflow.models.evaluation import ERROR_MEASURES_SCHEMA, error_measures, with_error
 from tripflow.models.least_squares import CELL_ROWS, VARIANCE_TOLERANCE, level_columns, mean_columns, product_columns
 from tripflow.models.linear import as_model, as_models
+from tripflow.models.normal_equations import solve_ridge
 from tripflow.models.refits import fit_on_other_months
 from tripflow.models.scoring import POSITION, PREDICTION, ModelBank, coefficients_by_version
 from tripflow.operators.cleaning import usable_rows
@@ -79,17 +78,14 @@ def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Seq
     """Fit a ridge model for each penalty of 10 to the given power, and mark the one with the lowest test error.
 
     The penalty applies to coefficients of standardised terms and not to the intercept. Ties go to the stronger one.
+    Any number of predictors may have very many levels.
     """
     formula, spark = recipe.formula, train.sparkSession
     schema = "penalty_exponent int, train_rmse double, test_rmse double, best boolean"
-    moments = collect_moments(cell_moments(usable_rows(train, recipe), formula), formula)
-    if not moments.rows[0]:
+    cells = collect_cells(cell_moments(usable_rows(train, recipe), formula), formula)
+    if not cells.num_rows:
         return local_table(spark, [], schema)
-    spread = np.diag(np.append(moments.denoised_scatter()[0].diagonal()[:-1], 0))
-    repeated = moments.take([0] * len(exponents))
-    fits = replace(repeated, scatter=repeated.scatter + np.array([10.0**e * spread for e in exponents])).solve()
-    train_rmse = np.sqrt(repeated.squared_error(fits.estimate) / repeated.rows)
-
+    fits = solve_ridge(cells, formula, [10.0**exponent for exponent in exponents])
     bank = ModelBank(as_models(fits, formula))
     held_out = bank.each_row_per_model(usable_rows(test, recipe))
     errors = with_error(held_out.selectExpr("*", f"{bank.value()} AS {PREDICTION}"), recipe)
@@ -98,7 +94,7 @@ def tune_ridge(train: DataFrame, test: DataFrame, recipe: Recipe, exponents: Seq
     if not test_rmse:
         return local_table(spark, [], schema)
     best = min(zip(test_rmse, exponents), key=lambda result: (result[0], -result[1]))[1]
-    return local_table(spark, [(*fit, fit[0] == best) for fit in zip(exponents, train_rmse, test_rmse)], schema)
+    return local_table(spark, [(*fit, fit[0] == best) for fit in zip(exponents, fits.rmse, test_rmse)], schema)
 
 
 def cells_by_arrival_month(table: DataFrame, recipe: Recipe) -> tuple[DataFrame, DataFrame]:
