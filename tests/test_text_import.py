@@ -13,7 +13,7 @@ from tests.support.awkward import random_rides
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import csv_line, deliver_model, ride
 from tripflow.jobs.accounting import account_for_tree
-from tripflow.jobs.landing import copy_tree
+from tripflow.jobs.landing import backfill_tree, copy_tree
 from tripflow.jobs.prepare import prepare
 from tripflow.jobs.score import score
 from tripflow.jobs.train import train
@@ -22,7 +22,8 @@ from tripflow.plans import Feed
 from tripflow.plans.taxi import FARES, RIDES, TRIPS
 from tripflow.sources import storage, text_import
 from tripflow.sources.delimited import read_by_header, read_by_position
-from tripflow.sources.line_tree import TextFiles
+from tripflow.sources.formats import LANDED, read_feed
+from tripflow.sources.line_tree import TextFiles, read_landed
 from tripflow.sources.text_import import import_text
 
 NOTES = Feed("notes", {"name": "string", "size": "int", "note": "string"})
@@ -138,3 +139,20 @@ def test_landing_a_tree_stages_nothing_on_the_way(spark, tmp_path, settings, mon
     write_lines(tmp_path / "source" / "a.csv", lines)
     landed = copy_tree(spark, f"{tmp_path}/source", f"{tmp_path}/target")
     assert_same_rows(landed.select("line_no", "line_text"), enumerate(lines, start=1))
+
+
+@pytest.mark.parametrize("land", [copy_tree, backfill_tree])
+def test_a_landed_file_whose_lines_end_in_a_carriage_return_keeps_its_rows(spark, tmp_path, settings, land):
+    settings(files_maxPartitionBytes=900, files_openCostInBytes=0)
+    lines = ["\ufeff" + ",".join(FARES.names), *(csv_line(row, FARES) for row in random_rides(14, seed=1))]
+    ends = {"return": ["\r"], "both": ["\r\n"], "mixed": ["\r", "\r", "\n", "\r\n"]}
+    folder, target = tmp_path / "source" / "fares", f"{tmp_path}/target"
+    write_lines(folder / "stray.txt", ["head", "a\rb"])
+    expected = [("fares/stray.txt", 1, "head"), ("fares/stray.txt", 2, "a\rb")]
+    for name, own in ends.items():
+        (folder / f"{name}.csv").write_bytes("".join(line + own[n % len(own)] for n, line in enumerate(lines)).encode())
+        expected += [(f"fares/{name}.csv", *line) for line in enumerate(lines, start=1)]
+
+    land(spark, str(folder.parent), target)
+    assert_same_rows(read_landed(spark, target, keep_carriage_returns=False).drop("arrived_at"), expected)
+    assert read_feed(spark, target, FARES, LANDED).count() == 3 * 14

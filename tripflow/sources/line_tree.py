@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tripflow.functions import paths
 from tripflow.functions.clock import wall_clock
-from tripflow.functions.fields import BYTE_ORDER_MARK, without_return
+from tripflow.functions.fields import BYTE_ORDER_MARK, has_bare_return, without_return
 from tripflow.operators.sizing import broadcast_if_small
 from tripflow.sources import storage
 from tripflow.sources.columnar import local_table, replace_partitions, replace_table
 
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string, arrived_at timestamp_ntz"
-BLOCK_LINES_SCHEMA = f"{LINES_SCHEMA}, block_start bigint, position bigint, bytes int, file_size bigint"
+BLOCK_LINES_SCHEMA = (
+    f"{LINES_SCHEMA}, block_start bigint, position bigint, bytes int, file_size bigint, inner_return boolean"
+)
 
 _BLOCK = ["file_path", "block_start"]
 _COMPRESSED = "r'[.](gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$'"
@@ -51,6 +53,7 @@ class TextFiles:
         uri, root_segments = "_metadata.file_path", self.root().count("/") + 1
         relative = f"substring({uri}, length(substring_index({uri}, '/', {root_segments})) + 2)"
         file_path = f"if(contains({uri}, '%'), {paths.unescaped_uri(relative)}, {relative})"
+        inner_return = f"_metadata.file_block_start = 0 AND contains(value, chr(13)) AND {has_bare_return('value')}"
         # Spark's listing hides all such names but those that look like a partition, such as `_run=1`.
         return text.where(f"NOT (contains({uri}, '/_') AND {paths.is_hidden(relative)})").selectExpr(
             f"{file_path} AS file_path",
@@ -61,6 +64,7 @@ class TextFiles:
             "monotonically_increasing_id() AS position",
             "octet_length(value) + 1 AS bytes",
             "_metadata.file_size AS file_size",
+            f"{inner_return} AS inner_return",
         )
 
     def root(self) -> str:
@@ -82,31 +86,53 @@ def read_lines(files: TextFiles, keep_carriage_returns: bool = True) -> DataFram
 
 
 def block_offsets(lines: DataFrame) -> DataFrame:
-    """For each block of stored `block_lines`: its `lines`, its first position, and the lines before it in its file."""
+    """For each block of stored `block_lines`: its `lines`, its first position, and the lines before it in its file.
+
+    `bare_returns` marks the blocks of a file whose header ends in a carriage return alone. No text is read for this.
+    """
     blocks = lines.where("line_no IS NULL").groupBy(*_BLOCK, "file_size").agg(
         F.expr("min(position) AS first_position"),
         F.expr("count(*) AS lines"),
         F.expr("sum(bytes) AS bytes"),
+        F.expr("coalesce(min_by(inner_return, position), false) AS bare_returns"),
     )
     file = Window.partitionBy("file_path")
     # The text reader swallows a leading byte-order mark. It shows as three bytes that no line accounts for, or as
     # two when the last line has no line feed.
     lost_mark = (F.col("file_size") - F.sum("bytes").over(file)).isin(2, 3) & ~F.expr(f"file_path RLIKE {_COMPRESSED}")
     lines_before = F.sum("lines").over(file.orderBy("block_start")) - F.col("lines")
-    offsets = blocks.withColumns({"lines_before": lines_before, "lost_mark": lost_mark})
+    bare_returns = F.max("bare_returns").over(file)
+    offsets = blocks.withColumns({"lines_before": lines_before, "lost_mark": lost_mark, "bare_returns": bare_returns})
     return broadcast_if_small(offsets.drop("file_size", "bytes"))
 
 
 def numbered(lines: DataFrame, offsets: DataFrame, keep_carriage_returns: bool = True) -> DataFrame:
-    """Some or all stored `block_lines` in `LINES_SCHEMA`. The offsets give their numbers without sorting any text."""
+    """Some or all stored `block_lines` in `LINES_SCHEMA`. The offsets give their numbers without sorting any text.
+
+    Without `keep_carriage_returns`, give whole files. One whose header ends in a carriage return alone is then cut at
+    every carriage return too; in any other, only that at the end of a line goes.
+    """
     line_no = "coalesce(line_no, position - first_position + lines_before + 1)"
     line = "line_text" if keep_carriage_returns else without_return("line_text")
-    return lines.join(offsets, _BLOCK, "left").selectExpr(
+    placed = lines.join(offsets, _BLOCK, "left")
+    columns = (
         "file_path",
         f"{line_no} AS line_no",
         f"concat(if(lost_mark AND {line_no} = 1, '{BYTE_ORDER_MARK}', ''), {line}) AS line_text",
         "arrived_at",
     )
+    if keep_carriage_returns or offsets.where("bare_returns").isEmpty():
+        return placed.selectExpr(*columns)
+    uncut = placed.where("bare_returns").selectExpr(*columns)
+    return placed.where("bare_returns IS NOT TRUE").selectExpr(*columns).union(_cut_at_returns(uncut))
+
+
+def _cut_at_returns(lines: DataFrame) -> DataFrame:
+    returns = F.expr("octet_length(line_text) - octet_length(replace(line_text, chr(13), ''))")
+    returns_before = F.sum(returns).over(Window.partitionBy("file_path").orderBy("line_no")) - returns
+    shifted = lines.withColumn("line_no", F.col("line_no") + returns_before)
+    pieces = shifted.selectExpr("*", "posexplode(split(line_text, chr(13), -1)) AS (place, piece)")
+    return pieces.selectExpr("file_path", "line_no + place AS line_no", "piece AS line_text", "arrived_at")
 
 
 def land_files(lines: DataFrame, target: str) -> None:

@@ -80,8 +80,8 @@ def import_text(files: TextFiles, feed: Feed, folder: str | None = None, by_head
     offsets = block_offsets(stored)
     doubtful = numbered(stored.where("line_text IS NOT NULL"), offsets)
     expected_header = F.expr(_header_text()) == header if by_header else F.lit(True)
-    flags = expected_header.alias("expected"), F.expr(f"{fields.has_bare_return('line_text')} AS bare_returns")
-    headers = offsets.join(doubtful.where("line_no = 1").select("file_path", *flags), "file_path", "left").fillna(False)
+    first_lines = doubtful.where("line_no = 1").select("file_path", expected_header.alias("expected"))
+    headers = offsets.join(first_lines, "file_path", "left").fillna(False)
     irregular = headers.where("bare_returns OR NOT expected").select("file_path", "bare_returns")
     if has_odd_lines:
         too_early = _files_settled_too_early(doubtful.withColumn("_width", F.lit(len(names))))
