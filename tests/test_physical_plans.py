@@ -2,13 +2,14 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.awkward import random_rides
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import deliver, ride
 from tests.support.session import data_folder
 from tripflow.models.cells import cell_moments
@@ -129,3 +130,17 @@ def test_a_key_with_few_rows_but_many_pairs_is_spread_over_tasks(spark, tmp_path
     ]
     assert sum(per_task) == 6000**2
     assert max(per_task) < 6000**2 / 2
+
+
+@pytest.mark.parametrize("slots", [3, 1 << 18])
+def test_hot_keys_beyond_the_listed_ones_are_salted_too(spark, monkeypatch, slots):
+    for name, value in {"MIN_HOT_ROWS": 1000, "PAIRS_PER_TASK": 100, "_LISTED_KEYS": 2, "_SLOTS": slots}.items():
+        monkeypatch.setattr(skew, name, value)
+    left = spark.range(600, numPartitions=2).selectExpr("if(id < 480, id % 12, id) AS key", "id AS one")
+    right = spark.range(600, numPartitions=2).selectExpr("if(id < 240, id % 12, id) AS key", "id AS other")
+    salting = Salting.measure(left.select("key"), right.select("key"))
+    assert len(salting.grids) == 2 and len(salting.slots) <= slots
+
+    pairs = rows_of(salting.left(left, ["key"]).join(salting.right(right, ["key"]), ["key", skew.SALT]))
+    assert_same_rows([(key, one, other) for key, _, one, other in pairs], left.join(right, "key"))
+    assert max(Counter(pair[:2] for pair in pairs).values()) < 40 * 20 / 3

@@ -5,21 +5,23 @@ compress to almost nothing, and a key with a few thousand rows on each side, who
 keys are counted and salted here.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.functions.values import quoted
+from tripflow.sources.columnar import local_table
 
 SALT = "_salt"
 MIN_HOT_ROWS = 100_000
 PAIRS_PER_TASK = 2_000_000
 _MIN_SAMPLED = 1_000
-_MAX_HOT_KEYS = 2_000
+_LISTED_KEYS = 2_000
+_SLOTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -27,9 +29,13 @@ class Salting:
     """For the hash of each hot key, into how many parts its left and its right rows are dealt.
 
     The parts form a grid with one salt per cell. A row goes to every cell of its own part, so each pair meets once.
+
+    The hottest keys have `grids` of their own. All further hot keys share a fixed number of `slots` by their hash, so
+    what is collected and broadcast has a bound however many there are. A cold key in such a slot is salted with them.
     """
 
     grids: Mapping[int, tuple[int, int]] = field(default_factory=dict)
+    slots: Mapping[int, tuple[int, int]] = field(default_factory=dict)
 
     @classmethod
     def measure(cls, left_keys: DataFrame, right_keys: DataFrame | None = None) -> "Salting":
@@ -51,15 +57,14 @@ class Salting:
         pairs = (F.col("left") + 0.5 / fraction) * (F.col("right") + 0.5 / fraction)
         counts = counts.withColumn("tasks", pairs / PAIRS_PER_TASK)
         work = F.expr(f"greatest(tasks, (left + right) / {MIN_HOT_ROWS})")
+        hot = counts.where(work >= 1)
         # The rollup's total comes first.
-        largest = counts.where(work >= 1).orderBy(work.desc(), "key").limit(_MAX_HOT_KEYS + 1).collect()
-        grids = {}
-        for key, left, right, tasks in largest[1:]:
-            share = (left + right) / (largest[0].left + largest[0].right)
-            is_large = left + right >= MIN_HOT_ROWS and share * max(2 * partitions, 20) >= 1
-            if is_large or tasks > 1:
-                grids[key] = _grid(left, right, 4 * partitions if is_large else min(ceil(tasks), 4 * partitions))
-        return cls(grids)
+        total, *listed = hot.orderBy(work.desc(), "key").limit(_LISTED_KEYS + 1).collect() or [None]
+        shared = []
+        if len(listed) == _LISTED_KEYS:
+            further = hot.where(f"key NOT IN {_hash_list(row.key for row in listed)}")
+            shared = further.groupBy(F.expr(f"pmod(key, {_SLOTS})")).max("left", "right", "tasks").collect()
+        return cls(_grids(listed, total, partitions), _grids(shared, total, partitions))
 
     def left(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return self._salted(rows, key, "left", "sequence(_part * _grid.right, (_part + 1) * _grid.right - 1)")
@@ -74,16 +79,34 @@ class Salting:
         a shuffle in between, so that a retried task deals them the same way. The number of partitions is fixed, or
         Spark would merge the cells again for being small.
         """
-        if not self.grids:
+        if not self.grids and not self.slots:
             return rows.withColumn(SALT, F.lit(0))
-        entries = ", ".join(f"{hot}L, {_struct(*grid)}" for hot, grid in self.grids.items())
-        is_hot = f"{_hash(key)} IN ({', '.join(f'{hot}L' for hot in self.grids)})"
+        grid = _struct(1, 1)
+        if self.slots:
+            slots = [(slot, *parts) for slot, parts in self.slots.items()]
+            slots = local_table(rows.sparkSession, slots, "_slot bigint, _left_parts int, _right_parts int")
+            rows = rows.join(F.broadcast(slots), F.expr(f"_slot = pmod({_hash(key)}, {_SLOTS})"), "left")
+            grid = _struct("coalesce(_left_parts, 1)", "coalesce(_right_parts, 1)")
+        if self.grids:
+            entries = ", ".join(f"{hot}L, {_struct(*parts)}" for hot, parts in self.grids.items())
+            grid = f"if({_hash(key)} IN {_hash_list(self.grids)}, map({entries})[{_hash(key)}], {grid})"
         salted = (
-            rows.withColumn("_grid", F.expr(f"if({is_hot}, map({entries})[{_hash(key)}], {_struct(1, 1)})"))
+            rows.withColumn("_grid", F.expr(grid))
             .withColumn("_part", F.expr(f"int(pmod(xxhash64(monotonically_increasing_id()), _grid.{side}))"))
             .withColumn(SALT, F.explode(F.expr(salts)))
+            .drop("_slot", "_left_parts", "_right_parts", "_grid", "_part")
         )
-        return salted.drop("_grid", "_part").repartition(_partitions(rows), *map(quoted, key), SALT)
+        return salted.repartition(_partitions(rows), *map(quoted, key), SALT)
+
+
+def _grids(counts: Iterable[Row], total: Row | None, partitions: int) -> dict[int, tuple[int, int]]:
+    grids = {}
+    for key, left, right, tasks in counts:
+        share = (left + right) / (total.left + total.right)
+        is_large = left + right >= MIN_HOT_ROWS and share * max(2 * partitions, 20) >= 1
+        if is_large or tasks > 1:
+            grids[key] = _grid(left, right, 4 * partitions if is_large else min(ceil(tasks), 4 * partitions))
+    return grids
 
 
 def _grid(left_rows: float, right_rows: float, cells: int) -> tuple[int, int]:
@@ -92,7 +115,7 @@ def _grid(left_rows: float, right_rows: float, cells: int) -> tuple[int, int]:
     return left_parts, ceil(cells / left_parts)
 
 
-def _struct(left_parts: int, right_parts: int) -> str:
+def _struct(left_parts: int | str, right_parts: int | str) -> str:
     return f"named_struct('left', {left_parts}, 'right', {right_parts})"
 
 
@@ -100,6 +123,10 @@ def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _hash_list(hashes: Iterable[int]) -> str:
+    return f"({', '.join(f'{value}L' for value in hashes)})"
+
+
 def _hash(key: Sequence[str]) -> str:
     """Hashed as text, so that equal keys of different integer types agree. A collision only salts one key more."""
     return f"xxhash64({', '.join(f'string({quoted(name)})' for name in key)})"
