@@ -4,9 +4,9 @@ Each source is shuffled and cut into blocks. With weight w, its block j (from 0)
 due before slot ceil((j + 1) / w). Every slot takes the released block with the earliest deadline. No deadline is then
 ever missed, so after any number of slots each source is less than one block away from its exact share.
 
-The slots are worked out in windows, side by side. The backlog at a slot, the number of blocks released before it and
-not yet placed, follows from the weights alone. Its low points tell which blocks still wait when a window starts, so the
-windows together give exactly the order of one pass. Each row then finds its slot from its rank in its source by a join.
+The slots are worked out in stretches, side by side. The backlog at a slot, the number of blocks released before it and
+not yet placed, follows from the weights alone. Its low points tell which blocks still wait when a stretch starts, so
+together they give exactly the order of one pass. Each row then finds its slot from its rank in its source by a join.
 """
 
 import heapq
@@ -27,6 +27,7 @@ from tripflow.llm.frames import column, one_row_per_id, staged
 BLOCK_ROWS = 8
 MAX_SOURCES = 1 << 16
 WINDOW_SLOTS = 1 << 16
+_MAX_STRETCHES = 1 << 10
 _RANK_BUCKET_BITS = 12
 _SCHEDULE = pa.schema((name, pa.int64()) for name in ["number", "block", "release", "deadline", "slot"])
 
@@ -201,37 +202,49 @@ def _lows(backlogs: Iterable[tuple[int, int]]) -> Lows:
 
 
 def _schedule(spark: SparkSession, quotas: list[int], total_slots: int, window_slots: int) -> DataFrame:
-    """(number, block, release, deadline, slot) for the first `total_slots` slots. Only the lows are collected."""
-    starts, lows = range(0, total_slots, window_slots), [[]]
+    """(number, block, release, deadline, slot) for the first `total_slots` slots.
+
+    Only the lows of a fixed number of stretches are collected. A longer mixture has longer stretches, and a task goes
+    through its own one window at a time.
+    """
+    span = window_slots * max(-(-total_slots // (window_slots * _MAX_STRETCHES)), 1)
+    starts, lows = range(0, total_slots, span), [[]]
     if len(starts) > 1:
-        earlier = spark.range(0, starts[-1], window_slots)
-        found = earlier.mapInArrow(partial(_window_lows, quotas, window_slots), "start long, lows array<array<long>>")
+        measure = partial(_stretch_lows, quotas, span, window_slots)
+        found = spark.range(0, starts[-1], span).mapInArrow(measure, "start long, lows array<array<long>>")
         for _, own in sorted(found.collect()):
             lows.append(_lows([*lows[-1], *own]))
-    fill = partial(_window_blocks, quotas, window_slots, total_slots, lows)
+    fill = partial(_stretch_blocks, quotas, span, window_slots, total_slots, lows)
     return spark.range(len(starts)).mapInArrow(fill, ", ".join(f"{name} long" for name in _SCHEDULE.names))
 
 
-def _window_lows(quotas: list[int], window_slots: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stretch_lows(
+    quotas: list[int], span: int, window_slots: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def lows_from(first: int) -> Lows:
+        windows = range(first, first + span, window_slots)
+        return _lows(low for start in windows for low in backlog_lows(quotas, start, start + window_slots))
+
     for batch in batches:
-        lows = [backlog_lows(quotas, start, start + window_slots) for start in batch["id"].to_pylist()]
+        lows = list(map(lows_from, batch["id"].to_pylist()))
         yield pa.record_batch({"start": batch["id"], "lows": pa.array(lows, pa.list_(pa.list_(pa.int64())))})
 
 
-def _window_blocks(
-    quotas: list[int], window_slots: int, total_slots: int, lows: list[Lows], batches: Iterable[pa.RecordBatch]
+def _stretch_blocks(
+    quotas: list[int], span: int, window_slots: int, stop: int, lows: list[Lows], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     period = sum(quotas)
-    for window in (window for batch in batches for window in batch["id"].to_pylist()):
-        start = window * window_slots
-        placed = placed_blocks(quotas, start, lows[window])
-        slots = pfair_slots(quotas, placed, min(start + window_slots, total_slots))
-        blocks = [
-            (number, block, block * period // quota, _deadline(block, quota, period), slot)
-            for number, quota in enumerate(quotas)
-            for block, slot in enumerate(slots[number], placed[number])
-        ]
-        yield pa.record_batch(list(zip(*blocks)), schema=_SCHEDULE)
+    for stretch in (stretch for batch in batches for stretch in batch["id"].to_pylist()):
+        placed = placed_blocks(quotas, stretch * span, lows[stretch])
+        for start in range(stretch * span, min((stretch + 1) * span, stop), window_slots):
+            slots = pfair_slots(quotas, placed, min(start + window_slots, stop))
+            blocks = [
+                (number, block, block * period // quota, _deadline(block, quota, period), slot)
+                for number, quota in enumerate(quotas)
+                for block, slot in enumerate(slots[number], placed[number])
+            ]
+            yield pa.record_batch(list(zip(*blocks)), schema=_SCHEDULE)
+            placed = [before + len(own) for before, own in zip(placed, slots)]
 
 
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:
