@@ -248,15 +248,18 @@ def _stretch_blocks(
 
 
 def _ranked(rows: DataFrame, seed: int) -> DataFrame:
-    """Number each source's rows from 0 in a pseudo-random order, in buckets so that no task sorts a whole source."""
+    """Number each source's rows from 0 in a pseudo-random order, in buckets so that no task sorts a whole source.
+
+    The window and the join have one key, so the buckets' starts are merged in without a broadcast or another shuffle.
+    """
     drawn = rows.withColumn("lot", F.xxhash64("doc_id", F.lit(seed)))
-    drawn = drawn.withColumn("bucket", F.shiftright("lot", 64 - _RANK_BUCKET_BITS))
-    so_far = F.sum("count").over(Window.partitionBy("source").orderBy("bucket"))
-    starts = drawn.groupBy("source", "bucket").count().select("source", "bucket", so_far - F.col("count"))
-    starts = staged(starts.toDF("own_source", "own_bucket", "start"), "bucket-starts")
-    within = F.row_number().over(Window.partitionBy("source", "bucket").orderBy("lot", "doc_id"))
+    bucket = F.struct("source", F.shiftright("lot", 64 - _RANK_BUCKET_BITS).alias("number"))
+    drawn = drawn.select("doc_id", "lot", bucket.alias("bucket"))
+    so_far = F.sum("count").over(Window.partitionBy("bucket.source").orderBy("bucket.number"))
+    starts = drawn.groupBy("bucket").count().select("bucket", (so_far - F.col("count")).alias("start"))
+    within = F.row_number().over(Window.partitionBy("bucket").orderBy("lot", "doc_id"))
     return (
         drawn.withColumn("within", within)
-        .join(starts, F.expr("source <=> own_source AND bucket = own_bucket"))
-        .selectExpr("doc_id", "source", "start + within - 1 AS rank")
+        .join(staged(starts, "bucket-starts").hint("merge"), "bucket")
+        .selectExpr("doc_id", "bucket.source", "start + within - 1 AS rank")
     )
