@@ -14,6 +14,7 @@ from tripflow.llm import jaccard_join
 from tripflow.llm.components import connected_components
 from tripflow.llm.jaccard_join import near_duplicates
 from tripflow.llm.jaccard_tiles import BlockIndex, Tile, link_matrix
+from tripflow.operators import skew
 from tripflow.sources.columnar import local_table
 
 
@@ -72,6 +73,18 @@ def test_copies_of_a_template_share_their_answers(spark, compared_pairs):
     assert compared_pairs == [1]
 
 
+def test_a_shingle_in_many_tiles_is_salted_and_loses_no_link(spark, monkeypatch):
+    salted, grid = [], skew._grid
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1000)
+    monkeypatch.setattr(skew, "PAIRS_PER_TASK", 9)
+    monkeypatch.setattr(skew, "_grid", lambda *counts: salted.append(counts) or grid(*counts))
+    draw, words = random.Random(1), [f"word{number}" for number in range(24)]
+    rows = [(key, edited(words, 2, draw)) for key in range(60)]
+    found = near_duplicates(documents(spark, rows), shingle_words=1, tile_sets=2)
+    assert_same_rows(found, by_brute_force(rows, 1, Fraction(4, 5)))
+    assert salted
+
+
 def test_a_very_large_group_takes_few_comparisons_if_links_are_not_counted(spark, compared_pairs):
     draw, base = random.Random(3), [f"b{number}" for number in range(60)]
     rows = [(key, edited(base, 2, draw)) for key in range(800)]

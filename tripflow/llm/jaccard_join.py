@@ -25,6 +25,7 @@ from tripflow.llm.components import connected_components
 from tripflow.llm.frames import identified_texts, looked_up, staged
 from tripflow.llm.jaccard_tiles import tile_links
 from tripflow.llm.shingle_sets import SHARD_BYTES, ordered_sets
+from tripflow.operators.skew import SALT, Salting
 
 _TILE_SHINGLES = 1 << 17
 _FAN_OUT = 8
@@ -151,9 +152,13 @@ def _links_around(
 
 
 def _tile_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of tiles that can hold a link."""
-    probes, entries = (_prefix_index(tiles, threshold, side) for side in ("probing", "indexed"))
-    across = _within_reach(probes.join(entries, "shingle").where("probing_tile < indexed_tile"))
+    """The pairs of tiles that can hold a link. A shingle in the prefixes of very many tiles is dealt over tasks."""
+    probes = staged(_prefix_index(tiles, threshold, "probing"), "prefix-index")
+    entries = probes.toDF(*(name.replace("probing", "indexed") for name in probes.columns))
+    key = ["shingle"]
+    salting = Salting.measure(probes.select(key), entries.select(key))
+    matches = salting.left(probes, key).join(salting.right(entries, key).hint("merge"), [*key, SALT])
+    across = _within_reach(matches.where("probing_tile < indexed_tile"))
     return across.union(tiles.where("size(sets) > 1").select("tile", "tile"))
 
 
