@@ -2,5 +2,6 @@
 
 Linear models are fitted from sums. One aggregation in Spark reduces the rows to cross products per *cell*, a
 combination of categorical values (`cells`). Cells add up, so the same pass serves a single fit, a fit per group, a
-moving window and a stream; only the small system of equations that remains is solved with numpy (`solvers`).
+moving window and a stream; only the small system of equations that remains is solved with numpy (`solvers`, and
+`normal_equations` for the ridge and Huber fits).
 """
