@@ -12,6 +12,7 @@ from tests.support import plain_csv
 from tests.support.awkward import random_rides
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import csv_line, deliver_model, ride
+from tests.test_physical_plans import plan_of
 from tripflow.jobs.accounting import account_for_tree
 from tripflow.jobs.landing import backfill_tree, copy_tree
 from tripflow.jobs.prepare import prepare
@@ -23,7 +24,7 @@ from tripflow.plans.taxi import FARES, RIDES, TRIPS
 from tripflow.sources import storage, text_import
 from tripflow.sources.delimited import read_by_header, read_by_position
 from tripflow.sources.formats import LANDED, read_feed
-from tripflow.sources.line_tree import TextFiles, read_landed
+from tripflow.sources.line_tree import TextFiles, read_landed, read_lines
 from tripflow.sources.text_import import import_text
 
 NOTES = Feed("notes", {"name": "string", "size": "int", "note": "string"})
@@ -156,3 +157,23 @@ def test_a_landed_file_whose_lines_end_in_a_carriage_return_keeps_its_rows(spark
     land(spark, str(folder.parent), target)
     assert_same_rows(read_landed(spark, target, keep_carriage_returns=False).drop("arrived_at"), expected)
     assert read_feed(spark, target, FARES, LANDED).count() == 3 * 14
+
+
+def test_sound_lines_are_parsed_in_batches_and_as_the_full_rules_would(spark, tmp_path):
+    feed = Feed("sizes", {"name": "string", "count": "int", "id": "bigint", "size": "double", "day": "date"})
+    sound = [
+        *("\ufeffa,007,-0,5.,2016-02-29", "NULL,-5,123456789012345678,+.5e-3,no day", '"b,""c""","1","","-0.0",""\r'),
+        *(",,,,", " é ,1,2,0.1234567890123456789012345,", f"NaN,1,2,{'9' * 400},", f"d,1,2,0.{'0' * 400}1,"),
+    ]
+    in_doubt = ["e,+5,+6,1e999,", "f,2147483648,1,NaN,", "g,0x1,1, 7,", "h\ri,1,2,3,", "j,1,2,3", "  "]
+    path = write_lines(tmp_path / "a.csv", [",".join(feed.names), *sound, *in_doubt])
+    with open(path, "ab") as file:
+        file.write(b"not \xff text,1,2,3,\n")
+
+    imported = import_text(TextFiles(spark, path), feed, f"{tmp_path}/staged")
+    by_the_rules = records.parse_records(read_lines(TextFiles(spark, path)), feed)
+    assert_same_rows(imported.rows.select(feed.names), by_the_rules.select(feed.names))
+    assert rows_of(imported.findings.account) == [("a.csv", 13, 13, 10, 0, 1, 2)]
+    assert spark.read.parquet(f"{tmp_path}/staged/lines").where("record IS NOT NULL").count() == len(sound)
+    plan = plan_of(text_import._settled(spark.read.text(path).toDF("line_text"), feed, "", feed.names))
+    assert plan.count("ArrowEvalPython") == 1 and "split(" not in plan and "RLIKE" not in plan

@@ -10,7 +10,11 @@ from tripflow.functions.values import filled_or_null
 
 _DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _PLAIN_NUMBER = {"int": r"r'^[+-]?[0-9]++\z'", "bigint": r"r'^[+-]?[0-9]++\z'", "double": rf"r'^{_DECIMAL}\z'"}
-_SURELY_IN_RANGE = {"int": "[+-]?[0-9]{1,9}", "bigint": "[+-]?[0-9]{1,18}", "double": _DECIMAL}
+_SURELY_IN_RANGE = {
+    "int": "-?[0-9]{1,9}",
+    "bigint": "-?[0-9]{1,18}",
+    "double": r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]{1,2})?",
+}
 _NOT_FINITE = "('NaN', 'Infinity', '-Infinity')"
 # Possessive quantifiers keep a field of any length from overflowing the matcher's stack.
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
@@ -43,10 +47,14 @@ def has_bare_return(line: str) -> str:
     return rf"""({line} RLIKE r'^(?:"[^"]*+"|[^"\r]++)*+\r++[^\r]')"""
 
 
-def is_surely_sound(line: str, sql_types: Iterable[str]) -> str:
-    """One match for a whole line: it is well quoted, has a field per type, and its numbers are plain and not huge."""
+def surely_sound_pattern(sql_types: Iterable[str]) -> str:
+    """An RE2 pattern for a whole line: it is well quoted, has a field per type, and its numbers are plain and not huge.
+
+    A carriage return may end the line and stand nowhere else.
+    """
     numbers = {kind: f'(?:{number}|"(?:{number})?"|)' for kind, number in _SURELY_IN_RANGE.items()}
-    return rf"({line} RLIKE r'^{','.join(numbers.get(kind, _FIELD) for kind in sql_types)}\z')"
+    text = r'(?:"(?:[^"\r\n]|"")*"|[^",\r\n]*)'
+    return rf"^{','.join(numbers.get(kind, text) for kind in sql_types)}\r?\z"
 
 
 def is_bad_number(field: str, sql_type: str) -> str:

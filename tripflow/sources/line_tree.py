@@ -51,7 +51,9 @@ class TextFiles:
         line_end = None if self.any_line_end else "\n"
         text = self.spark.read.text(sources, lineSep=line_end, recursiveFileLookup=True, pathGlobFilter=self.pattern)
         uri, root_segments = "_metadata.file_path", self.root().count("/") + 1
-        relative = f"substring({uri}, length(substring_index({uri}, '/', {root_segments})) + 2)"
+        # Cut as bytes: this runs for every line, and cutting text would walk through it character by character.
+        root_bytes = f"octet_length(substring_index({uri}, '/', {root_segments}))"
+        relative = f"string(substring(binary({uri}), {root_bytes} + 2))"
         file_path = f"if(contains({uri}, '%'), {paths.unescaped_uri(relative)}, {relative})"
         inner_return = f"_metadata.file_block_start = 0 AND contains(value, chr(13)) AND {has_bare_return('value')}"
         # Spark's listing hides all such names but those that look like a partition, such as `_run=1`.

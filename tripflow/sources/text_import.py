@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions import fields
-from tripflow.functions.values import filled_or_null, quoted
 from tripflow.operators import records
 from tripflow.operators.records import BAD_QUOTES, COUNTS, REASONS
 from tripflow.operators.sizing import broadcast_if_small
+from tripflow.operators.sound_lines import sound_record
 from tripflow.plans import Feed
 from tripflow.plans.feed import ARRIVED_AT
 from tripflow.sources import storage
@@ -97,8 +97,11 @@ def import_text(files: TextFiles, feed: Feed, folder: str | None = None, by_head
     parsed = parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
     parsed = replace_table(parsed, storage.child(folder, "records"))
 
-    settled = [f"bigint({name not in REASONS} AND line_text IS NULL) AS {name}" for name in COUNTS]
-    counts = records.record_counts(parsed).union(_except_files(stored, read_again).selectExpr("file_path", *settled))
+    # A file's settled lines are all its lines but those kept as text, so the records need not be counted one by one.
+    kept_as_text = stored.where("line_text IS NOT NULL").selectExpr("file_path", "-1L AS lines")
+    lines = _except_files(offsets.select("file_path", "lines").union(kept_as_text), read_again)
+    settled = lines.selectExpr("file_path", *(f"{'0L' if name in REASONS else 'lines'} AS {name}" for name in COUNTS))
+    counts = records.record_counts(parsed).union(settled)
     counts = counts.union(offsets.selectExpr("file_path", *(f"0L AS {name}" for name in COUNTS)))
     account = counts.groupBy("file_path").agg(*(F.sum(name).alias(name) for name in COUNTS))
     quarantine = parsed.where("reason IS NOT NULL").select("file_path", "line_no", "reason", "line_text")
@@ -117,18 +120,8 @@ def read_imported(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 def _settled(lines: DataFrame, feed: Feed, header: str, names: list[str]) -> DataFrame:
     """Replace the text of each line that is surely sound under this header with its typed `record`."""
-    line = fields.without_return("line_text")
-    is_sound = F.expr(fields.is_surely_sound(line, (feed.columns.get(name, "string") for name in names)))
-    is_record = is_sound & (F.expr(line) != header) & F.expr(f"trim({line}) != '' AND NOT contains({line}, chr(13))")
-    split = lines.withColumn("fields", F.when(is_record, F.expr(fields.split_fields(line))))
-
-    def value(name: str, kind: str) -> str:
-        field = filled_or_null(f"fields[{names.index(name)}]") if name in names else "NULL"
-        return f"try_cast({field} AS {kind}) AS {quoted(name)}"
-
-    record = f"if(fields IS NULL, NULL, struct({', '.join(value(*column) for column in feed.columns.items())}))"
-    typed = split.withColumns({"record": F.expr(record), "line_text": F.expr("if(fields IS NULL, line_text, NULL)")})
-    return typed.drop("fields")
+    typed = lines.withColumn("record", sound_record("line_text", feed, header, names))
+    return typed.withColumn("line_text", F.expr("if(record IS NULL, line_text, NULL)"))
 
 
 def _header_text() -> str:
