@@ -10,6 +10,9 @@ from tripflow.functions.values import all_of, filled_or_null, is_filled, quoted
 from tripflow.operators.skew import SALT, Salting
 from tripflow.plans import Feed, Recipe
 
+# Of both feeds together. A task sorts them and the pairs that it writes by month, some 450 MB for rows like a ride's.
+ROWS_PER_TASK = 1_000_000
+
 
 def has_key(feed: Feed, key: Sequence[str]) -> str:
     """SQL condition: no part of the key is null or empty text. A row without a key matches nothing."""
@@ -19,10 +22,10 @@ def has_key(feed: Feed, key: Sequence[str]) -> str:
 
 
 def measure_skew(left: DataFrame, right: DataFrame, recipe: Recipe) -> Salting:
-    """How to salt the join of the two feeds, from a pass over their keys."""
+    """How to salt and size the join of the two feeds, from a pass over their keys."""
     left_keys = left.where(has_key(recipe.left, recipe.left_key)).select(*recipe.left_key)
     right_keys = right.where(has_key(recipe.right, recipe.right_key)).select(*recipe.right_key)
-    return Salting.measure(left_keys, right_keys)
+    return Salting.measure(left_keys, right_keys, ROWS_PER_TASK)
 
 
 def match_rows(
@@ -31,10 +34,14 @@ def match_rows(
     """Every pair of a left and a right row with identical keys, as the aliases `l` and `r`; repeated keys multiply.
 
     Both feeds are fact-sized, so nothing is marked for a broadcast. Unless `salting` is given, it is measured first.
+    Two large feeds are shuffled into as many partitions as their rows need, so that no task's sorts grow with them.
     """
     salting = salting or measure_skew(left, right, recipe)
     left = salting.left(left.where(has_key(recipe.left, recipe.left_key)), recipe.left_key)
     right = salting.right(right.where(has_key(recipe.right, recipe.right_key)), recipe.right_key)
+    if salting.sized:
+        # Spark goes by the size of the files, and would broadcast a million rows for compressing to a few megabytes.
+        right = right.hint("merge")
     keys = zip([*recipe.left_key, SALT], [*recipe.right_key, SALT])
     same_key = all_of(f"l.{quoted(one)} = r.{quoted(other)}" for one, other in keys)
     return left.alias("l").join(right.alias("r"), F.expr(f"{same_key} AND {condition}"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripflow.functions.values import quoted
+from tripflow.operators.sizing import MAX_BROADCAST_ROWS
 from tripflow.sources.columnar import local_table
 
 SALT = "_salt"
@@ -32,18 +33,23 @@ class Salting:
 
     The hottest keys have `grids` of their own. All further hot keys share a fixed number of `slots` by their hash, so
     what is collected and broadcast has a bound however many there are. A cold key in such a slot is salted with them.
+
+    A join of two large sides is `sized`: that is the number of partitions which its rows need.
     """
 
     grids: Mapping[int, tuple[int, int]] = field(default_factory=dict)
     slots: Mapping[int, tuple[int, int]] = field(default_factory=dict)
+    sized: int = 0
 
     @classmethod
-    def measure(cls, left_keys: DataFrame, right_keys: DataFrame | None = None) -> "Salting":
+    def measure(
+        cls, left_keys: DataFrame, right_keys: DataFrame | None = None, rows_per_task: int | None = None
+    ) -> "Salting":
         """Find the keys that make more pairs than a task should, fill half a shuffle partition, or hold 5% of all rows.
 
         Keys are counted in a sample, which only decides how the join is laid out; its result is the same with any.
+        With `rows_per_task`, the join is also sized, unless one side has few enough rows for a broadcast.
         """
-        partitions = _partitions(left_keys)
         fraction = min(_MIN_SAMPLED / MIN_HOT_ROWS, 1.0)
         samples = (
             keys.sample(fraction, seed=1).selectExpr(f"{_hash(keys.columns)} AS key", f"{is_left} AS is_left")
@@ -64,7 +70,10 @@ class Salting:
         if len(listed) == _LISTED_KEYS:
             further = hot.where(f"key NOT IN {_hash_list(row.key for row in listed)}")
             shared = further.groupBy(F.expr(f"pmod(key, {_SLOTS})")).max("left", "right", "tasks").collect()
-        return cls(_grids(listed, total, partitions), _grids(shared, total, partitions))
+        both_large = rows_per_task and total and min(total.left, total.right) > MAX_BROADCAST_ROWS
+        sized = ceil((total.left + total.right) / rows_per_task) if both_large else 0
+        partitions = max(_partitions(left_keys), sized)
+        return cls(_grids(listed, total, partitions), _grids(shared, total, partitions), sized)
 
     def left(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return self._salted(rows, key, "left", "sequence(_part * _grid.right, (_part + 1) * _grid.right - 1)")
@@ -79,7 +88,10 @@ class Salting:
         a shuffle in between, so that a retried task deals them the same way. The number of partitions is fixed, or
         Spark would merge the cells again for being small.
         """
+        partitions = max(_partitions(rows), self.sized)
         if not self.grids and not self.slots:
+            if partitions > _partitions(rows):
+                rows = rows.repartition(partitions, *map(quoted, key))
             return rows.withColumn(SALT, F.lit(0))
         grid = _struct(1, 1)
         if self.slots:
@@ -96,7 +108,7 @@ class Salting:
             .withColumn(SALT, F.explode(F.expr(salts)))
             .drop("_slot", "_left_parts", "_right_parts", "_grid", "_part")
         )
-        return salted.repartition(_partitions(rows), *map(quoted, key), SALT)
+        return salted.repartition(partitions, *map(quoted, key), SALT)
 
 
 def _grids(counts: Iterable[Row], total: Row | None, partitions: int) -> dict[int, tuple[int, int]]:
