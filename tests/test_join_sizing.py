@@ -1,6 +1,7 @@
 """A task of the join holds a bounded number of rows, however large the feeds are. All rides here are made up."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows
 from tests.support.rows import deliver, ride
 from tests.test_physical_plans import plan_of
+from tripflow.examples.median_tips import analyse
 from tripflow.jobs.joined_table import grow_joined
+from tripflow.jobs.scheduled import analyse_on_schedule
 from tripflow.operators import joining, skew
 from tripflow.operators.joining import join_feeds
 from tripflow.operators.skew import Salting
@@ -66,3 +69,10 @@ def test_a_feed_is_broadcast_only_if_it_has_few_rows(spark, tmp_path, fares, is_
     deliver(tmp_path, "fares", rides(fares))
     data = DataFolder(spark, str(tmp_path))
     assert ("BroadcastHashJoin" in plan_of(join_feeds(data.trips, data.fares, TAXI))) == is_broadcast
+
+
+def test_a_scheduled_analysis_waits_on_a_join_of_bounded_tasks(spark, tmp_path):
+    paths = *feeds(tmp_path, 1000), f"{tmp_path}/joined", f"{tmp_path}/results"
+    results = analyse_on_schedule(spark, *paths, analyse, "hour", now=datetime.max)
+    assert_same_rows(results.select("rides", "median_tip"), [(1000, 2.0)])
+    assert_written_by_bounded_tasks(tmp_path / "joined", 1000)
