@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.rows import deliver, ride
 from tests.test_physical_plans import plan_of
 from tripflow.examples.median_tips import analyse
+from tripflow.jobs.end_to_end import refresh_monthly
 from tripflow.jobs.joined_table import grow_joined
 from tripflow.jobs.scheduled import analyse_on_schedule
 from tripflow.operators import joining, skew
@@ -76,3 +77,10 @@ def test_a_scheduled_analysis_waits_on_a_join_of_bounded_tasks(spark, tmp_path):
     results = analyse_on_schedule(spark, *paths, analyse, "hour", now=datetime.max)
     assert_same_rows(results.select("rides", "median_tip"), [(1000, 2.0)])
     assert_written_by_bounded_tasks(tmp_path / "joined", 1000)
+
+
+def test_the_monthly_refresh_learns_from_a_join_of_bounded_tasks(spark, tmp_path):
+    inputs = *feeds(tmp_path, 1000), deliver(tmp_path, "score_rides", rides(1))
+    scored = refresh_monthly(spark, *inputs, *(f"{tmp_path}/{name}" for name in ("joined", "models", "scores")))
+    assert_same_rows(scored.select("rows_used", "prediction"), [(1000, 2.0)])
+    assert_written_by_bounded_tasks(tmp_path / "joined", 1000)
