@@ -7,8 +7,10 @@ a lookup skips the row groups of all other days.
 
 from collections.abc import Callable, Collection
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.functions.paths import unescaped_uri
 from tripflow.functions.values import quoted
@@ -20,6 +22,8 @@ from tripflow.sources.columnar import read_table, replace_table
 from tripflow.sources.manifest import URI
 
 LEFT, RIGHT = SIDES = (0, 1)
+# A task hashes and sorts them, each with its file's path, in a few hundred MB.
+KEYS_PER_TASK = 1_000_000
 _ZONES = 1 << 14
 
 
@@ -33,7 +37,7 @@ class KeyIndex:
 
     def add(self, side: int, rows: DataFrame, part: int) -> None:
         """Note the keys of rows that have their file's `URI`, in place of an earlier part of that number."""
-        entries = self._fingerprints(side, rows, URI).distinct().sortWithinPartitions("zone", URI)
+        entries = _without_copies(self._fingerprints(side, rows, URI), rows.count()).sortWithinPartitions("zone", URI)
         replace_table(entries, storage.child(self._folders[side], str(part)))
 
     def new_pairs(
@@ -90,3 +94,17 @@ class KeyIndex:
             return f"int(pmod({self._fingerprint(side)}, {_ZONES}))"
         day = f"unix_date(try_cast(left({quoted(self._recipe.time_column)}, 10) AS date))"
         return f"coalesce(pmod({day}, {_ZONES}), 0)"
+
+
+def _without_copies(entries: DataFrame, rows: int) -> DataFrame:
+    """Drop repeated entries in as many tasks as this number of rows needs.
+
+    Spark would size the tasks by shuffled bytes, which are a small part of what entries take in memory. Beyond one
+    task's worth, copies are merged within each stretch of that many rows, so a hot key is spread over tasks too. It
+    then has an entry per stretch, which changes no lookup.
+    """
+    if rows <= KEYS_PER_TASK:
+        return entries.distinct()
+    tasks = max(ceil(rows / KEYS_PER_TASK), entries.sparkSession.sparkContext.defaultParallelism)
+    stretches = entries.withColumn("stretch", F.expr(f"monotonically_increasing_id() DIV {KEYS_PER_TASK}"))
+    return stretches.repartition(tasks, "key", "stretch").distinct().drop("stretch")
