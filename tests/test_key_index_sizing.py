@@ -10,6 +10,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.rows import deliver, ride
 from tests.test_join_sizing import feeds, rides
 from tripflow.examples.median_tips import analyse
+from tripflow.jobs.end_to_end import refresh_monthly
 from tripflow.jobs.joined_table import grow_joined
 from tripflow.jobs.scheduled import analyse_on_schedule
 from tripflow.sources import key_index
@@ -55,3 +56,14 @@ def test_copies_of_one_key_are_indexed_by_many_tasks_and_all_found(spark, tmp_pa
 
     deliver(tmp_path, "fares", [ride(medallion="CAB1", arrived_at=FEBRUARY)])
     assert [row.pairs_added for row in grow_joined(spark, *paths).collect()] == [0, 1500]
+
+
+def test_the_monthly_refresh_indexes_in_bounded_tasks_and_learns_from_late_partners(spark, tmp_path):
+    inputs = *feeds(tmp_path, 1000), deliver(tmp_path, "score_rides", rides(1))
+    paths = *inputs, *(f"{tmp_path}/{name}" for name in ("joined", "models", "scores"))
+    refresh_monthly(spark, *paths)
+    assert_indexed_by_bounded_tasks(tmp_path / "joined", 1000)
+
+    for table in ("fares", "score_rides"):
+        deliver(tmp_path, table, [ride(medallion="CAB999", arrived_at=FEBRUARY)])
+    assert_same_rows(refresh_monthly(spark, *paths).select("rows_used", "prediction"), [(1000, 2.0), (1001, 2.0)])
