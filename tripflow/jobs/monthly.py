@@ -93,7 +93,9 @@ def score_monthly(
         ids = by_month({month: f"{versions[month].model_id}L" for month in months})
         rows = rows.selectExpr("*", f"{origins} AS origin", f"{ids} AS model_id")
         scored = score_by_version(rows, store.terms(), recipe.formula)
-        log.record_months(months, arrivals, counts=replace_slices(scored, output, months, columns))
+        # Once keys are too many for Parquet's dictionaries, their repeats compress only if they lie side by side.
+        counts = replace_slices(scored, output, months, columns, order=recipe.left_key)
+        log.record_months(months, arrivals, counts=counts)
     schema = f"{VERSION_SCHEMA}, file_path string, {recipe.key_schema}, {PREDICTION} double, {SLICE} date"
     return read_table(spark, output, schema, missing_ok=True).select(SLICE, *columns)
 

@@ -38,9 +38,9 @@ def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_table(table.sparkSession, path, table.schema)
 
 
-def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(table: DataFrame, path: str, partition_by: Sequence[str], codec: str | None = None) -> None:
     """Replace the folders that the table has rows for and leave all others untouched."""
-    table.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
+    table.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by), codec)
 
 
 def slice_folder(path: str, month: date) -> str:
@@ -54,12 +54,16 @@ def replace_slices(
     columns: Sequence[str] | None = None,
     tallies: Mapping[str, str] | None = None,
     part: str | None = None,
+    order: Sequence[str] = (),
 ) -> dict[date, dict[str, int]]:
     """Replace exactly these months of a sliced table in one pass, emptying those that now have no rows.
 
     Rows are not shuffled by month, so a busy month is written by many tasks. Returns, for each month, the number of
     rows written and the number that meet each SQL condition in `tallies`. In a table whose months consist of named
     parts, `part` says which one of each month to replace.
+
+    Each task sorts its rows by month anyway, so an `order` within the months takes no further sort or shuffle. Such
+    tables are kept and go on growing, so they are stored with zstd unless the session names a codec.
     """
     columns = columns or [name for name in table.columns if name != SLICE]
     conditions = {ROWS: "true", **(tallies or {})}
@@ -67,10 +71,12 @@ def replace_slices(
     counters = ", ".join(f"count_if({SLICE} = DATE '{month}' AND {conditions[name]})" for month, name in counted)
     written = Observation()
     rows = table.where(is_one_of(months)).observe(written, F.expr(f"array({counters}) AS counts"))
+    rows, folders = rows.select(*columns, SLICE), [SLICE]
     if part:
-        replace_partitions(rows.select(*columns, SLICE, F.lit(part).alias(PART)), path, [SLICE, PART])
-    else:
-        replace_partitions(rows.select(*columns, SLICE), path, [SLICE])
+        rows, folders = rows.select("*", F.lit(part).alias(PART)), [SLICE, PART]
+    if order:
+        rows = rows.sortWithinPartitions(*folders, *order)
+    replace_partitions(rows, path, folders, table.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))
 
     counts = {month: {} for month in months}
     for (month, name), count in zip(counted, written.get["counts"], strict=True):
